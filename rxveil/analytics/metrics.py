@@ -6,6 +6,7 @@ per token before any join, which makes a pooled account a single row like any ot
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,24 @@ from rxveil.privacy.safe_layer import SafeLayer
 from rxveil.quality.checks import total_quality_issues
 from rxveil.schemas import METRIC_SCHEMAS, PLAN
 
-# Stated figures of the KPI row. They are not measured; see rxveil.privacy.compliance.
-STATED_BLOCKED_QUERIES = 0
-STATED_COMPLIANCE_SCORE = 91
 
+class Governance(NamedTuple):
+    """The two figures of the KPI row that do not come from the payer sources."""
 
-def build_metrics(safe: SafeLayer, quality: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
+    blocked_query_count: int
+    compliance_score: int
+
+
+# These are stated, not measured; ``rxveil.privacy.compliance`` measures them.
+STATED_GOVERNANCE = Governance(blocked_query_count=0, compliance_score=91)
+
+
+def build_metrics(
+    safe: SafeLayer,
+    quality: DataFrame,
+    run_time: datetime,
+    governance: Governance = STATED_GOVERNANCE,
+) -> dict[str, DataFrame]:
     """All six metric tables by name. Store the safe layer first, or each will recompute it."""
     members, enrollment, claims = safe
     return {
@@ -31,7 +44,7 @@ def build_metrics(safe: SafeLayer, quality: DataFrame, run_time: datetime) -> di
         "rx_spend_by_age_group": rx_spend_by_age_group(claims, members),
         "claims_trend_by_month": claims_trend_by_month(claims),
         "high_risk_members_by_plan": high_risk_members_by_plan(enrollment, members),
-        "executive_metrics": executive_metrics(safe, quality, run_time),
+        "executive_metrics": executive_metrics(safe, quality, run_time, governance),
     }
 
 
@@ -131,30 +144,24 @@ def executive_metrics(
     safe: SafeLayer,
     quality: DataFrame,
     run_time: datetime,
-    blocked_query_count: int = STATED_BLOCKED_QUERIES,
-    compliance_score: int = STATED_COMPLIANCE_SCORE,
+    governance: Governance = STATED_GOVERNANCE,
 ) -> DataFrame:
     """The one-row KPI summary. Its figures cover all time; ``month`` is only a label."""
-    figures = side_by_side([*_safe_totals(safe), total_quality_issues(quality)])
-    return (
-        _with_stated(figures, run_time, compliance_score)
-        .withColumn("blocked_query_count", F.lit(blocked_query_count).cast("long"))
-        .select(*METRIC_SCHEMAS["executive_metrics"].names)
-    )
+    kpis = _kpi_row([*_safe_totals(safe), total_quality_issues(quality)], run_time, governance)
+    return kpis.select(*METRIC_SCHEMAS["executive_metrics"].names)
 
 
-def safe_layer_kpis(safe: SafeLayer, run_time: datetime) -> DataFrame:
+def safe_layer_kpis(
+    safe: SafeLayer, run_time: datetime, governance: Governance = STATED_GOVERNANCE
+) -> DataFrame:
     """The columns of ``executive_metrics`` that need no access to raw data."""
-    return _with_stated(side_by_side(_safe_totals(safe)), run_time, STATED_COMPLIANCE_SCORE)
+    return _kpi_row(_safe_totals(safe), run_time, governance)
 
 
-def _with_stated(figures: DataFrame, run_time: datetime, compliance_score: int) -> DataFrame:
-    return figures.withColumns(
-        {
-            "month": F.coalesce("month", F.lit(f"{run_time:%Y-%m}")),
-            "compliance_score": F.lit(compliance_score).cast("long"),
-        }
-    )
+def _kpi_row(totals: list[DataFrame], run_time: datetime, governance: Governance) -> DataFrame:
+    given = {name: F.lit(value).cast("long") for name, value in governance._asdict().items()}
+    month = F.coalesce("month", F.lit(f"{run_time:%Y-%m}"))
+    return side_by_side(totals).withColumns({"month": month, **given})
 
 
 def _safe_totals(safe: SafeLayer) -> list[DataFrame]:

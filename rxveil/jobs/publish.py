@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxveil.analytics.metrics import build_metrics
+from rxveil.analytics.metrics import STATED_GOVERNANCE, Governance, build_metrics
 from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import PUBLICATION_EVENTS, job_events
 from rxveil.insights.catalog import ANSWERABLE_METRICS
@@ -62,6 +62,7 @@ def publish(
     key: TokenKey,
     run_time: datetime,
     tables: Collection[str] = tuple(PUBLISHED_SCHEMAS),
+    governance: Governance = STATED_GOVERNANCE,
     progress: Progress = log.info,
 ) -> None:
     """Grade and pseudonymise the sources, replace ``tables``, log the run and write the manifest.
@@ -85,7 +86,7 @@ def publish(
     safe = SafeLayer(*(settled[name] for name in SafeLayer._fields))
     progress(SAFE_TABLES_WRITTEN)
 
-    metrics = build_metrics(safe, settled[QUALITY], run_time)
+    metrics = build_metrics(safe, settled[QUALITY], run_time, governance)
     manifest, *_ = run_concurrently(
         spark,
         run_manifest(sources, safe, run_time).first,

@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxveil.functions.amounts import money_total
+from rxveil.functions.amounts import money_total, or_zero, ratio
 from rxveil.functions.months import month_label, month_number, month_start
 from rxveil.privacy.safe_layer import member_ids, valid_claims
+from rxveil.sources.scratch import checkpoint
 
 HISTORY_MONTHS = 18
-# A line through fewer months than this says little, so their mean is used instead.
+# A line through fewer months than this says nothing about a class's own growth.
 MIN_TREND_MONTHS = 6
-# The share of the fitted slope that is trusted; classes with few, large claims are noisy.
-TREND_DAMPING = 0.8
+# How far a class's true monthly growth is expected to lie from that of all classes.
+GROWTH_SPREAD = 0.005
 
 
 def forecast_class_spend(
@@ -21,36 +22,29 @@ def forecast_class_spend(
 ) -> DataFrame:
     """For each class with earlier claims and each coming month: forecast and actual spend.
 
-    The forecast follows a damped least-squares line through spend per day, from the class's
-    first claim in the months of history. Months without claims count as 0. Nothing dated
-    from ``first_month`` on affects it.
+    A least-squares line through each class's spend per day gives its level and growth.
+    Classes with few, large claims have noisy lines, so growth is a credibility-weighted mix
+    of a class's own and that of all classes. Nothing dated from ``first_month`` on affects
+    a forecast.
     """
     origin = month_number(F.lit(first_month))
     offset = F.col("offset")
-    in_history = offset.between(-HISTORY_MONTHS, -1)
-    daily = F.when(in_history, F.col("spend").cast("double") / _days_in(origin + offset))
-    actuals = [money_total(F.when(offset == ahead, F.col("spend"))) for ahead in range(months)]
-    sums = (
+    monthly = (
         valid_claims(claims, member_ids(members))
         .groupBy("drug_class", (month_number("claim_date") - origin).alias("offset"))
         .agg(F.sum("paid_amount").alias("spend"))
-        .groupBy("drug_class")
-        .agg(
-            F.min(offset).alias("earliest"),
-            (-F.min(F.when(in_history, offset))).alias("span"),
-            F.sum(daily).alias("sum_y"),
-            F.sum(daily * offset).alias("sum_xy"),
-            F.array(*actuals).alias("actuals"),
-        )
-        .where("earliest < 0")
+        .withColumn("per_day", F.col("spend").cast("double") / _days_in(origin + offset))
     )
+    lines = checkpoint(_fit_lines(monthly, months))
 
-    span = F.col("span")
-    centre = -(span + 1) / 2
-    slope = F.try_divide(F.col("sum_xy") - centre * F.col("sum_y"), span * (span * span - 1) / 12)
-    trend = F.when(span >= MIN_TREND_MONTHS, TREND_DAMPING * slope * (offset - centre)).otherwise(0.0)
-    forecast = (F.col("sum_y") / span + trend) * _days_in(origin + offset)
-    return sums.select("*", F.posexplode("actuals").alias("offset", "actual_spend")).select(
+    credibility, own = F.col("credibility"), F.col("growth")
+    # Summing decimals keeps the result independent of the order of the classes.
+    weighted, weights = (F.sum(c.cast("decimal(38,18)")) for c in (credibility * own, credibility))
+    common = lines.agg(or_zero(ratio(weighted, weights))).scalar()
+    growth = credibility * own + (1 - credibility) * common
+    per_day = F.col("level") * (1 + growth * (offset - F.col("centre")))
+    forecast = F.when(F.col("level") > 0, per_day * _days_in(origin + offset))
+    return lines.select("*", F.posexplode("actuals").alias("offset", "actual_spend")).select(
         "drug_class",
         month_label(origin + offset).alias("claim_month"),
         "actual_spend",
@@ -58,5 +52,35 @@ def forecast_class_spend(
     )
 
 
+def _fit_lines(monthly: DataFrame, months: int) -> DataFrame:
+    """One line per class, from its first month in the history on. Empty months count as 0."""
+    x = F.when(F.col("offset").between(-HISTORY_MONTHS, -1), F.col("offset"))
+    y = F.when(x.isNotNull(), F.col("per_day"))
+    actuals = [money_total(F.when(F.col("offset") == at, F.col("spend"))) for at in range(months)]
+    n, level, centre, slope = map(F.col, ("n", "level", "centre", "slope"))
+    spread_of_x = n * (n * n - 1) / 12
+    residual = F.greatest(F.col("yy") - n * level**2 - spread_of_x * slope**2, F.lit(0.0))
+    growth_variance = residual / (n - 2) / spread_of_x / level**2
+    has_trend = (n >= MIN_TREND_MONTHS) & (level > 0)
+    return (
+        monthly.groupBy("drug_class")
+        .agg(
+            F.min("offset").alias("earliest"),
+            (-F.min(x)).alias("n"),
+            F.sum(y).alias("y"),
+            F.sum(x * y).alias("xy"),
+            F.sum(y * y).alias("yy"),
+            F.array(*actuals).alias("actuals"),
+        )
+        .where("earliest < 0")
+        .withColumns({"level": F.col("y") / n, "centre": -(n + 1) / 2})
+        .withColumn("slope", F.try_divide(F.col("xy") - centre * F.col("y"), spread_of_x))
+        .withColumn("growth", or_zero(F.when(has_trend, slope / level)))
+        .withColumn(
+            "credibility", or_zero(F.when(has_trend, 1 / (1 + growth_variance / GROWTH_SPREAD**2)))
+        )
+    )
+
+
 def _days_in(month: Column) -> Column:
     return F.dayofmonth(F.last_day(month_start(month)))

@@ -2,14 +2,14 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 Its number of passes grows with the logarithm of a chain's length, and the edge list
-never grows.
+never grows. Each step is written out, which cuts the lineage and gives Spark its true size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.operators.joins import lookup
-from rxveil.sources.scratch import checkpoint
+from rxveil.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     oriented = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = checkpoint(oriented.where("high != low").distinct())
+    links = stage(oriented.where("high != low").distinct(), "links")
     while not _are_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = stage(_large_star(links), "links")
+        links = stage(_small_star(links), "links")
     return links.toDF("node", "root")
 
 

@@ -30,15 +30,17 @@ def lookup(
     on: str | Sequence[str],
     how: JoinType = "inner",
     spread: ColumnOrName = "row_no",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)`` for a dimension that has few rows per key.
 
     Spark broadcasts a dimension whose size is under its threshold, and skew is then
     harmless. Beyond it, the rows of each hot key are cut into pieces by a hash of
-    ``spread``, and only those keys' dimension rows are repeated for every piece.
+    ``spread``, and only those keys' dimension rows are repeated for every piece. Hot keys
+    are looked for in ``sample_from`` if given: a cheaper table with much the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    pieces = None if fits_broadcast(dimension) else _pieces_per_key(facts, keys)
+    pieces = None if fits_broadcast(dimension) else _pieces_per_key(sample_from or facts, keys)
     if pieces is None:
         return facts.join(dimension, keys, how)
     facts, dimension = _cut(facts, dimension, pieces, spread, PIECE)

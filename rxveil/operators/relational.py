@@ -20,6 +20,16 @@ def drop_incomplete(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     return table.where(reduce(Column.__and__, [F.col(name).isNotNull() for name in columns]))
 
 
+def with_computed_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions that a later filter tests.
+
+    Catalyst would copy them into the filter and so evaluate them twice for every row. It
+    does not look through a generator, while filters on other columns still pass it.
+    """
+    computed = F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return table.select(*[name for name in table.columns if name not in columns], computed)
+
+
 def dedup_keep_first(table: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
     """The row with the lowest ``order`` per key. Null keys form one group.
 

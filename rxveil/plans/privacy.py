@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxveil.functions.masking import TokenKey
+from rxveil.insights.audit import history_events
 from rxveil.jobs import maintain
+from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME, output_folder, publish_tables
-from rxveil.privacy import disclosure, policy, redaction
+from rxveil.privacy import compliance, disclosure, policy, redaction, release
 from rxveil.schemas import SAFE_SCHEMAS
 from rxveil.sources.formats import store
 from rxveil.sources.publication import Publication
@@ -46,6 +48,18 @@ def redact_audit_history(
     return store(redacted, output_folder(spark, out_dir) / "audit_history_redacted.parquet")
 
 
+def deidentify_question_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question and audit entry without names, diagnoses and shaped identifiers."""
+    questions = read_table(spark, data_dir, "questions").selectExpr(
+        "'questions' AS source", "question_id", "asked_at AS timestamp", "question AS text"
+    )
+    entries = read_table(spark, data_dir, "audit_history").selectExpr(
+        "'audit_history' AS source", "logged_at AS timestamp", "question_or_action AS text"
+    )
+    texts = union_all([questions, entries], fill_missing=True)
+    return redaction.deidentify(texts, "text", read_table(spark, data_dir, "members"))
+
+
 def token_collision_audit(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
@@ -69,6 +83,19 @@ def suppressed_county_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return disclosure.suppressed_county_spend(sources.pharmacy_claims, sources.members)
 
 
+def suppress_across_tables(
+    spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
+) -> DataFrame:
+    """All published aggregates, with enough cells hidden that no small one can be derived."""
+    return release.protected_release(read_sources(spark, data_dir), key)
+
+
+def measured_compliance_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A compliance score from quality, policy coverage, leaks and audit outcomes, part by part."""
+    audit_log = history_events(read_table(spark, data_dir, "audit_history"))
+    return compliance.compliance_score(read_sources(spark, data_dir), audit_log)
+
+
 def rotate_member_tokens(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,7 @@ from rxveil.functions.risk import high_risk_flag
 from rxveil.operators.relational import sum_by
 from rxveil.privacy.safe_layer import identified, member_ids, member_profiles, priced_claims
 from rxveil.quality.profiling import measure_source_columns
+from rxveil.schemas import SOURCE_FIELDS
 from rxveil.sources.tables import RawSources, literal_table
 
 # The fewest people that a released group may describe.
@@ -38,7 +39,7 @@ COPIED_COLUMNS = (
 QUASI_IDENTIFIERS = ("age_group", "state", "county")
 
 
-def scan_for_identifiers(sources: RawSources) -> DataFrame:
+def scan_for_identifiers(sources: RawSources, only: Sequence[str] | None = None) -> DataFrame:
     """Per source column, the cells holding an SSN, phone or email, and if they would leak."""
 
     def cells_with(shape: str, cell: Column) -> Column:
@@ -46,7 +47,11 @@ def scan_for_identifiers(sources: RawSources) -> DataFrame:
 
     measures = {f"{shape}_cells": partial(cells_with, shape) for shape in SCANNED_SHAPES}
     leaks = (F.greatest(*measures) > 0) & F.col("column_name").isin(*COPIED_COLUMNS)
-    return measure_source_columns(sources, **measures).withColumn("leak_risk", leaks)
+    fields = {
+        source: [name for name in names if only is None or name in only]
+        for source, names in SOURCE_FIELDS.items()
+    }
+    return measure_source_columns(sources, fields, **measures).withColumn("leak_risk", leaks)
 
 
 def token_collisions(

@@ -7,7 +7,7 @@ other whose token is null. Repeated enrollments and claims, and all statuses, ar
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.masking import TokenKey, tokenize_id
@@ -21,6 +21,7 @@ from rxveil.operators.relational import (
     distinct_keys,
     drop_incomplete,
     project_allowed,
+    with_computed_once,
 )
 from rxveil.schemas import SAFE_SCHEMAS
 from rxveil.sources.tables import RawSources
@@ -101,14 +102,13 @@ def members_safe(members: DataFrame, key: TokenKey) -> DataFrame:
 def dated_enrollment(enrollment: DataFrame) -> DataFrame:
     """Enrollments with a valid start, dates typed. An invalid end becomes an open one."""
     dates = {name: coerce_date(name) for name in ("effective_date", "termination_date")}
-    return drop_incomplete(enrollment.withColumns(dates), ["effective_date"])
+    return drop_incomplete(with_computed_once(enrollment, dates), ["effective_date"])
 
 
 def typed_claims(claims: DataFrame) -> DataFrame:
     """All claims, with date and amount typed or null."""
-    return claims.withColumns(
-        {"claim_date": coerce_date("claim_date"), "paid_amount": coerce_number("paid_amount")}
-    )
+    typed = {"claim_date": coerce_date("claim_date"), "paid_amount": coerce_number("paid_amount")}
+    return with_computed_once(claims, typed)
 
 
 def priced_claims(claims: DataFrame) -> DataFrame:
@@ -119,19 +119,22 @@ def priced_claims(claims: DataFrame) -> DataFrame:
     return drop_incomplete(typed_claims(claims), ["claim_date", "paid_amount"])
 
 
-def join_members(rows: DataFrame, per_member: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per member id, dropping orphans."""
-    return lookup(rows, per_member, "member_id")
+def valid_enrollment(enrollment: DataFrame, per_member: DataFrame) -> DataFrame:
+    """The enrollments that the safe layer keeps, typed, with their member's columns.
+
+    ``per_member`` has one row for each known member id; rows of other ids are dropped.
+    """
+    return lookup(dated_enrollment(enrollment), per_member, "member_id", sample_from=enrollment)
 
 
 def valid_claims(claims: DataFrame, per_member: DataFrame) -> DataFrame:
-    """The claims that the safe layer keeps, typed but with their raw id, day and pharmacy."""
-    return priced_claims(join_members(claims, per_member))
+    """Like ``valid_enrollment`` for claims. They keep their raw id, day and pharmacy."""
+    return lookup(priced_claims(claims), per_member, "member_id", sample_from=claims)
 
 
 def enrollment_safe(enrollment: DataFrame, tokens: DataFrame) -> DataFrame:
     """Enrollments of known members with a valid start, plus ``row_no`` to tell the first."""
-    kept = dated_enrollment(join_members(enrollment, tokens))
+    kept = valid_enrollment(enrollment, tokens)
     return project_allowed(kept, [*SAFE_SCHEMAS["enrollment_safe"].names, "row_no"])
 
 
@@ -139,8 +142,5 @@ def pharmacy_claims_safe(
     claims: DataFrame, tokens: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Valid claims of known members, by month and without the pharmacy, after ``keep``."""
-    return project_allowed(valid_claims(claims, tokens), keep + SAFE_CLAIM_COLUMNS, _coarsened())
-
-
-def _coarsened() -> dict[str, Column]:
-    return {"drug_class_category": F.col("drug_class"), "claim_month": month_bucket("claim_date")}
+    coarse = {"drug_class_category": F.col("drug_class"), "claim_month": month_bucket("claim_date")}
+    return project_allowed(valid_claims(claims, tokens), keep + SAFE_CLAIM_COLUMNS, coarse)

@@ -13,12 +13,11 @@ from rxveil.operators.intervals import overlapping
 from rxveil.operators.joins import lookup
 from rxveil.operators.relational import union_all
 from rxveil.privacy.safe_layer import (
-    dated_enrollment,
     id_map,
     identified,
-    join_members,
     member_ids,
     priced_claims,
+    valid_enrollment,
 )
 from rxveil.schemas import MEMBER_FIELDS, MONEY_TOTAL
 from rxveil.sources.tables import RawSources
@@ -76,7 +75,7 @@ def enrollment_problems(
     enrollment: DataFrame, members: DataFrame, key: TokenKey, as_of: date
 ) -> DataFrame:
     """One row per enrollment and way in which its dates contradict something."""
-    rows = dated_enrollment(join_members(enrollment, id_map(identified(members), key)))
+    rows = valid_enrollment(enrollment, id_map(identified(members), key))
     end, status = F.col("termination_date"), F.col("status")
     problems = labels_where(
         {

@@ -1,0 +1,75 @@
+"""Each report against its independent statement in SQL."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from rxveil.operators import joins
+from rxveil.plans.index import reports
+from rxveil.plans.sql import load_statements
+from tests.support import CLUSTER_LIKE, assert_same_table, run_sql, sample_data, session_settings
+
+STATEMENTS = load_statements()
+# What the reports that always have the same rows return when every table is empty.
+ROWS_WITHOUT_DATA = {
+    "claim_spend_reconciliation": 5,
+    "classify_source_columns": 25,
+    "column_profile": 25,
+    "dashboard_kpi_cards": 8,
+    "erase_deleted_members": 3,
+    "executive_metrics": 1,
+    "generate_source_files": 3,
+    "ingestion_quality_summary": 3,
+    "inject_orphans": 12,
+    "measured_compliance_score": 6,
+    "metric_headlines": 5,
+    "run_manifest": 1,
+    "run_safe_queries": 6,
+    "scan_columns_for_identifiers": 25,
+    "token_collision_audit": 6,
+}
+
+
+def run_selected(request, spark, data_dir):
+    """Run the reports of all selected tests that use this fixture, several at a time."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda report: report(spark, data_dir).toArrow(), reports()[name])
+            for name in names
+        }
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark):
+    return run_selected(request, spark, sample_data("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with session_settings(spark, CLUSTER_LIKE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_sql_on_sample_data(name, on_sample):
+    assert_same_table(on_sample[name].result(), run_sql(sample_data("sf0.001"), STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_sql_on_awkward_and_skewed_rows(name, on_awkward, awkward_dir):
+    expected = run_sql(awkward_dir, STATEMENTS[name])
+    assert expected.num_rows > 0
+    assert_same_table(on_awkward[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", reports())
+def test_copes_with_empty_tables(name, on_empty):
+    assert on_empty[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
