@@ -13,6 +13,7 @@ from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import PUBLICATION_EVENTS, job_events
 from rxveil.insights.catalog import ANSWERABLE_METRICS
 from rxveil.operators.relational import side_by_side
+from rxveil.privacy.compliance import measure_governance
 from rxveil.privacy.policy import (
     DEFAULT_POLICY,
     Action,
@@ -48,11 +49,19 @@ def publish_files(
     run_time: datetime,
     file_format: FileFormat = "csv",
     progress: Progress = log.info,
+    measured: bool = False,
 ) -> Publication:
-    """Publish everything from three CSV sources. Nothing is written unless all three load."""
+    """Publish everything from three CSV sources. Nothing is written unless all three load.
+
+    With ``measured``, the KPI row's blocked count and compliance score are measured from the
+    sources and the folder's audit log.
+    """
     sources = scan_sources(spark, source_dir)
     publication = Publication(spark, output_dir, file_format)
-    publish(sources, publication, key, run_time, progress=progress)
+    governance = STATED_GOVERNANCE
+    if measured:
+        governance = measure_governance(sources, publication.audit_log.read())
+    publish(sources, publication, key, run_time, governance=governance, progress=progress)
     return publication
 
 

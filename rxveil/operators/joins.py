@@ -19,6 +19,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 8
 # Bounds the list of keys that goes into the plan. All other keys are joined as usual.
 MAX_HOT_KEYS = 256
+# Pieces are hashed to partitions, so some get several; small pieces keep the loads even.
+PIECES_PER_PARTITION = 16
 PIECE = "_piece"
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -87,8 +89,12 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .limit(MAX_HOT_KEYS + 1)
     )
     sizes = dict(largest.collect())
-    piece_size = max(sizes.pop(None, 0) / (2 * partitions), MIN_SAMPLED_ROWS)
-    return {key: math.ceil(size / piece_size) for key, size in sizes.items() if size > piece_size}
+    fair_share = sizes.pop(None, 0) / partitions
+    return {
+        key: math.ceil(PIECES_PER_PARTITION * size / fair_share)
+        for key, size in sizes.items()
+        if size > max(fair_share / 2, MIN_SAMPLED_ROWS)
+    }
 
 
 def _pieces_per_key(table: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -8,7 +8,7 @@ one differ only inside it, so a common first name does not make a large bucket.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Longer texts get wider holes instead of more, which keeps their cost linear in length.
@@ -20,29 +20,28 @@ def one_edit_apart(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
 
     ``texts`` must be distinct. Returns the ``within`` columns, ``text_a`` and ``text_b``.
     """
-    holes = _holes(texts.select(*within, F.col(text).alias("text")))
-    hosts = holes.where("grown = 0").select(*within, "hole", F.col("text").alias("text_a"))
-    guests = holes.withColumnRenamed("text", "text_b")
+    holes = _with_holes(texts.select(*within, F.col(text).alias("text_b")), F.col("text_b"))
+    hosts = holes.where("_grown = 0").select(*within, "_hole", F.col("text_b").alias("text_a"))
     return (
-        hosts.join(guests, ["hole", *within])
-        .where((F.col("grown") == 1) | (F.col("text_a") < F.col("text_b")))
+        hosts.join(holes, ["_hole", *within])
+        .where((F.col("_grown") == 1) | (F.col("text_a") < F.col("text_b")))
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .select(*within, "text_a", "text_b")
         .distinct()
     )
 
 
-def _holes(texts: DataFrame) -> DataFrame:
-    """The holes of each text as it is (``grown`` 0) and as if one character longer (1)."""
-    text, length, holes, place = map(F.col, ("text", "length", "holes", "place"))
+def _with_holes(texts: DataFrame, text: Column) -> DataFrame:
+    """Each ``_hole`` of a text as it is (``_grown`` 0) and as if one character longer (1)."""
+    length, holes, place = map(F.col, ("_length", "_holes", "_place"))
     before = F.floor(place * length / holes).cast("int")
     after = (length - F.floor((place + 1) * length / holes)).cast("int")
     hole = F.xxhash64(length, place, F.left(text, before), F.right(text, after))
     return (
-        texts.withColumn("grown", F.explode(F.lit([0, 1])))
-        .withColumn("length", F.length(text).cast("long") + F.col("grown"))
+        texts.withColumn("_grown", F.explode(F.lit([0, 1])))
+        .withColumn("_length", F.length(text).cast("long") + F.col("_grown"))
         .where(length > 0)
-        .withColumn("holes", F.least(length, F.lit(MAX_HOLES)))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), holes - 1)))
-        .select(*texts.columns, "grown", hole.alias("hole"))
+        .withColumn("_holes", F.least(length, F.lit(MAX_HOLES)))
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), holes - 1)))
+        .select(*texts.columns, "_grown", hole.alias("_hole"))
     )

@@ -60,7 +60,8 @@ def deidentify(table: DataFrame, text: str, members: DataFrame) -> DataFrame:
     swapped. Case does not matter. Names that share no part with a member's are not found.
     """
     shaped = redact_shapes(table, text).withColumn("_text_no", F.monotonically_increasing_id())
-    names = members.select(_term_words("member_name", if_unmarked=2).alias("words"))
+    given_name_first = F.regexp_replace("member_name", r"\A([^,;]++),([^,;]++)\z", "$2 $1")
+    names = members.select(_term_words(given_name_first, if_unmarked=2).alias("words"))
     texts, names = map_concurrently(table.sparkSession, checkpoint, [shaped, names])
     worded = texts.select("_text_no", _lower_words(text).alias("words"))
     terms = union_all([_name_terms(worded, names), _diagnosis_terms(members)])
@@ -80,7 +81,7 @@ def _lower_words(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.lower(words), " "), "")
 
 
-def _term_words(field: str, if_unmarked: int = 0) -> Column:
+def _term_words(field: ColumnOrName, if_unmarked: int = 0) -> Column:
     """The words of a field before any remark; ``if_unmarked`` words if its start is unclear."""
     words = _lower_words(F.regexp_replace(field, REMARK, ""))
     return F.when(F.size(words) <= MAX_TERM_WORDS, words).otherwise(F.slice(words, 1, if_unmarked))
@@ -103,7 +104,7 @@ def _name_terms(texts: DataFrame, names: DataFrame) -> DataFrame:
     role = F.when((bearers > 0) & (F.length("term") > 1), NAME).otherwise(UNFAMILIAR)
     parts = vocabulary.where(~F.col("ordinary") & F.col("term").rlike(r"\A[\p{L}\p{M}]+\z"))
 
-    spellings = [F.array_join("words", " "), F.concat_ws(" ", first, last), F.concat_ws(" ", last, first)]
+    spellings = [F.array_join("words", " "), F.concat_ws(" ", first, last)]
     full_names = names.where(F.size("words") > 1).withColumn("term", F.explode("words"))
     in_disguise = lookup(full_names, vocabulary.where("ordinary"), "term", "left_semi", spread="words")
     return parts.select("term", role.alias("role")).union(

@@ -38,14 +38,13 @@ def protected_release(sources: RawSources, key: TokenKey, k: int = MIN_GROUP_SIZ
     """Every cell and total of the six tables, with null figures where it is ``suppressed``.
 
     Small and complementary cells look alike, since telling them apart would narrow both
-    down. ``row_count`` counts claims in the spend tables and enrollments in the others.
+    down. ``row`` and ``column`` list a cell's labels and are empty for a total. ``row_count``
+    counts claims in the spend tables and enrollments in the others.
     """
     cells = protect_small_cells(_as_two_way(release_cells(sources, key)), k)
     shown = F.col("status") == "published"
     return cells.where((F.col("table_name") == COUNTY_TABLE) | (F.size("column") == 0)).select(
-        "table_name",
-        _label("row").alias("row_label"),
-        _label("column").alias("column_label"),
+        *CELL,
         (~shown).alias("suppressed"),
         *[F.when(shown, F.col(name)).alias(name) for name in FIGURES],
     )
@@ -127,7 +126,3 @@ def _as_two_way(cells: DataFrame) -> DataFrame:
         F.array("column", F.lit([ALL]))
     )
     return cells.withColumn("column", F.explode(columns))
-
-
-def _label(labels: str) -> Column:
-    return F.when(F.size(labels) == 0, ALL).otherwise(F.array_join(labels, " | "))

@@ -1,0 +1,123 @@
+"""Reading a CSV file in many tasks although its quoted fields may hold line breaks.
+
+Spark gives such a file to a single task, since a task that starts in the middle cannot
+know whether it is inside quotes. Counting tells: a line begins inside quotes exactly if an
+odd number of them came before it. So one pass counts the quotes of each file split, and a
+second puts the lines of each record back together.
+"""
+
+import logging
+from collections import Counter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rxveil.functions.csv_records import RECORD
+from rxveil.operators.joins import lookup
+from rxveil.sources.location import Location
+from rxveil.sources.scratch import stage
+
+log = logging.getLogger(__name__)
+
+SPLIT = ["file", "block"]
+
+
+class LargeFiles(NamedTuple):
+    """Files that can be read in parallel, and their ``text`` record by record, with its origin."""
+
+    files: list[str]
+    records: DataFrame
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add a scanned row's ``file`` and ``block``, and a ``serial`` that counts up within them."""
+    return rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
+def read_lines(source: Location) -> DataFrame:
+    """Every line of a file or folder as ``value``. A carriage return stays part of its line."""
+    return source.spark.read.text(source.pattern, lineSep="\n", recursiveFileLookup=True)
+
+
+def split_large_files(source: Location) -> LargeFiles | None:
+    """The records of the files above ``spark.sql.files.maxPartitionBytes``, if there are any.
+
+    A file whose quotes do not pair up as RFC 4180 demands is left out, for Spark's more
+    forgiving whole-file reader.
+    """
+    limit = source.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    scanned = read_lines(source).where(F.col("_metadata.file_size") > limit)
+    lines = with_origin(scanned).withColumn("toggles", F.regexp_count("value", F.lit('"')) % 2)
+    splits = sorted(lines.groupBy(*SPLIT).sum("toggles").collect())
+    if not splits:
+        return None
+
+    toggles, entries = Counter(), []
+    for file, block, count in splits:
+        entries.append({"file": file, "block": block, "toggles_before": toggles[file]})
+        toggles[file] += count
+    if not any(toggles.values()):
+        records = with_origin(scanned.where(~_is_empty_line()))
+        return LargeFiles(list(toggles), _as_text(records))
+
+    entered = source.spark.createDataFrame(pa.Table.from_pylist(entries))
+    placed = stage(_place_lines(lookup(lines, entered, SPLIT, spread="serial")), "lines")
+    unpaired = {file for file, count in toggles.items() if count % 2}
+    unpaired |= {file for (file,) in placed.where("NOT fits").select("file").distinct().collect()}
+    for file in sorted(unpaired):
+        log.warning("%s has stray quotes, so it is read by a single task", file)
+    files = [file for file in toggles if file not in unpaired]
+    return LargeFiles(files, _as_text(_join_lines(placed.where(F.col("file").isin(files)))))
+
+
+def _place_lines(lines: DataFrame) -> DataFrame:
+    """Number each line after its record, and give the lines of a longer record one ``span``."""
+    in_split = Window.partitionBy(*SPLIT).orderBy("serial")
+    so_far = F.col("toggles_before") + F.sum("toggles").over(in_split)
+    before = so_far - F.col("toggles")
+    continues, goes_on = before % 2 == 1, so_far % 2 == 1
+    closed = F.concat_ws("", F.when(continues, '"'), _without_return("value"), F.when(goes_on, '"'))
+    is_kept = continues | ~_is_empty_line()
+    return (
+        lines.withColumns(
+            {
+                "span": F.when(continues | goes_on, F.floor(before / 2)),
+                "fits": ~closed.contains('"') | closed.rlike(RECORD),
+                "opens": ~continues,
+                "is_kept": is_kept,
+            }
+        )
+        .where("is_kept")
+        .withColumns({"line": F.col("serial"), "serial": F.count_if("opens").over(in_split)})
+        .select(*SPLIT, "serial", "line", "span", "fits", "value")
+    )
+
+
+def _join_lines(placed: DataFrame) -> DataFrame:
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "serial", "value")))
+    joined = (
+        placed.where(F.isnotnull("span"))
+        .groupBy("file", "span")
+        .agg(parts.alias("parts"))
+        .selectExpr("file", "parts[0].block", "parts[0].serial", "array_join(parts.value, chr(10))")
+    )
+    return placed.where(F.isnull("span")).select(*SPLIT, "serial", "value").union(joined)
+
+
+def _as_text(records: DataFrame) -> DataFrame:
+    return records.select(_without_return("value").alias("text"), *SPLIT, "serial")
+
+
+def _without_return(line: str) -> Column:
+    return F.rtrim(line, F.lit("\r"))
+
+
+def _is_empty_line() -> Column:
+    return F.col("value").isin("", "\r")

@@ -15,6 +15,7 @@ from rxveil.operators.joins import lookup
 from rxveil.schemas import SOURCE_FIELDS, TEXT, source_file, struct, typed
 from rxveil.session import map_concurrently
 from rxveil.sources.formats import CSV_DIALECT, write_files
+from rxveil.sources.large_csv import SPLIT, LargeFiles, read_lines, split_large_files, with_origin
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
 from rxveil.sources.tables import RawSources
@@ -40,7 +41,7 @@ def write_sources(sources: RawSources, source_dir: str) -> None:
     map_concurrently(spark, write, SOURCE_FIELDS)
 
 
-def scan_sources(spark: SparkSession, source_dir: str, multiline: bool = True) -> RawSources:
+def scan_sources(spark: SparkSession, source_dir: str) -> RawSources:
     """Load the three CSV sources, or fail up front with the names of all that are absent."""
     folder = Location(spark, source_dir)
     absent = [name for name in map(source_file, SOURCE_FIELDS) if not (folder / name).exists()]
@@ -48,66 +49,63 @@ def scan_sources(spark: SparkSession, source_dir: str, multiline: bool = True) -
         raise FileNotFoundError(f"{source_dir} lacks {', '.join(absent)}")
 
     def scan(name: str) -> DataFrame:
-        path = (folder / source_file(name)).path
-        return scan_raw_csv(spark, path, SOURCE_FIELDS[name], multiline)
+        return scan_raw_csv(spark, (folder / source_file(name)).path, SOURCE_FIELDS[name])
 
     return RawSources(*map_concurrently(spark, scan, SOURCE_FIELDS))
 
 
-def scan_raw_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
-) -> DataFrame:
+def scan_raw_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Load ``columns`` by header name as text, with each record's place in ``row_no``.
 
     An empty field is '', and words like 'None' or 'NA' stay text. The CSV is parsed once,
     into Parquet, so later passes read only the columns they need.
+    """
+    records, splits = _load_cells(Location(spark, path), columns)
+    layouts = _layouts(splits)
+    placed = lookup(records, spark.createDataFrame(layouts), SPLIT, spread="serial")
+    places_seen = zip(*layouts["places"].to_pylist())
+    return placed.where(F.col("serial") >= F.col("first_record")).select(
+        (F.col("serial") - F.col("first_record") + F.col("first_row_no")).alias("row_no"),
+        *[_pick(index, set(seen)).alias(columns[index]) for index, seen in enumerate(places_seen)],
+    )
+
 
-    Where quoted fields may hold line breaks, Spark reads each file in one task. Pass
-    ``multiline=False`` for a source without any, and its large files are split.
+def _load_cells(source: Location, columns: Sequence[str]) -> tuple[DataFrame, list[Row]]:
+    """Store headers and records alike by position, and check that no header lacks a column.
+
+    One header sets the number of cells to read; if another turns out wider, it is raised.
     """
-    source = Location(spark, path)
-    width = max(len(_read_cells(source, multiline).columns), len(columns))
+    large = split_large_files(source)
+    width = max([len(columns), *(line.value.count(",") + 1 for line in read_lines(source).take(1))])
     while True:
-        records = stage(_with_origin(_read_cells(source, multiline, width)), "csv")
+        records = stage(_read_cells(source, large, width), "csv")
         splits = _describe_splits(records, columns, width)
         lacking = [split for split in splits if split.has_header and -1 in split.places]
         if not any(split.may_be_wider for split in lacking):
             break
         width *= 4
-    if lacking or not splits:
-        places = lacking[0].places if lacking else [-1] * len(columns)
-        names = ", ".join(name for name, place in zip(columns, places) if place < 0)
-        raise MissingColumnsError(f"{lacking[0].file if lacking else path} lacks {names}")
-
-    layouts = _layouts(splits)
-    placed = lookup(records, spark.createDataFrame(layouts), ["file", "block"], spread="serial")
-    places_seen = zip(*layouts["places"].to_pylist())
-    return placed.where(F.col("serial") >= F.col("first_record")).select(
-        (F.col("serial") - F.col("first_record") + F.col("first_row_no")).alias("row_no"),
-        *[_pick(index, set(seen)).alias(columns[index]) for index, seen in enumerate(places_seen)],
-    )
+    if not splits:
+        raise MissingColumnsError(f"{source} lacks {', '.join(columns)}")
+    if lacking:
+        names = [name for name, place in zip(columns, lacking[0].places) if place < 0]
+        raise MissingColumnsError(f"{lacking[0].file} lacks {', '.join(names)}")
+    return records, splits
 
 
 def _cell(place: int) -> str:
     return f"cell_{place}"
 
 
-def _read_cells(source: Location, multiline: bool, width: int | None = None) -> DataFrame:
-    """Headers and records alike, by position. Without a width, the first header sets it."""
-    reader = source.spark.read.options(**CSV_DIALECT, multiLine=multiline, recursiveFileLookup=True)
-    if width is not None:
-        reader = reader.schema(struct(**typed(TEXT, *map(_cell, range(width)))))
-    return reader.csv(source.pattern)
-
-
-def _with_origin(cells: DataFrame) -> DataFrame:
-    """Add the file split and a serial number, which is consecutive within one split."""
-    return cells.select(
-        "*",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
+def _read_cells(source: Location, large: LargeFiles | None, width: int) -> DataFrame:
+    schema = struct(**typed(TEXT, *map(_cell, range(width))))
+    reader = source.spark.read.options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
+    whole_files = reader.csv(source.pattern, schema)
+    if large is None:
+        return with_origin(whole_files)
+    cells = F.from_csv("text", schema.simpleString(), {**CSV_DIALECT, "lineSep": "\n"})
+    from_large = large.records.withColumn("cells", cells).select("cells.*", *SPLIT, "serial")
+    others = whole_files.where(~F.col("_metadata.file_path").isin(large.files))
+    return with_origin(others).unionByName(from_large)
 
 
 def _describe_splits(records: DataFrame, columns: Sequence[str], width: int) -> list[Row]:

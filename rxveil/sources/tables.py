@@ -23,13 +23,18 @@ class RawSources(NamedTuple):
         return self._asdict()
 
 
+def read_parquet(spark: SparkSession, path: str, name: str, keep_nulls: bool = False) -> DataFrame:
+    """Read an input table with the schema declared for ``name``, and '' for null text."""
+    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(Location(spark, str(path)).pattern)
+    return table if keep_nulls else table.fillna("")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, keep_nulls: bool = False
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema and '' for null text."""
+    """``read_parquet`` for ``<data_dir>/<name>.parquet``."""
     location = Location(spark, str(data_dir)) / f"{name}.parquet"
-    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(location.pattern)
-    return table if keep_nulls else table.fillna("")
+    return read_parquet(spark, location.path, name, keep_nulls)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> RawSources:

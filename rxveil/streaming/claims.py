@@ -23,7 +23,7 @@ from rxveil.schemas import CLAIM_FIELDS, LONG, MONEY_TOTAL, PLAN, TEXT, struct,
 from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
-from rxveil.streaming.runner import start
+from rxveil.streaming.runner import discard, start
 
 PLAN_MONTH = (*PLAN, "claim_month")
 CLAIM_COUNTS = tuple(name for name in COUNTS if name != "invalid_ssns")
@@ -91,7 +91,13 @@ class DistinctClaimsStream:
 
     def start(self, claims: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Messages from before a restart are still recognised."""
-        return start(first_sightings(claims, CLAIM_FIELDS), self.folder, self.messages.append, every)
+        return start(first_sightings(claims, CLAIM_FIELDS), self.folder, self._add, every)
+
+    def _add(self, batch: str, messages: DataFrame) -> None:
+        if batch in self.messages:
+            discard(messages)
+        else:
+            self.messages.append(batch, messages)
 
 
 class DailyQualityStream:
@@ -120,8 +126,11 @@ class DailyQualityStream:
         )
 
         def add(batch: str, records: DataFrame) -> None:
-            counts = tally_records(records, CLAIM_RULES, known, by=["received_date"])
-            self.grades.upsert(batch, grade(counts))
+            if batch in self.grades:
+                discard(records)
+            else:
+                counts = tally_records(records, CLAIM_RULES, known, by=["received_date"])
+                self.grades.upsert(batch, grade(counts))
 
         return start(arrivals.unionByName(refunds), self.folder, add, every)
 

@@ -52,6 +52,11 @@ def start(
         return writer.start()
 
 
+def discard(rows: DataFrame) -> None:
+    """Compute a replayed batch without storing it; Spark commits state only as it computes."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be restored at once."""
