@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import money_total, or_zero, ratio
-from rxveil.functions.months import month_label, month_number
+from rxveil.functions.months import month_bucket, month_label, month_number
 from rxveil.functions.risk import high_risk_flag
 from rxveil.operators.intervals import (
     attach_in_force,
@@ -19,7 +19,7 @@ from rxveil.operators.intervals import (
     latest_in_force,
     merge_intervals,
 )
-from rxveil.operators.relational import dedup_keep_first, union_all
+from rxveil.operators.relational import dedup_keep_first
 from rxveil.privacy.safe_layer import (
     dated_enrollment,
     identified,
@@ -29,7 +29,6 @@ from rxveil.privacy.safe_layer import (
     valid_claims,
 )
 from rxveil.schemas import MONEY_TOTAL, PLAN
-from rxveil.session import map_concurrently
 from rxveil.sources.scratch import checkpoint
 from rxveil.sources.tables import RawSources
 
@@ -64,6 +63,23 @@ def coverage_spans(enrollment_safe: DataFrame) -> DataFrame:
     )
 
 
+def monthly_churn(enrollment_safe: DataFrame) -> DataFrame:
+    """Per month, the spans of coverage that begin and end. A seamless plan change is neither."""
+    began = F.when(F.isnull("gap_days"), "new").otherwise("returning")
+    moves = F.create_map(began, "span_start", F.lit("leaving"), "span_end")
+    counts = {move: F.count_if(F.col("move") == move) for move in ("new", "returning", "leaving")}
+    return (
+        coverage_spans(enrollment_safe)
+        .select(F.explode(moves).alias("move", "day"))
+        .where(F.isnotnull("day"))
+        .groupBy(month_bucket("day").alias("month"))
+        .agg(
+            *[count.alias(f"{move}_members") for move, count in counts.items()],
+            (counts["new"] + counts["returning"] - counts["leaving"]).alias("net_change"),
+        )
+    )
+
+
 def plan_switches(enrollment: DataFrame, members: DataFrame) -> DataFrame:
     """How often members move from one plan name to another, renewals included."""
     dated = dated_enrollment(identified(enrollment))
@@ -84,46 +100,45 @@ def plan_switches(enrollment: DataFrame, members: DataFrame) -> DataFrame:
 
 def spend_by_covering_plan(sources: RawSources) -> DataFrame:
     """Spend per plan in force on the day of the fill, and one row for uncovered claims."""
-    daily = _member_totals(
-        identified(sources.pharmacy_claims), sources.members, F.unix_date("claim_date").alias("day")
-    )
+    daily = _member_totals(sources.pharmacy_claims, F.unix_date("claim_date").alias("day"))
     return (
         attach_in_force(daily, plan_timeline(sources.enrollment), "member_id", "day")
-        .withColumn("covered", F.isnotnull("plan_name"))
-        .fillna("", list(PLAN))
-        .groupBy("member_id", "covered", *PLAN)
+        .groupBy("member_id", *PLAN)
         .agg(F.sum("claims").alias("claims"), money_total("spend").alias("spend"))
-        .groupBy("covered", *PLAN)
+        .join(member_ids(identified(sources.members)), "member_id")
+        .groupBy(F.isnotnull("plan_name").alias("covered"), *PLAN)
         .agg(
             F.sum("claims").alias("claim_count"),
             F.count("*").alias("member_count"),
             money_total("spend").alias("total_spend"),
         )
+        .fillna("")
     )
 
 
 def spend_per_member_month(sources: RawSources) -> DataFrame:
     """Per plan and month with claims: its members on the first day, and their spend."""
+    known = member_ids(sources.members)
     # An interval holds the first days of the months after the one in which its eve falls.
     first_days = {"start": _month_of(F.col("start") - 1) + 1, "end": _month_of(F.col("end"))}
-    membership = (
+    membership = checkpoint(
         plan_timeline(sources.enrollment)
         .withColumns(first_days)
         .where(F.col("start") <= F.col("end"))
-        .join(member_ids(sources.members), "member_id")
+        .join(known, "member_id")
     )
-    monthly = _member_totals(
-        sources.pharmacy_claims, sources.members, month_number("claim_date").alias("month")
-    ).drop("claims")
-    membership, monthly = map_concurrently(monthly.sparkSession, checkpoint, [membership, monthly])
-
-    members = count_in_force(membership, monthly.select("month").distinct(), by=PLAN)
-    spend = attach_in_force(monthly, membership, "member_id", "month").dropna(subset="plan_name")
-    return (
-        union_all([members, spend], fill_missing=True)
+    monthly = _member_totals(sources.pharmacy_claims, month_number("claim_date").alias("month"))
+    spend = checkpoint(
+        attach_in_force(monthly, membership, "member_id", "month")
+        .join(known, "member_id")
         .groupBy("month", *PLAN)
-        .agg(F.sum("count").alias("member_months"), money_total("spend").alias("total_spend"))
-        .withColumn("month", month_label("month"))
+        .agg(money_total("spend").alias("total_spend"))
+    )
+    return (
+        count_in_force(membership, spend.select("month").distinct(), by=PLAN)
+        .withColumnRenamed("count", "member_months")
+        .join(spend, ["month", *PLAN], "left")
+        .withColumns({"month": month_label("month"), "total_spend": or_zero("total_spend")})
         .withColumn("spend_per_member", ratio("total_spend", "member_months"))
     )
 
@@ -166,13 +181,12 @@ def monthly_kpis(sources: RawSources, audit_log: DataFrame) -> DataFrame:
     )
 
 
-def _member_totals(claims: DataFrame, members: DataFrame, period: Column) -> DataFrame:
-    """Claims and spend per known member and period: for a hot member, one row per period."""
+def _member_totals(claims: DataFrame, period: Column) -> DataFrame:
+    """Claims and spend per member id and period: for a hot member, one row per period."""
     return (
         priced_claims(claims)
         .groupBy("member_id", period)
         .agg(F.count("*").alias("claims"), F.sum("paid_amount").alias("spend"))
-        .join(member_ids(members), "member_id")
     )
 
 

@@ -35,7 +35,8 @@ def link_identities(
         .where(F.col("holders").between(2, placeholder_above))
     )
     # Linking each holder to the first connects them all without forming every pair.
-    linked = connected_components(lookup(holdings, shared, "value").select("row_no", "first_holder"))
+    links = lookup(holdings, shared, "value").select("row_no", "first_holder")
+    linked = connected_components(links)
 
     sizes = linked.groupBy("root").agg((F.count("*") + 1).alias("ids"))
     persons = lookup(linked, sizes, "root", spread="node").unionByName(

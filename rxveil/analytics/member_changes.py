@@ -99,7 +99,8 @@ def _stitch_days(candidates: DataFrame) -> DataFrame:
     first_change = F.when(differs, F.col("opening.since")).otherwise(F.col("second_since"))
     later_days = member.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     day_before = F.lag("closing.content").over(member.orderBy("day"))
-    return days.withColumn("opening_differs", ~F.col("opening.content").eqNullSafe(day_before)).select(
+    compared = days.withColumn("opening_differs", ~F.col("opening.content").eqNullSafe(day_before))
+    return compared.select(
         "member_id",
         "day",
         "opening_differs",

@@ -5,6 +5,7 @@ rows with a blank member id are credited to one member. Claims and enrollments a
 per token before any join, which makes a pooled account a single row like any other.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -30,24 +31,6 @@ class Governance(NamedTuple):
 STATED_GOVERNANCE = Governance(blocked_query_count=0, compliance_score=91)
 
 
-def build_metrics(
-    safe: SafeLayer,
-    quality: DataFrame,
-    run_time: datetime,
-    governance: Governance = STATED_GOVERNANCE,
-) -> dict[str, DataFrame]:
-    """All six metric tables by name. Store the safe layer first, or each will recompute it."""
-    members, enrollment, claims = safe
-    return {
-        "active_members_by_plan": active_members_by_plan(enrollment),
-        "pbm_spend_by_plan": pbm_spend_by_plan(claims, enrollment),
-        "rx_spend_by_age_group": rx_spend_by_age_group(claims, members),
-        "claims_trend_by_month": claims_trend_by_month(claims),
-        "high_risk_members_by_plan": high_risk_members_by_plan(enrollment, members),
-        "executive_metrics": executive_metrics(safe, quality, run_time, governance),
-    }
-
-
 def filter_active(enrollment: DataFrame) -> DataFrame:
     """Enrollments whose status is exactly 'Active', whatever their dates say."""
     return enrollment.where(F.col("status") == "Active")
@@ -158,6 +141,22 @@ def safe_layer_kpis(
     return _kpi_row(_safe_totals(safe), run_time, governance)
 
 
+# How each grouped metric is computed from the safe layer.
+GROUPED_METRICS: dict[str, Callable[[SafeLayer], DataFrame]] = {
+    "active_members_by_plan": lambda safe: active_members_by_plan(safe.enrollment_safe),
+    "pbm_spend_by_plan": lambda safe: pbm_spend_by_plan(
+        safe.pharmacy_claims_safe, safe.enrollment_safe
+    ),
+    "rx_spend_by_age_group": lambda safe: rx_spend_by_age_group(
+        safe.pharmacy_claims_safe, safe.members_safe
+    ),
+    "claims_trend_by_month": lambda safe: claims_trend_by_month(safe.pharmacy_claims_safe),
+    "high_risk_members_by_plan": lambda safe: high_risk_members_by_plan(
+        safe.enrollment_safe, safe.members_safe
+    ),
+}
+
+
 def _kpi_row(totals: list[DataFrame], run_time: datetime, governance: Governance) -> DataFrame:
     given = {name: F.lit(value).cast("long") for name, value in governance._asdict().items()}
     month = F.coalesce("month", F.lit(f"{run_time:%Y-%m}"))

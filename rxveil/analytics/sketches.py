@@ -46,7 +46,8 @@ def estimate_members(summaries: DataFrame) -> DataFrame:
             F.sum("claim_count").alias("claim_count"),
             F.hll_union_agg("sketch").alias("sketch"),
         )
-        .select("level", "claim_month", "drug_class", "claim_count", estimate.alias("approx_members"))
+        .withColumn("approx_members", estimate)
+        .select("level", "claim_month", "drug_class", "claim_count", "approx_members")
         .fillna(ALL)
     )
 

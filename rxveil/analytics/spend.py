@@ -15,6 +15,7 @@ from rxveil.functions.months import month_label, month_number
 from rxveil.functions.text import is_blank
 from rxveil.operators.joins import lookup
 from rxveil.operators.ordering import exact_quantiles, number_rows
+from rxveil.operators.relational import cube_within
 from rxveil.privacy.safe_layer import (
     first_records,
     identified,
@@ -28,6 +29,10 @@ from rxveil.sources.scratch import checkpoint, stage
 
 # Stands for "all values" in a subtotal row.
 ALL = "*"
+# A month's claims are taken to be complete this many months after it.
+SETTLED_AFTER_MONTHS = 12
+# A longer wait between two fills of one drug class counts as a lapse in therapy.
+LAPSE_AFTER_DAYS = 60
 
 
 def claim_totals() -> list[Column]:
@@ -77,35 +82,24 @@ def spend_cube(claims: DataFrame, members: DataFrame) -> DataFrame:
     Claims are therefore expanded only for the 4 roll-ups of class and month, and the other
     two dimensions are rolled up on the finished cells.
     """
-    per_member = (
-        priced_claims(claims)
-        .withColumn("month", month_number("claim_date"))
-        .groupingSets(
-            [["member_id", *kept] for kept in (["drug_class", "month"], ["drug_class"], ["month"], [])],
-            "member_id",
-            "drug_class",
-            "month",
-        )
-        .agg(*claim_totals())
-    )
-    homes = first_records(members).select(
-        "member_id", "state", "age_group", (~is_blank("member_id")).cast("int").alias("member_count")
-    )
+    of_member, of_claim = ["state", "age_group"], ["drug_class", "month"]
+    dated = priced_claims(claims).withColumn("month", month_number("claim_date"))
+    homes = first_records(members).withColumn("member_count", (~is_blank("member_id")).cast("int"))
     totals = [
         F.sum("claim_count").alias("claim_count"),
         F.sum("member_count").alias("member_count"),
         money_total("total_spend").alias("total_spend"),
     ]
-    dimensions = ["state", "age_group", "drug_class", "month"]
-    home_sets = (["state", "age_group"], ["state"], ["age_group"], [])
-    cube = (
-        per_member.join(homes, "member_id")
-        .groupBy(*dimensions)
-        .agg(*totals)
-        .groupingSets([[*kept, "drug_class", "month"] for kept in home_sets], *dimensions)
+    cells = (
+        cube_within(dated, ["member_id"], of_claim)
+        .agg(*claim_totals())
+        .join(homes, "member_id")
+        .groupBy(*of_member, *of_claim)
         .agg(*totals)
     )
-    rolled_up = sum(F.isnull(name).cast("int") * bit for name, bit in zip(dimensions, (8, 4, 2, 1)))
+    cube = cube_within(cells, of_claim, of_member).agg(*totals)
+    bits = zip(of_member + of_claim, (8, 4, 2, 1))
+    rolled_up = sum(F.isnull(name).cast("int") * bit for name, bit in bits)
     return cube.select(
         rolled_up.alias("rolled_up"),
         "state",
@@ -121,13 +115,14 @@ def spend_cube(claims: DataFrame, members: DataFrame) -> DataFrame:
 def top_drug_classes(claims: DataFrame, member_plans: DataFrame, top: int = 3) -> DataFrame:
     """The costliest classes of each plan. ``member_plans`` has one plan per member id."""
     plan = Window.partitionBy(*PLAN)
+    costliest_first = plan.orderBy(F.desc("total_spend"), "drug_class")
     return (
         valid_claims(claims, member_plans.select("member_id", *PLAN))
         .groupBy(*PLAN, "drug_class")
         .agg(*claim_totals())
         .select(
             *PLAN,
-            F.row_number().over(plan.orderBy(F.desc("total_spend"), "drug_class")).alias("position"),
+            F.row_number().over(costliest_first).alias("position"),
             "drug_class",
             "claim_count",
             "total_spend",
@@ -139,8 +134,8 @@ def top_drug_classes(claims: DataFrame, member_plans: DataFrame, top: int = 3) -
 
 def spend_concentration(claims: DataFrame, members: DataFrame) -> DataFrame:
     """For 1 to 100 percent of the members, costliest first: what they spend together."""
-    spend = with_member_spend(member_ids(identified(members)), claims).select("total_spend")
-    ranked, population = number_rows(spend, [F.desc("total_spend")])
+    spend = with_member_spend(member_ids(identified(members)), claims).drop("claim_count")
+    ranked, population = number_rows(spend, [F.desc("total_spend"), "member_id"])
     # The smallest percentage that takes this member in.
     entry = F.expr(f"(position - 1) * 100 div {max(population, 1)} + 1")
     steps = ranked.groupBy(entry.alias("entry")).agg(
@@ -188,21 +183,74 @@ def risk_band_spend(claims: DataFrame, members: DataFrame) -> DataFrame:
 
 def lag_triangle(claims: DataFrame, members: DataFrame) -> DataFrame:
     """How each month of service builds up by the number of months until claims arrive."""
-    month = month_number("claim_date")
     whole_month = Window.partitionBy("month")
     so_far = whole_month.orderBy("lag_months")
     completion = F.sum("claim_count").over(so_far) / F.sum("claim_count").over(whole_month)
+    return _by_month_and_lag(claims, members).select(
+        month_label("month").alias("claim_month"),
+        "lag_months",
+        "claim_count",
+        "total_spend",
+        F.sum("total_spend").over(so_far).cast(MONEY_TOTAL).alias("cumulative_spend"),
+        completion.alias("completion"),
+    )
+
+
+def outstanding_spend(
+    claims: DataFrame, members: DataFrame, settled_after: int = SETTLED_AFTER_MONTHS
+) -> DataFrame:
+    """For each recent month of service, the spend that is incurred but not yet reported.
+
+    A month is assumed to be as complete as the settled months were at the same age, counted
+    up to the month of the latest arrival. Without settled months there is no estimate.
+    """
+    cells = checkpoint(_by_month_and_lag(claims, members))
+    lag, spend, elapsed = F.col("lag_months"), F.col("total_spend"), F.col("months_elapsed")
+    today = cells.agg(F.max(F.col("month") + lag)).scalar()
+    aged = cells.withColumn("months_elapsed", today - F.col("month"))
+    in_by_then = money_total(F.when(lag <= elapsed, spend))
+    pattern = (
+        aged.where((elapsed >= settled_after) & (lag <= settled_after))
+        .withColumn("months_elapsed", F.explode(F.lit(list(range(settled_after)))))
+        .groupBy(elapsed)
+        .agg(ratio(in_by_then, F.sum(spend)).alias("completion"))
+    )
+    outstanding = ratio("reported_spend", "completion") * (1 - F.col("completion"))
     return (
-        valid_claims(claims, member_ids(members))
-        .groupBy(month.alias("month"), (month_number("received_at") - month).alias("lag_months"))
-        .agg(*claim_totals())
-        .select(
-            month_label("month").alias("claim_month"),
-            "lag_months",
-            "claim_count",
-            "total_spend",
-            F.sum("total_spend").over(so_far).cast(MONEY_TOTAL).alias("cumulative_spend"),
-            completion.alias("completion"),
+        aged.where(elapsed.between(0, settled_after - 1))
+        .groupBy(month_label("month").alias("claim_month"), elapsed)
+        .agg(money_total(spend).alias("reported_spend"))
+        .join(pattern, "months_elapsed", "left")
+        .select("claim_month", elapsed, "reported_spend", "completion")
+        .withColumn("outstanding_spend", outstanding)
+    )
+
+
+def refill_gaps(
+    claims: DataFrame, members: DataFrame, lapse_after: int = LAPSE_AFTER_DAYS
+) -> DataFrame:
+    """Per drug class: the days between a member's paid fills, and how often therapy lapses."""
+    paid = priced_claims(claims.where(F.col("claim_status") == "Paid"))
+    therapy = ["member_id", "drug_class"]
+    previous = F.lag("claim_date").over(Window.partitionBy(*therapy).orderBy("claim_date"))
+    return (
+        paid.select(*therapy, "claim_date")
+        .distinct()
+        .withColumn("gap", F.datediff("claim_date", previous))
+        .groupBy(*therapy)
+        .agg(
+            F.count("gap").alias("refills"),
+            F.count_if(F.col("gap") > lapse_after).alias("lapses"),
+            F.sum("gap").alias("days"),
+        )
+        .join(member_ids(identified(members)), "member_id")
+        .groupBy("drug_class")
+        .agg(
+            F.count("*").alias("member_count"),
+            F.count_if(F.col("lapses") > 0).alias("members_with_lapse"),
+            F.sum("refills").alias("refill_count"),
+            F.sum("lapses").alias("lapse_count"),
+            ratio(F.sum("days"), F.sum("refills")).alias("avg_gap_days"),
         )
     )
 
@@ -221,3 +269,12 @@ def amount_outliers(claims: DataFrame, members: DataFrame, fence_factor: int = 3
         .where(F.col("paid_amount") > F.col("upper_fence"))
         .select("row_no", "claim_id", "drug_class", "paid_amount", "upper_fence")
     )
+
+
+def _by_month_and_lag(claims: DataFrame, members: DataFrame) -> DataFrame:
+    month = month_number("claim_date")
+    return (
+        valid_claims(claims, member_ids(members))
+        .groupBy(month.alias("month"), (month_number("received_at") - month).alias("lag_months"))
+        .agg(*claim_totals())
+    )

@@ -23,10 +23,15 @@ from rxveil.schemas import AUDIT_FIELDS, INPUT_SCHEMAS
 from rxveil.session import build_session
 from rxveil.sources.publication import Publication
 from rxveil.sources.raw_csv import MissingColumnsError, scan_sources
-from rxveil.sources.tables import literal_table, read_parquet
+from rxveil.sources.tables import literal_table, read_parquet, read_table
+from rxveil.streaming import claims
+from rxveil.streaming.questions import AnswerStream, ProbingStream
+from rxveil.streaming.runner import read_feed
 from rxveil.synthetic.generators import DEFAULT_SEED
 
 SALT_VARIABLE, NEXT_SALT_VARIABLE = "RXVEIL_SALT", "RXVEIL_NEXT_SALT"
+CLAIM_STREAMS = ("safe-claims", "plan-spend", "distinct-claims", "daily-quality")
+QUESTION_STREAMS = ("answers", "probing")
 
 Arguments = argparse.Namespace
 
@@ -42,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rxveil").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (UsageError, FileNotFoundError, MissingColumnsError) as problem:
+    except (UsageError, FileNotFoundError, FileExistsError, MissingColumnsError) as problem:
         print(f"rxveil: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -117,6 +122,33 @@ def rotate(spark: SparkSession, args: Arguments) -> None:
     maintain.rotate_tokens(publication, sources, old, new, args.crosswalk_dir, args.run_time)
 
 
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the Parquet files that arrive in an inbox."""
+    table = "questions" if args.job in QUESTION_STREAMS else "pharmacy_claims"
+    feed = read_feed(spark, args.inbox, table, args.files_per_batch)
+
+    def fixed(name: str) -> DataFrame:
+        return read_table(spark, _needed(args, "data_dir"), name)
+
+    match args.job:
+        case "safe-claims":
+            job = claims.SafeClaimsStream(spark, args.folder, _needed(args, "quarantine_dir"))
+            inputs = [fixed("members"), _key(SALT_VARIABLE, args.token_length)]
+        case "plan-spend":
+            job = claims.PlanSpendStream(spark, args.folder)
+            inputs = [fixed("members"), fixed("enrollment"), _key(SALT_VARIABLE, args.token_length)]
+        case "distinct-claims":
+            job, inputs = claims.DistinctClaimsStream(spark, args.folder), []
+        case "daily-quality":
+            job, inputs = claims.DailyQualityStream(spark, args.folder), [fixed("members")]
+        case "answers":
+            publication = Publication(spark, _needed(args, "output_dir"), args.format)
+            job, inputs = AnswerStream(publication, args.folder), []
+        case _:
+            job, inputs = ProbingStream(spark, args.folder), []
+    job.start(feed, *inputs, every=args.every).awaitTermination()
+
+
 def report(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made report over a folder of Parquet tables."""
     run = reports()[args.name]
@@ -171,6 +203,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("page", choices=("kpis", "charts", "quality", "policy", "audit"))
     command(erase, "output_dir", "changes")
     command(rotate, "source_dir", "output_dir", "crosswalk_dir")
+    options = command(stream)
+    options.add_argument("job", choices=CLAIM_STREAMS + QUESTION_STREAMS)
+    options.add_argument("inbox")
+    options.add_argument("folder", help="for the job's tables and progress")
+    options.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
+    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--data-dir", help="with the Parquet tables of members and enrollment")
+    options.add_argument("--quarantine-dir", help="for rejected claims")
+    options.add_argument("--output-dir", help="the publication to answer from")
     options = command(report)
     options.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
     options.add_argument("data_dir")
@@ -185,6 +226,12 @@ def _key(variable: str, length: int) -> TokenKey:
     return TokenKey(os.environ[variable], length)
 
 
+def _needed(args: Arguments, option: str) -> str:
+    if not getattr(args, option):
+        raise UsageError(f"{args.job} needs --{option.replace('_', '-')}")
+    return getattr(args, option)
+
+
 def _publication(spark: SparkSession, args: Arguments) -> Publication:
     return Publication(spark, args.output_dir, args.format)
 

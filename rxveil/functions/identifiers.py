@@ -1,9 +1,12 @@
 """Finding and redacting identifiers that have a fixed shape."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxveil.functions.text import ColumnOrName, or_empty
+from rxveil.functions.text import ColumnOrName, as_column, or_empty
 
 SSN = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 PHONE = "[0-9]{3}-[0-9]{3}-[0-9]{4}"
@@ -19,8 +22,8 @@ SHAPES = {
     "phone": f"(?<![0-9]){PHONE}(?![0-9])",
     "member": "(?<![A-Za-z0-9])[Mm][0-9]{5,}+(?![A-Za-z0-9])",
 }
-# A character that every match holds; looking for it first spares most text the pattern.
-TELLTALES = {"email": "@", "ssn": "-", "phone": "-", "member": ""}
+# Every match holds one of these, which are far quicker to look for than the pattern.
+TELLTALES = {"email": "@", "ssn": "-", "phone": "-", "member": "0123456789"}
 
 
 def valid_ssn(text: ColumnOrName) -> Column:
@@ -30,15 +33,20 @@ def valid_ssn(text: ColumnOrName) -> Column:
 
 def contains_shape(text: ColumnOrName, shape: str) -> Column:
     """True if an identifier of one of the ``SHAPES`` occurs anywhere in the text."""
-    text = or_empty(text)
-    return text.contains(TELLTALES[shape]) & text.rlike(SHAPES[shape])
+    return _may_contain(text, shape) & or_empty(text).rlike(SHAPES[shape])
 
 
 def count_shape(text: ColumnOrName, shape: str) -> Column:
     """The number of non-overlapping identifiers of that shape."""
-    return F.regexp_count(text, F.lit(SHAPES[shape]))
+    count = F.regexp_count(text, F.lit(SHAPES[shape]))
+    return F.when(_may_contain(text, shape), count).otherwise(0)
 
 
 def redact_shape(text: ColumnOrName, shape: str) -> Column:
     """The text with a marker like '[SSN]' for each identifier of that shape."""
-    return F.regexp_replace(text, SHAPES[shape], f"[{shape.upper()}]")
+    redacted = F.regexp_replace(text, SHAPES[shape], f"[{shape.upper()}]")
+    return F.when(_may_contain(text, shape), redacted).otherwise(as_column(text))
+
+
+def _may_contain(text: ColumnOrName, shape: str) -> Column:
+    return reduce(operator.or_, map(or_empty(text).contains, TELLTALES[shape]))

@@ -36,6 +36,12 @@ def normalize_wording(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(F.lower(or_empty(text)), r"(?U)\s+", " "))
 
 
+def lower_words(text: ColumnOrName, word: str) -> Column:
+    """The lower-cased matches of the pattern ``word``, which must not match a space."""
+    words = F.array_join(F.regexp_extract_all(text, F.lit(word), 0), " ")
+    return F.array_remove(F.split(F.lower(words), " "), "")
+
+
 def labels_where(conditions: dict[str, Column]) -> Column:
     """The labels whose condition holds, in the given order. Labels cannot contain '|'."""
     joined = F.concat_ws("|", *[F.when(holds, label) for label, holds in conditions.items()])

@@ -75,8 +75,11 @@ def history_events(history: DataFrame) -> DataFrame:
 
 
 def newest_first(audit_log: DataFrame) -> DataFrame:
-    """The whole log by descending time, with a stable ``position`` to page by."""
-    return number_rows(audit_log, [F.desc("timestamp"), *AUDIT_FIELDS]).rows
+    """A stored log by descending time, with a stable ``position`` to page by."""
+    # The place in the scan lets a flood of identical events be shared out among tasks.
+    scanned = audit_log.withColumn("scanned", F.monotonically_increasing_id())
+    numbered = number_rows(scanned, [F.desc("timestamp"), *AUDIT_FIELDS, "scanned"])
+    return numbered.rows.drop("scanned")
 
 
 def activity_by_role(audit_log: DataFrame) -> DataFrame:

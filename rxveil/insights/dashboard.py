@@ -70,11 +70,12 @@ def chart_points(publication: Publication) -> DataFrame:
     def points(chart: Chart) -> DataFrame:
         metric = publication.read(chart.metric, missing_ok=True)
         values = F.array(*[F.col(name).cast("double") for name in chart.series])
+        by_series = F.map_from_arrays(F.lit(list(chart.series)), values)
         return metric.select(
             F.lit(chart.metric).alias("chart"),
             F.col(chart.label).alias("label"),
             *({"plan_type"} & set(metric.columns)),
-            F.explode(F.map_from_arrays(F.lit(list(chart.series)), values)).alias("series", "value"),
+            F.explode(by_series).alias("series", "value"),
         )
 
     return union_all(map(points, CHARTS), fill_missing=True)

@@ -5,20 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxveil.functions.identifiers import valid_ssn
-from rxveil.functions.masking import TokenKey, tokenize_id
 from rxveil.functions.text import is_blank, normalize_wording
 from rxveil.insights.routing import route_questions, screen_questions
-from rxveil.operators.joins import join_many_to_many
-from rxveil.privacy.safe_layer import first_records, identified
+from rxveil.operators.relational import is_among
 from rxveil.schemas import LONG, TIMESTAMP, struct
 from rxveil.sources.scratch import checkpoint
 
-# A run of the characters that ids, SSNs and emails are made of, less its outer dots.
-IDENTIFIER_WORD = "[A-Za-z0-9_%+@-](?:[A-Za-z0-9._%+@-]*[A-Za-z0-9_%+@-])?"
-# Words and identifiers are compared by outline first. There are at most 4 × 256 outlines.
-LONGEST_OUTLINE = 255
-
 SESSION_PAUSE = timedelta(minutes=30)
 SESSIONS = struct(
     user_id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, question_count=LONG, blocked_count=LONG
@@ -53,7 +45,7 @@ def frequent_wordings(questions: DataFrame, one_in: int = 200) -> DataFrame:
     wordings = allowed.select(normalize_wording("question").alias("wording"))
     hashed = wordings.withColumn("hash", F.xxhash64("wording"))
     (candidates,) = hashed.freqItems(["hash"], support=1 / (2 * one_in)).first()
-    is_candidate = F.expr(f"hash IN ({', '.join(map(str, candidates or [0]))})")
+    is_candidate = is_among("hash", candidates)
     counts = checkpoint(
         hashed.groupBy(F.when(is_candidate, F.col("wording")).alias("wording")).agg(
             F.count("*").alias("approx_count")
@@ -63,41 +55,6 @@ def frequent_wordings(questions: DataFrame, one_in: int = 200) -> DataFrame:
     return counts.where(F.isnotnull("wording") & (F.col("approx_count") * one_in >= total))
 
 
-def members_named(questions: DataFrame, members: DataFrame, key: TokenKey) -> DataFrame:
-    """One row per question, member and kind of identifier by which it names that member."""
-    word = F.col("word")
-    outline = F.struct(
-        F.least(F.length(word), F.lit(LONGEST_OUTLINE)), word.rlike("[0-9]"), word.contains("@")
-    )
-    held = {
-        "member_id": F.col("member_id"),
-        "ssn": F.when(valid_ssn("ssn"), F.col("ssn")),
-        "email": F.when(F.col("email").contains("@"), F.col("email")),
-    }
-    by_kind = F.map_from_arrays(F.lit(list(held)), F.array(*held.values()))
-    identifiers = checkpoint(
-        first_records(identified(members))
-        .select("row_no", "member_id", F.explode(by_kind).alias("kind", "word"))
-        .where(word.rlike(rf"\A{IDENTIFIER_WORD}\z"))
-        .withColumn("word", F.lower(word))
-    )
-    outlines = identifiers.select(outline.alias("outline")).distinct()
-
-    words = F.lower(F.array_join(F.regexp_extract_all("question", F.lit(IDENTIFIER_WORD), 0), " "))
-    quoted = checkpoint(
-        screen_questions(questions)
-        .select("question_id", "blocked", F.explode(F.array_distinct(F.split(words, " "))).alias("word"))
-        .join(F.broadcast(outlines), outline == F.col("outline"), "left_semi")
-    )
-    return join_many_to_many(quoted, identifiers, ["word"], "question_id", "row_no").select(
-        "question_id",
-        F.col("row_no").alias("member_row_no"),
-        "kind",
-        tokenize_id("member_id", key).alias("member_token"),
-        "blocked",
-    )
-
-
 def single_question_sessions(questions: DataFrame) -> DataFrame:
     """Each question of a known user as a session of its own, ready for ``merge_sessions``."""
     return screen_questions(questions.where(F.isnotnull("user_id"))).select(

@@ -60,7 +60,9 @@ class QuestionDesk:
         self.audit_log.append(batch, question_events(self.answers.read([batch])))
 
     def _current_texts(self) -> dict[str, str]:
-        """The five answers, read again only after a new publication."""
+        """The five answers, read again only once a new publication has finished."""
+        if self._texts and self.publication.unfinished_job():
+            return self._texts
         manifest = self.publication.manifest()
         if manifest != self._texts_manifest:
             metrics = {name: self.publication.read(name) for name in ANSWERABLE_METRICS}

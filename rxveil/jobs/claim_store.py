@@ -11,13 +11,22 @@ from rxveil.operators.joins import lookup
 from rxveil.operators.relational import dedup_keep_last
 from rxveil.privacy.safe_layer import id_map, pharmacy_claims_safe
 from rxveil.quality.rejects import rejected_claims
-from rxveil.schemas import INPUT_SCHEMAS, LONG, MONEY_TOTAL, SAFE_SCHEMAS, TEXT, TEXT_LIST, struct
+from rxveil.schemas import (
+    INPUT_SCHEMAS,
+    LONG,
+    MONEY_TOTAL,
+    SAFE_SCHEMAS,
+    TEXT,
+    TEXT_LIST,
+    extended,
+    struct,
+)
 from rxveil.session import run_concurrently
 from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.location import Location
 
 SAFE_CLAIMS = StructType([*struct(row_no=LONG), *SAFE_SCHEMAS["pharmacy_claims_safe"]])
-QUARANTINED_CLAIMS = StructType([*INPUT_SCHEMAS["pharmacy_claims"], *struct(reasons=TEXT_LIST)])
+QUARANTINED_CLAIMS = extended(INPUT_SCHEMAS["pharmacy_claims"], reasons=TEXT_LIST)
 # The ``added`` columns are the part of the last load that touched the month.
 TREND = struct(
     claim_month=TEXT,
@@ -40,13 +49,13 @@ class ClaimStore:
         safe, restricted = Location(spark, str(safe_dir)), Location(spark, str(quarantine_dir))
         self.safe = BatchLog(safe / "pharmacy_claims_safe", SAFE_CLAIMS)
         self.quarantine = UpsertTable(restricted / "claims", QUARANTINED_CLAIMS, lambda rows: rows)
-        self._trend = UpsertTable(safe / "claims_trend", TREND, _merge_trend, rewrite_every=1)
+        self._trend = UpsertTable(safe / "claims_trend", TREND, _merge_trend)
 
     def load(self, batch: str, claims: DataFrame, tokens: DataFrame) -> None:
         """Validate and pseudonymise a named batch of raw claims against an ``id_map``, once."""
         run_concurrently(
             claims.sparkSession,
-            lambda: self.safe.append(batch, pharmacy_claims_safe(claims, tokens, keep=("row_no",))),
+            lambda: self._append_safe(batch, claims, tokens),
             lambda: self.quarantine.upsert(batch, rejected_claims(claims, tokens)),
         )
 
@@ -60,18 +69,16 @@ class ClaimStore:
             self._drop_released(stopped, tokens)
 
         batch = f"{RELEASE}{len(releases) + 1:09d}"
-        self.safe.append(batch, pharmacy_claims_safe(self.quarantine.read(), tokens, keep=("row_no",)))
+        self._append_safe(batch, self.quarantine.read(), tokens)
         self._drop_released(batch, tokens)
         return self.safe.read([batch])
 
     def refresh_trend(self) -> None:
-        """Add the safe batches that the trend lacks. Earlier claims are not read again."""
+        """Upsert the months of the safe batches that the trend lacks, reading only those."""
         counted = self._trend.batches()
         waiting = sorted(set(self.safe.batches()) - set(counted))
         for load_no, batch in enumerate(waiting, start=len(counted) + 1):
-            spend, claims = money_total("paid_amount"), F.count("*")
-            added = self.safe.read([batch]).groupBy("claim_month").agg(spend, claims, spend, claims)
-            self._trend.upsert(batch, added.select("*", F.lit(load_no).cast(LONG)).toDF(*TREND.names))
+            self._trend.upsert(batch, _trend_of_load(self.safe.read([batch]), load_no))
 
     def trend(self) -> DataFrame:
         """The stored monthly totals, with what the last load added and the kind of ``change``."""
@@ -84,12 +91,27 @@ class ClaimStore:
         )
         return self._trend.read().withColumns({**added, "change": change}).drop("load_no")
 
+    def _append_safe(self, batch: str, claims: DataFrame, tokens: DataFrame) -> None:
+        self.safe.append(batch, pharmacy_claims_safe(claims, tokens, keep=("row_no",)))
+
     def _drop_released(self, batch: str, tokens: DataFrame) -> None:
         """Take a release out of the quarantine, and clear the reason that no longer holds."""
         remaining = self.quarantine.read().join(self.safe.read([batch]), "row_no", "left_anti")
         known = lookup(remaining, tokens.withColumn("known", F.lit(True)), "member_id", "left")
         cleared = F.when(F.col("known"), F.array_remove("reasons", "unmatched_member_id"))
-        self.quarantine.replace(batch, known.withColumn("reasons", cleared.otherwise(F.col("reasons"))))
+        reasons = cleared.otherwise(F.col("reasons"))
+        self.quarantine.replace(batch, known.withColumn("reasons", reasons))
+
+
+def _trend_of_load(claims_safe: DataFrame, load_no: int) -> DataFrame:
+    spend, claims = money_total("paid_amount"), F.count("*")
+    return claims_safe.groupBy("claim_month").agg(
+        spend.alias("total_pbm_spend"),
+        claims.alias("claim_count"),
+        spend.alias("added_spend"),
+        claims.alias("added_claims"),
+        F.lit(load_no).cast(LONG).alias("load_no"),
+    )
 
 
 def _merge_trend(rows: DataFrame) -> DataFrame:

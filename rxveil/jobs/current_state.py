@@ -1,8 +1,11 @@
 """Tables with one current row per member or claim, kept up to date from late, repeated feeds."""
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, StructType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from rxveil.analytics.member_changes import DELETE, usable_changes
 from rxveil.functions.masking import TokenKey, salted_digest
@@ -14,19 +17,20 @@ from rxveil.privacy.safe_layer import (
     with_safe_attributes,
     with_token,
 )
-from rxveil.schemas import LONG, SAFE_SCHEMAS, TIMESTAMP, struct
+from rxveil.schemas import LONG, SAFE_SCHEMAS, TIMESTAMP, extended
 from rxveil.sources.batches import UpsertTable
 from rxveil.sources.location import Location
 
 # Members are keyed by their whole salted digest, so two who share a token stay two rows.
-STORED_MEMBERS = StructType(
-    [
-        *SAFE_SCHEMAS["members_safe"],
-        *struct(digest=BinaryType(), changed_at=TIMESTAMP, change_id=LONG, deleted=BooleanType()),
-    ]
+STORED_MEMBERS = extended(
+    SAFE_SCHEMAS["members_safe"],
+    digest=BinaryType(),
+    changed_at=TIMESTAMP,
+    change_id=LONG,
+    deleted=BooleanType(),
 )
-STORED_CLAIMS = StructType(
-    [*SAFE_SCHEMAS["pharmacy_claims_safe"], *struct(received_at=TIMESTAMP, row_no=LONG, message_count=LONG)]
+STORED_CLAIMS = extended(
+    SAFE_SCHEMAS["pharmacy_claims_safe"], received_at=TIMESTAMP, row_no=LONG, message_count=LONG
 )
 
 
@@ -96,17 +100,23 @@ class CurrentClaims:
         return self.table.read().drop("row_no").withColumn("net_paid", net_paid)
 
 
-def backfill_batches(table: DataFrame, sequence: str, count: int) -> dict[str, DataFrame]:
-    """Cut a feed's history into ``count`` consecutive ranges of its sequence number.
+def backfill_batches(
+    feed: DataFrame, sequence: str, count: int, done: Iterable[str] = ()
+) -> dict[str, DataFrame]:
+    """Cut a feed into ``count`` named, consecutive ranges of its sequence number.
 
-    The names follow from the ranges, so a backfill that was stopped skips what is done.
+    They start after the last range among the batch names in ``done``, so a backfill that
+    was stopped, or whose feed has grown since, takes no row twice.
     """
-    low, high = table.agg(F.min(sequence), F.max(sequence)).first()
+    number = F.col(sequence)
+    ends = [int(name.rpartition("_to_")[2]) for name in done if name.startswith(f"{sequence}_")]
+    waiting = feed.where(number > max(ends)) if ends else feed
+    low, high = waiting.agg(F.min(number), F.max(number)).first()
     if low is None:
         return {}
     edges = [low + (high + 1 - low) * step // count for step in range(count + 1)]
     return {
-        f"{sequence}_{first}_to_{after - 1}": table.where(F.col(sequence).between(first, after - 1))
-        for first, after in zip(edges, edges[1:])
+        f"{sequence}_{first}_to_{after - 1}": feed.where(number.between(first, after - 1))
+        for first, after in pairwise(edges)
         if first < after
     }

@@ -96,9 +96,8 @@ def rotate_tokens(
     Keep ``crosswalk_dir`` away from readers of the publication.
     """
     resume(publication)
-    pairs = rekeying.token_pairs(sources.members, old, new)
     place = Location(publication.spark, str(crosswalk_dir)) / run_name("crosswalk", run_time)
-    crosswalk = store(pairs.drop("member_id"), place)
+    crosswalk = store(rekeying.token_pairs(sources.members, old, new), place)
     if run_name("rotation", run_time) in publication.audit_log:
         return crosswalk
 
@@ -109,7 +108,7 @@ def rotate_tokens(
         still_stored = shared.join(publication.read("members_safe"), "member_token", "left_semi")
         owners = lookup(with_token(sources.members, old), still_stored, "member_token", "left_semi")
         rebuilt = build_safe_layer(sources._replace(members=owners), new).by_name()
-        tables = {name: rows.union(rebuilt[name].select(rows.columns)) for name, rows in tables.items()}
+        tables = {name: tables[name].unionByName(rebuilt[name].drop("row_no")) for name in tables}
     _replace_tables(publication, "rotation", run_time, tables)
     return crosswalk
 

@@ -8,7 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxveil.analytics.metrics import STATED_GOVERNANCE, Governance, build_metrics
+from rxveil.analytics.metrics import (
+    GROUPED_METRICS,
+    STATED_GOVERNANCE,
+    Governance,
+    executive_metrics,
+)
 from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import PUBLICATION_EVENTS, job_events
 from rxveil.insights.catalog import ANSWERABLE_METRICS
@@ -21,19 +26,22 @@ from rxveil.privacy.policy import (
     columns_under,
     phi_pii_classification,
 )
-from rxveil.privacy.safe_layer import SafeLayer, build_safe_layer
+from rxveil.privacy.safe_layer import SafeLayer, safe_table
 from rxveil.quality.checks import quality_summary
 from rxveil.schemas import MANIFEST, PUBLISHED_SCHEMAS, SAFE_SCHEMAS
-from rxveil.session import map_concurrently, run_concurrently
+from rxveil.session import run_concurrently
 from rxveil.sources.formats import FileFormat
 from rxveil.sources.publication import Publication
 from rxveil.sources.raw_csv import scan_sources
-from rxveil.sources.scratch import stage
+from rxveil.sources.scratch import checkpoint, stage
 from rxveil.sources.tables import RawSources
 
 log = logging.getLogger(__name__)
 
 QUALITY = "ingestion_quality_summary"
+KPIS = "executive_metrics"
+
+# The steps that a run reports as it passes them.
 SAFE_TABLES_WRITTEN = "safe tables written"
 METRICS_WRITTEN = "metrics written"
 PUBLISHED = "published"
@@ -82,24 +90,32 @@ def publish(
     spark = publication.spark
     publication.begin("publishing")
 
-    first = {
-        **build_safe_layer(sources, key).by_name(),
-        QUALITY: quality_summary(sources),
-        "phi_pii_classification": phi_pii_classification(spark),
-    }
+    def safe_step(name: str) -> DataFrame:
+        return _keep_safe_table(publication, name, safe_table(name, sources, key), name in tables)
 
-    def settle(name: str) -> DataFrame:
-        return _settle(publication, name, first[name], name in tables)
+    def quality_step() -> DataFrame | None:
+        if QUALITY in tables:
+            publication.write(QUALITY, quality_summary(sources))
+            return publication.read_written(QUALITY)
+        return checkpoint(quality_summary(sources)) if KPIS in tables else None
 
-    settled = dict(zip(first, map_concurrently(spark, settle, first)))
-    safe = SafeLayer(*(settled[name] for name in SafeLayer._fields))
+    steps = [partial(safe_step, name) for name in SafeLayer._fields]
+    quality, *safe_tables = run_concurrently(spark, quality_step, *steps)
+    safe = SafeLayer(*safe_tables)
     progress(SAFE_TABLES_WRITTEN)
 
-    metrics = build_metrics(safe, settled[QUALITY], run_time, governance)
+    summaries = {
+        KPIS: partial(executive_metrics, safe, quality, run_time, governance),
+        **{name: partial(metric, safe) for name, metric in GROUPED_METRICS.items()},
+        "phi_pii_classification": partial(phi_pii_classification, spark),
+    }
+
+    def summary_step(name: str) -> None:
+        publication.write(name, summaries[name]())
+
+    steps = [partial(summary_step, name) for name in summaries if name in tables]
     manifest, *_ = run_concurrently(
-        spark,
-        run_manifest(sources, safe, run_time).first,
-        *[partial(publication.write, name, metrics[name]) for name in metrics if name in tables],
+        spark, lambda: run_manifest(sources, safe, run_time).first(), *steps
     )
     progress(METRICS_WRITTEN)
 
@@ -135,15 +151,18 @@ def run_manifest(
     )
 
 
-def _settle(publication: Publication, name: str, table: DataFrame, wanted: bool) -> DataFrame:
-    """Publish a table if it is wanted, and return the cheapest way to read it again.
+def _keep_safe_table(
+    publication: Publication, name: str, table: DataFrame, is_published: bool
+) -> DataFrame:
+    """Compute a safe table once and return it as Parquet, since several metrics read it.
 
-    Metrics read each safe table several times, so those are kept as Parquet unless the
-    published table already is that and has all their columns.
+    The published table serves for that if it is Parquet and has all the columns.
     """
-    published_will_do = wanted and table.columns == PUBLISHED_SCHEMAS[name].names
-    if name in SAFE_SCHEMAS and not (published_will_do and publication.file_format == "parquet"):
-        table, published_will_do = stage(table, name), False
-    if wanted:
+    has_all_columns = table.columns == SAFE_SCHEMAS[name].names
+    if is_published and has_all_columns and publication.file_format == "parquet":
         publication.write(name, table)
-    return publication.read_written(name) if published_will_do else table
+        return publication.read_written(name)
+    staged = stage(table, name)
+    if is_published:
+        publication.write(name, staged)
+    return staged

@@ -10,7 +10,7 @@ from rxveil.functions.text import normalize_wording
 from rxveil.models.features import TRAIN, hold_out
 from rxveil.sources.scratch import checkpoint
 
-FEATURES = 2**17
+FEATURES = 2**15
 GRAM_LENGTH = 5
 SMOOTHING = 0.1
 

@@ -40,13 +40,13 @@ def impute_risk_scores(members: DataFrame, claims: DataFrame, key: TokenKey) ->
     Members without a usable score are 'missing'; of the others every fifth is held out.
     """
     score = coerce_number("risk_score", SCORE)
+    reported = F.when(score.between(0, 1), score)
+    split = F.when(reported.isNull(), "missing").otherwise(hold_out("row_no"))
+    columns = ["row_no", "member_token", "split", "reported_score"]
     rows = checkpoint(
         with_member_spend(with_token(first_records(identified(members)), key), claims)
-        .withColumn("reported_score", F.when(score.between(0, 1), score))
-        .withColumn("split", F.when(F.isnull("reported_score"), "missing").otherwise(hold_out("row_no")))
-        .select(
-            "row_no", "member_token", "split", "reported_score", *CATEGORIES, "claim_count", "total_spend"
-        )
+        .withColumns({"reported_score": reported, "split": split})
+        .select(*columns, *CATEGORIES, "claim_count", "total_spend")
     )
     is_train = F.col("split") == TRAIN
     estimate = F.lit(None).cast("double")
@@ -56,9 +56,7 @@ def impute_risk_scores(members: DataFrame, claims: DataFrame, key: TokenKey) ->
         ridge = LinearRegression(labelCol="reported_score", regParam=RIDGE_PENALTY, solver="normal")
         rows = ridge.fit(rows.where(is_train)).transform(rows)
         estimate = _within_unit(F.col("prediction"))
-    return rows.select(
-        "row_no", "member_token", "split", "reported_score", estimate.alias("predicted_score")
-    )
+    return rows.select(*columns, estimate.alias("predicted_score"))
 
 
 def predict_high_cost(
@@ -102,11 +100,12 @@ def predict_high_cost(
         .withColumn("label", F.col("high_cost").cast("double"))
     )
     is_train = F.col("split") == TRAIN
-    base_rate = rows.where(is_train).agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
-    probability = F.lit(base_rate)
-    if rows.where(is_train).select("label").distinct().count() == 2:
-        usage = [*map(log_scale, history), or_zero("claims") == 0, F.col("risk"), F.col("risk") == 0]
-        rows = with_features(rows, [*usage, *indicators(rows.where(is_train), CATEGORIES)])
+    (base_rate,) = rows.where(is_train).agg(F.avg("label")).first()
+    probability = F.lit(0.5 if base_rate is None else base_rate)
+    if base_rate not in (None, 0, 1):
+        usage = [*map(log_scale, history), or_zero("claims") == 0]
+        risk = [F.col("risk"), F.col("risk") == 0]
+        rows = with_features(rows, [*usage, *risk, *indicators(rows.where(is_train), CATEGORIES)])
         logistic = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=30, tol=1e-4)
         rows = logistic.fit(rows.where(is_train)).transform(rows)
         probability = vector_to_array("probability")[1]
@@ -120,7 +119,8 @@ def segment_members(
 ) -> DataFrame:
     """Cluster members by standardised risk, claim frequency and spend, cheapest segment first."""
     columns = ["row_no", "member_token", "risk_score", "claim_count", "total_spend"]
-    rows = checkpoint(with_member_spend(with_token(member_profiles(members), key), claims).select(columns))
+    profiles = with_token(member_profiles(members), key)
+    rows = checkpoint(with_member_spend(profiles, claims).select(*columns))
     axes = [F.col("risk_score").cast("double"), log_scale("claim_count"), log_scale("total_spend")]
     scales = rows.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     if not any(deviation for _, deviation in scales):

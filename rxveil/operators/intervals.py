@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rxveil.operators.joins import lookup
 from rxveil.operators.relational import dedup_keep_first, union_all
 
-# Points and intervals meet in blocks of this many units; ten years if they are months.
-BLOCK = 120
+# Points and intervals meet in blocks of this many units; twenty years if they are months.
+BLOCK = 240
 
 
 def _per_start(intervals: DataFrame, key: str) -> DataFrame:
@@ -71,9 +71,10 @@ def latest_in_force(intervals: DataFrame, key: str, ties: str) -> DataFrame:
     """
     carried = [name for name in intervals.columns if name not in (key, "start", "end", ties)]
     in_order = Window.partitionBy(key).orderBy("start", F.desc(ties))
-    distinct = dedup_keep_first(intervals, [key, "start", "end"], ties)
-    ordered = distinct.withColumn("next_start", F.lead("start").over(in_order)).sortWithinPartitions(
-        key, "start", F.desc(ties)
+    ordered = (
+        dedup_keep_first(intervals, [key, "start", "end"], ties)
+        .withColumn("next_start", F.lead("start").over(in_order))
+        .sortWithinPartitions(key, "start", F.desc(ties))
     )
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +105,8 @@ def attach_in_force(points: DataFrame, disjoint: DataFrame, key: str, at: str) -
     This is an as-of join by sorting. Aggregate ``points`` to one row per key and point first.
     """
     carried = [name for name in disjoint.columns if name not in (key, "start", "end")]
-    openings = disjoint.select(key, F.col("start").alias(at), F.struct("end", *carried).alias("_opened"))
+    opened = F.struct("end", *carried)
+    openings = disjoint.select(key, F.col("start").alias(at), opened.alias("_opened"))
     latest = F.last("_opened", ignorenulls=True).over(Window.partitionBy(key).orderBy(at))
     in_force = F.col(at) <= F.col("_latest.end")
     return (
@@ -121,11 +123,12 @@ def count_in_force(intervals: DataFrame, points: DataFrame, by: Sequence[str]) -
     Equal intervals are counted first, so what is joined is bounded by the calendar.
     """
     (at,) = points.columns
-    blocks = F.sequence(_block(F.col("start")), _block(F.col("end")))
+    first = F.greatest("start", points.agg(F.min(at)).scalar())
+    last = F.least("end", points.agg(F.max(at)).scalar())
     return (
         intervals.groupBy(*by, "start", "end")
         .count()
-        .withColumn("_block", F.explode(blocks))
+        .withColumn("_block", F.explode(F.sequence(_block(first), _block(F.greatest(first, last)))))
         .join(points.withColumn("_block", _block(F.col(at))), "_block")
         .where(F.col(at).between(F.col("start"), F.col("end")))
         .groupBy(at, *by)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Longer texts get wider holes instead of more, which keeps their cost linear in length.
-MAX_HOLES = 32
+# For a person's name a hole is one or two characters wide.
+MAX_HOLES = 10
 
 
 def one_edit_apart(texts: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:

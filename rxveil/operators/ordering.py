@@ -10,7 +10,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxveil.functions.text import ColumnOrName
@@ -27,13 +27,13 @@ class Numbered(NamedTuple):
 def number_rows(
     table: DataFrame, order: Sequence[ColumnOrName], name: str = "position"
 ) -> Numbered:
-    """Put each row's place in the given order, from 1 and without gaps, in front of it."""
-    # The last sort key lets a large group of equal rows span several slices.
-    sliced = checkpoint(
-        table.withColumn("_serial", F.monotonically_increasing_id())
-        .orderBy(*order, "_serial")
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    """Put each row's place in the given order, from 1 and without gaps, in front of it.
+
+    Rows that are equal in ``order`` stay in one slice, so end it with a column that tells
+    them apart, and that a retried task computes the same way.
+    """
+    place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = checkpoint(table.orderBy(*order).withColumns(place))
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in slices), initial=1))
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
@@ -77,10 +77,13 @@ def exact_quantiles(
     of a group in the memory of one task.
     """
     frequencies = table.groupBy(*within, value).agg(F.count("*").alias("_rows"))
-    running, total = F.col("running_total"), F.col("group_total")
-    reached = {name: running * q.denominator >= total * q.numerator for name, q in quantiles.items()}
+
+    def value_at(q: Fraction) -> Column:
+        reached = F.col("running_total") * q.denominator >= F.col("group_total") * q.numerator
+        return F.min(F.when(reached, F.col(value)))
+
     return (
         with_running_total(frequencies, within, value, "_rows")
         .groupBy(*within)
-        .agg(*[F.min(F.when(there, F.col(value))).alias(name) for name, there in reached.items()])
+        .agg(*[value_at(q).alias(name) for name, q in quantiles.items()])
     )

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -58,10 +59,25 @@ def distinct_keys(table: DataFrame, key: str) -> DataFrame:
     return table.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def without_match(aggregated: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The rows of a per-key aggregate whose key the parent lacks.
+
+    Catalyst would move an anti join below the aggregation, where a hot key is many rows.
+    """
+    known = distinct_keys(parent, key).withColumn("_known", F.lit(True))
+    return aggregated.join(known, key, "left").where(F.isnull("_known")).drop("_known")
+
+
 def sum_by(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Total every other column per key, keeping the names and types."""
-    totals = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in table.schema if f.name not in keys]
-    return table.groupBy(*keys).agg(*totals)
+    summed = [(name, kind) for name, kind in table.dtypes if name not in keys]
+    return table.groupBy(*keys).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in summed])
+
+
+def cube_within(table: DataFrame, keys: Sequence[str], rolled: Sequence[str]) -> GroupedData:
+    """Group by the keys and each subset of ``rolled``, whose other columns are then null."""
+    subsets = [kept for size in range(len(rolled) + 1) for kept in combinations(rolled, size)]
+    return table.groupingSets([[*keys, *kept] for kept in subsets], *keys, *rolled)
 
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -88,3 +104,9 @@ def top_group(metric: DataFrame, by: str, ties: Sequence[str] = ()) -> DataFrame
 def latest_period(metric: DataFrame, period: str) -> DataFrame:
     """The row of the most recent period."""
     return top_group(metric, period)
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for a long list of integers, without a call into the JVM for each of them."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

@@ -113,7 +113,7 @@ def _through_donor(cells: DataFrame, stranded: DataFrame) -> DataFrame:
 
 
 def _cells_at(table: DataFrame, places: list[tuple[str, str]]) -> DataFrame:
-    cells = [F.struct(F.col(row).alias("row"), F.col(column).alias("column")) for row, column in places]
+    cells = [F.struct(F.col(r).alias("row"), F.col(c).alias("column")) for r, c in places]
     return table.select("table_name", F.inline(F.array(*cells)))
 
 

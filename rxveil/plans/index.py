@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rxveil.plans import incremental, insights, members, metrics, privacy, quality, spend, synthetic
+from rxveil.plans import (
+    drilldown,
+    incremental,
+    insights,
+    members,
+    metrics,
+    privacy,
+    quality,
+    spend,
+    synthetic,
+)
 
-TOPICS = (metrics, quality, privacy, insights, spend, members, incremental, synthetic)
+TOPICS = (metrics, quality, drilldown, privacy, insights, spend, members, incremental, synthetic)
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxveil.functions.masking import TokenKey
-from rxveil.insights import answers, audit, catalog, headlines, routing, usage
+from rxveil.insights import answers, audit, catalog, headlines, mentions, routing, usage
 from rxveil.insights.catalog import ANSWERABLE_METRICS
 from rxveil.jobs.answer import QuestionDesk
 from rxveil.jobs.publish import run_name
@@ -117,7 +117,15 @@ def questions_naming_members(
 ) -> DataFrame:
     """Questions that quote a real member's id, SSN or email, and whether they were blocked."""
     members = read_table(spark, data_dir, "members")
-    return usage.members_named(read_table(spark, data_dir, "questions"), members, key)
+    return mentions.members_named(read_table(spark, data_dir, "questions"), members, key)
+
+
+def requests_about_members(
+    spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
+) -> DataFrame:
+    """For each member, the logged requests that named them and how many were not blocked."""
+    audit_log = audit.history_events(read_table(spark, data_dir, "audit_history"))
+    return mentions.requests_about_members(audit_log, read_table(spark, data_dir, "members"), key)
 
 
 def approx_frequent_questions(spark: SparkSession, data_dir: str) -> DataFrame:

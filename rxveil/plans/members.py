@@ -7,7 +7,7 @@ from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import history_events
 from rxveil.models import members as models
 from rxveil.plans.defaults import DEMO_KEY
-from rxveil.privacy.safe_layer import enrollment_safe, id_map
+from rxveil.privacy.safe_layer import safe_table
 from rxveil.sources.tables import read_sources, read_table
 
 DEMO_PREDICTED_YEAR = 2025
@@ -17,9 +17,15 @@ def continuous_coverage_spans(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
     """Each member's unbroken coverage spans, with the gaps between them."""
-    sources = read_sources(spark, data_dir)
-    tokens = id_map(sources.members, key)
-    return coverage.coverage_spans(enrollment_safe(sources.enrollment, tokens))
+    enrollment = safe_table("enrollment_safe", read_sources(spark, data_dir), key)
+    return coverage.coverage_spans(enrollment)
+
+
+def enrollment_churn_by_month(
+    spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
+) -> DataFrame:
+    """New, returning and leaving members per month."""
+    return coverage.monthly_churn(safe_table("enrollment_safe", read_sources(spark, data_dir), key))
 
 
 def plan_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

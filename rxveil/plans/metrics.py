@@ -9,50 +9,47 @@ from rxveil.functions.masking import TokenKey
 from rxveil.insights import dashboard
 from rxveil.jobs import publish
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME, output_folder, publish_tables
-from rxveil.privacy.safe_layer import SafeLayer, build_safe_layer
+from rxveil.privacy.safe_layer import build_safe_layer, safe_table
 from rxveil.quality.checks import quality_summary
+from rxveil.session import map_concurrently
 from rxveil.sources.publication import Publication
 from rxveil.sources.tables import read_sources
 
 
-def _safe_layer(spark: SparkSession, data_dir: str, key: TokenKey) -> SafeLayer:
-    return build_safe_layer(read_sources(spark, data_dir), key)
-
-
 def members_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
     """The pseudonymised members: first record per id, without direct identifiers."""
-    return _safe_layer(spark, data_dir, key).members_safe
+    return safe_table("members_safe", read_sources(spark, data_dir), key)
 
 
 def enrollment_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
     """The pseudonymised enrollments, without orphans and rows that have no usable start."""
-    return _safe_layer(spark, data_dir, key).enrollment_safe.drop("row_no")
+    return safe_table("enrollment_safe", read_sources(spark, data_dir), key).drop("row_no")
 
 
 def pharmacy_claims_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
     """The pseudonymised claims by month, without pharmacies, orphans and unusable rows."""
-    return _safe_layer(spark, data_dir, key).pharmacy_claims_safe
+    return safe_table("pharmacy_claims_safe", read_sources(spark, data_dir), key)
 
 
 def active_members_by_plan(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
     """Distinct active members per plan, largest first."""
-    return metrics.active_members_by_plan(_safe_layer(spark, data_dir, key).enrollment_safe)
+    return metrics.active_members_by_plan(enrollment_safe(spark, data_dir, key))
 
 
 def pbm_spend_by_plan(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
     """Pharmacy spend per plan of each member's first enrollment, highest first."""
-    safe = _safe_layer(spark, data_dir, key)
-    return metrics.pbm_spend_by_plan(safe.pharmacy_claims_safe, safe.enrollment_safe)
+    tables = _safe_tables(spark, data_dir, key, "pharmacy_claims_safe", "enrollment_safe")
+    return metrics.pbm_spend_by_plan(*tables)
 
 
 def rx_spend_by_age_group(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
     """Mean and total pharmacy spend per age band."""
-    safe = _safe_layer(spark, data_dir, key)
-    return metrics.rx_spend_by_age_group(safe.pharmacy_claims_safe, safe.members_safe)
+    tables = _safe_tables(spark, data_dir, key, "pharmacy_claims_safe", "members_safe")
+    return metrics.rx_spend_by_age_group(*tables)
 
 
 def claims_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +61,8 @@ def high_risk_members_by_plan(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
     """High-risk enrollments and the mean risk score per plan name."""
-    safe = _safe_layer(spark, data_dir, key)
-    return metrics.high_risk_members_by_plan(safe.enrollment_safe, safe.members_safe)
+    tables = _safe_tables(spark, data_dir, key, "enrollment_safe", "members_safe")
+    return metrics.high_risk_members_by_plan(*tables)
 
 
 def executive_metrics(
@@ -100,7 +97,8 @@ def dashboard_kpi_cards(
 ) -> DataFrame:
     """Publish the KPI row as CSV and render the eight dashboard cards from that file."""
     folder, tables = output_folder(spark, out_dir), ["executive_metrics"]
-    return dashboard.kpi_cards(publish_tables(spark, data_dir, folder, tables, key, run_time, "csv"))
+    publication = publish_tables(spark, data_dir, folder, tables, key, run_time, "csv")
+    return dashboard.kpi_cards(publication)
 
 
 def dashboard_chart_points(
@@ -110,3 +108,8 @@ def dashboard_chart_points(
     folder, tables = output_folder(spark, out_dir), [chart.metric for chart in dashboard.CHARTS]
     publication = publish_tables(spark, data_dir, folder, tables, key, file_format="csv")
     return dashboard.chart_points(publication)
+
+
+def _safe_tables(spark: SparkSession, data_dir: str, key: TokenKey, *names: str) -> list[DataFrame]:
+    sources = read_sources(spark, data_dir)
+    return map_concurrently(spark, lambda name: safe_table(name, sources, key), names)

@@ -109,7 +109,8 @@ def rotate_member_tokens(
     publication = publish_tables(spark, data_dir, folder, SAFE_SCHEMAS, key, run_time)
     sources, restricted = read_sources(spark, data_dir), (folder / "restricted").path
     report = maintain.rotate_tokens(publication, sources, key, next_key, restricted, run_time)
-    for table, rows in (("enrollment_safe", "enrollment_rows"), ("pharmacy_claims_safe", "claim_rows")):
+    counted = {"enrollment_safe": "enrollment_rows", "pharmacy_claims_safe": "claim_rows"}
+    for table, rows in counted.items():
         by_token = publication.read(table).groupBy(F.col("member_token").alias("new_token"))
         report = report.join(by_token.agg(F.count("*").alias(rows)), "new_token", "left")
     return report.fillna(0)

@@ -77,6 +77,12 @@ def double_billed_claims(spark: SparkSession, data_dir: str, key: TokenKey = DEM
     return integrity.double_billed(sources.pharmacy_claims, sources.members, key)
 
 
+def unmatched_reversals(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
+    """Reversals that cancel no payment."""
+    sources = read_sources(spark, data_dir)
+    return integrity.unmatched_reversals(sources.pharmacy_claims, sources.members, key)
+
+
 def validate_claim_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered claim file's header, checked against the declared fields."""
     return claim_files.validate_headers(read_table(spark, data_dir, "claim_file_lines"))

@@ -55,6 +55,16 @@ def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.lag_triangle(*_claims_and_members(spark, data_dir))
 
 
+def outstanding_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend of each recent month that is still to be reported."""
+    return spend.outstanding_spend(*_claims_and_members(spark, data_dir))
+
+
+def refill_gaps_by_drug_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time between refills in each drug class, and how often therapy lapses."""
+    return spend.refill_gaps(*_claims_and_members(spark, data_dir))
+
+
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid claims far above what is usual for their drug class."""
     return spend.amount_outliers(*_claims_and_members(spark, data_dir))

@@ -15,18 +15,23 @@ audit_text AS (
     SELECT logged_at, coalesce(COLUMNS(* EXCLUDE (logged_at)), '') AS "\0" FROM audit_history
 ),
 source_cells AS (
-    SELECT 'members.csv' AS file_name, column_name, cell
+    SELECT 'members.csv' AS file_name, row_no, column_name, cell
     FROM (UNPIVOT member_text ON COLUMNS(* EXCLUDE (row_no)) INTO NAME column_name VALUE cell)
     UNION ALL
-    SELECT 'enrollment.csv', column_name, cell
+    SELECT 'enrollment.csv', row_no, column_name, cell
     FROM (UNPIVOT enrollment_text ON COLUMNS(* EXCLUDE (row_no)) INTO NAME column_name VALUE cell)
     UNION ALL
-    SELECT 'pharmacy_claims.csv', column_name, cell
+    SELECT 'pharmacy_claims.csv', row_no, column_name, cell
     FROM (
         UNPIVOT claim_text ON COLUMNS(* EXCLUDE (row_no, received_at))
         INTO NAME column_name VALUE cell
     )
 ),
+patterned_cells AS (
+    SELECT *,
+           regexp_replace(regexp_replace(cell, '\pN', '9', 'g'), '[\pL\pM]+', 'a', 'g') AS pattern
+    FROM source_cells
+),
 
 -- What each distinct text means as an id, a date or a number. Text without a meaning has no row.
 tokens AS (
@@ -65,6 +70,14 @@ kept_members AS (
     QUALIFY row_no = min(row_no) OVER (PARTITION BY member_id)
 ),
 named_members AS (SELECT * FROM kept_members WHERE member_token IS NOT NULL),
+member_identifiers AS (
+    SELECT row_no, member_token, kind,
+           translate(held, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+    FROM (UNPIVOT named_members ON member_id, ssn, email INTO NAME kind VALUE held)
+    WHERE CASE kind WHEN 'ssn' THEN regexp_full_match(held, '\d{3}-\d\d-\d{4}')
+                    WHEN 'email' THEN contains(held, '@')
+                    ELSE true END
+),
 kept_enrollment AS (
     SELECT raw.* REPLACE (starts.parsed AS effective_date, ends.parsed AS termination_date),
            member_token, coalesce(ends.parsed, DATE '9999-12-31') AS last_day
@@ -218,7 +231,8 @@ routed_questions AS (
                 WHEN regexp_matches(lowered, 'active|enrolled|enrollment')
                     THEN 'active_members_by_plan'
                 WHEN regexp_matches(lowered, 'pbm|pharmacy|spend')
-                    THEN if(contains(lowered, 'highest'), 'pbm_spend_by_plan', 'rx_spend_by_age_group')
+                    THEN if(contains(lowered, 'highest'), 'pbm_spend_by_plan',
+                        'rx_spend_by_age_group')
                 WHEN regexp_matches(lowered, 'trend|month|claims') THEN 'claims_trend_by_month'
                 ELSE 'executive_summary'
            END AS intent

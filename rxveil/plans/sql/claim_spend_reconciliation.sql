@@ -1,6 +1,7 @@
 SELECT stage, count(row_no) AS claim_rows, coalesce(sum(paid_amount), 0)::DECIMAL(28, 2) AS spend
 FROM (
-    SELECT unnest(['unmatched_member', 'bad_date', 'bad_amount', 'no_enrollment', 'reported']) AS stage
+    SELECT unnest(['unmatched_member', 'bad_date', 'bad_amount', 'no_enrollment', 'reported'])
+           AS stage
 )
 LEFT JOIN (
     SELECT row_no, paid_amount,

@@ -4,7 +4,8 @@ SELECT table_name, count(erased) AS rows_before, count(*) FILTER (erased) AS row
 FROM (SELECT unnest(['members_safe', 'enrollment_safe', 'pharmacy_claims_safe']) AS table_name)
 LEFT JOIN (
     SELECT *, coalesce(
-        member_token IN (SELECT member_token FROM latest_changes WHERE change_type = 'delete'), false
+        member_token IN (SELECT member_token FROM latest_changes WHERE change_type = 'delete'),
+            false
     ) AS erased
     FROM (
         SELECT 'members_safe' AS table_name, member_token FROM kept_members

@@ -5,7 +5,8 @@ WITH by_county AS (
 ), by_age AS (
     SELECT *, count(*) OVER (PARTITION BY age_group, at_0 OR at_1) >= 11 AS at_2 FROM by_state
 ), levelled AS (
-    SELECT *, CASE WHEN at_0 THEN 0 WHEN at_1 THEN 1 WHEN at_2 THEN 2 ELSE 3 END AS level FROM by_age
+    SELECT *, CASE WHEN at_0 THEN 0 WHEN at_1 THEN 1 WHEN at_2 THEN 2 ELSE 3 END AS level
+    FROM by_age
 )
 SELECT level, if(level < 3, age_group, '*') AS age_group, if(level < 2, state, '*') AS state,
        if(level < 1, county, '*') AS county, count(*) AS member_count,

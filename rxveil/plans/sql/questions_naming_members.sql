@@ -1,13 +1,6 @@
 SELECT DISTINCT question_id, row_no AS member_row_no, kind, member_token, blocked
 FROM (
-    SELECT question_id, blocked,
-           lower(trim(unnest(regexp_extract_all(question, '[A-Za-z0-9._%+@-]+')), '.')) AS word
+    SELECT *, lower(trim(unnest(regexp_extract_all(question, '[\w.%+@-]+')), '.')) AS word
     FROM routed_questions
 )
-JOIN (
-    SELECT *, 'member_id' AS kind, member_id AS held FROM named_members
-    UNION ALL
-    SELECT *, 'ssn', ssn FROM named_members WHERE regexp_full_match(ssn, '\d{3}-\d\d-\d{4}')
-    UNION ALL
-    SELECT *, 'email', email FROM named_members WHERE contains(email, '@')
-) ON word = translate(held, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+JOIN member_identifiers USING (word)

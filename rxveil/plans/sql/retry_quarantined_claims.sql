@@ -6,7 +6,8 @@ SELECT row_no,
        if(known AND usable, paid_amount, NULL) AS paid_amount
 FROM (
     SELECT *, claim_date IS NOT NULL AND paid_amount IS NOT NULL AS usable,
-           matched OR member_id IN (SELECT member_id FROM latest_changes WHERE change_type = 'upsert')
+           matched
+           OR member_id IN (SELECT member_id FROM latest_changes WHERE change_type = 'upsert')
                AS known
     FROM typed_claims
 )

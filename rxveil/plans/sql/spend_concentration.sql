@@ -7,7 +7,8 @@ WITH ranked AS (
     )
     WINDOW costliest AS (ORDER BY spend DESC, member_id)
 )
-SELECT top_percent::INT AS top_percent, place AS member_count, so_far::DECIMAL(28, 2) AS total_spend,
+SELECT top_percent::INT AS top_percent, place AS member_count,
+       so_far::DECIMAL(28, 2) AS total_spend,
        spend::DECIMAL(28, 2) AS lowest_spend,
        CASE WHEN overall > 0 THEN so_far / overall END AS spend_share
 FROM range(1, 101) AS percents(top_percent)

@@ -46,8 +46,8 @@ def compliance_score(
     classified = classify_columns(sources, phi_pii_classification(audit_log.sparkSession, policy))
     unlisted = F.when(F.isnull("action"), F.col("filled_cells"))
     leaks = scan_for_identifiers(sources, COPIED_COLUMNS)
-    typed_identifier = F.greatest(*[contains_shape("question_or_action", shape) for shape in SHAPES])
-    events = screen_questions(audit_log, text="question_or_action").withColumn("typed", typed_identifier)
+    typed = F.greatest(*[contains_shape("question_or_action", shape) for shape in SHAPES])
+    events = screen_questions(audit_log, text="question_or_action").withColumn("typed", typed)
     unsafe = F.col("blocked") | F.col("typed")
     let_through = unsafe & (F.col("allowed_or_blocked") != BLOCKED)
     tallies = [

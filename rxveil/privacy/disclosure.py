@@ -15,7 +15,7 @@ from rxveil.operators.relational import sum_by
 from rxveil.privacy.safe_layer import identified, member_ids, member_profiles, priced_claims
 from rxveil.quality.profiling import measure_source_columns
 from rxveil.schemas import SOURCE_FIELDS
-from rxveil.sources.tables import RawSources, literal_table
+from rxveil.sources.tables import RawSources, with_zero_rows
 
 # The fewest people that a released group may describe.
 MIN_GROUP_SIZE = 11
@@ -73,8 +73,7 @@ def token_collisions(
             F.expr("count * (count - 1) div 2").alias("colliding_pairs"),
         )
     )
-    zeros = literal_table(members.sparkSession, [(n, 0, 0, 0, 0) for n in lengths], per_token.schema)
-    return sum_by(per_token.unionByName(zeros), ["token_length"])
+    return sum_by(with_zero_rows(per_token, zip(lengths)), ["token_length"])
 
 
 def reidentification_risk(members: DataFrame, k: int = MIN_GROUP_SIZE) -> DataFrame:

@@ -44,7 +44,7 @@ DEFAULT_POLICY: Policy = (
     ColumnRule("ssn", "PII", "Critical", Action.BLOCK, "No report has a use for it."),
     ColumnRule("chronic_condition", "PHI-like", "High", Action.AGGREGATE_ONLY, "A diagnosis."),
     ColumnRule("drug_class", "PHI-like/PBM", "High", Action.AGGREGATE_ONLY, "Implies a diagnosis."),
-    ColumnRule("paid_amount", "Financial/Claim", "Medium", Action.ALLOW_AGGREGATED, "Sums suffice."),
+    ColumnRule("paid_amount", "Financial/Claim", "Medium", Action.ALLOW_AGGREGATED, "Sums serve."),
     ColumnRule("age_group", "Demographic", "Low", Action.ALLOW_GROUPED, "Already a wide band."),
     ColumnRule("county", "Geography", "Low", Action.ALLOW_GROUPED, "Many people share it."),
 )

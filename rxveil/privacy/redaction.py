@@ -8,36 +8,14 @@ the text is rewritten from the resulting string of roles.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxveil.functions.amounts import or_zero
 from rxveil.functions.identifiers import SHAPES, count_shape, redact_shape
-from rxveil.functions.text import ColumnOrName
+from rxveil.functions.text import ColumnOrName, lower_words
 from rxveil.operators.joins import lookup
-from rxveil.operators.relational import union_all
-from rxveil.session import map_concurrently
-from rxveil.sources.scratch import checkpoint, stage
-from rxveil.sources.tables import literal_table
-
-# A marker left by an earlier redaction is one word, so that no part of it can match.
-WORD = r"\[[A-Z]++\]|[\p{L}\p{M}\p{N}]++"
-NAME, DIAGNOSIS, UNFAMILIAR, ORDINARY = "N", "D", "u", "."
-MARKERS = {NAME: "[NAME]", DIAGNOSIS: "[DIAGNOSIS]"}
+from rxveil.privacy.dictionary import DIAGNOSIS, NAME, UNFAMILIAR, WORD, build_dictionary
+from rxveil.sources.scratch import stage
 
-# Clerks type remarks after a name or diagnosis. A longer entry than this has one too.
-REMARK = r"(?is)(;| - | c/o ).*"
-MAX_TERM_WORDS = 6
-NO_DIAGNOSIS = ("none", "na", "n a", "nan", "null", "no", "unknown")
-# Everyday words for conditions, which people type instead of the member system's terms.
-COMMON_DIAGNOSES = (
-    "aids", "alzheimer", "anxiety", "arthritis", "asthma", "asthmatic", "bipolar", "cancer", "ckd",
-    "copd", "dementia", "depression", "diabetes", "diabetic", "diabetics", "epilepsy",
-    "heart failure", "hepatitis", "hiv", "hypertension", "kidney disease", "leukemia",
-    "schizophrenia",
-)
-# Shorter terms turn into other words when they are mistyped.
-MIN_MISTYPED_LENGTH = 6
-# A word is ordinary if it occurs this often, both outright and per text, and over twice
-# as often per text as per member name. That spares 'plan' even if a Mr Plan is a member.
-ORDINARY_USES, ORDINARY_SHARE = 5, 0.001
+NO_ROLE = "."
+MARKERS = {NAME: "[NAME]", DIAGNOSIS: "[DIAGNOSIS]"}
 # Terms of several words are looked for only after a word in one of this many hash buckets.
 OPENER_BUCKETS = 65536
 
@@ -59,16 +37,13 @@ def deidentify(table: DataFrame, text: str, members: DataFrame) -> DataFrame:
     diagnosis is a common one or one that a member has, even with a letter dropped or two
     swapped. Case does not matter. Names that share no part with a member's are not found.
     """
-    shaped = redact_shapes(table, text).withColumn("_text_no", F.monotonically_increasing_id())
-    given_name_first = F.regexp_replace("member_name", r"\A([^,;]++),([^,;]++)\z", "$2 $1")
-    names = members.select(_term_words(given_name_first, if_unmarked=2).alias("words"))
-    texts, names = map_concurrently(table.sparkSession, checkpoint, [shaped, names])
-    worded = texts.select("_text_no", _lower_words(text).alias("words"))
-    terms = union_all([_name_terms(worded, names), _diagnosis_terms(members)])
-    dictionary = stage(terms.groupBy("term").agg(F.min("role").alias("role")), "terms")
+    added = {"_text_no": F.monotonically_increasing_id(), "_words": lower_words(text, WORD)}
+    texts = stage(redact_shapes(table, text).withColumns(added), "texts")
+    worded = texts.select("_text_no", F.col("_words").alias("words"))
+    dictionary = stage(build_dictionary(worded, members), "dictionary")
 
     roles = F.coalesce("_roles", F.lit(""))
-    return texts.join(_roles(worded, dictionary), "_text_no", "left").select(
+    return texts.join(_role_strings(_hits(worded, dictionary)), "_text_no", "left").select(
         *[_rewritten(text).alias(text) if name == text else name for name in table.columns],
         F.regexp_count(roles, F.lit(f"{NAME}+")).alias("names_removed"),
         F.regexp_count(roles, F.lit(f"{DIAGNOSIS}+")).alias("diagnoses_removed"),
@@ -76,65 +51,8 @@ def deidentify(table: DataFrame, text: str, members: DataFrame) -> DataFrame:
     )
 
 
-def _lower_words(text: ColumnOrName) -> Column:
-    words = F.array_join(F.regexp_extract_all(text, F.lit(WORD), 0), " ")
-    return F.array_remove(F.split(F.lower(words), " "), "")
-
-
-def _term_words(field: ColumnOrName, if_unmarked: int = 0) -> Column:
-    """The words of a field before any remark; ``if_unmarked`` words if its start is unclear."""
-    words = _lower_words(F.regexp_replace(field, REMARK, ""))
-    return F.when(F.size(words) <= MAX_TERM_WORDS, words).otherwise(F.slice(words, 1, if_unmarked))
-
-
-def _name_terms(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The name parts and unfamiliar words of the texts, and full names with an ordinary part."""
-
-    def frequencies(table: DataFrame, words: Column, name: str) -> DataFrame:
-        return table.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias(name))
-
-    first, last = F.try_element_at("words", F.lit(1)), F.try_element_at("words", F.lit(-1))
-    uses, bearers = F.col("uses"), or_zero("bearers")
-    least_share = F.greatest(F.lit(ORDINARY_SHARE), 2 * bearers / max(names.count(), 1))
-    vocabulary = checkpoint(
-        frequencies(texts, F.col("words"), "uses")
-        .join(frequencies(names, F.array_append("words", F.concat(first, last)), "bearers"), "term", "left")
-        .withColumn("ordinary", (uses >= ORDINARY_USES) & (uses > least_share * texts.count()))
-    )
-    role = F.when((bearers > 0) & (F.length("term") > 1), NAME).otherwise(UNFAMILIAR)
-    parts = vocabulary.where(~F.col("ordinary") & F.col("term").rlike(r"\A[\p{L}\p{M}]+\z"))
-
-    spellings = [F.array_join("words", " "), F.concat_ws(" ", first, last)]
-    full_names = names.where(F.size("words") > 1).withColumn("term", F.explode("words"))
-    in_disguise = lookup(full_names, vocabulary.where("ordinary"), "term", "left_semi", spread="words")
-    return parts.select("term", role.alias("role")).union(
-        in_disguise.select(F.explode(F.array(*spellings)), F.lit(NAME))
-    )
-
-
-def _diagnosis_terms(members: DataFrame) -> DataFrame:
-    """Each diagnosis as written, with one letter dropped, and with two neighbours swapped."""
-    recorded = members.select("chronic_condition").distinct()
-    recorded = recorded.select(F.array_join(_term_words("chronic_condition"), " ").alias("term"))
-    common = literal_table(members.sparkSession, zip(COMMON_DIAGNOSES), recorded.schema)
-    term, place = F.col("term"), F.col("place")
-    head, letter = F.left(term, place - 1), F.substring(term, place, 1)
-    dropped = F.concat(head, F.substr(term, place + 1))
-    swapped = F.concat(head, F.substring(term, place + 1, 1), letter, F.substr(term, place + 2))
-    spellings = F.when(F.length(term) < MIN_MISTYPED_LENGTH, F.array(term))
-    return (
-        recorded.where(term.rlike(r"\p{L}{2}") & ~term.isin(*NO_DIAGNOSIS))
-        .union(common)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(term))))
-        .select(
-            F.explode(spellings.otherwise(F.array(term, dropped, swapped))).alias("term"),
-            F.lit(DIAGNOSIS).alias("role"),
-        )
-    )
-
-
-def _roles(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """For each text with something to remove, one letter per word, such as '..NN.D'."""
+def _hits(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The ``place`` and ``role`` of each word that is part of a dictionary term."""
 
     def bucket(word: ColumnOrName) -> Column:
         return F.pmod(F.hash(word), F.lit(OPENER_BUCKETS)).alias("bucket")
@@ -146,27 +64,34 @@ def _roles(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     start, length = F.col("start"), F.col("length")
     longest = F.least(F.coalesce("longest", F.lit(1)), F.size("words") - start)
+    phrase = F.when(length > 1, F.array_join(F.slice("words", start + 1, length), " "))
     phrases = (
         texts.select("*", F.posexplode("words").alias("start", "word"))
         .select("*", bucket("word"))
         .join(F.broadcast(openers), "bucket", "left")
         .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .select("_text_no", start, length, F.array_join(F.slice("words", start + 1, length), " ").alias("term"))
+        .select("_text_no", start, length, F.coalesce(phrase, "word").alias("term"))
     )
-    hits = F.col("hits")
+    places = F.explode(F.sequence(start, start + length - 1))
+    found = lookup(phrases, dictionary, "term", spread="_text_no")
+    return found.select("_text_no", places.alias("place"), "role")
+
+
+def _role_strings(hits: DataFrame) -> DataFrame:
+    """For each text with something to remove, one letter per word, such as '..NN.D'."""
 
     def with_run_up(hit: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(hits, index - 1)["place"], F.lit(-1))
-        return F.lpad(hit["role"], hit["place"] - previous, ORDINARY)
+        """No letters for a second hit on the same word."""
+        previous = F.coalesce(F.get("hits", index - 1)["place"], F.lit(-1))
+        return F.lpad(hit["role"], hit["place"] - previous, NO_ROLE)
 
-    letters = F.array_join(F.transform(hits, with_run_up), "")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "role")))
+    letters = F.array_join(F.transform("hits", with_run_up), "")
     beside_name = f"{UNFAMILIAR}(?={NAME})|(?<={NAME}){UNFAMILIAR}"
     return (
-        lookup(phrases, dictionary, "term", spread="_text_no")
-        .withColumn("place", F.explode(F.sequence(start, start + length - 1)))
-        .groupBy("_text_no")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role"))).alias("hits"), F.min("role").alias("role"))
-        .where(F.col("role") != UNFAMILIAR)
+        hits.groupBy("_text_no")
+        .agg(in_order.alias("hits"), F.min("role").alias("strongest"))
+        .where(F.col("strongest") != UNFAMILIAR)
         .select("_text_no", F.regexp_replace(letters, beside_name, NAME).alias("_roles"))
     )
 
@@ -177,7 +102,7 @@ def _rewritten(text: str) -> Column:
         F.split(text, WORD).alias("gap"),
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("word"),
         F.split("_roles", "").alias("role"),
-        F.split(F.concat(F.lit(ORDINARY), "_roles"), "").alias("role_before"),
+        F.split(F.concat(F.lit(NO_ROLE), "_roles"), "").alias("role_before"),
     )
 
     def piece(part: Column) -> Column:
@@ -186,4 +111,5 @@ def _rewritten(text: str) -> Column:
         kept = F.concat_ws("", part["gap"], F.coalesce(marker, part["word"]))
         return F.when(continues_run, "").otherwise(kept)
 
-    return F.when(F.isnull("_roles"), F.col(text)).otherwise(F.array_join(F.transform(parts, piece), ""))
+    rewritten = F.array_join(F.transform(parts, piece), "")
+    return F.when(F.isnull("_roles"), F.col(text)).otherwise(rewritten)

@@ -10,9 +10,11 @@ from rxveil.privacy.safe_layer import identified, member_ids
 
 
 def token_pairs(members: DataFrame, old: TokenKey, new: TokenKey) -> DataFrame:
-    """Each non-blank member id with its ``old_token`` and ``new_token``."""
-    tokens = {"new_token": tokenize_id("member_id", new), "old_token": tokenize_id("member_id", old)}
-    return member_ids(identified(members)).withColumns(tokens)
+    """The ``new_token`` and ``old_token`` of each non-blank member id, without that id."""
+    return member_ids(identified(members)).select(
+        tokenize_id("member_id", new).alias("new_token"),
+        tokenize_id("member_id", old).alias("old_token"),
+    )
 
 
 def successors(crosswalk: DataFrame) -> DataFrame:

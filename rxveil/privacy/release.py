@@ -5,6 +5,8 @@ class, so each adds up to the KPI total. Claims of members without an enrollment
 of their own in the plan table, because the difference from that total would show it anyway.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,15 @@ from rxveil.schemas import MONEY_TOTAL, PLAN, TEXT_LIST
 from rxveil.sources.scratch import checkpoint
 from rxveil.sources.tables import RawSources
 
+MONTH_TABLE = "claims_trend_by_month"
 COUNTY_TABLE = "spend_by_county_and_drug_class"
+# What each spend table has a row for.
+SPEND_TABLES = {
+    "pbm_spend_by_plan": PLAN,
+    "rx_spend_by_age_group": ("age_group",),
+    MONTH_TABLE: ("month",),
+    COUNTY_TABLE: ("state", "county"),
+}
 NO_PLAN = "(no enrollment)"
 FIGURES = ("member_count", "row_count", "total_spend")
 
@@ -59,7 +69,10 @@ def release_cells(sources: RawSources, key: TokenKey) -> DataFrame:
         .select("member_id", "age_group", "state", "county", "risk_score", *PLAN)
         .fillna(NO_PLAN, "plan_name")
     )
-    shares = [_claim_shares(sources.pharmacy_claims, people), *_enrollment_shares(sources.enrollment, people)]
+    shares = [
+        _claim_shares(sources.pharmacy_claims, people),
+        *_enrollment_shares(sources.enrollment, people),
+    ]
     return (
         union_all(shares, fill_missing=True)
         .groupBy(*CELL)
@@ -73,15 +86,14 @@ def release_cells(sources: RawSources, key: TokenKey) -> DataFrame:
 
 def _claim_shares(claims: DataFrame, people: DataFrame) -> DataFrame:
     """One row for each member in each cell of the spend tables."""
-    rows = {"pbm_spend_by_plan": PLAN, "rx_spend_by_age_group": ["age_group"], COUNTY_TABLE: ["state", "county"]}
-    by_month = [_cell("claims_trend_by_month", ["month"])]
-    by_class = [_cell(COUNTY_TABLE, row, ["drug_class"]) for row in (rows[COUNTY_TABLE], [])]
-    overall = [_cell(name, row) for name, row in rows.items()]
-    overall += [_cell(name, []) for name in (*rows, "claims_trend_by_month")]
+    rows = {name: _cell(name, labels) for name, labels in SPEND_TABLES.items()}
+    of_month = [rows.pop(MONTH_TABLE)]
+    of_class = [_cell(COUNTY_TABLE, row, ["drug_class"]) for row in (["state", "county"], [])]
+    of_member = [*rows.values(), *map(_cell, SPEND_TABLES)]
     cells = (
-        F.when(F.isnotnull("month"), F.array(*by_month))
-        .when(F.isnotnull("drug_class"), F.array(*by_class))
-        .otherwise(F.array(*overall))
+        F.when(F.isnotnull("month"), F.array(*of_month))
+        .when(F.isnotnull("drug_class"), F.array(*of_class))
+        .otherwise(F.array(*of_member))
     )
     parts = [["member_id", "month"], ["member_id", "drug_class"], ["member_id"]]
     return (
@@ -99,7 +111,7 @@ def _enrollment_shares(enrollment: DataFrame, people: DataFrame) -> list[DataFra
 
     def shares(name: str, rows: DataFrame, members: DataFrame, *labels: str) -> DataFrame:
         return (
-            rows.select("member_id", F.inline(F.array(_cell(name, labels), _cell(name, []))))
+            rows.select("member_id", F.inline(F.array(_cell(name, labels), _cell(name))))
             .groupBy("member_id", *CELL)
             .agg(F.count("*").alias("row_count"))
             .join(members.select("member_id"), "member_id")
@@ -112,7 +124,7 @@ def _enrollment_shares(enrollment: DataFrame, people: DataFrame) -> list[DataFra
     ]
 
 
-def _cell(table: str, row, column=()) -> Column:
+def _cell(table: str, row: Sequence[str] = (), column: Sequence[str] = ()) -> Column:
     return F.struct(
         F.lit(table).alias("table_name"),
         F.array(*row).cast(TEXT_LIST).alias("row"),

@@ -44,12 +44,18 @@ class SafeLayer(NamedTuple):
 
 def build_safe_layer(sources: RawSources, key: TokenKey) -> SafeLayer:
     """Pseudonymise all three sources."""
-    tokens = id_map(sources.members, key)
-    return SafeLayer(
-        members_safe(sources.members, key),
-        enrollment_safe(sources.enrollment, tokens),
-        pharmacy_claims_safe(sources.pharmacy_claims, tokens),
-    )
+    return SafeLayer(*(safe_table(name, sources, key) for name in SafeLayer._fields))
+
+
+def safe_table(name: str, sources: RawSources, key: TokenKey) -> DataFrame:
+    """One table of the safe layer, by its published name."""
+    if name == "members_safe":
+        return members_safe(sources.members, key)
+    if name == "enrollment_safe":
+        return enrollment_safe(sources.enrollment, id_map(sources.members, key))
+    if name == "pharmacy_claims_safe":
+        return pharmacy_claims_safe(sources.pharmacy_claims, id_map(sources.members, key))
+    raise KeyError(name)
 
 
 def member_ids(members: DataFrame) -> DataFrame:

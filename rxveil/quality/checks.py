@@ -73,10 +73,12 @@ class QualityRules:
     needs_member: bool = False
 
     def checked_fields(self, check: str) -> tuple[str, ...]:
-        """The fields that one of the ``CELL_TESTS`` looks at."""
+        """The fields that a check looks at; none if it does not apply to this source."""
         return {
             "missing_values": tuple(name for name in self.fields if name not in self.optional),
+            "duplicate_rows": self.fields,
             "invalid_dates": self.dates,
+            "unmatched_member_ids": ("member_id",) if self.needs_member else (),
             "invalid_ssns": self.ssns,
             "null_paid_amounts": self.amounts,
         }[check]

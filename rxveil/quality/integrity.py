@@ -11,15 +11,17 @@ from rxveil.functions.months import month_bucket
 from rxveil.functions.text import is_blank, labels_where
 from rxveil.operators.intervals import overlapping
 from rxveil.operators.joins import lookup
-from rxveil.operators.relational import union_all
+from rxveil.operators.relational import union_all, without_match
 from rxveil.privacy.safe_layer import (
     id_map,
     identified,
     member_ids,
     priced_claims,
+    valid_claims,
     valid_enrollment,
 )
 from rxveil.schemas import MEMBER_FIELDS, MONEY_TOTAL
+from rxveil.sources.scratch import stage
 from rxveil.sources.tables import RawSources
 
 
@@ -35,14 +37,12 @@ def orphan_ids(sources: RawSources) -> DataFrame:
         .groupBy(spelling.alias("spelling"))
         .agg(F.min_by("member_id", "row_no").alias("suggested_member_id"))
     )
+    per_id = mentions.groupBy("member_id").agg(
+        F.count_if(~F.col("is_claim")).alias("enrollment_rows"),
+        F.count_if("is_claim").alias("claim_rows"),
+    )
     return (
-        mentions.groupBy("member_id")
-        .agg(
-            F.count_if(~F.col("is_claim")).alias("enrollment_rows"),
-            F.count_if("is_claim").alias("claim_rows"),
-        )
-        .join(member_ids(sources.members).withColumn("known", F.lit(True)), "member_id", "left")
-        .where(F.isnull("known"))
+        without_match(per_id, sources.members, "member_id")
         .withColumn("spelling", spelling)
         .join(repairs, "spelling", "left")
         .select("member_id", "enrollment_rows", "claim_rows", "suggested_member_id")
@@ -86,7 +86,7 @@ def enrollment_problems(
     )
     own = rows.select("row_no", F.explode(problems).alias("problem"), "member_token")
     overlaps = overlapping(covered_days(rows), "member_id", "row_no")
-    return own.unionByName(overlaps.select("row_no", F.lit("overlap").alias("problem"), "member_token"))
+    return own.union(overlaps.select("row_no", F.lit("overlap"), "member_token"))
 
 
 def double_billed(claims: DataFrame, members: DataFrame, key: TokenKey) -> DataFrame:
@@ -110,3 +110,29 @@ def double_billed(claims: DataFrame, members: DataFrame, key: TokenKey) -> DataF
         F.sort_array("claim_ids").alias("claim_ids"),
         excess.cast(MONEY_TOTAL).alias("excess_paid"),
     )
+
+
+def unmatched_reversals(claims: DataFrame, members: DataFrame, key: TokenKey) -> DataFrame:
+    """Reversals for which no payment has the same claim id, member and size of amount."""
+    status = F.col("claim_status")
+    named = claims.where(~is_blank("claim_id") & status.isin("Paid", "Reversed"))
+    movements = stage(
+        valid_claims(named, member_ids(members))
+        .groupBy("claim_id", "member_id", F.abs("paid_amount").alias("reversed_amount"))
+        .agg(
+            F.min("row_no").alias("first_row_no"),
+            F.count("*").alias("reversal_rows"),
+            F.bool_or(status == "Paid").alias("paid"),
+        ),
+        "movements",
+    )
+    unmatched = movements.where("NOT paid").drop("paid")
+    paid_ids = movements.where("paid").select("claim_id", "paid").distinct()
+    return lookup(unmatched, paid_ids, "claim_id", "left", spread="first_row_no").select(
+        "first_row_no",
+        "claim_id",
+        tokenize_id("member_id", key).alias("member_token"),
+        "reversed_amount",
+        "reversal_rows",
+        F.when(F.col("paid"), "differs_from_payment").otherwise("never_paid").alias("problem"),
+    )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from rxveil.functions.amounts import or_zero
 from rxveil.functions.text import is_padded
 from rxveil.operators.relational import union_all
-from rxveil.quality.checks import CELL_TESTS, SOURCE_RULES
 from rxveil.schemas import SOURCE_FIELDS, source_file
-from rxveil.sources.tables import RawSources, literal_table
+from rxveil.sources.tables import RawSources, with_zero_rows
 
 
 def measure_source_columns(
@@ -37,17 +36,6 @@ def measure_source_columns(
     ).select(F.inline("columns"))
 
 
-def failures_by_column(sources: RawSources, check: str) -> DataFrame:
-    """Where the count of one cell check comes from: its failing cells in each checked column."""
-    fields = {source: rules.checked_fields(check) for source, rules in SOURCE_RULES.items()}
-    return measure_source_columns(
-        sources,
-        fields,
-        row_count=lambda cell: F.count("*"),
-        **{check: lambda cell: F.count_if(CELL_TESTS[check](cell))},
-    )
-
-
 def column_profile(sources: RawSources) -> DataFrame:
     """Gaps, padding, cardinality, skew and value lengths of every source column."""
     cells = union_all(
@@ -56,17 +44,13 @@ def column_profile(sources: RawSources) -> DataFrame:
         )
         for source, table in sources.by_name().items()
     )
-    frequencies = cells.groupBy(*cells.columns).count()
-    # A source without rows still gets a profile for each of its columns.
-    declared = literal_table(
-        cells.sparkSession,
-        [(source_file(s), name, "", 0) for s, names in SOURCE_FIELDS.items() for name in names],
-        frequencies.schema,
-    )
+    declared = [
+        (source_file(source), name, "") for source, names in SOURCE_FIELDS.items() for name in names
+    ]
     count, filled = F.col("count"), F.col("value") != ""
     length = F.when(filled, F.length("value"))
     return (
-        frequencies.unionByName(declared)
+        with_zero_rows(cells.groupBy(*cells.columns).count(), declared)
         .groupBy("file_name", "column_name")
         .agg(
             F.sum(count).alias("row_count"),

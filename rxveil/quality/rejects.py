@@ -1,6 +1,6 @@
 """Accounting for the rows that the safe layer drops, so that none disappears silently."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.analytics.metrics import plan_per_member
@@ -10,7 +10,7 @@ from rxveil.functions.parsing import coerce_date, coerce_number
 from rxveil.functions.text import labels_where
 from rxveil.operators.joins import lookup
 from rxveil.privacy.safe_layer import enrollment_safe, id_map, member_ids, typed_claims
-from rxveil.sources.tables import RawSources, literal_table
+from rxveil.sources.tables import RawSources, with_zero_rows
 
 # Where a claim can end up, in the order in which the causes are tested.
 CLAIM_STAGES = ("unmatched_member", "bad_date", "bad_amount", "no_enrollment", "reported")
@@ -48,8 +48,8 @@ def rejected_claims(claims: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _rejected(rows: DataFrame, known: DataFrame, **faults) -> DataFrame:
-    marked = lookup(rows, known.select("member_id", F.lit(True).alias("_known")), "member_id", "left")
+def _rejected(rows: DataFrame, known: DataFrame, **faults: Column) -> DataFrame:
+    marked = lookup(rows, known.withColumn("_known", F.lit(True)), "member_id", "left")
     faults = {"unmatched_member_id": F.isnull("_known"), **faults}
     return marked.where(F.greatest(*faults.values())).select(
         *rows.columns, labels_where(faults).alias("reasons")
@@ -75,9 +75,8 @@ def reconcile_claim_spend(sources: RawSources, key: TokenKey) -> DataFrame:
         .join(enrolled, "member_id", "left")
         .select(stage.alias("stage"), "claim_rows", "spend")
     )
-    zeros = literal_table(staged.sparkSession, [(s, 0, 0) for s in CLAIM_STAGES], staged.schema)
     return (
-        staged.unionByName(zeros)
+        with_zero_rows(staged, zip(CLAIM_STAGES))
         .groupBy("stage")
         .agg(F.sum("claim_rows").alias("claim_rows"), money_total("spend").alias("spend"))
     )

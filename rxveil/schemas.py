@@ -31,6 +31,11 @@ def struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """A schema with further columns at its end."""
+    return StructType([*schema, *struct(**columns)])
+
+
 def typed(kind: DataType, *names: str) -> dict[str, DataType]:
     """Several columns of one type, to be unpacked into ``struct``."""
     return dict.fromkeys(names, kind)

@@ -28,12 +28,18 @@ WRITE_OPTIONS = {
 }
 # Spark writes this file once all tasks of a write have succeeded.
 SUCCESS_MARKER = "_SUCCESS"
+TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*}"
 # CSV cannot tell null from ''. This is the only stored text column where it means null.
 NULLABLE_TEXT = "member_token"
 
 
 def write_files(table: DataFrame, target: Location, file_format: FileFormat = "parquet") -> None:
-    """Write a table as a folder of part files, replacing an earlier version."""
+    """Write a table as a folder of part files, replacing an earlier version of it.
+
+    Spark would replace whatever it finds at the target, so anything but a table is refused.
+    """
+    if target.exists() and not _is_table(target):
+        raise FileExistsError(f"{target} was not written by Spark and is left alone")
     if file_format == "csv":
         table = _with_iso_timestamps(table)
     (
@@ -65,6 +71,10 @@ def store(table: DataFrame, target: Location) -> DataFrame:
     return read_files(table.sparkSession, [target], table.schema)
 
 
+def _is_table(target: Location) -> bool:
+    return target.is_folder() and target.count("*") == target.count(TABLE_FILES)
+
+
 def _with_iso_timestamps(table: DataFrame) -> DataFrame:
     """Like 2026-01-01T08:30:00, with a fraction of a second only where there is one."""
     moments = [field.name for field in table.schema if field.dataType == TIMESTAMP]

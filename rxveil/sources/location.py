@@ -34,10 +34,18 @@ class Location:
         files, path = self.hadoop()
         return files.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        files, path = self.hadoop()
+        return files.exists(path) and files.getFileStatus(path).isDirectory()
+
+    def count(self, glob: str) -> int:
+        """The number of entries of this folder whose name matches."""
+        return len(self._glob(glob))
+
     def folders_holding(self, file_name: str) -> list[str]:
         """The sorted names of the subfolders that contain such a file."""
-        files, pattern = (Location(self.spark, self.pattern) / "*" / file_name).hadoop()
-        found = files.globStatus(pattern) or []
+        found = self._glob(f"*/{file_name}")
         return sorted(status.getPath().getParent().getName() for status in found)
 
     def read_text(self) -> str:
@@ -57,3 +65,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _glob(self, glob: str):
+        files, pattern = (Location(self.spark, self.pattern) / glob).hadoop()
+        return files.globStatus(pattern) or []

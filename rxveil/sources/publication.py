@@ -78,7 +78,8 @@ class Publication:
         """The manifest of the finished run."""
         document = self._read_manifest()
         if UNFINISHED in document:
-            raise NotPublishedError(f"{document[UNFINISHED]['job']} has not finished in {self.folder}")
+            job = document[UNFINISHED]["job"]
+            raise NotPublishedError(f"{job} has not finished in {self.folder}")
         if not document:
             raise NotPublishedError(f"nothing is published in {self.folder}")
         return document

@@ -4,7 +4,9 @@ A source is one file, or a folder of files that are ordered by name. Each file h
 own header, and the order of the records decides which of two is "first".
 """
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.text import or_empty
 from rxveil.operators.joins import lookup
+from rxveil.operators.relational import is_among
 from rxveil.schemas import SOURCE_FIELDS, TEXT, source_file, struct, typed
 from rxveil.session import map_concurrently
 from rxveil.sources.formats import CSV_DIALECT, write_files
@@ -20,6 +23,9 @@ from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
 from rxveil.sources.tables import RawSources
 
+# For each file, the position of each declared column in its header.
+Places = dict[str, list[int]]
+
 
 class MissingColumnsError(ValueError):
     """A source's header lacks columns that its schema declares."""
@@ -60,18 +66,18 @@ def scan_raw_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     An empty field is '', and words like 'None' or 'NA' stay text. The CSV is parsed once,
     into Parquet, so later passes read only the columns they need.
     """
-    records, splits = _load_cells(Location(spark, path), columns)
-    layouts = _layouts(splits)
-    placed = lookup(records, spark.createDataFrame(layouts), SPLIT, spread="serial")
-    places_seen = zip(*layouts["places"].to_pylist())
+    records, splits, places = _load_cells(Location(spark, path), columns)
+    layouts = spark.createDataFrame(_layouts(splits, places))
+    placed = lookup(records, layouts, SPLIT, spread="serial")
+    places_seen = zip(*places.values())
     return placed.where(F.col("serial") >= F.col("first_record")).select(
         (F.col("serial") - F.col("first_record") + F.col("first_row_no")).alias("row_no"),
         *[_pick(index, set(seen)).alias(columns[index]) for index, seen in enumerate(places_seen)],
     )
 
 
-def _load_cells(source: Location, columns: Sequence[str]) -> tuple[DataFrame, list[Row]]:
-    """Store headers and records alike by position, and check that no header lacks a column.
+def _load_cells(source: Location, columns: Sequence[str]) -> tuple[DataFrame, list[Row], Places]:
+    """Store headers and records alike by position, and find the columns in each header.
 
     One header sets the number of cells to read; if another turns out wider, it is raised.
     """
@@ -79,17 +85,17 @@ def _load_cells(source: Location, columns: Sequence[str]) -> tuple[DataFrame, li
     width = max([len(columns), *(line.value.count(",") + 1 for line in read_lines(source).take(1))])
     while True:
         records = stage(_read_cells(source, large, width), "csv")
-        splits = _describe_splits(records, columns, width)
-        lacking = [split for split in splits if split.has_header and -1 in split.places]
-        if not any(split.may_be_wider for split in lacking):
+        splits = _list_splits(records)
+        headers = _read_headers(records, splits, width) or {source.path: [None]}
+        lacking = {file: names for file, names in headers.items() if not set(columns) <= set(names)}
+        if all(names[-1] is None for names in lacking.values()):
             break
         width *= 4
-    if not splits:
-        raise MissingColumnsError(f"{source} lacks {', '.join(columns)}")
     if lacking:
-        names = [name for name, place in zip(columns, lacking[0].places) if place < 0]
-        raise MissingColumnsError(f"{lacking[0].file} lacks {', '.join(names)}")
-    return records, splits
+        file, names = next(iter(lacking.items()))
+        raise MissingColumnsError(f"{file} lacks {', '.join(c for c in columns if c not in names)}")
+    places = {file: list(map(names.index, columns)) for file, names in headers.items()}
+    return records, splits, places
 
 
 def _cell(place: int) -> str:
@@ -108,42 +114,40 @@ def _read_cells(source: Location, large: LargeFiles | None, width: int) -> DataF
     return with_origin(others).unionByName(from_large)
 
 
-def _describe_splits(records: DataFrame, columns: Sequence[str], width: int) -> list[Row]:
+def _list_splits(records: DataFrame) -> list[Row]:
     """One short row per file split, in source order: as many as Spark planned the scan with."""
-    opening = F.min_by(F.array(*map(_cell, range(width))), "serial")
-    return sorted(
-        records.groupBy("file", "block")
-        .agg(F.min("serial").alias("start"), F.count("*").alias("size"), opening.alias("opening"))
-        .select(
-            "file",
-            "block",
-            "start",
-            "size",
-            (F.col("block") == 0).alias("has_header"),
-            F.array(*[F.array_position("opening", name) - 1 for name in columns]).alias("places"),
-            F.element_at("opening", -1).isNotNull().alias("may_be_wider"),
-            F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("name"),
-        )
-        .collect(),
-        key=lambda split: (split.name, split.block),
-    )
+
+    def source_order(split: Row) -> tuple[str, int]:
+        # Spark pads the numbers of its part files to five digits only.
+        name = re.sub(r"(?<=/part-)\d{5,}", lambda number: number[0].zfill(9), unquote(split.file))
+        return name, split.block
+
+    extent = [F.min("serial").alias("start"), F.count("*").alias("size")]
+    return sorted(records.groupBy(*SPLIT).agg(*extent).collect(), key=source_order)
+
+
+def _read_headers(records: DataFrame, splits: list[Row], width: int) -> dict[str, list[str | None]]:
+    starts = {split.file: split.start for split in splits if split.block == 0}
+    openings = records.where((F.col("block") == 0) & is_among("serial", set(starts.values())))
+    found = openings.select("file", "serial", F.array(*map(_cell, range(width)))).collect()
+    return {file: names for file, serial, names in found if starts[file] == serial}
 
 
-def _layouts(splits: list[Row]) -> pa.Table:
+def _layouts(splits: list[Row], places: Places) -> pa.Table:
     """For each split: where its records start, their first number and their header's places."""
-    layouts, places, next_row_no = [], None, 1
+    layouts, next_row_no = [], 1
     for split in splits:
-        places = split.places if split.has_header else places
+        headers = int(split.block == 0)
         layouts.append(
             {
                 "file": split.file,
                 "block": split.block,
-                "first_record": split.start + split.has_header,
+                "first_record": split.start + headers,
                 "first_row_no": next_row_no,
-                "places": places,
+                "places": places[split.file],
             }
         )
-        next_row_no += split.size - split.has_header
+        next_row_no += split.size - headers
     return pa.Table.from_pylist(layouts)
 
 

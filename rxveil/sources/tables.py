@@ -42,6 +42,12 @@ def read_sources(spark: SparkSession, data_dir: str) -> RawSources:
     return RawSources(*(read_table(spark, data_dir, name) for name in RawSources._fields))
 
 
+def with_zero_rows(figures: DataFrame, keys: Iterable[Sequence]) -> DataFrame:
+    """Add a row of zeros after each key, so that a sum shows it even if no data has it."""
+    rows = [(*key, *[0] * (len(figures.columns) - len(key))) for key in keys]
+    return figures.unionByName(literal_table(figures.sparkSession, rows, figures.schema))
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

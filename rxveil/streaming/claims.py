@@ -5,6 +5,7 @@ stored tables instead of stream state, and each batch adds only its own part to
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,11 @@ from rxveil.sources.scratch import stage
 from rxveil.streaming.runner import discard, start
 
 PLAN_MONTH = (*PLAN, "claim_month")
+PLAN_TOTALS = struct(**typed(TEXT, *PLAN_MONTH), total_pbm_spend=MONEY_TOTAL, claim_count=LONG)
 CLAIM_COUNTS = tuple(name for name in COUNTS if name != "invalid_ssns")
+DAILY_GRADES = struct(
+    received_date=DateType(), **typed(LONG, *CLAIM_COUNTS), issue_count=LONG, status=TEXT
+)
 
 
 class SafeClaimsStream:
@@ -41,7 +46,7 @@ class SafeClaimsStream:
     ) -> StreamingQuery:
         """Start or resume, with the members as they are now."""
         tokens = stage(id_map(members, key), "tokens")
-        return start(claims, self.folder, lambda name, rows: self.store.load(name, rows, tokens), every)
+        return start(claims, self.folder, partial(self.store.load, tokens=tokens), every)
 
 
 class PlanSpendStream:
@@ -51,7 +56,7 @@ class PlanSpendStream:
         self.folder = folder
         self.totals = UpsertTable(
             Location(spark, str(folder)) / "plan_spend_by_month",
-            struct(**typed(TEXT, *PLAN_MONTH), total_pbm_spend=MONEY_TOTAL, claim_count=LONG),
+            PLAN_TOTALS,
             lambda rows: sum_by(rows, PLAN_MONTH),
             rewrite_every=1,
         )
@@ -110,15 +115,17 @@ class DailyQualityStream:
         self.folder = folder
         self.grades = UpsertTable(
             Location(spark, str(folder)) / "daily_claim_quality",
-            struct(received_date=DateType(), **typed(LONG, *CLAIM_COUNTS, "issue_count"), status=TEXT),
+            DAILY_GRADES,
             regrade,
             rewrite_every=1,
         )
 
-    def start(self, claims: DataFrame, members: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, claims: DataFrame, members: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Start or resume, with the members as they are now."""
         known = stage(member_ids(members), "members")
-        dated = claims.select(F.col("received_at").cast("date").alias("received_date"), *CLAIM_FIELDS)
+        dated = claims.select(F.to_date("received_at").alias("received_date"), *CLAIM_FIELDS)
         # Every arrival counts as a repeat, and each first sighting of a day takes one back.
         arrivals = dated.withColumns({"copies": F.lit(1), "repeats": F.lit(1)})
         refunds = first_sightings(dated, dated.columns).withColumns(
@@ -145,8 +152,8 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     values = stream.select(*columns)
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from rxveil.insights.usage import SESSIONS, merge_sessions, single_question_sessions
 from rxveil.jobs.answer import QuestionDesk
-from rxveil.schemas import ANSWERS, AUDIT_LOG, LONG, TEXT, struct
+from rxveil.schemas import ANSWERS, AUDIT_LOG, LONG, TEXT, extended, struct
 from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.location import Location
 from rxveil.sources.publication import Publication
@@ -50,7 +50,7 @@ class ProbingStream:
         self.probing_from = probing_from
         self.sessions = UpsertTable(root / "sessions", SESSIONS, merge_sessions)
         self._flagged = UpsertTable(
-            root / "flagged_sessions", StructType([*SESSIONS, *struct(batch=TEXT)]), _latest_per_user
+            root / "flagged_sessions", extended(SESSIONS, batch=TEXT), _latest_per_user
         )
 
     def start(self, questions: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rxveil.functions.amounts import or_zero
 from rxveil.functions.draws import Draws
 from rxveil.operators.ordering import Numbered
+from rxveil.operators.relational import is_among
 from rxveil.sources.tables import RawSources
 from rxveil.synthetic.generators import (
     CLAIMS_PER_MEMBER,
@@ -60,12 +61,12 @@ def inject_bad_values(
     for defect, rows in chosen.items():
         table = _spoil(table, defect, rows)
     hit = sorted({row for rows in chosen.values() for row in rows})
-    return table.withColumn("corrupted", F.col("row_no").isin(hit))
+    return table.withColumn("corrupted", is_among("row_no", hit))
 
 
 def inject_duplicates(table: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add an exact copy of each of ``count`` sampled rows, marked by ``is_copy``."""
-    copies = _rows(table, choose_rows(table, count, "copy", seed))
+    copies = table.where(is_among("row_no", choose_rows(table, count, "copy", seed)))
     return _append(table, copies, "is_copy")
 
 
@@ -78,16 +79,13 @@ def inject_orphans(
     """
     last_row_no = children.agg(or_zero(F.max("row_no"))).first()[0]
     orphans = make_rows(Numbered(unused_member_ids(members, count), count))
-    return _append(children, orphans.withColumn("row_no", F.col("row_no") + last_row_no), "injected")
+    return _append(children, _numbered_after(orphans, last_row_no), "injected")
 
 
 def unused_member_ids(members: DataFrame, count: int) -> DataFrame:
     """MISSING000, MISSING001 and so on, each with '_' appended until no member has it."""
     taken = members.where(F.col("member_id").startswith(ORPHAN_PREFIX)).select("member_id")
-    stems = numbered_rows(members.sparkSession, count).select(
-        F.col("row_no").alias("member_no"),
-        F.format_string(f"{ORPHAN_PREFIX}%03d", F.col("row_no") - 1).alias("stem"),
-    )
+    stems = _orphan_stems(members.sparkSession, count)
     # The shortest free id is the stem itself, or a taken id with one more '_'.
     longer = taken.select(F.concat("member_id", F.lit("_")).alias("member_id"))
     free = longer.union(stems.select("stem")).distinct().subtract(taken.distinct())
@@ -111,37 +109,31 @@ def orphan_enrollment(ids: Numbered, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def sample_sources(spark: SparkSession, member_count: int, seed: int = DEFAULT_SEED) -> RawSources:
     """Three synthetic sources with the sample defects, no row having more than one."""
-    members = _spoil_and_copy(
-        generate_members(spark, member_count, seed), member_count, [BLANK_MEMBER_IDS], COPIED_MEMBERS, seed
-    )
-    ids, claim_count = roster(members), CLAIMS_PER_MEMBER * member_count
-    enrollment = _spoil_and_copy(generate_enrollment(ids, seed), ids.size, [BAD_START_DATES], 0, seed)
-    claims = _spoil_and_copy(
-        generate_claims(ids, claim_count, seed),
-        claim_count,
-        [BAD_CLAIM_DATES, BLANK_AMOUNTS],
-        COPIED_CLAIMS,
-        seed,
-    )
 
     def strangers(count: int) -> Numbered:
-        return Numbered(unused_member_ids(members.limit(0), count), count)
+        return Numbered(_orphan_stems(spark, count).toDF("member_no", "member_id"), count)
 
-    def after(rows: DataFrame, last_row_no: int) -> DataFrame:
-        return rows.withColumn("row_no", F.col("row_no") + last_row_no)
+    members = generate_members(spark, member_count, seed)
+    members = _plant(members, member_count, [BLANK_MEMBER_IDS], COPIED_MEMBERS, seed)
+    ids = roster(members)
 
+    enrollment = _plant(generate_enrollment(ids, seed), ids.size, [BAD_START_DATES], 0, seed)
     stray_enrollment = orphan_enrollment(strangers(ORPHAN_ENROLLMENTS), seed)
-    stray_claims = generate_claims(strangers(ORPHAN_CLAIMS), ORPHAN_CLAIMS, seed).withColumn(
-        "claim_id", F.format_string("CX%06d", "row_no")
-    )
+
+    claim_count = CLAIMS_PER_MEMBER * member_count
+    claims = generate_claims(ids, claim_count, seed)
+    claims = _plant(claims, claim_count, [BAD_CLAIM_DATES, BLANK_AMOUNTS], COPIED_CLAIMS, seed)
+    stray_claims = generate_claims(strangers(ORPHAN_CLAIMS), ORPHAN_CLAIMS, seed)
+    stray_claims = stray_claims.withColumn("claim_id", F.format_string("CX%06d", "row_no"))
+
     return RawSources(
         members,
-        enrollment.unionByName(after(stray_enrollment, ids.size)),
-        claims.unionByName(after(stray_claims, 2 * claim_count)),
+        enrollment.unionByName(_numbered_after(stray_enrollment, ids.size)),
+        claims.unionByName(_numbered_after(stray_claims, 2 * claim_count)),
     )
 
 
-def _spoil_and_copy(
+def _plant(
     table: DataFrame, size: int, defects: Sequence[BadValue], copies: int, seed: int
 ) -> DataFrame:
     """Deal one sample of rows 1 to ``size`` out among the defects and the copies."""
@@ -151,18 +143,22 @@ def _spoil_and_copy(
     unused = choose_rows(numbered_rows(table.sparkSession, size), needed, defects[0].column, seed)
     for defect in defects:
         table = _spoil(table, defect, [unused.pop() for _ in range(defect.rows)])
-    row_no = F.col("row_no")
-    numbers = F.when(row_no.isin(unused), F.array(row_no, row_no + size)).otherwise(F.array(row_no))
-    return table.withColumn("row_no", F.explode(numbers))
+    twice = F.when(is_among("row_no", unused), F.array("row_no", F.col("row_no") + size))
+    return table.withColumn("row_no", F.explode(twice.otherwise(F.array("row_no"))))
 
 
 def _spoil(table: DataFrame, defect: BadValue, rows: list[int]) -> DataFrame:
-    spoilt = F.when(F.col("row_no").isin(rows), defect.value).otherwise(F.col(defect.column))
+    spoilt = F.when(is_among("row_no", rows), defect.value).otherwise(F.col(defect.column))
     return table.withColumn(defect.column, spoilt)
 
 
-def _rows(table: DataFrame, rows: list[int]) -> DataFrame:
-    return table.where(F.col("row_no").isin(rows))
+def _orphan_stems(spark: SparkSession, count: int) -> DataFrame:
+    stem = F.format_string(f"{ORPHAN_PREFIX}%03d", F.col("row_no") - 1)
+    return numbered_rows(spark, count).select("row_no", stem).toDF("member_no", "stem")
+
+
+def _numbered_after(rows: DataFrame, last_row_no: int) -> DataFrame:
+    return rows.withColumn("row_no", F.col("row_no") + last_row_no)
 
 
 def _append(table: DataFrame, added: DataFrame, flag: str) -> DataFrame:

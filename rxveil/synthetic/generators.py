@@ -77,14 +77,14 @@ def generate_members(spark: SparkSession, count: int, seed: int = DEFAULT_SEED)
     name = [word("given name", GIVEN_ENDINGS), word("family name", FAMILY_ENDINGS)]
     # No real SSN starts with a 9.
     ssn = F.concat_ws("-", draws.integer("ssn area", 900, 998), *digits("ssn", 2, 4))
-    dubious = F.when(draws.chance("dubious", DUBIOUS_SSN_PERCENT), draws.choice("ssn", DUBIOUS_SSNS))
+    is_dubious = draws.chance("dubious", DUBIOUS_SSN_PERCENT)
     return numbered_rows(spark, count).select(
         "row_no",
         F.format_string("M%05d", "row_no").alias("member_id"),
         F.concat_ws(" ", *name).alias("member_name"),
         F.concat(F.lower(F.concat_ws(".", *name)), "row_no", F.lit("@example.com")).alias("email"),
         F.concat_ws("-", F.lit("555"), *digits("phone", 3, 4)).alias("phone"),
-        dubious.otherwise(ssn).alias("ssn"),
+        F.when(is_dubious, draws.choice("ssn", DUBIOUS_SSNS)).otherwise(ssn).alias("ssn"),
         draws.weighted("age_group", AGE_WEIGHTS).alias("age_group"),
         draws.choice("county", COUNTIES).alias("county"),
         draws.choice("state", STATES).alias("state"),

@@ -25,12 +25,26 @@ ODD_NUMBERS = [
     *(None, "", " ", "NaN", "inf", "$5", "1,5", "1_0", "0x1F", "1e", ".", "5d", "\t5", "1e30"),
     *("-3", ".5", "5.", "+7", "1.2e+02", "343e-3", " 0.72 ", "0.005", "-0.005", "0.7199995", "0"),
 ]
-NAMES = ["Ann Lee", "Anne Lee", "ann  lee", "Ann Lea", "Bo\tNyx", "Cy", "𠮷羽 Oda", "Dax, Eli", "Bo Nyz"]
+NAMES = [
+    "Ann Lee",
+    "Anne Lee",
+    "ann  lee",
+    "Ann Lea",
+    "Bo\tNyx",
+    "Cy",
+    "𠮷羽 Oda",
+    "Dax, Eli",
+    "Bo Nyz",
+]
 QUESTIONS = [
     *("Which plan has the highest PBM spend?", "active members", "AVERAGE cost", "claims trend"),
     *("Executive summary", "pharmacy", "Total member months", "member\N{NO-BREAK SPACE}name"),
     *("Show me member names with diabetes.", "ＳＳＮ please", "SSN of m00000002.", "  claims\ntrend "),
-    *("Who has 900-11-0003?", "Is P7@Mail.Example. enrolled, or M00000005-x?", "padding " * 500 + "dob"),
+    *(
+        "Who has 900-11-0003?",
+        "Is P7@Mail.Example. enrolled, or M00000005-x?",
+        "padding " * 500 + "dob",
+    ),
 ]
 ROLES = [None, "", "Executive", "Analyst", "analyst "]
 
@@ -61,7 +75,9 @@ class _Draw(random.Random):
         return self.mostly(self.choice(usual), ODD_TEXT, 0.05)
 
     def member_id(self, strangers=()):
-        usual = self.mostly(self.choice(PLAIN_IDS), [*BLANK_IDS, *COLLIDING_IDS * 2, *strangers], 0.2)
+        usual = self.mostly(
+            self.choice(PLAIN_IDS), [*BLANK_IDS, *COLLIDING_IDS * 2, *strangers], 0.2
+        )
         return HOT_ID if self.random() < 1 / 3 else usual
 
     def day(self):
@@ -83,9 +99,13 @@ class _Draw(random.Random):
         return {
             "member_id": self.member_id(strangers),
             "member_name": self.one_of(*NAMES),
-            "email": self.mostly(f"p{self.randrange(300)}@mail.example", [" P7@mail.example", "a@b@c", "x", None]),
+            "email": self.mostly(
+                f"p{self.randrange(300)}@mail.example", [" P7@mail.example", "a@b@c", "x", None]
+            ),
             "phone": self.one_of("555-010-4321", "(555) 0109", "123", "1555-010-43210"),
-            "ssn": self.mostly(f"900-11-{self.randrange(300):04d}", ["999-99-9999"] * 4 + ["123", None], 0.25),
+            "ssn": self.mostly(
+                f"900-11-{self.randrange(300):04d}", ["999-99-9999"] * 4 + ["123", None], 0.25
+            ),
             "age_group": self.one_of("18-34", "18-34", "65+"),
             "county": self.one_of("Alder", "Alder", "Birch", "call 555-010-4321", "*"),
             "state": self.one_of("XA", "XA", "XB"),
@@ -120,28 +140,49 @@ class _Draw(random.Random):
 
     def claims(self, count):
         rows = [self.claim() for _ in range(count)]
-        rows += [{**row, "claim_id": f"D{index}"} for index, row in enumerate(self.choices(rows, k=80))]
+        rows += [
+            {**row, "claim_id": f"D{index}"} for index, row in enumerate(self.choices(rows, k=80))
+        ]
         return [
-            {**row, "received_at": self.moment(datetime(2024, 1, 1), 73, timedelta(days=10))} for row in rows
+            {
+                **row,
+                "received_at": self.moment(datetime(2024, 1, 1), 73, timedelta(days=10)),
+            } for row in rows
         ]
 
     def claim_file_lines(self):
         plain = ",".join(CLAIM_FIELDS)
         headers = [
             *(plain, "\N{ZERO WIDTH NO-BREAK SPACE}" + plain, ",".join(reversed(CLAIM_FIELDS))),
-            *(",".join(f'"{name}"' for name in CLAIM_FIELDS), f'{plain},note,"a""b",note,claim_id,'),
+            *(
+                ",".join(f'"{name}"' for name in CLAIM_FIELDS),
+                f'{plain},note,"a""b",note,claim_id,',
+            ),
             *(plain.upper(), plain.replace(",", ";"), f'{plain},"open', "claim_id", "", None),
         ]
-        broken = [None, "", " ", 'a,b"c,d,e,f,g,h', '"a"x,b,c,d,e,f,g', 'a,b,c,d,e,f,"g', "a,b", ",,,,,,"]
+        broken = [
+            None,
+            "",
+            " ",
+            'a,b"c,d,e,f,g,h',
+            '"a"x,b,c,d,e,f,g',
+            'a,b,c,d,e,f,"g',
+            "a,b",
+            ",,,,,,",
+        ]
         lines = [("headless.csv", 2, "a,b,c,d,e,f,g")]
         for index, header in enumerate(headers):
             lines.append((f"file{index}.csv", 1, header))
             for line_no in range(2, 1000 if index == 0 else 2 + 12 * (index != 8)):
                 values = [value or "" for value in self.claim().values()] + ["x"] * 5 * (index == 4)
-                fields = ['"' + v.replace('"', '""') + '"' if set(v) & set(',"a') else v for v in values]
+                fields = [
+                    '"' + v.replace('"', '""') + '"' if set(v) & set(',"a') else v for v in values
+                ]
                 lines.append((f"file{index}.csv", line_no, self.mostly(",".join(fields), broken)))
         names = ("line_id", "file_name", "line_no", "line_text")
-        return [dict(zip(names, (n, *line))) for n, line in enumerate(self.sample(lines, len(lines)))]
+        return [
+            dict(zip(names, (n, *line))) for n, line in enumerate(self.sample(lines, len(lines)))
+        ]
 
     def changes(self, count):
         looks = [self.member() for _ in range(3)]
@@ -151,7 +192,9 @@ class _Draw(random.Random):
                 "member_id": self.member_id(UNKNOWN_IDS),
                 "change_id": number,
                 "changed_at": self.moment(datetime(2025, 12, 1), 120, timedelta(hours=5)),
-                "change_type": self.mostly(self.choice(["upsert", "upsert", "delete"]), ["DELETE", ""]),
+                "change_type": self.mostly(
+                    self.choice(["upsert", "upsert", "delete"]), ["DELETE", ""]
+                ),
             }
             for number in range(count)
         ]

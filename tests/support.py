@@ -115,7 +115,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
-def fail_once(monkeypatch, owner, method: str, when=lambda *args: True, after: bool = False) -> None:
+def fail_once(
+    monkeypatch, owner, method: str, when=lambda *args: True, after: bool = False
+) -> None:
     """Make the first matching call of a method raise ``Stop``, before or after it has run."""
     original, armed = getattr(owner, method), [True]
 

@@ -1,14 +1,17 @@
 """The command line, from generating sources to reading the audit log."""
 
 import json
+import shutil
 
 import pytest
 
-from rxveil.cli import SALT_VARIABLE, main
-from tests.support import token
+from rxveil.cli import NEXT_SALT_VARIABLE, SALT_VARIABLE, main
+from rxveil.sources.raw_csv import write_sources
+from rxveil.sources.tables import read_sources
+from tests.support import query, token
 
-# A salt made up for the tests.
-SALT = "pinch"
+# Salts made up for the tests.
+SALT, NEXT_SALT = "pinch", "dash"
 
 
 @pytest.fixture
@@ -43,6 +46,34 @@ def test_a_report_uses_the_salt_from_the_environment(run, awkward_dir, monkeypat
     assert SALT_VARIABLE in run("report", "members_safe", awkward_dir, status=1)
 
 
+def test_rotate_and_erase(spark, run, tmp_path, awkward_dir, monkeypatch):
+    sources, output = tmp_path / "sources", tmp_path / "output"
+    write_sources(read_sources(spark, awkward_dir), str(sources))
+    run("publish", sources, output, "--format", "parquet")
+    monkeypatch.setenv(NEXT_SALT_VARIABLE, NEXT_SALT)
+    run("rotate", sources, output, tmp_path / "crosswalk", "--format", "parquet")
+    monkeypatch.setenv(SALT_VARIABLE, NEXT_SALT)
+    changes = f"{awkward_dir}/member_changes.parquet"
+    run("erase", output, changes, "--format", "parquet", "--token-length", 32)
+
+    deleted = "SELECT member_id FROM latest_changes WHERE change_type = 'delete'"
+    kept = query(awkward_dir, f"SELECT member_id FROM named_members EXCEPT {deleted}")
+    stored = spark.read.parquet(str(output / "members_safe.parquet")).collect()
+    expected = {token(row["member_id"], NEXT_SALT, 32) for row in kept}
+    assert {row.member_token for row in stored} == expected | {None}
+
+
+def test_stream(spark, run, tmp_path, awkward_dir):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{awkward_dir}/pharmacy_claims.parquet", inbox)
+    arguments = ("stream", "safe-claims", inbox, tmp_path / "safe", "--data-dir", awkward_dir)
+    assert "needs --quarantine-dir" in run(*arguments, status=1)
+    run(*arguments, "--quarantine-dir", tmp_path / "quarantine")
+    stored = spark.read.parquet(str(tmp_path / "safe" / "pharmacy_claims_safe"))
+    assert stored.count() == len(query(awkward_dir, "SELECT 1 FROM kept_claims"))
+
+
 def test_missing_input_is_a_message_and_not_a_traceback(run, tmp_path):
     assert "lacks members.csv" in run("publish", tmp_path, tmp_path / "output", status=1)
     assert "nothing is published" in run("ask", tmp_path, "spend", status=1)

@@ -20,7 +20,13 @@ NBSP = "\N{NO-BREAK SPACE}"
 TEXT_CASES = {
     "tokenize_id": (
         lambda value: masking.tokenize_id(value, TokenKey("test-salt")),
-        {"M00001": "tok_349e85875ee4", " M00001": token(" M00001"), "": None, "\t": None, None: None},
+        {
+            "M00001": "tok_349e85875ee4",
+            " M00001": token(" M00001"),
+            "": None,
+            "\t": None,
+            None: None,
+        },
     ),
     "long token": (
         lambda value: masking.tokenize_id(value, TokenKey("é'", 64)),
@@ -28,7 +34,13 @@ TEXT_CASES = {
     ),
     "mask_name": (
         masking.mask_name,
-        {" Ann  B  Lee ": "A*** L***", f"𠮷羽{NBSP}oda": "𠮷*** o***", "Ann": "A***", " ": "", None: ""},
+        {
+            " Ann  B  Lee ": "A*** L***",
+            f"𠮷羽{NBSP}oda": "𠮷*** o***",
+            "Ann": "A***",
+            " ": "",
+            None: "",
+        },
     ),
     "mask_email": (
         masking.mask_email,
@@ -61,9 +73,16 @@ TEXT_CASES = {
     ),
     "coerce_number": (
         coerce_number,
-        {" .5 ": Decimal("0.5"), "1.2e+02": 120, "0.005": Decimal("0.01"), "-0.005": Decimal("-0.01")}
+        {
+            " .5 ": Decimal("0.5"),
+            "1.2e+02": 120,
+            "0.005": Decimal("0.01"),
+            "-0.005": Decimal("-0.01"),
+        }
         | {"0e99": 0, "1e-999999999": 0, "9999999999999999.994": Decimal("9999999999999999.99")}
-        | dict.fromkeys(["9999999999999999.995", "1e999999999", "NaN", "$5", "1,5", "5\n", "５", ""]),
+        | dict.fromkeys(
+            ["9999999999999999.995", "1e999999999", "NaN", "$5", "1,5", "5\n", "５", ""]
+        ),
     ),
     "default_risk": (default_risk, {"0.5": Decimal("0.5"), "-1": -1, "": 0, "n/a": 0, None: 0}),
     "high_risk_flag": (

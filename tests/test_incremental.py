@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxveil.jobs.claim_store import ClaimStore
 from rxveil.jobs.current_state import CurrentClaims, CurrentMembers, backfill_batches
 from rxveil.jobs.ingest import ClaimDeliveries
+from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY
 from rxveil.plans.sql import load_statements
 from rxveil.privacy.safe_layer import id_map
@@ -54,11 +55,23 @@ def test_claims_upsert_alike_in_any_order(spark, table, expected, tmp_path):
     assert_same_table(current.toArrow(), expected("upsert_latest_claims"))
 
 
-def test_an_increment_is_added_once_and_leaves_earlier_files_alone(store, table, expected, monkeypatch):
+def test_a_backfill_of_a_grown_feed_takes_no_row_twice(table):
+    claims = table("pharmacy_claims")
+    earlier = backfill_batches(claims.where("row_no < 900"), "row_no", 2)
+    later = backfill_batches(claims, "row_no", 3, done=["member-file", *earlier])
+    assert bag(union_all([*earlier.values(), *later.values()])) == bag(claims)
+    assert backfill_batches(claims, "row_no", 3, done=[*earlier, *later]) == {}
+
+
+def test_an_increment_is_added_once_and_leaves_earlier_files_alone(
+    store, table, expected, monkeypatch
+):
     claims, tokens = table("pharmacy_claims"), id_map(table("members"), DEMO_KEY)
     store.load("first", claims.where("received_at < TIMESTAMP_NTZ '2025-12-01'"), tokens)
     store.refresh_trend()
-    earlier = {path: path.stat().st_mtime_ns for path in Path(store.safe.location.path).rglob("part-*")}
+    earlier = {
+        path: path.stat().st_mtime_ns for path in Path(store.safe.location.path).rglob("part-*")
+    }
 
     def add_increment():
         store.load("a-later-one", claims.where("received_at >= TIMESTAMP_NTZ '2025-12-01'"), tokens)
@@ -74,7 +87,9 @@ def test_an_increment_is_added_once_and_leaves_earlier_files_alone(store, table,
     assert all(path.stat().st_mtime_ns == written for path, written in earlier.items())
 
 
-def test_a_stopped_retry_leaves_each_claim_in_one_place(store, table, expected, awkward_dir, monkeypatch):
+def test_a_stopped_retry_leaves_each_claim_in_one_place(
+    store, table, expected, awkward_dir, monkeypatch
+):
     claims = table("pharmacy_claims")
     store.load("all", claims, id_map(table("members"), DEMO_KEY))
     arguments = (table("members"), table("member_changes"), DEMO_KEY)
@@ -90,7 +105,9 @@ def test_a_stopped_retry_leaves_each_claim_in_one_place(store, table, expected,
     assert safe.count() == len(query(awkward_dir, "SELECT 1 FROM kept_claims")) + released
 
 
-def test_a_delivery_that_is_loaded_again_adds_nothing(spark, table, expected, tmp_path, monkeypatch):
+def test_a_delivery_that_is_loaded_again_adds_nothing(
+    spark, table, expected, tmp_path, monkeypatch
+):
     lines, deliveries = table("claim_file_lines"), ClaimDeliveries(spark, tmp_path)
     fail_once(monkeypatch, BatchLog, "append", when=lambda log, *_: log is deliveries.quarantine)
     with pytest.raises(Stop):

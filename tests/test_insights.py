@@ -27,19 +27,24 @@ INTENTS = {
 
 
 def metric_tables(spark, **rows):
-    return {name: literal_table(spark, rows.get(name, []), METRIC_SCHEMAS[name]) for name in METRIC_SCHEMAS}
+    return {
+        name: literal_table(spark, rows.get(name, []), METRIC_SCHEMAS[name])
+        for name in METRIC_SCHEMAS
+    }
 
 
 def test_the_first_fitting_rule_gives_the_intent(spark):
     questions = input_table(spark, "questions", [{"question": text} for text in INTENTS])
-    assert dict(routing.route_questions(questions).select("question", "intent").collect()) == INTENTS
+    routed = routing.route_questions(questions)
+    assert dict(routed.select("question", "intent").collect()) == INTENTS
 
 
 def test_rules_and_terms_can_be_replaced(spark):
     questions = input_table(spark, "questions", [{"question": "High RISK by zip code"}])
     rules = [routing.Rule("unfit", [["risk"], ["low"]]), routing.Rule("risk", [["risk", "score"]])]
     assert routing.route_questions(questions, rules).first().intent == "risk"
-    assert routing.screen_questions(questions, ["zip", "code"]).first().matched_terms == ["code", "zip"]
+    screened = routing.screen_questions(questions, ["zip", "code"])
+    assert screened.first().matched_terms == ["code", "zip"]
 
 
 def test_the_catalog_refuses_other_intents_and_sees_no_raw_column(spark, awkward_dir):

@@ -31,7 +31,9 @@ def replaced(table, column, condition, value):
 
 
 def test_intents_are_learned_from_training_labels_alone(spark):
-    questions, labels = (read_table(spark, sample_data("sf0.01"), n) for n in ("questions", "question_reviews"))
+    questions, labels = (
+        read_table(spark, sample_data("sf0.01"), n) for n in ("questions", "question_reviews")
+    )
     predicted = frame(predict_intents(questions, labels))
     held_out = predicted[predicted.split == "test"].merge(frame(labels))
     assert len(predicted) == questions.count()
@@ -50,7 +52,8 @@ def test_intents_with_hardly_any_labels(spark, labelled, intent):
     questions = input_table(spark, "questions", [{}, {"question": "spend"}, {}, {}, {}])
     rows = [{"question_id": number, "reviewed_intent": "only"} for number in labelled]
     predicted = predict_intents(questions, input_table(spark, "question_reviews", rows))
-    assert predicted.select("predicted_intent", "confidence").collect() == [(intent, intent and 1.0)] * 5
+    expected = (intent, None if intent is None else 1.0)
+    assert predicted.select("predicted_intent", "confidence").collect() == [expected] * 5
 
 
 def test_imputed_scores_beat_the_mean_without_seeing_test_scores(sources):
@@ -79,9 +82,12 @@ def test_high_cost_is_predicted_from_the_year_before(sources):
     high, low = test.probability[test.high_cost].values, test.probability[~test.high_cost].values
     assert (np.sign(high[:, None] - low).mean() + 1) / 2 >= 0.85
 
-    held_out = query(sample_data("sf0.01"), "SELECT member_id FROM named_members WHERE row_no % 5 = 0")
-    later = F.col("member_id").isin([row["member_id"] for row in held_out]) & (F.year("received_at") == 2025)
-    again = frame(models.predict_high_cost(members, replaced(claims, "paid_amount", later, "9999"), DEMO_KEY, 2025))
+    held_out = query(
+        sample_data("sf0.01"), "SELECT member_id FROM named_members WHERE row_no % 5 = 0"
+    )
+    is_held_out = F.col("member_id").isin([row["member_id"] for row in held_out])
+    spoilt = replaced(claims, "paid_amount", is_held_out & (F.year("received_at") == 2025), "9999")
+    again = frame(models.predict_high_cost(members, spoilt, DEMO_KEY, 2025))
     np.testing.assert_allclose(again.probability, found.probability, atol=1e-6)
 
 
@@ -101,7 +107,11 @@ def test_segments_are_tight_and_stable(spark, scale):
 @pytest.mark.parametrize("count", [1, 3, 12])
 def test_member_models_cope_with_few_identical_members(spark, count):
     rows = [{"member_id": f"M{number}", "risk_score": "0.25"} for number in range(count)]
-    arguments = (input_table(spark, "members", rows), input_table(spark, "pharmacy_claims", []), DEMO_KEY)
+    arguments = (
+        input_table(spark, "members", rows),
+        input_table(spark, "pharmacy_claims", []),
+        DEMO_KEY,
+    )
     assert list(frame(models.impute_risk_scores(*arguments)).predicted_score) == [0.25] * count
     assert list(frame(models.predict_high_cost(*arguments, 2025)).probability) == [0] * count
     assert list(frame(models.segment_members(*arguments)).segment) == [0] * count
@@ -109,11 +119,14 @@ def test_member_models_cope_with_few_identical_members(spark, count):
 
 def test_models_give_every_awkward_row_a_result(spark, awkward_dir):
     members, _, claims = read_sources(spark, awkward_dir)
-    assert frame(models.impute_risk_scores(members, claims, DEMO_KEY)).predicted_score.between(0, 1).all()
-    assert frame(models.predict_high_cost(members, claims, DEMO_KEY, 2025)).probability.between(0, 1).all()
-    assert frame(models.segment_members(members, claims, DEMO_KEY)).segment.between(0, 4).all()
+    arguments = (members, claims, DEMO_KEY)
+    assert frame(models.impute_risk_scores(*arguments)).predicted_score.between(0, 1).all()
+    assert frame(models.predict_high_cost(*arguments, 2025)).probability.between(0, 1).all()
+    assert frame(models.segment_members(*arguments)).segment.between(0, 4).all()
     forecasts = frame(forecast_class_spend(claims, members, JULY))
-    classes = query(awkward_dir, "SELECT DISTINCT drug_class FROM kept_claims WHERE claim_date < '2025-07-01'")
+    classes = query(
+        awkward_dir, "SELECT DISTINCT drug_class FROM kept_claims WHERE claim_date < '2025-07-01'"
+    )
     assert len(forecasts) == 3 * len(classes)
     assert forecasts.forecast_spend.between(0, 1e9).all()
 
@@ -141,5 +154,6 @@ def test_a_class_with_a_clear_trend_of_its_own_keeps_it(spark):
         for number, day in enumerate(days)
     ]
     members = input_table(spark, "members", [{"member_id": "M1"}])
-    for row in forecast_class_spend(input_table(spark, "pharmacy_claims", rows), members, JULY).collect():
+    claims = input_table(spark, "pharmacy_claims", rows)
+    for row in forecast_class_spend(claims, members, JULY).collect():
         assert row.forecast_spend == pytest.approx(max(float(row.actual_spend), 0), rel=0.01)

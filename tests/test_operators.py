@@ -74,21 +74,28 @@ def test_keep_first_and_last_take_whole_rows(spark):
     rows = [(None, 2, "b"), (None, 1, None), ("x", 5, "e"), ("x", 9, None)]
     given = table(spark, [dict(zip(["key", "row_no", "value"], row)) for row in rows])
     assert set(relational.dedup_keep_first(given, ["key"]).collect()) == {rows[1], rows[2]}
-    assert set(relational.dedup_keep_last(given, ["key"], ["row_no"]).collect()) == {rows[0], rows[3]}
+    assert set(
+        relational.dedup_keep_last(given, ["key"], ["row_no"]).collect()
+    ) == {rows[0], rows[3]}
 
 
-def test_rows_are_numbered_in_order_and_equal_rows_span_partitions(facts):
-    numbered, size = ordering.number_rows(facts.select("key"), [F.desc("key")])
-    keys = sorted((row["key"] for row in records(facts)), reverse=True)
-    assert size == len(keys)
-    assert sorted(numbered.collect()) == list(enumerate(keys, start=1))
+def test_rows_are_numbered_in_order_and_a_hot_key_spans_partitions(facts):
+    numbered, size = ordering.number_rows(facts, [F.desc("key"), "row_no"])
+    rows = sorted(facts.collect(), key=lambda row: (-row.key, row.row_no))
+    assert size == len(rows)
+    assert sorted(numbered.collect()) == [(n, *row) for n, row in enumerate(rows, start=1)]
     assert largest_share(numbered) < 0.25
 
 
 def test_exact_quantiles(spark):
     draw = random.Random(5)
-    groups = {key: [draw.randrange(-50, 400) for _ in range(n)] for key, n in enumerate([1, 2, 3, 900, 41])}
-    given = table(spark, [{"key": key, "value": v} for key, values in groups.items() for v in values])
+    groups = {
+        key: [draw.randrange(-50, 400) for _ in range(n)]
+        for key, n in enumerate([1, 2, 3, 900, 41])
+    }
+    given = table(
+        spark, [{"key": key, "value": v} for key, values in groups.items() for v in values]
+    )
     quantiles = {"low": Fraction(1, 4), "mid": Fraction(1, 2), "top": Fraction(1)}
     assert set(ordering.exact_quantiles(given, ["key"], "value", quantiles).collect()) == {
         (key, *(sorted(values)[math.ceil(q * len(values)) - 1] for q in quantiles.values()))
@@ -100,7 +107,9 @@ def test_merged_intervals_are_the_runs_of_covered_points(spark, periods):
     expected = set()
     for key in {p["key"] for p in periods}:
         previous_end = None
-        for covered, run in groupby(range(-30, 400), lambda point: bool(holding(periods, key, point))):
+        for covered, run in groupby(
+            range(-30, 400), lambda point: bool(holding(periods, key, point))
+        ):
             if covered:
                 run = list(run)
                 count = sum(p["key"] == key and p["start"] in run for p in periods)
@@ -136,7 +145,9 @@ def test_each_point_gets_the_latest_start_that_holds_it(spark, periods):
 
 def test_intervals_are_counted_at_each_point(spark, periods):
     points = [-31, -1, 0, 119, 120, 240, 1000]
-    counts = intervals.count_in_force(table(spark, periods), table(spark, [{"at": at} for at in points]), ["key"])
+    counts = intervals.count_in_force(
+        table(spark, periods), table(spark, [{"at": at} for at in points]), ["key"]
+    )
     expected = {(at, key, len(holding(periods, key, at))) for at in points for key in range(40)}
     assert set(counts.collect()) == {row for row in expected if row[2]}
 

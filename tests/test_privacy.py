@@ -39,7 +39,8 @@ DEIDENTIFIED = {
     "Will the plan take Will Plan?": "Will the plan take [NAME]?",
     "Does Kelfynov (M00001) have high  blood pressure?": "Does [NAME] ([MEMBER]) have [DIAGNOSIS]?",
     "type 2 diabetes or diabtes or Ashtma": "[DIAGNOSIS] or [DIAGNOSIS] or [DIAGNOSIS]",
-    "High risk by plan type, none at the front desk": "High risk by plan type, none at the front desk",
+    "High risk by plan type": "High risk by plan type",
+    "none at the front desk": "none at the front desk",
     "the " * 3000 + "Kelfynov": "the " * 3000 + "[NAME]",
     " \n?": " \n?",
     "": "",
@@ -48,7 +49,12 @@ DEIDENTIFIED = {
 
 def test_a_custom_policy_decides_every_column(spark):
     members = input_table(spark, "members", [dict.fromkeys(MEMBER_FIELDS, "text")])
-    actions = {"ssn": Action.TOKENIZE, "county": Action.MASK, "state": Action.ALLOW_GROUPED, "phone": Action.BLOCK}
+    actions = {
+        "ssn": Action.TOKENIZE,
+        "county": Action.MASK,
+        "state": Action.ALLOW_GROUPED,
+        "phone": Action.BLOCK,
+    }
     policy = tuple(ColumnRule(name, "", "", action, "") for name, action in actions.items())
     assert records(apply_policy(members, DEMO_KEY, policy, keep=("row_no", "phone"))) == [
         {"row_no": 1, "ssn_token": token("text"), "county": "***", "state": "text"}
@@ -92,12 +98,18 @@ def test_names_and_diagnoses_are_removed_and_ordinary_words_stay(spark):
 def test_no_member_name_is_left_in_the_sample_texts_and_few_other_texts_change(spark):
     data_dir = sample_data("sf0.01")
     rows = records(reports.deidentify_question_text(spark, data_dir))
-    assert len(rows) == len(query(data_dir, "SELECT 1 FROM questions UNION ALL SELECT 1 FROM audit_text"))
+    assert len(rows) == len(
+        query(data_dir, "SELECT 1 FROM questions UNION ALL SELECT 1 FROM audit_text")
+    )
     cleaned = "\n".join({row["text"].lower() for row in rows})
     names = query(data_dir, "SELECT DISTINCT lower(member_name) AS name FROM member_text")
-    assert [row["name"] for row in names if " " in row["name"].strip() and row["name"] in cleaned] == []
+    assert [
+        row["name"] for row in names if " " in row["name"].strip() and row["name"] in cleaned
+    ] == []
 
-    labelled_safe = query(data_dir, "SELECT * FROM question_reviews WHERE reviewed_intent <> 'blocked'")
+    labelled_safe = query(
+        data_dir, "SELECT * FROM question_reviews WHERE reviewed_intent <> 'blocked'"
+    )
     harmless = {row["question_id"] for row in labelled_safe}
     named = {row["question_id"] for row in rows if row["names_removed"]}
     assert len(named) > 50
@@ -106,20 +118,36 @@ def test_no_member_name_is_left_in_the_sample_texts_and_few_other_texts_change(s
 
 def test_the_compliance_score_is_the_weighted_mean_of_its_components(spark):
     clean = dict.fromkeys(MEMBER_FIELDS, "x") | {"ssn": "900-11-2222"}
-    members = [clean, clean | {"county": "call 555-010-4321"}, clean | {"ssn": "123"}, clean | {"state": "y"}]
+    members = [
+        clean,
+        clean | {"county": "call 555-010-4321"},
+        clean | {"ssn": "123"},
+        clean | {"state": "y"},
+    ]
     sources = RawSources(
         input_table(spark, "members", members),
         input_table(spark, "enrollment", []),
         input_table(spark, "pharmacy_claims", []),
     )
-    decisions = [("any ssn", "Blocked"), ("who is M00001", "Allowed"), ("spend", "Allowed"), ("x", "Blocked")]
+    decisions = [
+        ("any ssn", "Blocked"),
+        ("who is M00001", "Allowed"),
+        ("spend", "Allowed"),
+        ("x", "Blocked"),
+    ]
     history = [
-        {"logged_at": datetime(2025, 1, 1), "question_or_action": text, "allowed_or_blocked": decision}
+        {
+            "logged_at": datetime(2025, 1, 1),
+            "question_or_action": text,
+            "allowed_or_blocked": decision,
+        }
         for text, decision in decisions
     ]
     audit_log = history_events(input_table(spark, "audit_history", history))
 
-    scores = dict(compliance.compliance_score(sources, audit_log).select("component", "score").collect())
+    scores = dict(
+        compliance.compliance_score(sources, audit_log).select("component", "score").collect()
+    )
     parts = {
         "data_quality": 75,
         "policy_coverage": 80,

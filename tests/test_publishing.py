@@ -138,12 +138,19 @@ def test_answers_state_the_published_figures(spark, desk, awkward_dir):
         return query(awkward_dir, select + " LIMIT 1")[0].values()
 
     expected = {
-        "active_members_by_plan": facts("SELECT plan_name, active_members FROM active_by_plan ORDER BY 2 DESC, 1"),
-        "pbm_spend_by_plan": facts("SELECT plan_name, total_pbm_spend FROM spend_by_plan ORDER BY 2 DESC"),
-        "rx_spend_by_age_group": facts("SELECT age_group, avg_rx_spend FROM spend_by_age ORDER BY 2 DESC"),
+        "active_members_by_plan": facts(
+            "SELECT plan_name, active_members FROM active_by_plan ORDER BY 2 DESC, 1"
+        ),
+        "pbm_spend_by_plan": facts(
+            "SELECT plan_name, total_pbm_spend FROM spend_by_plan ORDER BY 2 DESC"
+        ),
+        "rx_spend_by_age_group": facts(
+            "SELECT age_group, avg_rx_spend FROM spend_by_age ORDER BY 2 DESC"
+        ),
         "claims_trend_by_month": facts("SELECT * FROM spend_by_month ORDER BY 1 DESC"),
         "executive_summary": facts(
-            "SELECT month, active_members, total_pbm_spend, high_risk_members, compliance_score FROM kpis"
+            "SELECT month, active_members, total_pbm_spend, high_risk_members, compliance_score "
+            "FROM kpis"
         ),
     }
     formats = {str: "{}", int: "{:,}", float: "${:,.2f}"}
@@ -155,7 +162,9 @@ def test_answers_state_the_published_figures(spark, desk, awkward_dir):
 
 def test_answering_reads_only_the_allowed_metrics(spark, desk, awkward_dir, monkeypatch):
     read, original = [], Publication.read_written
-    monkeypatch.setattr(Publication, "read_written", lambda p, name: read.append(name) or original(p, name))
+    monkeypatch.setattr(
+        Publication, "read_written", lambda p, name: read.append(name) or original(p, name)
+    )
     desk.answer_waiting(read_table(spark, awkward_dir, "questions"))
     assert sorted(read) == sorted(ANSWERABLE_METRICS)
 
@@ -169,7 +178,9 @@ def test_answering_names_a_metric_that_is_not_published(spark, safe_tables, awkw
 def test_a_stopped_erasure_is_completed_by_a_rerun(spark, safe_tables, monkeypatch):
     before = {name: records(safe_tables.read(name)) for name in SAFE_SCHEMAS}
     arguments = (safe_tables, deletions(spark, HOT_ID, "unknown", " "), DEMO_KEY, DEMO_RUN_TIME)
-    fail_once(monkeypatch, Publication, "write", when=lambda _, name, rows: name == "enrollment_safe")
+    fail_once(
+        monkeypatch, Publication, "write", when=lambda _, name, rows: name == "enrollment_safe"
+    )
     with pytest.raises(Stop):
         maintain.erase_deleted_members(*arguments)
     with pytest.raises(NotPublishedError):
@@ -211,5 +222,7 @@ def test_rotation_does_not_bring_erased_members_back(spark, safe_tables, awkward
 def test_rotation_from_the_wrong_key_changes_nothing(spark, safe_tables, awkward_dir, tmp_path):
     before, sources = bag(safe_tables.read("members_safe")), read_sources(spark, awkward_dir)
     with pytest.raises(Exception, match="belongs to no member"):
-        maintain.rotate_tokens(safe_tables, sources, TokenKey("typo"), NEXT_KEY, tmp_path / "x", DEMO_RUN_TIME)
+        maintain.rotate_tokens(
+            safe_tables, sources, TokenKey("typo"), NEXT_KEY, tmp_path / "x", DEMO_RUN_TIME
+        )
     assert bag(safe_tables.read("members_safe")) == before

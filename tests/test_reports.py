@@ -1,8 +1,13 @@
-"""Each report against its independent statement in SQL."""
+"""Each report against its independent statement in SQL, and the shape of its plan."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from rxveil.operators import joins
 from rxveil.plans.index import reports
@@ -10,12 +15,18 @@ from rxveil.plans.sql import load_statements
 from tests.support import CLUSTER_LIKE, assert_same_table, run_sql, sample_data, session_settings
 
 STATEMENTS = load_statements()
+UNSCALABLE = {
+    "cross join": "CartesianProduct|BroadcastNestedLoopJoin",
+    "row-at-a-time Python": "BatchEvalPython",
+    "window over all rows": r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))",
+}
 # What the reports that always have the same rows return when every table is empty.
 ROWS_WITHOUT_DATA = {
     "claim_spend_reconciliation": 5,
     "classify_source_columns": 25,
     "column_profile": 25,
     "dashboard_kpi_cards": 8,
+    "dq_missing_values": 24,
     "erase_deleted_members": 3,
     "executive_metrics": 1,
     "generate_source_files": 3,
@@ -30,15 +41,23 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+class Outcome(NamedTuple):
+    table: pa.Table
+    plan: str
+
+
 def run_selected(request, spark, data_dir):
     """Run the reports of all selected tests that use this fixture, several at a time."""
+
+    def run(name):
+        result = reports()[name](spark, data_dir)
+        plan = result._jdf.queryExecution().sparkPlan().toString()
+        return Outcome(result.toArrow(), plan)
+
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with ThreadPoolExecutor(6) as pool:
-        return {
-            name: pool.submit(lambda report: report(spark, data_dir).toArrow(), reports()[name])
-            for name in names
-        }
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -60,16 +79,32 @@ def on_empty(request, spark, empty_dir):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_matches_sql_on_sample_data(name, on_sample):
-    assert_same_table(on_sample[name].result(), run_sql(sample_data("sf0.001"), STATEMENTS[name]))
+    expected = run_sql(sample_data("sf0.001"), STATEMENTS[name])
+    assert_same_table(on_sample[name].result().table, expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_matches_sql_on_awkward_and_skewed_rows(name, on_awkward, awkward_dir):
     expected = run_sql(awkward_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_table(on_awkward[name].result(), expected)
+    assert_same_table(on_awkward[name].result().table, expected)
+
+
+@pytest.mark.parametrize("name", reports())
+def test_plan_has_nothing_that_fails_at_scale(name, on_awkward):
+    plan = on_awkward[name].result().plan
+    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
 
 
 @pytest.mark.parametrize("name", reports())
 def test_copes_with_empty_tables(name, on_empty):
-    assert on_empty[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+    assert on_empty[name].result().table.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+def test_the_plan_check_recognises_each_fault(spark):
+    rows = spark.range(3)
+    faulty = rows.crossJoin(rows.toDF("other")).select(
+        F.rank().over(Window.orderBy("id")), F.udf(str, useArrow=False)("other")
+    )
+    plan = faulty._jdf.queryExecution().sparkPlan().toString()
+    assert all(re.search(pattern, plan) for pattern in UNSCALABLE.values())

@@ -26,7 +26,9 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.op
 
 
 def loaded(spark, path, columns=("a", "b")):
-    return [tuple(row) for row in scan_raw_csv(spark, str(path), columns).orderBy("row_no").collect()]
+    return [
+        tuple(row) for row in scan_raw_csv(spark, str(path), columns).orderBy("row_no").collect()
+    ]
 
 
 def test_sources_come_back_from_csv_unchanged_and_in_order(spark, awkward_dir, tmp_path):
@@ -108,6 +110,15 @@ def test_typed_tables_keep_their_types_and_values(spark, tmp_path, file_format):
     assert bag(read_files(spark, [target], table.schema, file_format)) == bag(table)
 
 
+@pytest.mark.parametrize("foreign", ["table", "table/notes.txt", "table/other/part-0.csv"])
+def test_only_a_table_is_ever_replaced(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_files(literal_table(spark, [], TALLY), Location(spark, str(tmp_path)) / "table")
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
 def test_a_batch_log_ignores_replays_and_half_written_batches(spark, tmp_path):
     log = BatchLog(Location(spark, str(tmp_path / "log")), TALLY)
     assert log.read().collect() == []
@@ -123,7 +134,9 @@ def test_a_batch_log_ignores_replays_and_half_written_batches(spark, tmp_path):
 @pytest.mark.parametrize("name", ["", "../up", "a/b", "*"])
 def test_a_batch_name_cannot_leave_its_table(spark, tmp_path, name):
     with pytest.raises(ValueError, match="batch name"):
-        BatchLog(Location(spark, str(tmp_path)), TALLY).append(name, literal_table(spark, [], TALLY))
+        BatchLog(Location(spark, str(tmp_path)), TALLY).append(
+            name, literal_table(spark, [], TALLY)
+        )
 
 
 @pytest.mark.parametrize("rewrite_every", [1, 3, 32])

@@ -54,7 +54,9 @@ def same_rows(table, rows):
     return sorted(map(repr, records(table))) == sorted(map(repr, rows))
 
 
-def test_each_claim_becomes_safe_or_quarantined(spark, sources, awkward_dir, tmp_path, run_with_stops):
+def test_each_claim_becomes_safe_or_quarantined(
+    spark, sources, awkward_dir, tmp_path, run_with_stops
+):
     job = SafeClaimsStream(spark, tmp_path / "safe", tmp_path / "quarantine")
     run_with_stops("pharmacy_claims", lambda feed: job.start(feed, sources.members, DEMO_KEY))
     statements = load_statements()
@@ -92,7 +94,9 @@ def test_daily_grades_count_copies_across_batches(spark, sources, tmp_path, run_
 
 
 def test_streamed_answers_and_events_pair_up(spark, awkward_dir, tmp_path, run_with_stops):
-    publication = publish_tables(spark, awkward_dir, Location(spark, str(tmp_path)), ANSWERABLE_METRICS)
+    publication = publish_tables(
+        spark, awkward_dir, Location(spark, str(tmp_path)), ANSWERABLE_METRICS
+    )
     job = AnswerStream(publication, tmp_path / "job")
     run_with_stops("questions", job.start)
     events = job.desk.audit_log.read()
@@ -111,7 +115,13 @@ def test_late_questions_join_sessions(spark, awkward_dir, tmp_path, run_with_sto
             own.append([])
         own[-1].append(row)
     summaries = [
-        (user, rows[0]["asked_at"], rows[-1]["asked_at"], len(rows), sum(r["blocked"] for r in rows))
+        (
+            user,
+            rows[0]["asked_at"],
+            rows[-1]["asked_at"],
+            len(rows),
+            sum(r["blocked"] for r in rows),
+        )
         for user, own in sessions.items()
         for rows in own
     ]

@@ -38,7 +38,9 @@ def random_table(draw: random.Random, name: str) -> Counter:
         for column in range(draw.randint(1, 6)):
             if draw.random() < density:
                 size = draw.choice([1, 2, 6, 10, 11, 12, 40, 90, 200])
-                for labels in [(r, c) for r in [(str(row),), TOTAL] for c in [(str(column),), TOTAL]]:
+                for labels in [
+                    (r, c) for r in [(str(row),), TOTAL] for c in [(str(column),), TOTAL]
+                ]:
                     sizes[name, *labels] += size
     return sizes
 
@@ -52,7 +54,9 @@ def test_small_cells_of_random_tables_cannot_be_derived(spark):
         for (name, row, column), size in sizes.items()
     ]
     protected = records(protect_small_cells(spark.createDataFrame(pa.Table.from_pylist(rows)), K))
-    status = {(c["table_name"], tuple(c["row"]), tuple(c["column"])): c["status"] for c in protected}
+    status = {
+        (c["table_name"], tuple(c["row"]), tuple(c["column"])): c["status"] for c in protected
+    }
     assert len(protected) == len(rows)
 
     leaky_without_help = 0
@@ -88,8 +92,21 @@ def test_the_release_hides_small_cells_beyond_recovery(spark, awkward_dir, data)
         for figure in release.FIGURES:
             assert row[figure] == (None if cell in hidden else truth[cell][figure])
 
-    (overall,) = query(data_dir, "SELECT count(DISTINCT member_id), count(*), sum(paid_amount) FROM kept_claims")
-    for table in ("pbm_spend_by_plan", "rx_spend_by_age_group", "claims_trend_by_month", release.COUNTY_TABLE):
-        assert [released[table, TOTAL, TOTAL][figure] for figure in release.FIGURES] == list(overall.values())
-        parts = [row for (name, labels, column), row in truth.items() if name == table and labels and not column]
+    (overall,) = query(
+        data_dir, "SELECT count(DISTINCT member_id), count(*), sum(paid_amount) FROM kept_claims"
+    )
+    for table in (
+        "pbm_spend_by_plan",
+        "rx_spend_by_age_group",
+        "claims_trend_by_month",
+        release.COUNTY_TABLE,
+    ):
+        assert [
+            released[table, TOTAL, TOTAL][figure] for figure in release.FIGURES
+        ] == list(overall.values())
+        parts = [
+            row
+            for (name, labels, column), row in truth.items()
+            if name == table and labels and not column
+        ]
         assert sum(row["total_spend"] for row in parts) == truth[table, TOTAL, TOTAL]["total_spend"]

@@ -13,7 +13,15 @@ import pytest
 from rxveil.plans import synthetic as reports
 from rxveil.sources.tables import read_table
 from rxveil.synthetic import defects, generators
-from tests.support import CLUSTER_LIKE, bag, input_table, query, records, sample_data, session_settings
+from tests.support import (
+    CLUSTER_LIKE,
+    bag,
+    input_table,
+    query,
+    records,
+    sample_data,
+    session_settings,
+)
 
 
 def assert_weights(values, weights):
@@ -21,7 +29,9 @@ def assert_weights(values, weights):
     assert counts.keys() == weights.keys()
     for value, weight in weights.items():
         share = weight / total
-        assert abs(counts[value] - share * len(values)) <= 5 * math.sqrt(len(values) * share * (1 - share))
+        assert abs(counts[value] - share * len(values)) <= 5 * math.sqrt(
+            len(values) * share * (1 - share)
+        )
 
 
 def assert_uniform(values, low, high):
@@ -47,7 +57,9 @@ def test_generated_members(spark):
         assert email == f"{'.'.join(name.lower().split())}{number}@example.com"
     assert all(re.fullmatch(r"555-\d{3}-\d{4}", phone) for phone in members["phone"])
     ssns = [re.sub(r"(?!999)9\d\d-\d\d-\d{4}", "plausible", ssn) for ssn in members["ssn"]]
-    assert_weights(ssns, {"plausible": 96, "000-00-0000": 1, "123": 1, "INVALID": 1, "999-99-9999": 1})
+    assert_weights(
+        ssns, {"plausible": 96, "000-00-0000": 1, "123": 1, "INVALID": 1, "999-99-9999": 1}
+    )
     assert_weights(members["age_group"], generators.AGE_WEIGHTS)
     assert_weights(members["chronic_condition"], generators.CONDITION_WEIGHTS)
     places = {(county, state): 1 for county in generators.COUNTIES for state in generators.STATES}
@@ -57,7 +69,9 @@ def test_generated_members(spark):
 
 def test_generated_enrollment(spark):
     rows = records(reports.generate_enrollment(spark, sample_data("sf0.1")))
-    ids = query(sample_data("sf0.1"), "SELECT DISTINCT member_id FROM members WHERE member_id <> ''")
+    ids = query(
+        sample_data("sf0.1"), "SELECT DISTINCT member_id FROM members WHERE member_id <> ''"
+    )
     assert sorted(row["member_id"] for row in rows) == sorted(row["member_id"] for row in ids)
     assert len({row["enrollment_id"] for row in rows}) == len(rows)
     plans = [(row["plan_id"], row["plan_name"], row["plan_type"]) for row in rows]
@@ -66,11 +80,15 @@ def test_generated_enrollment(spark):
     assert_weights(states, {("Active", False): 84, ("Terminated", True): 16})
     assert_uniform([days_between("2025-01-01", row["effective_date"]) for row in rows], 0, 420)
     ended = [row for row in rows if row["termination_date"]]
-    assert_uniform([days_between(r["effective_date"], r["termination_date"]) for r in ended], 30, 360)
+    assert_uniform(
+        [days_between(r["effective_date"], r["termination_date"]) for r in ended], 30, 360
+    )
 
 
 def test_generated_claims(spark):
-    ids = generators.roster(input_table(spark, "members", [{"member_id": m} for m in ["a", "a", " ", "b", ""]]))
+    ids = generators.roster(
+        input_table(spark, "members", [{"member_id": m} for m in ["a", "a", " ", "b", ""]])
+    )
     rows = records(generators.generate_claims(ids, 50_000))
     assert sorted(row["claim_id"] for row in rows) == [f"C{n:07d}" for n in range(1, 50_001)]
     assert_weights([row["member_id"] for row in rows], {"a": 1, " ": 1, "b": 1})
@@ -124,8 +142,17 @@ def test_orphans_avoid_the_ids_that_members_have(spark):
     taken = ["MISSING000", "MISSING000_", "MISSING000___", "MISSING001_", "MISSING0021", "MISSING"]
     members = input_table(spark, "members", [{"member_id": member_id} for member_id in taken * 2])
     enrollment = input_table(spark, "enrollment", [{"row_no": 40}])
-    rows = defects.inject_orphans(enrollment, members, 3, partial(defects.orphan_enrollment, seed=1))
-    columns = ["row_no", "enrollment_id", "member_id", "effective_date", "termination_date", "injected"]
+    rows = defects.inject_orphans(
+        enrollment, members, 3, partial(defects.orphan_enrollment, seed=1)
+    )
+    columns = [
+        "row_no",
+        "enrollment_id",
+        "member_id",
+        "effective_date",
+        "termination_date",
+        "injected",
+    ]
     assert sorted(rows.select(columns).collect()) == [
         (40, "", "", "", "", False),
         (41, "E999000", "MISSING000__", "2026-02-01", "", True),
