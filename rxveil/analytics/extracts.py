@@ -6,9 +6,8 @@ As in the metrics, null tokens match each other and rows without a partner are l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxveil.analytics.metrics import first_plans
+from rxveil.analytics.metrics import MEMBER_KEY, first_plans, keyed
 from rxveil.functions.risk import high_risk_flag
-from rxveil.functions.text import or_empty
 from rxveil.operators.joins import lookup
 
 
@@ -19,18 +18,16 @@ def join_claims_first_plan(claims_safe: DataFrame, enrollment_safe: DataFrame) -
 
 def join_claims_members(claims_safe: DataFrame, members_safe: DataFrame) -> DataFrame:
     """Each claim with its member's age band."""
-    return _attach(claims_safe, members_safe.select("member_token", "age_group"))
+    return _attach(claims_safe, keyed(members_safe).select(MEMBER_KEY, "age_group"))
 
 
 def join_enrollment_risk(enrollment_safe: DataFrame, members_safe: DataFrame) -> DataFrame:
     """Each enrollment with its member's risk score and whether that is ``high_risk``."""
-    scored = _attach(enrollment_safe, members_safe.select("member_token", "risk_score"))
+    scored = _attach(enrollment_safe, keyed(members_safe).select(MEMBER_KEY, "risk_score"))
     return scored.withColumn("high_risk", high_risk_flag("risk_score"))
 
 
-def _attach(rows: DataFrame, per_token: DataFrame) -> DataFrame:
+def _attach(rows: DataFrame, per_member: DataFrame) -> DataFrame:
     """Give ``rows`` their ``row_no`` if many may be identical; a hot token is cut along it."""
-    key = or_empty("member_token").alias("_key")
     spread = "row_no" if "row_no" in rows.columns else F.struct(*rows.columns)
-    partners = per_token.select("*", key).drop("member_token")
-    return lookup(rows.select("*", key), partners, "_key", spread=spread).drop("_key", "row_no")
+    return lookup(keyed(rows), per_member, MEMBER_KEY, spread=spread).drop(MEMBER_KEY, "row_no")

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import money_total, or_zero, ratio
 from rxveil.functions.risk import high_risk_flag
+from rxveil.functions.text import or_empty
 from rxveil.operators.relational import dedup_keep_first, side_by_side, sort_metric
 from rxveil.privacy.safe_layer import SafeLayer
 from rxveil.quality.checks import total_quality_issues
 from rxveil.schemas import METRIC_SCHEMAS, PLAN
 
+MEMBER_KEY = "member_key"
+
 
 class Governance(NamedTuple):
     """The two figures of the KPI row that do not come from the payer sources."""
@@ -36,27 +39,31 @@ def filter_active(enrollment: DataFrame) -> DataFrame:
     return enrollment.where(F.col("status") == "Active")
 
 
-def join_on_token(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on ``member_token``, with null tokens matching each other."""
-    right = right.withColumnRenamed("member_token", "_token")
-    return left.join(right, F.col("member_token").eqNullSafe(F.col("_token")), how).drop("_token")
+def keyed(table: DataFrame) -> DataFrame:
+    """Add ``member_key``: the token, or '' for a null one so that those match each other.
+
+    Unlike a null-safe join, a join on this key reuses the partitioning of an aggregate on it.
+    """
+    return table.withColumn(MEMBER_KEY, or_empty("member_token"))
 
 
 def first_plans(enrollment_safe: DataFrame) -> DataFrame:
-    """Each token's plan: that of its first enrollment in source order, of any status or date."""
-    plans = enrollment_safe.select("member_token", *PLAN, "row_no")
-    return dedup_keep_first(plans, ["member_token"]).drop("row_no")
+    """Each member key's plan: that of its first enrollment in the source, of any status or date."""
+    plans = keyed(enrollment_safe).select(MEMBER_KEY, *PLAN, "row_no")
+    return dedup_keep_first(plans, [MEMBER_KEY]).drop("row_no")
 
 
 def plan_per_member(tokens: DataFrame, enrollment_safe: DataFrame, how: str = "inner") -> DataFrame:
     """``first_plans`` by member id, so that raw claims reach their plan in one join."""
-    return join_on_token(tokens, first_plans(enrollment_safe), how)
+    return keyed(tokens).join(first_plans(enrollment_safe), MEMBER_KEY, how).drop(MEMBER_KEY)
 
 
-def spend_per_token(claims_safe: DataFrame) -> DataFrame:
-    """Each token's exact ``spend`` and number of ``claims``."""
-    return claims_safe.groupBy("member_token").agg(
-        F.sum("paid_amount").alias("spend"), F.count("*").alias("claims")
+def spend_per_member(claims_safe: DataFrame) -> DataFrame:
+    """Each member key's exact ``spend`` and number of ``claims``."""
+    return (
+        keyed(claims_safe)
+        .groupBy(MEMBER_KEY)
+        .agg(F.sum("paid_amount").alias("spend"), F.count("*").alias("claims"))
     )
 
 
@@ -73,7 +80,8 @@ def active_members_by_plan(enrollment_safe: DataFrame) -> DataFrame:
 def pbm_spend_by_plan(claims_safe: DataFrame, enrollment_safe: DataFrame) -> DataFrame:
     """Spend and claim rows per first plan, highest first. Unenrolled members are left out."""
     totals = (
-        join_on_token(spend_per_token(claims_safe), first_plans(enrollment_safe))
+        spend_per_member(claims_safe)
+        .join(first_plans(enrollment_safe), MEMBER_KEY)
         .groupBy(*PLAN)
         .agg(
             F.sum("spend").cast("double").alias("total_pbm_spend"),
@@ -86,7 +94,8 @@ def pbm_spend_by_plan(claims_safe: DataFrame, enrollment_safe: DataFrame) -> Dat
 def rx_spend_by_age_group(claims_safe: DataFrame, members_safe: DataFrame) -> DataFrame:
     """Mean per claim, total and claim rows per age band, in band order."""
     return (
-        join_on_token(spend_per_token(claims_safe), members_safe)
+        spend_per_member(claims_safe)
+        .join(keyed(members_safe), MEMBER_KEY)
         .groupBy("age_group")
         .agg(
             ratio(F.sum("spend"), F.sum("claims")).alias("avg_rx_spend"),
@@ -113,7 +122,10 @@ def high_risk_members_by_plan(enrollment_safe: DataFrame, members_safe: DataFram
     """High-risk enrollment rows, not people, and their mean score per plan name."""
     rows, score = F.col("count"), F.col("risk_score")
     risk = (
-        join_on_token(enrollment_safe.groupBy("member_token", "plan_name").count(), members_safe)
+        keyed(enrollment_safe)
+        .groupBy(MEMBER_KEY, "plan_name")
+        .count()
+        .join(keyed(members_safe), MEMBER_KEY)
         .groupBy("plan_name")
         .agg(
             or_zero(F.sum(F.when(high_risk_flag(score), rows))).alias("high_risk_members"),

@@ -33,6 +33,7 @@ ALL = "*"
 SETTLED_AFTER_MONTHS = 12
 # A longer wait between two fills of one drug class counts as a lapse in therapy.
 LAPSE_AFTER_DAYS = 60
+QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
 
 def claim_totals() -> list[Column]:
@@ -257,17 +258,15 @@ def refill_gaps(
 
 def amount_outliers(claims: DataFrame, members: DataFrame, fence_factor: int = 3) -> DataFrame:
     """Paid claims above their class's third quartile by over ``fence_factor`` quartile ranges."""
-    paid = valid_claims(claims, member_ids(members)).where(F.col("claim_status") == "Paid")
-    quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
-    fence = F.col("q3") + (F.col("q3") - F.col("q1")) * fence_factor
-    fences = exact_quantiles(paid, ["drug_class"], "paid_amount", quartiles).select(
-        "drug_class", fence.cast(MONEY_TOTAL).alias("upper_fence")
-    )
+    paid, known = claims.where(F.col("claim_status") == "Paid"), member_ids(members)
+    quartiles = exact_quantiles(valid_claims(paid, known), ["drug_class"], "paid_amount", QUARTILES)
+    fence = (F.col("q3") + (F.col("q3") - F.col("q1")) * fence_factor).cast(MONEY_TOTAL)
     # Once stored, the fences have a known size, so Spark can broadcast them.
-    return (
-        lookup(paid, stage(fences, "fences"), "drug_class")
-        .where(F.col("paid_amount") > F.col("upper_fence"))
-        .select("row_no", "claim_id", "drug_class", "paid_amount", "upper_fence")
+    fences = stage(quartiles.select("drug_class", fence.alias("upper_fence")), "fences")
+    fenced = lookup(priced_claims(paid), fences, "drug_class", sample_from=paid)
+    outliers = fenced.where(F.col("paid_amount") > F.col("upper_fence"))
+    return lookup(outliers, known, "member_id", sample_from=paid).select(
+        "row_no", "claim_id", "drug_class", "paid_amount", "upper_fence"
     )
 
 

@@ -22,7 +22,9 @@ def or_empty(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, '' and text made only of white space."""
-    return ~or_empty(text).rlike(r"(?U)\S")
+    text = or_empty(text)
+    # Nearly every value starts with a visible ASCII character, which needs no pattern.
+    return ~(text.between("!", "~") | text.rlike(r"(?U)\S"))
 
 
 def is_padded(text: ColumnOrName) -> Column:

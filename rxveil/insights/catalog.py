@@ -74,15 +74,15 @@ CATALOG = {
         tables=("pharmacy_claims_safe", "enrollment_safe"),
         template="""
             WITH spend AS (
-                SELECT member_token, sum(paid_amount) AS paid
-                FROM {pharmacy_claims_safe} GROUP BY member_token
+                SELECT coalesce(member_token, '') AS member, sum(paid_amount) AS paid
+                FROM {pharmacy_claims_safe} GROUP BY member
             ), first_plan AS (
-                SELECT member_token, min_by(plan_name, row_no) AS plan_name,
+                SELECT coalesce(member_token, '') AS member, min_by(plan_name, row_no) AS plan_name,
                        min_by(plan_type, row_no) AS plan_type
-                FROM {enrollment_safe} GROUP BY member_token
+                FROM {enrollment_safe} GROUP BY member
             )
             SELECT plan_name, plan_type, double(sum(paid)) AS total_pbm_spend
-            FROM spend JOIN first_plan ON spend.member_token <=> first_plan.member_token
+            FROM spend JOIN first_plan USING (member)
             GROUP BY ALL
             ORDER BY total_pbm_spend DESC, plan_name, plan_type
         """,
@@ -95,11 +95,12 @@ CATALOG = {
         tables=("pharmacy_claims_safe", "members_safe"),
         template="""
             WITH spend AS (
-                SELECT member_token, sum(paid_amount) AS paid, count(*) AS claims
-                FROM {pharmacy_claims_safe} GROUP BY member_token
+                SELECT coalesce(member_token, '') AS member, sum(paid_amount) AS paid,
+                       count(*) AS claims
+                FROM {pharmacy_claims_safe} GROUP BY member
             )
             SELECT age_group, double(sum(paid)) / sum(claims) AS avg_rx_spend
-            FROM spend JOIN {members_safe} AS person ON spend.member_token <=> person.member_token
+            FROM spend JOIN {members_safe} ON member = coalesce(member_token, '')
             GROUP BY ALL
             ORDER BY age_group
         """,

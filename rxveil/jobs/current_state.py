@@ -12,6 +12,7 @@ from rxveil.functions.masking import TokenKey, salted_digest
 from rxveil.functions.text import is_blank
 from rxveil.operators.relational import dedup_keep_last
 from rxveil.privacy.safe_layer import (
+    MEMBER_ATTRIBUTES,
     member_profiles,
     pharmacy_claims_safe,
     with_safe_attributes,
@@ -60,8 +61,10 @@ class CurrentMembers:
 
     def merge(self, batch: str, changes: DataFrame) -> None:
         """Insert, update and delete members by a named batch of changes, once."""
+        deleted = F.col("change_type") == DELETE
+        kept = {name: F.when(~deleted, F.col(name)) for name in MEMBER_ATTRIBUTES}
         records = with_safe_attributes(usable_changes(changes))
-        self._upsert(batch, records.withColumn("deleted", F.col("change_type") == DELETE))
+        self._upsert(batch, records.withColumns({**kept, "deleted": deleted}))
 
     def read(self) -> DataFrame:
         """The remaining members, each with the change that last decided its row."""

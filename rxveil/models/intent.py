@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.text import normalize_wording
 from rxveil.models.features import TRAIN, hold_out
+from rxveil.session import shuffle_partitions
 from rxveil.sources.scratch import checkpoint
 
 FEATURES = 2**15
@@ -22,9 +23,12 @@ def predict_intents(questions: DataFrame, labels: DataFrame) -> DataFrame:
     Every fifth labelled question is held out as 'test' and has no effect on the model.
     """
     split = F.when(F.col("reviewed_intent") != "", hold_out("question_id")).otherwise("unlabelled")
+    # Compressed text makes few scan tasks for this much work. A shuffled join reuses this.
+    spread = questions.repartition(shuffle_partitions(questions.sparkSession), "question_id")
     rows = checkpoint(
-        questions.join(labels, "question_id", "left")
-        .select("question_id", "question", "reviewed_intent", split.alias("split"))
+        spread.join(labels, "question_id", "left").select(
+            "question_id", "question", "reviewed_intent", split.alias("split")
+        )
     )
     hasher = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     examples = hasher.transform(rows.withColumn("grams", _grams("question")))

@@ -2,10 +2,8 @@
 
 from decimal import Decimal
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +27,9 @@ from rxveil.sources.scratch import checkpoint
 CATEGORIES = ("age_group", "chronic_condition")
 HIGH_COST = Decimal("2000.00")
 RIDGE_PENALTY = 0.001
+LOGISTIC_PENALTY, NEWTON_STEPS = 0.01, 7
+# Later digits of a prediction vary with the order in which partial sums arrive.
+PLACES = 6
 SEGMENTS = 5
 # K-means finds a local optimum, so the best of several starts is kept.
 SEGMENT_SEEDS = (1, 2, 3)
@@ -55,7 +56,7 @@ def impute_risk_scores(members: DataFrame, claims: DataFrame, key: TokenKey) ->
         rows = with_features(rows, [*usage, *indicators(rows.where(is_train), CATEGORIES)])
         ridge = LinearRegression(labelCol="reported_score", regParam=RIDGE_PENALTY, solver="normal")
         rows = ridge.fit(rows.where(is_train)).transform(rows)
-        estimate = _within_unit(F.col("prediction"))
+        estimate = F.round(_within_unit(F.col("prediction")), PLACES)
     return rows.select(*columns, estimate.alias("predicted_score"))
 
 
@@ -106,9 +107,12 @@ def predict_high_cost(
         usage = [*map(log_scale, history), or_zero("claims") == 0]
         risk = [F.col("risk"), F.col("risk") == 0]
         rows = with_features(rows, [*usage, *risk, *indicators(rows.where(is_train), CATEGORIES)])
-        logistic = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=30, tol=1e-4)
+        # With a few dozen features, Newton steps need far fewer passes than gradient steps.
+        logistic = GeneralizedLinearRegression(
+            family="binomial", regParam=LOGISTIC_PENALTY, maxIter=NEWTON_STEPS
+        )
         rows = logistic.fit(rows.where(is_train)).transform(rows)
-        probability = vector_to_array("probability")[1]
+        probability = F.round("prediction", PLACES)
     return rows.select(
         "row_no", "member_token", "split", "high_cost", probability.alias("probability")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.text import ColumnOrName
+from rxveil.session import setting_in_bytes, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's size.
@@ -70,7 +71,7 @@ def join_many_to_many(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = setting_in_bytes(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
@@ -79,7 +80,6 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     The sample only decides how the work is shared out; it never affects a result.
     """
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = (
         table.sample(SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(*keys).alias("key"))
@@ -89,7 +89,7 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .limit(MAX_HOT_KEYS + 1)
     )
     sizes = dict(largest.collect())
-    fair_share = sizes.pop(None, 0) / partitions
+    fair_share = sizes.pop(None, 0) / shuffle_partitions(table.sparkSession)
     return {
         key: math.ceil(PIECES_PER_PARTITION * size / fair_share)
         for key, size in sizes.items()

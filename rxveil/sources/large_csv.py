@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.csv_records import RECORD
 from rxveil.operators.joins import lookup
+from rxveil.session import setting_in_bytes
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
 
@@ -52,7 +53,7 @@ def split_large_files(source: Location) -> LargeFiles | None:
     A file whose quotes do not pair up as RFC 4180 demands is left out, for Spark's more
     forgiving whole-file reader.
     """
-    limit = source.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    limit = setting_in_bytes(source.spark, "spark.sql.files.maxPartitionBytes")
     scanned = read_lines(source).where(F.col("_metadata.file_size") > limit)
     lines = with_origin(scanned).withColumn("toggles", F.regexp_count("value", F.lit('"')) % 2)
     splits = sorted(lines.groupBy(*SPLIT).sum("toggles").collect())
