@@ -46,7 +46,7 @@ class ClaimStore:
     """
 
     def __init__(self, spark: SparkSession, safe_dir: str, quarantine_dir: str):
-        safe, restricted = Location(spark, str(safe_dir)), Location(spark, str(quarantine_dir))
+        safe, restricted = Location(spark, safe_dir), Location(spark, quarantine_dir)
         self.safe = BatchLog(safe / "pharmacy_claims_safe", SAFE_CLAIMS)
         self.quarantine = UpsertTable(restricted / "claims", QUARANTINED_CLAIMS, lambda rows: rows)
         self._trend = UpsertTable(safe / "claims_trend", TREND, _merge_trend)

@@ -45,7 +45,7 @@ class CurrentMembers:
     def __init__(self, spark: SparkSession, folder: str, key: TokenKey):
         self.key = key
         self.table = UpsertTable(
-            Location(spark, str(folder)) / "current_members",
+            Location(spark, folder) / "current_members",
             STORED_MEMBERS,
             lambda rows: dedup_keep_last(rows, ["digest"], ["changed_at", "change_id"]),
         )
@@ -84,7 +84,7 @@ class CurrentClaims:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = UpsertTable(
-            Location(spark, str(folder)) / "current_claims",
+            Location(spark, folder) / "current_claims",
             STORED_CLAIMS,
             lambda rows: dedup_keep_last(
                 rows, ["claim_id"], ["received_at", "row_no"], summed=["message_count"]

@@ -24,7 +24,7 @@ class ClaimDeliveries:
     """Claim files that were taken in: a raw claims table, and a quarantine of unread lines."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        root = Location(spark, str(folder))
+        root = Location(spark, folder)
         self.claims = BatchLog(root / "raw_claims", struct(**ORIGIN, **typed(TEXT, *CLAIM_FIELDS)))
         self.quarantine = BatchLog(root / "quarantined_lines", struct(**LINE, outcome=TEXT))
 
@@ -56,7 +56,7 @@ def quarantine_sources(sources: RawSources, quarantine_dir: str) -> RawSources:
     They hold identifiers, so ``quarantine_dir`` needs the protection of the raw sources.
     """
     spark = sources.members.sparkSession
-    folder, rejected = Location(spark, str(quarantine_dir)), rejected_rows(sources).by_name()
+    folder, rejected = Location(spark, quarantine_dir), rejected_rows(sources).by_name()
 
     def keep(name: str) -> DataFrame:
         return store(rejected[name], folder / f"rejected_{name}.parquet")

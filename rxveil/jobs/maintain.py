@@ -96,16 +96,17 @@ def rotate_tokens(
     Keep ``crosswalk_dir`` away from readers of the publication.
     """
     resume(publication)
-    place = Location(publication.spark, str(crosswalk_dir)) / run_name("crosswalk", run_time)
+    place = Location(publication.spark, crosswalk_dir) / run_name("crosswalk", run_time)
     crosswalk = store(rekeying.token_pairs(sources.members, old, new), place)
-    if run_name("rotation", run_time) in publication.audit_log:
+    members = publication.read("members_safe")
+    if rekeying.is_rekeyed(members, crosswalk):
         return crosswalk
 
     successor = rekeying.successors(crosswalk)
     tables = {name: rekeying.rekey(publication.read(name), successor) for name in SAFE_SCHEMAS}
     shared = successor.where("owners > 1")
     if not shared.isEmpty():
-        still_stored = shared.join(publication.read("members_safe"), "member_token", "left_semi")
+        still_stored = shared.join(members, "member_token", "left_semi")
         owners = lookup(with_token(sources.members, old), still_stored, "member_token", "left_semi")
         rebuilt = build_safe_layer(sources._replace(members=owners), new).by_name()
         tables = {name: tables[name].unionByName(rebuilt[name].drop("row_no")) for name in tables}

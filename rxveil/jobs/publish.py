@@ -91,7 +91,10 @@ def publish(
     publication.begin("publishing")
 
     def safe_step(name: str) -> DataFrame:
-        return _keep_safe_table(publication, name, safe_table(name, sources, key), name in tables)
+        table = safe_table(name, sources, key)
+        if "pbm_spend_by_plan" not in tables:
+            table = table.drop("row_no")
+        return _keep_safe_table(publication, name, table, name in tables)
 
     def quality_step() -> DataFrame | None:
         if QUALITY in tables:

@@ -91,7 +91,7 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sizes = dict(largest.collect())
     fair_share = sizes.pop(None, 0) / shuffle_partitions(table.sparkSession)
     return {
-        key: math.ceil(PIECES_PER_PARTITION * size / fair_share)
+        key: min(math.ceil(PIECES_PER_PARTITION * size / fair_share), size)
         for key, size in sizes.items()
         if size > max(fair_share / 2, MIN_SAMPLED_ROWS)
     }

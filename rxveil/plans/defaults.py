@@ -21,7 +21,7 @@ DEMO_RUN_TIME = datetime(2026, 1, 1)
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     """``out_dir``, or a new scratch folder."""
-    return scratch_folder(spark, "report") if out_dir is None else Location(spark, str(out_dir))
+    return scratch_folder(spark, "report") if out_dir is None else Location(spark, out_dir)
 
 
 def publish_tables(

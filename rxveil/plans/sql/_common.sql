@@ -199,7 +199,7 @@ kpis AS (
            count(DISTINCT member_token) AS total_members,
            (SELECT count(DISTINCT member_token) FROM kept_enrollment WHERE status = 'Active')
                AS active_members,
-           round_even(sum(risk_score * 1000) / count(*), 0) / 1000 AS avg_risk_score,
+           round_even(sum(risk_score) * 1000 / count(*), 0) / 1000 AS avg_risk_score,
            (SELECT coalesce(sum(paid_amount), 0)::DOUBLE FROM kept_claims) AS total_pbm_spend,
            count(*) FILTER (risk_score >= 0.72) AS high_risk_members,
            (SELECT count(*) FROM kept_claims) AS claims_count,

@@ -24,6 +24,12 @@ def successors(crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def is_rekeyed(members_safe: DataFrame, crosswalk: DataFrame) -> bool:
+    """Whether every stored member already has a new token."""
+    stored = members_safe.select(F.col("member_token").alias("new_token")).dropna()
+    return stored.join(crosswalk, "new_token", "left_anti").isEmpty()
+
+
 def rekey(table: DataFrame, successor: DataFrame) -> DataFrame:
     """Swap the tokens of a safe table, leaving out rows whose token has several owners.
 

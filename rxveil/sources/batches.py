@@ -78,7 +78,8 @@ class UpsertTable:
     give the same result however the rows are grouped into batches. An upsert then only has
     to write its own keys, at a cost that does not grow with the table; reading merges them
     in. Every ``rewrite_every``-th batch writes the whole table, which keeps reads short.
-    Older versions stay on disk for readers that are still using them.
+    The part files of versions before that are no longer read and can be expired; their
+    success markers must stay, as the record of which batches were applied.
     """
 
     def __init__(

@@ -11,10 +11,11 @@ from rxveil.sources.location import Location
 
 FileFormat = Literal["csv", "parquet"]
 
-# RFC 4180. By default Spark escapes with backslashes and trims values while writing.
+# RFC 4180. By default Spark takes backslashes and NULs for escapes, and trims while writing.
 CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

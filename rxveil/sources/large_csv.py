@@ -117,7 +117,7 @@ def _as_text(records: DataFrame) -> DataFrame:
 
 
 def _without_return(line: str) -> Column:
-    return F.rtrim(line, F.lit("\r"))
+    return F.left(line, F.length(line) - F.endswith(line, F.lit("\r")).cast("int"))
 
 
 def _is_empty_line() -> Column:

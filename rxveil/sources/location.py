@@ -1,17 +1,17 @@
 """Paths on the cluster's file system: local, HDFS or an object store."""
 
 import re
-from dataclasses import dataclass
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Location:
     """A file or folder, with the few operations that Spark's readers and writers lack."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str | PathLike):
+        self.spark = spark
+        self.path = str(path)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")

@@ -30,7 +30,7 @@ class Publication:
 
     def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = "csv"):
         self.spark = spark
-        self.folder = Location(spark, str(folder))
+        self.folder = Location(spark, folder)
         self.file_format = file_format
         self.audit_log = BatchLog(self.location("audit_log"), AUDIT_LOG, file_format)
         self._manifest_file = self.folder / "manifest.json"

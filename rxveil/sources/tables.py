@@ -25,7 +25,7 @@ class RawSources(NamedTuple):
 
 def read_parquet(spark: SparkSession, path: str, name: str, keep_nulls: bool = False) -> DataFrame:
     """Read an input table with the schema declared for ``name``, and '' for null text."""
-    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(Location(spark, str(path)).pattern)
+    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(Location(spark, path).pattern)
     return table if keep_nulls else table.fillna("")
 
 
@@ -33,7 +33,7 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, keep_nulls: bool = False
 ) -> DataFrame:
     """``read_parquet`` for ``<data_dir>/<name>.parquet``."""
-    location = Location(spark, str(data_dir)) / f"{name}.parquet"
+    location = Location(spark, data_dir) / f"{name}.parquet"
     return read_parquet(spark, location.path, name, keep_nulls)
 
 

@@ -55,7 +55,7 @@ class PlanSpendStream:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.totals = UpsertTable(
-            Location(spark, str(folder)) / "plan_spend_by_month",
+            Location(spark, folder) / "plan_spend_by_month",
             PLAN_TOTALS,
             lambda rows: sum_by(rows, PLAN_MONTH),
             rewrite_every=1,
@@ -91,7 +91,7 @@ class DistinctClaimsStream:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        location = Location(spark, str(folder)) / "claim_messages"
+        location = Location(spark, folder) / "claim_messages"
         self.messages = BatchLog(location, struct(**typed(TEXT, *CLAIM_FIELDS)))
 
     def start(self, claims: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -114,7 +114,7 @@ class DailyQualityStream:
 
         self.folder = folder
         self.grades = UpsertTable(
-            Location(spark, str(folder)) / "daily_claim_quality",
+            Location(spark, folder) / "daily_claim_quality",
             DAILY_GRADES,
             regrade,
             rewrite_every=1,

@@ -24,7 +24,7 @@ class AnswerStream:
     """
 
     def __init__(self, publication: Publication, folder: str):
-        root = Location(publication.spark, str(folder))
+        root = Location(publication.spark, folder)
         self.folder = folder
         self.desk = QuestionDesk(
             publication,
@@ -45,7 +45,7 @@ class ProbingStream:
     """
 
     def __init__(self, spark: SparkSession, folder: str, probing_from: int = PROBING_FROM):
-        root = Location(spark, str(folder))
+        root = Location(spark, folder)
         self.folder = folder
         self.probing_from = probing_from
         self.sessions = UpsertTable(root / "sessions", SESSIONS, merge_sessions)

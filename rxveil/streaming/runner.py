@@ -43,7 +43,7 @@ def start(
     '1 minute', the query keeps running; otherwise it ends when it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = Location(stream.sparkSession, str(folder)) / "_progress"
+    progress = Location(stream.sparkSession, folder) / "_progress"
     writer = (
         stream.writeStream.foreachBatch(lambda rows, number: process(f"stream-{number:09d}", rows))
         .option("checkpointLocation", progress.path)

@@ -90,7 +90,7 @@ def unused_member_ids(members: DataFrame, count: int) -> DataFrame:
     longer = taken.select(F.concat("member_id", F.lit("_")).alias("member_id"))
     free = longer.union(stems.select("stem")).distinct().subtract(taken.distinct())
     return (
-        stems.join(free, F.col("stem") == F.rtrim("member_id", F.lit("_")))
+        stems.join(free, F.col("stem") == F.regexp_replace("member_id", r"_+\z", ""))
         .groupBy("member_no")
         .agg(F.min("member_id").alias("member_id"))
     )

@@ -61,7 +61,7 @@ def safe_tables(spark, awkward_dir, tmp_path, request):
 
 @pytest.fixture
 def desk(spark, published, tmp_path):
-    folder = Location(spark, str(tmp_path))
+    folder = Location(spark, tmp_path)
     return QuestionDesk(
         published, BatchLog(folder / "answers", ANSWERS), BatchLog(folder / "log", AUDIT_LOG, "csv")
     )
@@ -203,6 +203,7 @@ def test_rotation_separates_members_who_shared_a_token(
     fail_once(monkeypatch, Publication, "write", when=lambda _, name, rows: name == "members_safe")
     with pytest.raises(Stop):
         maintain.rotate_tokens(*arguments)
+    maintain.rotate_tokens(*arguments)
     crosswalk = dict(maintain.rotate_tokens(*arguments).collect())
 
     assert len({crosswalk[token(member_id, "next-salt", 32)] for member_id in COLLIDING_IDS}) == 1

@@ -1,7 +1,9 @@
 """Reading and writing: CSV sources, typed tables, batch tables and the shared folder."""
 
+import csv
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +16,13 @@ from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.formats import read_files, write_files
 from rxveil.sources.large_csv import split_large_files
 from rxveil.sources.location import Location
-from rxveil.sources.raw_csv import MissingColumnsError, scan_raw_csv, scan_sources, write_sources
+from rxveil.sources.raw_csv import (
+    MissingColumnsError,
+    scan_raw_csv,
+    scan_sources,
+    sink_csv,
+    write_sources,
+)
 from rxveil.sources.scratch import recovery_folder, shared_folder
 from rxveil.sources.tables import literal_table, read_sources
 from tests.support import Stop, bag, session_settings
@@ -40,6 +48,22 @@ def test_sources_come_back_from_csv_unchanged_and_in_order(spark, awkward_dir, t
         assert sorted(table.collect()) == [(n, *row) for n, row in enumerate(written, start=1)]
 
 
+def test_every_short_run_of_special_characters_survives_csv(spark, tmp_path):
+    special = '",\n\r \\\0a#\N{ZERO WIDTH NO-BREAK SPACE}'
+    values = ["".join(run) for length in range(5) for run in product(special, repeat=length)]
+    rows = list(zip(values, reversed(values)))
+    table = spark.createDataFrame(pa.table({"a": values, "b": values[::-1]})).coalesce(1)
+    sink_csv(table, tmp_path / "table")
+
+    (written,) = tmp_path.glob("table/part-*")
+    with written.open(newline="", encoding="utf-8") as file:
+        assert list(map(tuple, csv.reader(file))) == [("a", "b"), *rows]
+    assert read_files(spark, [Location(spark, written)], table.schema, "csv").collect() == rows
+    assert [row[1:] for row in loaded(spark, written)] == rows
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert [row[1:] for row in loaded(spark, written)] == rows
+
+
 def test_each_file_of_a_source_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "1 small.csv": "a,b\n007,None\n",
@@ -64,7 +88,7 @@ def test_a_large_file_is_read_in_parallel_and_in_order(spark, tmp_path, odd_valu
     (tmp_path / "2.csv").write_text('a,b\n2001,"from a\nsmall file"\n')
     expected = [(int(a), a, b) for a, b in [*rows, ("2001", "from a\nsmall file")]]
     with session_settings(spark, SMALL_SPLITS):
-        large = split_large_files(Location(spark, str(tmp_path)))
+        large = split_large_files(Location(spark, tmp_path))
         assert large.records.select("block").distinct().count() > 5
         assert loaded(spark, tmp_path) == expected
 
@@ -105,7 +129,7 @@ def test_typed_tables_keep_their_types_and_values(spark, tmp_path, file_format):
         )
     )
     table = table.withColumn("at", table["at"].cast(TIMESTAMP))
-    target = Location(spark, str(tmp_path)) / "table"
+    target = Location(spark, tmp_path) / "table"
     write_files(table, target, file_format)
     assert bag(read_files(spark, [target], table.schema, file_format)) == bag(table)
 
@@ -115,12 +139,12 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path, foreign):
     (tmp_path / foreign).parent.mkdir(parents=True, exist_ok=True)
     (tmp_path / foreign).write_text("keep me")
     with pytest.raises(FileExistsError):
-        write_files(literal_table(spark, [], TALLY), Location(spark, str(tmp_path)) / "table")
+        write_files(literal_table(spark, [], TALLY), Location(spark, tmp_path) / "table")
     assert (tmp_path / foreign).read_text() == "keep me"
 
 
 def test_a_batch_log_ignores_replays_and_half_written_batches(spark, tmp_path):
-    log = BatchLog(Location(spark, str(tmp_path / "log")), TALLY)
+    log = BatchLog(Location(spark, tmp_path / "log"), TALLY)
     assert log.read().collect() == []
     log.append("one", literal_table(spark, [("a", 1)], TALLY))
     log.append("one", literal_table(spark, [("replayed", 1)], TALLY))
@@ -134,14 +158,14 @@ def test_a_batch_log_ignores_replays_and_half_written_batches(spark, tmp_path):
 @pytest.mark.parametrize("name", ["", "../up", "a/b", "*"])
 def test_a_batch_name_cannot_leave_its_table(spark, tmp_path, name):
     with pytest.raises(ValueError, match="batch name"):
-        BatchLog(Location(spark, str(tmp_path)), TALLY).append(
+        BatchLog(Location(spark, tmp_path), TALLY).append(
             name, literal_table(spark, [], TALLY)
         )
 
 
 @pytest.mark.parametrize("rewrite_every", [1, 3, 32])
 def test_an_upsert_table_applies_each_batch_once(spark, tmp_path, rewrite_every):
-    location = Location(spark, str(tmp_path))
+    location = Location(spark, tmp_path)
     table = UpsertTable(location, TALLY, lambda rows: sum_by(rows, ["key"]), rewrite_every)
     for batch in ["z", "y.1", "z", "x", "w", "y.1", "v"]:
         table.upsert(batch, literal_table(spark, [("all", 1), ("all", 1), (batch, 5)], TALLY))

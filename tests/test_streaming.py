@@ -95,7 +95,7 @@ def test_daily_grades_count_copies_across_batches(spark, sources, tmp_path, run_
 
 def test_streamed_answers_and_events_pair_up(spark, awkward_dir, tmp_path, run_with_stops):
     publication = publish_tables(
-        spark, awkward_dir, Location(spark, str(tmp_path)), ANSWERABLE_METRICS
+        spark, awkward_dir, Location(spark, tmp_path), ANSWERABLE_METRICS
     )
     job = AnswerStream(publication, tmp_path / "job")
     run_with_stops("questions", job.start)
