@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoints can hold raw member data; let Spark expire them once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates hundreds of classes, and streams would otherwise compile their own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of each column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,6 +39,10 @@ class Location:
         files, path = self.hadoop()
         return files.exists(path) and files.getFileStatus(path).isDirectory()
 
+    def is_in(self, folder: "Location") -> bool:
+        """Whether this lies under the folder, however the two paths are spelt."""
+        return self._qualified().startswith(folder._qualified().rstrip("/") + "/")
+
     def count(self, glob: str) -> int:
         """The number of entries of this folder whose name matches."""
         return len(self._glob(glob))
@@ -66,6 +70,10 @@ class Location:
         finally:
             stream.close()
 
+    def _qualified(self) -> str:
+        files, path = self.hadoop()
+        return files.makeQualified(path).toString()
+
     def _glob(self, glob: str):
         files, pattern = (Location(self.spark, self.pattern) / glob).hadoop()
         return files.globStatus(pattern) or []

@@ -58,7 +58,7 @@ class Publication:
     def read_written(self, name: str) -> DataFrame:
         """A table whatever the state of the run, for the job that is writing the folder."""
         location = self.location(name)
-        if not (location / SUCCESS_MARKER).exists():
+        if not (location / SUCCESS_MARKER if location.is_folder() else location).exists():
             raise NotPublishedError(f"{location} is not published")
         return read_files(self.spark, [location], PUBLISHED_SCHEMAS[name], self.file_format)
 

@@ -19,11 +19,14 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not current or not Location(spark, current).is_in(Location(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rxveil-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rxveil-"))
     return Location(spark, context.getCheckpointDir())
 
 

@@ -111,6 +111,16 @@ def test_nothing_is_written_if_a_source_is_missing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_table_that_is_one_plain_file_can_be_read(spark, tmp_path):
+    header = ",".join(PUBLISHED_SCHEMAS["executive_metrics"].names)
+    (tmp_path / "executive_metrics.csv").write_text(f"{header}\n2026-06,1200,9,-20.5,,1,2,0,3,91\n")
+    (tmp_path / "manifest.json").write_text('{"generated_at": "2026-06-30T00:00:00"}')
+    publication = Publication(spark, tmp_path)
+    assert publication.read("executive_metrics").first().month == "2026-06"
+    displays = [card.display for card in dashboard.kpi_cards(publication).collect()]
+    assert displays == ["1,200", "9", "$-20", "91/100", None, "1", "2", "3"]
+
+
 def test_an_unpublished_dashboard_is_empty_and_warns(spark, tmp_path, caplog):
     assert dashboard.kpi_cards(Publication(spark, tmp_path)).collect() == []
     assert "showing no executive_metrics" in caplog.text
