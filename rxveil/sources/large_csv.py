@@ -26,9 +26,9 @@ SPLIT = ["file", "block"]
 
 
 class LargeFiles(NamedTuple):
-    """Files that can be read in parallel, and their ``text`` record by record, with its origin."""
+    """A filter for the files that were split, and their ``text`` by record, with its origin."""
 
-    files: list[str]
+    selected: Column
     records: DataFrame
 
 
@@ -50,32 +50,44 @@ def read_lines(source: Location) -> DataFrame:
 def split_large_files(source: Location) -> LargeFiles | None:
     """The records of the files above ``spark.sql.files.maxPartitionBytes``, if there are any.
 
-    A file whose quotes do not pair up as RFC 4180 demands is left out, for Spark's more
-    forgiving whole-file reader.
+    A file that cannot be split, or whose quotes do not pair up as RFC 4180 demands, is left
+    to Spark's more forgiving whole-file reader.
     """
     limit = setting_in_bytes(source.spark, "spark.sql.files.maxPartitionBytes")
-    scanned = read_lines(source).where(F.col("_metadata.file_size") > limit)
-    lines = with_origin(scanned).withColumn("toggles", F.regexp_count("value", F.lit('"')) % 2)
-    splits = sorted(lines.groupBy(*SPLIT).sum("toggles").collect())
-    if not splits:
-        return None
-
+    selected = F.col("_metadata.file_size") > limit
+    splits = sorted(_counted_lines(source, selected).groupBy(*SPLIT).sum("toggles").collect())
     toggles, entries = Counter(), []
     for file, block, count in splits:
         entries.append({"file": file, "block": block, "toggles_before": toggles[file]})
         toggles[file] += count
-    if not any(toggles.values()):
-        records = with_origin(scanned.where(~_is_empty_line()))
-        return LargeFiles(list(toggles), _as_text(records))
+    splittable = {file for file, block, _ in splits if block > 0}
+    if not splittable:
+        return None
+
+    selected &= _not_in(toggles.keys() - splittable)
+    if not any(toggles[file] for file in splittable):
+        whole_lines = read_lines(source).where(selected & ~_is_empty_line())
+        return LargeFiles(selected, _as_text(with_origin(whole_lines)))
 
     entered = source.spark.createDataFrame(pa.Table.from_pylist(entries))
-    placed = stage(_place_lines(lookup(lines, entered, SPLIT, spread="serial")), "lines")
-    unpaired = {file for file, count in toggles.items() if count % 2}
+    lines = lookup(_counted_lines(source, selected), entered, SPLIT, spread="serial")
+    placed = stage(_place_lines(lines), "lines")
+    unpaired = {file for file in splittable if toggles[file] % 2}
     unpaired |= {file for (file,) in placed.where("NOT fits").select("file").distinct().collect()}
     for file in sorted(unpaired):
         log.warning("%s has stray quotes, so it is read by a single task", file)
-    files = [file for file in toggles if file not in unpaired]
-    return LargeFiles(files, _as_text(_join_lines(placed.where(F.col("file").isin(files)))))
+    records = _join_lines(placed.where(~F.col("file").isin(unpaired)))
+    return LargeFiles(selected & _not_in(unpaired), _as_text(records))
+
+
+def _not_in(files: set[str]) -> Column:
+    return ~F.col("_metadata.file_path").isin(files)
+
+
+def _counted_lines(source: Location, selected: Column) -> DataFrame:
+    """``toggles`` is 1 for a line that opens or closes a field of several lines."""
+    lines = with_origin(read_lines(source).where(selected))
+    return lines.withColumn("toggles", F.regexp_count("value", F.lit('"')) % 2)
 
 
 def _place_lines(lines: DataFrame) -> DataFrame:

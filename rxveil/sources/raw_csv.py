@@ -110,8 +110,7 @@ def _read_cells(source: Location, large: LargeFiles | None, width: int) -> DataF
         return with_origin(whole_files)
     cells = F.from_csv("text", schema.simpleString(), {**CSV_DIALECT, "lineSep": "\n"})
     from_large = large.records.withColumn("cells", cells).select("cells.*", *SPLIT, "serial")
-    others = whole_files.where(~F.col("_metadata.file_path").isin(large.files))
-    return with_origin(others).unionByName(from_large)
+    return with_origin(whole_files.where(~large.selected)).unionByName(from_large)
 
 
 def _list_splits(records: DataFrame) -> list[Row]:
