@@ -15,7 +15,7 @@ from rxveil.functions.masking import TokenKey
 from rxveil.insights import dashboard
 from rxveil.insights.answers import DEFAULT_ROLE
 from rxveil.jobs import maintain
-from rxveil.jobs.answer import QuestionDesk
+from rxveil.jobs.answer import QuestionDesk, answer_and_audit
 from rxveil.jobs.ingest import generate_source_files
 from rxveil.jobs.publish import publish_files
 from rxveil.plans.index import reports
@@ -75,7 +75,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def answer(spark: SparkSession, args: Arguments) -> None:
     """Answer and audit the waiting questions of a Parquet table."""
     questions = read_parquet(spark, args.questions, "questions")
-    answers = QuestionDesk(_publication(spark, args)).answer_waiting(questions)
+    answers = answer_and_audit(questions, args.output_dir)
     _show(answers.groupBy("intent").count().orderBy("intent"), args)
 
 
@@ -83,14 +83,14 @@ def ask(spark: SparkSession, args: Arguments) -> None:
     """Answer and audit questions typed on the command line."""
     rows = [(None, args.run_time.isoformat(), None, args.role, text) for text in args.question]
     questions = literal_table(spark, rows, INPUT_SCHEMAS["questions"])
-    desk = QuestionDesk(_publication(spark, args))
+    desk = QuestionDesk(Publication.open(spark, args.output_dir))
     answers = desk.answer_batch(f"typed-{uuid.uuid4().hex}", questions)
     answers.drop("question_id").show(len(rows), truncate=False, vertical=True)
 
 
 def show(spark: SparkSession, args: Arguments) -> None:
     """Print one page of the dashboard."""
-    publication = _publication(spark, args)
+    publication = Publication.open(spark, args.output_dir)
     match args.page:
         case "kpis":
             page = dashboard.kpi_cards(publication)
@@ -110,15 +110,16 @@ def erase(spark: SparkSession, args: Arguments) -> None:
     """Erase the members that a change feed deleted from the published safe tables."""
     key = _key(SALT_VARIABLE, args.token_length)
     changes = read_parquet(spark, args.changes, "member_changes")
-    erased = maintain.erase_deleted_members(_publication(spark, args), changes, key, args.run_time)
-    _show(erased, args)
+    publication = Publication.open(spark, args.output_dir)
+    _show(maintain.erase_deleted_members(publication, changes, key, args.run_time), args)
 
 
 def rotate(spark: SparkSession, args: Arguments) -> None:
     """Re-key the published safe tables under the next salt."""
     old = _key(SALT_VARIABLE, args.token_length)
     new = _key(NEXT_SALT_VARIABLE, args.next_token_length)
-    publication, sources = _publication(spark, args), scan_sources(spark, args.source_dir)
+    publication = Publication.open(spark, args.output_dir)
+    sources = scan_sources(spark, args.source_dir)
     maintain.rotate_tokens(publication, sources, old, new, args.crosswalk_dir, args.run_time)
 
 
@@ -142,7 +143,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         case "daily-quality":
             job, inputs = claims.DailyQualityStream(spark, args.folder), [fixed("members")]
         case "answers":
-            publication = Publication(spark, _needed(args, "output_dir"), args.format)
+            publication = Publication.open(spark, _needed(args, "output_dir"))
             job, inputs = AnswerStream(publication, args.folder), []
         case _:
             job, inputs = ProbingStream(spark, args.folder), []
@@ -169,7 +170,6 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of the output")
     shared.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -194,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--members", type=int, default=500)
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
     options = command(publish, "source_dir", "output_dir")
+    options.add_argument("--format", choices=("csv", "parquet"), default="csv")
     options.add_argument("--measured", action="store_true", help="measure the compliance score")
     command(answer, "output_dir", "questions")
     options = command(ask, "output_dir")
@@ -232,9 +233,5 @@ def _needed(args: Arguments, option: str) -> str:
     return getattr(args, option)
 
 
-def _publication(spark: SparkSession, args: Arguments) -> Publication:
-    return Publication(spark, args.output_dir, args.format)
-
-
 def _show(table: DataFrame, args: Arguments) -> None:
     table.show(args.rows, truncate=False)

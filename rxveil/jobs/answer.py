@@ -70,6 +70,12 @@ class QuestionDesk:
         return self._texts
 
 
+def answer_and_audit(questions: DataFrame, output_dir: str) -> DataFrame:
+    """Answer and audit the waiting questions from a published folder, and return those answers."""
+    publication = Publication.open(questions.sparkSession, output_dir)
+    return QuestionDesk(publication).answer_waiting(questions)
+
+
 def publish_and_answer(
     source_dir: str,
     questions: DataFrame,

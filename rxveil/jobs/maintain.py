@@ -6,8 +6,11 @@ can always complete the replacement, and no reader sees it half done.
 """
 
 import logging
+import operator
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,39 +49,52 @@ EVENTS = {
 }
 
 
+class Replacement(NamedTuple):
+    """The note in the manifest's place: all that is needed to complete a stopped job."""
+
+    job: str
+    run_time: str
+    staged: str
+    tables: list[str]
+    manifest: dict
+    found: dict
+
+
 def erase_deleted_members(
     publication: Publication, changes: DataFrame, key: TokenKey, run_time: datetime
 ) -> DataFrame:
     """Remove members whose latest change is a deletion, and report on each safe table.
 
-    A table that holds none of them is left alone. Metrics are not restated, and the next
+    A table that holds none of them is left alone, and the report includes the work of a
+    stopped erasure that this one completes. Metrics are not restated, and the next
     publication brings a member back if the sources still have them.
     """
-    spark = publication.spark
-    resume(publication)
+    earlier = resume(publication)
     deleted = with_token(ids_last_changed_by(changes, DELETE), key)
     tokens = stage(deleted.select("member_token").distinct(), "erased")
     stored = {name: publication.read(name) for name in SAFE_SCHEMAS}
-    counts = map_concurrently(
-        spark, lambda table: rekeying.count_token_rows(table, tokens).first(), stored.values()
-    )
-    found = dict(zip(stored, counts))
+    count = partial(rekeying.count_token_rows, tokens=tokens)
+    found = dict(zip(stored, map_concurrently(publication.spark, count, stored.values())))
     survivors = {
         name: rekeying.without_tokens(table, tokens)
         for name, table in stored.items()
-        if found[name].listed_rows
+        if found[name].rows
     }
-    _replace_tables(publication, "erasure", run_time, survivors)
-    return union_all(
-        publication.read(name).agg(
+    if not survivors and not earlier and not tokens.isEmpty():
+        log.warning("no deleted member is stored: they were erased before, or the key is wrong")
+    _replace_tables(publication, "erasure", run_time, survivors, found)
+
+    def report(name: str) -> DataFrame:
+        rows, members = map(operator.add, found[name], earlier.get(name, (0, 0)))
+        return publication.read(name).agg(
             F.lit(name).alias("table_name"),
-            F.lit(count.rows).cast("long").alias("rows_before"),
-            F.lit(count.listed_rows).cast("long").alias("rows_erased"),
+            (F.count("*") + rows).alias("rows_before"),
+            F.lit(rows).cast("long").alias("rows_erased"),
             F.count("*").alias("rows_after"),
-            F.lit(count.listed_members).cast("long").alias("members_erased"),
+            F.lit(members).cast("long").alias("members_erased"),
         )
-        for name, count in found.items()
-    )
+
+    return union_all(map(report, SAFE_SCHEMAS))
 
 
 def rotate_tokens(
@@ -110,40 +126,47 @@ def rotate_tokens(
         owners = lookup(with_token(sources.members, old), still_stored, "member_token", "left_semi")
         rebuilt = build_safe_layer(sources._replace(members=owners), new).by_name()
         tables = {name: tables[name].unionByName(rebuilt[name].drop("row_no")) for name in tables}
-    _replace_tables(publication, "rotation", run_time, tables)
+    _replace_tables(publication, "rotation", run_time, tables, found={})
     return crosswalk
 
 
-def resume(publication: Publication) -> None:
-    """Complete an erasure or rotation that was stopped while it replaced the tables."""
+def resume(publication: Publication) -> dict:
+    """Complete a job that was stopped while it replaced the tables; return what it had found."""
     stopped = publication.unfinished_job()
-    if stopped and stopped["job"] in EVENTS:
-        _install(publication, **stopped)
-        log.warning("completed a stopped %s; %s can be expired", stopped["job"], stopped["staged"])
+    if not stopped or stopped["job"] not in EVENTS:
+        return {}
+    replacement = Replacement(**stopped)
+    _install(publication, replacement)
+    log.warning("completed a stopped %s; %s can be expired", replacement.job, replacement.staged)
+    return replacement.found
 
 
 def _replace_tables(
-    publication: Publication, job: str, run_time: datetime, tables: Mapping[str, DataFrame]
+    publication: Publication,
+    job: str,
+    run_time: datetime,
+    tables: Mapping[str, DataFrame],
+    found: dict,
 ) -> None:
     spark, manifest = publication.spark, publication.manifest()
     with recovery_folder(spark, job) as staged:
         map_concurrently(spark, lambda name: write_files(tables[name], staged / name), tables)
-        publication.begin(
-            job, at=run_time.isoformat(), staged=staged.path, tables=list(tables), manifest=manifest
-        )
-        _install(publication, **publication.unfinished_job())
+        at = run_time.isoformat()
+        replacement = Replacement(job, at, staged.path, list(tables), manifest, found)
+        publication.begin(**replacement._asdict())
+        _install(publication, replacement)
 
 
-def _install(
-    publication: Publication, job: str, at: str, staged: str, tables: list[str], manifest: dict
-) -> None:
-    spark, run_time = publication.spark, datetime.fromisoformat(at)
+def _install(publication: Publication, replacement: Replacement) -> None:
+    spark, run_time = publication.spark, datetime.fromisoformat(replacement.run_time)
 
     def install(name: str) -> int:
-        table = read_files(spark, [Location(spark, staged) / name], SAFE_SCHEMAS[name])
+        table = read_files(spark, [Location(spark, replacement.staged) / name], SAFE_SCHEMAS[name])
         publication.write(name, table)
         return table.count()
 
-    manifest["safe_tables"].update(zip(tables, map_concurrently(spark, install, tables)))
-    publication.audit_log.append(run_name(job, run_time), job_events(spark, run_time, EVENTS[job]))
-    publication.finish(manifest)
+    sizes = map_concurrently(spark, install, replacement.tables)
+    replacement.manifest["safe_tables"].update(zip(replacement.tables, sizes))
+    event = job_events(spark, run_time, EVENTS[replacement.job])
+    publication.audit_log.append(run_name(replacement.job, run_time), event)
+    publication.finish(replacement.manifest)

@@ -19,13 +19,20 @@ from rxveil.sources.tables import read_sources, read_table
 
 
 def screen_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each question is blocked, and by which terms."""
+    """Whether each question is blocked, and by which terms.
+
+    A question is blocked if its lower-cased text contains a term for personal or member-level
+    data.
+    """
     screened = routing.screen_questions(read_table(spark, data_dir, "questions"))
     return screened.select("question_id", "blocked", "matched_terms")
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question's intent under the keyword rules."""
+    """Each question's intent under the keyword rules.
+
+    The first rule that fits wins, blocking comes first, and the summary is the fallback.
+    """
     routed = routing.route_questions(read_table(spark, data_dir, "questions"))
     return routed.select("question_id", "intent")
 
@@ -33,7 +40,10 @@ def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_safe_queries(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY, run_time: datetime = DEMO_RUN_TIME
 ) -> DataFrame:
-    """The results of all five approved queries over the safe tables."""
+    """The results of all five approved queries over the safe tables.
+
+    There is one row per query, result row and measure, so that the results share one shape.
+    """
     tables = build_safe_layer(read_sources(spark, data_dir), key)
     safe = SafeLayer(*map_concurrently(spark, lambda table: stage(table, "safe"), tables))
     return catalog.run_catalog(catalog.safe_views(safe, run_time))
@@ -46,7 +56,10 @@ def metric_headlines(
     key: TokenKey = DEMO_KEY,
     run_time: datetime = DEMO_RUN_TIME,
 ) -> DataFrame:
-    """Publish the metrics and phrase one sentence per intent from them."""
+    """Publish the metrics and phrase one sentence per intent from them.
+
+    Each is about the metric's leading or latest row, and is what an allowed question is told.
+    """
     folder = output_folder(spark, out_dir)
     publication = publish_tables(spark, data_dir, folder, ANSWERABLE_METRICS, key, run_time)
     return headlines.metric_headlines({name: publication.read(name) for name in ANSWERABLE_METRICS})
@@ -59,7 +72,10 @@ def answer_questions(
     key: TokenKey = DEMO_KEY,
     run_time: datetime = DEMO_RUN_TIME,
 ) -> DataFrame:
-    """Publish the metrics, answer or refuse every question from them, and audit each."""
+    """Publish the metrics, answer or refuse every question from them, and audit each.
+
+    No answer can hold member-level data, because only five aggregate tables are read.
+    """
     folder = output_folder(spark, out_dir)
     desk = QuestionDesk(publish_tables(spark, data_dir, folder, ANSWERABLE_METRICS, key, run_time))
     desk.answer_waiting(read_table(spark, data_dir, "questions"))
@@ -72,7 +88,10 @@ def audit_append(
     out_dir: str | None = None,
     run_time: datetime = DEMO_RUN_TIME,
 ) -> DataFrame:
-    """Take over the audit history, append the decision on each question, and read the log."""
+    """Take over the audit history, append the decision on each question, and read the log.
+
+    Earlier events are never rewritten.
+    """
     log = Publication(spark, (output_folder(spark, out_dir) / "audit").path).audit_log
     history = audit.history_events(read_table(spark, data_dir, "audit_history"))
     events = audit.question_events(answers.decide(read_table(spark, data_dir, "questions")))
@@ -85,7 +104,10 @@ def audit_append(
 
 
 def audit_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole audit history, newest first, with a position to page by."""
+    """The whole audit history, newest first, with a position to page by.
+
+    Events of the same moment are ordered by their other columns, so pages are stable.
+    """
     return audit.newest_first(audit.history_events(read_table(spark, data_dir, "audit_history")))
 
 
@@ -96,18 +118,27 @@ def audit_activity_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_rule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged decisions that today's block terms would change."""
+    """The logged decisions that today's block terms would change.
+
+    It shows the effect of a change to the terms before, or after, it is made.
+    """
     return audit.replay_block_terms(read_table(spark, data_dir, "audit_history"))
 
 
 def routing_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword router's intents against the labelled ones."""
+    """The keyword router's intents against the labelled ones.
+
+    It shows which questions are misrouted, needlessly blocked or wrongly let through.
+    """
     labels = read_table(spark, data_dir, "question_reviews")
     return usage.confusion_matrix(read_table(spark, data_dir, "questions"), labels)
 
 
 def learn_question_intent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question's intent as predicted by a model of the labelled questions."""
+    """Each question's intent as predicted by a model of the labelled questions.
+
+    Every fifth labelled question is held out as 'test', to measure the model by.
+    """
     labels = read_table(spark, data_dir, "question_reviews")
     return predict_intents(read_table(spark, data_dir, "questions"), labels)
 
@@ -115,7 +146,10 @@ def learn_question_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 def questions_naming_members(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """Questions that quote a real member's id, SSN or email, and whether they were blocked."""
+    """Questions that quote a real member's id, SSN or email, and whether they were blocked.
+
+    The keyword screen misses many of them. The identifier itself is not returned.
+    """
     members = read_table(spark, data_dir, "members")
     return mentions.members_named(read_table(spark, data_dir, "questions"), members, key)
 
@@ -129,5 +163,8 @@ def requests_about_members(
 
 
 def approx_frequent_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wordings that make up half a percent or more of the allowed questions."""
+    """The wordings that make up half a percent or more of the allowed questions.
+
+    They are the candidates for new dashboard views. Case and spacing are ignored.
+    """
     return usage.frequent_wordings(read_table(spark, data_dir, "questions"))

@@ -16,7 +16,10 @@ DEMO_PREDICTED_YEAR = 2025
 def continuous_coverage_spans(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """Each member's unbroken coverage spans, with the gaps between them."""
+    """Each member's unbroken coverage spans, with the gaps between them.
+
+    Enrollments that overlap or adjoin are merged, whatever their plan or status.
+    """
     enrollment = safe_table("enrollment_safe", read_sources(spark, data_dir), key)
     return coverage.coverage_spans(enrollment)
 
@@ -29,23 +32,36 @@ def enrollment_churn_by_month(
 
 
 def plan_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How members move from plan to plan between consecutive enrollments."""
+    """How members move from plan to plan between consecutive enrollments.
+
+    Renewals count as moves to the same plan, so the diagonal is retention.
+    """
     sources = read_sources(spark, data_dir)
     return coverage.plan_switches(sources.enrollment, sources.members)
 
 
 def spend_by_covering_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per plan in force on the day of the fill, and the spend outside any coverage."""
+    """Spend per plan in force on the day of the fill, and the spend outside any coverage.
+
+    Where enrollments overlap, the one that started last applies.
+    """
     return coverage.spend_by_covering_plan(read_sources(spark, data_dir))
 
 
 def plan_spend_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plan's pharmacy spend per covered member per month."""
+    """Each plan's pharmacy spend per covered member per month.
+
+    It makes plans of different sizes comparable. A member counts for the plan of the month's
+    first day.
+    """
     return coverage.spend_per_member_month(read_sources(spark, data_dir))
 
 
 def monthly_executive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executive KPIs measured month by month."""
+    """The executive KPIs measured month by month.
+
+    Coverage comes from enrollment dates, and blocked requests from the audit log.
+    """
     audit_log = history_events(read_table(spark, data_dir, "audit_history"))
     return coverage.monthly_kpis(read_sources(spark, data_dir), audit_log)
 
@@ -53,7 +69,10 @@ def monthly_executive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_member_identities(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """Member ids grouped into persons by chains of shared SSNs and emails."""
+    """Member ids grouped into persons by chains of shared SSNs and emails.
+
+    A value that over ten members hold is a placeholder and links no one.
+    """
     return identity.link_identities(read_table(spark, data_dir, "members"), key)
 
 
@@ -63,7 +82,11 @@ def similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_risk_scores(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """Each member's risk score as estimated from age, condition and claims."""
+    """Each member's risk score as estimated from age, condition and claims.
+
+    The safe table counts an unusable score as 0, which lowers every average; this is a better
+    guess.
+    """
     sources = read_sources(spark, data_dir)
     return models.impute_risk_scores(sources.members, sources.pharmacy_claims, key)
 
@@ -71,7 +94,10 @@ def impute_risk_scores(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_
 def predict_high_cost_members(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY, year: int = DEMO_PREDICTED_YEAR
 ) -> DataFrame:
-    """Each member's probability of high spend in a year, from what was known before it."""
+    """Each member's probability of high spend in a year, from what was known before it.
+
+    High means 2,000 dollars or more. Every fifth member is held out as 'test'.
+    """
     sources = read_sources(spark, data_dir)
     return models.predict_high_cost(sources.members, sources.pharmacy_claims, key, year)
 

@@ -17,29 +17,46 @@ from rxveil.sources.tables import read_sources
 
 
 def members_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """The pseudonymised members: first record per id, without direct identifiers."""
+    """The pseudonymised members: first record per id, without direct identifiers.
+
+    Analysts get age band, place, risk score and a condition flag under a salted token. A blank
+    id keeps its row, with a null token.
+    """
     return safe_table("members_safe", read_sources(spark, data_dir), key)
 
 
 def enrollment_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """The pseudonymised enrollments, without orphans and rows that have no usable start."""
+    """The pseudonymised enrollments, without orphans and rows that have no usable start.
+
+    Dates are typed, and an unreadable end date becomes an open end. Repeated rows stay.
+    """
     return safe_table("enrollment_safe", read_sources(spark, data_dir), key).drop("row_no")
 
 
 def pharmacy_claims_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """The pseudonymised claims by month, without pharmacies, orphans and unusable rows."""
+    """The pseudonymised claims by month, without pharmacies, orphans and unusable rows.
+
+    The day and the pharmacy are withheld because together they would point to a person.
+    Repeated rows and all statuses stay.
+    """
     return safe_table("pharmacy_claims_safe", read_sources(spark, data_dir), key)
 
 
 def active_members_by_plan(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """Distinct active members per plan, largest first."""
+    """Distinct active members per plan, largest first.
+
+    Only the status text decides. A member who is active in two plans counts in both.
+    """
     return metrics.active_members_by_plan(enrollment_safe(spark, data_dir, key))
 
 
 def pbm_spend_by_plan(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """Pharmacy spend per plan of each member's first enrollment, highest first."""
+    """Pharmacy spend per plan of each member's first enrollment, highest first.
+
+    Taking one plan per member keeps a claim from being counted once for every enrollment.
+    """
     tables = _safe_tables(spark, data_dir, key, "pharmacy_claims_safe", "enrollment_safe")
     return metrics.pbm_spend_by_plan(*tables)
 
@@ -47,7 +64,10 @@ def pbm_spend_by_plan(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_K
 def rx_spend_by_age_group(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """Mean and total pharmacy spend per age band."""
+    """Mean and total pharmacy spend per age band.
+
+    The mean is per claim, not per member.
+    """
     tables = _safe_tables(spark, data_dir, key, "pharmacy_claims_safe", "members_safe")
     return metrics.rx_spend_by_age_group(*tables)
 
@@ -60,7 +80,11 @@ def claims_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_members_by_plan(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """High-risk enrollments and the mean risk score per plan name."""
+    """High-risk enrollments and the mean risk score per plan name.
+
+    It counts enrollment rows of any status whose member scores 0.72 or more, not distinct
+    people.
+    """
     tables = _safe_tables(spark, data_dir, key, "enrollment_safe", "members_safe")
     return metrics.high_risk_members_by_plan(*tables)
 
@@ -68,7 +92,10 @@ def high_risk_members_by_plan(
 def executive_metrics(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY, run_time: datetime = DEMO_RUN_TIME
 ) -> DataFrame:
-    """The one-row KPI summary."""
+    """The one-row KPI summary.
+
+    Members, spend, risk and quality issues over all time, labelled with the latest claim month.
+    """
     sources = read_sources(spark, data_dir)
     safe, quality = build_safe_layer(sources, key), quality_summary(sources)
     return metrics.executive_metrics(safe, quality, run_time)
@@ -80,7 +107,10 @@ def run_manifest(
     out_dir: str | None = None,
     run_time: datetime = DEMO_RUN_TIME,
 ) -> DataFrame:
-    """Write the JSON manifest of row counts and privacy controls, and read it back."""
+    """Write the JSON manifest of row counts and privacy controls, and read it back.
+
+    It lets an auditor see how many rows a run dropped and which rules it applied.
+    """
     sources = read_sources(spark, data_dir)
     manifest = publish.run_manifest(sources, build_safe_layer(sources, DEMO_KEY), run_time)
     publication = Publication(spark, (output_folder(spark, out_dir) / "manifest").path)

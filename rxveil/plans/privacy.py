@@ -22,7 +22,10 @@ DEMO_NEXT_KEY = TokenKey("next-salt", length=32)
 def classify_source_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the column policy, and show each source column's rule and its filled cells."""
+    """Write the column policy, and show each source column's rule and its filled cells.
+
+    Columns without a rule have nulls, which shows the gaps in the policy.
+    """
     publication = Publication(spark, (output_folder(spark, out_dir) / "policy").path)
     classification = policy.phi_pii_classification(spark)
     publication.write("phi_pii_classification", classification)
@@ -30,26 +33,38 @@ def classify_source_columns(
 
 
 def masked_member_view(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """Every raw member record as the column policy allows it to be seen."""
+    """Every raw member record as the column policy allows it to be seen.
+
+    Enough is left to confirm a caller: initials, mail domain and four digits of the phone.
+    """
     return policy.apply_policy(read_table(spark, data_dir, "members"), key, keep=("row_no",))
 
 
 def scan_columns_for_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SSNs, phones and emails per source column, flagged where they reach a safe table."""
+    """SSNs, phones and emails per source column, flagged where they reach a safe table.
+
+    A policy by column name cannot catch an identifier that was typed into the wrong field.
+    """
     return disclosure.scan_for_identifiers(read_sources(spark, data_dir))
 
 
 def redact_audit_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return a copy of the audit log without emails, SSNs, phones and member ids."""
+    """Store and return a copy of the audit log without emails, SSNs, phones and member ids.
+
+    Requests are logged as typed; the copy can be shared more widely. The log stays as it is.
+    """
     history = read_table(spark, data_dir, "audit_history")
     redacted = redaction.redact_shapes(history, "question_or_action")
     return store(redacted, output_folder(spark, out_dir) / "audit_history_redacted.parquet")
 
 
 def deidentify_question_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question and audit entry without names, diagnoses and shaped identifiers."""
+    """Every question and audit entry without names, diagnoses and shaped identifiers.
+
+    Names and diagnoses are learned from the member table, since no pattern describes them.
+    """
     questions = read_table(spark, data_dir, "questions").selectExpr(
         "'questions' AS source", "question_id", "asked_at AS timestamp", "question AS text"
     )
@@ -63,22 +78,35 @@ def deidentify_question_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_collision_audit(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """How many members would be merged at each token length."""
+    """How many members would be merged at each token length.
+
+    Choose a length at which no members collide, with room for growth.
+    """
     return disclosure.token_collisions(read_table(spark, data_dir, "members"), key)
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How identifiable members are by age band and place."""
+    """How identifiable members are by age band and place.
+
+    A group is flagged if it has under eleven members, or if all of them share one condition
+    flag.
+    """
     return disclosure.reidentification_risk(read_table(spark, data_dir, "members"))
 
 
 def generalize_member_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk figures for groups that are coarsened until each has at least eleven members."""
+    """Risk figures for groups that are coarsened until each has at least eleven members.
+
+    County is given up first, then state, then age band, and only for members who need it.
+    """
     return disclosure.generalize_groups(read_table(spark, data_dir, "members"))
 
 
 def suppressed_county_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend by county and drug class, with cells of too few members hidden."""
+    """Spend by county and drug class, with cells of too few members hidden.
+
+    A cell needs eleven distinct members, however many claims it has.
+    """
     sources = read_sources(spark, data_dir)
     return disclosure.suppressed_county_spend(sources.pharmacy_claims, sources.members)
 
@@ -86,7 +114,10 @@ def suppressed_county_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppress_across_tables(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """All published aggregates, with enough cells hidden that no small one can be derived."""
+    """All published aggregates, with enough cells hidden that no small one can be derived.
+
+    Hiding only the small cells would not do, since each equals a total less its neighbours.
+    """
     return release.protected_release(read_sources(spark, data_dir), key)
 
 
@@ -104,7 +135,11 @@ def rotate_member_tokens(
     next_key: TokenKey = DEMO_NEXT_KEY,
     run_time: datetime = DEMO_RUN_TIME,
 ) -> DataFrame:
-    """Publish the safe tables, re-key them, and count the stored rows under each new token."""
+    """Publish the safe tables, re-key them, and count the stored rows under each new token.
+
+    Run it when a salt has leaked or tokens have become too short. The crosswalk is stored
+    apart.
+    """
     folder = output_folder(spark, out_dir)
     publication = publish_tables(spark, data_dir, folder, SAFE_SCHEMAS, key, run_time)
     sources, restricted = read_sources(spark, data_dir), (folder / "restricted").path
@@ -123,7 +158,11 @@ def erase_deleted_members(
     key: TokenKey = DEMO_KEY,
     run_time: datetime = DEMO_RUN_TIME,
 ) -> DataFrame:
-    """Publish the safe tables, erase the members that the change feed deleted, and report."""
+    """Publish the safe tables, erase the members that the change feed deleted, and report.
+
+    A member counts as deleted if their latest change is a deletion. The audit event names no
+    one.
+    """
     folder = output_folder(spark, out_dir)
     publication = publish_tables(spark, data_dir, folder, SAFE_SCHEMAS, key, run_time)
     changes = read_table(spark, data_dir, "member_changes")

@@ -17,17 +17,26 @@ DEMO_AS_OF = date(2025, 12, 31)
 
 
 def ingestion_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's counts for the six quality checks, and its grade."""
+    """Each source's counts for the six quality checks, and its grade.
+
+    The checks run on the raw text, so the grade describes what the sender delivered.
+    """
     return checks.quality_summary(read_sources(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, cardinality, skew and value lengths of every source column."""
+    """Gaps, cardinality, skew and value lengths of every source column.
+
+    No value is shown, so the profile can go to people who may not see the data.
+    """
     return profiling.column_profile(read_sources(spark, data_dir))
 
 
 def pharmacy_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim defects traced to the pharmacies that send them."""
+    """Claim defects traced to the pharmacies that send them.
+
+    Issues per row make small and large senders comparable.
+    """
     sources = read_sources(spark, data_dir)
     return checks.pharmacy_scorecard(sources.pharmacy_claims, sources.members)
 
@@ -35,7 +44,10 @@ def pharmacy_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every raw row that the safe layer drops, and list each with its reasons."""
+    """Store every raw row that the safe layer drops, and list each with its reasons.
+
+    Per source, these rows and the safe ones add up to the raw ones.
+    """
     folder = output_folder(spark, out_dir) / "quarantine"
     stored = quarantine_sources(read_sources(spark, data_dir), folder.path)
     return union_all(
@@ -47,49 +59,75 @@ def quarantine_rejected_rows(
 def claim_spend_reconciliation(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """The rows and dollars between the raw claims and the plan spend report, per cause."""
+    """The rows and dollars between the raw claims and the plan spend report, per cause.
+
+    Each claim is counted under the first cause that applies, so finance can tie the report out.
+    """
     return rejects.reconcile_claim_spend(read_sources(spark, data_dir), key)
 
 
 def orphan_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member ids that match no member, each with a likely repair if there is one."""
+    """Member ids that match no member, each with a likely repair if there is one.
+
+    The repair is the first member whose id differs only in case or outer spaces.
+    """
     return integrity.orphan_ids(read_sources(spark, data_dir))
 
 
 def conflicting_member_records(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """Members whose repeated records disagree, and in which columns."""
+    """Members whose repeated records disagree, and in which columns.
+
+    The safe layer keeps the first record silently; this shows where that was a real choice.
+    """
     return integrity.conflicting_records(read_table(spark, data_dir, "members"), key)
 
 
 def enrollment_consistency(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY, as_of: date = DEMO_AS_OF
 ) -> DataFrame:
-    """Enrollments whose dates contradict each other, their status or another enrollment."""
+    """Enrollments whose dates contradict each other, their status or another enrollment.
+
+    Both sides of an overlap are listed. An active enrollment counts as ended before ``as_of``.
+    """
     sources = read_sources(spark, data_dir)
     return integrity.enrollment_problems(sources.enrollment, sources.members, key, as_of)
 
 
 def double_billed_claims(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """Fills that were paid under several claim ids, and the excess."""
+    """Fills that were paid under several claim ids, and the excess.
+
+    A resent row is not double billing, and a claim id that was ever reversed does not count.
+    """
     sources = read_sources(spark, data_dir)
     return integrity.double_billed(sources.pharmacy_claims, sources.members, key)
 
 
 def unmatched_reversals(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
-    """Reversals that cancel no payment."""
+    """Reversals that cancel no payment.
+
+    They lower reported spend without cause, or point to a payment that was never loaded.
+    """
     sources = read_sources(spark, data_dir)
     return integrity.unmatched_reversals(sources.pharmacy_claims, sources.members, key)
 
 
 def validate_claim_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered claim file's header, checked against the declared fields."""
+    """Each delivered claim file's header, checked against the declared fields.
+
+    A file is accepted if no field is missing; order, extra and repeated names are only
+    reported.
+    """
     return claim_files.validate_headers(read_table(spark, data_dir, "claim_file_lines"))
 
 
 def ingest_claim_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take in the delivered claim files, and list each stored line with its outcome."""
+    """Take in the delivered claim files, and list each stored line with its outcome.
+
+    Readable lines go to a raw claims table and the others to a quarantine. A file that was
+    taken in before adds nothing.
+    """
     deliveries = ClaimDeliveries(spark, (output_folder(spark, out_dir) / "deliveries").path)
     deliveries.ingest(read_table(spark, data_dir, "claim_file_lines"))
     loaded = deliveries.claims.read().withColumn("outcome", F.lit("loaded"))

@@ -21,12 +21,18 @@ def _claims_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def drug_class_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly spend per drug class, with its trailing quarter and its growth."""
+    """Monthly spend per drug class, with its trailing quarter and its growth.
+
+    Growth is on the calendar month and year before, and null if that spend was not positive.
+    """
     return spend.drug_class_trend(*_claims_and_members(spark, data_dir))
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend for every combination of state, age band, drug class and month, with subtotals."""
+    """Spend for every combination of state, age band, drug class and month, with subtotals.
+
+    A dashboard can drill down without reading claims. '*' marks a dimension that is rolled up.
+    """
     return spend.spend_cube(*_claims_and_members(spark, data_dir))
 
 
@@ -41,17 +47,26 @@ def top_drug_classes_by_plan(
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of spend that the costliest members account for, percent by percent."""
+    """The share of spend that the costliest members account for, percent by percent.
+
+    It tells how much a programme for the top few percent could reach. No member is named.
+    """
     return spend.spend_concentration(*_claims_and_members(spark, data_dir))
 
 
 def risk_band_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per member by risk band and condition flag."""
+    """Spend per member by risk band and condition flag.
+
+    If the scores are any good, mean and median spend rise with the band.
+    """
     return spend.risk_band_spend(*_claims_and_members(spark, data_dir))
 
 
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's spend builds up as late claims arrive."""
+    """How each month's spend builds up as late claims arrive.
+
+    It shows how incomplete the latest months of a trend still are.
+    """
     return spend.lag_triangle(*_claims_and_members(spark, data_dir))
 
 
@@ -66,7 +81,10 @@ def refill_gaps_by_drug_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid claims far above what is usual for their drug class."""
+    """Paid claims far above what is usual for their drug class.
+
+    The fence is the exact third quartile plus three times the quartile range.
+    """
     return spend.amount_outliers(*_claims_and_members(spark, data_dir))
 
 
@@ -78,7 +96,10 @@ def approx_paid_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_members_with_claims(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a member sketch per month and class, and estimate every total from those."""
+    """Store a member sketch per month and class, and estimate every total from those.
+
+    Exact distinct counts cannot be added up; sketches can, to within about two percent.
+    """
     summaries = sketches.member_summaries(*_claims_and_members(spark, data_dir))
     stored = store(summaries, output_folder(spark, out_dir) / "member_sketches.parquet")
     return sketches.estimate_members(stored)

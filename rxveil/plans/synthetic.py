@@ -16,7 +16,10 @@ SMALLEST_SAMPLE = 500
 
 
 def generate_members(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """As many made-up members as the member file has rows."""
+    """As many made-up members as the member file has rows.
+
+    Tests and demos then need no real data. A seed always gives the same rows.
+    """
     count = read_table(spark, data_dir, "members").count()
     return generators.generate_members(spark, count, seed).drop("row_no")
 
@@ -38,7 +41,10 @@ def generate_pharmacy_claims(
 def generate_source_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write three made-up CSV sources with planted defects, and count those in the files."""
+    """Write three made-up CSV sources with planted defects, and count those in the files.
+
+    The counts equal what was planted, which tests the quality checks from end to end.
+    """
     count = max(read_table(spark, data_dir, "members").count(), SMALLEST_SAMPLE)
     folder = (output_folder(spark, out_dir) / "synthetic_sources").path
     ingest.generate_source_files(spark, count, folder, seed)
@@ -46,7 +52,10 @@ def generate_source_files(
 
 
 def inject_bad_values(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The claims with five dates spoilt and twelve amounts emptied."""
+    """The claims with five dates spoilt and twelve amounts emptied.
+
+    A quality check that works must notice them. A seed always picks the same rows.
+    """
     claims = read_table(spark, data_dir, "pharmacy_claims", keep_nulls=True)
     return defects.inject_bad_values(claims, [defects.BAD_CLAIM_DATES, defects.BLANK_AMOUNTS], seed)
 

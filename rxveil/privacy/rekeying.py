@@ -1,6 +1,6 @@
 """Changing whom the safe tables point to: new tokens for everyone, or no rows for some."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import or_zero
@@ -51,18 +51,14 @@ def without_tokens(table: DataFrame, tokens: DataFrame) -> DataFrame:
     return _lookup_token(table, tokens, "left_anti").select(*table.columns)
 
 
-def count_token_rows(table: DataFrame, tokens: DataFrame) -> DataFrame:
-    """One row: the table's size, and how many of its rows and members have one of the tokens."""
-    listed = F.col("listed")
+def count_token_rows(table: DataFrame, tokens: DataFrame) -> Row:
+    """How many ``rows`` of a table carry one of the tokens, and of how many ``members``."""
     return (
         table.groupBy("member_token")
         .count()
-        .join(tokens.withColumn("listed", F.lit(True)), "member_token", "left")
-        .agg(
-            or_zero(F.sum("count")).alias("rows"),
-            or_zero(F.sum(F.when(listed, F.col("count")))).alias("listed_rows"),
-            F.count(listed).alias("listed_members"),
-        )
+        .join(tokens, "member_token")
+        .agg(or_zero(F.sum("count")).alias("rows"), F.count("*").alias("members"))
+        .first()
     )
 
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,12 @@ class Publication:
         self.audit_log = BatchLog(self.location("audit_log"), AUDIT_LOG, file_format)
         self._manifest_file = self.folder / "manifest.json"
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Publication":
+        """An existing publication, in whichever format it was written."""
+        as_parquet = cls(spark, folder, "parquet")
+        return as_parquet if as_parquet.audit_log.location.exists() else cls(spark, folder, "csv")
+
     def location(self, table: str) -> Location:
         """Where a table is kept."""
         return self.folder / f"{table}.{self.file_format}"
@@ -63,7 +70,13 @@ class Publication:
         return read_files(self.spark, [location], PUBLISHED_SCHEMAS[name], self.file_format)
 
     def begin(self, job: str, **recovery) -> None:
-        """Withdraw the publication until ``finish``, noting what a rerun needs to know."""
+        """Withdraw the publication until ``finish``, noting what a rerun needs to know.
+
+        A folder keeps its format, or tables in the old one would escape erasure and rotation.
+        """
+        for other in set(get_args(FileFormat)) - {self.file_format}:
+            if (self.folder / f"audit_log.{other}").exists():
+                raise FileExistsError(f"{self.folder} is published as {other}; use a new folder")
         self._write_manifest({UNFINISHED: {"job": job, **recovery}})
 
     def finish(self, manifest: dict) -> None:

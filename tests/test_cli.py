@@ -51,10 +51,10 @@ def test_rotate_and_erase(spark, run, tmp_path, awkward_dir, monkeypatch):
     write_sources(read_sources(spark, awkward_dir), str(sources))
     run("publish", sources, output, "--format", "parquet")
     monkeypatch.setenv(NEXT_SALT_VARIABLE, NEXT_SALT)
-    run("rotate", sources, output, tmp_path / "crosswalk", "--format", "parquet")
+    run("rotate", sources, output, tmp_path / "crosswalk")
     monkeypatch.setenv(SALT_VARIABLE, NEXT_SALT)
     changes = f"{awkward_dir}/member_changes.parquet"
-    run("erase", output, changes, "--format", "parquet", "--token-length", 32)
+    run("erase", output, changes, "--token-length", 32)
 
     deleted = "SELECT member_id FROM latest_changes WHERE change_type = 'delete'"
     kept = query(awkward_dir, f"SELECT member_id FROM named_members EXCEPT {deleted}")

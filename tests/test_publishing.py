@@ -111,6 +111,13 @@ def test_nothing_is_written_if_a_source_is_missing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_folder_keeps_its_format(spark, published, awkward_dir):
+    as_parquet = Publication(spark, published.folder.path, "parquet")
+    with pytest.raises(FileExistsError, match="published as csv"):
+        publish(read_sources(spark, awkward_dir), as_parquet, DEMO_KEY, DEMO_RUN_TIME)
+    assert Publication.open(spark, published.folder.path).read("executive_metrics").count() == 1
+
+
 def test_a_table_that_is_one_plain_file_can_be_read(spark, tmp_path):
     header = ",".join(PUBLISHED_SCHEMAS["executive_metrics"].names)
     (tmp_path / "executive_metrics.csv").write_text(f"{header}\n2026-06,1200,9,-20.5,,1,2,0,3,91\n")
@@ -196,11 +203,13 @@ def test_a_stopped_erasure_is_completed_by_a_rerun(spark, safe_tables, monkeypat
     with pytest.raises(NotPublishedError):
         safe_tables.read("members_safe")
 
+    report = {row[0]: row[1:] for row in maintain.erase_deleted_members(*arguments).collect()}
     assert {row.rows_erased for row in maintain.erase_deleted_members(*arguments).collect()} == {0}
     for name, rows in before.items():
         kept = [repr(row) for row in rows if row["member_token"] != token(HOT_ID)]
         assert sorted(map(repr, records(safe_tables.read(name)))) == sorted(kept)
         assert safe_tables.manifest()["safe_tables"][name] == len(kept) < len(rows)
+        assert report[name] == (len(rows), len(rows) - len(kept), len(kept), 1)
     (event,) = [row for row in safe_tables.audit_log.read().collect() if "erased" in str(row)]
     assert HOT_ID not in str(event) and "tok_" not in str(event)
 

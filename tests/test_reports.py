@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from rxveil.plans.index import reports
 from rxveil.plans.sql import load_statements
 from tests.support import CLUSTER_LIKE, assert_same_table, run_sql, sample_data, session_settings
 
+GUIDE = Path(__file__).parents[1] / "docs" / "reports.md"
 STATEMENTS = load_statements()
 UNSCALABLE = {
     "cross join": "CartesianProduct|BroadcastNestedLoopJoin",
@@ -101,6 +103,12 @@ def test_copes_with_empty_tables(name, on_empty):
     assert on_empty[name].result().table.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+@pytest.mark.parametrize("name", reports())
+def test_has_the_documented_columns(name, on_empty):
+    (listed,) = re.findall(rf"(?s)### `{name}`\n.*?Columns: ([^#]*)", GUIDE.read_text())
+    assert re.findall(r"\w+", listed) == on_empty[name].result().table.column_names
+
+
 def test_the_plan_check_recognises_each_fault(spark):
     rows = spark.range(3)
     faulty = rows.crossJoin(rows.toDF("other")).select(
