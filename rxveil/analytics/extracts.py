@@ -1,6 +1,7 @@
 """The row-level joins behind the metrics, for analysts who want to group them their own way.
 
-As in the metrics, null tokens match each other and rows without a partner are left out.
+Each takes any rows that have a ``member_token``. As in the metrics, null tokens match each
+other and rows without a partner are left out.
 """
 
 from pyspark.sql import DataFrame
@@ -11,19 +12,19 @@ from rxveil.functions.risk import high_risk_flag
 from rxveil.operators.joins import lookup
 
 
-def join_claims_first_plan(claims_safe: DataFrame, enrollment_safe: DataFrame) -> DataFrame:
-    """Each claim with the plan of its member's first enrollment."""
-    return _attach(claims_safe, first_plans(enrollment_safe))
+def with_first_plan(rows: DataFrame, enrollment_safe: DataFrame) -> DataFrame:
+    """Add the plan of the member's first enrollment."""
+    return _attach(rows, first_plans(enrollment_safe))
 
 
-def join_claims_members(claims_safe: DataFrame, members_safe: DataFrame) -> DataFrame:
-    """Each claim with its member's age band."""
-    return _attach(claims_safe, keyed(members_safe).select(MEMBER_KEY, "age_group"))
+def with_age_group(rows: DataFrame, members_safe: DataFrame) -> DataFrame:
+    """Add the member's age band."""
+    return _attach(rows, keyed(members_safe).select(MEMBER_KEY, "age_group"))
 
 
-def join_enrollment_risk(enrollment_safe: DataFrame, members_safe: DataFrame) -> DataFrame:
-    """Each enrollment with its member's risk score and whether that is ``high_risk``."""
-    scored = _attach(enrollment_safe, keyed(members_safe).select(MEMBER_KEY, "risk_score"))
+def with_risk(rows: DataFrame, members_safe: DataFrame) -> DataFrame:
+    """Add the member's risk score and whether that is ``high_risk``."""
+    scored = _attach(rows, keyed(members_safe).select(MEMBER_KEY, "risk_score"))
     return scored.withColumn("high_risk", high_risk_flag("risk_score"))
 
 

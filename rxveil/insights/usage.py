@@ -1,5 +1,6 @@
 """What people ask, how well the router serves them, and who is probing for personal data."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -66,7 +67,9 @@ def single_question_sessions(questions: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
+def merge_sessions(
+    sessions: DataFrame, user: Sequence[str], pause: timedelta = SESSION_PAUSE
+) -> DataFrame:
     """Join each user's sessions that lie no more than ``pause`` apart.
 
     Sessions that start in the same slot of that length always join, so they are summed
@@ -79,14 +82,14 @@ def merge_sessions(sessions: DataFrame, pause: timedelta = SESSION_PAUSE) -> Dat
         F.sum("blocked_count").alias("blocked_count"),
     ]
     seconds = F.expr("cast(first_at - TIMESTAMP_NTZ '0001-01-01' AS bigint)")
-    in_order = Window.partitionBy("user_id").orderBy("first_at")
+    in_order = Window.partitionBy(*user).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        sessions.groupBy("user_id", F.floor(seconds / pause.total_seconds()))
+        sessions.groupBy(*user, F.floor(seconds / pause.total_seconds()))
         .agg(*totals)
         .withColumn("after_pause", F.col("first_at") > reach + F.lit(pause))
         .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("user_id", "session")
+        .groupBy(*user, "session")
         .agg(*totals)
         .drop("session")
     )

@@ -1,5 +1,7 @@
 """Safe claims that grow load by load, with their quarantine and their monthly trend."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,8 +50,10 @@ class ClaimStore:
     def __init__(self, spark: SparkSession, safe_dir: str, quarantine_dir: str):
         safe, restricted = Location(spark, safe_dir), Location(spark, quarantine_dir)
         self.safe = BatchLog(safe / "pharmacy_claims_safe", SAFE_CLAIMS)
-        self.quarantine = UpsertTable(restricted / "claims", QUARANTINED_CLAIMS, lambda rows: rows)
-        self._trend = UpsertTable(safe / "claims_trend", TREND, _merge_trend)
+        self.quarantine = UpsertTable(
+            restricted / "claims", QUARANTINED_CLAIMS, ["row_no"], merge=lambda rows, keys: rows
+        )
+        self._trend = UpsertTable(safe / "claims_trend", TREND, ["claim_month"], _merge_trend)
 
     def load(self, batch: str, claims: DataFrame, tokens: DataFrame) -> None:
         """Validate and pseudonymise a named batch of raw claims against an ``id_map``, once."""
@@ -114,6 +118,6 @@ def _trend_of_load(claims_safe: DataFrame, load_no: int) -> DataFrame:
     )
 
 
-def _merge_trend(rows: DataFrame) -> DataFrame:
-    merged = dedup_keep_last(rows, ["claim_month"], ["load_no"], ["total_pbm_spend", "claim_count"])
+def _merge_trend(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    merged = dedup_keep_last(rows, keys, ["load_no"], ["total_pbm_spend", "claim_count"])
     return merged.withColumn("total_pbm_spend", F.col("total_pbm_spend").cast(MONEY_TOTAL))

@@ -1,6 +1,7 @@
 """Tables with one current row per member or claim, kept up to date from late, repeated feeds."""
 
 from collections.abc import Iterable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ STORED_MEMBERS = extended(
 STORED_CLAIMS = extended(
     SAFE_SCHEMAS["pharmacy_claims_safe"], received_at=TIMESTAMP, row_no=LONG, message_count=LONG
 )
+ARRIVAL = ("received_at", "row_no")
 
 
 class CurrentMembers:
@@ -47,7 +49,8 @@ class CurrentMembers:
         self.table = UpsertTable(
             Location(spark, folder) / "current_members",
             STORED_MEMBERS,
-            lambda rows: dedup_keep_last(rows, ["digest"], ["changed_at", "change_id"]),
+            keys=["digest"],
+            merge=partial(dedup_keep_last, order=["changed_at", "change_id"]),
         )
 
     def load(self, members: DataFrame) -> None:
@@ -86,9 +89,8 @@ class CurrentClaims:
         self.table = UpsertTable(
             Location(spark, folder) / "current_claims",
             STORED_CLAIMS,
-            lambda rows: dedup_keep_last(
-                rows, ["claim_id"], ["received_at", "row_no"], summed=["message_count"]
-            ),
+            keys=["claim_id"],
+            merge=partial(dedup_keep_last, order=ARRIVAL, summed=["message_count"]),
         )
 
     def upsert(self, batch: str, claims: DataFrame, tokens: DataFrame) -> None:

@@ -9,7 +9,7 @@ from rxveil.analytics import extracts
 from rxveil.functions.masking import TokenKey
 from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY
-from rxveil.privacy.safe_layer import id_map, pharmacy_claims_safe, safe_table
+from rxveil.privacy.safe_layer import SAFE_CLAIM_COLUMNS, id_map, pharmacy_claims_safe, safe_table
 from rxveil.quality import drilldown
 from rxveil.quality.checks import SOURCE_RULES
 from rxveil.schemas import source_file
@@ -58,21 +58,21 @@ def join_claims_first_plan(
     """The safe claims behind the plan spend report, each with its plan."""
     sources = read_sources(spark, data_dir)
     enrollment = safe_table("enrollment_safe", sources, key)
-    return extracts.join_claims_first_plan(_numbered_claims(sources, key), enrollment)
+    return _claims_with(sources, extracts.with_first_plan(id_map(sources.members, key), enrollment))
 
 
 def join_claims_members(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
     """The safe claims behind the age band report, each with its age band."""
     sources = read_sources(spark, data_dir)
     members = safe_table("members_safe", sources, key)
-    return extracts.join_claims_members(_numbered_claims(sources, key), members)
+    return _claims_with(sources, extracts.with_age_group(id_map(sources.members, key), members))
 
 
 def join_enrollment_risk(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
     """The safe enrollments behind the risk report, each with its member's score."""
     sources = read_sources(spark, data_dir)
     members = safe_table("members_safe", sources, key)
-    return extracts.join_enrollment_risk(safe_table("enrollment_safe", sources, key), members)
+    return extracts.with_risk(safe_table("enrollment_safe", sources, key), members)
 
 
 def _per_source(
@@ -86,6 +86,8 @@ def _per_source(
     )
 
 
-def _numbered_claims(sources: RawSources, key: TokenKey) -> DataFrame:
-    tokens = id_map(sources.members, key)
-    return pharmacy_claims_safe(sources.pharmacy_claims, tokens, keep=("row_no",))
+def _claims_with(sources: RawSources, tokens: DataFrame) -> DataFrame:
+    """The safe claims with the columns that were added to an id map, in one large join."""
+    added = tuple(tokens.drop("member_id", "member_token").columns)
+    claims = pharmacy_claims_safe(sources.pharmacy_claims, tokens, keep=added)
+    return claims.select(*SAFE_CLAIM_COLUMNS, *added)

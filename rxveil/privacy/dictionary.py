@@ -14,6 +14,7 @@ from rxveil.sources.tables import literal_table
 
 # A marker left by an earlier redaction is one word, so that no part of it can match.
 WORD = r"\[[A-Z]++\]|[\p{L}\p{M}\p{N}]++"
+CAPITALISED_WORD = r"(?<![\p{L}\p{M}])[\p{Lu}\p{Lo}][\p{L}\p{M}]*+"
 # Where roles compete for a word, the one that sorts first wins.
 DIAGNOSIS, NAME, UNFAMILIAR = "D", "N", "u"
 
@@ -59,17 +60,17 @@ def build_dictionary(texts: DataFrame, members: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.min("role").alias("role"))
 
 
-def _term_words(field: ColumnOrName, if_unmarked: int = 0) -> Column:
-    """The words of a field before any remark; ``if_unmarked`` words if its start is unclear."""
-    words = lower_words(F.regexp_replace(field, REMARK, ""), WORD)
-    return F.when(F.size(words) <= MAX_TERM_WORDS, words).otherwise(F.slice(words, 1, if_unmarked))
+def _name_words(entry: str) -> Column:
+    """The words of a name, given name first; of an entry with a remark, the capitalised ones."""
+    given_name_first = F.regexp_replace(entry, r"\A([^,;]++),([^,;]++)\z", "$2 $1")
+    words = lower_words(given_name_first, WORD)
+    has_remark = F.col(entry).rlike(REMARK) | (F.size(words) > MAX_TERM_WORDS)
+    return F.when(has_remark, lower_words(entry, CAPITALISED_WORD)).otherwise(words)
 
 
 def _name_terms(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The name parts and unfamiliar words of the texts, and full names with an ordinary part."""
-    given_name_first = F.regexp_replace("member_name", r"\A([^,;]++),([^,;]++)\z", "$2 $1")
-    name_words = _term_words(given_name_first, if_unmarked=2)
-    names = stage(members.select(name_words.alias("words")), "names")
+    names = stage(members.select(_name_words("member_name").alias("words")), "names")
     first, last = F.try_element_at("words", F.lit(1)), F.try_element_at("words", F.lit(-1))
 
     in_texts = _word_counts(texts, "words", "uses")
@@ -83,7 +84,8 @@ def _name_terms(texts: DataFrame, members: DataFrame) -> DataFrame:
     role = F.when((bearers > 0) & (F.length("term") > 1), NAME).otherwise(UNFAMILIAR)
     parts = vocabulary.where(~F.col("ordinary") & F.col("term").rlike(r"\A[\p{L}\p{M}]+\z"))
 
-    by_part = names.where(F.size("words") > 1).withColumn("term", F.explode("words"))
+    of_several_words = names.where(F.size("words").between(2, MAX_TERM_WORDS))
+    by_part = of_several_words.withColumn("term", F.explode("words"))
     plain_names = lookup(by_part, vocabulary.where("ordinary"), "term", "left_semi", spread="words")
     spellings = F.array(F.array_join("words", " "), F.concat_ws(" ", first, last))
     full_names = plain_names.select(F.explode(spellings), F.lit(NAME))
@@ -98,7 +100,9 @@ def _word_counts(table: DataFrame, words: ColumnOrName, name: str) -> DataFrame:
 def _diagnosis_terms(members: DataFrame) -> DataFrame:
     """Each diagnosis as written, with one letter dropped, and with two neighbours swapped."""
     recorded = members.select("chronic_condition").distinct()
-    recorded = recorded.select(F.array_join(_term_words("chronic_condition"), " ").alias("term"))
+    words = lower_words(F.regexp_replace("chronic_condition", REMARK, ""), WORD)
+    recorded = recorded.where(F.size(words) <= MAX_TERM_WORDS)
+    recorded = recorded.select(F.array_join(words, " ").alias("term"))
     common = literal_table(members.sparkSession, zip(COMMON_DIAGNOSES), recorded.schema)
     term, place = F.col("term"), F.col("place")
     head, letter = F.left(term, place - 1), F.substring(term, place, 1)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from rxveil.operators.joins import fits_broadcast
 from rxveil.sources.formats import SUCCESS_MARKER, FileFormat, read_files, write_files
 from rxveil.sources.location import Location
 from rxveil.sources.tables import literal_table
@@ -74,22 +75,26 @@ class Version(NamedTuple):
 class UpsertTable:
     """A table whose rows are inserted and updated batch by batch.
 
-    ``merge`` reduces any rows of the table's schema to the current row per key, and must
-    give the same result however the rows are grouped into batches. An upsert then only has
-    to write its own keys, at a cost that does not grow with the table; reading merges them
-    in. Every ``rewrite_every``-th batch writes the whole table, which keeps reads short.
-    The part files of versions before that are no longer read and can be expired; their
-    success markers must stay, as the record of which batches were applied.
+    ``merge`` reduces any rows of the table's schema to the current ones for each of the
+    ``keys``, and must give the same result however the rows are grouped into batches. An
+    upsert then only has to write its own keys, at a cost that does not grow with the table;
+    reading merges them in.
+
+    Every ``rewrite_every``-th batch writes the whole table, which keeps reads short. The
+    part files of versions before that are no longer read and can be expired; their success
+    markers must stay, as the record of which batches were applied.
     """
 
     def __init__(
         self,
         location: Location,
         schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        merge: Callable[[DataFrame, Sequence[str]], DataFrame],
         rewrite_every: int = 32,
     ):
         self.log = BatchLog(location, schema)
+        self.keys = list(keys)
         self.merge = merge
         self.rewrite_every = rewrite_every
 
@@ -107,19 +112,31 @@ class UpsertTable:
         rewrite = len(live) >= self.rewrite_every
         if rewrite:
             rows = rows.unionByName(self.log.read(live))
-        self._commit(batch, self.merge(rows), is_whole=rewrite or not live)
+        self._commit(batch, self.merge(rows, self.keys), is_whole=rewrite or not live)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content, unless that batch was already applied."""
         self._commit(batch, rows, is_whole=True)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key is in ``keys``."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose key is in ``only``."""
+
+        def stored(versions: list[str]) -> DataFrame:
+            rows = self.log.read(versions)
+            return rows if only is None else self._filter(rows, only, "left_semi")
+
         live = self._live_versions()
-        rows = self.log.read(live)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        return self.merge(rows) if len(live) > 1 else rows
+        if len(live) <= 1:
+            return stored(live)
+        base, changes = stored(live[:1]), stored(live[1:])
+        if fits_broadcast(base) or not fits_broadcast(changes.select(*self.keys)):
+            return self.merge(stored(live), self.keys)
+        # A large table with few changes: the rows that they do not touch are not shuffled.
+        touched = self._filter(base, changes, "left_semi").unionByName(changes)
+        return self._filter(base, changes, "left_anti").unionByName(self.merge(touched, self.keys))
+
+    def _filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return rows.join(others.select(*self.keys).distinct(), self.keys, how).select(*rows.columns)
 
     def _commit(self, batch: str, rows: DataFrame, is_whole: bool) -> None:
         versions = self._versions()

@@ -57,7 +57,8 @@ class PlanSpendStream:
         self.totals = UpsertTable(
             Location(spark, folder) / "plan_spend_by_month",
             PLAN_TOTALS,
-            lambda rows: sum_by(rows, PLAN_MONTH),
+            keys=PLAN_MONTH,
+            merge=sum_by,
             rewrite_every=1,
         )
 
@@ -109,14 +110,15 @@ class DailyQualityStream:
     """Keeps the quality counts and the grade of the claims received on each day."""
 
     def __init__(self, spark: SparkSession, folder: str, review_at: int = REVIEW_AT):
-        def regrade(rows: DataFrame) -> DataFrame:
-            return grade(sum_by(rows.drop("issue_count", "status"), ["received_date"]), review_at)
+        def regrade(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return grade(sum_by(rows.drop("issue_count", "status"), keys), review_at)
 
         self.folder = folder
         self.grades = UpsertTable(
             Location(spark, folder) / "daily_claim_quality",
             DAILY_GRADES,
-            regrade,
+            keys=["received_date"],
+            merge=regrade,
             rewrite_every=1,
         )
 

@@ -1,5 +1,7 @@
 """Jobs on the question stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,9 +50,9 @@ class ProbingStream:
         root = Location(spark, folder)
         self.folder = folder
         self.probing_from = probing_from
-        self.sessions = UpsertTable(root / "sessions", SESSIONS, merge_sessions)
+        self.sessions = UpsertTable(root / "sessions", SESSIONS, ["user_id"], merge_sessions)
         self._flagged = UpsertTable(
-            root / "flagged_sessions", extended(SESSIONS, batch=TEXT), _latest_per_user
+            root / "flagged_sessions", extended(SESSIONS, batch=TEXT), ["user_id"], _latest_batch
         )
 
     def start(self, questions: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -63,12 +65,12 @@ class ProbingStream:
 
     def _add(self, batch: str, sessions: DataFrame) -> None:
         self.sessions.upsert(batch, sessions)
-        restated = self.sessions.read(keys=sessions.select("user_id").distinct())
+        restated = self.sessions.read(only=sessions)
         flagged = restated.where(F.col("blocked_count") >= self.probing_from)
         self._flagged.upsert(batch, flagged.withColumn("batch", F.lit(batch)))
 
 
-def _latest_per_user(flagged: DataFrame) -> DataFrame:
+def _latest_batch(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sessions only grow, so a user's latest restatement covers all earlier flags."""
-    latest = F.max("batch").over(Window.partitionBy("user_id"))
+    latest = F.max("batch").over(Window.partitionBy(*keys))
     return flagged.withColumn("latest", latest).where("batch = latest").drop("latest")

@@ -91,6 +91,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert (list(ours - theirs)[:5], list(theirs - ours)[:5]) == ([], [])
 
 
+def physical_plan(table: DataFrame) -> str:
+    """The operators that Spark has chosen for a table."""
+    return table._jdf.queryExecution().sparkPlan().toString()
+
+
 def evaluate(spark: SparkSession, function, values: list, kind: pa.DataType = pa.string()) -> list:
     """Apply a column function to each value."""
     table = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))

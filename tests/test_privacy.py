@@ -28,7 +28,7 @@ PEOPLE = [
     ("Orlvex Kelfynov", "High Blood Pressure; see letter"),
     ("Cyrquenby, Jorulmie", "Type 2 Diabetes"),
     ("Will Plan", "None"),
-    ("Ésktava Wyncyr c/o the front desk", "none"),
+    ("Ésktava Wyncyr c/o the front desk, ask for Tavquen", "none"),
     ("𠮷羽 Oda", ""),
 ]
 DEIDENTIFIED = {
@@ -41,6 +41,7 @@ DEIDENTIFIED = {
     "type 2 diabetes or diabtes or Ashtma": "[DIAGNOSIS] or [DIAGNOSIS] or [DIAGNOSIS]",
     "High risk by plan type": "High risk by plan type",
     "none at the front desk": "none at the front desk",
+    "Does Tavquen have it?": "Does [NAME] have it?",
     "the " * 3000 + "Kelfynov": "the " * 3000 + "[NAME]",
     " \n?": " \n?",
     "": "",

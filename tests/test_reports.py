@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from rxveil.operators import joins
 from rxveil.plans.index import reports
 from rxveil.plans.sql import load_statements
-from tests.support import CLUSTER_LIKE, assert_same_table, run_sql, sample_data, session_settings
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_same_table,
+    physical_plan,
+    run_sql,
+    sample_data,
+    session_settings,
+)
 
 GUIDE = Path(__file__).parents[1] / "docs" / "reports.md"
 STATEMENTS = load_statements()
@@ -53,8 +60,7 @@ def run_selected(request, spark, data_dir):
 
     def run(name):
         result = reports()[name](spark, data_dir)
-        plan = result._jdf.queryExecution().sparkPlan().toString()
-        return Outcome(result.toArrow(), plan)
+        return Outcome(result.toArrow(), physical_plan(result))
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
@@ -114,5 +120,5 @@ def test_the_plan_check_recognises_each_fault(spark):
     faulty = rows.crossJoin(rows.toDF("other")).select(
         F.rank().over(Window.orderBy("id")), F.udf(str, useArrow=False)("other")
     )
-    plan = faulty._jdf.queryExecution().sparkPlan().toString()
+    plan = physical_plan(faulty)
     assert all(re.search(pattern, plan) for pattern in UNSCALABLE.values())

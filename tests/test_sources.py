@@ -1,6 +1,7 @@
 """Reading and writing: CSV sources, typed tables, batch tables and the shared folder."""
 
 import csv
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -25,7 +26,7 @@ from rxveil.sources.raw_csv import (
 )
 from rxveil.sources.scratch import recovery_folder, shared_folder
 from rxveil.sources.tables import literal_table, read_sources
-from tests.support import Stop, bag, session_settings
+from tests.support import Stop, bag, physical_plan, session_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -166,12 +167,23 @@ def test_a_batch_name_cannot_leave_its_table(spark, tmp_path, name):
 @pytest.mark.parametrize("rewrite_every", [1, 3, 32])
 def test_an_upsert_table_applies_each_batch_once(spark, tmp_path, rewrite_every):
     location = Location(spark, tmp_path)
-    table = UpsertTable(location, TALLY, lambda rows: sum_by(rows, ["key"]), rewrite_every)
+    table = UpsertTable(location, TALLY, ["key"], sum_by, rewrite_every)
     for batch in ["z", "y.1", "z", "x", "w", "y.1", "v"]:
         table.upsert(batch, literal_table(spark, [("all", 1), ("all", 1), (batch, 5)], TALLY))
     assert table.batches() == ["z", "y.1", "x", "w", "v"]
     assert dict(table.read().collect()) == {"all": 10} | dict.fromkeys(table.batches(), 5)
-    assert table.read(keys=literal_table(spark, [("x",)], struct(key=TEXT))).collect() == [("x", 5)]
+    assert table.read(only=literal_table(spark, [("x",)], struct(key=TEXT))).collect() == [("x", 5)]
+
+
+def test_few_changes_to_a_large_table_do_not_shuffle_it(spark, tmp_path):
+    table = UpsertTable(Location(spark, tmp_path), TALLY, ["key"], sum_by)
+    table.upsert("base", spark.range(50_000).selectExpr("string(id) AS key", "id AS total"))
+    table.upsert("few", literal_table(spark, [("7", 100), ("new", 1)], TALLY))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        current = table.read()
+        assert re.search("BroadcastHashJoin .* LeftAnti", physical_plan(current))
+        expected = {str(number): number for number in range(50_000)} | {"7": 107, "new": 1}
+        assert sorted(current.collect()) == sorted(expected.items())
 
 
 def test_a_cluster_must_name_its_shared_folder():
