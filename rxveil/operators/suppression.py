@@ -1,7 +1,7 @@
 """Complementary suppression in two-way tables whose totals are published too.
 
 Hiding a small cell is not enough, since it equals a total less the cell's neighbours. Here
-each small cell is made a corner of a rectangle of hidden cells. An amount can be moved
+each small inner cell is made a corner of a rectangle of hidden cells. An amount can be moved
 around such a rectangle without changing anything that is shown, so no combination of
 published figures fixes the cell. This is the hypercube method of statistical offices. It
 needs no iteration, because the cells that it hides are protected by the same rectangle.
@@ -14,7 +14,6 @@ it is never used as a corner.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxveil.operators.relational import union_all
 from rxveil.sources.scratch import stage
 
 CELL = ["table_name", "row", "column"]
@@ -30,15 +29,14 @@ def protect_small_cells(cells: DataFrame, k: int) -> DataFrame:
     enough that, for all that is published, it might have ``k``.
     """
     cells = stage(cells.withColumn("small", F.col("member_count") < k), "cells")
-    small = cells.where(F.col("small") & ~_is_grand_total())
-    rectangles = _cheapest_rectangles(cells, small, k)
-    chosen = stage(small.select(*CELL).join(rectangles, CELL, "left"), "rectangles")
+    exposed = cells.where(F.col("small") & _is_inner())
+    rectangles = _cheapest_rectangles(cells, exposed, k)
+    chosen = stage(exposed.select(*CELL).join(rectangles, CELL, "left"), "rectangles")
     corners = [("row", "other_column"), ("other_row", "column"), ("other_row", "other_column")]
     hidden = _cells_at(chosen.where(F.isnotnull("other_row")), corners).unionByName(
         _through_donor(cells, chosen.where(F.isnull("other_row")).select(*CELL))
     )
-    complementary = F.col("hidden") & ~_is_grand_total()
-    status = F.when(F.col("small"), "small").when(complementary, "complementary")
+    status = F.when(F.col("small"), "small").when(F.col("hidden"), "complementary")
     return (
         cells.join(hidden.distinct().withColumn("hidden", F.lit(True)), CELL, "left")
         .withColumn("status", status.otherwise("published"))
@@ -46,22 +44,21 @@ def protect_small_cells(cells: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _cheapest_rectangles(cells: DataFrame, small: DataFrame, k: int) -> DataFrame:
-    """For each small cell, the far corner of the rectangle that hides the fewest members.
+def _cheapest_rectangles(cells: DataFrame, exposed: DataFrame, k: int) -> DataFrame:
+    """For each exposed cell, the far corner of the rectangle that hides the fewest members.
 
     Column totals are few and much read, so a rectangle that would give one up is left out:
     a donor costs one of them for the whole table.
     """
     far_corner = ["table_name", "other_row", "other_column"]
     candidates = (
-        small.join(_neighbours(cells, "row", "column"), ["table_name", "row"])
+        exposed.join(_neighbours(cells, "row", "column"), ["table_name", "row"])
         .join(_neighbours(cells, "column", "row"), ["table_name", "column"])
         .where("other_row != row AND other_column != column")
         .join(cells.select(*CELL, "member_count").toDF(*far_corner, "opposite"), far_corner)
     )
-    # When the small cell rises, a total above it or a cell under it rises too. A sibling falls.
-    row_falls = ~_is_total("row") & ~_is_total("other_row")
-    column_falls = ~_is_total("column") & ~_is_total("other_column")
+    # When the cell rises, a total above it rises too, and a sibling falls.
+    row_falls, column_falls = ~_is_total("other_row"), ~_is_total("other_column")
     falls = {"in_row": column_falls, "in_column": row_falls, "opposite": row_falls != column_falls}
     has_room = [~fall | (F.col(size) + F.col("member_count") > k) for size, fall in falls.items()]
     cost = sum(F.when(F.col(size) >= k, F.col(size)).otherwise(0) for size in falls)
@@ -74,42 +71,44 @@ def _cheapest_rectangles(cells: DataFrame, small: DataFrame, k: int) -> DataFram
 
 
 def _neighbours(cells: DataFrame, line: str, across: str) -> DataFrame:
-    """A line's total, its largest small cells and its smallest other ones."""
-    size = F.col("member_count")
-    cheapest_first = Window.partitionBy("table_name", line, "small", _is_total(across)).orderBy(
+    """A line's total, its largest small cells and its smallest other ones.
+
+    A line whose total is small offers only that total, so that the total is protected too.
+    """
+    size, totals = F.col("member_count"), cells.where(_is_total(across))
+    cheapest_first = Window.partitionBy("table_name", line, "small").orderBy(
         F.when(F.col("small"), -size).otherwise(size), across
     )
     return (
-        cells.withColumn("rank", F.row_number().over(cheapest_first))
+        cells.where(_is_inner())
+        .withColumn("rank", F.row_number().over(cheapest_first))
         .where(F.col("rank") <= NEIGHBOURS_TRIED)
+        .join(totals.where(~F.col("small")), ["table_name", line], "left_semi")
+        .unionByName(totals, allowMissingColumns=True)
         .select("table_name", line, across, size)
         .toDF("table_name", line, f"other_{across}", f"in_{line}")
     )
 
 
 def _through_donor(cells: DataFrame, stranded: DataFrame) -> DataFrame:
-    """What to hide for small cells that have no rectangle.
+    """What to hide for exposed cells that have no rectangle.
 
     An amount can always move to an inner cell from any large one, if both have their two
-    totals hidden. A table without a large inner cell is hidden whole.
+    totals hidden. A table without a large inner cell shows nothing but its grand total.
     """
-    inner = cells.where(~_is_total("row") & ~_is_total("column"))
     tables = stranded.select("table_name").distinct()
-
-    def smallest(candidates: DataFrame, *per: str) -> DataFrame:
-        least = F.min(F.struct("member_count", "row", "column")).alias("least")
-        return candidates.groupBy(*per).agg(least).select("table_name", "least.row", "least.column")
-
-    def one_under_each(line: str, across: str) -> DataFrame:
-        totals = stranded.where(_is_total(across))
-        return smallest(inner.join(totals, ["table_name", line], "left_semi"), "table_name", line)
-
-    donors = smallest(inner.where(~F.col("small")).join(tables, "table_name"), "table_name")
-    receivers = [stranded, one_under_each("row", "column"), one_under_each("column", "row")]
-    ends = union_all([*receivers, donors]).withColumn("total", F.slice("row", 1, 0))
-    hopeless = cells.join(tables.join(donors, "table_name", "left_anti"), "table_name")
+    donors = (
+        cells.where(_is_inner() & ~F.col("small"))
+        .groupBy("table_name")
+        .agg(F.min(F.struct("member_count", "row", "column")).alias("least"))
+        .join(tables, "table_name")
+        .select("table_name", "least.row", "least.column")
+    )
+    ends = stranded.unionByName(donors).withColumn("total", F.slice("row", 1, 0))
     with_totals = _cells_at(ends, [("row", "column"), ("row", "total"), ("total", "column")])
-    return with_totals.unionByName(hopeless.select(*CELL))
+    hopeless = cells.join(tables.join(donors, "table_name", "left_anti"), "table_name")
+    is_grand_total = _is_total("row") & _is_total("column")
+    return with_totals.unionByName(hopeless.where(~is_grand_total).select(*CELL))
 
 
 def _cells_at(table: DataFrame, places: list[tuple[str, str]]) -> DataFrame:
@@ -121,5 +120,5 @@ def _is_total(labels: str) -> Column:
     return F.size(labels) == 0
 
 
-def _is_grand_total() -> Column:
-    return _is_total("row") & _is_total("column")
+def _is_inner() -> Column:
+    return ~_is_total("row") & ~_is_total("column")
