@@ -133,8 +133,9 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
     match args.job:
         case "safe-claims":
-            job = claims.SafeClaimsStream(spark, args.folder, _needed(args, "quarantine_dir"))
-            inputs = [fixed("members"), _key(SALT_VARIABLE, args.token_length)]
+            key = _key(SALT_VARIABLE, args.token_length)
+            job = claims.SafeClaimsStream(spark, args.folder, _needed(args, "quarantine_dir"), key)
+            inputs = [fixed("members")]
         case "plan-spend":
             job = claims.PlanSpendStream(spark, args.folder)
             inputs = [fixed("members"), fixed("enrollment"), _key(SALT_VARIABLE, args.token_length)]

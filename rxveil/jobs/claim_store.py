@@ -11,7 +11,13 @@ from rxveil.functions.amounts import money_total
 from rxveil.functions.masking import TokenKey
 from rxveil.operators.joins import lookup
 from rxveil.operators.relational import dedup_keep_last
-from rxveil.privacy.safe_layer import id_map, pharmacy_claims_safe
+from rxveil.privacy.safe_layer import (
+    as_safe_claims,
+    member_ids,
+    priced_claims,
+    valid_claims,
+    with_token,
+)
 from rxveil.quality.rejects import rejected_claims
 from rxveil.schemas import (
     INPUT_SCHEMAS,
@@ -23,9 +29,9 @@ from rxveil.schemas import (
     extended,
     struct,
 )
-from rxveil.session import run_concurrently
 from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.location import Location
+from rxveil.sources.scratch import stage
 
 SAFE_CLAIMS = StructType([*struct(row_no=LONG), *SAFE_SCHEMAS["pharmacy_claims_safe"]])
 QUARANTINED_CLAIMS = extended(INPUT_SCHEMAS["pharmacy_claims"], reasons=TEXT_LIST)
@@ -47,34 +53,37 @@ class ClaimStore:
     The quarantine has raw member ids, which is why it gets a folder of its own.
     """
 
-    def __init__(self, spark: SparkSession, safe_dir: str, quarantine_dir: str):
+    def __init__(self, spark: SparkSession, safe_dir: str, quarantine_dir: str, key: TokenKey):
         safe, restricted = Location(spark, safe_dir), Location(spark, quarantine_dir)
+        self.key = key
         self.safe = BatchLog(safe / "pharmacy_claims_safe", SAFE_CLAIMS)
         self.quarantine = UpsertTable(
             restricted / "claims", QUARANTINED_CLAIMS, ["row_no"], merge=lambda rows, keys: rows
         )
         self._trend = UpsertTable(safe / "claims_trend", TREND, ["claim_month"], _merge_trend)
 
-    def load(self, batch: str, claims: DataFrame, tokens: DataFrame) -> None:
-        """Validate and pseudonymise a named batch of raw claims against an ``id_map``, once."""
-        run_concurrently(
-            claims.sparkSession,
-            lambda: self._append_safe(batch, claims, tokens),
-            lambda: self.quarantine.upsert(batch, rejected_claims(claims, tokens)),
-        )
+    def load(self, batch: str, claims: DataFrame, known: DataFrame) -> None:
+        """Validate a named batch of raw claims against the ``known`` member ids, once.
+
+        The rejects are stored first, and all other rows are safe. That one decision stands
+        even if the members have changed by the time a stopped load is run again.
+        """
+        self.quarantine.upsert(batch, rejected_claims(claims, known))
+        accepted = claims.join(self.quarantine.written_by(batch), "row_no", "left_anti")
+        self._append_safe(batch, priced_claims(accepted))
 
-    def retry_quarantine(self, members: DataFrame, changes: DataFrame, key: TokenKey) -> DataFrame:
+    def retry_quarantine(self, members: DataFrame, changes: DataFrame) -> DataFrame:
         """Release the claims whose member has since arrived, and return them as safe rows."""
-        applied = self.quarantine.batches()
         arrived = ids_last_changed_by(changes, UPSERT)
-        tokens = id_map(members.select("member_id").unionByName(arrived), key)
+        known = stage(member_ids(members.select("member_id").unionByName(arrived)), "members")
+        applied = self.quarantine.batches()
         releases = [batch for batch in self.safe.batches() if batch.startswith(RELEASE)]
         for stopped in (batch for batch in releases if batch not in applied):
-            self._drop_released(stopped, tokens)
+            self._drop_released(stopped, known)
 
         batch = f"{RELEASE}{len(releases) + 1:09d}"
-        self._append_safe(batch, self.quarantine.read(), tokens)
-        self._drop_released(batch, tokens)
+        self._append_safe(batch, valid_claims(self.quarantine.read(), known))
+        self._drop_released(batch, known)
         return self.safe.read([batch])
 
     def refresh_trend(self) -> None:
@@ -95,16 +104,16 @@ class ClaimStore:
         )
         return self._trend.read().withColumns({**added, "change": change}).drop("load_no")
 
-    def _append_safe(self, batch: str, claims: DataFrame, tokens: DataFrame) -> None:
-        self.safe.append(batch, pharmacy_claims_safe(claims, tokens, keep=("row_no",)))
+    def _append_safe(self, batch: str, valid: DataFrame) -> None:
+        self.safe.append(batch, as_safe_claims(with_token(valid, self.key), keep=("row_no",)))
 
-    def _drop_released(self, batch: str, tokens: DataFrame) -> None:
+    def _drop_released(self, batch: str, known: DataFrame) -> None:
         """Take a release out of the quarantine, and clear the reason that no longer holds."""
         remaining = self.quarantine.read().join(self.safe.read([batch]), "row_no", "left_anti")
-        known = lookup(remaining, tokens.withColumn("known", F.lit(True)), "member_id", "left")
+        marked = lookup(remaining, known.withColumn("known", F.lit(True)), "member_id", "left")
         cleared = F.when(F.col("known"), F.array_remove("reasons", "unmatched_member_id"))
         reasons = cleared.otherwise(F.col("reasons"))
-        self.quarantine.replace(batch, known.withColumn("reasons", reasons))
+        self.quarantine.replace(batch, marked.withColumn("reasons", reasons))
 
 
 def _trend_of_load(claims_safe: DataFrame, load_no: int) -> DataFrame:

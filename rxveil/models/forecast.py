@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import money_total, or_zero, ratio
@@ -15,6 +15,9 @@ HISTORY_MONTHS = 18
 MIN_TREND_MONTHS = 6
 # How far a class's true monthly growth is expected to lie from that of all classes.
 GROWTH_SPREAD = 0.005
+# No month counts for more than this many times the class's upper quartile, so that one
+# mistyped amount or a flood of resent rows does not carry over into the forecast.
+SPIKE_FACTOR = 2
 
 
 def forecast_class_spend(
@@ -35,7 +38,7 @@ def forecast_class_spend(
         .agg(F.sum("paid_amount").alias("spend"))
         .withColumn("per_day", F.col("spend").cast("double") / _days_in(origin + offset))
     )
-    lines = checkpoint(_fit_lines(monthly, months))
+    lines = checkpoint(_fit_lines(_without_spikes(monthly), months))
 
     credibility, own = F.col("credibility"), F.col("growth")
     # Summing decimals keeps the result independent of the order of the classes.
@@ -52,9 +55,19 @@ def forecast_class_spend(
     )
 
 
+def _in_history() -> Column:
+    return F.col("offset").between(-HISTORY_MONTHS, -1)
+
+
+def _without_spikes(monthly: DataFrame) -> DataFrame:
+    usual = F.percentile(F.when(_in_history(), F.abs("per_day")), 0.75)
+    limit = SPIKE_FACTOR * usual.over(Window.partitionBy("drug_class"))
+    return monthly.withColumn("per_day", F.greatest(F.least("per_day", limit), -limit))
+
+
 def _fit_lines(monthly: DataFrame, months: int) -> DataFrame:
     """One line per class, from its first month in the history on. Empty months count as 0."""
-    x = F.when(F.col("offset").between(-HISTORY_MONTHS, -1), F.col("offset"))
+    x = F.when(_in_history(), F.col("offset"))
     y = F.when(x.isNotNull(), F.col("per_day"))
     actuals = [money_total(F.when(F.col("offset") == at, F.col("spend"))) for at in range(months)]
     n, level, centre, slope = map(F.col, ("n", "level", "centre", "slope"))

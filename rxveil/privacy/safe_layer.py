@@ -147,6 +147,11 @@ def enrollment_safe(enrollment: DataFrame, tokens: DataFrame) -> DataFrame:
 def pharmacy_claims_safe(
     claims: DataFrame, tokens: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Valid claims of known members, by month and without the pharmacy, after ``keep``."""
+    """The valid claims of known members, in the form of ``as_safe_claims``."""
+    return as_safe_claims(valid_claims(claims, tokens), keep)
+
+
+def as_safe_claims(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed claims that have a token, by month and without id or pharmacy, after ``keep``."""
     coarse = {"drug_class_category": F.col("drug_class"), "claim_month": month_bucket("claim_date")}
-    return project_allowed(valid_claims(claims, tokens), keep + SAFE_CLAIM_COLUMNS, coarse)
+    return project_allowed(valid, keep + SAFE_CLAIM_COLUMNS, coarse)

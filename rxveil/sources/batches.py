@@ -135,6 +135,12 @@ class UpsertTable:
         touched = self._filter(base, changes, "left_semi").unionByName(changes)
         return self._filter(base, changes, "left_anti").unionByName(self.merge(touched, self.keys))
 
+    def written_by(self, batch: str) -> DataFrame:
+        """The rows that were stored for a batch: its own, or the whole table at that time."""
+        return self.log.read(
+            [str(version) for version in self._versions() if version.batch == batch]
+        )
+
     def _filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return rows.join(others.select(*self.keys).distinct(), self.keys, how).select(*rows.columns)
 

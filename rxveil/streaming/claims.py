@@ -37,16 +37,16 @@ DAILY_GRADES = struct(
 class SafeClaimsStream:
     """Appends good claims to the safe table of a ``ClaimStore`` and the rest to its quarantine."""
 
-    def __init__(self, spark: SparkSession, safe_dir: str, quarantine_dir: str):
+    def __init__(self, spark: SparkSession, safe_dir: str, quarantine_dir: str, key: TokenKey):
         self.folder = safe_dir
-        self.store = ClaimStore(spark, safe_dir, quarantine_dir)
+        self.store = ClaimStore(spark, safe_dir, quarantine_dir, key)
 
     def start(
-        self, claims: DataFrame, members: DataFrame, key: TokenKey, every: str | None = None
+        self, claims: DataFrame, members: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume, with the members as they are now."""
-        tokens = stage(id_map(members, key), "tokens")
-        return start(claims, self.folder, partial(self.store.load, tokens=tokens), every)
+        known = stage(member_ids(members), "members")
+        return start(claims, self.folder, partial(self.store.load, known=known), every)
 
 
 class PlanSpendStream:

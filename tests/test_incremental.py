@@ -11,7 +11,7 @@ from rxveil.jobs.ingest import ClaimDeliveries
 from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY
 from rxveil.plans.sql import load_statements
-from rxveil.privacy.safe_layer import id_map
+from rxveil.privacy.safe_layer import id_map, member_ids
 from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.tables import read_table
 from tests.support import Stop, assert_same_table, bag, fail_once, query, run_sql
@@ -29,7 +29,7 @@ def expected(awkward_dir):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return ClaimStore(spark, tmp_path / "safe", tmp_path / "quarantine")
+    return ClaimStore(spark, tmp_path / "safe", tmp_path / "quarantine", DEMO_KEY)
 
 
 def backwards_and_again(feed, sequence):
@@ -66,15 +66,15 @@ def test_a_backfill_of_a_grown_feed_takes_no_row_twice(table):
 def test_an_increment_is_added_once_and_leaves_earlier_files_alone(
     store, table, expected, monkeypatch
 ):
-    claims, tokens = table("pharmacy_claims"), id_map(table("members"), DEMO_KEY)
-    store.load("first", claims.where("received_at < TIMESTAMP_NTZ '2025-12-01'"), tokens)
+    claims, known = table("pharmacy_claims"), member_ids(table("members"))
+    store.load("first", claims.where("received_at < TIMESTAMP_NTZ '2025-12-01'"), known)
     store.refresh_trend()
     earlier = {
         path: path.stat().st_mtime_ns for path in Path(store.safe.location.path).rglob("part-*")
     }
 
     def add_increment():
-        store.load("a-later-one", claims.where("received_at >= TIMESTAMP_NTZ '2025-12-01'"), tokens)
+        store.load("a-later-one", claims.where("received_at >= TIMESTAMP_NTZ '2025-12-01'"), known)
         store.refresh_trend()
 
     fail_once(monkeypatch, UpsertTable, "upsert")
@@ -87,12 +87,25 @@ def test_an_increment_is_added_once_and_leaves_earlier_files_alone(
     assert all(path.stat().st_mtime_ns == written for path, written in earlier.items())
 
 
+@pytest.mark.parametrize("members_then", ["member_id < 'M00000070'", "true"])
+def test_a_stopped_load_keeps_its_decision_when_the_members_change(
+    store, table, members_then, monkeypatch
+):
+    claims, known = table("pharmacy_claims"), member_ids(table("members"))
+    fail_once(monkeypatch, BatchLog, "append", when=lambda log, *_: log is store.safe)
+    with pytest.raises(Stop):
+        store.load("all", claims, known.where(members_then))
+    store.load("all", claims, known.where("member_id > 'M00000030'"))
+    safe, held = store.safe.read().select("row_no"), store.quarantine.read().select("row_no")
+    assert bag(safe.union(held)) == bag(claims.select("row_no"))
+
+
 def test_a_stopped_retry_leaves_each_claim_in_one_place(
     store, table, expected, awkward_dir, monkeypatch
 ):
     claims = table("pharmacy_claims")
-    store.load("all", claims, id_map(table("members"), DEMO_KEY))
-    arguments = (table("members"), table("member_changes"), DEMO_KEY)
+    store.load("all", claims, member_ids(table("members")))
+    arguments = (table("members"), table("member_changes"))
     fail_once(monkeypatch, UpsertTable, "replace")
     with pytest.raises(Stop):
         store.retry_quarantine(*arguments)

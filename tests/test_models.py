@@ -144,6 +144,15 @@ def test_the_forecast_is_close_and_blind_to_the_future(sources):
     assert not blind.actual_spend.any()
 
 
+def test_one_mistyped_amount_hardly_moves_the_forecast(spark, sources):
+    members, _, claims = sources
+    slip = {"member_id": "M00000001", "drug_class": "Thyroid", "claim_date": "2025-06-02"}
+    mistyped = input_table(spark, "pharmacy_claims", [slip | {"paid_amount": "99999999"}])
+    usual = frame(forecast_class_spend(claims, members, JULY)).forecast_spend
+    moved = frame(forecast_class_spend(claims.union(mistyped), members, JULY)).forecast_spend
+    assert (moved - usual).abs().sum() <= 0.03 * usual.sum()
+
+
 def test_a_class_with_a_clear_trend_of_its_own_keeps_it(spark):
     days = [date(2024, 1, 1) + timedelta(days=number) for number in range(640)]
     amounts = {"rising": lambda n: 100 + n, "flat": lambda n: 500, "refunds": lambda n: -5}

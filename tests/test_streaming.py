@@ -57,8 +57,8 @@ def same_rows(table, rows):
 def test_each_claim_becomes_safe_or_quarantined(
     spark, sources, awkward_dir, tmp_path, run_with_stops
 ):
-    job = SafeClaimsStream(spark, tmp_path / "safe", tmp_path / "quarantine")
-    run_with_stops("pharmacy_claims", lambda feed: job.start(feed, sources.members, DEMO_KEY))
+    job = SafeClaimsStream(spark, tmp_path / "safe", tmp_path / "quarantine", DEMO_KEY)
+    run_with_stops("pharmacy_claims", lambda feed: job.start(feed, sources.members))
     statements = load_statements()
     safe = run_sql(awkward_dir, statements["pharmacy_claims_safe"])
     assert bag(job.store.safe.read().drop("row_no")) == bag(safe)
