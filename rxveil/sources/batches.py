@@ -5,6 +5,7 @@ left its success marker. A table has one writer at a time and any number of read
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -33,8 +34,11 @@ class BatchLog:
 
     def batches(self) -> list[str]:
         """The names of the stored batches, sorted."""
-        folders = self.location.folders_holding(SUCCESS_MARKER)
-        return [name.removeprefix(FOLDER_PREFIX) for name in folders]
+        return self._names(f"{FOLDER_PREFIX}*/{SUCCESS_MARKER}")
+
+    def attempts(self) -> list[str]:
+        """Like ``batches``, with the half-written ones; it takes one listing however many."""
+        return self._names(f"{FOLDER_PREFIX}*")
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Store the rows, unless a batch of that name is already stored."""
@@ -49,6 +53,10 @@ class BatchLog:
             return literal_table(spark, [], self.schema)
         return read_files(spark, folders, self.schema, self.file_format)
 
+    def _names(self, glob: str) -> list[str]:
+        folders = (path.partition("/")[0] for path in self.location.find(glob))
+        return sorted(folder.removeprefix(FOLDER_PREFIX) for folder in folders)
+
     def _folder(self, batch: str) -> Location:
         if not BATCH_NAME.fullmatch(batch):
             raise ValueError(f"batch name {batch!r} must match {BATCH_NAME.pattern}")
@@ -151,7 +159,15 @@ class UpsertTable:
             self.log.append(str(Version(number, is_whole, batch)), rows)
 
     def _versions(self) -> list[Version]:
-        return [Version.parse(name) for name in self.log.batches()]
+        """A number is used only after the one before it is stored, so few markers need a look."""
+        attempts = [Version.parse(name) for name in self.log.attempts()]
+        tries = Counter(version.number for version in attempts)
+        return [
+            version
+            for version in attempts
+            if (tries[version.number] == 1 and tries[version.number + 1])
+            or str(version) in self.log
+        ]
 
     def _live_versions(self) -> list[str]:
         versions = self._versions()

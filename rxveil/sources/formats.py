@@ -1,5 +1,6 @@
 """Typed tables at rest, as header CSV or Parquet."""
 
+import re
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ WRITE_OPTIONS = {
 }
 # Spark writes this file once all tasks of a write have succeeded.
 SUCCESS_MARKER = "_SUCCESS"
-TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*}"
+TABLE_FILE = re.compile(r"part-.*|_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*")
 # CSV cannot tell null from ''. This is the only stored text column where it means null.
 NULLABLE_TEXT = "member_token"
 
@@ -73,7 +74,7 @@ def store(table: DataFrame, target: Location) -> DataFrame:
 
 
 def _is_table(target: Location) -> bool:
-    return target.is_folder() and target.count("*") == target.count(TABLE_FILES)
+    return target.is_folder() and all(map(TABLE_FILE.fullmatch, target.find("*")))
 
 
 def _with_iso_timestamps(table: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from os import PathLike
 
 from pyspark.sql import SparkSession
 
+ATOMIC_RENAME_SCHEMES = ("file", "hdfs", "viewfs", "abfs", "abfss")
+
 
 class Location:
     """A file or folder, with the few operations that Spark's readers and writers lack."""
@@ -43,14 +45,11 @@ class Location:
         """Whether this lies under the folder, however the two paths are spelt."""
         return self._qualified().startswith(folder._qualified().rstrip("/") + "/")
 
-    def count(self, glob: str) -> int:
-        """The number of entries of this folder whose name matches."""
-        return len(self._glob(glob))
-
-    def folders_holding(self, file_name: str) -> list[str]:
-        """The sorted names of the subfolders that contain such a file."""
-        found = self._glob(f"*/{file_name}")
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def find(self, glob: str) -> list[str]:
+        """The sorted paths under this folder that match, relative to it."""
+        files, pattern = (Location(self.spark, self.pattern) / glob).hadoop()
+        found = (status.getPath().toString() for status in files.globStatus(pattern) or [])
+        return sorted("/".join(path.split("/")[-1 - glob.count("/") :]) for path in found)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -62,18 +61,25 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create or replace a small UTF-8 file."""
+        """Create or replace a small UTF-8 file, so that no reader ever sees a part of it.
+
+        An object store shows a file only once it is closed. Elsewhere a draft is renamed.
+        """
         files, path = self.hadoop()
-        stream = files.create(path, True)
+        renames = files.getUri().getScheme() in ATOMIC_RENAME_SCHEMES
+        draft = path.suffix(".draft") if renames else path
+        stream = files.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if renames:
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            context.rename(draft, path, options)
 
     def _qualified(self) -> str:
         files, path = self.hadoop()
         return files.makeQualified(path).toString()
-
-    def _glob(self, glob: str):
-        files, pattern = (Location(self.spark, self.pattern) / glob).hadoop()
-        return files.globStatus(pattern) or []

@@ -175,6 +175,26 @@ def test_an_upsert_table_applies_each_batch_once(spark, tmp_path, rewrite_every)
     assert table.read(only=literal_table(spark, [("x",)], struct(key=TEXT))).collect() == [("x", 5)]
 
 
+def test_an_upsert_table_ignores_an_abandoned_version(spark, tmp_path):
+    folder = tmp_path / "a, b [c]"
+    table = UpsertTable(Location(spark, folder), TALLY, ["key"], sum_by)
+    table.upsert("a", literal_table(spark, [("all", 1)], TALLY))
+    (folder / "batch=000000002.changes.abandoned").mkdir()
+    assert table.batches() == ["a"]
+    for batch in "bc":
+        table.upsert(batch, literal_table(spark, [("all", 1)], TALLY))
+    assert table.batches() == ["a", "b", "c"]
+    assert table.read().collect() == [("all", 3)]
+
+
+def test_a_small_file_is_replaced_whole(spark, tmp_path):
+    note = Location(spark, tmp_path / "new" / "note.json")
+    note.write_text("a first, longer text")
+    note.write_text("é")
+    assert note.read_text() == "é"
+    assert Location(spark, tmp_path).find("*/*") == ["new/note.json"]
+
+
 def test_few_changes_to_a_large_table_do_not_shuffle_it(spark, tmp_path):
     table = UpsertTable(Location(spark, tmp_path), TALLY, ["key"], sum_by)
     table.upsert("base", spark.range(50_000).selectExpr("string(id) AS key", "id AS total"))
