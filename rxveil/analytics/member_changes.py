@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxveil.functions.masking import TokenKey, tokenize_id
+from rxveil.operators.joins import lookup
 from rxveil.operators.relational import dedup_keep_last, union_all
 from rxveil.privacy.safe_layer import (
     MEMBER_ATTRIBUTES,
@@ -29,6 +30,11 @@ def ids_last_changed_by(changes: DataFrame, change_type: str) -> DataFrame:
     return latest.where(F.col("change_type") == change_type).select("member_id")
 
 
+def without_deleted(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """The member records, less those of members whose latest change is a deletion."""
+    return lookup(members, ids_last_changed_by(changes, DELETE), "member_id", "left_anti")
+
+
 def attribute_history(members: DataFrame, changes: DataFrame, key: TokenKey) -> DataFrame:
     """Each member's numbered versions of the safe attributes, with when each was valid.
 

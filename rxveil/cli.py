@@ -68,6 +68,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
         args.run_time,
         args.format,
         measured=args.measured,
+        changes=read_parquet(spark, args.changes, "member_changes") if args.changes else None,
     )
     _show(publication.read("ingestion_quality_summary"), args)
 
@@ -197,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(publish, "source_dir", "output_dir")
     options.add_argument("--format", choices=("csv", "parquet"), default="csv")
     options.add_argument("--measured", action="store_true", help="measure the compliance score")
+    options.add_argument("--changes", help="a Parquet change feed whose deletions are left out")
     command(answer, "output_dir", "questions")
     options = command(ask, "output_dir")
     options.add_argument("question", nargs="+")

@@ -1,6 +1,5 @@
 """Answering questions from a finished publication, with one audit event for each."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,14 +8,11 @@ from rxveil.functions.masking import TokenKey
 from rxveil.insights.answers import answer_questions, answer_texts
 from rxveil.insights.audit import question_events
 from rxveil.insights.catalog import ANSWERABLE_METRICS
-from rxveil.jobs.publish import Progress, publish_files
+from rxveil.jobs.publish import publish_files
 from rxveil.schemas import ANSWERS
 from rxveil.sources.batches import BatchLog
-from rxveil.sources.formats import FileFormat
 from rxveil.sources.publication import Publication
 
-log = logging.getLogger(__name__)
-
 
 class QuestionDesk:
     """Stores answers and their audit events. It reads published metrics, never row-level data.
@@ -82,13 +78,13 @@ def publish_and_answer(
     output_dir: str,
     key: TokenKey,
     run_time: datetime,
-    file_format: FileFormat = "csv",
-    progress: Progress = log.info,
+    **options,
 ) -> QuestionDesk:
-    """From source files to audited answers. After a stop, call it again with the same arguments."""
+    """From source files to audited answers, with the ``options`` of ``publish_files``.
+
+    After a stop, call it again with the same arguments.
+    """
     spark = questions.sparkSession
-    desk = QuestionDesk(
-        publish_files(spark, source_dir, output_dir, key, run_time, file_format, progress)
-    )
+    desk = QuestionDesk(publish_files(spark, source_dir, output_dir, key, run_time, **options))
     desk.answer_waiting(questions)
     return desk

@@ -66,8 +66,8 @@ def erase_deleted_members(
     """Remove members whose latest change is a deletion, and report on each safe table.
 
     A table that holds none of them is left alone, and the report includes the work of a
-    stopped erasure that this one completes. Metrics are not restated, and the next
-    publication brings a member back if the sources still have them.
+    stopped erasure that this one completes. Metrics are restated by the next publication,
+    which needs the same ``changes`` while the sources still have those members.
     """
     earlier = resume(publication)
     deleted = with_token(ids_last_changed_by(changes, DELETE), key)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxveil.analytics.member_changes import without_deleted
 from rxveil.analytics.metrics import (
     GROUPED_METRICS,
     STATED_GOVERNANCE,
@@ -56,20 +57,20 @@ def publish_files(
     key: TokenKey,
     run_time: datetime,
     file_format: FileFormat = "csv",
-    progress: Progress = log.info,
+    *,
     measured: bool = False,
+    **options,
 ) -> Publication:
-    """Publish everything from three CSV sources. Nothing is written unless all three load.
+    """``publish`` with those ``options`` from three CSV sources, once all three have loaded.
 
     With ``measured``, the KPI row's blocked count and compliance score are measured from the
     sources and the folder's audit log.
     """
     sources = scan_sources(spark, source_dir)
     publication = Publication(spark, output_dir, file_format)
-    governance = STATED_GOVERNANCE
     if measured:
-        governance = measure_governance(sources, publication.audit_log.read())
-    publish(sources, publication, key, run_time, governance=governance, progress=progress)
+        options["governance"] = measure_governance(sources, publication.audit_log.read())
+    publish(sources, publication, key, run_time, **options)
     return publication
 
 
@@ -79,19 +80,27 @@ def publish(
     key: TokenKey,
     run_time: datetime,
     tables: Collection[str] = tuple(PUBLISHED_SCHEMAS),
+    *,
+    changes: DataFrame | None = None,
     governance: Governance = STATED_GOVERNANCE,
     progress: Progress = log.info,
 ) -> None:
     """Grade and pseudonymise the sources, replace ``tables``, log the run and write the manifest.
 
     A bad grade does not stop the run. ``run_time`` identifies it: running it again, after
-    a stop or not, replaces the same tables and logs nothing twice.
+    a stop or not, replaces the same tables and logs nothing twice. Members whom the feed
+    ``changes`` has deleted are graded with their source but not published, so that they stay
+    erased while the sources catch up.
     """
     spark = publication.spark
     publication.begin("publishing")
+    remaining = sources
+    if changes is not None:
+        remaining = sources._replace(members=without_deleted(sources.members, changes))
 
     def safe_step(name: str) -> DataFrame:
-        table = safe_table(name, sources, key)
+        table = safe_table(name, remaining, key)
+        # Only this metric asks which enrollment came first.
         if "pbm_spend_by_plan" not in tables:
             table = table.drop("row_no")
         return _keep_safe_table(publication, name, table, name in tables)

@@ -214,6 +214,16 @@ def test_a_stopped_erasure_is_completed_by_a_rerun(spark, safe_tables, monkeypat
     assert HOT_ID not in str(event) and "tok_" not in str(event)
 
 
+def test_publishing_again_does_not_bring_erased_members_back(spark, safe_tables, awkward_dir):
+    changes, sources = deletions(spark, HOT_ID), read_sources(spark, awkward_dir)
+    maintain.erase_deleted_members(safe_tables, changes, DEMO_KEY, DEMO_RUN_TIME)
+    erased = {name: bag(safe_tables.read(name)) for name in SAFE_SCHEMAS}
+    manifest = safe_tables.manifest()
+    publish(sources, safe_tables, DEMO_KEY, DEMO_RUN_TIME, SAFE_SCHEMAS, changes=changes)
+    assert {name: bag(safe_tables.read(name)) for name in SAFE_SCHEMAS} == erased
+    assert safe_tables.manifest() == manifest
+
+
 def test_rotation_separates_members_who_shared_a_token(
     spark, safe_tables, awkward_dir, tmp_path, monkeypatch
 ):
