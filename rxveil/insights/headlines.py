@@ -63,8 +63,8 @@ def metric_headlines(metrics: Mapping[str, DataFrame]) -> DataFrame:
             "executive_summary",
             latest_period(metrics["executive_metrics"], "month"),
             F.format_string(
-                "As of %s, %s members are active and %s are high-risk. "
-                "Pharmacy spend stands at %s and the compliance score at %s.",
+                "As of %s, %s members are active and %s are high-risk, "
+                "pharmacy spend stands at %s and the compliance score at %s.",
                 "month",
                 format_count("active_members"),
                 format_count("high_risk_members"),
