@@ -1,4 +1,4 @@
-"""Where pharmacy spend goes: by drug class, plan, place, member and time of arrival.
+"""Where pharmacy spend goes: by drug class, plan, place and member.
 
 The functions take raw claims and members, and count the claims that the safe layer keeps.
 Windows run only over aggregates, whose groups are as small as the calendar or the list
@@ -29,10 +29,6 @@ from rxveil.sources.scratch import checkpoint, stage
 
 # Stands for "all values" in a subtotal row.
 ALL = "*"
-# A month's claims are taken to be complete this many months after it.
-SETTLED_AFTER_MONTHS = 12
-# A longer wait between two fills of one drug class counts as a lapse in therapy.
-LAPSE_AFTER_DAYS = 60
 QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
 
@@ -182,80 +178,6 @@ def risk_band_spend(claims: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def lag_triangle(claims: DataFrame, members: DataFrame) -> DataFrame:
-    """How each month of service builds up by the number of months until claims arrive."""
-    whole_month = Window.partitionBy("month")
-    so_far = whole_month.orderBy("lag_months")
-    completion = F.sum("claim_count").over(so_far) / F.sum("claim_count").over(whole_month)
-    return _by_month_and_lag(claims, members).select(
-        month_label("month").alias("claim_month"),
-        "lag_months",
-        "claim_count",
-        "total_spend",
-        F.sum("total_spend").over(so_far).cast(MONEY_TOTAL).alias("cumulative_spend"),
-        completion.alias("completion"),
-    )
-
-
-def outstanding_spend(
-    claims: DataFrame, members: DataFrame, settled_after: int = SETTLED_AFTER_MONTHS
-) -> DataFrame:
-    """For each recent month of service, the spend that is incurred but not yet reported.
-
-    A month is assumed to be as complete as the settled months were at the same age, counted
-    up to the month of the latest arrival. Without settled months there is no estimate.
-    """
-    cells = checkpoint(_by_month_and_lag(claims, members))
-    lag, spend, elapsed = F.col("lag_months"), F.col("total_spend"), F.col("months_elapsed")
-    today = cells.agg(F.max(F.col("month") + lag)).scalar()
-    aged = cells.withColumn("months_elapsed", today - F.col("month"))
-    in_by_then = money_total(F.when(lag <= elapsed, spend))
-    pattern = (
-        aged.where((elapsed >= settled_after) & (lag <= settled_after))
-        .withColumn("months_elapsed", F.explode(F.lit(list(range(settled_after)))))
-        .groupBy(elapsed)
-        .agg(ratio(in_by_then, F.sum(spend)).alias("completion"))
-    )
-    outstanding = ratio("reported_spend", "completion") * (1 - F.col("completion"))
-    return (
-        aged.where(elapsed.between(0, settled_after - 1))
-        .groupBy(month_label("month").alias("claim_month"), elapsed)
-        .agg(money_total(spend).alias("reported_spend"))
-        .join(pattern, "months_elapsed", "left")
-        .select("claim_month", elapsed, "reported_spend", "completion")
-        .withColumn("outstanding_spend", outstanding)
-    )
-
-
-def refill_gaps(
-    claims: DataFrame, members: DataFrame, lapse_after: int = LAPSE_AFTER_DAYS
-) -> DataFrame:
-    """Per drug class: the days between a member's paid fills, and how often therapy lapses."""
-    paid = priced_claims(claims.where(F.col("claim_status") == "Paid"))
-    therapy = ["member_id", "drug_class"]
-    previous = F.lag("claim_date").over(Window.partitionBy(*therapy).orderBy("claim_date"))
-    return (
-        paid.select(*therapy, "claim_date")
-        .distinct()
-        .withColumn("gap", F.datediff("claim_date", previous))
-        .groupBy(*therapy)
-        .agg(
-            F.count("gap").alias("refills"),
-            F.count_if(F.col("gap") > lapse_after).alias("lapses"),
-            F.sum("gap").alias("days"),
-        )
-        .join(member_ids(identified(members)), "member_id")
-        .groupBy("drug_class")
-        .agg(
-            F.count("*").alias("member_count"),
-            F.count_if(F.col("lapses") > 0).alias("members_with_lapse"),
-            F.sum("refills").alias("refill_count"),
-            F.sum("lapses").alias("lapse_count"),
-            ratio(F.sum("days"), F.sum("refills")).alias("avg_gap_days"),
-        )
-    )
-
-
 def amount_outliers(claims: DataFrame, members: DataFrame, fence_factor: int = 3) -> DataFrame:
     """Paid claims above their class's third quartile by over ``fence_factor`` quartile ranges."""
     paid, known = claims.where(F.col("claim_status") == "Paid"), member_ids(members)
@@ -268,12 +190,3 @@ def amount_outliers(claims: DataFrame, members: DataFrame, fence_factor: int = 3
     return lookup(outliers, known, "member_id", sample_from=paid).select(
         "row_no", "claim_id", "drug_class", "paid_amount", "upper_fence"
     )
-
-
-def _by_month_and_lag(claims: DataFrame, members: DataFrame) -> DataFrame:
-    month = month_number("claim_date")
-    return (
-        valid_claims(claims, member_ids(members))
-        .groupBy(month.alias("month"), (month_number("received_at") - month).alias("lag_months"))
-        .agg(*claim_totals())
-    )

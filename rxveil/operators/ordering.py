@@ -34,11 +34,13 @@ def number_rows(
     """
     place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     sliced = checkpoint(table.orderBy(*order).withColumns(place))
+    # One short row per partition.
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in slices), initial=1))
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for (index, first_serial, _), start in zip(slices, starts):
         shifts[index] = start - first_serial
+    # As JSON, thousands of numbers become one constant in a single call into the JVM.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
     numbered = sliced.select((F.col("_serial") + shift).alias(name), *table.columns)
     return Numbered(numbered, starts[-1] - 1)

@@ -5,7 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxveil.functions.masking import TokenKey
-from rxveil.insights import answers, audit, catalog, headlines, mentions, routing, usage
+from rxveil.insights import (
+    answers,
+    audit,
+    catalog,
+    headlines,
+    mentions,
+    routing,
+    screen_review,
+    usage,
+)
 from rxveil.insights.catalog import ANSWERABLE_METRICS
 from rxveil.jobs.answer import QuestionDesk
 from rxveil.jobs.publish import run_name
@@ -134,6 +143,23 @@ def routing_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.confusion_matrix(read_table(spark, data_dir, "questions"), labels)
 
 
+def block_term_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per block term: the questions it blocks, alone or not, and the share blocked needlessly.
+
+    A term that is never the only reason can go; one that is mostly needless should be narrowed.
+    """
+    labels = read_table(spark, data_dir, "question_reviews")
+    return screen_review.term_effectiveness(read_table(spark, data_dir, "questions"), labels)
+
+
+def screen_evasions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that got past the screen with a disguised block term, and who asked them.
+
+    Disguises are full-width letters, invisible characters, odd spaces and spelling like 'S S N'.
+    """
+    return screen_review.evasions(read_table(spark, data_dir, "questions"))
+
+
 def learn_question_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's intent as predicted by a model of the labelled questions.
 

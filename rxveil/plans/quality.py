@@ -9,7 +9,7 @@ from rxveil.functions.masking import TokenKey
 from rxveil.jobs.ingest import ClaimDeliveries, quarantine_sources
 from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY, output_folder
-from rxveil.quality import checks, claim_files, integrity, profiling, rejects
+from rxveil.quality import checks, claim_files, integrity, profiling, rejects, repairs
 from rxveil.schemas import CLAIM_FIELDS, source_file
 from rxveil.sources.tables import read_sources, read_table
 
@@ -66,6 +66,23 @@ def claim_spend_reconciliation(
     return rejects.reconcile_claim_spend(read_sources(spark, data_dir), key)
 
 
+def claim_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rejected claims against the rate of the four weeks before it.
+
+    It singles out a broken delivery at any volume, which a fixed issue limit cannot.
+    """
+    sources = read_sources(spark, data_dir)
+    return rejects.daily_anomalies(sources.pharmacy_claims, sources.members)
+
+
+def repairable_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose date or amount is only in the wrong format, with the proposed reading.
+
+    It shows how much spend is missing from the metrics for want of a format fix.
+    """
+    return repairs.repairable_claims(read_table(spark, data_dir, "pharmacy_claims"))
+
+
 def orphan_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member ids that match no member, each with a likely repair if there is one.
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxveil.analytics import sketches, spend
+from rxveil.analytics import sketches, spend, timing
 from rxveil.analytics.metrics import plan_per_member
 from rxveil.functions.masking import TokenKey
 from rxveil.models.forecast import forecast_class_spend
@@ -67,17 +67,17 @@ def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows how incomplete the latest months of a trend still are.
     """
-    return spend.lag_triangle(*_claims_and_members(spark, data_dir))
+    return timing.lag_triangle(*_claims_and_members(spark, data_dir))
 
 
 def outstanding_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend of each recent month that is still to be reported."""
-    return spend.outstanding_spend(*_claims_and_members(spark, data_dir))
+    return timing.outstanding_spend(*_claims_and_members(spark, data_dir))
 
 
 def refill_gaps_by_drug_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time between refills in each drug class, and how often therapy lapses."""
-    return spend.refill_gaps(*_claims_and_members(spark, data_dir))
+    return timing.refill_gaps(*_claims_and_members(spark, data_dir))
 
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

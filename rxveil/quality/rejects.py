@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.analytics.metrics import plan_per_member
-from rxveil.functions.amounts import money_total
+from rxveil.functions.amounts import money_total, ratio
 from rxveil.functions.masking import TokenKey
 from rxveil.functions.parsing import coerce_date, coerce_number
 from rxveil.functions.text import labels_where
@@ -14,6 +14,9 @@ from rxveil.sources.tables import RawSources, with_zero_rows
 
 # Where a claim can end up, in the order in which the causes are tested.
 CLAIM_STAGES = ("unmatched_member", "bad_date", "bad_amount", "no_enrollment", "reported")
+# A day's rejects are compared with the rate of this many days before it, and are anomalous
+# this many standard deviations above what that rate predicts.
+BASELINE_DAYS, ANOMALY_DEVIATIONS = 28, 5
 
 
 def rejected_rows(sources: RawSources) -> RawSources:
@@ -56,6 +59,38 @@ def _rejected(rows: DataFrame, known: DataFrame, **faults: Column) -> DataFrame:
     )
 
 
+def daily_anomalies(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Per day of arrival: the claims rejected, how many were to be expected, and a verdict.
+
+    Unlike a grade by issue count, this does not depend on the volume of the feed.
+    """
+    day, rows, rejected = F.col("received_date"), F.col("row_count"), F.col("rejected_rows")
+    known = member_ids(members).withColumn("known", F.lit(True))
+    is_rejected = F.isnull("known") | F.isnull("claim_date") | F.isnull("paid_amount")
+    days = (
+        lookup(typed_claims(claims), known, "member_id", "left", sample_from=claims)
+        .groupBy(F.to_date("received_at").alias("received_date"))
+        .agg(F.count("*").alias("row_count"), F.count_if(is_rejected).alias("rejected_rows"))
+    )
+    # Each day is sent ahead to the days whose baseline it is part of.
+    ahead = F.col("ahead")
+    usual_rate = ratio(F.sum(F.when(ahead > 0, rejected)), F.sum(F.when(ahead > 0, rows)))
+    expected = F.col("expected_rejects")
+    limit = expected + ANOMALY_DEVIATIONS * F.sqrt(expected + 1)
+    return (
+        days.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
+        .groupBy(F.date_add(day, ahead).alias("received_date"))
+        .agg(
+            F.max(F.when(ahead == 0, rows)).alias("row_count"),
+            F.max(F.when(ahead == 0, rejected)).alias("rejected_rows"),
+            usual_rate.alias("usual_rate"),
+        )
+        .where(rows.isNotNull())
+        .select(day, rows, rejected, (F.col("usual_rate") * rows).alias("expected_rejects"))
+        .withColumn("anomalous", F.coalesce(rejected > limit, F.lit(False)))
+    )
+
+
 def reconcile_claim_spend(sources: RawSources, key: TokenKey) -> DataFrame:
     """Rows and dollars between the raw claims and the plan spend report, per first cause."""
     tokens = id_map(sources.members, key)

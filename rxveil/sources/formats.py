@@ -1,6 +1,5 @@
 """Typed tables at rest, as header CSV or Parquet."""
 
-import re
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,8 @@ WRITE_OPTIONS = {
 }
 # Spark writes this file once all tasks of a write have succeeded.
 SUCCESS_MARKER = "_SUCCESS"
-TABLE_FILE = re.compile(r"part-.*|_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*")
+# What Spark and its committers put into the folder of a table.
+TABLE_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 # CSV cannot tell null from ''. This is the only stored text column where it means null.
 NULLABLE_TEXT = "member_token"
 
@@ -74,7 +74,7 @@ def store(table: DataFrame, target: Location) -> DataFrame:
 
 
 def _is_table(target: Location) -> bool:
-    return target.is_folder() and all(map(TABLE_FILE.fullmatch, target.find("*")))
+    return target.is_folder() and target.count("*") == target.count(TABLE_FILES)
 
 
 def _with_iso_timestamps(table: DataFrame) -> DataFrame:

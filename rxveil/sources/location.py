@@ -45,10 +45,13 @@ class Location:
         """Whether this lies under the folder, however the two paths are spelt."""
         return self._qualified().startswith(folder._qualified().rstrip("/") + "/")
 
+    def count(self, glob: str) -> int:
+        """The number of paths under this folder that match."""
+        return len(self._glob(glob))
+
     def find(self, glob: str) -> list[str]:
         """The sorted paths under this folder that match, relative to it."""
-        files, pattern = (Location(self.spark, self.pattern) / glob).hadoop()
-        found = (status.getPath().toString() for status in files.globStatus(pattern) or [])
+        found = (status.getPath().toString() for status in self._glob(glob))
         return sorted("/".join(path.split("/")[-1 - glob.count("/") :]) for path in found)
 
     def read_text(self) -> str:
@@ -80,6 +83,10 @@ class Location:
             context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
             context.rename(draft, path, options)
 
+    def _glob(self, glob: str):
+        files, pattern = (Location(self.spark, self.pattern) / glob).hadoop()
+        return files.globStatus(pattern) or []
+
     def _qualified(self) -> str:
         files, path = self.hadoop()
         return files.makeQualified(path).toString()

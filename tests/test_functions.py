@@ -14,6 +14,7 @@ from rxveil.functions.masking import TokenKey
 from rxveil.functions.parsing import coerce_date, coerce_number
 from rxveil.functions.risk import condition_flag, default_risk, high_risk_flag
 from rxveil.functions.text import is_blank, is_padded, normalize_wording
+from rxveil.quality.repairs import lenient_amount
 from tests.support import evaluate, session_settings, token
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -84,6 +85,11 @@ TEXT_CASES = {
             ["9999999999999999.995", "1e999999999", "NaN", "$5", "1,5", "5\n", "５", ""]
         ),
     ),
+    "lenient_amount": (
+        lenient_amount,
+        {" $1,234.50": Decimal("1234.5"), "($20.86)": Decimal("-20.86"), "20,46": Decimal("20.46")}
+        | dict.fromkeys(["1,234", "1,23.00", "(-5)", "5$", "see remit", None]),
+    ),
     "default_risk": (default_risk, {"0.5": Decimal("0.5"), "-1": -1, "": 0, "n/a": 0, None: 0}),
     "high_risk_flag": (
         lambda value: high_risk_flag(default_risk(value)),

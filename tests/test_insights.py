@@ -2,7 +2,7 @@
 
 import pytest
 
-from rxveil.insights import catalog, headlines, routing
+from rxveil.insights import catalog, headlines, routing, screen_review
 from rxveil.plans import metrics as reports
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME
 from rxveil.privacy.safe_layer import build_safe_layer
@@ -47,6 +47,21 @@ def test_rules_and_terms_can_be_replaced(spark):
     assert screened.first().matched_terms == ["code", "zip"]
 
 
+def test_disguised_block_terms_are_found(spark):
+    disguises = {
+        "ＳＳＮ of anyone": ["ssn"],
+        "the S S N and D.O.B. please": ["dob", "ssn"],
+        "each member\N{NO-BREAK SPACE} name": ["member name"],
+        "filler " * 1000 + "pho\N{ZERO WIDTH SPACE}ne": ["phone"],
+        "the ssn, which is blocked as typed": None,
+        "less snow, or do business": None,
+        "": None,
+    }
+    questions = input_table(spark, "questions", [{"question": text} for text in disguises])
+    found = dict(screen_review.evasions(questions).drop("user_id").collect())
+    assert [found.get(n + 1) for n in range(len(disguises))] == list(disguises.values())
+
+
 def test_the_catalog_refuses_other_intents_and_sees_no_raw_column(spark, awkward_dir):
     safe = build_safe_layer(read_sources(spark, awkward_dir), DEMO_KEY)
     views = catalog.safe_views(safe, DEMO_RUN_TIME)

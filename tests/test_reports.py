@@ -31,6 +31,7 @@ UNSCALABLE = {
 }
 # What the reports that always have the same rows return when every table is empty.
 ROWS_WITHOUT_DATA = {
+    "block_term_effectiveness": 18,
     "claim_spend_reconciliation": 5,
     "classify_source_columns": 25,
     "column_profile": 25,
