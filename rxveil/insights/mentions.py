@@ -91,4 +91,4 @@ def _identifiers(members: DataFrame) -> DataFrame:
 def _outline() -> Column:
     word = F.col("word")
     length = F.least(F.length(word), F.lit(LONGEST_OUTLINE))
-    return F.struct(length, word.rlike("[0-9]"), word.contains("@"))
+    return F.struct(length, F.substring(word, -1, 1).between("0", "9"), word.contains("@"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.text import labels_where, or_empty
+from rxveil.operators.relational import with_computed_once
 
 BLOCKED = "blocked"
 FALLBACK_INTENT = "executive_summary"
@@ -79,7 +80,7 @@ def route_questions(questions: DataFrame, rules: Sequence[Rule] = ROUTING_RULES)
 
 
 def _with_lowered(table: DataFrame, text: str) -> DataFrame:
-    return table.withColumn("_lowered", F.lower(or_empty(text)))
+    return with_computed_once(table, {"_lowered": F.lower(or_empty(text))})
 
 
 def _holds_any(terms: Sequence[str]) -> Column:

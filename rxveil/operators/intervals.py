@@ -16,6 +16,7 @@ from rxveil.operators.relational import dedup_keep_first, union_all
 
 # Points and intervals meet in blocks of this many units; twenty years if they are months.
 BLOCK = 240
+NO_HORIZON = 2**63 - 1
 
 
 def _per_start(intervals: DataFrame, key: str) -> DataFrame:
@@ -71,32 +72,40 @@ def latest_in_force(intervals: DataFrame, key: str, ties: str) -> DataFrame:
     """
     carried = [name for name in intervals.columns if name not in (key, "start", "end", ties)]
     in_order = Window.partitionBy(key).orderBy("start", F.desc(ties))
+    horizon = F.coalesce(F.lead("start").over(in_order) - 1, F.lit(NO_HORIZON))
     ordered = (
         dedup_keep_first(intervals, [key, "start", "end"], ties)
-        .withColumn("next_start", F.lead("start").over(in_order))
+        .withColumn("_horizon", horizon)
         .sortWithinPartitions(key, "start", F.desc(ties))
+        .select("start", "end", "_horizon", key, *carried)
     )
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
+        """Each row hands out the points from its start to its horizon, the eve of the next."""
+        held = []
         for batch in batches:
-            pieces = []
-            for next_start, point, end, *values in zip(*batch.to_pydict().values()):
-                while waiting and waiting[-1][0] <= end:
+            rows = pa.Table.from_batches([*held, batch])
+            starts, ends, horizons = (column.to_numpy().tolist() for column in rows.columns[:3])
+            waiting, pieces = list(range(len(rows) - len(batch))), []
+            for row in range(len(waiting), len(rows)):
+                while waiting and ends[waiting[-1]] <= ends[row]:
                     waiting.pop()
-                waiting.append((end, values))
-                horizon = float("inf") if next_start is None else next_start - 1
+                waiting.append(row)
+                point, horizon = starts[row], horizons[row]
                 while waiting and point <= horizon:
-                    end, values = waiting[-1]
-                    pieces.append((point, min(end, horizon), *values))
-                    point = end + 1
-                    if end <= horizon:
-                        waiting.pop()
+                    owner = waiting[-1] if ends[waiting[-1]] > horizon else waiting.pop()
+                    pieces.append((point, min(ends[owner], horizon), owner))
+                    point = ends[owner] + 1
+            held = rows.take(waiting).to_batches() if waiting else []
             if pieces:
-                yield pa.record_batch(list(map(list, zip(*pieces))), schema=batch.schema.remove(0))
-
-    columns = ["start", "end", key, *carried]
-    return ordered.select("next_start", *columns).mapInArrow(sweep, ordered.select(*columns).schema)
+                firsts, lasts, owners = zip(*pieces)
+                cut = rows.take(list(owners)).drop_columns("_horizon")
+                for place, points in enumerate([firsts, lasts]):
+                    field = cut.field(place)
+                    cut = cut.set_column(place, field, pa.array(points, field.type))
+                yield from cut.to_batches()
+
+    return ordered.mapInArrow(sweep, ordered.drop("_horizon").schema)
 
 
 def attach_in_force(points: DataFrame, disjoint: DataFrame, key: str, at: str) -> DataFrame:

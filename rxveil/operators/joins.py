@@ -66,7 +66,19 @@ def join_many_to_many(
     if right_pieces is not None:
         grid.append(f"{PIECE}_right")
         right, left = _cut(right, left, right_pieces, right_id, grid[-1])
-    return left.join(right, keys + grid).drop(*grid)
+    if grid:
+        # Left to itself, Spark would merge these partitions: they are small until joined.
+        partitions = shuffle_partitions(left.sparkSession)
+        left, right = (side.repartition(partitions, *keys, *grid) for side in (left, right))
+    return shuffled_join(left, right, keys + grid).drop(*grid)
+
+
+def shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that broadcasts neither side.
+
+    Spark's size estimate ignores the rows that an explode adds, so it is no bound for them.
+    """
+    return left.hint("merge").join(right, list(on))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

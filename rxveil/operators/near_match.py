@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxveil.operators.joins import shuffled_join
+
 # Longer texts get wider holes instead of more, which keeps their cost linear in length.
 # For a person's name a hole is one or two characters wide.
 MAX_HOLES = 10
@@ -24,7 +26,7 @@ def one_edit_apart(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
     holes = _with_holes(texts.select(*within, F.col(text).alias("text_b")), F.col("text_b"))
     hosts = holes.where("_grown = 0").select(*within, "_hole", F.col("text_b").alias("text_a"))
     return (
-        hosts.join(holes, ["_hole", *within])
+        shuffled_join(hosts, holes, ["_hole", *within])
         .where((F.col("_grown") == 1) | (F.col("text_a") < F.col("text_b")))
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .select(*within, "text_a", "text_b")

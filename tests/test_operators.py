@@ -13,10 +13,15 @@ from rxveil.operators import intervals, joins, ordering, relational
 from rxveil.operators.components import connected_components
 from rxveil.operators.near_match import one_edit_apart
 from tests.brute_force import edit_distance, lowest_reachable
-from tests.support import bag, records
+from tests.support import bag, records, session_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
+SPARK_DEFAULTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
 
 def table(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows))
@@ -62,12 +67,14 @@ def test_lookup_spreads_a_hot_key(spark, facts):
     assert largest_share(joins.lookup(facts, dimension, "key")) < 0.25
 
 
-def test_many_to_many_join_spreads_a_key_that_is_hot_on_both_sides(facts):
+@pytest.mark.parametrize("settings", [{}, SPARK_DEFAULTS], ids=["cluster-like", "defaults"])
+def test_many_to_many_join_spreads_a_key_that_is_hot_on_both_sides(spark, facts, settings):
     left = facts.where("row_no < 400")
     right = left.withColumnRenamed("row_no", "other_no")
-    joined = joins.join_many_to_many(left, right, ["key"], "row_no", "other_no")
-    assert bag(joined) == bag(left.join(right, "key"))
-    assert largest_share(joined) < 0.25
+    with session_settings(spark, settings):
+        joined = joins.join_many_to_many(left, right, ["key"], "row_no", "other_no")
+        assert bag(joined) == bag(left.join(right, "key"))
+        assert largest_share(joined) < 0.25
 
 
 def test_keep_first_and_last_take_whole_rows(spark):
