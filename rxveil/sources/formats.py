@@ -25,7 +25,7 @@ READ_OPTIONS = {
 }
 WRITE_OPTIONS = {
     "csv": {**CSV_DIALECT, "header": True, "emptyValue": "", "lineSep": "\n"},
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
 }
 # Spark writes this file once all tasks of a write have succeeded.
 SUCCESS_MARKER = "_SUCCESS"
