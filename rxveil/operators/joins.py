@@ -6,6 +6,7 @@ aggregation on the join key, which is what a de-duplicated member table does.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal
 
@@ -13,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.text import ColumnOrName
+from rxveil.operators.relational import is_among
 from rxveil.session import setting_in_bytes, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's size.
 MIN_SAMPLED_ROWS = 8
-# Bounds the list of keys that goes into the plan. All other keys are joined as usual.
-MAX_HOT_KEYS = 256
 # Pieces are hashed to partitions, so some get several; small pieces keep the loads even.
 PIECES_PER_PARTITION = 16
 PIECE = "_piece"
@@ -90,18 +90,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of keys that would fill over half a shuffle partition, and their pieces.
 
-    The sample only decides how the work is shared out; it never affects a result.
+    There cannot be twice as many such keys as partitions, so all of them are returned. The
+    sample only decides how the work is shared out; it never affects a result.
     """
+    partitions = shuffle_partitions(table.sparkSession)
     largest = (
         table.sample(SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(*keys).alias("key"))
         .rollup("key")
         .count()
         .orderBy(F.desc("count"), "key")
-        .limit(MAX_HOT_KEYS + 1)
+        .limit(2 * partitions + 1)
     )
     sizes = dict(largest.collect())
-    fair_share = sizes.pop(None, 0) / shuffle_partitions(table.sparkSession)
+    fair_share = sizes.pop(None, 0) / partitions
     return {
         key: min(math.ceil(PIECES_PER_PARTITION * size / fair_share), size)
         for key, size in sizes.items()
@@ -110,12 +112,15 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _pieces_per_key(table: DataFrame, keys: Sequence[str]) -> Column | None:
-    hot = hot_keys(table, keys)
-    if not hot:
+    """Counts are rounded up to powers of two, so a row takes a few set lookups to find its own."""
+    by_pieces = defaultdict(list)
+    for key, pieces in hot_keys(table, keys).items():
+        by_pieces[1 << (pieces - 1).bit_length()].append(key)
+    if not by_pieces:
         return None
-    key = F.xxhash64(*keys)
-    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key.isin(*hot), pieces[key]).otherwise(1)
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    known = [F.when(is_among(key_hash, hashes), pieces) for pieces, hashes in by_pieces.items()]
+    return F.coalesce(*known, F.lit(1))
 
 
 def _cut(

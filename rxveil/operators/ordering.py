@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxveil.functions.text import ColumnOrName
+from rxveil.operators.relational import constant
 from rxveil.sources.scratch import checkpoint
 
 
@@ -40,8 +41,7 @@ def number_rows(
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for (index, first_serial, _), start in zip(slices, starts):
         shifts[index] = start - first_serial
-    # As JSON, thousands of numbers become one constant in a single call into the JVM.
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
+    shift = constant(shifts, "array<bigint>")[F.col("_slice")]
     numbered = sliced.select((F.col("_serial") + shift).alias(name), *table.columns)
     return Numbered(numbered, starts[-1] - 1)
 

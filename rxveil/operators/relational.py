@@ -1,5 +1,6 @@
 """Small, deterministic building blocks: projection, de-duplication, sorting and unions."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
@@ -106,7 +107,12 @@ def latest_period(metric: DataFrame, period: str) -> DataFrame:
     return top_group(metric, period)
 
 
-def is_among(column: str, numbers: Iterable[int]) -> Column:
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
     """``isin`` for a long list of integers, without a call into the JVM for each of them."""
     listed = ", ".join(f"{number:d}L" for number in numbers)
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
+def constant(values: Sequence, kind: str) -> Column:
+    """``lit`` for a long list. As JSON, it becomes one constant in a single call into the JVM."""
+    return F.from_json(F.lit(json.dumps(values)), kind)

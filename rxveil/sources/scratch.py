@@ -26,7 +26,8 @@ def shared_folder(spark: SparkSession) -> Location:
     elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rxveil-"))
+        own = Location(spark, tempfile.mkdtemp(prefix="rxveil-"))
+        context.setCheckpointDir(_expiring(own).path)
     return Location(spark, context.getCheckpointDir())
 
 
@@ -37,14 +38,18 @@ def _new_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty shared folder that is removed when the application ends."""
-    folder = _new_folder(spark, purpose)
+def _expiring(folder: Location) -> Location:
+    """Have a folder that was just made here removed when the application ends."""
     files, path = folder.hadoop()
     files.deleteOnExit(path)
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty shared folder that is removed when the application ends."""
+    return _expiring(_new_folder(spark, purpose))
+
+
 @contextmanager
 def recovery_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     """A new shared folder that is removed on success, and kept for a rerun after a failure."""
@@ -55,9 +60,12 @@ def recovery_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
+    """Compute the rows once and cut their lineage. Their files go when the application ends."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    written = saved._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    _expiring(Location(rows.sparkSession, written.get()))
+    return saved
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
