@@ -5,18 +5,18 @@ a key's rows to its distinct end points, so the work for one key is bounded by t
 and not by how many rows that key holds. None of them compares intervals pairwise.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxveil.operators.joins import lookup
-from rxveil.operators.relational import dedup_keep_first, union_all
+from rxveil.operators.relational import union_all
 
 # Points and intervals meet in blocks of this many units; twenty years if they are months.
 BLOCK = 240
-NO_HORIZON = 2**63 - 1
+# Makes every 32-bit point positive.
+SIGN_OFFSET = 2**31
 
 
 def _per_start(intervals: DataFrame, key: str) -> DataFrame:
@@ -66,46 +66,48 @@ def overlapping(intervals: DataFrame, key: str, row_id: str) -> DataFrame:
 def latest_in_force(intervals: DataFrame, key: str, ties: str) -> DataFrame:
     """Cut each key's intervals into disjoint ones, giving each point to the latest start.
 
-    Of equal starts the lowest ``ties`` value wins. An interval resumes when a later one
-    inside it ends. Finding which one takes a stack, which no window function has, so each
-    task sweeps its sorted rows once and remembers only the intervals that may resume.
+    Of equal starts the lowest ``ties`` value wins. An interval resumes when a later one inside
+    it ends, so the owner can change at every start and after every end.
+
+    Those points are looked up in an interval tree that window functions evaluate. An interval's
+    level is the highest bit in which its ends differ. At that level it reaches from its start to
+    the end of one aligned block, and from the start of the next block to its own end. So within
+    a block, the intervals that hold a point are just those met so far on the way to that seam.
     """
     carried = [name for name in intervals.columns if name not in (key, "start", "end", ties)]
-    in_order = Window.partitionBy(key).orderBy("start", F.desc(ties))
-    horizon = F.coalesce(F.lead("start").over(in_order) - 1, F.lit(NO_HORIZON))
-    ordered = (
-        dedup_keep_first(intervals, [key, "start", "end"], ties)
-        .withColumn("_horizon", horizon)
-        .sortWithinPartitions(key, "start", F.desc(ties))
-        .select("start", "end", "_horizon", key, *carried)
+    start, end = (F.col(name).cast("long") + SIGN_OFFSET for name in ("start", "end"))
+    claim = F.struct("start", F.bitwise_not(ties).alias("_precedence"), *carried)
+    ends = (
+        intervals.select(
+            key,
+            (F.length(F.bin(start.bitwiseXOR(end))) - 1).alias("level"),
+            F.posexplode(F.array(start, end)).alias("is_end", "at"),
+            claim.alias("claim"),
+        )
+        .groupBy(key, "level", "is_end", "at")
+        .agg(F.max("claim").alias("claim"))
+        .withColumn("levels", F.collect_set("level").over(Window.partitionBy(key)))
     )
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each row hands out the points from its start to its horizon, the eve of the next."""
-        held = []
-        for batch in batches:
-            rows = pa.Table.from_batches([*held, batch])
-            starts, ends, horizons = (column.to_numpy().tolist() for column in rows.columns[:3])
-            waiting, pieces = list(range(len(rows) - len(batch))), []
-            for row in range(len(waiting), len(rows)):
-                while waiting and ends[waiting[-1]] <= ends[row]:
-                    waiting.pop()
-                waiting.append(row)
-                point, horizon = starts[row], horizons[row]
-                while waiting and point <= horizon:
-                    owner = waiting[-1] if ends[waiting[-1]] > horizon else waiting.pop()
-                    pieces.append((point, min(ends[owner], horizon), owner))
-                    point = ends[owner] + 1
-            held = rows.take(waiting).to_batches() if waiting else []
-            if pieces:
-                firsts, lasts, owners = zip(*pieces)
-                cut = rows.take(list(owners)).drop_columns("_horizon")
-                for place, points in enumerate([firsts, lasts]):
-                    field = cut.field(place)
-                    cut = cut.set_column(place, field, pa.array(points, field.type))
-                yield from cut.to_batches()
-
-    return ordered.mapInArrow(sweep, ordered.drop("_horizon").schema)
+    def question(level: Column) -> Column:
+        point = (F.col("at") + F.col("is_end")).alias("at")
+        return F.struct(level.alias("level"), point, F.lit(None).alias("claim"))
+
+    own = F.array(F.struct("level", "at", "claim"))
+    block = F.expr("shiftright(at, level)")
+    to_seam = F.when(block % 2 == 0, F.col("at")).otherwise(-F.col("at"))
+    best = F.max("claim").over(Window.partitionBy(key, "level", block).orderBy(to_seam))
+    point = (F.col("at") - SIGN_OFFSET).cast(intervals.schema["start"].dataType)
+    return (
+        ends.select(key, F.inline(F.concat(own, F.transform("levels", question))))
+        .withColumn("owner", best)
+        .where(F.isnull("claim"))
+        .groupBy(key, point.alias("start"))
+        .agg(F.max("owner").alias("owner"))
+        .withColumn("end", F.lead("start").over(Window.partitionBy(key).orderBy("start")) - 1)
+        .where(F.isnotnull("owner"))
+        .select("start", "end", key, *[F.col("owner")[name].alias(name) for name in carried])
+    )
 
 
 def attach_in_force(points: DataFrame, disjoint: DataFrame, key: str, at: str) -> DataFrame:

@@ -67,6 +67,12 @@ def test_lookup_spreads_a_hot_key(spark, facts):
     assert largest_share(joins.lookup(facts, dimension, "key")) < 0.25
 
 
+def test_all_of_a_thousand_hot_keys_are_found(spark):
+    rows = spark.range(20_000, numPartitions=2).selectExpr("id % 1000 AS key")
+    with session_settings(spark, SPARK_DEFAULTS | {"spark.sql.shuffle.partitions": "1000"}):
+        assert list(joins.hot_keys(rows, ["key"]).values()) == [16] * 1000
+
+
 @pytest.mark.parametrize("settings", [{}, SPARK_DEFAULTS], ids=["cluster-like", "defaults"])
 def test_many_to_many_join_spreads_a_key_that_is_hot_on_both_sides(spark, facts, settings):
     left = facts.where("row_no < 400")
