@@ -1,14 +1,22 @@
 """Lenient typing of raw text: whatever does not parse becomes null, in any SQL mode."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rxveil.functions.text import ColumnOrName
 from rxveil.schemas import MONEY
 
+ISO_FORMAT = "yyyy-M-d"
+FORMATS_KEY = "date_formats"
+FIELD_SHAPES = {
+    "yyyy": "[0-9]{4}",
+    **dict.fromkeys(("yy", "MM", "dd"), "[0-9]{2}"),
+    **dict.fromkeys(("M", "d"), "[0-9]{1,2}"),
+}
 # Spark's casts accept more than these shapes: a bare year, a trailing time, tab padding.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -19,16 +27,46 @@ NEGLIGIBLE = 1e-40
 
 
 def coerce_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
-    """The real day that ``yyyy-M-d`` text names, outer spaces aside, else null.
+    """``parse_date`` with ``yyyy-M-d`` first, and then any other formats."""
+    return parse_date(text, (ISO_FORMAT, *other_formats))
 
-    ``other_formats`` are Spark datetime patterns to try next. A format is never guessed
-    from the data, because the result would then depend on the order of the rows.
+
+def parse_date(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """The real day of the years 1 to 9999 that the text names, outer spaces aside, else null.
+
+    ``formats`` are Spark datetime patterns, of which the first that fits wholly decides. A format
+    is never guessed from the data, because the result would then depend on the order of the rows.
     """
     trimmed = F.trim(text)
-    return F.coalesce(
-        F.when(trimmed.rlike(ISO_DATE), trimmed.try_cast("date")),
-        *[F.try_to_date(trimmed, pattern) for pattern in other_formats],
-    )
+
+    def read_as(pattern: str) -> Column:
+        if pattern == ISO_FORMAT:
+            return F.when(trimmed.rlike(ISO_DATE), trimmed.try_cast("date"))
+        day = F.try_to_date(F.when(trimmed.rlike(_shape(pattern)), trimmed), pattern)
+        return F.when(F.year(day).between(1, 9999), day)
+
+    return F.coalesce(*map(read_as, formats))
+
+
+def declare_date_formats(table: DataFrame, column: str, formats: Sequence[str]) -> DataFrame:
+    """Note in a table's schema how a text column's dates are written. The text stays as it is."""
+    if isinstance(formats, str) or not formats:
+        raise ValueError(f"{column} needs a list of at least one date format")
+    return table.withMetadata(column, {FORMATS_KEY: list(formats)})
+
+
+def declared_date(table: DataFrame, column: str) -> Column:
+    """A text column's dates by its declared formats, or as ``yyyy-M-d`` if it has none."""
+    return parse_date(column, table.schema[column].metadata.get(FORMATS_KEY, [ISO_FORMAT]))
+
+
+def _shape(pattern: str) -> str:
+    """What text must look like to fit: 'MM' is exactly two digits, and 'yyyy' four, unsigned."""
+    parts = [
+        FIELD_SHAPES.get(part[0], ".+?") if part[0][0].isalpha() else re.escape(part[0].strip("'"))
+        for part in re.finditer(r"([A-Za-z])\1*|'[^']*'|.", pattern)
+    ]
+    return rf"\A{''.join(parts)}\z"
 
 
 def coerce_number(text: ColumnOrName, kind: DecimalType = MONEY) -> Column:

@@ -9,6 +9,7 @@ from rxveil.functions.masking import TokenKey
 from rxveil.jobs.ingest import ClaimDeliveries, quarantine_sources
 from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY, output_folder
+from rxveil.privacy.safe_layer import has_claim_status
 from rxveil.quality import checks, claim_files, integrity, profiling, rejects, repairs
 from rxveil.schemas import CLAIM_FIELDS, source_file
 from rxveil.sources.tables import read_sources, read_table
@@ -117,7 +118,7 @@ def double_billed_claims(spark: SparkSession, data_dir: str, key: TokenKey = DEM
 
     A resent row is not double billing, and a claim id that was ever reversed does not count.
     """
-    sources = read_sources(spark, data_dir)
+    sources = read_sources(spark, data_dir, pharmacy_claims=has_claim_status("Paid", "Reversed"))
     return integrity.double_billed(sources.pharmacy_claims, sources.members, key)
 
 
@@ -126,7 +127,7 @@ def unmatched_reversals(spark: SparkSession, data_dir: str, key: TokenKey = DEMO
 
     They lower reported spend without cause, or point to a payment that was never loaded.
     """
-    sources = read_sources(spark, data_dir)
+    sources = read_sources(spark, data_dir, pharmacy_claims=has_claim_status("Paid", "Reversed"))
     return integrity.unmatched_reversals(sources.pharmacy_claims, sources.members, key)
 
 

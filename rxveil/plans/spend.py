@@ -9,15 +9,19 @@ from rxveil.analytics.metrics import plan_per_member
 from rxveil.functions.masking import TokenKey
 from rxveil.models.forecast import forecast_class_spend
 from rxveil.plans.defaults import DEMO_KEY, output_folder
-from rxveil.privacy.safe_layer import enrollment_safe, id_map
+from rxveil.privacy.safe_layer import enrollment_safe, has_claim_status, id_map
 from rxveil.sources.formats import store
 from rxveil.sources.tables import read_sources, read_table
 
 DEMO_FORECAST_START = date(2025, 7, 1)
 
 
-def _claims_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "pharmacy_claims"), read_table(spark, data_dir, "members")
+def _claims_and_members(
+    spark: SparkSession, data_dir: str, status: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    where = None if status is None else has_claim_status(status)
+    claims = read_table(spark, data_dir, "pharmacy_claims", where=where)
+    return claims, read_table(spark, data_dir, "members")
 
 
 def drug_class_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,7 @@ def outstanding_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refill_gaps_by_drug_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time between refills in each drug class, and how often therapy lapses."""
-    return timing.refill_gaps(*_claims_and_members(spark, data_dir))
+    return timing.refill_gaps(*_claims_and_members(spark, data_dir, "Paid"))
 
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fence is the exact third quartile plus three times the quartile range.
     """
-    return spend.amount_outliers(*_claims_and_members(spark, data_dir))
+    return spend.amount_outliers(*_claims_and_members(spark, data_dir, "Paid"))
 
 
 def approx_paid_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

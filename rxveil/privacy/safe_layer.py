@@ -7,12 +7,12 @@ other whose token is null. Repeated enrollments and claims, and all statuses, ar
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.masking import TokenKey, tokenize_id
 from rxveil.functions.months import month_bucket
-from rxveil.functions.parsing import coerce_date, coerce_number
+from rxveil.functions.parsing import coerce_number, declared_date
 from rxveil.functions.risk import condition_flag, default_risk
 from rxveil.functions.text import is_blank
 from rxveil.operators.joins import lookup
@@ -23,7 +23,7 @@ from rxveil.operators.relational import (
     project_allowed,
     with_computed_once,
 )
-from rxveil.schemas import SAFE_SCHEMAS
+from rxveil.schemas import DATE_FIELDS, SAFE_SCHEMAS
 from rxveil.sources.tables import RawSources
 
 MEMBER_ATTRIBUTES = ("age_group", "county", "state", "risk_score", "chronic_condition_flag")
@@ -105,16 +105,26 @@ def members_safe(members: DataFrame, key: TokenKey) -> DataFrame:
     return project_allowed(records, SAFE_SCHEMAS["members_safe"].names)
 
 
+def typed_enrollment(enrollment: DataFrame) -> DataFrame:
+    """All enrollments, with dates typed or null."""
+    dates = {name: declared_date(enrollment, name) for name in DATE_FIELDS["enrollment"]}
+    return with_computed_once(enrollment, dates)
+
+
 def dated_enrollment(enrollment: DataFrame) -> DataFrame:
     """Enrollments with a valid start, dates typed. An invalid end becomes an open one."""
-    dates = {name: coerce_date(name) for name in ("effective_date", "termination_date")}
-    return drop_incomplete(with_computed_once(enrollment, dates), ["effective_date"])
+    return drop_incomplete(typed_enrollment(enrollment), ["effective_date"])
+
+
+def has_claim_status(*statuses: str) -> Column:
+    """Whether a claim's status is exactly one of these."""
+    return F.col("claim_status").isin(*statuses)
 
 
 def typed_claims(claims: DataFrame) -> DataFrame:
     """All claims, with date and amount typed or null."""
-    typed = {"claim_date": coerce_date("claim_date"), "paid_amount": coerce_number("paid_amount")}
-    return with_computed_once(claims, typed)
+    day, amount = declared_date(claims, "claim_date"), coerce_number("paid_amount")
+    return with_computed_once(claims, {"claim_date": day, "paid_amount": amount})
 
 
 def priced_claims(claims: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import or_zero
 from rxveil.functions.identifiers import valid_ssn
-from rxveil.functions.parsing import coerce_date, coerce_number
+from rxveil.functions.parsing import coerce_number, declared_date
 from rxveil.functions.text import is_blank, or_empty
 from rxveil.operators.relational import distinct_keys, sum_by, union_all
 from rxveil.schemas import (
     CLAIM_FIELDS,
+    DATE_FIELDS,
     ENROLLMENT_FIELDS,
     MEMBER_FIELDS,
     QUALITY_CHECKS,
@@ -30,27 +31,28 @@ from rxveil.sources.tables import RawSources
 REVIEW_AT = 80
 COUNTS = ("row_count", *QUALITY_CHECKS)
 
-CellTest = Callable[[Column], Column]
+# Whether the cell of a table's named column fails a check.
+CellTest = Callable[[DataFrame, str], Column]
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(table: DataFrame, column: str) -> Column:
     """An empty cell. Spaces and the word 'None' are values."""
-    return or_empty(cell) == ""
+    return or_empty(column) == ""
 
 
-def is_invalid_date(cell: Column) -> Column:
-    """A cell that holds something other than a real day."""
-    return coerce_date(cell).isNull() & ~is_blank(cell)
+def is_invalid_date(table: DataFrame, column: str) -> Column:
+    """A cell that holds something other than a real day in one of its column's formats."""
+    return declared_date(table, column).isNull() & ~is_blank(column)
 
 
-def is_invalid_ssn(cell: Column) -> Column:
+def is_invalid_ssn(table: DataFrame, column: str) -> Column:
     """A cell without the shape of an SSN, blank ones included."""
-    return ~valid_ssn(cell)
+    return ~valid_ssn(column)
 
 
-def is_unusable_amount(cell: Column) -> Column:
+def is_unusable_amount(table: DataFrame, column: str) -> Column:
     """A cell that is blank or no number."""
-    return coerce_number(cell).isNull()
+    return coerce_number(column).isNull()
 
 
 CELL_TESTS: dict[str, CellTest] = {
@@ -85,14 +87,14 @@ class QualityRules:
 
 
 CLAIM_RULES = QualityRules(
-    CLAIM_FIELDS, dates=("claim_date",), amounts=("paid_amount",), needs_member=True
+    CLAIM_FIELDS, dates=DATE_FIELDS["pharmacy_claims"], amounts=("paid_amount",), needs_member=True
 )
 SOURCE_RULES = {
     "members": QualityRules(MEMBER_FIELDS, ssns=("ssn",)),
     "enrollment": QualityRules(
         ENROLLMENT_FIELDS,
         optional=("termination_date",),
-        dates=("effective_date", "termination_date"),
+        dates=DATE_FIELDS["enrollment"],
         needs_member=True,
     ),
     "pharmacy_claims": CLAIM_RULES,
@@ -120,6 +122,16 @@ def count_issues(
     return tally_records(records, rules, members, by)
 
 
+def failed_cells(table: DataFrame, rules: QualityRules) -> dict[str, Column]:
+    """For each check that looks at single cells, how many of a row's cells fail it."""
+
+    def count(check: str) -> Column:
+        failures = [CELL_TESTS[check](table, name) for name in rules.checked_fields(check)]
+        return reduce(operator.add, [failure.cast("int") for failure in failures], F.lit(0))
+
+    return {check: count(check) for check in CELL_TESTS}
+
+
 def tally_records(
     records: DataFrame, rules: QualityRules, members: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -130,9 +142,7 @@ def tally_records(
     """
     copies = F.col("copies")
     counts = {"row_count": copies, "duplicate_rows": F.col("repeats")}
-    for check, fails in CELL_TESTS.items():
-        failures = [fails(F.col(name)).cast("int") for name in rules.checked_fields(check)]
-        counts[check] = reduce(operator.add, failures, F.lit(0)) * copies
+    counts |= {check: failed * copies for check, failed in failed_cells(records, rules).items()}
     columns = [count.alias(name) for name, count in counts.items()]
 
     if rules.needs_member:

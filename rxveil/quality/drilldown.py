@@ -13,6 +13,8 @@ from rxveil.functions.text import ColumnOrName, or_empty
 from rxveil.operators.relational import without_match
 from rxveil.quality.checks import CELL_TESTS, is_missing
 
+FAILURE = "struct<column_name: string, pattern: string>"
+
 
 def value_pattern(text: ColumnOrName) -> Column:
     """The text with '9' for each digit and one 'a' for each run of letters."""
@@ -21,7 +23,7 @@ def value_pattern(text: ColumnOrName) -> Column:
 
 def dq_missing_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The empty cells of each column."""
-    counts = table.agg(*[F.count_if(is_missing(F.col(name))).alias(name) for name in columns])
+    counts = table.agg(*[F.count_if(is_missing(table, name)).alias(name) for name in columns])
     return counts.unpivot([], list(columns), "column_name", "missing_values")
 
 
@@ -64,10 +66,15 @@ def dq_unmatched_ids(child: DataFrame, parent: DataFrame, key: str) -> DataFrame
 
 
 def _failures_by_pattern(table: DataFrame, columns: Sequence[str], check: str) -> DataFrame:
-    """Columns that the table does not have are skipped."""
+    """Columns that the table does not have are skipped, so without any there are no rows."""
+    failures = [
+        F.when(CELL_TESTS[check](table, name), F.struct(F.lit(name), value_pattern(name)))
+        for name in columns
+        if name in table.columns
+    ]
+    typed = [failure.cast(FAILURE) for failure in (*failures, F.lit(None))]
     return (
-        table.unpivot([], [c for c in columns if c in table.columns], "column_name", "cell")
-        .where(CELL_TESTS[check](F.col("cell")))
-        .groupBy("column_name", value_pattern("cell").alias("pattern"))
+        table.select(F.inline(F.array_compact(F.array(*typed))))
+        .groupBy("column_name", "pattern")
         .agg(F.count("*").alias(check))
     )

@@ -95,11 +95,17 @@ def double_billed(claims: DataFrame, members: DataFrame, key: TokenKey) -> DataF
     reversed_ids = named.where(F.col("claim_status") == "Reversed").select("claim_id").distinct()
     paid = identified(named.where(F.col("claim_status") == "Paid"))
     standing = priced_claims(lookup(paid, reversed_ids, "claim_id", "left_anti"))
+    fill = ["member_id", "pharmacy_name", "drug_class", "claim_date", "paid_amount"]
+    payments = stage(standing.where("paid_amount > 0").select(*fill, "claim_id", "row_no"), "paid")
+    doubled = (
+        payments.groupBy(*fill)
+        .agg((F.min("claim_id") != F.max("claim_id")).alias("doubled"))
+        .where("doubled")
+    )
     fills = (
-        standing.where("paid_amount > 0")
-        .groupBy("member_id", "pharmacy_name", "drug_class", "claim_date", "paid_amount")
+        lookup(payments, stage(doubled, "doubled"), fill, "left_semi")
+        .groupBy(*fill)
         .agg(F.min("row_no").alias("first_row_no"), F.collect_set("claim_id").alias("claim_ids"))
-        .where(F.size("claim_ids") > 1)
     )
     excess = F.col("paid_amount") * (F.size("claim_ids") - 1)
     return fills.join(member_ids(members), "member_id").select(

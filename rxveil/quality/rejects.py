@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxveil.analytics.metrics import plan_per_member
 from rxveil.functions.amounts import money_total, ratio
 from rxveil.functions.masking import TokenKey
-from rxveil.functions.parsing import coerce_date, coerce_number
+from rxveil.functions.parsing import coerce_number, declared_date
 from rxveil.functions.text import labels_where
 from rxveil.operators.joins import lookup
 from rxveil.privacy.safe_layer import enrollment_safe, id_map, member_ids, typed_claims
@@ -38,7 +38,8 @@ def rejected_members(members: DataFrame) -> DataFrame:
 
 def rejected_enrollment(enrollment: DataFrame, known: DataFrame) -> DataFrame:
     """Enrollments of none of the ``known`` ids, or without a valid start."""
-    return _rejected(enrollment, known, bad_date=coerce_date("effective_date").isNull())
+    start = declared_date(enrollment, "effective_date")
+    return _rejected(enrollment, known, bad_date=start.isNull())
 
 
 def rejected_claims(claims: DataFrame, known: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def rejected_claims(claims: DataFrame, known: DataFrame) -> DataFrame:
     return _rejected(
         claims,
         known,
-        bad_date=coerce_date("claim_date").isNull(),
+        bad_date=declared_date(claims, "claim_date").isNull(),
         bad_amount=coerce_number("paid_amount").isNull(),
     )
 

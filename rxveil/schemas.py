@@ -77,6 +77,11 @@ SOURCE_FIELDS = {
     "enrollment": ENROLLMENT_FIELDS,
     "pharmacy_claims": CLAIM_FIELDS,
 }
+DATE_FIELDS = {
+    "members": (),
+    "enrollment": ("effective_date", "termination_date"),
+    "pharmacy_claims": ("claim_date",),
+}
 AUDIT_FIELDS = (
     "user_role",
     "question_or_action",
@@ -111,6 +116,11 @@ INPUT_SCHEMAS = {
     ),
     "question_reviews": struct(question_id=LONG, reviewed_intent=TEXT),
     "audit_history": struct(logged_at=TIMESTAMP, **typed(TEXT, *AUDIT_FIELDS)),
+    "marked_questions": struct(
+        text_id=LONG,
+        question=TEXT,
+        marks=ArrayType(struct(start=IntegerType(), length=IntegerType(), kind=TEXT)),
+    ),
 }
 
 SAFE_SCHEMAS = {

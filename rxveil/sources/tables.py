@@ -1,13 +1,14 @@
 """Raw tables kept as Parquet, and small tables declared in code."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxveil.schemas import INPUT_SCHEMAS
+from rxveil.functions.parsing import declare_date_formats
+from rxveil.schemas import DATE_FIELDS, INPUT_SCHEMAS
 from rxveil.sources.location import Location
 
 
@@ -22,24 +23,41 @@ class RawSources(NamedTuple):
         """The tables under their source names."""
         return self._asdict()
 
+    def with_date_formats(self, formats: Mapping[str, Sequence[str]]) -> "RawSources":
+        """The sources with the formats of their dates declared, by source name.
 
-def read_parquet(spark: SparkSession, path: str, name: str, keep_nulls: bool = False) -> DataFrame:
-    """Read an input table with the schema declared for ``name``, and '' for null text."""
+        The quality checks, the safe layer and all that builds on them then read dates that way.
+        """
+        tables = self.by_name()
+        for name, patterns in formats.items():
+            for column in DATE_FIELDS[name]:
+                tables[name] = declare_date_formats(tables[name], column, patterns)
+        return RawSources(**tables)
+
+
+def read_parquet(
+    spark: SparkSession, path: str, name: str, keep_nulls: bool = False, where: Column | None = None
+) -> DataFrame:
+    """Read an input table with the schema declared for ``name``, and '' for null text.
+
+    A filter on filled text cannot be pushed into the scan, so give it as ``where`` if it treats
+    null and '' alike, as a comparison with other text does.
+    """
     table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(Location(spark, path).pattern)
+    table = table if where is None else table.where(where)
     return table if keep_nulls else table.fillna("")
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, keep_nulls: bool = False
-) -> DataFrame:
-    """``read_parquet`` for ``<data_dir>/<name>.parquet``."""
+def read_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """``read_parquet`` with those ``options`` for ``<data_dir>/<name>.parquet``."""
     location = Location(spark, data_dir) / f"{name}.parquet"
-    return read_parquet(spark, location.path, name, keep_nulls)
+    return read_parquet(spark, location.path, name, **options)
 
 
-def read_sources(spark: SparkSession, data_dir: str) -> RawSources:
-    """Read the three payer sources from a folder of Parquet tables."""
-    return RawSources(*(read_table(spark, data_dir, name) for name in RawSources._fields))
+def read_sources(spark: SparkSession, data_dir: str, **where: Column) -> RawSources:
+    """Read the three payer sources from a folder of Parquet tables, with filters by source name."""
+    names = RawSources._fields
+    return RawSources(*(read_table(spark, data_dir, name, where=where.get(name)) for name in names))
 
 
 def with_zero_rows(figures: DataFrame, keys: Iterable[Sequence]) -> DataFrame:
