@@ -1,36 +1,65 @@
 """The CSV sources that the member, enrollment and pharmacy systems deliver.
 
-A source is one file, or a folder of files that are ordered by name. Each file has its
-own header, and the order of the records decides which of two is "first".
+A source is one file, or a folder of files that are ordered by name. Each file has its own header
+on its first line, and the order of the records decides which of two is "first".
+
+Reading is strict. A record with more fields than its header, or with quotes that break RFC 4180,
+would put values under the wrong names, and so perhaps an SSN into a published column. A source
+with such a record is refused. A record that ends early is filled with empty fields and counted.
 """
 
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+import logging
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxveil.functions.csv_records import RECORD, field_values, split_record, unquote
 from rxveil.functions.text import or_empty
-from rxveil.operators.joins import lookup
-from rxveil.operators.relational import is_among
-from rxveil.schemas import SOURCE_FIELDS, TEXT, source_file, struct, typed
+from rxveil.operators.relational import constant, union_all, with_computed_once
+from rxveil.schemas import SOURCE_FIELDS, source_file
 from rxveil.session import map_concurrently
-from rxveil.sources.formats import CSV_DIALECT, write_files
-from rxveil.sources.large_csv import SPLIT, LargeFiles, read_lines, split_large_files, with_origin
+from rxveil.sources.csv_splits import Split, list_splits, read_pieces
+from rxveil.sources.formats import write_files
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
-from rxveil.sources.tables import RawSources
+from rxveil.sources.tables import RawSources, literal_table
+
+log = logging.getLogger(__name__)
 
-# For each file, the position of each declared column in its header.
-Places = dict[str, list[int]]
+FAULT = "struct<position: bigint, field_count: int, header_count: int>"
+FAULTS_NAMED = 5
 
 
 class MissingColumnsError(ValueError):
     """A source's header lacks columns that its schema declares."""
 
 
+class MalformedRecordsError(ValueError):
+    """Sources hold records that cannot be read safely. No field value is ever shown.
+
+    ``records`` lists each one's ``file_name``, ``position``, ``field_count`` and ``header_count``.
+    A badly quoted record has no field count. Where its file's later records begin cannot be
+    told, so they are not listed.
+    """
+
+    def __init__(self, records: DataFrame):
+        self.records = records
+        examples = [
+            f"{name} record {position} "
+            + ("is badly quoted" if fields is None else f"has {fields} fields, not {expected}")
+            for name, position, fields, expected in records.sort(records.columns).head(FAULTS_NAMED)
+        ]
+        super().__init__(f"{records.count()} malformed record(s): {'; '.join(examples)}")
+
+
+class _Loaded(NamedTuple):
+    rows: DataFrame
+    faults: DataFrame | None
+
+
 def sink_csv(table: DataFrame, path: str) -> None:
     """Write a table as header CSV, replacing an earlier version."""
     write_files(table, Location(table.sparkSession, path), "csv")
@@ -47,110 +76,155 @@ def write_sources(sources: RawSources, source_dir: str) -> None:
     map_concurrently(spark, write, SOURCE_FIELDS)
 
 
-def scan_sources(spark: SparkSession, source_dir: str) -> RawSources:
-    """Load the three CSV sources, or fail up front with the names of all that are absent."""
+def scan_sources(spark: SparkSession, source_dir: str, refuse_short: bool = False) -> RawSources:
+    """Load the three CSV sources, or fail with all that are absent or all malformed records."""
     folder = Location(spark, source_dir)
     absent = [name for name in map(source_file, SOURCE_FIELDS) if not (folder / name).exists()]
     if absent:
         raise FileNotFoundError(f"{source_dir} lacks {', '.join(absent)}")
 
-    def scan(name: str) -> DataFrame:
-        return scan_raw_csv(spark, (folder / source_file(name)).path, SOURCE_FIELDS[name])
+    def load(name: str) -> _Loaded:
+        return _load(folder / source_file(name), SOURCE_FIELDS[name], refuse_short)
 
-    return RawSources(*map_concurrently(spark, scan, SOURCE_FIELDS))
+    loaded = map_concurrently(spark, load, SOURCE_FIELDS)
+    return RawSources(*_unless_malformed(dict(zip(map(source_file, SOURCE_FIELDS), loaded))))
 
 
-def scan_raw_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def scan_raw_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], refuse_short: bool = False
+) -> DataFrame:
     """Load ``columns`` by header name as text, with each record's place in ``row_no``.
 
-    An empty field is '', and words like 'None' or 'NA' stay text. The CSV is parsed once,
-    into Parquet, so later passes read only the columns they need.
+    An empty field is '', and words like 'None' or 'NA' stay text. Records may end in LF or CRLF,
+    and with ``refuse_short`` must have all their fields. The CSV is parsed once, into Parquet,
+    so later passes read only the columns they need.
     """
-    records, splits, places = _load_cells(Location(spark, path), columns)
-    layouts = spark.createDataFrame(_layouts(splits, places))
-    placed = lookup(records, layouts, SPLIT, spread="serial")
-    places_seen = zip(*places.values())
-    return placed.where(F.col("serial") >= F.col("first_record")).select(
-        (F.col("serial") - F.col("first_record") + F.col("first_row_no")).alias("row_no"),
-        *[_pick(index, set(seen)).alias(columns[index]) for index, seen in enumerate(places_seen)],
+    source = Location(spark, path)
+    return _unless_malformed({source.path: _load(source, columns, refuse_short)})[0]
+
+
+def _unless_malformed(sources: Mapping[str, _Loaded]) -> list[DataFrame]:
+    faults = [
+        source.faults.select(F.lit(name).alias("file_name"), "*")
+        for name, source in sources.items()
+        if source.faults is not None
+    ]
+    if faults:
+        raise MalformedRecordsError(union_all(faults))
+    return [source.rows for source in sources.values()]
+
+
+def _load(source: Location, columns: Sequence[str], refuse_short: bool) -> _Loaded:
+    splits = list_splits(source)
+    layouts = _layouts(source, splits, columns)
+    pieces = stage(_parse(read_pieces(source, splits), layouts), "csv")
+    numbering = _Numbering(splits, pieces)
+    position = F.col("serial") + _of_split(numbering.before, "bigint")
+    placed = pieces.withColumn("position", position).where(
+        F.col("position").between(*(_of_split(ends, "bigint") for ends in numbering.readable()))
     )
-
-
-def _load_cells(source: Location, columns: Sequence[str]) -> tuple[DataFrame, list[Row], Places]:
-    """Store headers and records alike by position, and find the columns in each header.
-
-    One header sets the number of cells to read; if another turns out wider, it is raised.
-    """
-    large = split_large_files(source)
-    width = max([len(columns), *(line.value.count(",") + 1 for line in read_lines(source).take(1))])
-    while True:
-        records = stage(_read_cells(source, large, width), "csv")
-        splits = _list_splits(records)
-        headers = _read_headers(records, splits, width) or {source.path: [None]}
-        lacking = {file: names for file, names in headers.items() if not set(columns) <= set(names)}
-        if all(names[-1] is None for names in lacking.values()):
-            break
-        width *= 4
-    if lacking:
-        file, names = next(iter(lacking.items()))
-        raise MissingColumnsError(f"{file} lacks {', '.join(c for c in columns if c not in names)}")
-    places = {file: list(map(names.index, columns)) for file, names in headers.items()}
-    return records, splits, places
-
-
-def _cell(place: int) -> str:
-    return f"cell_{place}"
-
-
-def _read_cells(source: Location, large: LargeFiles | None, width: int) -> DataFrame:
-    schema = struct(**typed(TEXT, *map(_cell, range(width))))
-    reader = source.spark.read.options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
-    whole_files = reader.csv(source.pattern, schema)
-    if large is None:
-        return with_origin(whole_files)
-    cells = F.from_csv("text", schema.simpleString(), {**CSV_DIALECT, "lineSep": "\n"})
-    from_large = large.records.withColumn("cells", cells).select("cells.*", *SPLIT, "serial")
-    return with_origin(whole_files.where(~large.selected)).unionByName(from_large)
-
-
-def _list_splits(records: DataFrame) -> list[Row]:
-    """One short row per file split, in source order: as many as Spark planned the scan with."""
-
-    def source_order(split: Row) -> tuple[str, int]:
-        # Spark pads the numbers of its part files to five digits only.
-        name = re.sub(r"(?<=/part-)\d{5,}", lambda number: number[0].zfill(9), unquote(split.file))
-        return name, split.block
-
-    extent = [F.min("serial").alias("start"), F.count("*").alias("size")]
-    return sorted(records.groupBy(*SPLIT).agg(*extent).collect(), key=source_order)
-
-
-def _read_headers(records: DataFrame, splits: list[Row], width: int) -> dict[str, list[str | None]]:
-    starts = {split.file: split.start for split in splits if split.block == 0}
-    openings = records.where((F.col("block") == 0) & is_among("serial", set(starts.values())))
-    found = openings.select("file", "serial", F.array(*map(_cell, range(width)))).collect()
-    return {file: names for file, serial, names in found if starts[file] == serial}
-
-
-def _layouts(splits: list[Row], places: Places) -> pa.Table:
-    """For each split: where its records start, their first number and their header's places."""
-    layouts, next_row_no = [], 1
+    records = placed.where(F.isnull("text"))
+    if numbering.has_parts:
+        parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+        joined = (
+            placed.where(F.isnotnull("text"))
+            .groupBy("position")
+            .agg(F.min("split").alias("split"), F.array_join(parts["text"], "\n").alias("text"))
+            .withColumns(dict.fromkeys(("continues", "goes_on"), F.lit(False)))
+        )
+        records = union_all([records, stage(_parse(joined, layouts), "csv")], fill_missing=True)
+
+    faults = [(position, None, layouts[split][0]) for split, position in numbering.badly_quoted]
+    faults = literal_table(source.spark, faults, FAULT) if faults else None
+    if numbering.has_parts or numbering.has_uneven:
+        surplus = F.col("field_count") - F.col("header_count")
+        long, short = records.agg(F.count_if(surplus > 0), F.count_if(surplus < 0)).first()
+        if long or (short and refuse_short):
+            uneven = records.where(surplus != 0 if refuse_short else surplus > 0)
+            uneven = uneven.select("position", "field_count", "header_count")
+            faults = uneven if faults is None else faults.union(uneven)
+        elif short:
+            log.warning("%s has %d record(s) with too few fields", source, short)
+    cells = [F.col(f"cell_{index}").alias(name) for index, name in enumerate(columns)]
+    return _Loaded(records.select(F.col("position").alias("row_no"), *cells), faults)
+
+
+def _layouts(source: Location, splits: list[Split], columns: Sequence[str]) -> list[list[int]]:
+    """For each split: the width of its file's header, and then each declared column's place."""
+    headers: dict[str, str] = {}
     for split in splits:
-        headers = int(split.block == 0)
-        layouts.append(
-            {
-                "file": split.file,
-                "block": split.block,
-                "first_record": split.start + headers,
-                "first_row_no": next_row_no,
-                "places": places[split.file],
-            }
+        if split.first_line is not None:
+            headers.setdefault(split.file, split.first_line.removesuffix("\r"))
+    layouts = {}
+    for file, header in (headers or {source.path: ""}).items():
+        names = field_values(header) or []
+        if lacking := [name for name in columns if name not in names]:
+            raise MissingColumnsError(f"{file} lacks {', '.join(lacking)}")
+        layouts[file] = [len(names), *map(names.index, columns)]
+    return [layouts.get(split.file, [0] * (1 + len(columns))) for split in splits]
+
+
+def _parse(pieces: DataFrame, layouts: list[list[int]]) -> DataFrame:
+    """Turn the ``text`` of whole records into cells. Parts keep it, and are only checked."""
+    text, continues, goes_on = F.col("text"), F.col("continues"), F.col("goes_on")
+    ended = F.when(~goes_on & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    is_part, fields, layout = continues | goes_on, F.col("fields"), F.col("layout")
+    as_if_whole = F.concat_ws("", F.when(continues, '"'), ended, F.when(goes_on, '"'))
+    computed = {
+        "fields": F.when(~is_part, split_record(ended)),
+        "layout": _of_split(layouts, "array<int>"),
+    }
+    cells = {
+        f"cell_{index}": or_empty(unquote(F.get(fields, layout[index + 1])))
+        for index in range(len(layouts[0]) - 1)
+    }
+    checks = {
+        "well_quoted": F.when(is_part, as_if_whole.rlike(RECORD)).otherwise(fields.isNotNull()),
+        "field_count": F.array_size(fields),
+        "header_count": layout[0],
+        "text": F.when(is_part, text),
+    }
+    return with_computed_once(pieces, computed).withColumns(cells | checks).drop(*computed)
+
+
+def _of_split(values: list, kind: str) -> Column:
+    return constant(values, f"array<{kind}>")[F.col("split")]
+
+
+class _Numbering:
+    """From one summary row per split: where its records stand in the source, headers left out."""
+
+    def __init__(self, splits: list[Split], pieces: DataFrame):
+        summaries = pieces.groupBy("split").agg(
+            F.max("serial").alias("begun"),
+            F.min(F.when(~F.col("well_quoted"), F.col("serial"))).alias("first_bad"),
+            F.max_by("goes_on", "line").alias("ends_in_quotes"),
+            F.bool_or(F.col("continues") | F.col("goes_on")).alias("has_parts"),
+            F.bool_or(F.col("field_count") != F.col("header_count")).alias("has_uneven"),
         )
-        next_row_no += split.size - headers
-    return pa.Table.from_pylist(layouts)
-
-
-def _pick(index: int, places_seen: set[int]) -> Column:
-    """A declared column, reading only the cells in which some file holds it."""
-    place = F.col("places")[index]
-    return or_empty(F.coalesce(*[F.when(place == at, F.col(_cell(at))) for at in places_seen]))
+        found = {row["split"]: row for row in summaries.collect()}
+        self.has_parts = any(row.has_parts for row in found.values())
+        self.has_uneven = any(row.has_uneven for row in found.values())
+        self.files = [split.file for split in splits]
+        first_split = {self.files[number]: number for number in sorted(found, reverse=True)}
+        last_split = {self.files[number]: number for number in sorted(found)}
+
+        headers = [first_split.get(file) == number for number, file in enumerate(self.files)]
+        begun = [found[number].begun if number in found else 0 for number in range(len(splits))]
+        totals = list(accumulate(count - header for count, header in zip(begun, headers)))
+        self.before = [total - count for total, count in zip(totals, begun)]
+        self.first = {file: self.before[number] + 2 for file, number in first_split.items()}
+        self.last = {file: totals[number] for file, number in last_split.items()}
+
+        self.badly_quoted: list[tuple[int, int]] = []
+        for number, row in sorted(found.items()):
+            file = self.files[number]
+            is_unclosed = row.ends_in_quotes and number == last_split[file]
+            serial = row.begun if row.first_bad is None and is_unclosed else row.first_bad
+            if serial is not None and self.before[number] + serial <= self.last[file]:
+                self.badly_quoted.append((number, self.before[number] + serial))
+                self.last[file] = self.before[number] + serial - 1
+
+    def readable(self) -> list[list[int]]:
+        """For each split its file's first position, and the last before any bad quoting."""
+        return [[ends.get(file, 0) for file in self.files] for ends in (self.first, self.last)]

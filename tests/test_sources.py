@@ -1,6 +1,7 @@
 """Reading and writing: CSV sources, typed tables, batch tables and the shared folder."""
 
 import csv
+import gzip
 import re
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,10 +15,11 @@ import pytest
 from rxveil.operators.relational import sum_by
 from rxveil.schemas import LONG, SOURCE_FIELDS, TEXT, TIMESTAMP, struct
 from rxveil.sources.batches import BatchLog, UpsertTable
+from rxveil.sources.csv_splits import list_splits
 from rxveil.sources.formats import read_files, write_files
-from rxveil.sources.large_csv import split_large_files
 from rxveil.sources.location import Location
 from rxveil.sources.raw_csv import (
+    MalformedRecordsError,
     MissingColumnsError,
     scan_raw_csv,
     scan_sources,
@@ -89,17 +91,54 @@ def test_a_large_file_is_read_in_parallel_and_in_order(spark, tmp_path, odd_valu
     (tmp_path / "2.csv").write_text('a,b\n2001,"from a\nsmall file"\n')
     expected = [(int(a), a, b) for a, b in [*rows, ("2001", "from a\nsmall file")]]
     with session_settings(spark, SMALL_SPLITS):
-        large = split_large_files(Location(spark, tmp_path))
-        assert large.records.select("block").distinct().count() > 5
+        assert len(list_splits(Location(spark, tmp_path))) > 6
         assert loaded(spark, tmp_path) == expected
 
 
-def test_a_large_file_with_stray_quotes_is_still_read(spark, tmp_path, caplog):
-    rows = [(str(n), '5" tube' if n % 500 == 0 else "x") for n in range(1, 2001)]
-    (tmp_path / "1.csv").write_text("a,b\n" + "".join(f"{a},{b}\n" for a, b in rows))
-    with session_settings(spark, SMALL_SPLITS):
-        assert loaded(spark, tmp_path) == [(int(a), a, b) for a, b in rows]
-    assert "stray quotes" in caplog.text
+@pytest.fixture(params=[{}, SMALL_SPLITS], ids=["one split", "many splits"])
+def any_split_size(spark, request):
+    with session_settings(spark, request.param):
+        yield
+
+
+def test_line_endings_and_compression_never_change_a_value(spark, tmp_path, any_split_size):
+    rows = [(str(n), ["z", "l1\r\nl2", "l1\nl2\r"][n % 3]) for n in range(300)]
+    lines = ["a,b", *(f"{a},{b}" if b == "z" else f'{a},"{b}"' for a, b in rows)]
+    for name, endings in {"1": ["\n"], "2": ["\r\n"], "3": ["\r\n"] * 99 + ["\n"]}.items():
+        text = "".join(line + endings[n % len(endings)] for n, line in enumerate(lines))
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    (tmp_path / "4.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "5.csv").write_bytes(b"\n" * 5000 + text.encode())
+    assert loaded(spark, tmp_path) == [(n, *row) for n, row in enumerate(rows * 5, start=1)]
+
+
+def test_every_ragged_record_is_named_without_its_values(spark, tmp_path, any_split_size):
+    odd = {7: "Doe, Jane,x", 400: '"' + "long\n" * 900 + '",x,', 401: "Doe, Jane,x,y", 500: "short"}
+    (tmp_path / "1.csv").write_text("a,b,c\n1,2,3\n")
+    (tmp_path / "2.csv").write_text("a,b\n" + "\n".join(odd.get(n, "1,x") for n in range(2, 900)))
+    with pytest.raises(MalformedRecordsError, match="record 7 has 3 fields, not 2") as refusal:
+        loaded(spark, tmp_path)
+    found = sorted(row[1:] for row in refusal.value.records.collect())
+    assert found == [(7, 3, 2), (400, 3, 2), (401, 4, 2)]
+    assert "Doe" not in str(refusal.value)
+
+
+@pytest.mark.parametrize("fault", ['5" tube', '"never closed', '"a"b'])
+def test_bad_quoting_is_refused_at_its_record(spark, tmp_path, any_split_size, fault):
+    later = {700: '"quoted"'} if "tube" in fault else {}
+    records = [f"{n},{({600: fault} | later).get(n, 'x')}" for n in range(1, 1500)]
+    (tmp_path / "1.csv").write_text("\n".join(["a,b", *records]))
+    with pytest.raises(MalformedRecordsError, match="record 600 is badly quoted") as refusal:
+        loaded(spark, tmp_path)
+    assert [row[1:] for row in refusal.value.records.collect()] == [(600, None, 2)]
+
+
+def test_a_short_record_is_counted_or_refused(spark, tmp_path, caplog):
+    (tmp_path / "1.csv").write_text("a,b\n1,x\n2\n")
+    assert loaded(spark, tmp_path) == [(1, "1", "x"), (2, "2", "")]
+    assert "1 record(s) with too few fields" in caplog.text
+    with pytest.raises(MalformedRecordsError, match="record 2 has 1 fields"):
+        scan_raw_csv(spark, str(tmp_path), ["a", "b"], refuse_short=True)
 
 
 @pytest.mark.parametrize("text", ["a,B\n1,2\n", "a, b\n", ""])
