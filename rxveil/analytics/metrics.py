@@ -1,15 +1,15 @@
 """The six published metric tables, computed from the safe layer.
 
 Rejected, reversed and repeated claims count as spend. Null tokens match each other, so all
-rows with a blank member id are credited to one member. Claims and enrollments are summed
-per token before any join, which makes a pooled account a single row like any other.
+rows with a blank member id are credited to one member. Safe claims and enrollments are summed
+per token before they are joined, which makes a pooled account a single row like any other.
 """
 
 from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import money_total, or_zero, ratio
@@ -21,6 +21,8 @@ from rxveil.quality.checks import total_quality_issues
 from rxveil.schemas import METRIC_SCHEMAS, PLAN
 
 MEMBER_KEY = "member_key"
+# Safe claims may be summed already. This column then says how many each row stands for.
+CLAIM_ROWS = "claim_rows"
 
 
 class Governance(NamedTuple):
@@ -34,9 +36,24 @@ class Governance(NamedTuple):
 STATED_GOVERNANCE = Governance(blocked_query_count=0, compliance_score=91)
 
 
+def is_active() -> Column:
+    """Whether an enrollment's status is exactly 'Active', whatever its dates say."""
+    return F.col("status") == "Active"
+
+
 def filter_active(enrollment: DataFrame) -> DataFrame:
-    """Enrollments whose status is exactly 'Active', whatever their dates say."""
-    return enrollment.where(F.col("status") == "Active")
+    """The active enrollments."""
+    return enrollment.where(is_active())
+
+
+def row_count(table: DataFrame) -> Column:
+    """The aggregate that counts a table's rows, or the claims that they stand for."""
+    return or_zero(F.sum(CLAIM_ROWS)) if CLAIM_ROWS in table.columns else F.count("*")
+
+
+def mean_risk(total: Column, members: Column) -> Column:
+    """The mean score, rounded half to even to three places."""
+    return F.bround(F.try_divide(total.cast("decimal(28, 6)"), members), 3).cast("double")
 
 
 def keyed(table: DataFrame) -> DataFrame:
@@ -63,7 +80,7 @@ def spend_per_member(claims_safe: DataFrame) -> DataFrame:
     return (
         keyed(claims_safe)
         .groupBy(MEMBER_KEY)
-        .agg(F.sum("paid_amount").alias("spend"), F.count("*").alias("claims"))
+        .agg(F.sum("paid_amount").alias("spend"), row_count(claims_safe).alias("claims"))
     )
 
 
@@ -112,7 +129,7 @@ def claims_trend_by_month(claims_safe: DataFrame) -> DataFrame:
         claims_safe.groupBy("claim_month")
         .agg(
             F.sum("paid_amount").cast("double").alias("total_pbm_spend"),
-            F.count("*").alias("claim_count"),
+            row_count(claims_safe).alias("claim_count"),
         )
         .orderBy("claim_month")
     )
@@ -169,25 +186,36 @@ GROUPED_METRICS: dict[str, Callable[[SafeLayer], DataFrame]] = {
 }
 
 
-def _kpi_row(totals: list[DataFrame], run_time: datetime, governance: Governance) -> DataFrame:
+def all_metrics(safe: SafeLayer, quality: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
+    """The six metric tables by name."""
+    grouped = {name: metric(safe) for name, metric in GROUPED_METRICS.items()}
+    return grouped | {"executive_metrics": executive_metrics(safe, quality, run_time)}
+
+
+def with_stated_figures(totals: DataFrame, run_time: datetime, governance: Governance) -> DataFrame:
+    """Add the governance figures to a KPI row, and the run's month if there are no claims."""
     given = {name: F.lit(value).cast("long") for name, value in governance._asdict().items()}
     month = F.coalesce("month", F.lit(f"{run_time:%Y-%m}"))
-    return side_by_side(totals).withColumns({"month": month, **given})
+    return totals.withColumns({"month": month, **given})
+
+
+def _kpi_row(totals: list[DataFrame], run_time: datetime, governance: Governance) -> DataFrame:
+    return with_stated_figures(side_by_side(totals), run_time, governance)
 
 
 def _safe_totals(safe: SafeLayer) -> list[DataFrame]:
-    mean_risk = F.try_divide(F.sum("risk_score"), F.count("*"))
+    claims = safe.pharmacy_claims_safe
     return [
         safe.members_safe.agg(
             F.count_distinct("member_token").alias("total_members"),
-            F.bround(mean_risk, 3).cast("double").alias("avg_risk_score"),
+            mean_risk(F.sum("risk_score"), F.count("*")).alias("avg_risk_score"),
             F.count_if(high_risk_flag("risk_score")).alias("high_risk_members"),
         ),
         filter_active(safe.enrollment_safe).agg(
             F.count_distinct("member_token").alias("active_members")
         ),
-        safe.pharmacy_claims_safe.groupBy("claim_month")
-        .agg(F.sum("paid_amount").alias("spend"), F.count("*").alias("claims"))
+        claims.groupBy("claim_month")
+        .agg(F.sum("paid_amount").alias("spend"), row_count(claims).alias("claims"))
         .agg(
             F.max("claim_month").alias("month"),
             money_total("spend").cast("double").alias("total_pbm_spend"),

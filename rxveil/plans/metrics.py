@@ -4,13 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxveil.analytics import metrics
+from rxveil.analytics import metrics, source_metrics
 from rxveil.functions.masking import TokenKey
 from rxveil.insights import dashboard
 from rxveil.jobs import publish
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME, output_folder, publish_tables
 from rxveil.privacy.safe_layer import build_safe_layer, safe_table
-from rxveil.quality.checks import quality_summary
 from rxveil.session import map_concurrently
 from rxveil.sources.publication import Publication
 from rxveil.sources.tables import read_sources
@@ -49,7 +48,8 @@ def active_members_by_plan(
 
     Only the status text decides. A member who is active in two plans counts in both.
     """
-    return metrics.active_members_by_plan(enrollment_safe(spark, data_dir, key))
+    sources = read_sources(spark, data_dir, enrollment=metrics.is_active())
+    return metrics.active_members_by_plan(safe_table("enrollment_safe", sources, key))
 
 
 def pbm_spend_by_plan(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
@@ -57,8 +57,7 @@ def pbm_spend_by_plan(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_K
 
     Taking one plan per member keeps a claim from being counted once for every enrollment.
     """
-    tables = _safe_tables(spark, data_dir, key, "pharmacy_claims_safe", "enrollment_safe")
-    return metrics.pbm_spend_by_plan(*tables)
+    return source_metrics.pbm_spend_by_plan(read_sources(spark, data_dir), key)
 
 
 def rx_spend_by_age_group(
@@ -68,8 +67,7 @@ def rx_spend_by_age_group(
 
     The mean is per claim, not per member.
     """
-    tables = _safe_tables(spark, data_dir, key, "pharmacy_claims_safe", "members_safe")
-    return metrics.rx_spend_by_age_group(*tables)
+    return source_metrics.rx_spend_by_age_group(read_sources(spark, data_dir), key)
 
 
 def claims_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +94,7 @@ def executive_metrics(
 
     Members, spend, risk and quality issues over all time, labelled with the latest claim month.
     """
-    sources = read_sources(spark, data_dir)
-    safe, quality = build_safe_layer(sources, key), quality_summary(sources)
-    return metrics.executive_metrics(safe, quality, run_time)
+    return source_metrics.executive_metrics(read_sources(spark, data_dir), key, run_time)
 
 
 def run_manifest(
