@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import or_zero
 from rxveil.functions.text import ColumnOrName
-from rxveil.session import map_concurrently
+from rxveil.operators.joins import lookup
+from rxveil.schemas import SCORE
+from rxveil.sources.scratch import checkpoint, stage
 
 TRAIN, TEST = "train", "test"
 HOLD_OUT_EVERY = 5
-# Categories beyond the most frequent ones share one "other" level.
-MAX_CATEGORIES = 24
-MIN_CATEGORY_ROWS = 5
+FOLDS = 10
+# A category's mean counts the overall mean as this many further rows.
+PRIOR_ROWS = 3
 
 
 def hold_out(row_id: str) -> Column:
@@ -27,15 +29,30 @@ def log_scale(value: ColumnOrName) -> Column:
     return F.log1p(F.greatest(or_zero(value).cast("double"), F.lit(0.0)))
 
 
-def indicators(train: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """A 0/1 feature for each of the frequent values that the training rows have."""
-
-    def frequent(column: str) -> list[Column]:
-        counts = train.groupBy(column).count().where(F.col("count") >= MIN_CATEGORY_ROWS)
-        leaders = counts.orderBy(F.desc("count"), column).limit(MAX_CATEGORIES).collect()
-        return [(F.col(column) == value).cast("double") for value, _ in leaders]
-
-    return sum(map_concurrently(train.sparkSession, frequent, columns), [])
+def with_target_means(rows: DataFrame, categories: Sequence[str], label: str) -> DataFrame:
+    """Replace each category by the mean label of the train rows that share its value.
+
+    Every value counts, however many there are, and a rare one stays near the overall mean. A train
+    row's mean leaves out its own fold, so that the feature does not give away its label.
+    """
+    is_train = F.col("split") == TRAIN
+    (overall,) = rows.where(is_train).agg(F.avg(F.col(label).cast(SCORE)).cast("double")).first()
+    fold = F.when(is_train, F.pmod(F.hash("row_no"), F.lit(FOLDS))).otherwise(FOLDS)
+
+    def mean_without(left_out: int) -> Column:
+        # Summing decimals keeps the result independent of the order of the rows.
+        seen = F.when(fold != left_out, F.col(label).cast(SCORE))
+        total = or_zero(F.sum(seen)).cast("double") + PRIOR_ROWS * overall
+        return total / (F.count(seen) + PRIOR_ROWS)
+
+    encoded = rows
+    for name in categories:
+        by_fold = F.array(*map(mean_without, range(FOLDS + 1))).alias("_means")
+        means = rows.where(is_train).groupBy(name).agg(by_fold)
+        joined = lookup(encoded, stage(means, "means"), name, "left", sample_from=rows)
+        mean = F.coalesce(F.col("_means")[fold], F.lit(overall))
+        encoded = joined.withColumn(name, mean).drop("_means")
+    return checkpoint(encoded)
 
 
 def with_features(table: DataFrame, features: Sequence[Column]) -> DataFrame:

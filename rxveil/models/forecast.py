@@ -10,7 +10,11 @@ from rxveil.functions.months import month_label, month_number, month_start
 from rxveil.privacy.safe_layer import member_ids, valid_claims
 from rxveil.sources.scratch import checkpoint
 
-HISTORY_MONTHS = 18
+# Every month counts, but one that lies this many months further back counts half as much.
+HALF_LIFE_MONTHS = 24.0
+# Empty months between two with claims count as 0. A longer silence than this is taken for a hole
+# in the data, such as the one after a mistyped year.
+LONGEST_PAUSE_MONTHS = 6
 # A line through fewer months than this says nothing about a class's own growth.
 MIN_TREND_MONTHS = 6
 # How far a class's true monthly growth is expected to lie from that of all classes.
@@ -18,14 +22,20 @@ GROWTH_SPREAD = 0.005
 # No month counts for more than this many times the class's upper quartile, so that one
 # mistyped amount or a flood of resent rows does not carry over into the forecast.
 SPIKE_FACTOR = 2
+AMOUNTS = ("spend", "per_day")
 
 
 def forecast_class_spend(
-    claims: DataFrame, members: DataFrame, first_month: date, months: int = 3
+    claims: DataFrame,
+    members: DataFrame,
+    first_month: date,
+    months: int = 3,
+    half_life: float = HALF_LIFE_MONTHS,
 ) -> DataFrame:
     """For each class with earlier claims and each coming month: forecast and actual spend.
 
-    A least-squares line through each class's spend per day gives its level and growth.
+    A least-squares line through all earlier months of a class's spend per day gives its level
+    and growth, with weights that halve every ``half_life`` months back.
     Classes with few, large claims have noisy lines, so growth is a credibility-weighted mix
     of a class's own and that of all classes. Nothing dated from ``first_month`` on affects
     a forecast.
@@ -38,7 +48,7 @@ def forecast_class_spend(
         .agg(F.sum("paid_amount").alias("spend"))
         .withColumn("per_day", F.col("spend").cast("double") / _days_in(origin + offset))
     )
-    lines = checkpoint(_fit_lines(_without_spikes(monthly), months))
+    lines = checkpoint(_fit_lines(_with_empty_months(_without_spikes(monthly)), months, half_life))
 
     credibility, own = F.col("credibility"), F.col("growth")
     # Summing decimals keeps the result independent of the order of the classes.
@@ -56,7 +66,7 @@ def forecast_class_spend(
 
 
 def _in_history() -> Column:
-    return F.col("offset").between(-HISTORY_MONTHS, -1)
+    return F.col("offset") < 0
 
 
 def _without_spikes(monthly: DataFrame) -> DataFrame:
@@ -65,29 +75,42 @@ def _without_spikes(monthly: DataFrame) -> DataFrame:
     return monthly.withColumn("per_day", F.greatest(F.least("per_day", limit), -limit))
 
 
-def _fit_lines(monthly: DataFrame, months: int) -> DataFrame:
-    """One line per class, from its first month in the history on. Empty months count as 0."""
-    x = F.when(_in_history(), F.col("offset"))
-    y = F.when(x.isNotNull(), F.col("per_day"))
+def _with_empty_months(monthly: DataFrame) -> DataFrame:
+    """Add a 0 for each month of a pause, and for each one since the class's last claim."""
+    offset = F.col("offset")
+    following = F.lead(offset).over(Window.partitionBy("drug_class").orderBy(offset))
+    resumes = F.coalesce(following < 0, F.lit(False))
+    is_hole = resumes & (following - offset - 1 > LONGEST_PAUSE_MONTHS)
+    last = F.when(~_in_history() | is_hole, offset).when(resumes, following - 1).otherwise(-1)
+    own = {name: or_zero(F.when(F.col("month") == offset, F.col(name))) for name in AMOUNTS}
+    return (
+        monthly.withColumn("last", last)
+        .withColumn("month", F.explode(F.sequence(offset, "last")))
+        .withColumns({**own, "offset": F.col("month")})
+    )
+
+
+def _fit_lines(monthly: DataFrame, months: int, half_life: float) -> DataFrame:
+    """One weighted line per class that has a history."""
+    x, y = F.col("offset").cast("double"), F.col("per_day")
+    w = F.when(_in_history(), F.pow(2, (x + 1) / half_life))
+    moments = {"centre": x, "level": y, "xx": x * x, "xy": x * y, "yy": y * y}
     actuals = [money_total(F.when(F.col("offset") == at, F.col("spend"))) for at in range(months)]
     n, level, centre, slope = map(F.col, ("n", "level", "centre", "slope"))
-    spread_of_x = n * (n * n - 1) / 12
-    residual = F.greatest(F.col("yy") - n * level**2 - spread_of_x * slope**2, F.lit(0.0))
-    growth_variance = residual / (n - 2) / spread_of_x / level**2
-    has_trend = (n >= MIN_TREND_MONTHS) & (level > 0)
+    spread_of_x = F.col("xx") - centre**2
+    residual = F.greatest(F.col("yy") - level**2 - spread_of_x * slope**2, F.lit(0.0))
+    growth_variance = F.try_divide(residual, (n - 2) * spread_of_x * level**2)
+    has_trend = (F.round(n) >= MIN_TREND_MONTHS) & (level > 0)
     return (
         monthly.groupBy("drug_class")
         .agg(
-            F.min("offset").alias("earliest"),
-            (-F.min(x)).alias("n"),
-            F.sum(y).alias("y"),
-            F.sum(x * y).alias("xy"),
-            F.sum(y * y).alias("yy"),
+            # As many equally weighted months would say as much.
+            (F.sum(w) ** 2 / F.sum(w * w)).alias("n"),
+            *[(F.sum(w * value) / F.sum(w)).alias(name) for name, value in moments.items()],
             F.array(*actuals).alias("actuals"),
         )
-        .where("earliest < 0")
-        .withColumns({"level": F.col("y") / n, "centre": -(n + 1) / 2})
-        .withColumn("slope", F.try_divide(F.col("xy") - centre * F.col("y"), spread_of_x))
+        .where(n.isNotNull())
+        .withColumn("slope", F.try_divide(F.col("xy") - centre * level, spread_of_x))
         .withColumn("growth", or_zero(F.when(has_trend, slope / level)))
         .withColumn(
             "credibility", or_zero(F.when(has_trend, 1 / (1 + growth_variance / GROWTH_SPREAD**2)))

@@ -12,7 +12,7 @@ from rxveil.functions.amounts import or_zero
 from rxveil.functions.masking import TokenKey
 from rxveil.functions.parsing import coerce_number
 from rxveil.functions.risk import default_risk
-from rxveil.models.features import TRAIN, hold_out, indicators, log_scale, with_features
+from rxveil.models.features import TRAIN, hold_out, log_scale, with_features, with_target_means
 from rxveil.privacy.safe_layer import (
     first_records,
     identified,
@@ -53,7 +53,8 @@ def impute_risk_scores(members: DataFrame, claims: DataFrame, key: TokenKey) ->
     estimate = F.lit(None).cast("double")
     if not rows.where(is_train).isEmpty():
         usage = [log_scale("claim_count"), log_scale("total_spend"), F.col("claim_count") == 0]
-        rows = with_features(rows, [*usage, *indicators(rows.where(is_train), CATEGORIES)])
+        rows = with_target_means(rows, CATEGORIES, "reported_score")
+        rows = with_features(rows, [*usage, *map(F.col, CATEGORIES)])
         ridge = LinearRegression(labelCol="reported_score", regParam=RIDGE_PENALTY, solver="normal")
         rows = ridge.fit(rows.where(is_train)).transform(rows)
         estimate = F.round(_within_unit(F.col("prediction")), PLACES)
@@ -106,8 +107,10 @@ def predict_high_cost(
     if base_rate not in (None, 0, 1):
         usage = [*map(log_scale, history), or_zero("claims") == 0]
         risk = [F.col("risk"), F.col("risk") == 0]
-        rows = with_features(rows, [*usage, *risk, *indicators(rows.where(is_train), CATEGORIES)])
-        # With a few dozen features, Newton steps need far fewer passes than gradient steps.
+        log_odds = [F.log(F.col(name) / (1 - F.col(name))) for name in CATEGORIES]
+        rows = with_target_means(rows, CATEGORIES, "label")
+        rows = with_features(rows, [*usage, *risk, *log_odds])
+        # With so few features, Newton steps need far fewer passes than gradient steps.
         logistic = GeneralizedLinearRegression(
             family="binomial", regParam=LOGISTIC_PENALTY, maxIter=NEWTON_STEPS
         )

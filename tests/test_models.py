@@ -166,3 +166,36 @@ def test_a_class_with_a_clear_trend_of_its_own_keeps_it(spark):
     claims = input_table(spark, "pharmacy_claims", rows)
     for row in forecast_class_spend(claims, members, JULY).collect():
         assert row.forecast_spend == pytest.approx(max(float(row.actual_spend), 0), rel=0.01)
+
+
+def test_the_oldest_of_48_months_reaches_the_forecast_but_a_stray_year_does_not(spark):
+    def forecast(oldest_amount: int, *stray_days: str) -> float:
+        days = [f"{month // 12}-{month % 12 + 1}-15" for month in range(24258, 24306)]
+        amounts = dict.fromkeys([*days, *stray_days], 100) | {days[0]: oldest_amount}
+        rows = [{"claim_date": day, "paid_amount": str(paid)} for day, paid in amounts.items()]
+        tables = input_table(spark, "pharmacy_claims", rows), input_table(spark, "members", [{}])
+        return frame(forecast_class_spend(*tables, JULY)).forecast_spend.sum()
+
+    steady = forecast(100)
+    assert steady == pytest.approx(300, rel=0.02)
+    assert forecast(190) < steady - 1
+    assert forecast(100, "1900-01-01") == pytest.approx(steady)
+
+
+def test_the_hundredth_diagnosis_moves_both_predictions(spark):
+    conditions = [f"common {number % 99}" for number in range(1980)] + ["rarest"] * 15
+    is_grave = [name == "rarest" or name.endswith("7") for name in conditions]
+    people = [
+        {"member_id": f"M{n}", "chronic_condition": name, "risk_score": "0.9" if grave else "0.2"}
+        for n, (name, grave) in enumerate(zip(conditions, is_grave))
+    ]
+    costly = {"claim_date": "2025-05-01", "paid_amount": "5000"}
+    claims = [costly | person for person, grave in zip(people, is_grave) if grave]
+    members = input_table(spark, "members", people)
+    no_claims, claims = (input_table(spark, "pharmacy_claims", rows) for rows in ([], claims))
+
+    scores = frame(models.impute_risk_scores(members, no_claims, DEMO_KEY))
+    assert scores.predicted_score[1980:].min() > 0.7 > 0.3 > scores.predicted_score[0]
+    unscored = members.withColumn("risk_score", F.lit(""))
+    odds = frame(models.predict_high_cost(unscored, claims, DEMO_KEY, 2025))
+    assert odds.probability[1980:].min() > 0.5 > odds.probability[0]
