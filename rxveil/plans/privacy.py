@@ -11,8 +11,10 @@ from rxveil.jobs import maintain
 from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME, output_folder, publish_tables
 from rxveil.privacy import compliance, disclosure, policy, redaction, release
+from rxveil.privacy.dictionary import organisation_names
 from rxveil.schemas import SAFE_SCHEMAS
 from rxveil.sources.formats import store
+from rxveil.sources.location import Location
 from rxveil.sources.publication import Publication
 from rxveil.sources.tables import read_sources, read_table
 
@@ -63,7 +65,8 @@ def redact_audit_history(
 def deidentify_question_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question and audit entry without names, diagnoses and shaped identifiers.
 
-    Names and diagnoses are learned from the member table, since no pattern describes them.
+    No pattern describes names and diagnoses. They are known from the member table, and are told
+    from their context as the marked questions teach it, if the folder has that table.
     """
     questions = read_table(spark, data_dir, "questions").selectExpr(
         "'questions' AS source", "question_id", "asked_at AS timestamp", "question AS text"
@@ -72,7 +75,10 @@ def deidentify_question_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "'audit_history' AS source", "logged_at AS timestamp", "question_or_action AS text"
     )
     texts = union_all([questions, entries], fill_missing=True)
-    return redaction.deidentify(texts, "text", read_table(spark, data_dir, "members"))
+    has_marks = (Location(spark, data_dir) / "marked_questions.parquet").exists()
+    marked = read_table(spark, data_dir, "marked_questions") if has_marks else None
+    sources = read_sources(spark, data_dir)
+    return redaction.deidentify(texts, "text", sources.members, organisation_names(sources), marked)
 
 
 def token_collision_audit(

@@ -1,26 +1,38 @@
-"""The terms that de-identification looks for, derived from the member table and the texts.
+"""The terms that de-identification knows, and the role that each gives to its words.
 
-A term is one or more lower-cased words with single spaces, and its role is one letter.
+A term is any number of lower-cased words with single spaces, and its role is one letter. How often
+a word occurs in the texts plays no part, so a person who is asked about often is no less protected.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxveil.functions.amounts import or_zero
-from rxveil.functions.text import ColumnOrName, lower_words
+from rxveil.functions.text import lower_words
 from rxveil.operators.joins import lookup
+from rxveil.operators.relational import constant, union_all
 from rxveil.sources.scratch import stage
-from rxveil.sources.tables import literal_table
+from rxveil.sources.tables import RawSources, literal_table
 
 # A marker left by an earlier redaction is one word, so that no part of it can match.
 WORD = r"\[[A-Z]++\]|[\p{L}\p{M}\p{N}]++"
 CAPITALISED_WORD = r"(?<![\p{L}\p{M}])[\p{Lu}\p{Lo}][\p{L}\p{M}]*+"
-# Where roles compete for a word, the one that sorts first wins.
-DIAGNOSIS, NAME, UNFAMILIAR = "D", "N", "u"
+# Where roles compete for a word, the one that sorts first wins. A word is ambiguous if it is both
+# ordinary and part of a member's name, like 'Will'.
+DIAGNOSIS, NAME, ORGANISATION, NAME_PART, AMBIGUOUS, ORDINARY = "DNOPQo"
 
-# Clerks type remarks after a name or diagnosis. An entry with more words has one too.
+# Clerks type remarks after a name or diagnosis.
 REMARK = r"(?is)(;| - | c/o ).*"
-MAX_TERM_WORDS = 6
+# Words that are ordinary even if no marked text shows it: function words, and this field's own.
+EVERYDAY_WORDS = """
+    a about after all also am an and any are as at be been before between both but by can could
+    did do does each for from get give had has have he her hi his how i if in into is it its last
+    list many may me more most much my next no none not now of on one or our over per please she
+    should show since so some still take tell than thanks that the their them then there these they
+    this to top under up us was we were what when where which who why will with would you your
+    active age amount average board claim claims class compare cost count county coverage drug
+    enrolled enrollment epo executive high hmo ma member members month monthly name paid pbm
+    pharmacy plan plans ppo quarter report risk rx score spend ssn summary total trend type year
+""".split()
 NO_DIAGNOSIS = ("none", "na", "nan", "null", "no", "unknown")
 # Everyday words for conditions, which people type instead of the member system's terms.
 COMMON_DIAGNOSES = (
@@ -49,59 +61,69 @@ COMMON_DIAGNOSES = (
 )
 # Shorter terms turn into other words when they are mistyped.
 MIN_MISTYPED_LENGTH = 6
-# A word is ordinary if it occurs this often, both outright and per text, and over twice
-# as often per text as per member name. That spares 'plan' even if a Mr Plan is a member.
-ORDINARY_USES, ORDINARY_SHARE = 5, 0.001
 
 
-def build_dictionary(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Each ``term`` with its ``role``, for texts that are given as arrays of ``words``."""
-    terms = _name_terms(texts, members).unionByName(_diagnosis_terms(members))
-    return terms.groupBy("term").agg(F.min("role").alias("role"))
+def organisation_names(sources: RawSources) -> DataFrame:
+    """Each ``name`` of a plan, pharmacy, drug class or county. They often sound like people's."""
+    columns = {
+        "members": ["county"],
+        "enrollment": ["plan_name"],
+        "pharmacy_claims": ["pharmacy_name", "drug_class"],
+    }
+    return union_all(
+        table.select(F.explode(F.array(*columns[source])).alias("name"))
+        for source, table in sources.by_name().items()
+    ).distinct()
+
+
+def build_dictionary(
+    members: DataFrame, organisations: DataFrame | None, ordinary: DataFrame | None
+) -> DataFrame:
+    """Each ``term`` with its ``role``. ``ordinary`` has further terms that are no one's name."""
+    everyday = F.explode(constant(EVERYDAY_WORDS, "array<string>")).alias("term")
+    everyday = members.sparkSession.range(0, 1, numPartitions=1).select(everyday)
+    ordinary = everyday if ordinary is None else stage(everyday.union(ordinary).distinct(), "words")
+    terms = [
+        _name_terms(members, ordinary),
+        _diagnosis_terms(members),
+        ordinary.withColumn("role", F.lit(ORDINARY)),
+    ]
+    if organisations is not None:
+        # One word alone is no context: a member who shares it with a county stays protected.
+        words = lower_words("name", WORD)
+        phrase = F.array_join(words, " ").alias("term"), F.lit(ORGANISATION).alias("role")
+        terms.append(organisations.where(F.size(words) > 1).select(*phrase))
+    is_ambiguous = (F.min("role") == NAME_PART) & (F.max("role") == ORDINARY)
+    role = F.when(is_ambiguous, AMBIGUOUS).otherwise(F.min("role"))
+    return union_all(terms).groupBy("term").agg(role.alias("role"))
 
 
 def _name_words(entry: str) -> Column:
-    """The words of a name, given name first; of an entry with a remark, the capitalised ones."""
-    given_name_first = F.regexp_replace(entry, r"\A([^,;]++),([^,;]++)\z", "$2 $1")
-    words = lower_words(given_name_first, WORD)
-    has_remark = F.col(entry).rlike(REMARK) | (F.size(words) > MAX_TERM_WORDS)
-    return F.when(has_remark, lower_words(entry, CAPITALISED_WORD)).otherwise(words)
+    """The words of a name without any remark, given name first."""
+    bare = F.regexp_replace(entry, REMARK, "")
+    return lower_words(F.regexp_replace(bare, r"\A([^,]++),([^,]++)\z", "$2 $1"), WORD)
 
 
-def _name_terms(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The name parts and unfamiliar words of the texts, and full names with an ordinary part."""
-    names = stage(members.select(_name_words("member_name").alias("words")), "names")
+def _name_terms(members: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """Every part of every name, and whole names where a part alone would pass as ordinary."""
+    in_remark = lower_words(F.regexp_extract("member_name", REMARK, 0), CAPITALISED_WORD)
+    names = members.select(_name_words("member_name").alias("words"), in_remark.alias("others"))
+    names = stage(names, "names")
     first, last = F.try_element_at("words", F.lit(1)), F.try_element_at("words", F.lit(-1))
+    part = F.explode(F.concat("words", "others", F.array(F.concat(first, last)))).alias("term")
+    is_more_than_initial = F.col("term").rlike(r"\p{L}\p{M}*\p{L}|\p{Lo}")
+    parts = names.select(part, F.lit(NAME_PART).alias("role")).where(is_more_than_initial)
 
-    in_texts = _word_counts(texts, "words", "uses")
-    in_names = _word_counts(names, F.array_append("words", F.concat(first, last)), "bearers")
-    uses, bearers = F.col("uses"), or_zero("bearers")
-    least_share = F.greatest(F.lit(ORDINARY_SHARE), 2 * bearers / max(names.count(), 1))
-    ordinary = (uses >= ORDINARY_USES) & (uses > least_share * texts.count())
-    vocabulary = in_texts.join(in_names, "term", "left").withColumn("ordinary", ordinary)
-    vocabulary = stage(vocabulary, "vocabulary")
-
-    role = F.when((bearers > 0) & (F.length("term") > 1), NAME).otherwise(UNFAMILIAR)
-    parts = vocabulary.where(~F.col("ordinary") & F.col("term").rlike(r"\A[\p{L}\p{M}]+\z"))
-
-    of_several_words = names.where(F.size("words").between(2, MAX_TERM_WORDS))
-    by_part = of_several_words.withColumn("term", F.explode("words"))
-    plain_names = lookup(by_part, vocabulary.where("ordinary"), "term", "left_semi", spread="words")
+    by_part = names.where(F.size("words") > 1).withColumn("term", F.explode("words"))
+    plain_names = lookup(by_part, ordinary, "term", "left_semi", spread="words")
     spellings = F.array(F.array_join("words", " "), F.concat_ws(" ", first, last))
-    full_names = plain_names.select(F.explode(spellings), F.lit(NAME))
-    return parts.select("term", role.alias("role")).union(full_names)
-
-
-def _word_counts(table: DataFrame, words: ColumnOrName, name: str) -> DataFrame:
-    terms = table.select(F.explode(words).alias("term"))
-    return terms.groupBy("term").agg(F.count("*").alias(name))
+    return parts.union(plain_names.select(F.explode(spellings), F.lit(NAME)))
 
 
 def _diagnosis_terms(members: DataFrame) -> DataFrame:
     """Each diagnosis as written, with one letter dropped, and with two neighbours swapped."""
     recorded = members.select("chronic_condition").distinct()
     words = lower_words(F.regexp_replace("chronic_condition", REMARK, ""), WORD)
-    recorded = recorded.where(F.size(words) <= MAX_TERM_WORDS)
     recorded = recorded.select(F.array_join(words, " ").alias("term"))
     common = literal_table(members.sparkSession, zip(COMMON_DIAGNOSES), recorded.schema)
     term, place = F.col("term"), F.col("place")

@@ -1,23 +1,55 @@
-"""Removing personal data from free text: by shape, and by what the member table knows.
+"""Removing personal data from free text: by shape, by dictionary and by context.
 
-Names and diagnoses have no fixed shape, so they are looked up. The dictionary grows with
-the members and is joined, never collected. Each word of a text gets a one-letter role, and
-the text is rewritten from the resulting string of roles.
+Names and diagnoses have no fixed shape, so they are looked up, and told from their context. The
+dictionary grows with the members and is joined, never collected. Each word of a text gets a
+one-letter role, a few rules run over that string of roles, and the text is rewritten from it.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.identifiers import SHAPES, count_shape, redact_shape
-from rxveil.functions.text import ColumnOrName, lower_words
+from rxveil.functions.text import ColumnOrName, lower_words, or_empty
+from rxveil.models.tagger import KINDS, WordTagger
 from rxveil.operators.joins import lookup
-from rxveil.privacy.dictionary import DIAGNOSIS, NAME, UNFAMILIAR, WORD, build_dictionary
+from rxveil.operators.relational import with_computed_once
+from rxveil.privacy.dictionary import (
+    AMBIGUOUS,
+    DIAGNOSIS,
+    NAME,
+    NAME_PART,
+    ORGANISATION,
+    WORD,
+    build_dictionary,
+)
+from rxveil.session import run_concurrently
 from rxveil.sources.scratch import stage
 
 NO_ROLE = "."
+# Roles that a word gets from its spelling: it ends an organisation's name, it is a title, or it
+# is capitalised and no dictionary knows it.
+ENDING, TITLE, UNFAMILIAR = "STU"
+ORGANISATION_ENDINGS = """
+    advantage basic care choice clinic county flex health hospital pharmacy plus prime rx select
+""".split()
+TITLES = ["dr", "miss", "mr", "mrs", "ms", "mx", "prof"]
+NAME_LIKE = f"[{NAME_PART}{UNFAMILIAR}]"
+# In order: patterns over the string of roles, and the role that a matching word gets.
+CONTEXT_RULES = (
+    (f"(?<![{NAME}{NAME_PART}{TITLE}]){NAME_LIKE}(?={ENDING})", NO_ROLE),
+    (f"{NAME_PART}|(?<=[{TITLE}{UNFAMILIAR}]){UNFAMILIAR}", NAME),
+    (f"{UNFAMILIAR}(?={NAME})|(?<={NAME}){UNFAMILIAR}", NAME),
+)
 MARKERS = {NAME: "[NAME]", DIAGNOSIS: "[DIAGNOSIS]"}
+SHAPE_MARKERS = [(pattern, f"[{shape.upper()}]") for shape, pattern in SHAPES.items()]
+# A word's shape. In a text that is all in one case, capitals say nothing.
+CAPITALISED, SMALL, UNKNOWN_CASE = "X", "x", "?"
 # Terms of several words are looked for only after a word in one of this many hash buckets.
 OPENER_BUCKETS = 65536
+# A bucket lists its terms' lengths up to this one, which bounds it. All longer ones are tried.
+LISTED_LENGTHS = 256
 
 
 def redact_shapes(table: DataFrame, text: str) -> DataFrame:
@@ -29,21 +61,46 @@ def redact_shapes(table: DataFrame, text: str) -> DataFrame:
     return table
 
 
-def deidentify(table: DataFrame, text: str, members: DataFrame) -> DataFrame:
+def deidentify(
+    table: DataFrame,
+    text: str,
+    members: DataFrame,
+    organisations: DataFrame | None = None,
+    marked: DataFrame | None = None,
+) -> DataFrame:
     """Replace shaped identifiers, people's names and diagnoses in a column, and count each.
 
-    A name is a member's full name, or any part of one that is no ordinary word, together
-    with an unfamiliar word next to it: a typo, an initial or a relative's given name. A
-    diagnosis is a common one or one that a member has, even with a letter dropped or two
-    swapped. Case does not matter. Names that share no part with a member's are not found.
+    A name is any part of a member's name, unless it is an ordinary word in lower case or stands
+    in the name of a plan, pharmacy or place, such as one of the ``organisations``. So is an
+    unfamiliar capitalised word next to a name, a title or another such word. A diagnosis is a
+    common one or one that a member has, of any length, even with a letter dropped or two swapped.
+
+    With ``marked`` questions, a model learns from them what else is a name or a diagnosis, and
+    which words are ordinary. Without them a stranger's name is found only by its capitals.
     """
-    added = {"_text_no": F.monotonically_increasing_id(), "_words": lower_words(text, WORD)}
-    texts = stage(redact_shapes(table, text).withColumns(added), "texts")
-    worded = texts.select("_text_no", F.col("_words").alias("words"))
-    dictionary = stage(build_dictionary(worded, members), "dictionary")
 
-    roles = F.coalesce("_roles", F.lit(""))
-    return texts.join(_role_strings(_hits(worded, dictionary)), "_text_no", "left").select(
+    def prepare_texts() -> DataFrame:
+        redacted = redact_shapes(table, text)
+        worded = F.struct(F.monotonically_increasing_id().alias("text_no"), *_worded(text))
+        return stage(redacted.withColumn("_worded", worded), "texts")
+
+    examples = None if marked is None else stage(_examples(marked), "examples")
+    ordinary = None if examples is None else _ordinary_words(examples)
+    texts, dictionary, tagger = run_concurrently(
+        table.sparkSession,
+        prepare_texts,
+        lambda: stage(build_dictionary(members, organisations, ordinary), "dictionary"),
+        lambda: None if examples is None else WordTagger.fit(examples),
+    )
+    worded = texts.select("_worded.*")
+    hits = _hits(worded, dictionary)
+    if tagger is not None:
+        role = F.when(F.col("kind") == "name", NAME).otherwise(DIAGNOSIS)
+        hits = hits.union(tagger.tag(worded).select("text_no", "place", role))
+
+    known = texts.join(_role_strings(hits), F.col("_worded.text_no") == F.col("_text_no"), "left")
+    roles = F.col("_roles")
+    return with_computed_once(known, {"_roles": _in_context()}).select(
         *[_rewritten(text).alias(text) if name == text else name for name in table.columns],
         F.regexp_count(roles, F.lit(f"{NAME}+")).alias("names_removed"),
         F.regexp_count(roles, F.lit(f"{DIAGNOSIS}+")).alias("diagnoses_removed"),
@@ -51,49 +108,135 @@ def deidentify(table: DataFrame, text: str, members: DataFrame) -> DataFrame:
     )
 
 
+def _worded(text: ColumnOrName) -> list[Column]:
+    """A text's lower-cased ``words``, and their ``shapes``."""
+    text = or_empty(text)
+    written = F.regexp_extract_all(text, F.lit(WORD), 0)
+    has_both_cases = text.rlike(r"\p{Ll}") & text.rlike(r"(?<![\[A-Z])\p{Lu}")
+
+    def shape(word: Column) -> Column:
+        return F.when(word.rlike(r"\A[\p{Lu}\p{Lo}][\p{L}\p{M}]*\z"), CAPITALISED).otherwise(SMALL)
+
+    unknown = F.array_repeat(F.lit(UNKNOWN_CASE), F.size(written))
+    shapes = F.when(has_both_cases, F.transform(written, shape)).otherwise(unknown)
+    return [lower_words(text, WORD).alias("words"), shapes.alias("shapes")]
+
+
+def _examples(marked: DataFrame) -> DataFrame:
+    """The questions that were looked through, with a label per word from the well-formed marks."""
+    question = or_empty("question")
+
+    def redacted(text: Column) -> Column:
+        return reduce(lambda so_far, shape: F.regexp_replace(so_far, *shape), SHAPE_MARKERS, text)
+
+    def words_in(characters: Column) -> Column:
+        return F.regexp_count(redacted(F.left(question, characters)), F.lit(WORD))
+
+    def is_well_formed(mark: Column) -> Column:
+        room = F.length(question) + 1 - mark["start"].cast("long")
+        return mark["kind"].isin(*KINDS) & (mark["start"] >= 1) & mark["length"].between(1, room)
+
+    def in_words(mark: Column) -> Column:
+        return F.struct(
+            words_in(mark["start"] - 1).alias("first"),
+            (words_in(mark["start"] + mark["length"] - 1) - 1).alias("last"),
+            F.array_position(F.lit(list(KINDS)), mark["kind"]).alias("label"),
+        )
+
+    def label(word: Column, place: Column) -> Column:
+        covering = F.filter("spans", lambda span: place.between(span["first"], span["last"]))
+        return F.coalesce(F.get(covering, 0)["label"], F.lit(0))
+
+    spans = F.transform(F.filter("marks", is_well_formed), in_words).alias("spans")
+    described = F.inline(F.array(F.struct(*_worded(redacted(question)), spans)))
+    return (
+        marked.where(F.isnotnull("marks"))
+        .select(F.col("text_id").alias("text_no"), described)
+        .select("text_no", "words", "shapes", F.transform("words", label).alias("labels"))
+    )
+
+
+def _ordinary_words(examples: DataFrame) -> DataFrame:
+    """Words that people write in lower case where they use capitals, and mostly leave unmarked."""
+    return (
+        examples.select(F.inline(F.arrays_zip("words", "shapes", "labels")))
+        .groupBy(F.col("words").alias("term"))
+        .agg(
+            F.count_if((F.col("labels") == 0) & (F.col("shapes") == SMALL)).alias("plain"),
+            F.count_if(F.col("labels") == KINDS.index("name") + 1).alias("named"),
+        )
+        .where("plain > named")
+        .select("term")
+    )
+
+
 def _hits(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The ``place`` and ``role`` of each word that is part of a dictionary term."""
 
     def bucket(word: ColumnOrName) -> Column:
         return F.pmod(F.hash(word), F.lit(OPENER_BUCKETS)).alias("bucket")
 
+    size = F.size(F.split("term", " "))
     openers = (
         dictionary.where(F.col("term").contains(" "))
         .groupBy(bucket(F.substring_index("term", " ", 1)))
-        .agg(F.max(F.size(F.split("term", " "))).alias("longest"))
+        .agg(F.collect_set(F.when(size <= LISTED_LENGTHS, size)).alias("lengths"), F.max(size))
+        .toDF("bucket", "lengths", "longest")
     )
     start, length = F.col("start"), F.col("length")
-    longest = F.least(F.coalesce("longest", F.lit(1)), F.size("words") - start)
+    words = texts.select("text_no", "words", F.posexplode("words").alias("start", "word"))
+    reach = F.least(F.coalesce("longest", F.lit(1)), F.size("words") - start)
+    unlisted = F.when(reach > LISTED_LENGTHS, F.sequence(F.lit(LISTED_LENGTHS + 1), reach))
+    listed = F.coalesce(F.array_append("lengths", 1), F.lit([1]))
     phrase = F.when(length > 1, F.array_join(F.slice("words", start + 1, length), " "))
     phrases = (
-        texts.select("*", F.posexplode("words").alias("start", "word"))
-        .select("*", bucket("word"))
+        words.select("*", bucket("word"))
         .join(F.broadcast(openers), "bucket", "left")
-        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .select("_text_no", start, length, F.coalesce(phrase, "word").alias("term"))
+        .withColumn("length", F.explode(F.coalesce(F.concat(listed, unlisted), listed)))
+        .where(start + length <= F.size("words"))
+        .select("text_no", start, length, F.coalesce(phrase, "word").alias("term"))
     )
     places = F.explode(F.sequence(start, start + length - 1))
-    found = lookup(phrases, dictionary, "term", spread="_text_no")
-    return found.select("_text_no", places.alias("place"), "role")
+    found = lookup(phrases, dictionary, "term", spread="text_no")
+    return found.select("text_no", places.alias("place"), "role")
 
 
 def _role_strings(hits: DataFrame) -> DataFrame:
-    """For each text with something to remove, one letter per word, such as '..NN.D'."""
+    """For each text with hits, one letter per word up to the last of them, such as 'o.PP.D'."""
 
     def with_run_up(hit: Column, index: Column) -> Column:
         """No letters for a second hit on the same word."""
         previous = F.coalesce(F.get("hits", index - 1)["place"], F.lit(-1))
         return F.lpad(hit["role"], hit["place"] - previous, NO_ROLE)
 
-    in_order = F.sort_array(F.collect_list(F.struct("place", "role")))
-    letters = F.array_join(F.transform("hits", with_run_up), "")
-    beside_name = f"{UNFAMILIAR}(?={NAME})|(?<={NAME}){UNFAMILIAR}"
     return (
-        hits.groupBy("_text_no")
-        .agg(in_order.alias("hits"), F.min("role").alias("strongest"))
-        .where(F.col("strongest") != UNFAMILIAR)
-        .select("_text_no", F.regexp_replace(letters, beside_name, NAME).alias("_roles"))
+        hits.groupBy(F.col("text_no").alias("_text_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "role"))).alias("hits"))
+        .select("_text_no", F.array_join(F.transform("hits", with_run_up), "").alias("_roles"))
+    )
+
+
+def _in_context() -> Column:
+    """The string of roles once spelling and the ``CONTEXT_RULES`` have had their say."""
+
+    def role(part: Column, place: Column) -> Column:
+        word, known = part["word"], F.coalesce(part["role"], F.lit(NO_ROLE))
+        return (
+            F.when(word.isin(TITLES), TITLE)
+            .when(known.isin(*MARKERS, ORGANISATION) | (part["shape"] != CAPITALISED), known)
+            .when(word.isin(ORGANISATION_ENDINGS), ENDING)
+            .when((known == AMBIGUOUS) & (place > 0), NAME_PART)
+            .when(known == NO_ROLE, UNFAMILIAR)
+            .otherwise(known)
+        )
+
+    parts = F.arrays_zip(
+        F.col("_worded.words").alias("word"),
+        F.col("_worded.shapes").alias("shape"),
+        F.split(F.coalesce("_roles", F.lit(NO_ROLE)), "").alias("role"),
     )
+    roles = F.array_join(F.transform(parts, role), "")
+    return reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), CONTEXT_RULES, roles)
 
 
 def _rewritten(text: str) -> Column:
@@ -112,4 +255,4 @@ def _rewritten(text: str) -> Column:
         return F.when(continues_run, "").otherwise(kept)
 
     rewritten = F.array_join(F.transform(parts, piece), "")
-    return F.when(F.isnull("_roles"), F.col(text)).otherwise(rewritten)
+    return F.when(F.col("_roles").rlike("|".join(MARKERS)), rewritten).otherwise(F.col(text))

@@ -1,17 +1,24 @@
 """Policy, redaction and the compliance score. All people and numbers are made up for the tests."""
 
 import re
+import subprocess
+import sys
+from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
+from statistics import mean
 
 import pytest
 
+import rxveil
 from rxveil.insights.audit import history_events
 from rxveil.plans import privacy as reports
 from rxveil.plans.defaults import DEMO_KEY
 from rxveil.privacy import compliance, redaction
+from rxveil.privacy.dictionary import organisation_names
 from rxveil.privacy.policy import Action, ColumnRule, apply_policy
 from rxveil.schemas import MEMBER_FIELDS
-from rxveil.sources.tables import RawSources
+from rxveil.sources.tables import RawSources, literal_table, read_sources, read_table
 from tests.support import input_table, query, records, sample_data, token
 
 SHAPED = {
@@ -24,12 +31,16 @@ SHAPED = {
     "filler " * 2000 + "M00001": ("filler " * 2000 + "[MEMBER]", 1),
     "": ("", 0),
 }
+LONG_DIAGNOSIS = "acute failure of the liver with secondary infection of the spine"
 PEOPLE = [
     ("Orlvex Kelfynov", "High Blood Pressure; see letter"),
     ("Cyrquenby, Jorulmie", "Type 2 Diabetes"),
     ("Will Plan", "None"),
     ("Ésktava Wyncyr c/o the front desk, ask for Tavquen", "none"),
     ("𠮷羽 Oda", ""),
+    ("Zorvath", LONG_DIAGNOSIS),
+    ("Dovilva Ilvesk", ""),
+    ("Ana Bel Cyr de la Tor van Ulm", ""),
 ]
 DEIDENTIFIED = {
     "What does Orlvex Kelfynov take?": "What does [NAME] take?",
@@ -42,6 +53,13 @@ DEIDENTIFIED = {
     "High risk by plan type": "High risk by plan type",
     "none at the front desk": "none at the front desk",
     "Does Tavquen have it?": "Does [NAME] have it?",
+    "what does zorvath take": "what does [NAME] take",
+    "Is Ana Bel Cyr de la Tor van Ulm in?": "Is [NAME] in?",
+    f"Who has {LONG_DIAGNOSIS}?": "Who has [DIAGNOSIS]?",
+    "Is Dovilva in Dovilva Choice?": "Is [NAME] in Dovilva Choice?",
+    "does ilvesk use ilvesk apothecary": "does [NAME] use ilvesk apothecary",
+    "kelfynov pharmacy spend": "[NAME] pharmacy spend",
+    "Did John Smith see Dr. Quorn, or ask Will?": "Did [NAME] see Dr. [NAME], or ask [NAME]?",
     "the " * 3000 + "Kelfynov": "the " * 3000 + "[NAME]",
     " \n?": " \n?",
     "": "",
@@ -87,9 +105,11 @@ def test_the_redacted_history_equals_plain_substitution(spark):
 def test_names_and_diagnoses_are_removed_and_ordinary_words_stay(spark):
     people = [{"member_name": name, "chronic_condition": condition} for name, condition in PEOPLE]
     members = input_table(spark, "members", people + [{"member_name": "Bo Nyx"}] * 100 + [{}])
-    texts = [*DEIDENTIFIED, *["What plan will the board take, or does it have to?"] * 10]
+    texts = [*DEIDENTIFIED, "What plan will the board take, or does it have to?"]
+    texts += ["Does Tavquen have it?"] * 500
     questions = input_table(spark, "questions", [{"question": text} for text in texts])
-    rows = redaction.deidentify(questions, "question", members).orderBy("question_id").collect()
+    pharmacies = literal_table(spark, [("Ilvesk Apothecary",), ("Zorvath",)], "struct<name:string>")
+    rows = sorted(redaction.deidentify(questions, "question", members, pharmacies).collect())
     assert [row.question for row in rows] == [DEIDENTIFIED.get(text, text) for text in texts]
     for row in rows:
         assert row.names_removed == row.question.count("[NAME]")
@@ -117,6 +137,46 @@ def test_no_member_name_is_left_in_the_sample_texts_and_few_other_texts_change(s
     assert len(named & harmless) < 0.02 * len(harmless)
 
 
+def test_held_out_marks_are_recalled_for_strangers_too(spark):
+    sources = read_sources(spark, sample_data("sf0.01"))
+    marked = read_table(spark, sample_data("sf0.01"), "marked_questions").where("marks IS NOT NULL")
+    held_out = marked.where("text_id % 4 = 0").selectExpr("*", "question AS original")
+    known = sources.members, organisation_names(sources), marked.where("text_id % 4 != 0")
+    rows = records(redaction.deidentify(held_out, "question", *known))
+
+    def words(text: str) -> set[str]:
+        return set(re.findall(r"\w{4,}", text.lower())) - {"with"}
+
+    members_words = words(" ".join(row["member_name"] for row in records(sources.members)))
+    outcomes = defaultdict(list)
+    for row in rows:
+        for mark in row["marks"]:
+            secret = words(row["original"][mark["start"] - 1 :][: mark["length"]])
+            is_stranger = mark["kind"] == "name" and not secret & members_words
+            kind = "stranger" if is_stranger else mark["kind"]
+            outcomes[kind].append(not secret & words(row["question"]))
+        if not row["marks"]:
+            outcomes["harmless"].append(row["names_removed"] + row["diagnoses_removed"] == 0)
+    assert set(outcomes) == {"name", "stranger", "diagnosis", "harmless"}
+    assert {kind: mean(right) for kind, right in outcomes.items() if mean(right) < 0.9} == {}
+
+
+def test_the_shared_folder_is_empty_once_the_application_has_ended(awkward_dir, tmp_path):
+    program = f"""
+from rxveil.plans.index import reports
+from rxveil.session import build_session
+settings = {{"spark.checkpoint.dir": {str(tmp_path)!r}, "spark.sql.shuffle.partitions": "2"}}
+spark = build_session("local[2]", settings)
+kept = reports()["similar_member_pairs"](spark, {awkward_dir!r})
+print(kept.count())
+"""
+    root = Path(rxveil.__file__).parents[1]
+    # Reading the output to its end also waits for the JVM, which outlives Python by a moment.
+    run = subprocess.run([sys.executable, "-c", program], cwd=root, capture_output=True, check=True)
+    assert int(run.stdout.split()[-1]) > 0
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == []
+
+
 def test_the_compliance_score_is_the_weighted_mean_of_its_components(spark):
     clean = dict.fromkeys(MEMBER_FIELDS, "x") | {"ssn": "900-11-2222"}
     members = [
