@@ -1,10 +1,12 @@
 """Finding people who were registered under more than one member id."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.identifiers import valid_ssn
-from rxveil.functions.masking import TokenKey
+from rxveil.functions.masking import TokenKey, salted_digest
 from rxveil.functions.text import is_blank, normalize_wording
 from rxveil.operators.components import connected_components
 from rxveil.operators.joins import join_many_to_many, lookup
@@ -23,9 +25,10 @@ def link_identities(
     """Group ids into persons by chains of shared SSNs and emails, of any length."""
     ssn = F.when(valid_ssn("ssn") & ~F.col("ssn").endswith("0000"), F.col("ssn"))
     email = F.when(F.col("email").contains("@"), F.lower(F.trim("email")))
+    digests = F.array_compact(F.array(salted_digest(ssn, key), salted_digest(email, key)))
     records = checkpoint(
         with_token(first_records(identified(members)), key).select(
-            "row_no", "member_token", F.array_compact(F.array(ssn, email)).alias("values")
+            "row_no", "member_token", digests.alias("values")
         )
     )
     holdings = records.select("row_no", F.explode("values").alias("value"))
@@ -58,7 +61,9 @@ def similar_members(members: DataFrame) -> DataFrame:
     place = list(NEIGHBOURHOOD)
     named = first_records(identified(members)).withColumn("name", normalize_wording("member_name"))
     complete = F.least(*[F.length(column) for column in (*place, "name")]) > 0
-    people = checkpoint(named.where(complete).select(*place, "name", "row_no", "ssn"))
+    # SSNs are only compared, so they are stored as digests under a salt that is then forgotten.
+    ssn = F.when(~is_blank("ssn"), salted_digest("ssn", TokenKey(secrets.token_hex())))
+    people = checkpoint(named.where(complete).select(*place, "name", "row_no", ssn.alias("ssn")))
 
     names = people.groupBy(*place, "name").count()
     namesakes = names.where("count > 1").selectExpr(*place, "name AS text_a", "name AS text_b")
@@ -74,5 +79,5 @@ def similar_members(members: DataFrame) -> DataFrame:
         F.least("row_no_a", "row_no_b").alias("row_no_a"),
         F.greatest("row_no_a", "row_no_b").alias("row_no_b"),
         names_differ.cast("int").alias("name_distance"),
-        ((F.col("ssn_a") == F.col("ssn_b")) & ~is_blank("ssn_a")).alias("same_ssn"),
+        F.coalesce(F.col("ssn_a") == F.col("ssn_b"), F.lit(False)).alias("same_ssn"),
     )

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.identifiers import valid_ssn
-from rxveil.functions.masking import TokenKey, tokenize_id
+from rxveil.functions.masking import TokenKey, salted_digest
 from rxveil.functions.text import lower_words
 from rxveil.insights.audit import BLOCKED
 from rxveil.insights.routing import screen_questions
-from rxveil.operators.joins import join_many_to_many
-from rxveil.privacy.safe_layer import first_records, identified
-from rxveil.sources.scratch import checkpoint
+from rxveil.operators.joins import join_many_to_many, lookup
+from rxveil.privacy.safe_layer import first_records, identified, with_token
+from rxveil.sources.scratch import stage
 
 # A run of the characters that ids, SSNs and emails are made of, less its outer dots.
 IDENTIFIER_WORD = "[A-Za-z0-9_%+@-](?:[A-Za-z0-9._%+@-]*[A-Za-z0-9_%+@-])?"
@@ -20,19 +20,22 @@ LONGEST_OUTLINE = 255
 def members_named(questions: DataFrame, members: DataFrame, key: TokenKey) -> DataFrame:
     """One row per question, member and kind of identifier by which it names that member."""
     screened = screen_questions(questions).select("question_id", "blocked", "question")
-    return _mentions(screened, "question", "question_id", members).select(
-        "question_id",
-        F.col("row_no").alias("member_row_no"),
-        "kind",
-        tokenize_id("member_id", key).alias("member_token"),
-        "blocked",
-    )
+    identifiers = stage(_identifiers(members, key), "identifiers")
+    quoted = _quoted(screened, "question", identifiers, key)
+    named = join_many_to_many(quoted, identifiers, ["digest"], "question_id", "member_row_no")
+    return named.select("question_id", "member_row_no", "kind", "member_token", "blocked")
 
 
 def requests_about_members(audit_log: DataFrame, members: DataFrame, key: TokenKey) -> DataFrame:
     """For each member whom logged requests name: how many, how many got through, and when.
 
-    This answers a member who asks whether anyone has looked them up.
+    This answers a member who asks whether anyone has looked them up. A value that several members
+    hold, a placeholder too, names each of them. A request counts once however many of a member's
+    identifiers it quotes.
+
+    Requests are never paired with members. A member's identifiers are ranked, most quoted first,
+    and each counts the requests that quote it but none ranked before it. All holders of a
+    placeholder thus share one count of its requests.
     """
     events = audit_log.select(
         F.monotonically_increasing_id().alias("event_no"),
@@ -40,40 +43,63 @@ def requests_about_members(audit_log: DataFrame, members: DataFrame, key: TokenK
         (F.col("allowed_or_blocked") != BLOCKED).alias("got_through"),
         "question_or_action",
     )
-    return (
-        _mentions(events, "question_or_action", "event_no", members)
-        .select("row_no", "member_id", "event_no", "timestamp", "got_through")
-        .distinct()
-        .groupBy(F.col("row_no").alias("member_row_no"), "member_id")
+    identifiers = stage(_identifiers(members, key), "identifiers")
+    by_quotes = (
+        _quoted(events, "question_or_action", identifiers, key)
+        .groupBy("event_no", "timestamp", "got_through")
+        .agg(F.sort_array(F.collect_list("digest")).alias("quotes"))
+        .groupBy("quotes")
         .agg(
-            tokenize_id("member_id", key).alias("member_token"),
             F.count("*").alias("request_count"),
             F.count_if("got_through").alias("unblocked_count"),
             F.min("timestamp").alias("first_at"),
             F.max("timestamp").alias("last_at"),
         )
-        .drop("member_id")
     )
+    requests = stage(by_quotes.withColumn("digest", F.explode("quotes")), "requests")
+    rarity = requests.groupBy("digest").agg((-F.count("*")).alias("rarity"))
+    ranked = (
+        lookup(identifiers, rarity, "digest", spread="member_row_no")
+        .groupBy("member_row_no", "member_token")
+        .agg(F.sort_array(F.collect_list(F.struct("rarity", "digest")))["digest"].alias("held"))
+        .select("*", F.posexplode("held").alias("rank", "digest"))
+        .withColumn("before", F.slice("held", 1, F.col("rank")))
+    )
+    ranked = stage(ranked.drop("held", "rank"), "ranked")
+
+    totals = [
+        *[F.sum(name).alias(name) for name in ("request_count", "unblocked_count")],
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    ]
+    counts = (
+        lookup(requests, ranked.select("digest", "before").distinct(), "digest", spread="quotes")
+        .where(~F.arrays_overlap("quotes", "before"))
+        .groupBy("digest", "before")
+        .agg(*totals)
+    )
+    counted = lookup(ranked, counts, ["digest", "before"], spread="member_row_no")
+    return counted.groupBy("member_row_no", "member_token").agg(*totals)
 
 
-def _mentions(texts: DataFrame, text: str, text_id: str, members: DataFrame) -> DataFrame:
-    """The texts' other columns with the ``row_no``, id and ``kind`` of each member named.
+def _quoted(texts: DataFrame, text: str, identifiers: DataFrame, key: TokenKey) -> DataFrame:
+    """The texts' other columns with the ``digest`` of each distinct word that may be an identifier.
 
-    Only words with the outline of some identifier are shuffled, which leaves out nearly all
+    Only words with the outline of some identifier are kept, which leaves out nearly all
     prose. There are at most 4 × 256 outlines, so they are safe to broadcast.
     """
-    identifiers = checkpoint(_identifiers(members))
-    outlines = identifiers.select(_outline().alias("outline")).distinct()
+    outlines = F.broadcast(identifiers.select("outline").distinct())
     words = F.explode(F.array_distinct(lower_words(text, IDENTIFIER_WORD)))
-    quoted = checkpoint(
+    quoted = (
         texts.withColumn("word", words)
-        .drop(text)
-        .join(F.broadcast(outlines), _outline() == F.col("outline"), "left_semi")
+        .join(outlines, _outline() == F.col("outline"), "left_semi")
+        .withColumn("digest", salted_digest("word", key))
     )
-    return join_many_to_many(quoted, identifiers, ["word"], text_id, "row_no")
+    return stage(quoted.drop(text, "word"), "quoted")
 
 
-def _identifiers(members: DataFrame) -> DataFrame:
+def _identifiers(members: DataFrame, key: TokenKey) -> DataFrame:
+    """Only equality matters, so salted digests are stored in place of the identifiers."""
     held = {
         "member_id": F.col("member_id"),
         "ssn": F.when(valid_ssn("ssn"), F.col("ssn")),
@@ -81,14 +107,21 @@ def _identifiers(members: DataFrame) -> DataFrame:
     }
     by_kind = F.map_from_arrays(F.lit(list(held)), F.array(*held.values()))
     return (
-        first_records(identified(members))
-        .select("row_no", "member_id", F.explode(by_kind).alias("kind", "word"))
+        with_token(first_records(identified(members)), key)
+        .select("row_no", "member_token", F.explode(by_kind).alias("kind", "word"))
         .where(F.col("word").rlike(rf"\A{IDENTIFIER_WORD}\z"))
-        .withColumn("word", F.lower("word"))
+        .select(
+            F.col("row_no").alias("member_row_no"),
+            "member_token",
+            "kind",
+            _outline().alias("outline"),
+            salted_digest(F.lower("word"), key).alias("digest"),
+        )
     )
 
 
 def _outline() -> Column:
     word = F.col("word")
     length = F.least(F.length(word), F.lit(LONGEST_OUTLINE))
-    return F.struct(length, F.substring(word, -1, 1).between("0", "9"), word.contains("@"))
+    ends_in_digit = F.substring(word, -1, 1).between("0", "9")
+    return 4 * length + 2 * ends_in_digit.cast("int") + word.contains("@").cast("int")
