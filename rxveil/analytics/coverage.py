@@ -5,6 +5,7 @@ no valid one. Where a member's enrollments overlap, the latest start applies, an
 starts the first in the source. Blank member ids stand for no one and are left out.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,28 +117,39 @@ def spend_by_covering_plan(sources: RawSources) -> DataFrame:
     )
 
 
-def spend_per_member_month(sources: RawSources) -> DataFrame:
-    """Per plan and month with claims: its members on the first day, and their spend."""
-    known = member_ids(sources.members)
+def plan_months(
+    sources: RawSources, per_member: DataFrame, of_claim: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The ``member_months``, and the ``claim_count`` and ``total_spend``, per month and plan.
+
+    A member counts for the plan in force on the month's first day, in each month that has any
+    claim. ``per_member`` has one row per known id. Both results are split further by its other
+    columns, and the second also by ``of_claim``; there, claims outside coverage have no plan.
+    """
+    of_member = [name for name in per_member.columns if name != "member_id"]
     # An interval holds the first days of the months after the one in which its eve falls.
     first_days = {"start": _month_of(F.col("start") - 1) + 1, "end": _month_of(F.col("end"))}
     membership = checkpoint(
-        plan_timeline(sources.enrollment)
-        .withColumns(first_days)
-        .where(F.col("start") <= F.col("end"))
-        .join(known, "member_id")
+        plan_timeline(sources.enrollment).withColumns(first_days).where("start <= `end`")
     )
-    monthly = _member_totals(sources.pharmacy_claims, month_number("claim_date").alias("month"))
+    month = month_number("claim_date").alias("month")
+    monthly = _member_totals(sources.pharmacy_claims, month, *of_claim)
     spend = checkpoint(
         attach_in_force(monthly, membership, "member_id", "month")
-        .join(known, "member_id")
-        .groupBy("month", *PLAN)
-        .agg(money_total("spend").alias("total_spend"))
+        .join(per_member, "member_id")
+        .groupBy("month", *PLAN, *of_member, *of_claim)
+        .agg(F.sum("claims").alias("claim_count"), money_total("spend").alias("total_spend"))
     )
+    covered = membership.join(per_member, "member_id")
+    counts = count_in_force(covered, spend.select("month").distinct(), by=[*PLAN, *of_member])
+    return counts.withColumnRenamed("count", "member_months"), spend
+
+
+def spend_per_member_month(sources: RawSources) -> DataFrame:
+    """Per plan and month with claims: its members on the first day, and their spend."""
+    months, spend = plan_months(sources, member_ids(sources.members))
     return (
-        count_in_force(membership, spend.select("month").distinct(), by=PLAN)
-        .withColumnRenamed("count", "member_months")
-        .join(spend, ["month", *PLAN], "left")
+        months.join(spend.drop("claim_count"), ["month", *PLAN], "left")
         .withColumns({"month": month_label("month"), "total_spend": or_zero("total_spend")})
         .withColumn("spend_per_member", ratio("total_spend", "member_months"))
     )
@@ -181,11 +193,11 @@ def monthly_kpis(sources: RawSources, audit_log: DataFrame) -> DataFrame:
     )
 
 
-def _member_totals(claims: DataFrame, period: Column) -> DataFrame:
+def _member_totals(claims: DataFrame, period: Column, *others: str) -> DataFrame:
     """Claims and spend per member id and period: for a hot member, one row per period."""
     return (
         priced_claims(claims)
-        .groupBy("member_id", period)
+        .groupBy("member_id", period, *others)
         .agg(F.count("*").alias("claims"), F.sum("paid_amount").alias("spend"))
     )
 

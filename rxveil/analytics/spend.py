@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import money_total, or_zero, ratio
 from rxveil.functions.months import month_label, month_number
+from rxveil.functions.risk import risk_band
 from rxveil.functions.text import is_blank
 from rxveil.operators.joins import lookup
 from rxveil.operators.ordering import exact_quantiles, number_rows
@@ -158,11 +159,10 @@ def spend_concentration(claims: DataFrame, members: DataFrame) -> DataFrame:
 
 def risk_band_spend(claims: DataFrame, members: DataFrame) -> DataFrame:
     """Spend per member by tenth of the risk score and condition flag."""
-    band = F.least(F.greatest(F.floor(F.col("risk_score") * 10), F.lit(0)), F.lit(9)).cast("int")
     group = ["risk_band", "chronic_condition_flag"]
     spend = checkpoint(
         with_member_spend(member_profiles(members), claims)
-        .withColumn("risk_band", band)
+        .withColumn("risk_band", risk_band("risk_score"))
         .select(*group, "claim_count", "total_spend")
     )
     medians = exact_quantiles(spend, group, "total_spend", {"median_spend": Fraction(1, 2)})
@@ -180,13 +180,11 @@ def risk_band_spend(claims: DataFrame, members: DataFrame) -> DataFrame:
 
 def amount_outliers(claims: DataFrame, members: DataFrame, fence_factor: int = 3) -> DataFrame:
     """Paid claims above their class's third quartile by over ``fence_factor`` quartile ranges."""
-    paid, known = claims.where(F.col("claim_status") == "Paid"), member_ids(members)
-    quartiles = exact_quantiles(valid_claims(paid, known), ["drug_class"], "paid_amount", QUARTILES)
+    paid = valid_claims(claims.where(F.col("claim_status") == "Paid"), member_ids(members))
+    paid = stage(paid.select("row_no", "claim_id", "drug_class", "paid_amount"), "paid")
+    quartiles = exact_quantiles(paid, ["drug_class"], "paid_amount", QUARTILES)
     fence = (F.col("q3") + (F.col("q3") - F.col("q1")) * fence_factor).cast(MONEY_TOTAL)
     # Once stored, the fences have a known size, so Spark can broadcast them.
     fences = stage(quartiles.select("drug_class", fence.alias("upper_fence")), "fences")
-    fenced = lookup(priced_claims(paid), fences, "drug_class", sample_from=paid)
-    outliers = fenced.where(F.col("paid_amount") > F.col("upper_fence"))
-    return lookup(outliers, known, "member_id", sample_from=paid).select(
-        "row_no", "claim_id", "drug_class", "paid_amount", "upper_fence"
-    )
+    outliers = lookup(paid, fences, "drug_class").where("paid_amount > upper_fence")
+    return outliers.select(*paid.columns, "upper_fence")

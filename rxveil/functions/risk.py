@@ -27,3 +27,8 @@ def high_risk_flag(score: ColumnOrName, threshold: Decimal = HIGH_RISK_THRESHOLD
 def condition_flag(diagnosis: ColumnOrName) -> Column:
     """False only for exactly 'None': an empty field does not establish good health."""
     return ~as_column(diagnosis).eqNullSafe(NO_CONDITION)
+
+
+def risk_band(score: ColumnOrName) -> Column:
+    """A score's tenth, from 0 to 9; scores out of range go to the nearest."""
+    return F.least(F.greatest(F.floor(as_column(score) * 10), F.lit(0)), F.lit(9)).cast("int")

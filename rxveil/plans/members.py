@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxveil.analytics import coverage, identity
+from rxveil.analytics import coverage, identity, plan_costs
 from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import history_events
 from rxveil.models import members as models
@@ -10,7 +10,7 @@ from rxveil.plans.defaults import DEMO_KEY
 from rxveil.privacy.safe_layer import safe_table
 from rxveil.sources.tables import read_sources, read_table
 
-DEMO_PREDICTED_YEAR = 2025
+DEMO_BASE_YEAR, DEMO_YEAR = 2024, 2025
 
 
 def continuous_coverage_spans(
@@ -57,6 +57,24 @@ def plan_spend_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame
     return coverage.spend_per_member_month(read_sources(spark, data_dir))
 
 
+def risk_adjusted_plan_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's spend against what members of the same age, risk and condition cost anywhere.
+
+    A ratio above 1 means that the plan costs more than its members explain.
+    """
+    return plan_costs.risk_adjusted_spend(read_sources(spark, data_dir))
+
+
+def spend_change_drivers(
+    spark: SparkSession, data_dir: str, base_year: int = DEMO_BASE_YEAR, year: int = DEMO_YEAR
+) -> DataFrame:
+    """Each plan's change in spend per drug class, split into membership, use and price.
+
+    The three effects add up to the change exactly.
+    """
+    return plan_costs.spend_drivers(read_sources(spark, data_dir), base_year, year)
+
+
 def monthly_executive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive KPIs measured month by month.
 
@@ -92,7 +110,7 @@ def impute_risk_scores(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_
 
 
 def predict_high_cost_members(
-    spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY, year: int = DEMO_PREDICTED_YEAR
+    spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY, year: int = DEMO_YEAR
 ) -> DataFrame:
     """Each member's probability of high spend in a year, from what was known before it.
 
