@@ -11,6 +11,8 @@ from rxveil.operators.relational import latest_period, top_group, union_all
 from rxveil.schemas import PLAN
 
 NO_DATA = "There is no data for this question yet."
+# Stands for a KPI that was suppressed because it describes too few members.
+WITHHELD = "(withheld)"
 
 
 def metric_headlines(metrics: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,9 +68,9 @@ def metric_headlines(metrics: Mapping[str, DataFrame]) -> DataFrame:
                 "As of %s, %s members are active and %s are high-risk, "
                 "pharmacy spend stands at %s and the compliance score at %s.",
                 "month",
-                format_count("active_members"),
-                format_count("high_risk_members"),
-                spend,
+                F.coalesce(format_count("active_members"), F.lit(WITHHELD)),
+                F.coalesce(format_count("high_risk_members"), F.lit(WITHHELD)),
+                F.coalesce(spend, F.lit(WITHHELD)),
                 format_out_of_100("compliance_score"),
             ),
             subject="month",

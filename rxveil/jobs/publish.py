@@ -1,7 +1,7 @@
 """The main job: from three raw sources to twelve published tables and a manifest."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,6 +14,7 @@ from rxveil.analytics.metrics import (
     STATED_GOVERNANCE,
     Governance,
     executive_metrics,
+    row_count,
 )
 from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import PUBLICATION_EVENTS, job_events
@@ -27,6 +28,7 @@ from rxveil.privacy.policy import (
     columns_under,
     phi_pii_classification,
 )
+from rxveil.privacy.release import hidden_cells, without_hidden
 from rxveil.privacy.safe_layer import SafeLayer, safe_table
 from rxveil.quality.checks import quality_summary
 from rxveil.schemas import MANIFEST, PUBLISHED_SCHEMAS, SAFE_SCHEMAS
@@ -58,15 +60,21 @@ def publish_files(
     run_time: datetime,
     file_format: FileFormat = "csv",
     *,
+    date_formats: Mapping[str, Sequence[str]] | None = None,
+    refuse_short: bool = False,
     measured: bool = False,
     **options,
 ) -> Publication:
     """``publish`` with those ``options`` from three CSV sources, once all three have loaded.
 
+    A missing source or a malformed record stops the run before anything is written; with
+    ``refuse_short``, so does a record that ends early. ``date_formats`` lists by source name the
+    patterns of its dates, in place of ``yyyy-M-d``. Published dates are always ISO.
+
     With ``measured``, the KPI row's blocked count and compliance score are measured from the
     sources and the folder's audit log.
     """
-    sources = scan_sources(spark, source_dir)
+    sources = scan_sources(spark, source_dir, refuse_short).with_date_formats(date_formats or {})
     publication = Publication(spark, output_dir, file_format)
     if measured:
         options["governance"] = measure_governance(sources, publication.audit_log.read())
@@ -83,6 +91,7 @@ def publish(
     *,
     changes: DataFrame | None = None,
     governance: Governance = STATED_GOVERNANCE,
+    min_cell_size: int | None = None,
     progress: Progress = log.info,
 ) -> None:
     """Grade and pseudonymise the sources, replace ``tables``, log the run and write the manifest.
@@ -91,6 +100,10 @@ def publish(
     a stop or not, replaces the same tables and logs nothing twice. Members whom the feed
     ``changes`` has deleted are graded with their source but not published, so that they stay
     erased while the sources catch up.
+
+    With ``min_cell_size``, the metrics lack every figure that describes fewer members, and enough
+    others that it cannot be worked out. Answers then cannot state one either. The safe tables
+    still hold each member, so leave them out of ``tables`` if the same people can read them.
     """
     spark = publication.spark
     publication.begin("publishing")
@@ -122,8 +135,11 @@ def publish(
         "phi_pii_classification": partial(phi_pii_classification, spark),
     }
 
+    hidden = hidden_cells(remaining, key, min_cell_size) if min_cell_size else None
+
     def summary_step(name: str) -> None:
-        publication.write(name, summaries[name]())
+        table = summaries[name]()
+        publication.write(name, table if hidden is None else without_hidden(name, table, hidden))
 
     steps = [partial(summary_step, name) for name in summaries if name in tables]
     manifest, *_ = run_concurrently(
@@ -147,7 +163,7 @@ def run_manifest(
 ) -> DataFrame:
     """One nested row: raw and safe row counts and the controls in force, but never the salt."""
     counted = {**sources.by_name(), **safe.by_name()}
-    counts = side_by_side(table.agg(F.count("*").alias(name)) for name, table in counted.items())
+    counts = side_by_side(rows.agg(row_count(rows).alias(name)) for name, rows in counted.items())
     controls = (
         "member_id" in columns_under(policy, Action.TOKENIZE),
         columns_under(policy, Action.MASK),

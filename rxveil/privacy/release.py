@@ -28,7 +28,7 @@ from rxveil.privacy.safe_layer import (
     with_token,
 )
 from rxveil.schemas import MONEY_TOTAL, PLAN, TEXT_LIST
-from rxveil.sources.scratch import checkpoint
+from rxveil.sources.scratch import checkpoint, stage
 from rxveil.sources.tables import RawSources
 
 MONTH_TABLE = "claims_trend_by_month"
@@ -42,6 +42,21 @@ SPEND_TABLES = {
 }
 NO_PLAN = "(no enrollment)"
 FIGURES = ("member_count", "row_count", "total_spend")
+# The columns that label a row of each published metric.
+METRIC_LABELS = {
+    "active_members_by_plan": PLAN,
+    "pbm_spend_by_plan": PLAN,
+    "rx_spend_by_age_group": ("age_group",),
+    MONTH_TABLE: ("claim_month",),
+    "high_risk_members_by_plan": ("plan_name",),
+}
+# The figures of the KPI row that are the total of a table.
+KPI_TOTALS = {
+    "active_members": "active_members_by_plan",
+    "total_pbm_spend": MONTH_TABLE,
+    "claims_count": MONTH_TABLE,
+    "high_risk_members": "high_risk_members_by_plan",
+}
 
 
 def protected_release(sources: RawSources, key: TokenKey, k: int = MIN_GROUP_SIZE) -> DataFrame:
@@ -60,6 +75,24 @@ def protected_release(sources: RawSources, key: TokenKey, k: int = MIN_GROUP_SIZ
     )
 
 
+def hidden_cells(sources: RawSources, key: TokenKey, k: int = MIN_GROUP_SIZE) -> DataFrame:
+    """The ``table_name`` and ``row`` of each row or total that ``protected_release`` hides."""
+    hidden = protected_release(sources, key, k).where(F.col("suppressed") & (F.size("column") == 0))
+    return stage(hidden.select("table_name", "row"), "hidden")
+
+
+def without_hidden(name: str, table: DataFrame, hidden: DataFrame) -> DataFrame:
+    """A published table less its ``hidden_cells``: rows are left out, and KPI figures null."""
+    if name == "executive_metrics":
+        totals = {cell.table_name for cell in hidden.where(F.size("row") == 0).collect()}
+        blanked = [kpi for kpi, total in KPI_TOTALS.items() if total in totals]
+        return table.withColumns({kpi: F.when(F.lit(False), F.col(kpi)) for kpi in blanked})
+    if name not in METRIC_LABELS:
+        return table
+    is_hidden = (F.col("table_name") == name) & (F.col("row") == F.array(*METRIC_LABELS[name]))
+    return table.join(hidden, is_hidden, "left_anti").orderBy(*METRIC_LABELS[name])
+
+
 def release_cells(sources: RawSources, key: TokenKey) -> DataFrame:
     """The unprotected cells and totals, each with its exact number of distinct members."""
     records = with_token(with_safe_attributes(first_records(sources.members)), key)

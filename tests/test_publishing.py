@@ -1,7 +1,7 @@
 """Publishing, answering, erasing and rotating, with stops at the worst moments."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,12 +15,12 @@ from rxveil.jobs.publish import publish, publish_files
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME
 from rxveil.plans.sql import load_statements
 from rxveil.privacy.safe_layer import build_safe_layer
-from rxveil.schemas import ANSWERS, AUDIT_LOG, PUBLISHED_SCHEMAS, SAFE_SCHEMAS
+from rxveil.schemas import ANSWERS, AUDIT_LOG, PUBLISHED_SCHEMAS, SAFE_SCHEMAS, SOURCE_FIELDS
 from rxveil.sources.batches import BatchLog
 from rxveil.sources.location import Location
 from rxveil.sources.publication import NotPublishedError, Publication
-from rxveil.sources.raw_csv import write_sources
-from rxveil.sources.tables import read_sources, read_table
+from rxveil.sources.raw_csv import MalformedRecordsError, write_sources
+from rxveil.sources.tables import RawSources, read_sources, read_table
 from tests.awkward import COLLIDING_IDS, HOT_ID
 from tests.support import (
     Stop,
@@ -111,6 +111,73 @@ def test_nothing_is_written_if_a_source_is_missing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def write_csv_sources(folder: Path, **lines: list[str]) -> str:
+    folder.mkdir()
+    for name, fields in SOURCE_FIELDS.items():
+        (folder / f"{name}.csv").write_text("\n".join([",".join(fields), *lines.get(name, [])]))
+    return str(folder)
+
+
+def test_a_ragged_record_stops_the_run_and_leaves_the_publication_alone(spark, published, tmp_path):
+    # A made-up member, whose unquoted comma would move the SSN into the age band.
+    member = "M1,Doe, Jane,j@mail.example,555-010-4321,900-11-2222,65+,Kent,DE,0.5,None"
+    source_dir = write_csv_sources(tmp_path / "in", members=[member], enrollment=["," * 8])
+
+    def files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in Path(published.folder.path).rglob("*")}
+
+    before = files()
+    with pytest.raises(MalformedRecordsError, match="enrollment.csv record 1 .* members.csv rec"):
+        publish_files(spark, source_dir, published.folder.path, DEMO_KEY, DEMO_RUN_TIME)
+    assert files() == before
+
+
+def test_each_source_is_read_by_its_own_date_formats(spark, tmp_path):
+    starts = ["01/02/2025", " 12/31/0001 ", "2025-01-02", "1/2/2025", "01/02/0000", "01/02/+02025"]
+    days = ["2025-3-4", "20250304", "03/04/2025", "20250230"]
+    source_dir = write_csv_sources(
+        tmp_path / "in",
+        members=["M1" + ",x" * 9],
+        enrollment=[f"E,M1,P,Gold,PPO,Active,{start},02/30/2025" for start in starts],
+        pharmacy_claims=[f"C,M1,Statin,Corner,{day},10,Paid" for day in days],
+    )
+    formats = {"enrollment": ["MM/dd/yyyy"], "pharmacy_claims": ["yyyy-M-d", "yyyyMMdd"]}
+    publication = publish_files(
+        spark, source_dir, str(tmp_path / "out"), DEMO_KEY, DEMO_RUN_TIME, date_formats=formats
+    )
+    dates = publication.read("enrollment_safe").select("effective_date", "termination_date")
+    assert sorted(dates.collect()) == [(date(1, 12, 31), None), (date(2025, 1, 2), None)]
+    assert publication.read("claims_trend_by_month").collect() == [("2025-03", 20.0, 2)]
+    quality = publication.read("ingestion_quality_summary")
+    assert sorted(quality.select("file_name", "invalid_dates", "duplicate_rows").collect()) == [
+        ("enrollment.csv", 10, 0),
+        ("members.csv", 0, 0),
+        ("pharmacy_claims.csv", 2, 0),
+    ]
+
+
+def test_small_cells_and_their_complements_stay_out_of_metrics_and_answers(spark, tmp_path):
+    groups = [("Tiny", 900)] * 2 + [("Small", 10)] * 12 + [("Large", 20)] * 30
+    rows = [
+        dict.fromkeys(("age_group", "plan_name"), name)
+        | dict.fromkeys(("effective_date", "claim_date"), "2025-01-01")
+        | {"member_id": f"M{number}", "status": "Active", "paid_amount": str(amount)}
+        for number, (name, amount) in enumerate(groups)
+    ]
+    rows[-1]["risk_score"] = "0.9"
+    sources = RawSources(*(input_table(spark, name, rows) for name in RawSources._fields))
+    publication = Publication(spark, tmp_path)
+    publish(sources, publication, DEMO_KEY, DEMO_RUN_TIME, ANSWERABLE_METRICS, min_cell_size=11)
+
+    for metric in ("active_members_by_plan", "pbm_spend_by_plan", "rx_spend_by_age_group"):
+        assert [row[0] for row in publication.read(metric).collect()] == ["Large"]
+    kpis = publication.read("executive_metrics").first()
+    assert (kpis.total_pbm_spend, kpis.active_members, kpis.high_risk_members) == (2520, 44, None)
+    asked = input_table(spark, "questions", [{"question": "spend by age"}, {"question": "summary"}])
+    by_age, summary = sorted(QuestionDesk(publication).answer_waiting(asked).collect())
+    assert "age band Large" in by_age.answer and "null" not in summary.answer
+
+
 def test_a_folder_keeps_its_format(spark, published, awkward_dir):
     as_parquet = Publication(spark, published.folder.path, "parquet")
     with pytest.raises(FileExistsError, match="published as csv"):
