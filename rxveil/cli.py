@@ -12,17 +12,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxveil.functions.masking import TokenKey
+from rxveil.functions.parsing import declare_date_formats
 from rxveil.insights import dashboard
 from rxveil.insights.answers import DEFAULT_ROLE
 from rxveil.jobs import maintain
 from rxveil.jobs.answer import QuestionDesk, answer_and_audit
 from rxveil.jobs.ingest import generate_source_files
 from rxveil.jobs.publish import publish_files
+from rxveil.jobs.refresh import RefreshablePublication, refresh_publication
 from rxveil.plans.index import reports
-from rxveil.schemas import AUDIT_FIELDS, INPUT_SCHEMAS
+from rxveil.schemas import AUDIT_FIELDS, CLAIM_FIELDS, DATE_FIELDS, INPUT_SCHEMAS
 from rxveil.session import build_session
 from rxveil.sources.publication import Publication
-from rxveil.sources.raw_csv import MissingColumnsError, scan_sources
+from rxveil.sources.raw_csv import (
+    MalformedRecordsError,
+    MissingColumnsError,
+    scan_raw_csv,
+    scan_sources,
+)
 from rxveil.sources.tables import literal_table, read_parquet, read_table
 from rxveil.streaming import claims
 from rxveil.streaming.questions import AnswerStream, ProbingStream
@@ -33,6 +40,8 @@ SALT_VARIABLE, NEXT_SALT_VARIABLE = "RXVEIL_SALT", "RXVEIL_NEXT_SALT"
 CLAIM_STREAMS = ("safe-claims", "plan-spend", "distinct-claims", "daily-quality")
 QUESTION_STREAMS = ("answers", "probing")
 
+INPUT_ERRORS = (FileNotFoundError, FileExistsError, MissingColumnsError, MalformedRecordsError)
+
 Arguments = argparse.Namespace
 
 
@@ -47,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rxveil").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (UsageError, FileNotFoundError, FileExistsError, MissingColumnsError) as problem:
+    except (UsageError, *INPUT_ERRORS) as problem:
         print(f"rxveil: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -67,12 +76,33 @@ def publish(spark: SparkSession, args: Arguments) -> None:
         _key(SALT_VARIABLE, args.token_length),
         args.run_time,
         args.format,
+        date_formats=_date_formats(args),
+        refuse_short=args.refuse_short,
         measured=args.measured,
+        min_cell_size=args.min_cell_size,
         changes=read_parquet(spark, args.changes, "member_changes") if args.changes else None,
     )
     _show(publication.read("ingestion_quality_summary"), args)
 
 
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Start a publication that takes increments, or apply new claims and member changes to it."""
+    key = _key(SALT_VARIABLE, args.token_length)
+    if args.start_from:
+        sources = scan_sources(spark, args.start_from).with_date_formats(_date_formats(args))
+        publication = Publication(spark, args.output_dir, args.format)
+        RefreshablePublication.start(sources, publication, key, args.run_time)
+    elif not args.claims and not args.changes:
+        raise UsageError("refresh needs --start-from, --claims or --changes")
+    if args.claims or args.changes:
+        delivery = scan_raw_csv(spark, args.claims, CLAIM_FIELDS) if args.claims else None
+        if args.claims and (formats := _date_formats(args).get("pharmacy_claims")):
+            delivery = declare_date_formats(delivery, "claim_date", formats)
+        changes = read_parquet(spark, args.changes, "member_changes") if args.changes else None
+        name = f"{args.run_time:%Y%m%dT%H%M%S}"
+        refresh_publication(spark, args.output_dir, key, name, args.run_time, delivery, changes)
+
+
 def answer(spark: SparkSession, args: Arguments) -> None:
     """Answer and audit the waiting questions of a Parquet table."""
     questions = read_parquet(spark, args.questions, "questions")
@@ -120,7 +150,7 @@ def rotate(spark: SparkSession, args: Arguments) -> None:
     old = _key(SALT_VARIABLE, args.token_length)
     new = _key(NEXT_SALT_VARIABLE, args.next_token_length)
     publication = Publication.open(spark, args.output_dir)
-    sources = scan_sources(spark, args.source_dir)
+    sources = scan_sources(spark, args.source_dir).with_date_formats(_date_formats(args))
     maintain.rotate_tokens(publication, sources, old, new, args.crosswalk_dir, args.run_time)
 
 
@@ -180,6 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     shared.add_argument("--token-length", type=int, default=12, help="in hex digits")
     shared.add_argument("--next-token-length", type=int, default=32, help="after a rotation")
+    shared.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        metavar="SOURCE=PATTERN",
+        help="how a CSV source writes dates, like enrollment=MM/dd/yyyy; may be repeated",
+    )
     shared.add_argument("--rows", type=int, default=50, help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="rxveil", epilog=f"Set {SALT_VARIABLE} to your salt.")
@@ -198,7 +235,14 @@ def _parser() -> argparse.ArgumentParser:
     options = command(publish, "source_dir", "output_dir")
     options.add_argument("--format", choices=("csv", "parquet"), default="csv")
     options.add_argument("--measured", action="store_true", help="measure the compliance score")
+    options.add_argument("--refuse-short", action="store_true", help="refuse incomplete records")
+    options.add_argument("--min-cell-size", type=int, help="hide figures about fewer members")
     options.add_argument("--changes", help="a Parquet change feed whose deletions are left out")
+    options = command(refresh, "output_dir")
+    options.add_argument("--start-from", metavar="SOURCE_DIR", help="publish these sources first")
+    options.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    options.add_argument("--claims", help="a CSV delivery of further claims")
+    options.add_argument("--changes", help="a Parquet feed of member changes")
     command(answer, "output_dir", "questions")
     options = command(ask, "output_dir")
     options.add_argument("question", nargs="+")
@@ -230,6 +274,15 @@ def _key(variable: str, length: int) -> TokenKey:
     return TokenKey(os.environ[variable], length)
 
 
+def _date_formats(args: Arguments) -> dict[str, list[str]]:
+    formats: dict[str, list[str]] = {}
+    for source, _, pattern in (given.partition("=") for given in args.date_format):
+        if not DATE_FIELDS.get(source) or not pattern:
+            raise UsageError("--date-format takes enrollment=PATTERN or pharmacy_claims=PATTERN")
+        formats.setdefault(source, []).append(pattern)
+    return formats
+
+
 def _needed(args: Arguments, option: str) -> str:
     if not getattr(args, option):
         raise UsageError(f"{args.job} needs --{option.replace('_', '-')}")

@@ -1,5 +1,6 @@
 """Tokens and masks that stand in for direct identifiers."""
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -25,6 +26,10 @@ class TokenKey:
         if not 1 <= self.length <= 64:
             raise ValueError(f"token length must be from 1 to 64, not {self.length}")
 
+    def check(self, nonce: str) -> str:
+        """A value by which this key can be recognised later without being stored."""
+        return hashlib.sha256(f"{nonce}|{self.length}|{self.salt}".encode()).hexdigest()
+
 
 def salted_digest(identifier: ColumnOrName, key: TokenKey) -> Column:
     """All 64 hex digits of SHA-256 over the untrimmed identifier, a bar and the salt."""

@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rxveil.functions.masking import TokenKey
-from rxveil.insights.answers import answer_questions, answer_texts
-from rxveil.insights.audit import question_events
+from rxveil.insights.answers import answer_questions, answer_texts, decide
+from rxveil.insights.audit import history_events, question_events
 from rxveil.insights.catalog import ANSWERABLE_METRICS
 from rxveil.jobs.publish import publish_files
-from rxveil.schemas import ANSWERS
+from rxveil.schemas import ANSWERS, AUDIT_LOG, LONG, extended
 from rxveil.sources.batches import BatchLog
 from rxveil.sources.publication import Publication
 
+DECISIONS = extended(AUDIT_LOG, question_id=LONG)
+
 
 class QuestionDesk:
     """Stores answers and their audit events. It reads published metrics, never row-level data.
@@ -66,6 +68,31 @@ class QuestionDesk:
         return self._texts
 
 
+def log_decisions(questions: DataFrame, publication: Publication) -> None:
+    """Append one audit event for each question whose id has none yet. No metric is needed.
+
+    The log has no ids, so the events are first stored with theirs, as answers are.
+    """
+    decided = BatchLog(publication.folder / "decisions.parquet", DECISIONS)
+    log, stored = publication.audit_log, decided.batches()
+    if stored:
+        questions = questions.join(decided.read(stored), "question_id", "left_anti")
+    if not stored or not questions.isEmpty():
+        decided.append(f"decisions-{len(stored) + 1:09d}", question_events(decide(questions)))
+    for batch in sorted(set(decided.batches()) - set(log.batches())):
+        log.append(batch, decided.read([batch]))
+
+
+def take_over_history(history: DataFrame, publication: Publication) -> None:
+    """Append the events of an older log that were not taken over before, repeats counted."""
+    log, events = publication.audit_log, history_events(history)
+    taken = [batch for batch in log.batches() if batch.startswith("history")]
+    if taken:
+        events = events.exceptAll(log.read(taken))
+    if not taken or not events.isEmpty():
+        log.append(f"history-{len(taken) + 1:09d}", events)
+
+
 def answer_and_audit(questions: DataFrame, output_dir: str) -> DataFrame:
     """Answer and audit the waiting questions from a published folder, and return those answers."""
     publication = Publication.open(questions.sparkSession, output_dir)

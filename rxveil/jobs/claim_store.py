@@ -1,16 +1,16 @@
 """Safe claims that grow load by load, with their quarantine and their monthly trend."""
 
-from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxveil.analytics.member_changes import UPSERT, ids_last_changed_by
-from rxveil.functions.amounts import money_total
+from rxveil.functions.amounts import money_total, or_zero
 from rxveil.functions.masking import TokenKey
 from rxveil.operators.joins import lookup
-from rxveil.operators.relational import dedup_keep_last
+from rxveil.operators.relational import sum_by, union_all
 from rxveil.privacy.safe_layer import (
     as_safe_claims,
     member_ids,
@@ -26,6 +26,7 @@ from rxveil.schemas import (
     SAFE_SCHEMAS,
     TEXT,
     TEXT_LIST,
+    TIMESTAMP,
     extended,
     struct,
 )
@@ -33,18 +34,11 @@ from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
 
-SAFE_CLAIMS = StructType([*struct(row_no=LONG), *SAFE_SCHEMAS["pharmacy_claims_safe"]])
+ORIGIN = struct(row_no=LONG, received_at=TIMESTAMP)
+SAFE_CLAIMS = StructType([*ORIGIN, *SAFE_SCHEMAS["pharmacy_claims_safe"]])
 QUARANTINED_CLAIMS = extended(INPUT_SCHEMAS["pharmacy_claims"], reasons=TEXT_LIST)
-# The ``added`` columns are the part of the last load that touched the month.
-TREND = struct(
-    claim_month=TEXT,
-    total_pbm_spend=MONEY_TOTAL,
-    claim_count=LONG,
-    added_spend=MONEY_TOTAL,
-    added_claims=LONG,
-    load_no=LONG,
-)
-RELEASE = "release-"
+TREND = struct(claim_month=TEXT, total_pbm_spend=MONEY_TOTAL, claim_count=LONG)
+LOAD, RELEASE = "load-", "release-"
 
 
 class ClaimStore:
@@ -60,7 +54,7 @@ class ClaimStore:
         self.quarantine = UpsertTable(
             restricted / "claims", QUARANTINED_CLAIMS, ["row_no"], merge=lambda rows, keys: rows
         )
-        self._trend = UpsertTable(safe / "claims_trend", TREND, ["claim_month"], _merge_trend)
+        self._trend = UpsertTable(safe / "claims_trend", TREND, ["claim_month"], sum_by)
 
     def load(self, batch: str, claims: DataFrame, known: DataFrame) -> None:
         """Validate a named batch of raw claims against the ``known`` member ids, once.
@@ -72,40 +66,60 @@ class ClaimStore:
         accepted = claims.join(self.quarantine.written_by(batch), "row_no", "left_anti")
         self._append_safe(batch, priced_claims(accepted))
 
-    def retry_quarantine(self, members: DataFrame, changes: DataFrame) -> DataFrame:
-        """Release the claims whose member has since arrived, and return them as safe rows."""
-        arrived = ids_last_changed_by(changes, UPSERT)
-        known = stage(member_ids(members.select("member_id").unionByName(arrived)), "members")
-        applied = self.quarantine.batches()
-        releases = [batch for batch in self.safe.batches() if batch.startswith(RELEASE)]
-        for stopped in (batch for batch in releases if batch not in applied):
+    def load_new(self, claims: DataFrame, known: DataFrame, part: Column | None = None) -> None:
+        """Validate the raw claims that the store lacks, by ``row_no``, against the ``known`` ids.
+
+        A feed can therefore be delivered again, whole or grown. A condition on ``received_at`` or
+        ``row_no`` as ``part`` limits both the load and the search for rows that are held already.
+        Each of the two writes decides for itself, so a stop between them loses and doubles nothing.
+        """
+        part = F.lit(True) if part is None else part
+
+        def waiting() -> DataFrame:
+            held = union_all(t.read().select(*ORIGIN.names) for t in (self.safe, self.quarantine))
+            return claims.where(part).join(held.where(part).select("row_no"), "row_no", "left_anti")
+
+        rejects = rejected_claims(waiting(), known)
+        self.quarantine.upsert(_next(LOAD, self.quarantine.batches()), rejects)
+        self._append_safe(_next(LOAD, self.safe.batches()), priced_claims(waiting()))
+
+    def retry_quarantine(self, members: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        """Release the claims whose member has since arrived, and return all releases so far."""
+        ids = members.select("member_id")
+        if changes is not None:
+            ids = ids.unionByName(ids_last_changed_by(changes, UPSERT))
+        known = stage(member_ids(ids), "members")
+        for stopped in sorted(set(self._releases()) - set(self.quarantine.batches())):
             self._drop_released(stopped, known)
 
-        batch = f"{RELEASE}{len(releases) + 1:09d}"
+        batch = _next(RELEASE, self._releases())
         self._append_safe(batch, valid_claims(self.quarantine.read(), known))
         self._drop_released(batch, known)
-        return self.safe.read([batch])
+        return self.safe.read(self._releases())
 
     def refresh_trend(self) -> None:
         """Upsert the months of the safe batches that the trend lacks, reading only those."""
-        counted = self._trend.batches()
-        waiting = sorted(set(self.safe.batches()) - set(counted))
-        for load_no, batch in enumerate(waiting, start=len(counted) + 1):
-            self._trend.upsert(batch, _trend_of_load(self.safe.read([batch]), load_no))
-
-    def trend(self) -> DataFrame:
-        """The stored monthly totals, with what the last load added and the kind of ``change``."""
-        touched = F.col("load_no") == len(self._trend.batches())
-        added = {c: F.when(touched, F.col(c)).otherwise(0) for c in ("added_spend", "added_claims")}
+        for batch in sorted(set(self.safe.batches()) - set(self._trend.batches())):
+            self._trend.upsert(batch, _by_month(self.safe.read([batch]), *TREND.names[1:]))
+
+    def trend(self, since: datetime) -> DataFrame:
+        """The stored monthly totals, what arrivals ``since`` a moment added, and the ``change``."""
+        recent = self.safe.read().where(received_from(since))
+        added = _by_month(recent, "added_spend", "added_claims")
         change = (
-            F.when(~touched, "unchanged")
+            F.when(F.isnull("added_claims"), "unchanged")
             .when(F.col("added_claims") == F.col("claim_count"), "new")
             .otherwise("restated")
         )
-        return self._trend.read().withColumns({**added, "change": change}).drop("load_no")
+        parts = {name: or_zero(name) for name in ("added_spend", "added_claims")}
+        stored = self._trend.read().join(added, "claim_month", "left")
+        return stored.withColumns({**parts, "change": change})
+
+    def _releases(self) -> list[str]:
+        return [batch for batch in self.safe.batches() if batch.startswith(RELEASE)]
 
     def _append_safe(self, batch: str, valid: DataFrame) -> None:
-        self.safe.append(batch, as_safe_claims(with_token(valid, self.key), keep=("row_no",)))
+        self.safe.append(batch, as_safe_claims(with_token(valid, self.key), tuple(ORIGIN.names)))
 
     def _drop_released(self, batch: str, known: DataFrame) -> None:
         """Take a release out of the quarantine, and clear the reason that no longer holds."""
@@ -116,17 +130,15 @@ class ClaimStore:
         self.quarantine.replace(batch, marked.withColumn("reasons", reasons))
 
 
-def _trend_of_load(claims_safe: DataFrame, load_no: int) -> DataFrame:
-    spend, claims = money_total("paid_amount"), F.count("*")
-    return claims_safe.groupBy("claim_month").agg(
-        spend.alias("total_pbm_spend"),
-        claims.alias("claim_count"),
-        spend.alias("added_spend"),
-        claims.alias("added_claims"),
-        F.lit(load_no).cast(LONG).alias("load_no"),
-    )
+def received_from(moment: datetime) -> Column:
+    """Whether a claim arrived at that moment or later."""
+    return F.col("received_at") >= F.lit(moment.isoformat()).cast(TIMESTAMP)
+
+
+def _next(prefix: str, batches: list[str]) -> str:
+    return f"{prefix}{len(batches) + 1:09d}"
 
 
-def _merge_trend(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    merged = dedup_keep_last(rows, keys, ["load_no"], ["total_pbm_spend", "claim_count"])
-    return merged.withColumn("total_pbm_spend", F.col("total_pbm_spend").cast(MONEY_TOTAL))
+def _by_month(claims_safe: DataFrame, spend: str, count: str) -> DataFrame:
+    totals = money_total("paid_amount").alias(spend), F.count("*").alias(count)
+    return claims_safe.groupBy("claim_month").agg(*totals)

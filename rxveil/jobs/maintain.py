@@ -27,7 +27,7 @@ from rxveil.schemas import SAFE_SCHEMAS
 from rxveil.session import map_concurrently
 from rxveil.sources.formats import read_files, store, write_files
 from rxveil.sources.location import Location
-from rxveil.sources.publication import Publication
+from rxveil.sources.publication import REFRESH_STATE, Publication
 from rxveil.sources.scratch import recovery_folder, stage
 from rxveil.sources.tables import RawSources
 
@@ -149,6 +149,9 @@ def _replace_tables(
     found: dict,
 ) -> None:
     spark, manifest = publication.spark, publication.manifest()
+    # An increment would restore the replaced rows from those that were stored for it.
+    if manifest.pop(REFRESH_STATE, None):
+        log.warning("%s takes no more increments; expire its _refresh folder", publication.folder)
     with recovery_folder(spark, job) as staged:
         map_concurrently(spark, lambda name: write_files(tables[name], staged / name), tables)
         at = run_time.isoformat()

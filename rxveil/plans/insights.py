@@ -5,19 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxveil.functions.masking import TokenKey
-from rxveil.insights import (
-    answers,
-    audit,
-    catalog,
-    headlines,
-    mentions,
-    routing,
-    screen_review,
-    usage,
-)
+from rxveil.insights import audit, catalog, headlines, mentions, routing, screen_review, usage
 from rxveil.insights.catalog import ANSWERABLE_METRICS
-from rxveil.jobs.answer import QuestionDesk
-from rxveil.jobs.publish import run_name
+from rxveil.jobs.answer import QuestionDesk, log_decisions, take_over_history
 from rxveil.models.intent import predict_intents
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME, output_folder, publish_tables
 from rxveil.privacy.safe_layer import SafeLayer, build_safe_layer
@@ -91,25 +81,19 @@ def answer_questions(
     return desk.answers.read()
 
 
-def audit_append(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_time: datetime = DEMO_RUN_TIME,
-) -> DataFrame:
+def audit_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take over the audit history, append the decision on each question, and read the log.
 
-    Earlier events are never rewritten.
+    Earlier events are never rewritten. With the same ``out_dir``, a later run adds only the
+    questions and history that are new.
     """
-    log = Publication(spark, (output_folder(spark, out_dir) / "audit").path).audit_log
-    history = audit.history_events(read_table(spark, data_dir, "audit_history"))
-    events = audit.question_events(answers.decide(read_table(spark, data_dir, "questions")))
+    publication = Publication(spark, (output_folder(spark, out_dir) / "audit").path)
     run_concurrently(
         spark,
-        lambda: log.append("history", history),
-        lambda: log.append(run_name("decisions", run_time), events),
+        lambda: take_over_history(read_table(spark, data_dir, "audit_history"), publication),
+        lambda: log_decisions(read_table(spark, data_dir, "questions"), publication),
     )
-    return log.read()
+    return publication.audit_log.read()
 
 
 def audit_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +167,10 @@ def questions_naming_members(
 def requests_about_members(
     spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY
 ) -> DataFrame:
-    """For each member, the logged requests that named them and how many were not blocked."""
+    """For each member, the logged requests that named them and how many were not blocked.
+
+    A value that several members hold, such as a placeholder SSN, names each of them.
+    """
     audit_log = audit.history_events(read_table(spark, data_dir, "audit_history"))
     return mentions.requests_about_members(audit_log, read_table(spark, data_dir, "members"), key)
 

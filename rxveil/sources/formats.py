@@ -35,8 +35,13 @@ TABLE_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 NULLABLE_TEXT = "member_token"
 
 
-def write_files(table: DataFrame, target: Location, file_format: FileFormat = "parquet") -> None:
-    """Write a table as a folder of part files, replacing an earlier version of it.
+def write_files(
+    table: DataFrame,
+    target: Location,
+    file_format: FileFormat = "parquet",
+    mode: Literal["overwrite", "append"] = "overwrite",
+) -> None:
+    """Write a table as a folder of part files, replacing an earlier version or adding to it.
 
     Spark would replace whatever it finds at the target, so anything but a table is refused.
     """
@@ -48,7 +53,7 @@ def write_files(table: DataFrame, target: Location, file_format: FileFormat = "p
         table.write.format(file_format)
         .options(**WRITE_OPTIONS[file_format])
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .save(target.path, mode="overwrite")
+        .save(target.path, mode=mode)
     )
 
 

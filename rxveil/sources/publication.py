@@ -15,6 +15,8 @@ from rxveil.sources.tables import literal_table
 log = logging.getLogger(__name__)
 
 UNFINISHED = "unfinished"
+# The manifest entry of a publication that takes increments.
+REFRESH_STATE = "refresh_state"
 
 
 class NotPublishedError(FileNotFoundError):
@@ -51,6 +53,11 @@ class Publication:
         declared = table.select(*PUBLISHED_SCHEMAS[name].names)
         write_files(declared, self.location(name), self.file_format)
 
+    def extend(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. After a stop, ``write`` it whole instead of repeating this."""
+        declared = rows.select(*PUBLISHED_SCHEMAS[name].names)
+        write_files(declared, self.location(name), self.file_format, "append")
+
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A table of a finished run. With ``missing_ok``, an absent one is empty and logged."""
         try:

@@ -10,6 +10,7 @@ from rxveil.jobs.current_state import CurrentClaims, CurrentMembers, backfill_ba
 from rxveil.jobs.ingest import ClaimDeliveries
 from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY
+from rxveil.plans.incremental import DEMO_CUTOFF
 from rxveil.plans.sql import load_statements
 from rxveil.privacy.safe_layer import id_map, member_ids
 from rxveil.sources.batches import BatchLog, UpsertTable
@@ -82,7 +83,7 @@ def test_an_increment_is_added_once_and_leaves_earlier_files_alone(
         add_increment()
     add_increment()
     add_increment()
-    assert_same_table(store.trend().toArrow(), expected("incremental_trend_refresh"))
+    assert_same_table(store.trend(DEMO_CUTOFF).toArrow(), expected("incremental_trend_refresh"))
     assert store.safe.read().count() + store.quarantine.read().count() == claims.count()
     assert all(path.stat().st_mtime_ns == written for path, written in earlier.items())
 
@@ -109,12 +110,12 @@ def test_a_stopped_retry_leaves_each_claim_in_one_place(
     fail_once(monkeypatch, UpsertTable, "replace")
     with pytest.raises(Stop):
         store.retry_quarantine(*arguments)
-    assert store.retry_quarantine(*arguments).count() == 0
+    reported = store.retry_quarantine(*arguments).count()
 
     safe, held = store.safe.read().select("row_no"), store.quarantine.read().select("row_no")
     assert bag(safe.union(held)) == bag(claims.select("row_no"))
     released = expected("retry_quarantined_claims")["outcome"].to_pylist().count("released")
-    assert released > 0
+    assert reported == released > 0
     assert safe.count() == len(query(awkward_dir, "SELECT 1 FROM kept_claims")) + released
 
 
