@@ -1,13 +1,14 @@
 """Each report against its independent statement in SQL, and the shape of its plan."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from rxveil.operators import joins
@@ -26,7 +27,7 @@ GUIDE = Path(__file__).parents[1] / "docs" / "reports.md"
 STATEMENTS = load_statements()
 UNSCALABLE = {
     "cross join": "CartesianProduct|BroadcastNestedLoopJoin",
-    "row-at-a-time Python": "BatchEvalPython",
+    "Python on table rows": r"EvalPython|In(Arrow|Pandas) (?!join_lines)",
     "window over all rows": r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))",
 }
 # What the reports that always have the same rows return when every table is empty.
@@ -44,6 +45,8 @@ ROWS_WITHOUT_DATA = {
     "inject_orphans": 12,
     "measured_compliance_score": 6,
     "metric_headlines": 5,
+    "publication_drift": 9,
+    "refresh_publication": 9,
     "run_manifest": 1,
     "run_safe_queries": 6,
     "scan_columns_for_identifiers": 25,
@@ -53,19 +56,35 @@ ROWS_WITHOUT_DATA = {
 
 class Outcome(NamedTuple):
     table: pa.Table
-    plan: str
+    plans: list[str]
 
 
 def run_selected(request, spark, data_dir):
-    """Run the reports of all selected tests that use this fixture, several at a time."""
+    """Run the reports of all selected tests that use this fixture, several at a time.
+
+    The plan of everything that a report writes, checkpoints or collects on its way is kept.
+    """
+    plans, context = defaultdict(list), spark.sparkContext
+
+    def recorded(action, table_of=lambda table: table):
+        def record(self, *args, **kwargs):
+            plans[context.getLocalProperty("report")].append(physical_plan(table_of(self)))
+            return action(self, *args, **kwargs)
+
+        return record
 
     def run(name):
-        result = reports()[name](spark, data_dir)
-        return Outcome(result.toArrow(), physical_plan(result))
+        context.setLocalProperty("report", name)
+        return Outcome(reports()[name](spark, data_dir).toArrow(), plans[name])
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if request.fixturename == "on_awkward":
+            for action in ("checkpoint", "collect", "toArrow"):
+                patch.setattr(frame, action, recorded(getattr(frame, action)))
+            patch.setattr(DataFrameWriter, "save", recorded(DataFrameWriter.save, lambda w: w._df))
         return {name: pool.submit(run, name) for name in names}
 
 
@@ -101,8 +120,29 @@ def test_matches_sql_on_awkward_and_skewed_rows(name, on_awkward, awkward_dir):
 
 @pytest.mark.parametrize("name", reports())
 def test_plan_has_nothing_that_fails_at_scale(name, on_awkward):
-    plan = on_awkward[name].result().plan
-    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
+    plans = "\n".join(on_awkward[name].result().plans)
+    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)] == []
+
+
+@pytest.mark.parametrize(
+    "name", ["pbm_spend_by_plan", "rx_spend_by_age_group", "executive_metrics"]
+)
+def test_claims_are_scanned_once_and_summed_before_any_join(name, on_awkward):
+    (plan,) = on_awkward[name].result().plans
+    above_the_scan, _ = re.split(r"FileScan parquet \[[^\]]*paid_amount", plan)
+    assert re.findall("Join|Aggregate", above_the_scan)[-1] == "Aggregate"
+
+
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("active_members_by_plan", "EqualTo(status,Active)"),
+        ("claim_amount_outliers", "EqualTo(claim_status,Paid)"),
+        ("unmatched_reversals", "In(claim_status, [Paid,Reversed])"),
+    ],
+)
+def test_status_filters_reach_the_scan(name, pushed, on_awkward):
+    assert any(pushed in plan for plan in on_awkward[name].result().plans)
 
 
 @pytest.mark.parametrize("name", reports())
