@@ -66,5 +66,5 @@ def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(spark, labell
 def test_tables_that_teach_one_language_or_none(spark):
     nothing, docs = table(spark, []), table(spark, as_rows(["word"]))
     assert identify_languages(nothing, fit_dictionaries(docs)).count() == 0
-    assert tuple(identify_languages(docs, fit_dictionaries(nothing)).first()) == (0, "und", 0, "und")
-    assert tuple(identify_languages(docs, fit_dictionaries(docs)).first()) == (0, "en", 1, "en")
+    assert identify_languages(docs, fit_dictionaries(nothing)).first() == (0, "und", 0, "und")
+    assert identify_languages(docs, fit_dictionaries(docs)).first() == (0, "en", 1, "en")

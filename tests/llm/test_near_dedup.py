@@ -12,7 +12,16 @@ from rxveil.llm import near_dedup
 from rxveil.llm.minhash import UNIVERSE, CirculantMinHash, Resemblance
 from rxveil.llm.near_dedup import drop_near_copies, find_near_copies
 from rxveil.llm.queries import near_copies
-from tests.llm.corpora import ODD_TEXTS, as_rows, by_id, cluttered, edited, prose, sample_rows, table
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_rows,
+    by_id,
+    cluttered,
+    edited,
+    prose,
+    sample_rows,
+    table,
+)
 from tests.support import sample_data
 
 

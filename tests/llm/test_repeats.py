@@ -14,7 +14,16 @@ from rxveil.llm.anchors import SLAB, Anchoring
 from rxveil.llm.queries import repeated_bytes
 from rxveil.llm.repeats import remove_repeats, repeat_groups, repeated_passages
 from rxveil.llm.suffix_array import DIVERSE, enhanced_suffix_array, maximal_intervals
-from tests.llm.corpora import ODD_TEXTS, as_rows, by_id, cluttered, edited, prose, sample_rows, table
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_rows,
+    by_id,
+    cluttered,
+    edited,
+    prose,
+    sample_rows,
+    table,
+)
 from tests.support import records, sample_data
 
 
@@ -28,7 +37,7 @@ def cleaned_by_brute_force(rows: list[dict], length: int) -> dict[int, dict]:
             if window in seen:
                 gone[start : start + length] = b"\1" * length
         seen.update(windows)
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         cleaned[row["doc_id"]] = {
             "n_bytes": len(text),
             "removed": [{"start": run[0], "length": len(run)} for run in runs],
