@@ -80,11 +80,16 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces are not 1 to {max_length} ids long")
 
     wrapped = stored.select("length", origin.alias("origin"), F.struct("*").alias("piece"))
-    ranked = number_rows(wrapped, [F.desc("length"), "origin"], "rank").rows
-    placements = F.broadcast(_placement_table(pieces.sparkSession, histogram, max_length))
+    ranked, total = number_rows(wrapped, [F.desc("length"), "origin"], "rank")
+    plan = list(shortest_pack_first(histogram, max_length))
+    # Ranks meet their placement in as many stretches as there are placements, so a piece is
+    # tried against two on average even if a third of all pieces have its length.
+    stretch = total // max(len(plan), 1) + 1
+    placements = F.broadcast(_placement_table(pieces.sparkSession, plan, stretch))
     nth, count = F.col("rank") - F.col("first_rank"), F.col("count")
     return (
-        ranked.join(placements, "length")
+        ranked.withColumn("stretch", F.expr(f"rank div {stretch}"))
+        .join(placements, ["length", "stretch"])
         .where(nth.between(0, F.col("each") * count - 1))
         .select(
             "piece.*",
@@ -114,13 +119,15 @@ def assemble_sequences(packed: DataFrame, max_length: int, pad_id: int = 0) -> D
     )
 
 
-def _placement_table(
-    spark: SparkSession, histogram: Mapping[int, int], max_length: int
-) -> DataFrame:
-    """Each placement with the rank of its first piece. ``max_length`` alone bounds their number."""
+def _placement_table(spark: SparkSession, plan: list[Placement], stretch: int) -> DataFrame:
+    """Each placement with its first piece's rank, once per stretch of ranks that it reaches into.
+
+    However large the corpus, each pattern takes at most ``max_length`` placements.
+    """
     rows, rank = [], 1
-    for placement in shortest_pack_first(histogram, max_length):
-        rows.append((*placement, rank))
-        rank += placement.each * placement.count
-    schema = pa.schema([(name, pa.int64()) for name in (*Placement._fields, "first_rank")])
+    for placement in plan:
+        last = rank + placement.each * placement.count - 1
+        rows += [(*placement, rank, at) for at in range(rank // stretch, last // stretch + 1)]
+        rank = last + 1
+    schema = pa.schema(dict.fromkeys((*Placement._fields, "first_rank", "stretch"), pa.int64()))
     return spark.createDataFrame(pa.Table.from_batches([as_batch(rows, schema)]))
