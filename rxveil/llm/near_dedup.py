@@ -126,21 +126,20 @@ def _link(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
     hubs = members.select("hub", F.col("hub").alias("doc_id"), F.col("hub").alias("component"))
     components = connected_components(_confirm(_stars(hubs.distinct(), alone), texts, resemblance))
 
-    def with_links_of(tiles: DataFrame) -> DataFrame:
-        links = stage(_confirm(tiles, keep_ids(texts, members), resemblance), "links")
-        return components if links.isEmpty() else connected_components(components.union(links))
+    def with_links(known: DataFrame, tiles: DataFrame, among: DataFrame) -> DataFrame:
+        links = stage(_confirm(tiles, keep_ids(texts, among), resemblance), "links")
+        return known if links.isEmpty() else connected_components(known.union(links))
 
     crowd_before = float("inf")
-    remaining = members
-    while not (members := stage(_unsettled(remaining, components), "unsettled")).isEmpty():
-        crowd = members.where(F.col("is_outside") & (F.col("outer_chunks") > CROWDED_CHUNKS))
+    while not (unsettled := stage(_unsettled(members, components), "unsettled")).isEmpty():
+        crowd = unsettled.where(F.col("is_outside") & (F.col("outer_chunks") > CROWDED_CHUNKS))
         crowd_now = crowd.agg(F.sum("weight")).first()[0] or 0
         if not 0 < crowd_now < (1 - WORTHWHILE_SHARE) * crowd_before:
-            return with_links_of(_grids(members))
+            return with_links(components, _grids(unsettled), unsettled)
         drawn = F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id")).alias("centre")
         centres = stage(crowd.groupBy("hub").agg(drawn).select("hub", "centre.*"), "centres")
-        remaining = members.join(centres, ["hub", "doc_id"], "left_anti")
-        components, crowd_before = with_links_of(_stars(centres, remaining)), crowd_now
+        members, crowd_before = unsettled.join(centres, ["hub", "doc_id"], "left_anti"), crowd_now
+        components = with_links(components, _stars(centres, members), unsettled)
     return components
 
 
