@@ -7,7 +7,6 @@ digits and punctuation are removed on both sides, or a match of mere layout woul
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from statistics import median_high
 
 import pyarrow as pa
 import zstandard
@@ -21,6 +20,7 @@ from rxveil.llm.corpus import identified
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 200
+MIN_CUT_BYTES = 16 << 10
 # A long text would mostly be compressed against itself, so each part of it is taken alone.
 PART_BYTES = 2048
 # A few words hold only short matches, which just the slowest search finds.
@@ -68,8 +68,8 @@ def fit_dictionaries(
         b" ".join(sorted(sample, key=lambda word: (sample[word], word))) + b" "
         for sample in samples.values()
     ]
-    # Matches cost more in a longer dictionary, so none may be longer than the usual one.
-    size = median_high(map(len, contents or [b""]))
+    # Matches cost more in a longer dictionary, so the longest is cut to the size of the next.
+    size = max([MIN_CUT_BYTES, *sorted(map(len, contents))[:-1]])
     return {language: content[-size:] for language, content in zip(languages, contents)}
 
 

@@ -63,6 +63,12 @@ def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(spark, labell
         fit_dictionaries(crowded, max_languages=1)
 
 
+def test_rare_labels_do_not_shrink_the_other_dictionaries(spark, labelled):
+    rare = [{"doc_id": 100 + n, "lang": f"rare{n}", "text": "word"} for n in range(9)]
+    alone, among_rare = (fit_dictionaries(table(spark, labelled + more)) for more in ([], rare))
+    assert alone.items() <= among_rare.items()
+
+
 def test_tables_that_teach_one_language_or_none(spark):
     nothing, docs = table(spark, []), table(spark, as_rows(["word"]))
     assert identify_languages(nothing, fit_dictionaries(docs)).count() == 0
