@@ -10,17 +10,19 @@ Files of every size take this path. Their size decides the number of splits and
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rxveil.sources.location import Location
 
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
 PIECES = "split int, serial long, line long, continues boolean, goes_on boolean, text binary"
 
 
@@ -34,6 +36,19 @@ class Split(NamedTuple):
     first_line: str | None
 
 
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Have both passes cut the files alike. By default that depends on the executors alive."""
+    if spark.conf.get(MIN_SPLITS, None) is not None:
+        yield
+        return
+    spark.conf.set(MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_SPLITS)
+
+
 def list_splits(source: Location) -> list[Split]:
     """The splits of a file or folder in source order: as many as Spark plans its scan with."""
 

@@ -21,7 +21,7 @@ from rxveil.functions.text import or_empty
 from rxveil.operators.relational import constant, union_all, with_computed_once
 from rxveil.schemas import SOURCE_FIELDS, source_file
 from rxveil.session import map_concurrently
-from rxveil.sources.csv_splits import Split, list_splits, read_pieces
+from rxveil.sources.csv_splits import Split, fixed_splits, list_splits, read_pieces
 from rxveil.sources.formats import write_files
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
@@ -86,7 +86,8 @@ def scan_sources(spark: SparkSession, source_dir: str, refuse_short: bool = Fals
     def load(name: str) -> _Loaded:
         return _load(folder / source_file(name), SOURCE_FIELDS[name], refuse_short)
 
-    loaded = map_concurrently(spark, load, SOURCE_FIELDS)
+    with fixed_splits(spark):
+        loaded = map_concurrently(spark, load, SOURCE_FIELDS)
     return RawSources(*_unless_malformed(dict(zip(map(source_file, SOURCE_FIELDS), loaded))))
 
 
@@ -100,7 +101,8 @@ def scan_raw_csv(
     so later passes read only the columns they need.
     """
     source = Location(spark, path)
-    return _unless_malformed({source.path: _load(source, columns, refuse_short)})[0]
+    with fixed_splits(spark):
+        return _unless_malformed({source.path: _load(source, columns, refuse_short)})[0]
 
 
 def _unless_malformed(sources: Mapping[str, _Loaded]) -> list[DataFrame]:
