@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from rxveil.cli import NEXT_SALT_VARIABLE, SALT_VARIABLE, main
+from rxveil.schemas import CLAIM_FIELDS
 from rxveil.sources.raw_csv import write_sources
 from rxveil.sources.tables import read_sources
 from tests.support import query, token
@@ -40,6 +41,18 @@ def test_generate_publish_ask_and_show(run, tmp_path, awkward_dir):
     assert "1,991" in cards and "91/100" not in cards
 
 
+def test_refresh_takes_a_delivery_in_another_date_format_but_no_ragged_one(run, tmp_path):
+    sources, output, delivery = tmp_path / "sources", tmp_path / "output", tmp_path / "new.csv"
+    run("generate", sources)
+    delivery.write_text(f"{','.join(CLAIM_FIELDS)}\nC1,M00001,Statin,Corner,01/02/2031,5,Paid\n")
+    options = ["--claims", delivery, "--date-format", "pharmacy_claims=MM/dd/yyyy"]
+    run("refresh", output, "--start-from", sources, *options)
+    assert "2031-01" in run("show", output, "charts")
+
+    delivery.write_text(delivery.read_text().replace("Corner", "Corner, Inc."))
+    assert "record 1 has 8 fields, not 7" in run("refresh", output, *options, status=1)
+
+
 def test_a_report_uses_the_salt_from_the_environment(run, awkward_dir, monkeypatch):
     assert token("M00000001", SALT) in run("report", "members_safe", awkward_dir, "--rows", 500)
     monkeypatch.delenv(SALT_VARIABLE)
