@@ -17,8 +17,9 @@ from rxveil.sources.tables import RawSources, literal_table
 WORD = r"\[[A-Z]++\]|[\p{L}\p{M}\p{N}]++"
 CAPITALISED_WORD = r"(?<![\p{L}\p{M}])[\p{Lu}\p{Lo}][\p{L}\p{M}]*+"
 # Where roles compete for a word, the one that sorts first wins. A word is ambiguous if it is both
-# ordinary and part of a member's name, like 'Will'.
-DIAGNOSIS, NAME, ORGANISATION, NAME_PART, AMBIGUOUS, ORDINARY = "DNOPQo"
+# ordinary and part of a member's name, like 'Will'. A familiar word, like a county, is known only
+# with a capital, which never excuses it from being a member's name.
+DIAGNOSIS, NAME, ORGANISATION, NAME_PART, AMBIGUOUS, FAMILIAR, ORDINARY = "DNOPQfo"
 
 # Clerks type remarks after a name or diagnosis.
 REMARK = r"(?is)(;| - | c/o ).*"
@@ -77,17 +78,16 @@ def organisation_names(sources: RawSources) -> DataFrame:
 
 
 def build_dictionary(
-    members: DataFrame, organisations: DataFrame | None, ordinary: DataFrame | None
+    members: DataFrame, organisations: DataFrame | None, learnt: DataFrame | None
 ) -> DataFrame:
-    """Each ``term`` with its ``role``. ``ordinary`` has further terms that are no one's name."""
+    """Each ``term`` with its ``role``. ``learnt`` has further ordinary and familiar terms."""
     everyday = F.explode(constant(EVERYDAY_WORDS, "array<string>")).alias("term")
-    everyday = members.sparkSession.range(0, 1, numPartitions=1).select(everyday)
-    ordinary = everyday if ordinary is None else stage(everyday.union(ordinary).distinct(), "words")
-    terms = [
-        _name_terms(members, ordinary),
-        _diagnosis_terms(members),
-        ordinary.withColumn("role", F.lit(ORDINARY)),
-    ]
+    listed = members.sparkSession.range(0, 1, numPartitions=1).select(everyday)
+    harmless = listed.withColumn("role", F.lit(ORDINARY))
+    if learnt is not None:
+        harmless = stage(harmless.unionByName(learnt), "words")
+    ordinary = harmless.where(F.col("role") == ORDINARY).select("term")
+    terms = [_name_terms(members, ordinary), _diagnosis_terms(members), harmless]
     if organisations is not None:
         # One word alone is no context: a member who shares it with a county stays protected.
         words = lower_words("name", WORD)

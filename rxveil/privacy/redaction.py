@@ -18,8 +18,10 @@ from rxveil.operators.relational import with_computed_once
 from rxveil.privacy.dictionary import (
     AMBIGUOUS,
     DIAGNOSIS,
+    FAMILIAR,
     NAME,
     NAME_PART,
+    ORDINARY,
     ORGANISATION,
     WORD,
     build_dictionary,
@@ -46,6 +48,8 @@ MARKERS = {NAME: "[NAME]", DIAGNOSIS: "[DIAGNOSIS]"}
 SHAPE_MARKERS = [(pattern, f"[{shape.upper()}]") for shape, pattern in SHAPES.items()]
 # A word's shape. In a text that is all in one case, capitals say nothing.
 CAPITALISED, SMALL, UNKNOWN_CASE = "X", "x", "?"
+# A name may go unmarked this often by oversight.
+OVERLOOKED_MARKS = 2
 # Terms of several words are looked for only after a word in one of this many hash buckets.
 OPENER_BUCKETS = 65536
 # A bucket lists its terms' lengths up to this one, which bounds it. All longer ones are tried.
@@ -85,11 +89,11 @@ def deidentify(
         return stage(redacted.withColumn("_worded", worded), "texts")
 
     examples = None if marked is None else stage(_examples(marked), "examples")
-    ordinary = None if examples is None else _ordinary_words(examples)
+    learnt = None if examples is None else _harmless_words(examples)
     texts, dictionary, tagger = run_concurrently(
         table.sparkSession,
         prepare_texts,
-        lambda: stage(build_dictionary(members, organisations, ordinary), "dictionary"),
+        lambda: stage(build_dictionary(members, organisations, learnt), "dictionary"),
         lambda: None if examples is None else WordTagger.fit(examples),
     )
     worded = texts.select("_worded.*")
@@ -156,17 +160,18 @@ def _examples(marked: DataFrame) -> DataFrame:
     )
 
 
-def _ordinary_words(examples: DataFrame) -> DataFrame:
-    """Words that people write in lower case where they use capitals, and mostly leave unmarked."""
+def _harmless_words(examples: DataFrame) -> DataFrame:
+    """Words that are mostly left unmarked; ordinary if people who use capitals spell them small."""
+    is_unmarked = F.col("labels") == 0
+    as_name = F.count_if(F.col("labels") == KINDS.index("name") + 1)
+    role = F.when(F.count_if(is_unmarked & (F.col("shapes") == SMALL)) > as_name, ORDINARY).when(
+        F.count_if(is_unmarked) > as_name + OVERLOOKED_MARKS, FAMILIAR
+    )
     return (
         examples.select(F.inline(F.arrays_zip("words", "shapes", "labels")))
         .groupBy(F.col("words").alias("term"))
-        .agg(
-            F.count_if((F.col("labels") == 0) & (F.col("shapes") == SMALL)).alias("plain"),
-            F.count_if(F.col("labels") == KINDS.index("name") + 1).alias("named"),
-        )
-        .where("plain > named")
-        .select("term")
+        .agg(role.alias("role"))
+        .where(F.isnotnull("role"))
     )
 
 
