@@ -1,8 +1,6 @@
 """Safe claims that grow load by load, with their quarantine and their monthly trend."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +24,6 @@ from rxveil.schemas import (
     SAFE_SCHEMAS,
     TEXT,
     TEXT_LIST,
-    TIMESTAMP,
     extended,
     struct,
 )
@@ -34,8 +31,7 @@ from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
 
-ORIGIN = struct(row_no=LONG, received_at=TIMESTAMP)
-SAFE_CLAIMS = StructType([*ORIGIN, *SAFE_SCHEMAS["pharmacy_claims_safe"]])
+SAFE_CLAIMS = StructType([*struct(row_no=LONG), *SAFE_SCHEMAS["pharmacy_claims_safe"]])
 QUARANTINED_CLAIMS = extended(INPUT_SCHEMAS["pharmacy_claims"], reasons=TEXT_LIST)
 TREND = struct(claim_month=TEXT, total_pbm_spend=MONEY_TOTAL, claim_count=LONG)
 LOAD, RELEASE = "load-", "release-"
@@ -66,18 +62,15 @@ class ClaimStore:
         accepted = claims.join(self.quarantine.written_by(batch), "row_no", "left_anti")
         self._append_safe(batch, priced_claims(accepted))
 
-    def load_new(self, claims: DataFrame, known: DataFrame, part: Column | None = None) -> None:
-        """Validate the raw claims that the store lacks, by ``row_no``, against the ``known`` ids.
+    def load_new(self, claims: DataFrame, known: DataFrame) -> None:
+        """``load`` the rows whose ``row_no`` the store lacks, so a feed can come again, even grown.
 
-        A feed can therefore be delivered again, whole or grown. A condition on ``received_at`` or
-        ``row_no`` as ``part`` limits both the load and the search for rows that are held already.
         Each of the two writes decides for itself, so a stop between them loses and doubles nothing.
         """
-        part = F.lit(True) if part is None else part
 
         def waiting() -> DataFrame:
-            held = union_all(t.read().select(*ORIGIN.names) for t in (self.safe, self.quarantine))
-            return claims.where(part).join(held.where(part).select("row_no"), "row_no", "left_anti")
+            held = [table.read().select("row_no") for table in (self.safe, self.quarantine)]
+            return claims.join(union_all(held), "row_no", "left_anti")
 
         rejects = rejected_claims(waiting(), known)
         self.quarantine.upsert(_next(LOAD, self.quarantine.batches()), rejects)
@@ -102,9 +95,9 @@ class ClaimStore:
         for batch in sorted(set(self.safe.batches()) - set(self._trend.batches())):
             self._trend.upsert(batch, _by_month(self.safe.read([batch]), *TREND.names[1:]))
 
-    def trend(self, since: datetime) -> DataFrame:
-        """The stored monthly totals, what arrivals ``since`` a moment added, and the ``change``."""
-        recent = self.safe.read().where(received_from(since))
+    def trend(self, increment: DataFrame) -> DataFrame:
+        """The stored monthly totals, the part that some loaded rows added, and that ``change``."""
+        recent = self.safe.read().join(increment.select("row_no"), "row_no", "left_semi")
         added = _by_month(recent, "added_spend", "added_claims")
         change = (
             F.when(F.isnull("added_claims"), "unchanged")
@@ -119,7 +112,7 @@ class ClaimStore:
         return [batch for batch in self.safe.batches() if batch.startswith(RELEASE)]
 
     def _append_safe(self, batch: str, valid: DataFrame) -> None:
-        self.safe.append(batch, as_safe_claims(with_token(valid, self.key), tuple(ORIGIN.names)))
+        self.safe.append(batch, as_safe_claims(with_token(valid, self.key), keep=("row_no",)))
 
     def _drop_released(self, batch: str, known: DataFrame) -> None:
         """Take a release out of the quarantine, and clear the reason that no longer holds."""
@@ -130,11 +123,6 @@ class ClaimStore:
         self.quarantine.replace(batch, marked.withColumn("reasons", reasons))
 
 
-def received_from(moment: datetime) -> Column:
-    """Whether a claim arrived at that moment or later."""
-    return F.col("received_at") >= F.lit(moment.isoformat()).cast(TIMESTAMP)
-
-
 def _next(prefix: str, batches: list[str]) -> str:
     return f"{prefix}{len(batches) + 1:09d}"
 

@@ -10,7 +10,6 @@ from rxveil.jobs.current_state import CurrentClaims, CurrentMembers, backfill_ba
 from rxveil.jobs.ingest import ClaimDeliveries
 from rxveil.operators.relational import union_all
 from rxveil.plans.defaults import DEMO_KEY
-from rxveil.plans.incremental import DEMO_CUTOFF
 from rxveil.plans.sql import load_statements
 from rxveil.privacy.safe_layer import id_map, member_ids
 from rxveil.sources.batches import BatchLog, UpsertTable
@@ -73,9 +72,10 @@ def test_an_increment_is_added_once_and_leaves_earlier_files_alone(
     earlier = {
         path: path.stat().st_mtime_ns for path in Path(store.safe.location.path).rglob("part-*")
     }
+    late = claims.where("received_at >= TIMESTAMP_NTZ '2025-12-01'")
 
     def add_increment():
-        store.load("a-later-one", claims.where("received_at >= TIMESTAMP_NTZ '2025-12-01'"), known)
+        store.load("a-later-one", late, known)
         store.refresh_trend()
 
     fail_once(monkeypatch, UpsertTable, "upsert")
@@ -83,7 +83,7 @@ def test_an_increment_is_added_once_and_leaves_earlier_files_alone(
         add_increment()
     add_increment()
     add_increment()
-    assert_same_table(store.trend(DEMO_CUTOFF).toArrow(), expected("incremental_trend_refresh"))
+    assert_same_table(store.trend(late).toArrow(), expected("incremental_trend_refresh"))
     assert store.safe.read().count() + store.quarantine.read().count() == claims.count()
     assert all(path.stat().st_mtime_ns == written for path, written in earlier.items())
 
