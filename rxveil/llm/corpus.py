@@ -13,8 +13,8 @@ from rxveil.sources.scratch import stage
 SPACES = " \t\n\x0b\x0c\r"
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-# A hash table of this many ids takes about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# A hash table of this many ids takes about 50 MB.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rxveil.functions.text import ColumnOrName, or_empty
 from rxveil.llm.corpus import SPACE, document_texts, drop_ids, one_row_per_id
 from rxveil.operators.joins import lookup
-from rxveil.operators.relational import with_computed_once
+from rxveil.operators.relational import constant, with_computed_once
 from rxveil.session import shuffle_partitions
 from rxveil.sources.formats import write_files
 from rxveil.sources.location import Location
@@ -166,21 +166,15 @@ class HashIndex:
         loads = dict(coarser.collect())
 
         slots = grow_directory([loads.get(prefix, 0) for prefix in range(1 << depth)], capacity)
-        listed = F.from_json(F.lit(str(list(map(list, slots)))), "array<array<int>>")
-        entry = F.col("entry")
-        directory = spark.range(0, 1, numPartitions=1).select(
-            F.posexplode(listed).alias("slot", "entry")
-        )
-        first_prefix = F.expr(f"shiftleft(entry[1], {MAX_DEPTH} - entry[0])")
-        write_files(
-            directory.select(
-                "slot",
-                first_prefix.alias("bucket"),
-                entry[0].alias("depth"),
-                entry[2].alias("pages"),
-            ),
-            self.location / "directory",
+        # A bucket is named after the lowest prefix in its range, so buckets sort like their keys.
+        entries = [(prefix << MAX_DEPTH - bits, bits, pages) for bits, prefix, pages in slots]
+        listed = F.posexplode(constant(entries, "array<array<int>>")).alias("slot", "entry")
+        directory = (
+            spark.range(0, 1, numPartitions=1)
+            .select(listed)
+            .selectExpr("slot", "entry[0] AS bucket", "entry[1] AS depth", "entry[2] AS pages")
         )
+        write_files(directory, self.location / "directory")
 
 
 def find_exact_copies(docs: DataFrame) -> DataFrame:

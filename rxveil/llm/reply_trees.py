@@ -1,6 +1,6 @@
 """Depth-first order of a forest, without any tree having to fit into one task.
 
-A walk round a tree enters and leaves each node once, and each of these steps knows the one before
+A tour of a tree enters and leaves each node once, and each of these steps knows the one before
 it from its parent and siblings alone. Pointer jumping then ranks that list (Tarjan and Vishkin,
 1985) in a number of passes that grows with the logarithm of the largest tree. Every step has at
 most one successor, so none of the joins has a hot key.

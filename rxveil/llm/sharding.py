@@ -15,6 +15,7 @@ from rxveil.functions.text import or_empty
 from rxveil.llm.corpus import identified, named, one_row_per_id
 from rxveil.llm.expressions import let
 from rxveil.operators.ordering import exact_quantiles, number_rows, with_running_total
+from rxveil.operators.relational import constant
 from rxveil.session import map_concurrently
 from rxveil.sources.scratch import stage
 
@@ -96,7 +97,7 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     if not 1 <= count <= MAX_DIMENSIONS or not 1 <= count * bits <= 62:
         raise ValueError(f"a curve has 1 to {MAX_DIMENSIONS} dimensions and at most 62 bits")
     corners = 1 << count
-    turns = F.from_json(F.lit(str(_turn_table(count))), "array<int>")
+    turns = constant(_turn_table(count), "array<int>")
 
     def descend(so_far: Column, corner: Column) -> Column:
         turn = turns[so_far["state"] * corners + corner]
