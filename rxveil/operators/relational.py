@@ -113,6 +113,6 @@ def is_among(expression: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
 
 
-def constant(values: Sequence, kind: str) -> Column:
-    """``lit`` for a long list. As JSON, it becomes one constant in a single call into the JVM."""
+def constant(values: Sequence | Mapping, kind: str) -> Column:
+    """``lit`` for many values. As JSON, they become one constant in a single call into the JVM."""
     return F.from_json(F.lit(json.dumps(values)), kind)

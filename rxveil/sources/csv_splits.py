@@ -59,7 +59,10 @@ def list_splits(source: Location) -> list[Split]:
 
     lines = _read_lines(source)
     first_line = F.min_by("text", F.when(~F.col("is_empty"), F.col("line")))
-    summaries = lines.groupBy("file", "block", "key").agg(F.count_if("toggles"), first_line)
+    # With a set among its aggregates Spark keeps them in a hash map. It would else sort all lines.
+    summaries = lines.groupBy("file", "block").agg(
+        F.collect_set("key")[0], F.count_if("toggles"), first_line
+    )
     splits, inside = [], False
     for file, block, key, toggles, first in sorted(summaries.collect(), key=source_order):
         inside = inside and block > 0
