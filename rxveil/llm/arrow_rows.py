@@ -7,12 +7,17 @@ import pyarrow as pa
 LOT_ROWS = 256
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut after that many rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def in_small_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """The rows as tuples, a few at a time, so that a batch of texts is never held twice."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, LOT_ROWS):
-            columns = batch.slice(start, LOT_ROWS).columns
-            yield list(zip(*(column.to_pylist() for column in columns)))
+    for lot in in_slices(batches, LOT_ROWS):
+        yield list(zip(*(column.to_pylist() for column in lot.columns)))
 
 
 def as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -1,16 +1,21 @@
 """Turning documents into pieces of token ids."""
 
+import os
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
-from struct import pack
+from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from rxveil.functions.text import or_empty
-from rxveil.llm.arrow_rows import as_batch, in_small_lots
+from rxveil.llm.arrow_rows import as_batch, in_slices
 from rxveil.llm.corpus import SPACES, identified
 
 # An id is stored as a little-endian unsigned 32-bit integer.
@@ -19,38 +24,78 @@ PIECE_SCHEMA = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     + [("ids", pa.binary())]
 )
-# These bound a Python worker's cache to about 200 MB.
-CACHED_WORDS = 1_300_000
-CACHED_WORD_BYTES = 32
+# These bound a Python worker's cache to about 100 MB.
+CACHED_WORDS = 600_000
+CACHED_WORD_CHARS = 32
+WORDS_PER_CALL = 50
+TEXTS_AT_ONCE = 1024
+LAST_OF_LATIN_1 = "\xff"
 
 
-class _CachingEncoder(dict):
-    """Remembers the ids of each word, as most of a corpus is words that were seen before."""
+class Encoder:
+    """Tokenizes each distinct word once, as most of a corpus is words that were seen before."""
 
     def __init__(self, definition: str):
-        super().__init__()
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.word_by_word = _ignores_spacing(self.tokenizer)
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
-        if self.word_by_word:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self._tokenize(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenize(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
+        self.known: dict[str, bytes] = {}
+        self.ends_word = _word_endings(self.tokenizer)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text."""
+        if self.ends_word is None:
+            return [self._tokenize(text).tobytes() for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.binary())
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            # Common words are met early, so the older half is the more useful one.
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+        found = list(map(self.known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        stems = [_stem(words[place]) for place in new]
+        self._learn([stem for stem in set(stems) if stem.isalpha() and stem not in self.known])
+        for place, stem in zip(new, stems):
+            word = words[place]
+            if stem.isalpha():
+                found[place] = self._recall(stem) + self._recall(word[len(stem) :])
+                self._remember(word, found[place])
+            else:
+                found[place] = self._recall(word)
+        return found
+
+    def _learn(self, stems: list[str]) -> None:
+        """Many runs of letters in one call, which is far quicker than a call for each."""
+        for start in range(0, len(stems), WORDS_PER_CALL):
+            lot = stems[start : start + WORDS_PER_CALL]
+            ids = self._tokenize(" ".join(lot))
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
+            if len(ends) == len(lot):
+                packed = ids.tobytes()
+                for stem, begin, end in zip(lot, [0, *ends], ends):
+                    self._remember(stem, packed[begin:end])
+
+    def _recall(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self._tokenize(word).tobytes()
+            self._remember(word, ids)
         return ids
 
-    def _tokenize(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
+    def _remember(self, word: str, ids: bytes) -> None:
+        if len(word) <= CACHED_WORD_CHARS:
+            self.known[word] = ids
+
+    def _tokenize(self, text: str) -> np.ndarray:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4")
 
 
 def cut_into_pieces(
@@ -67,32 +112,49 @@ def cut_into_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A Python worker keeps a broadcast value between tasks, and with it the cache put there.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    ending, step = pack("<I", end_id), max_length * ID_BYTES
+    ending, step = end_id.to_bytes(ID_BYTES, "little"), max_length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _CachingEncoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        for rows in in_small_lots(batches):
+        for rows in in_slices(batches, TEXTS_AT_ONCE):
             pieces = []
-            for doc_id, text in rows:
-                ids = encoder.encode(text) + ending
+            for doc_id, of_text in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
+                ids = of_text + ending
                 for start in range(0, len(ids), step):
                     piece = ids[start : start + step]
                     counts = (size // ID_BYTES for size in (start, len(piece), len(ids)))
                     pieces.append((doc_id, *counts, piece))
             yield as_batch(pieces, PIECE_SCHEMA)
 
-    texts = identified(docs, text=or_empty("text").cast("binary"))
+    texts = identified(docs, text=F.make_valid_utf8(or_empty("text")))
     return texts.mapInArrow(cut, from_arrow_schema(PIECE_SCHEMA))
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether it cuts at white space and drops it, so that a text's ids are those of its words."""
-    if tokenizer.pre_tokenizer is None:
-        return False
-    probe = "".join(f"a{space}" for space in SPACES) + " a"
+def _stem(word: str) -> str:
+    """Less closing punctuation, unless normalising might leave a mark that joins it, as in 'İ,'."""
+    stem = word.rstrip(punctuation)
+    return stem if stem[-1:] <= LAST_OF_LATIN_1 else word
+
+
+def _word_endings(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id, whether it ends a word; None if a text's ids are not just those of its words.
+
+    They are if the tokenizer drops white space, and cuts there and before closing punctuation.
+    """
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    spans_a_cut = any(token[0].isalpha() or token.split() != [token] for token in added)
+    if not suffix or tokenizer.pre_tokenizer is None or spans_a_cut:
+        return None
+    probe = "".join(f"a{mark}{SPACES}" for mark in punctuation)
     if tokenizer.normalizer is not None:
         probe = tokenizer.normalizer.normalize_str(probe)
     parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
-    return parts == ["a"] * (len(SPACES) + 1)
+    if parts != [part for mark in punctuation for part in ("a", mark)]:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    endings = np.zeros(max(vocabulary.values()) + 1, bool)
+    endings[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return endings

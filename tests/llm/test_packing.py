@@ -6,11 +6,13 @@ import zlib
 from collections import Counter
 from struct import pack, unpack
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from rxveil.llm import tokens
 from rxveil.llm.packing import assemble_sequences, pack_pieces, shortest_pack_first
 from rxveil.llm.queries import packed_pieces
 from rxveil.llm.tokens import cut_into_pieces
@@ -49,6 +51,19 @@ def test_patterns_match_placing_pieces_one_by_one(histogram):
     assert (placed, sorted(fill.values())) == (histogram, sorted(expected))
 
 
+def test_cached_words_give_the_ids_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    draw = random.Random(2)
+    scraps = [*"aZéİΣ字'.,<|>1  \n\xa0\u0301\u0338\x1c", "ll", "'s", "the", "<|endoftext|>", "😀"]
+    texts = ["".join(draw.choices(scraps, k=draw.randrange(30))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = tokens.Encoder(tokenizer.to_str())
+    for start in range(0, len(texts), 100):
+        lot = texts[start : start + 100]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in lot]
+        assert encoder.encode(pa.array(lot)) == [pack(f"<{len(ids)}I", *ids) for ids in expected]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_document_can_be_read_back_from_the_sequences(spark, name):
     draw = random.Random(1)
