@@ -1,8 +1,7 @@
 """Turning documents into pieces of token ids."""
 
 import os
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from string import punctuation
 
@@ -24,12 +23,12 @@ PIECE_SCHEMA = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
     + [("ids", pa.binary())]
 )
-# These bound a Python worker's cache to about 100 MB.
-CACHED_WORDS = 600_000
-CACHED_WORD_CHARS = 32
-WORDS_PER_CALL = 50
-TEXTS_AT_ONCE = 1024
-LAST_OF_LATIN_1 = "\xff"
+# Bounds the words and ids that a Python worker remembers.
+CACHE_BYTES = 32 << 20
+WORDS_PER_CALL = 100
+TEXTS_AT_ONCE = 1500
+# Only Latin-1 letters: normalising 'İ' leaves an accent, which joins the punctuation after it.
+PUNCTUATED_WORD = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([[:punct:]]+)$"
 
 
 class Encoder:
@@ -41,57 +40,47 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
         self.ends_word = _word_endings(self.tokenizer)
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         if self.ends_word is None:
-            return [self._tokenize(text).tobytes() for text in texts.to_pylist()]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.binary())
-        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
-        return pc.binary_join(by_text, b"").to_pylist()
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
+            return self._one_by_one(texts.to_pylist()).to_pylist()
+
+        def by_parts(words: pa.Array) -> pa.Array:
+            parted = pc.replace_substring_regex(words, PUNCTUATED_WORD, r"\1 \2")
+            return _word_by_word(parted, self._look_up)
+
+        return _word_by_word(texts.cast(pa.string()), by_parts).to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        while self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
             # Common words are met early, so the older half is the more useful one.
-            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
-        found = list(map(self.known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        stems = [_stem(words[place]) for place in new]
-        self._learn([stem for stem in set(stems) if stem.isalpha() and stem not in self.known])
-        for place, stem in zip(new, stems):
-            word = words[place]
-            if stem.isalpha():
-                found[place] = self._recall(stem) + self._recall(word[len(stem) :])
-                self._remember(word, found[place])
-            else:
-                found[place] = self._recall(word)
-        return found
-
-    def _learn(self, stems: list[str]) -> None:
+            self.words, self.ids = (known[: len(known) // 2] for known in (self.words, self.ids))
+        places = np.array(pc.index_in(words, self.words).fill_null(-1))
+        is_new, is_plain = places < 0, np.asarray(pc.utf8_is_alpha(words))
+        for kind, tokenize in ((is_plain, self._in_lots), (~is_plain, self._one_by_one)):
+            new = words.filter(is_new & kind)
+            places[is_new & kind] = len(self.words) + np.arange(len(new))
+            ids = tokenize(new.to_numpy(False).tolist())
+            self.words, self.ids = map(pa.concat_arrays, ([self.words, new], [self.ids, ids]))
+        return self.ids.take(places)
+
+    def _in_lots(self, words: list[str]) -> pa.Array:
         """Many runs of letters in one call, which is far quicker than a call for each."""
-        for start in range(0, len(stems), WORDS_PER_CALL):
-            lot = stems[start : start + WORDS_PER_CALL]
+        found = [pa.array([], pa.binary())]
+        for start in range(0, len(words), WORDS_PER_CALL):
+            lot = words[start : start + WORDS_PER_CALL]
             ids = self._tokenize(" ".join(lot))
-            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
-            if len(ends) == len(lot):
-                packed = ids.tobytes()
-                for stem, begin, end in zip(lot, [0, *ends], ends):
-                    self._remember(stem, packed[begin:end])
-
-    def _recall(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self._tokenize(word).tobytes()
-            self._remember(word, ids)
-        return ids
-
-    def _remember(self, word: str, ids: bytes) -> None:
-        if len(word) <= CACHED_WORD_CHARS:
-            self.known[word] = ids
+            bounds = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
+            buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]
+            cut = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            found.append(cut if len(cut) == len(lot) else self._one_by_one(lot))
+        return pa.concat_arrays(found)
+
+    def _one_by_one(self, texts: list[str]) -> pa.Array:
+        return pa.array([self._tokenize(text).tobytes() for text in texts], pa.binary())
 
     def _tokenize(self, text: str) -> np.ndarray:
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -127,15 +116,19 @@ def cut_into_pieces(
                     counts = (size // ID_BYTES for size in (start, len(piece), len(ids)))
                     pieces.append((doc_id, *counts, piece))
             yield as_batch(pieces, PIECE_SCHEMA)
+        # The worker outlives the task, and Arrow would keep its working memory.
+        pa.default_memory_pool().release_unused()
 
     texts = identified(docs, text=F.make_valid_utf8(or_empty("text")))
     return texts.mapInArrow(cut, from_arrow_schema(PIECE_SCHEMA))
 
 
-def _stem(word: str) -> str:
-    """Less closing punctuation, unless normalising might leave a mark that joins it, as in 'İ,'."""
-    stem = word.rstrip(punctuation)
-    return stem if stem[-1:] <= LAST_OF_LATIN_1 else word
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's ids from those of its words, of which ``ids_of`` gets each distinct one once."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    by_text = pa.ListArray.from_arrays(split.offsets, ids_of(words.dictionary).take(words.indices))
+    return pc.binary_join(by_text, b"")
 
 
 def _word_endings(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -145,8 +138,8 @@ def _word_endings(tokenizer: Tokenizer) -> np.ndarray | None:
     """
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    spans_a_cut = any(token[0].isalpha() or token.split() != [token] for token in added)
-    if not suffix or tokenizer.pre_tokenizer is None or spans_a_cut:
+    intrudes = any(token[0].isalpha() or token.split() != [token] for token in added)
+    if not suffix or tokenizer.pre_tokenizer is None or intrudes:
         return None
     probe = "".join(f"a{mark}{SPACES}" for mark in punctuation)
     if tokenizer.normalizer is not None:

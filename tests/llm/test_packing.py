@@ -52,7 +52,7 @@ def test_patterns_match_placing_pieces_one_by_one(histogram):
 
 
 def test_cached_words_give_the_ids_of_the_whole_text(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
     draw = random.Random(2)
     scraps = [*"aZéİΣ字'.,<|>1  \n\xa0\u0301\u0338\x1c", "ll", "'s", "the", "<|endoftext|>", "😀"]
     texts = ["".join(draw.choices(scraps, k=draw.randrange(30))) for _ in range(3000)]
