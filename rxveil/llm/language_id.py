@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rxveil.functions.text import or_empty
 from rxveil.llm.arrow_rows import as_batch, in_small_lots
 from rxveil.llm.corpus import identified
+from rxveil.operators.relational import constant
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 200
@@ -40,26 +41,29 @@ VERDICT_SCHEMA = pa.schema(
 def fit_dictionaries(
     labelled: DataFrame, passages: int = 1000, max_languages: int = 500
 ) -> dict[str, bytes]:
-    """A dictionary for each non-null ``lang``, the language with most documents first.
+    """A dictionary for each non-null ``lang``, the language with most distinct texts first.
 
     Each text with a letter offers one passage, and a language takes at most ``passages`` distinct
     ones, chosen by hash. That bounds the sample, and copies cannot crowd it. More labels than
     ``max_languages`` are refused, as every one costs a compression of the whole corpus.
     """
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
+    starts = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("text"), starts).cast("int") + 1
+    offered = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
+        F.col("lang").cast("string"), F.substring("text", start, PASSAGE_CHARS).alias("passage")
     )
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in counts.head(max_languages + 1)]
+    sizes = offered.groupBy("lang").agg(F.approx_count_distinct("passage").alias("distinct"))
+    on_offer = dict(sizes.orderBy(F.desc("distinct"), "lang").head(max_languages + 1))
+    languages = list(on_offer)
     if len(languages) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
 
-    starts = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text"), starts).cast("int") + 1
-    offered = usable.select("lang", F.substring("text", start, PASSAGE_CHARS).alias("passage"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
-    # Spark applies such a limit in every task before it shuffles by language.
-    chosen = offered.distinct().withColumn("place", F.row_number().over(by_hash))
+    # Only passages whose lot is low enough to have a chance are shuffled by language.
+    lot = F.shiftrightunsigned(F.xxhash64("passage"), 11) / 2**53
+    chances = {language: (2 * passages + 50) / count for language, count in on_offer.items()}
+    likely = offered.where(lot < constant(chances, "map<string, double>")[F.col("lang")]).distinct()
+    by_lot = Window.partitionBy("lang").orderBy(lot, "passage")
+    chosen = likely.withColumn("place", F.row_number().over(by_lot))
     samples: dict[str, Counter] = {language: Counter() for language in languages}
     for row in chosen.where(F.col("place") <= passages).collect():
         samples[row.lang].update(_plain_words(row.passage))
