@@ -31,10 +31,10 @@ from rxveil.sources.scratch import stage
 
 # A document weighs its shingles plus a fixed amount, so a chunk is bounded in both.
 DOCUMENT_WEIGHT = 256
-CHUNK_WEIGHT = 1 << 17
+CHUNK_WEIGHT = 1 << 16
 # A neighbourhood with more chunks outside its largest component gets further hubs first, for as
 # long as each of them takes in this share of the weight that was outside.
-CROWDED_CHUNKS = 4
+CROWDED_CHUNKS = 16
 WORTHWHILE_SHARE = 0.1
 LINKS_PER_BATCH = 10_000
 

@@ -65,6 +65,7 @@ def test_odd_texts_ties_and_chains_match_brute_force(spark):
 
 def test_no_link_is_lost_in_a_crowd_near_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "CHUNK_WEIGHT", 3000)
+    monkeypatch.setattr(near_dedup, "CROWDED_CHUNKS", 4)
     draw = random.Random(2)
     template = prose(draw, 120)
     variants = [edited(draw, template, 3) for _ in range(3)]
