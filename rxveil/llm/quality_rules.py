@@ -31,6 +31,7 @@ COUNTS = (
     "n_symbols",
     "n_stop_words",
     "n_repeat_words",
+    "n_echo_words",
     "n_lines",
     "n_dup_lines",
     "n_bullet_lines",
@@ -61,6 +62,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", at_least=3, at_most=10, evidence=25),
     Rule("symbols", "n_symbols", "n_words", at_most=0.1),
     Rule("stop_words", "n_stop_words", "n_words", at_least=0.02, evidence=50),
+    Rule("stuttering", "n_echo_words", "n_words", at_most=0.3, evidence=15),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", at_most=0.3, evidence=10),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9, evidence=5),
     Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", at_most=0.3, evidence=5),
@@ -124,6 +126,7 @@ def _count_all(text: Column, stop_words: Iterable[str]) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_stop_words": count_where(tokens, lambda word: word.isin(spellings)),
             "n_repeat_words": _words_in_repeated_windows(tokens),
+            "n_echo_words": _words_equal_to_the_next(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": count_where(lines, lambda line: line.rlike(BULLET)),
@@ -139,6 +142,11 @@ def _ends_in_ellipsis(line: Column) -> Column:
     return let(F.rtrim(line, F.lit(SPACES)), lambda end: end.endswith("...") | end.endswith("…"))
 
 
+def _words_equal_to_the_next(tokens: Column) -> Column:
+    """A text that says every word two to five times need not repeat any window."""
+    return F.size(F.filter(tokens, lambda word, place: word == F.get(tokens, place + 1)))
+
+
 def _words_in_repeated_windows(tokens: Column) -> Column:
     """Sorting brings equal windows together; their starts then give the words they cover."""
 

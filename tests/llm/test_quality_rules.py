@@ -25,6 +25,7 @@ def counts_by_brute_force(text: str) -> dict[str, int]:
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeated),
+        "n_echo_words": sum(word == following for word, following in zip(words, words[1:])),
     }
 
 
@@ -50,6 +51,7 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         "word_length": " ".join(f"the {'x' * 30}{number}" for number in range(40)),
         "symbols": text.replace(" ", " ### "),
         "stop_words": " ".join(f"item{number}" for number in range(80)),
+        "stuttering": " ".join(f"item{number} item{number}" for number in range(10)),
         "duplicate_lines": "\nread more\n".join(lines),
         "bullet_lines": "\n".join(f" - {line}" for line in lines),
         "ellipsis_lines": "... \n".join(lines),
