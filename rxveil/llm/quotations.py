@@ -47,10 +47,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     numbered = number_rows(hashed, arrival, "node").rows
     replies = stage(_with_parents(numbered), "replies")
 
-    # A conversation in which every message answers the one before it is in order already.
-    branching = replies.where("parent < node - 1").select("conv_id").distinct()
-    forest = lookup(replies, branching, "conv_id", "left_semi", spread="node")
-    places = depth_first_order(stage(forest.select("node", "parent"), "forest"))
+    places = depth_first_order(replies)
     parents = replies.selectExpr("node AS parent", "turn AS reply_to")
     placed = lookup(replies, parents, "parent", "left", spread="node").join(places, "node", "left")
     return (
@@ -59,8 +56,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         .join(placed, "message_id")
         .select(
             "conv_id",
-            F.coalesce("position", "arrival").alias("position"),
-            F.coalesce("depth", "arrival").alias("depth"),
+            "position",
+            "depth",
             "turn",
             "reply_to",
             "quote_level",
@@ -153,7 +150,7 @@ def _without_quotes(text: str) -> Column:
 
 
 def _with_parents(numbered: DataFrame) -> DataFrame:
-    """Add each message's ``parent``, ``quote_level``, and ``arrival`` within its conversation."""
+    """Add each message's ``parent`` and ``quote_level``, and its ``root`` and ``tree_size``."""
     passages = numbered.select("conv_id", "node", F.inline("passages"))
     key = ["conv_id", "hash"]
     written = passages.where("level = 0").groupBy(*key).agg(F.min("node").alias("source"))
@@ -167,12 +164,13 @@ def _with_parents(numbered: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(best["source"].alias("source"), best["level"].alias("quote_level"))
     )
-    openers = numbered.groupBy("conv_id").agg(F.min("node").alias("opener"))
-    arrival = F.col("node") - F.col("opener")
+    trees = numbered.groupBy("conv_id").agg(
+        F.min("node").alias("root"), F.count("*").alias("tree_size")
+    )
+    parent = F.when(F.col("node") > F.col("root"), F.coalesce("source", F.col("node") - 1))
     return (
-        lookup(numbered.drop("passages"), openers, "conv_id", spread="node")
+        lookup(numbered.drop("passages"), trees, "conv_id", spread="node")
         .join(links, "node", "left")
-        .withColumn("arrival", arrival)
-        .withColumn("parent", F.when(arrival > 0, F.coalesce("source", F.col("node") - 1)))
-        .drop("opener", "source")
+        .withColumn("parent", parent)
+        .drop("source")
     )

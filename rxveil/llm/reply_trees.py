@@ -1,24 +1,68 @@
 """Depth-first order of a forest, without any tree having to fit into one task.
 
-A tour of a tree enters and leaves each node once, and each of these steps knows the one before
-it from its parent and siblings alone. Pointer jumping then ranks that list (Tarjan and Vishkin,
-1985) in a number of passes that grows with the logarithm of the largest tree. Every step has at
-most one successor, so none of the joins has a hot key.
+Nearly all trees are small, and take one shuffle: sorting the paths from the root gives the order.
+
+A tour of a larger tree enters and leaves each node once, and each of these steps knows the one
+before it from its parent and siblings alone. Pointer jumping then ranks that list (Tarjan and
+Vishkin, 1985) in a number of passes that grows with the logarithm of the largest tree. Every step
+has at most one successor, so none of the joins has a hot key.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxveil.operators.joins import lookup
 from rxveil.operators.ordering import number_rows
 from rxveil.operators.relational import union_all
 from rxveil.sources.scratch import stage
 
+# The paths of a tree with this many nodes take a megabyte at most.
+SMALL_TREE_NODES = 512
+
 
 def depth_first_order(nodes: DataFrame) -> DataFrame:
-    """For ``node`` and ``parent`` numbers: each ``node`` with its ``position`` and ``depth``.
+    """Each ``node`` with its ``position`` and ``depth``, which both count from 0 at its root.
 
-    Both count from 0 at its root, whose parent is null. Siblings are visited in ascending order.
+    The ``tree_size`` nodes of a tree are numbered without gaps from its ``root``, each above its
+    ``parent``. A root's parent is null. Siblings are visited in ascending order.
     """
+    is_small = F.col("tree_size") <= SMALL_TREE_NODES
+    small, large = _by_sorted_paths(nodes.where(is_small)), nodes.where(~is_small)
+    # A tree in which every node follows its parent is in order already.
+    branching = stage(large.where("parent < node - 1").select("root").distinct(), "branching")
+    if branching.isEmpty():
+        return union_all([small, _as_numbered(large)])
+    chains = lookup(large, branching, "root", "left_anti", spread="node")
+    forest = lookup(large, branching, "root", "left_semi", spread="node")
+    toured = _by_ranked_tour(stage(forest.select("node", "parent"), "forest"))
+    return union_all([small, _as_numbered(chains), toured])
+
+
+def _as_numbered(chains: DataFrame) -> DataFrame:
+    return chains.selectExpr("node", "node - root AS position", "node - root AS depth")
+
+
+def _by_sorted_paths(nodes: DataFrame) -> DataFrame:
+    def add_path(paths: Column, link: Column) -> Column:
+        above = F.get(paths, (link["parent"] - F.col("root")).cast("int"))
+        own = F.array(link["node"])
+        return F.concat(paths, F.array(F.coalesce(F.concat(above, own), own)))
+
+    links = F.sort_array(F.collect_list(F.struct("node", "parent"))).alias("links")
+    paths = F.aggregate("links", F.array().cast("array<array<bigint>>"), add_path)
+    return (
+        nodes.groupBy("root")
+        .agg(links)
+        .select(F.posexplode(F.sort_array(paths)).alias("position", "path"))
+        .select(
+            F.element_at("path", -1).alias("node"),
+            F.col("position").cast("long"),
+            (F.size("path") - 1).cast("long").alias("depth"),
+        )
+    )
+
+
+def _by_ranked_tour(nodes: DataFrame) -> DataFrame:
     pending, finished = stage(_steps(nodes), "walk"), []
     while True:
         finished.append(pending.where(F.isnull("before")))

@@ -4,9 +4,11 @@ import random
 import textwrap
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxveil.llm import reply_trees
 from rxveil.llm.queries import threaded_conversations
 from rxveil.llm.quotations import render_conversations, thread_messages
 from tests.llm.corpora import CLASHING_NAMES, prose, sample_rows
@@ -51,7 +53,9 @@ def test_a_hand_made_thread(spark):
     ]
 
 
-def test_planted_reply_trees_come_back_exactly(spark):
+@pytest.mark.parametrize("small_tree_nodes", [0, 120])
+def test_planted_reply_trees_come_back_exactly(spark, monkeypatch, small_tree_nodes):
+    monkeypatch.setattr(reply_trees, "SMALL_TREE_NODES", small_tree_nodes)
     draw, rows, expected = random.Random(1), [], []
     for conv_id, size in enumerate([120, 1, *[6] * 20]):
         own = [prose(draw, 20_000 if size == 1 else 15) for _ in range(size)]
@@ -72,6 +76,20 @@ def test_planted_reply_trees_come_back_exactly(spark):
     assert in_order(threaded, "conv_id", "position", "depth", "turn", "text") == expected
 
 
+def test_small_trees_long_chains_and_large_trees_are_ordered_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(reply_trees, "SMALL_TREE_NODES", 4)
+    parents_by_root = {1: [None, 1, 1, 2], 5: [None, 5, 6, 7, 8], 10: [None, 10, 10, 11, 10]}
+    rows = [
+        (node, parent, root, len(parents))
+        for root, parents in parents_by_root.items()
+        for node, parent in enumerate(parents, start=root)
+    ]
+    nodes = spark.createDataFrame(rows, "node long, parent long, root long, tree_size long")
+    _, positions, depths = zip(*sorted(reply_trees.depth_first_order(nodes.coalesce(1)).collect()))
+    assert positions == (0, 1, 3, 2) + (0, 1, 2, 3, 4) + (0, 1, 3, 2, 4)
+    assert depths == (0, 1, 1, 2) + (0, 1, 2, 3, 4) + (0, 1, 1, 2, 1)
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (None, 0, "user", "lost")]
     rows += [(1, 5, "user", "twin")] * 3 + [(1, 5, "assistant", "twin")]
