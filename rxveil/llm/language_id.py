@@ -3,10 +3,15 @@
 Each language has a zstandard raw-content dictionary: the words of a sample of its texts. A document
 is compressed with every dictionary, and the one that makes it smallest names its language. Case,
 digits and punctuation are removed on both sides, or a match of mere layout would decide.
+
+A match costs about three bytes, so finding a syllable or a short word saves nothing, and a text of
+a few words would tie. For short texts each byte is therefore written as two, on both sides.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -24,9 +29,8 @@ PASSAGE_CHARS = 200
 MIN_CUT_BYTES = 16 << 10
 # A long text would mostly be compressed against itself, so each part of it is taken alone.
 PART_BYTES = 2048
-# A few words hold only short matches, which just the slowest search finds.
-SHORT_TEXT_BYTES = 512
-QUICK_LEVEL, THOROUGH_LEVEL = 5, 19
+# The second byte differs from the first, or entropy coding would undo much of the widening.
+SECOND_BYTES = bytes((byte + 85) % 256 for byte in range(256))
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 VERDICT_SCHEMA = pa.schema(
     [
@@ -38,6 +42,25 @@ VERDICT_SCHEMA = pa.schema(
 )
 
 
+class Search(NamedTuple):
+    """How texts of ``below_bytes`` are compressed. The less evidence, the harder the search."""
+
+    below_bytes: float
+    level: int
+    is_widened: bool
+
+    def spell(self, text: bytes) -> bytes:
+        """A text or a dictionary in the form that is compressed."""
+        if not self.is_widened:
+            return text
+        widened = bytearray(2 * len(text))
+        widened[::2], widened[1::2] = text, text.translate(SECOND_BYTES)
+        return bytes(widened)
+
+
+SEARCHES = (Search(128, 19, True), Search(1024, 9, True), Search(math.inf, 5, False))
+
+
 def fit_dictionaries(
     labelled: DataFrame, passages: int = 1000, max_languages: int = 500
 ) -> dict[str, bytes]:
@@ -108,19 +131,20 @@ def identify_languages(
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self.languages = list(dictionaries)
-        self.quick, self.thorough = (
-            [_compressor(content, level) for content in dictionaries.values()]
-            for level in (QUICK_LEVEL, THOROUGH_LEVEL)
-        )
+        self.compressors = {
+            search: [_compressor(content, search) for content in dictionaries.values()]
+            for search in SEARCHES
+        }
 
     def guess(self, encoded: bytes) -> tuple[str, float]:
         """The best language and its margin."""
         original = encoded.decode(errors="replace")
         if not self.languages or not any(map(str.isalpha, original)):
             return UNDETERMINED, 0.0
-        text = b" ".join(_plain_words(original))
+        plain = b" ".join([b"", *_plain_words(original), b""])
+        search = next(search for search in SEARCHES if len(plain) < search.below_bytes)
+        text, compressors = search.spell(plain), self.compressors[search]
         parts = [text[start : start + PART_BYTES] for start in range(0, len(text), PART_BYTES)]
-        compressors = self.thorough if len(text) < SHORT_TEXT_BYTES else self.quick
         sizes = [sum(map(len, map(compressor.compress, parts))) for compressor in compressors]
         best, *others = sorted(sizes)
         return self.languages[sizes.index(best)], 1 - best / others[0] if others else 1.0
@@ -130,7 +154,7 @@ def _plain_words(text: str) -> list[bytes]:
     return text.lower().encode().translate(LETTERS_ONLY).split()
 
 
-def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=level)
-    return zstandard.ZstdCompressor(level=level, dict_data=dictionary, write_content_size=False)
+def _compressor(content: bytes, search: Search) -> zstandard.ZstdCompressor:
+    spelt = zstandard.ZstdCompressionDict(search.spell(content), zstandard.DICT_TYPE_RAWCONTENT)
+    spelt.precompute_compress(level=search.level)
+    return zstandard.ZstdCompressor(level=search.level, dict_data=spelt, write_content_size=False)

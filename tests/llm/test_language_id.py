@@ -41,6 +41,16 @@ def test_held_out_accuracy_on_sample_data(spark):
     assert all(0 <= row["score"] <= 1 for row in result.values())
 
 
+def test_three_words_are_enough(spark):
+    rows = [row for row in sample_rows(scale="sf0.01") if len(row["text"].split()) >= 3]
+    learnt, unseen = rows[::2], rows[1::2]
+    openings = [{**row, "text": " ".join(row["text"].split()[:3])} for row in unseen]
+    dictionaries = fit_dictionaries(table(spark, learnt))
+    result = by_id(identify_languages(table(spark, openings), dictionaries))
+    right = sum(result[row["doc_id"]]["best_lang"] == row["lang"] for row in unseen)
+    assert right >= 0.95 * len(unseen)
+
+
 def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, labelled):
     dictionaries = fit_dictionaries(table(spark, labelled))
     texts = [latin(99, 40), f"{latin(98, 2000)} {greek(97, 100_000)}", "字", None, "", "12 + 3 😀"]
