@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxveil.functions.text import or_empty
-from rxveil.llm.corpus import broadcast_if_few, identified, named, one_row_per_id, words
+from rxveil.llm.corpus import WORD, identified, named, one_row_per_id, words
 from rxveil.llm.quality_rules import SYMBOL
 from rxveil.operators.joins import lookup
 from rxveil.operators.ordering import number_rows, with_running_total
@@ -52,13 +52,56 @@ def plan_mix(
     without an id are left out, rows that share an id are one document, other columns are
     ignored, and an empty table gives an empty result.
     """
-    keyed = identified(
-        one_row_per_id(docs),
+    drawn = _in_order_drawn(one_row_per_id(docs), weights, _draw(quality, seed), share, max_epochs)
+    copies = F.col("epochs") + F.col("fits_the_rest").cast("long")
+    return drawn.select(
+        "doc_id",
+        F.when(~F.col("source_key.is_null"), F.col("source_key.name")).alias("source"),
+        "size",
+        "source_size",
+        "target",
+        F.when(F.col("size") > 0, copies).otherwise(0).alias("copies"),
+    )
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: SourceWeights,
+    quality: Column | None = None,
+    share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """Each document with all its columns, as many times as ``plan_mix`` takes it.
+
+    The plan comes down to one row per source: its epochs and the last key drawn. Each document
+    works out its own key again, so ``quality`` must be deterministic, and no text is shuffled
+    unless the sources are too many to broadcast.
+    """
+    docs, draw = one_row_per_id(docs), _draw(quality, seed)
+    last_draw = F.max(F.when(F.col("fits_the_rest"), F.col("draw")))
+    cuts = (
+        _in_order_drawn(docs, weights, draw, share, max_epochs)
+        .groupBy("source_key")
+        .agg(F.max("epochs").alias("epochs"), last_draw.alias("last_draw"))
+    )
+    rows = identified(
+        docs.where(F.col("text").rlike(WORD)),
         source_key=_source_key(),
-        size=F.size(words("text")).cast("long"),
-        draw=_draw(prose_quality() if quality is None else quality, seed),
+        draw=draw,
+        row=F.struct(*map(named, docs.columns)),
     )
-    keyed = stage(keyed, "draws")
+    copies = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    judged = lookup(rows, stage(cuts, "cuts"), "source_key", spread="doc_id")
+    return judged.select(F.inline(F.array_repeat("row", copies.cast("int"))))
+
+
+def _in_order_drawn(
+    docs: DataFrame, weights: SourceWeights, draw: Column, share: float, max_epochs: int
+) -> DataFrame:
+    """Each document with its source's whole ``epochs``, and whether it ``fits_the_rest``."""
+    n_words = F.size(words("text")).cast("long")
+    keyed = stage(identified(docs, source_key=_source_key(), size=n_words, draw=draw), "draws")
     sizes = keyed.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(stage(_with_weights(sizes, weights), "sources"), share, max_epochs)
 
@@ -67,23 +110,7 @@ def plan_mix(
     size, source_size, target = map(F.col, ("size", "source_size", "target"))
     epochs = F.floor(F.try_divide(target, source_size))
     fits_the_rest = F.col("running_total") - size / 2 < target - epochs * source_size
-    return drawn.select(
-        "doc_id",
-        F.when(~F.col("source_key.is_null"), F.col("source_key.name")).alias("source"),
-        size,
-        source_size,
-        target,
-        F.when(size > 0, epochs + fits_the_rest.cast("long")).otherwise(0).alias("copies"),
-    )
-
-
-def mix_sources(docs: DataFrame, weights: SourceWeights, **options) -> DataFrame:
-    """Each document with all its columns, as many times as ``plan_mix`` takes it."""
-    docs = one_row_per_id(docs)
-    taken = plan_mix(docs, weights, **options).where("copies > 0").select("doc_id", "copies")
-    rows = docs.select("doc_id", F.struct(*map(named, docs.columns)).alias("row"))
-    repeated = F.array_repeat("row", F.col("copies").cast("int"))
-    return rows.join(broadcast_if_few(taken), "doc_id").select(F.inline(repeated))
+    return drawn.withColumns({"epochs": epochs, "fits_the_rest": fits_the_rest})
 
 
 def _source_key() -> Column:
@@ -92,7 +119,8 @@ def _source_key() -> Column:
     return F.struct(name.isNull().alias("is_null"), or_empty(name).alias("name"))
 
 
-def _draw(quality: Column, seed: int) -> Column:
+def _draw(quality: Column | None, seed: int) -> Column:
+    quality = prose_quality() if quality is None else quality
     doc_id = F.col("doc_id").cast("long")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 12) + 0.5) / 2**52
     weight = F.nanvl(quality.cast("double"), F.lit(0.0))

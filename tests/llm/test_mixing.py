@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxveil.llm.mixing import mix_sources, plan_mix
+from rxveil.sources.scratch import stage
 from tests.llm.corpora import ODD_TEXTS, as_rows, by_id, cluttered, prose, table
-from tests.support import records
+from tests.support import physical_plan, records, session_settings
 
 
 def from_sources(counts: dict[str | None, int], words: int = 10) -> list[dict]:
@@ -76,6 +77,20 @@ def test_the_mix_repeats_whole_rows(spark):
     assert Counter(row["source"] for row in records(mixed)) == {"a": 6, "b": 6}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_the_mix_follows_the_plan_from_one_row_per_source(spark, broadcast_limit):
+    draw = random.Random(2)
+    rows = as_rows([*ODD_TEXTS, *(prose(draw, n) for n in range(200))])
+    docs = stage(table(spark, [*rows, {"doc_id": -1, "text": " ", "source": "blank"}]), "docs")
+    # Two in three have no quality, so a source is also cut among equal keys.
+    quality = F.when(F.col("doc_id") % 3 == 0, F.col("n_chars"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan, mixed = (call(docs, (5, 2, 1), quality, seed=7) for call in (plan_mix, mix_sources))
+        planned = Counter({doc_id: row["copies"] for doc_id, row in by_id(plan).items()})
+        assert Counter(row["doc_id"] for row in records(mixed)) == planned
+        assert ("BroadcastHashJoin" in physical_plan(mixed)) == (broadcast_limit != "-1")
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " "]])
 def test_nothing_is_taken_without_words(spark, texts):
     plan = records(plan_mix(table(spark, as_rows(texts)), (5, 2, 1)))
