@@ -13,8 +13,8 @@ from rxveil.sources.scratch import stage
 SPACES = " \t\n\x0b\x0c\r"
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-# A hash table of this many ids takes about 50 MB.
-MAX_BROADCAST_IDS = 1_000_000
+# A hash table of this many bitmaps, each for 64 consecutive ids, takes about 50 MB.
+MAX_BROADCAST_BITMAPS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -70,17 +70,25 @@ def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _filter_by_ids(docs, ids, "left_anti")
 
 
-def broadcast_if_few(decisions: DataFrame) -> DataFrame:
-    """Store a table of ids and a number or two, and mark it for broadcast if it counts few rows.
-
-    Joining it then spares the texts a shuffle. A larger one is joined by shuffling as usual.
-    """
-    stored = stage(decisions, "decisions")
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored
-
-
 def _filter_by_ids(
     docs: DataFrame, ids: DataFrame, how: Literal["left_semi", "left_anti"]
 ) -> DataFrame:
-    chosen = docs.join(broadcast_if_few(ids.select("doc_id")), "doc_id", how)
-    return chosen.select(*map(named, docs.columns))
+    """The ids are packed into bitmaps, which are counted and broadcast if they are few.
+
+    That spares the texts a shuffle for any million ids, and for any choice among 64 million
+    consecutive ones. More bitmaps are joined by shuffling as usual.
+    """
+    stretch, bit = _place_in_bitmaps(F.col("doc_id"))
+    bitmaps = ids.groupBy(stretch.alias("stretch")).agg(F.bit_or(bit).alias("bits"))
+    bitmaps = stage(bitmaps, "id-bitmaps")
+    if bitmaps.count() <= MAX_BROADCAST_BITMAPS:
+        bitmaps = F.broadcast(bitmaps)
+    stretch, bit = _place_in_bitmaps(docs["doc_id"])
+    is_listed = (stretch == bitmaps["stretch"]) & (bit.bitwiseAND(bitmaps["bits"]) != 0)
+    return docs.join(bitmaps, is_listed, how)
+
+
+def _place_in_bitmaps(doc_id: Column) -> tuple[Column, Column]:
+    doc_id = doc_id.cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+    return F.shiftright(doc_id, 6), bit

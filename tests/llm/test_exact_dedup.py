@@ -80,7 +80,7 @@ def test_the_directory_doubles_only_for_overfull_buckets():
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_dropping_keeps_every_column(spark, rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", broadcast_limit)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BITMAPS", broadcast_limit)
     docs, expected = cluttered(spark, rows, repeat=9), groups_by_brute_force(rows)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
