@@ -55,6 +55,11 @@ def recovery_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     """A new shared folder that is removed on success, and kept for a rerun after a failure."""
     folder = _new_folder(spark, purpose)
     yield folder
+    _remove(folder)
+
+
+def _remove(folder: Location) -> None:
+    """Delete a folder that this run made with ``_new_folder``."""
     files, path = folder.hadoop()
     files.delete(path, True)
 
@@ -71,3 +76,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for wide tables of which each reader needs a part."""
     return store(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
+
+
+class Generations:
+    """``stage`` for the state of an iteration, of which only the latest version is kept."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._latest: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, and only then remove the one that it may derive from."""
+        folder = scratch_folder(self._spark, self._purpose)
+        stored = store(rows, folder / "rows")
+        if self._latest is not None:
+            _remove(self._latest)
+        self._latest = folder
+        return stored
