@@ -1,10 +1,12 @@
 """Passing rows between Arrow batches and the libraries that take one text at a time."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 
 LOT_ROWS = 256
+BATCH_ROWS = 10_000
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -24,3 +26,10 @@ def as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Tuples in the order of the schema's fields, as a batch."""
     columns = [pa.array([row[n] for row in rows], field.type) for n, field in enumerate(schema)]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``as_batch`` for any number of short tuples, of which only one batch is held at a time."""
+    rows = iter(rows)
+    while lot := list(islice(rows, BATCH_ROWS)):
+        yield as_batch(lot, schema)

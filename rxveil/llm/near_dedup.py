@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rxveil.functions.text import or_empty
 from rxveil.llm.arrow_rows import as_batch, in_small_lots
-from rxveil.llm.corpus import document_texts, drop_ids, keep_ids, one_row_per_id
+from rxveil.llm.corpus import document_texts, drop_ids, identified, keep_ids, one_row_per_id
 from rxveil.llm.minhash import CirculantMinHash, Resemblance, lower_words
 from rxveil.operators.components import connected_components
 from rxveil.operators.joins import lookup
@@ -86,6 +87,13 @@ def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance())
     return drop_ids(docs, find_near_copies(docs, resemblance).where("NOT kept"))
 
 
+def likely_copies(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``doc_id`` of each text that shares a band with a smaller id: quick, but unconfirmed."""
+    texts = identified(docs, text=or_empty("text").cast("binary"))
+    sketches = stage(_sketch(texts, resemblance), "sketches")
+    return _neighbourhoods(sketches).select("doc_id").distinct()
+
+
 def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each text's band keys, and a digest that is equal for texts with the same words."""
 

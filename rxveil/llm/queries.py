@@ -3,12 +3,14 @@
 Texts and token ids are reported as digests, so that two runs can be compared at little cost.
 """
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxveil.functions.text import or_empty
+from rxveil.llm.clustering import cluster_vectors, quantise
 from rxveil.llm.corpus import read_corpus
 from rxveil.llm.exact_dedup import find_exact_copies
 from rxveil.llm.language_id import fit_dictionaries, identify_languages
@@ -17,11 +19,15 @@ from rxveil.llm.minhash import Resemblance
 from rxveil.llm.mixing import plan_mix
 from rxveil.llm.near_dedup import find_near_copies
 from rxveil.llm.packing import pack_pieces
+from rxveil.llm.prefix_trie import Trie, prefix_trie, with_ending_digests
 from rxveil.llm.quality_rules import BASE_RULES, assess_quality
 from rxveil.llm.quotations import thread_messages
 from rxveil.llm.repeats import remove_repeats
 from rxveil.llm.sharding import assign_shards
 from rxveil.llm.tokens import cut_into_pieces
+from rxveil.llm.toxicity import score_toxicity
+from rxveil.llm.toxicity_fit import fit_toxicity
+from rxveil.operators.relational import constant
 
 SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
@@ -30,6 +36,8 @@ SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 FOLDS, HELD_OUT_FOLD = 4, 2
+TOXIC_FROM = 0.3
+DIMENSIONS, CLUSTERS, CLUSTERING_ROUNDS, CLUSTERING_SEED = 64, 8, 10, 3
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +133,7 @@ def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as learnt from three of four folds, and whether to trust it."""
-    docs = read_corpus(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+    docs, held_out = read_corpus(spark, data_dir), _is_held_out()
     return identify_languages(docs, fit_dictionaries(docs.where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -134,3 +141,46 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("margin").alias("score"),
         F.col("lang").alias("lang_accepted"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity as learnt from the labels of three folds, and its worst clause."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    ranked = F.transform("clauses", lambda clause: F.struct(clause["score"], clause["pattern"]))
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~_is_held_out()))).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("clauses").cast("long").alias("n_clauses"),
+        F.array_max(ranked)["pattern"].alias("worst_pattern"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds, and how tight they are."""
+    vectors = quantise(read_corpus(spark, data_dir, "embeddings"), DIMENSIONS)
+    found = cluster_vectors(vectors, CLUSTERS, CLUSTERING_ROUNDS, CLUSTERING_SEED)
+    spelt = (",".join(map(str, centroid)).encode() for centroid in found.centroids)
+    digests = constant([hashlib.sha256(text).hexdigest() for text in spelt], "array<string>")
+    inertias = constant([*found.inertias, sum(found.inertias)], "array<decimal(38, 0)>")
+    return found.assignments.select(
+        "*",
+        inertias[F.col("cluster")].try_cast("long").alias("cluster_inertia"),
+        F.element_at(inertias, -1).try_cast("long").alias("inertia"),
+        digests[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of a conversation, and what sharing it would save."""
+    return describe_trie(prefix_trie(read_corpus(spark, data_dir, "conversations")))
+
+
+def describe_trie(trie: Trie) -> DataFrame:
+    """A trie's nodes with a digest of the conversations that end there. A token is a byte."""
+    return with_ending_digests(trie).withColumnRenamed("saved_bytes", "saved_tokens")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD

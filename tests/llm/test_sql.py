@@ -6,15 +6,14 @@ import pytest
 from rxveil.llm import queries, sql
 from tests.support import assert_same_table, sample_data
 
+STATED = ["exact_copies", "frequent_lines", "embedding_clusters", "conversation_prefixes"]
 
-@pytest.mark.parametrize(
-    "query, statement",
-    [(queries.exact_copies, sql.EXACT_COPIES), (queries.frequent_lines, sql.FREQUENT_LINES)],
-    ids=["exact_copies", "frequent_lines"],
-)
-def test_query_matches_its_sql(spark, query, statement):
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, name):
     folder = sample_data("sf0.01")
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        expected = connection.sql(statement).to_arrow_table()
-    assert_same_table(query(spark, folder).toArrow(), expected)
+        for table in ("documents", "embeddings", "conversations"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        expected = connection.sql(getattr(sql, name.upper())).to_arrow_table()
+    assert_same_table(getattr(queries, name)(spark, folder).toArrow(), expected)
