@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from rxveil.functions.amounts import money_total, or_zero, ratio
 from rxveil.functions.months import month_label, month_number, month_start
 from rxveil.privacy.safe_layer import member_ids, valid_claims
-from rxveil.sources.scratch import checkpoint
+from rxveil.sources.scratch import checkpoint, stage
 
 # Every month counts, but one that lies this many months further back counts half as much.
 HALF_LIFE_MONTHS = 24.0
-# Empty months between two with claims count as 0. A longer silence than this is taken for a hole
-# in the data, such as the one after a mistyped year.
-LONGEST_PAUSE_MONTHS = 6
 # A line through fewer months than this says nothing about a class's own growth.
 MIN_TREND_MONTHS = 6
 # How far a class's true monthly growth is expected to lie from that of all classes.
@@ -35,7 +32,10 @@ def forecast_class_spend(
     """For each class with earlier claims and each coming month: forecast and actual spend.
 
     A least-squares line through all earlier months of a class's spend per day gives its level
-    and growth, with weights that halve every ``half_life`` months back.
+    and growth. Every month since its first claim counts, an empty one as 0. A month weighs as much
+    as the claims of all classes in it, halved for every ``half_life`` months back. So the decades
+    after a mistyped year, in which nothing at all was claimed, say nothing about any class.
+
     Classes with few, large claims have noisy lines, so growth is a credibility-weighted mix
     of a class's own and that of all classes. Nothing dated from ``first_month`` on affects
     a forecast.
@@ -45,15 +45,18 @@ def forecast_class_spend(
     monthly = (
         valid_claims(claims, member_ids(members))
         .groupBy("drug_class", (month_number("claim_date") - origin).alias("offset"))
-        .agg(F.sum("paid_amount").alias("spend"))
+        .agg(F.sum("paid_amount").alias("spend"), F.count("*").alias("claims"))
         .withColumn("per_day", F.col("spend").cast("double") / _days_in(origin + offset))
     )
-    lines = checkpoint(_fit_lines(_with_empty_months(_without_spikes(monthly)), months, half_life))
+    monthly = stage(monthly, "months")
+    filled = _with_empty_months(_without_spikes(monthly))
+    weighted = filled.join(_month_weights(monthly, half_life), "offset", "left")
+    lines = checkpoint(_fit_lines(weighted, months))
 
     credibility, own = F.col("credibility"), F.col("growth")
     # Summing decimals keeps the result independent of the order of the classes.
-    weighted, weights = (F.sum(c.cast("decimal(38,18)")) for c in (credibility * own, credibility))
-    common = lines.agg(or_zero(ratio(weighted, weights))).scalar()
+    total, weights = (F.sum(c.cast("decimal(38,18)")) for c in (credibility * own, credibility))
+    common = lines.agg(or_zero(ratio(total, weights))).scalar()
     growth = credibility * own + (1 - credibility) * common
     per_day = F.col("level") * (1 + growth * (offset - F.col("centre")))
     forecast = F.when(F.col("level") > 0, per_day * _days_in(origin + offset))
@@ -79,9 +82,7 @@ def _with_empty_months(monthly: DataFrame) -> DataFrame:
     """Add a 0 for each month of a pause, and for each one since the class's last claim."""
     offset = F.col("offset")
     following = F.lead(offset).over(Window.partitionBy("drug_class").orderBy(offset))
-    resumes = F.coalesce(following < 0, F.lit(False))
-    is_hole = resumes & (following - offset - 1 > LONGEST_PAUSE_MONTHS)
-    last = F.when(~_in_history() | is_hole, offset).when(resumes, following - 1).otherwise(-1)
+    last = F.greatest(offset, F.least(following - 1, F.lit(-1)))
     own = {name: or_zero(F.when(F.col("month") == offset, F.col(name))) for name in AMOUNTS}
     return (
         monthly.withColumn("last", last)
@@ -90,10 +91,16 @@ def _with_empty_months(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _fit_lines(monthly: DataFrame, months: int, half_life: float) -> DataFrame:
+def _month_weights(monthly: DataFrame, half_life: float) -> DataFrame:
+    history = monthly.where(_in_history())
+    age = history.agg(F.max("offset")).scalar() - F.col("offset")
+    volumes = history.groupBy("offset").agg(F.sum("claims").alias("claims"))
+    return volumes.select("offset", (F.col("claims") * F.pow(2, -age / half_life)).alias("weight"))
+
+
+def _fit_lines(monthly: DataFrame, months: int) -> DataFrame:
     """One weighted line per class that has a history."""
-    x, y = F.col("offset").cast("double"), F.col("per_day")
-    w = F.when(_in_history(), F.pow(2, (x + 1) / half_life))
+    x, y, w = F.col("offset").cast("double"), F.col("per_day"), F.col("weight")
     moments = {"centre": x, "level": y, "xx": x * x, "xy": x * y, "yy": y * y}
     actuals = [money_total(F.when(F.col("offset") == at, F.col("spend"))) for at in range(months)]
     n, level, centre, slope = map(F.col, ("n", "level", "centre", "slope"))

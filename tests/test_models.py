@@ -182,6 +182,20 @@ def test_the_oldest_of_48_months_reaches_the_forecast_but_a_stray_year_does_not(
     assert forecast(100, "1900-01-01") == pytest.approx(steady)
 
 
+def test_each_further_month_of_a_pause_lowers_the_forecast_a_little(spark):
+    rows = [
+        {"drug_class": f"{pause:02d}", "claim_date": f"{month // 12}-{month % 12 + 1}-15"}
+        for pause in range(11)
+        for month in range(24282, 24306)
+        if not 24303 - pause <= month < 24303
+    ]
+    claims = input_table(spark, "pharmacy_claims", [row | {"paid_amount": "1000"} for row in rows])
+    found = frame(forecast_class_spend(claims, input_table(spark, "members", [{}]), JULY))
+    july = found[found.claim_month == "2025-07"].forecast_spend.to_numpy()
+    assert july[0] == pytest.approx(1000, rel=0.05)
+    assert ((0.85 < july[1:] / july[:-1]) & (july[1:] < july[:-1])).all()
+
+
 def test_the_hundredth_diagnosis_moves_both_predictions(spark):
     conditions = [f"common {number % 99}" for number in range(1980)] + ["rarest"] * 15
     is_grave = [name == "rarest" or name.endswith("7") for name in conditions]
