@@ -62,6 +62,7 @@ COMMON_DIAGNOSES = (
 )
 # Shorter terms turn into other words when they are mistyped.
 MIN_MISTYPED_LENGTH = 6
+OUTLINE_END = 40
 
 
 def organisation_names(sources: RawSources) -> DataFrame:
@@ -77,17 +78,35 @@ def organisation_names(sources: RawSources) -> DataFrame:
     ).distinct()
 
 
+def outline(phrase: Column, words: Column) -> Column:
+    """Both ends of a long phrase with its size in words and characters; null for a short one.
+
+    All typos between the ends then leave the same few outlines, so a diagnosis of any length needs
+    only a bounded number of short entries.
+    """
+    sizes = [size.cast("string") for size in (words, F.length(phrase))]
+    ends = F.left(phrase, F.lit(OUTLINE_END)), F.right(phrase, F.lit(OUTLINE_END))
+    return F.when(F.length(phrase) > 2 * OUTLINE_END, F.concat_ws("…", *ends, *sizes))
+
+
 def build_dictionary(
-    members: DataFrame, organisations: DataFrame | None, learnt: DataFrame | None
+    members: DataFrame,
+    organisations: DataFrame | None,
+    learnt: DataFrame | None,
+    min_mistyped_length: int = MIN_MISTYPED_LENGTH,
 ) -> DataFrame:
-    """Each ``term`` with its ``role``. ``learnt`` has further ordinary and familiar terms."""
+    """Each ``term`` with its ``role``, its ``size`` in words and a hash of its ``opener`` word.
+
+    ``learnt`` has further ordinary and familiar terms.
+    """
     everyday = F.explode(constant(EVERYDAY_WORDS, "array<string>")).alias("term")
     listed = members.sparkSession.range(0, 1, numPartitions=1).select(everyday)
     harmless = listed.withColumn("role", F.lit(ORDINARY))
     if learnt is not None:
         harmless = stage(harmless.unionByName(learnt), "words")
     ordinary = harmless.where(F.col("role") == ORDINARY).select("term")
-    terms = [_name_terms(members, ordinary), _diagnosis_terms(members), harmless]
+    diagnoses = _diagnosis_terms(members, min_mistyped_length)
+    terms = [_name_terms(members, ordinary), diagnoses, harmless]
     if organisations is not None:
         # One word alone is no context: a member who shares it with a county stays protected.
         words = lower_words("name", WORD)
@@ -95,7 +114,14 @@ def build_dictionary(
         terms.append(organisations.where(F.size(words) > 1).select(*phrase))
     is_ambiguous = (F.min("role") == NAME_PART) & (F.max("role") == ORDINARY)
     role = F.when(is_ambiguous, AMBIGUOUS).otherwise(F.min("role"))
-    return union_all(terms).groupBy("term").agg(role.alias("role"))
+    term = F.col("term")
+    size = F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "))) + 1
+    entry = {
+        "term": F.coalesce(F.when(F.col("role") == DIAGNOSIS, outline(term, size)), term),
+        "size": size,
+        "opener": F.hash(F.substring_index(term, " ", 1)),
+    }
+    return union_all(terms).withColumns(entry).groupBy(*entry).agg(role.alias("role"))
 
 
 def _name_words(entry: str) -> Column:
@@ -120,8 +146,11 @@ def _name_terms(members: DataFrame, ordinary: DataFrame) -> DataFrame:
     return parts.union(plain_names.select(F.explode(spellings), F.lit(NAME)))
 
 
-def _diagnosis_terms(members: DataFrame) -> DataFrame:
-    """Each diagnosis as written, with one letter dropped, and with two neighbours swapped."""
+def _diagnosis_terms(members: DataFrame, min_mistyped_length: int) -> DataFrame:
+    """Each diagnosis as written, with one letter dropped, and with two neighbours swapped.
+
+    Between the ends of its ``outline``, one letter and one space stand for all the others.
+    """
     recorded = members.select("chronic_condition").distinct()
     words = lower_words(F.regexp_replace("chronic_condition", REMARK, ""), WORD)
     recorded = recorded.select(F.array_join(words, " ").alias("term"))
@@ -130,11 +159,17 @@ def _diagnosis_terms(members: DataFrame) -> DataFrame:
     head, letter = F.left(term, place - 1), F.substring(term, place, 1)
     dropped = F.concat(head, F.substr(term, place + 1))
     swapped = F.concat(head, F.substring(term, place + 1, 1), letter, F.substr(term, place + 2))
-    spellings = F.when(F.length(term) < MIN_MISTYPED_LENGTH, F.array(term))
+    spellings = F.when(F.length(term) < min_mistyped_length, F.array(term))
+    last, space = F.length(term), F.greatest(F.locate(" ", term, OUTLINE_END + 1), F.lit(1))
+    places = F.concat(
+        F.sequence(F.lit(1), F.least(last, F.lit(OUTLINE_END + 2))),
+        F.array(space),
+        F.sequence(F.greatest(last - OUTLINE_END, F.lit(1)), last),
+    )
     return (
         recorded.where(term.rlike(r"\p{L}{2}") & ~term.isin(*NO_DIAGNOSIS))
         .union(common)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(term))))
+        .withColumn("place", F.explode(F.array_distinct(places)))
         .select(
             F.explode(spellings.otherwise(F.array(term, dropped, swapped))).alias("term"),
             F.lit(DIAGNOSIS).alias("role"),

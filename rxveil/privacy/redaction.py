@@ -19,12 +19,14 @@ from rxveil.privacy.dictionary import (
     AMBIGUOUS,
     DIAGNOSIS,
     FAMILIAR,
+    MIN_MISTYPED_LENGTH,
     NAME,
     NAME_PART,
     ORDINARY,
     ORGANISATION,
     WORD,
     build_dictionary,
+    outline,
 )
 from rxveil.session import run_concurrently
 from rxveil.sources.scratch import stage
@@ -52,7 +54,7 @@ CAPITALISED, SMALL, UNKNOWN_CASE = "X", "x", "?"
 OVERLOOKED_MARKS = 2
 # Terms of several words are looked for only after a word in one of this many hash buckets.
 OPENER_BUCKETS = 65536
-# A bucket lists its terms' lengths up to this one, which bounds it. All longer ones are tried.
+# A bucket lists its terms' lengths up to this one, which bounds it, and the range of the others.
 LISTED_LENGTHS = 256
 
 
@@ -71,13 +73,15 @@ def deidentify(
     members: DataFrame,
     organisations: DataFrame | None = None,
     marked: DataFrame | None = None,
+    min_mistyped_length: int = MIN_MISTYPED_LENGTH,
 ) -> DataFrame:
     """Replace shaped identifiers, people's names and diagnoses in a column, and count each.
 
     A name is any part of a member's name, unless it is an ordinary word in lower case or stands
     in the name of a plan, pharmacy or place, such as one of the ``organisations``. So is an
     unfamiliar capitalised word next to a name, a title or another such word. A diagnosis is a
-    common one or one that a member has, of any length, even with a letter dropped or two swapped.
+    common one or one that a member has, of any length. From ``min_mistyped_length`` characters on
+    it is also found with a letter dropped or two swapped, which would turn 'aids' into 'ids'.
 
     With ``marked`` questions, a model learns from them what else is a name or a diagnosis, and
     which words are ordinary. Without them a stranger's name is found only by its capitals.
@@ -90,10 +94,11 @@ def deidentify(
 
     examples = None if marked is None else stage(_examples(marked), "examples")
     learnt = None if examples is None else _harmless_words(examples)
+    known = members, organisations, learnt
     texts, dictionary, tagger = run_concurrently(
         table.sparkSession,
         prepare_texts,
-        lambda: stage(build_dictionary(members, organisations, learnt), "dictionary"),
+        lambda: stage(build_dictionary(*known, min_mistyped_length), "dictionary"),
         lambda: None if examples is None else WordTagger.fit(examples),
     )
     worded = texts.select("_worded.*")
@@ -102,9 +107,9 @@ def deidentify(
         role = F.when(F.col("kind") == "name", NAME).otherwise(DIAGNOSIS)
         hits = hits.union(tagger.tag(worded).select("text_no", "place", role))
 
-    known = texts.join(_role_strings(hits), F.col("_worded.text_no") == F.col("_text_no"), "left")
+    found = texts.join(_role_strings(hits), F.col("_worded.text_no") == F.col("_text_no"), "left")
     roles = F.col("_roles")
-    return with_computed_once(known, {"_roles": _in_context()}).select(
+    return with_computed_once(found, {"_roles": _in_context()}).select(
         *[_rewritten(text).alias(text) if name == text else name for name in table.columns],
         F.regexp_count(roles, F.lit(f"{NAME}+")).alias("names_removed"),
         F.regexp_count(roles, F.lit(f"{DIAGNOSIS}+")).alias("diagnoses_removed"),
@@ -178,28 +183,30 @@ def _harmless_words(examples: DataFrame) -> DataFrame:
 def _hits(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The ``place`` and ``role`` of each word that is part of a dictionary term."""
 
-    def bucket(word: ColumnOrName) -> Column:
-        return F.pmod(F.hash(word), F.lit(OPENER_BUCKETS)).alias("bucket")
+    def bucket(word_hash: Column) -> Column:
+        return F.pmod(word_hash, F.lit(OPENER_BUCKETS)).alias("bucket")
 
-    size = F.size(F.split("term", " "))
+    size, is_listed = F.col("size"), F.col("size") <= LISTED_LENGTHS
     openers = (
-        dictionary.where(F.col("term").contains(" "))
-        .groupBy(bucket(F.substring_index("term", " ", 1)))
-        .agg(F.collect_set(F.when(size <= LISTED_LENGTHS, size)).alias("lengths"), F.max(size))
-        .toDF("bucket", "lengths", "longest")
+        dictionary.where(size > 1)
+        .groupBy(bucket(F.col("opener")))
+        .agg(F.collect_set(F.when(is_listed, size)), F.min(F.when(~is_listed, size)), F.max(size))
+        .toDF("bucket", "lengths", "first_unlisted", "longest")
     )
-    start, length = F.col("start"), F.col("length")
+    start, length, term = F.col("start"), F.col("length"), F.col("term")
     words = texts.select("text_no", "words", F.posexplode("words").alias("start", "word"))
     reach = F.least(F.coalesce("longest", F.lit(1)), F.size("words") - start)
-    unlisted = F.when(reach > LISTED_LENGTHS, F.sequence(F.lit(LISTED_LENGTHS + 1), reach))
+    unlisted = F.when(reach >= F.col("first_unlisted"), F.sequence("first_unlisted", reach))
     listed = F.coalesce(F.array_append("lengths", 1), F.lit([1]))
     phrase = F.when(length > 1, F.array_join(F.slice("words", start + 1, length), " "))
     phrases = (
-        words.select("*", bucket("word"))
+        words.select("*", bucket(F.hash("word")))
         .join(F.broadcast(openers), "bucket", "left")
         .withColumn("length", F.explode(F.coalesce(F.concat(listed, unlisted), listed)))
         .where(start + length <= F.size("words"))
         .select("text_no", start, length, F.coalesce(phrase, "word").alias("term"))
+        .withColumn("term", F.explode(F.array(term, outline(term, length))))
+        .where(term.isNotNull())
     )
     places = F.explode(F.sequence(start, start + length - 1))
     found = lookup(phrases, dictionary, "term", spread="text_no")

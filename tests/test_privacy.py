@@ -15,7 +15,7 @@ from rxveil.insights.audit import history_events
 from rxveil.plans import privacy as reports
 from rxveil.plans.defaults import DEMO_KEY
 from rxveil.privacy import compliance, redaction
-from rxveil.privacy.dictionary import organisation_names
+from rxveil.privacy.dictionary import build_dictionary, organisation_names
 from rxveil.privacy.policy import Action, ColumnRule, apply_policy
 from rxveil.schemas import MEMBER_FIELDS
 from rxveil.sources.tables import RawSources, literal_table, read_sources, read_table
@@ -116,6 +116,32 @@ def test_names_and_diagnoses_are_removed_and_ordinary_words_stay(spark):
         assert row.diagnoses_removed == row.question.count("[DIAGNOSIS]")
 
 
+def test_a_huge_diagnosis_needs_few_entries_and_is_found_with_any_typo(spark):
+    def mistyped(text: str, at: int) -> list[str]:
+        return [text[:at] + text[at + 1 :], text[:at] + text[at : at + 2][::-1] + text[at + 2 :]]
+
+    medium = " ".join(f"myo{number}itis" for number in range(15))
+    huge = " ".join(f"osteo{number}itis" for number in range(8000))
+    conditions = [medium, huge, "x" * 100_000]
+    members = input_table(spark, "members", [{"chronic_condition": text} for text in conditions])
+    entries = records(build_dictionary(members, None, None))
+    assert len(huge) > 100_000 > sum(len(entry["term"]) for entry in entries)
+
+    texts = [text for at in range(len(medium)) for text in mistyped(medium, at)]
+    texts += [*mistyped(huge, 50_000), mistyped(huge, huge.index(" ", 70_000))[0], "x" * 99_999]
+    questions = input_table(spark, "questions", [{"question": f"who has {t}?"} for t in texts])
+    cleaned = redaction.deidentify(questions, "question", members).select("question").collect()
+    assert cleaned == [("who has [DIAGNOSIS]?",)] * len(texts)
+
+
+def test_short_diagnoses_get_typos_only_on_request(spark):
+    def terms(**options) -> set[str]:
+        dictionary = build_dictionary(input_table(spark, "members", []), None, None, **options)
+        return {entry["term"] for entry in records(dictionary)}
+
+    assert "cpod" in terms(min_mistyped_length=4) - terms()
+
+
 def test_no_member_name_is_left_in_the_sample_texts_and_few_other_texts_change(spark):
     data_dir = sample_data("sf0.01")
     rows = records(reports.deidentify_question_text(spark, data_dir))
