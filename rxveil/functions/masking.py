@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rxveil.functions.feistel import MAX_BITS, permute
 from rxveil.functions.text import ColumnOrName, as_column, is_blank, or_empty
 
 
@@ -15,20 +16,32 @@ class TokenKey:
 
     Among n members, about n² / 2 / 16^length pairs share a token and are merged in every
     report: 12 digits suit a million members, and 16 or more are needed beyond that.
+
+    With an ``id_prefix``, no two ids of that prefix and up to ``id_digits`` digits ever share a
+    token, as their numbers are permuted instead of hashed. Any other id then gets a whole digest.
     """
 
     salt: str = field(repr=False)
     length: int = 12
+    id_prefix: str | None = None
 
     def __post_init__(self) -> None:
         if not self.salt:
             raise ValueError("a token salt is required")
         if not 1 <= self.length <= 64:
             raise ValueError(f"token length must be from 1 to 64, not {self.length}")
+        if self.id_prefix is not None and not 2 <= self.length <= MAX_BITS // 4:
+            raise ValueError(f"permuted tokens have from 2 to {MAX_BITS // 4} digits")
+
+    @property
+    def id_digits(self) -> int:
+        """The most digits that a permuted id can have: 14 for tokens of 12."""
+        return len(str(16**self.length // 2)) - 1
 
     def check(self, nonce: str) -> str:
         """A value by which this key can be recognised later without being stored."""
-        return hashlib.sha256(f"{nonce}|{self.length}|{self.salt}".encode()).hexdigest()
+        shape = self.length if self.id_prefix is None else (self.length, self.id_prefix)
+        return hashlib.sha256(f"{nonce}|{shape}|{self.salt}".encode()).hexdigest()
 
 
 def salted_digest(identifier: ColumnOrName, key: TokenKey) -> Column:
@@ -38,10 +51,22 @@ def salted_digest(identifier: ColumnOrName, key: TokenKey) -> Column:
 
 def tokenize_id(identifier: ColumnOrName, key: TokenKey) -> Column:
     """A stable pseudonym like 'tok_349e85875ee4'; null for a blank identifier."""
-    digits = F.substring(salted_digest(identifier, key), 1, key.length)
+    digest = salted_digest(identifier, key)
+    if key.id_prefix is None:
+        digits = F.substring(digest, 1, key.length)
+    else:
+        digits = F.coalesce(_permuted_digits(as_column(identifier), key), digest)
     return F.when(~is_blank(identifier), F.concat(F.lit("tok_"), digits))
 
 
+def _permuted_digits(identifier: Column, key: TokenKey) -> Column:
+    """A 1 is put before the id's digits, so that leading zeros count."""
+    digits = F.substr(identifier, F.lit(len(key.id_prefix) + 1))
+    fits = identifier.startswith(key.id_prefix) & digits.rlike(rf"\A[0-9]{{1,{key.id_digits}}}\z")
+    permuted = permute(F.concat(F.lit("1"), digits).try_cast("long"), 4 * key.length, key.salt)
+    return F.when(fits, F.lpad(F.lower(F.hex(permuted)), key.length, "0"))
+
+
 def mask_name(name: ColumnOrName) -> Column:
     """Initials of the first and last word: 'A*** L***', 'A***' for one word, '' for none."""
     initials = F.regexp_extract_all(or_empty(name), F.lit(r"(?U)(\S)\S*+"), 1)
