@@ -13,6 +13,7 @@ from rxveil.plans.index import reports
 from rxveil.quality.drilldown import dq_invalid_dates
 from tests.support import input_table, sample_data, token, write_tables
 
+NUMBERS = ("row_no", "change_id", "question_id")
 MEMBERS = [
     {"member_id": "A", "state": "DE", "age_group": "young"},
     {"member_id": "B", "state": "DE", "age_group": "old"},
@@ -34,7 +35,7 @@ def period(member: str, plan: str, start: str, end: str = "") -> dict:
 def report(spark, tmp_path):
     def run(name: str, **tables: list[dict]) -> list[tuple]:
         numbered = {
-            table: [{"row_no": n, "change_id": n, **row} for n, row in enumerate(rows, start=1)]
+            table: [dict.fromkeys(NUMBERS, n) | row for n, row in enumerate(rows, start=1)]
             for table, rows in ({"members": MEMBERS} | tables).items()
         }
         result = reports()[name](spark, write_tables(tmp_path, numbered))
@@ -219,6 +220,247 @@ def test_requests_about_members(report):
     ]
 
 
+def test_dq_missing_values(report):
+    members = [{"member_id": "A", "ssn": " ", "email": ""}, {"member_id": "", "ssn": "None"}]
+    found = report("dq_missing_values", members=members, enrollment=[{}])
+    counts = {row[:2]: row[2] for row in found}
+    assert [counts["members.csv", name] for name in ("member_id", "ssn", "email")] == [1, 0, 2]
+    assert counts["enrollment.csv", "effective_date"] == 1
+    assert ("enrollment.csv", "termination_date") not in counts
+    assert sum(counts.values()) == 17 + 7
+
+
+def test_dq_duplicate_rows(report):
+    resent = claim("A", "2025-1-5", 10, received_at=datetime(2025, 9, 9))
+    claims = [claim("A", "2025-1-5", 10), claim("A", "2025-01-05", 10), resent, resent]
+    members = [{"member_id": "A", "ssn": ""}, {"member_id": "A "}, {"member_id": "A"}]
+    assert report("dq_duplicate_rows", members=members, pharmacy_claims=claims) == [
+        ("members.csv", 1, 3, 1),
+        ("pharmacy_claims.csv", 1, 4, 2),
+    ]
+
+
+def test_dq_unmatched_ids(report):
+    claims = [claim(member, "", 1) for member in ("A", "M12", "M12", "X34", "a", "")]
+    assert report("dq_unmatched_ids", pharmacy_claims=claims, enrollment=[{"member_id": " B"}]) == [
+        ("enrollment.csv", " a", 1, 1),
+        ("pharmacy_claims.csv", "", 1, 1),
+        ("pharmacy_claims.csv", "a", 1, 1),
+        ("pharmacy_claims.csv", "a99", 2, 3),
+    ]
+
+
+def test_dq_invalid_ssns(report):
+    ssns = ["900-11-2222", "000-00-0000", "900112222", "900113333", None, "900-11-2222\n"]
+    found = report("dq_invalid_ssns", members=[{"ssn": ssn} for ssn in ssns])
+    assert [row[2:] for row in found] == [("", 1), ("999-99-9999\n", 1), ("999999999", 2)]
+
+
+def test_dq_null_amounts(report):
+    claims = [claim("A", "", paid) for paid in ("-3", " 1e2", "$5.10", "$7.25", "NaN", "", "1,5")]
+    found = report("dq_null_amounts", pharmacy_claims=claims)
+    assert [row[2:] for row in found] == [("", 1), ("$9.99", 2), ("9,9", 1), ("a", 1)]
+
+
+def test_join_claims_first_plan(report):
+    plans = [period("A", "Unusable", "soon"), period("A", "Gold", "2025-6-1")]
+    plans += [period("A", "Earlier but listed later", "2020-1-1")]
+    claims = [claim(member, "2024-1-5", 10, claim_id=member) for member in "ABX"]
+    assert report("join_claims_first_plan", enrollment=plans, pharmacy_claims=claims) == [
+        ("A", token("A"), "Statin", "2024-01", 10, "Paid", "Gold", "")
+    ]
+
+
+def test_join_claims_members(report):
+    members = [*MEMBERS, {"member_id": "A", "age_group": "later"}, {"age_group": "unnamed"}]
+    claims = [claim(member, "2024-1-5", 10, claim_id=member) for member in ("A", "A", "", "X")]
+    found = report("join_claims_members", members=members, pharmacy_claims=claims)
+    assert [(row[1], row[-1]) for row in found] == [(None, "unnamed"), *[(token("A"), "young")] * 2]
+
+
+def test_join_enrollment_risk(report):
+    scores = {"A": "0.72", "B": "0.7199", "C": "high"}
+    members = [{"member_id": member, "risk_score": score} for member, score in scores.items()]
+    plans = [period(member, "Gold", "2025-1-1") | {"enrollment_id": member} for member in "ABCX"]
+    found = report("join_enrollment_risk", members=members, enrollment=plans)
+    assert [(row[0], *row[-2:]) for row in found] == [
+        ("A", Decimal("0.72"), True),
+        ("B", Decimal("0.7199"), False),
+        ("C", 0, False),
+    ]
+
+
+def test_audit_newest_first(report):
+    logged = [(1, "Analyst"), (3, "analyst"), (2, None), (3, "Executive"), (3, "Executive")]
+    history = [{"logged_at": datetime(2025, 1, day), "user_role": role} for day, role in logged]
+    found = report("audit_newest_first", audit_history=history)
+    assert [(position, at.day, role) for position, at, role, *_ in found] == [
+        (1, 3, "Executive"),
+        (2, 3, "Executive"),
+        (3, 3, "analyst"),
+        (4, 2, ""),
+        (5, 1, "Analyst"),
+    ]
+
+
+def test_classify_source_columns(report):
+    found = report("classify_source_columns", pharmacy_claims=[claim("", " ", 5)])
+    columns = {row[:2]: row[2:] for row in found}
+    assert columns["members.csv", "member_id"] == ("Identifier", "Medium", "Tokenize", 3)
+    assert columns["members.csv", "ssn"] == ("PII", "Critical", "Block", 0)
+    assert columns["pharmacy_claims.csv", "member_id"] == ("Identifier", "Medium", "Tokenize", 0)
+    assert columns["pharmacy_claims.csv", "claim_date"] == (None, None, None, 1)
+    assert sum(action is not None for _, _, action, _ in columns.values()) == 12
+
+
+def test_continuous_coverage_spans(report):
+    days = [("2025-1-1", "2025-1-31"), ("2025-2-1", "2025-2-10"), ("2025-1-5", "2025-1-6")]
+    days += [("2025-2-14", "9999-12-31"), ("2025-2-12", "2025-2-11")]
+    plans = [period("A", "Gold", *ends) for ends in days]
+    assert report("continuous_coverage_spans", enrollment=plans) == [
+        (token("A"), date(2025, 1, 1), date(2025, 2, 10), 3, None),
+        (token("A"), date(2025, 2, 14), None, 1, 3),
+    ]
+
+
+def test_plan_switch_matrix(report):
+    careers = {"A": ["Gold", "Tin", "Gold", "Tin"], "B": ["Gold", "Gold", "Tin"]}
+    plans = [
+        period(member, plan, f"{2020 + year}-1-1")
+        for member, career in careers.items()
+        for year, plan in enumerate(career)
+    ]
+    assert report("plan_switch_matrix", enrollment=[*plans, period("A", "Lead", "2020-01-01")]) == [
+        ("Gold", "Gold", 1, 1, 0.25),
+        ("Gold", "Tin", 3, 2, 0.75),
+        ("Tin", "Gold", 1, 1, 1.0),
+    ]
+
+
+def test_spend_by_covering_plan(report):
+    plans = [period("A", "Year", "2025-1-1"), period("A", "May", "2025-5-1", "2025-5-31")]
+    fills = {"2024-12-31": 1, "2025-1-1": 2, "2025-5-31": 4, "2025-6-1": 8}
+    claims = [*(claim("A", day, paid) for day, paid in fills.items()), claim("B", "2025-5-5", 16)]
+    assert report("spend_by_covering_plan", enrollment=plans, pharmacy_claims=claims) == [
+        (False, "", "", 2, 2, 17),
+        (True, "May", "", 1, 1, 4),
+        (True, "Year", "", 2, 1, 10),
+    ]
+
+
+def test_monthly_executive_metrics(report):
+    tables = {
+        "members": [{"member_id": "A", "risk_score": "0.9"}, {"member_id": "B"}],
+        "enrollment": [period("A", "Tin", "2024-6-1", "2025-1-1"), period("B", "Tin", "2025-1-31")],
+        "pharmacy_claims": [claim("A", f"2025-{month}-5", 10) for month in (1, 3, 3)],
+        "audit_history": [
+            {"logged_at": datetime(2025, month, 9), "allowed_or_blocked": verdict}
+            for month, verdict in [(1, "Allowed"), (2, "Blocked"), (3, "Blocked")]
+        ],
+    }
+    assert report("monthly_executive_metrics", **tables) == [
+        ("2025-01", 2, 1, 1, 10, 0),
+        ("2025-03", 1, 0, 2, 20, 1),
+    ]
+
+
+def test_reidentification_risk(report):
+    town = [{"member_id": f"T{n}", "chronic_condition": "None" if n else "Gout"} for n in range(11)]
+    assert report("reidentification_risk", members=[*town, MEMBERS[0], town[0], {}]) == [
+        ("", "", "", 11, 1, False, False),
+        ("young", "", "DE", 1, 1, True, True),
+    ]
+
+
+def test_suppressed_county_spend(report):
+    members = [{"member_id": f"T{n}", "state": "DE", "county": "Kent"} for n in range(11)]
+    claims = [claim(f"T{n}", "2025-1-5", 2) for n in range(11)]
+    claims += [claim(f"T{n}", "2025-1-5", 9, drug_class="Insulin") for n in range(10)] * 3
+    assert report("suppressed_county_spend", members=members, pharmacy_claims=claims) == [
+        ("DE", "Kent", "Insulin", True, None, None, None),
+        ("DE", "Kent", "Statin", False, 11, 11, 22),
+    ]
+
+
+def test_drug_class_monthly_trend(report):
+    fills = {"2024-1-5": 100, "2024-11-5": 40, "2024-12-5": 50, "2025-1-5": 150, "2025-3-5": 7}
+    claims = [claim("A", day, paid) for day, paid in fills.items()]
+    assert [row[1:] for row in report("drug_class_monthly_trend", pharmacy_claims=claims)] == [
+        ("2024-01", 1, 100, 100, None, None),
+        ("2024-11", 1, 40, 40, None, None),
+        ("2024-12", 1, 50, 90, 0.25, None),
+        ("2025-01", 1, 150, 240, 2.0, 0.5),
+        ("2025-03", 1, 7, 157, None, None),
+    ]
+
+
+def test_top_drug_classes_by_plan(report):
+    fills = [("d", 30), ("d", 20), ("c", 20), ("b", 20), ("a", 10)]
+    claims = [claim("A", "2025-1-5", paid, drug_class=name) for name, paid in fills]
+    tables = {"enrollment": [period("A", "Gold", "2025-1-1")], "pharmacy_claims": claims}
+    assert [row[2:] for row in report("top_drug_classes_by_plan", **tables)] == [
+        (1, "d", 2, 50, 0.5),
+        (2, "b", 1, 20, 0.2),
+        (3, "c", 1, 20, 0.2),
+    ]
+
+
+def test_risk_band_spend(report):
+    scores = {"A": "0.9", "B": "1.5", "C": "0.95", "D": "0.99", "E": "none"}
+    members = [{"member_id": member, "risk_score": score} for member, score in scores.items()]
+    claims = [claim(member, "2025-1-5", paid) for member, paid in zip("AABC", (1, 2, 7, 90))]
+    assert report("risk_band_spend", members=members, pharmacy_claims=claims) == [
+        (0, True, 1, 0, 0, 0, 0),
+        (9, True, 4, 3, 100, 25, 3),
+    ]
+
+
+def test_claim_amount_outliers(report):
+    claims = [claim("A", "2025-1-5", paid) for paid in (1, 10, 12, 14, 16, 20, 50, "50.01")]
+    claims += [claim("A", "2025-1-5", 999, claim_status="Rejected")]
+    assert report("claim_amount_outliers", pharmacy_claims=claims) == [
+        (8, "", "Statin", Decimal("50.01"), 50)
+    ]
+
+
+def test_orphan_id_report(report):
+    claims = [claim(member, "", "") for member in (" a", " a", "B", "X", "")]
+    assert report("orphan_id_report", pharmacy_claims=claims, enrollment=[{"member_id": "X"}]) == [
+        ("", 0, 1, None),
+        (" a", 0, 2, "A"),
+        ("X", 1, 1, None),
+    ]
+
+
+def test_enrollment_consistency(report):
+    plans = [
+        period("A", "Gold", "2025-1-1", "2025-6-30") | {"status": "Active"},
+        period("A", "Tin", "2025-6-30") | {"status": "Terminated"},
+        period("A", "Tin", "2025-3-2", "2025-3-1"),
+        period("B", "Gold", "2025-1-1", "2025-12-31") | {"status": "Active"},
+    ]
+    assert [row[:2] for row in report("enrollment_consistency", enrollment=plans)] == [
+        (1, "active_but_ended"),
+        (1, "overlap"),
+        (2, "overlap"),
+        (2, "terminated_without_end"),
+        (3, "ends_before_start"),
+    ]
+
+
+def test_questions_naming_members(report):
+    shared = {"ssn": "900-11-2222"}
+    members = [shared | {"member_id": f"M{n}", "email": f"{n}@x.example"} for n in (1, 2)]
+    texts = ["Is m1. m1 in?", "Whose SSN is 900-11-2222", "ask 2@X.example.", "M1-x or M12"]
+    questions = [{"question": text} for text in texts]
+    assert report("questions_naming_members", members=members, questions=questions) == [
+        (1, 1, "member_id", token("M1"), False),
+        (2, 1, "ssn", token("M1"), True),
+        (2, 2, "ssn", token("M2"), True),
+        (3, 2, "email", token("M2"), False),
+    ]
+
+
 def test_requests_that_quote_a_placeholder_are_not_paired_with_its_holders(spark):
     # Pairing them would make ten billion rows.
     ids = [f"M{number}" for number in range(100_000)]
