@@ -25,12 +25,14 @@ from rxveil.schemas import AUDIT_FIELDS, CLAIM_FIELDS, DATE_FIELDS, INPUT_SCHEMA
 from rxveil.session import build_session
 from rxveil.sources.publication import Publication
 from rxveil.sources.raw_csv import (
+    CsvRules,
     MalformedRecordsError,
     MissingColumnsError,
     scan_raw_csv,
     scan_sources,
 )
-from rxveil.sources.tables import literal_table, read_parquet, read_table
+from rxveil.sources.scratch import stage
+from rxveil.sources.tables import RawSources, literal_table, read_parquet, read_table
 from rxveil.streaming import claims
 from rxveil.streaming.questions import AnswerStream, ProbingStream
 from rxveil.streaming.runner import read_feed
@@ -49,6 +51,10 @@ class UsageError(Exception):
     """The command cannot run as it was given."""
 
 
+class TamperingError(Exception):
+    """An audit log or its seals were changed."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
@@ -56,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rxveil").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (UsageError, *INPUT_ERRORS) as problem:
+    except (UsageError, TamperingError, *INPUT_ERRORS) as problem:
         print(f"rxveil: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -73,11 +79,13 @@ def publish(spark: SparkSession, args: Arguments) -> None:
         spark,
         args.source_dir,
         args.output_dir,
-        _key(SALT_VARIABLE, args.token_length),
+        _key(args),
         args.run_time,
         args.format,
         date_formats=_date_formats(args),
-        refuse_short=args.refuse_short,
+        csv_rules=_csv_rules(args),
+        by_month=args.by_month,
+        seals_dir=args.seals_dir,
         measured=args.measured,
         min_cell_size=args.min_cell_size,
         changes=read_parquet(spark, args.changes, "member_changes") if args.changes else None,
@@ -87,15 +95,15 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Start a publication that takes increments, or apply new claims and member changes to it."""
-    key = _key(SALT_VARIABLE, args.token_length)
+    key = _key(args)
     if args.start_from:
-        sources = scan_sources(spark, args.start_from).with_date_formats(_date_formats(args))
-        publication = Publication(spark, args.output_dir, args.format)
+        sources = _sources(spark, args.start_from, args)
+        publication = Publication(spark, args.output_dir, args.format, seals_dir=args.seals_dir)
         RefreshablePublication.start(sources, publication, key, args.run_time)
     elif not args.claims and not args.changes:
         raise UsageError("refresh needs --start-from, --claims or --changes")
     if args.claims or args.changes:
-        delivery = scan_raw_csv(spark, args.claims, CLAIM_FIELDS) if args.claims else None
+        delivery = args.claims and scan_raw_csv(spark, args.claims, CLAIM_FIELDS, _csv_rules(args))
         if args.claims and (formats := _date_formats(args).get("pharmacy_claims")):
             delivery = declare_date_formats(delivery, "claim_date", formats)
         changes = read_parquet(spark, args.changes, "member_changes") if args.changes else None
@@ -139,7 +147,7 @@ def show(spark: SparkSession, args: Arguments) -> None:
 
 def erase(spark: SparkSession, args: Arguments) -> None:
     """Erase the members that a change feed deleted from the published safe tables."""
-    key = _key(SALT_VARIABLE, args.token_length)
+    key = _key(args)
     changes = read_parquet(spark, args.changes, "member_changes")
     publication = Publication.open(spark, args.output_dir)
     _show(maintain.erase_deleted_members(publication, changes, key, args.run_time), args)
@@ -147,13 +155,25 @@ def erase(spark: SparkSession, args: Arguments) -> None:
 
 def rotate(spark: SparkSession, args: Arguments) -> None:
     """Re-key the published safe tables under the next salt."""
-    old = _key(SALT_VARIABLE, args.token_length)
-    new = _key(NEXT_SALT_VARIABLE, args.next_token_length)
+    old = _key(args)
+    new = _next_key(args)
     publication = Publication.open(spark, args.output_dir)
-    sources = scan_sources(spark, args.source_dir).with_date_formats(_date_formats(args))
+    sources = _sources(spark, args.source_dir, args)
     maintain.rotate_tokens(publication, sources, old, new, args.crosswalk_dir, args.run_time)
 
 
+def verify(spark: SparkSession, args: Arguments) -> None:
+    """Check a sealed audit log, and print its latest seal if nothing was touched."""
+    log = Publication.open(spark, args.output_dir, args.seals_dir).audit_log
+    if not log.chain():
+        raise UsageError(f"{args.seals_dir} holds no seals")
+    findings = stage(log.verify(args.noted_seal), "findings")
+    if not findings.isEmpty():
+        _show(findings.orderBy("event_no", "finding"), args)
+        raise TamperingError(f"the audit log fails {findings.count()} check(s)")
+    print(log.latest().seal)
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
     table = "questions" if args.job in QUESTION_STREAMS else "pharmacy_claims"
@@ -164,12 +184,12 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
     match args.job:
         case "safe-claims":
-            key = _key(SALT_VARIABLE, args.token_length)
+            key = _key(args)
             job = claims.SafeClaimsStream(spark, args.folder, _needed(args, "quarantine_dir"), key)
             inputs = [fixed("members")]
         case "plan-spend":
             job = claims.PlanSpendStream(spark, args.folder)
-            inputs = [fixed("members"), fixed("enrollment"), _key(SALT_VARIABLE, args.token_length)]
+            inputs = [fixed("members"), fixed("enrollment"), _key(args)]
         case "distinct-claims":
             job, inputs = claims.DistinctClaimsStream(spark, args.folder), []
         case "daily-quality":
@@ -187,8 +207,8 @@ def report(spark: SparkSession, args: Arguments) -> None:
     run = reports()[args.name]
     accepted = inspect.signature(run).parameters
     offered = {
-        "key": lambda: _key(SALT_VARIABLE, args.token_length),
-        "next_key": lambda: _key(NEXT_SALT_VARIABLE, args.next_token_length),
+        "key": lambda: _key(args),
+        "next_key": lambda: _next_key(args),
         "run_time": lambda: args.run_time,
         "out_dir": lambda: args.out_dir,
     }
@@ -210,6 +230,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     shared.add_argument("--token-length", type=int, default=12, help="in hex digits")
     shared.add_argument("--next-token-length", type=int, default=32, help="after a rotation")
+    shared.add_argument("--id-prefix", help="permute the numbers of such ids, so no tokens collide")
+    shared.add_argument("--next-id-prefix", help="after a rotation")
+    shared.add_argument("--refuse-short", action="store_true", help="refuse incomplete records")
+    shared.add_argument("--stray-quotes", action="store_true", help="allow quotes inside fields")
     shared.add_argument(
         "--date-format",
         action="append",
@@ -235,12 +259,14 @@ def _parser() -> argparse.ArgumentParser:
     options = command(publish, "source_dir", "output_dir")
     options.add_argument("--format", choices=("csv", "parquet"), default="csv")
     options.add_argument("--measured", action="store_true", help="measure the compliance score")
-    options.add_argument("--refuse-short", action="store_true", help="refuse incomplete records")
+    options.add_argument("--by-month", action="store_true", help="partition the safe claims")
+    options.add_argument("--seals-dir", help="seal the audit log, and keep the seals here")
     options.add_argument("--min-cell-size", type=int, help="hide figures about fewer members")
     options.add_argument("--changes", help="a Parquet change feed whose deletions are left out")
     options = command(refresh, "output_dir")
     options.add_argument("--start-from", metavar="SOURCE_DIR", help="publish these sources first")
     options.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    options.add_argument("--seals-dir", help="seal the audit log, and keep the seals here")
     options.add_argument("--claims", help="a CSV delivery of further claims")
     options.add_argument("--changes", help="a Parquet feed of member changes")
     command(answer, "output_dir", "questions")
@@ -251,6 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("page", choices=("kpis", "charts", "quality", "policy", "audit"))
     command(erase, "output_dir", "changes")
     command(rotate, "source_dir", "output_dir", "crosswalk_dir")
+    options = command(verify, "output_dir", "seals_dir")
+    options.add_argument("--noted-seal", help="an earlier latest seal, which the chain must hold")
     options = command(stream)
     options.add_argument("job", choices=CLAIM_STREAMS + QUESTION_STREAMS)
     options.add_argument("inbox")
@@ -268,10 +296,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _key(variable: str, length: int) -> TokenKey:
+def _key(args: Arguments) -> TokenKey:
+    return TokenKey(_salt(SALT_VARIABLE), args.token_length, args.id_prefix)
+
+
+def _next_key(args: Arguments) -> TokenKey:
+    return TokenKey(_salt(NEXT_SALT_VARIABLE), args.next_token_length, args.next_id_prefix)
+
+
+def _salt(variable: str) -> str:
     if not os.environ.get(variable):
         raise UsageError(f"set {variable} to the secret salt of the member tokens")
-    return TokenKey(os.environ[variable], length)
+    return os.environ[variable]
+
+
+def _sources(spark: SparkSession, source_dir: str, args: Arguments) -> RawSources:
+    return scan_sources(spark, source_dir, _csv_rules(args)).with_date_formats(_date_formats(args))
+
+
+def _csv_rules(args: Arguments) -> CsvRules:
+    return CsvRules(args.refuse_short, args.stray_quotes)
 
 
 def _date_formats(args: Arguments) -> dict[str, list[str]]:

@@ -55,9 +55,14 @@ def declare_date_formats(table: DataFrame, column: str, formats: Sequence[str])
     return table.withMetadata(column, {FORMATS_KEY: list(formats)})
 
 
+def declared_formats(table: DataFrame, column: str) -> list[str]:
+    """The formats that were declared for a text column's dates, or else ``yyyy-M-d`` alone."""
+    return table.schema[column].metadata.get(FORMATS_KEY, [ISO_FORMAT])
+
+
 def declared_date(table: DataFrame, column: str) -> Column:
-    """A text column's dates by its declared formats, or as ``yyyy-M-d`` if it has none."""
-    return parse_date(column, table.schema[column].metadata.get(FORMATS_KEY, [ISO_FORMAT]))
+    """A text column's dates by its ``declared_formats``."""
+    return parse_date(column, declared_formats(table, column))
 
 
 def _shape(pattern: str) -> str:

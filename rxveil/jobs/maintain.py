@@ -2,7 +2,8 @@
 
 Both jobs rewrite tables from those same tables. They write the new content to the shared
 folder first and note its place in the manifest before they replace anything, so a rerun
-can always complete the replacement, and no reader sees it half done.
+can always complete the replacement, and no reader sees it half done. The rows that a
+publication has stored for its increments lose those members, or their tokens, as well.
 """
 
 import logging
@@ -19,11 +20,12 @@ from rxveil.analytics.member_changes import DELETE, ids_last_changed_by
 from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import JobEvent, job_events
 from rxveil.jobs.publish import run_name
+from rxveil.jobs.refresh import rewrite_stored_rows
 from rxveil.operators.joins import lookup
 from rxveil.operators.relational import union_all
 from rxveil.privacy import rekeying
 from rxveil.privacy.safe_layer import build_safe_layer, with_token
-from rxveil.schemas import SAFE_SCHEMAS
+from rxveil.schemas import SAFE_SCHEMAS, TEXT, struct
 from rxveil.session import map_concurrently
 from rxveil.sources.formats import read_files, store, write_files
 from rxveil.sources.location import Location
@@ -33,6 +35,7 @@ from rxveil.sources.tables import RawSources
 
 log = logging.getLogger(__name__)
 
+ERASED_TOKENS = "erased_tokens"
 EVENTS = {
     "erasure": JobEvent(
         "Deleted members erased",
@@ -82,7 +85,7 @@ def erase_deleted_members(
     }
     if not survivors and not earlier and not tokens.isEmpty():
         log.warning("no deleted member is stored: they were erased before, or the key is wrong")
-    _replace_tables(publication, "erasure", run_time, survivors, found)
+    _replace_tables(publication, "erasure", run_time, survivors | {ERASED_TOKENS: tokens}, found)
 
     def report(name: str) -> DataFrame:
         rows, members = map(operator.add, found[name], earlier.get(name, (0, 0)))
@@ -154,21 +157,28 @@ def _replace_tables(
         log.warning("%s takes no more increments; expire its _refresh folder", publication.folder)
     with recovery_folder(spark, job) as staged:
         map_concurrently(spark, lambda name: write_files(tables[name], staged / name), tables)
-        at = run_time.isoformat()
-        replacement = Replacement(job, at, staged.path, list(tables), manifest, found)
+        at, replaced = run_time.isoformat(), [name for name in tables if name in SAFE_SCHEMAS]
+        replacement = Replacement(job, at, staged.path, replaced, manifest, found)
         publication.begin(**replacement._asdict())
         _install(publication, replacement)
 
 
 def _install(publication: Publication, replacement: Replacement) -> None:
     spark, run_time = publication.spark, datetime.fromisoformat(replacement.run_time)
+    staged = Location(spark, replacement.staged)
 
     def install(name: str) -> int:
-        table = read_files(spark, [Location(spark, replacement.staged) / name], SAFE_SCHEMAS[name])
-        publication.write(name, table)
-        return table.count()
+        return publication.write(name, read_files(spark, [staged / name], SAFE_SCHEMAS[name]))
+
+    def scrub(stored: DataFrame) -> DataFrame:
+        if replacement.job == "rotation":
+            keyed = ("member_token", "owner")
+            return stored.withColumns({name: F.nullif(name, name) for name in keyed})
+        tokens = read_files(spark, [staged / ERASED_TOKENS], struct(member_token=TEXT))
+        return rekeying.without_tokens(stored, tokens)
 
     sizes = map_concurrently(spark, install, replacement.tables)
+    rewrite_stored_rows(publication, scrub)
     replacement.manifest["safe_tables"].update(zip(replacement.tables, sizes))
     event = job_events(spark, run_time, EVENTS[replacement.job])
     publication.audit_log.append(run_name(replacement.job, run_time), event)

@@ -14,7 +14,6 @@ from rxveil.analytics.metrics import (
     STATED_GOVERNANCE,
     Governance,
     executive_metrics,
-    row_count,
 )
 from rxveil.functions.masking import TokenKey
 from rxveil.insights.audit import PUBLICATION_EVENTS, job_events
@@ -31,13 +30,14 @@ from rxveil.privacy.policy import (
 from rxveil.privacy.release import hidden_cells, without_hidden
 from rxveil.privacy.safe_layer import SafeLayer, safe_table
 from rxveil.quality.checks import quality_summary
-from rxveil.schemas import MANIFEST, PUBLISHED_SCHEMAS, SAFE_SCHEMAS
+from rxveil.quality.date_formats import FORMAT_FITS, DateCheck, check_dates
+from rxveil.schemas import PUBLISHED_SCHEMAS, SAFE_SCHEMAS, SOURCE_FIELDS, source_file
 from rxveil.session import run_concurrently
-from rxveil.sources.formats import FileFormat
+from rxveil.sources.formats import FileFormat, read_files, write_counted
 from rxveil.sources.publication import Publication
-from rxveil.sources.raw_csv import scan_sources
-from rxveil.sources.scratch import checkpoint, stage
-from rxveil.sources.tables import RawSources
+from rxveil.sources.raw_csv import CsvRules, load_sources
+from rxveil.sources.scratch import scratch_folder
+from rxveil.sources.tables import RawSources, literal_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,12 @@ SAFE_TABLES_WRITTEN = "safe tables written"
 METRICS_WRITTEN = "metrics written"
 PUBLISHED = "published"
 
+# The tables of findings that a run hands over, if it is asked for them.
+DATE_FITS = "date fits"
+STRAY_QUOTES = "stray quotes"
+
 Progress = Callable[[str], None]
+Findings = Callable[[str, DataFrame], None]
 
 
 def publish_files(
@@ -61,24 +66,31 @@ def publish_files(
     file_format: FileFormat = "csv",
     *,
     date_formats: Mapping[str, Sequence[str]] | None = None,
-    refuse_short: bool = False,
+    csv_rules: CsvRules = CsvRules(),
+    by_month: bool = False,
+    seals_dir: str | None = None,
     measured: bool = False,
+    findings: Findings | None = None,
     **options,
 ) -> Publication:
     """``publish`` with those ``options`` from three CSV sources, once all three have loaded.
 
-    A missing source or a malformed record stops the run before anything is written; with
-    ``refuse_short``, so does a record that ends early. ``date_formats`` lists by source name the
-    patterns of its dates, in place of ``yyyy-M-d``. Published dates are always ISO.
+    A missing source, or a record that is malformed by the ``csv_rules``, stops the run before
+    anything is written. ``date_formats`` lists by source name the patterns of its dates, in place
+    of ``yyyy-M-d``. Published dates are always ISO. ``by_month`` and ``seals_dir`` are as in
+    ``Publication``.
 
     With ``measured``, the KPI row's blocked count and compliance score are measured from the
-    sources and the folder's audit log.
+    sources and the folder's audit log. ``findings`` is also given the fields with stray quotes.
     """
-    sources = scan_sources(spark, source_dir, refuse_short).with_date_formats(date_formats or {})
-    publication = Publication(spark, output_dir, file_format)
+    loaded = load_sources(spark, source_dir, csv_rules)
+    if findings:
+        findings(STRAY_QUOTES, loaded.stray_quotes)
+    sources = loaded.tables.with_date_formats(date_formats or {})
+    publication = Publication(spark, output_dir, file_format, by_month, seals_dir)
     if measured:
         options["governance"] = measure_governance(sources, publication.audit_log.read())
-    publish(sources, publication, key, run_time, **options)
+    publish(sources, publication, key, run_time, findings=findings, **options)
     return publication
 
 
@@ -92,7 +104,9 @@ def publish(
     changes: DataFrame | None = None,
     governance: Governance = STATED_GOVERNANCE,
     min_cell_size: int | None = None,
+    date_check: DateCheck = DateCheck(),
     progress: Progress = log.info,
+    findings: Findings | None = None,
 ) -> None:
     """Grade and pseudonymise the sources, replace ``tables``, log the run and write the manifest.
 
@@ -104,6 +118,9 @@ def publish(
     With ``min_cell_size``, the metrics lack every figure that describes fewer members, and enough
     others that it cannot be worked out. Answers then cannot state one either. The safe tables
     still hold each member, so leave them out of ``tables`` if the same people can read them.
+
+    A column whose dates are mostly unreadable is warned of by ``date_check``, which changes
+    nothing. ``findings`` is given that check's counts.
     """
     spark = publication.spark
     publication.begin("publishing")
@@ -111,25 +128,30 @@ def publish(
     if changes is not None:
         remaining = sources._replace(members=without_deleted(sources.members, changes))
 
-    def safe_step(name: str) -> DataFrame:
+    def safe_step(name: str) -> tuple[DataFrame, int]:
         table = safe_table(name, remaining, key)
         # Only this metric asks which enrollment came first.
         if "pbm_spend_by_plan" not in tables:
             table = table.drop("row_no")
         return _keep_safe_table(publication, name, table, name in tables)
 
-    def quality_step() -> DataFrame | None:
-        if QUALITY in tables:
-            publication.write(QUALITY, quality_summary(sources))
-            return publication.read_written(QUALITY)
-        return checkpoint(quality_summary(sources)) if KPIS in tables else None
+    def quality_step() -> tuple[DataFrame | None, dict[str, int]]:
+        if QUALITY in tables or KPIS in tables:
+            return graded(quality_summary(sources))
+        return None, count_rows(sources.by_name())
 
     steps = [partial(safe_step, name) for name in SafeLayer._fields]
-    quality, *safe_tables = run_concurrently(spark, quality_step, *steps)
+    (quality, raw_sizes), fits, *kept = run_concurrently(
+        spark, quality_step, partial(check_dates, sources.by_name(), date_check), *steps
+    )
+    safe_tables, safe_sizes = zip(*kept)
     safe = SafeLayer(*safe_tables)
+    if findings:
+        findings(DATE_FITS, small_table(spark, fits, FORMAT_FITS))
     progress(SAFE_TABLES_WRITTEN)
 
     summaries = {
+        QUALITY: lambda: quality,
         KPIS: partial(executive_metrics, safe, quality, run_time, governance),
         **{name: partial(metric, safe) for name, metric in GROUPED_METRICS.items()},
         "phi_pii_classification": partial(phi_pii_classification, spark),
@@ -141,15 +163,12 @@ def publish(
         table = summaries[name]()
         publication.write(name, table if hidden is None else without_hidden(name, table, hidden))
 
-    steps = [partial(summary_step, name) for name in summaries if name in tables]
-    manifest, *_ = run_concurrently(
-        spark, lambda: run_manifest(sources, safe, run_time).first(), *steps
-    )
+    run_concurrently(spark, *[partial(summary_step, name) for name in summaries if name in tables])
     progress(METRICS_WRITTEN)
 
     events = job_events(spark, run_time, *PUBLICATION_EVENTS)
     publication.audit_log.append(run_name("publication", run_time), events)
-    publication.finish(manifest.asDict(recursive=True))
+    publication.finish(run_manifest(raw_sizes | dict(zip(SafeLayer._fields, safe_sizes)), run_time))
     progress(PUBLISHED)
 
 
@@ -158,39 +177,50 @@ def run_name(job: str, run_time: datetime) -> str:
     return f"{job}-{run_time:%Y%m%dT%H%M%S}"
 
 
+def graded(summary: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Compute the three rows of a quality summary once; they also give each source's size."""
+    rows = summary.collect()
+    sizes = {row.file_name: row.row_count for row in rows}
+    computed = literal_table(summary.sparkSession, rows, PUBLISHED_SCHEMAS[QUALITY])
+    return computed, {name: sizes[source_file(name)] for name in SOURCE_FIELDS}
+
+
+def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The sizes of tables that no other step has counted, in one job."""
+    counts = side_by_side(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
+    return counts.first().asDict()
+
+
 def run_manifest(
-    sources: RawSources, safe: SafeLayer, run_time: datetime, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """One nested row: raw and safe row counts and the controls in force, but never the salt."""
-    counted = {**sources.by_name(), **safe.by_name()}
-    counts = side_by_side(rows.agg(row_count(rows).alias(name)) for name, rows in counted.items())
-    controls = (
-        "member_id" in columns_under(policy, Action.TOKENIZE),
-        columns_under(policy, Action.MASK),
-        columns_under(policy, Action.BLOCK),
-        columns_under(policy, Action.AGGREGATE_ONLY),
-        list(ANSWERABLE_METRICS),
-    )
-    return counts.select(
-        F.lit(run_time.isoformat(timespec="seconds")).alias("generated_at"),
-        F.struct(*sources.by_name()).alias("raw_files"),
-        F.struct(*safe.by_name()).alias("safe_tables"),
-        F.struct(*map(F.lit, controls)).cast(MANIFEST["controls"].dataType).alias("controls"),
-    )
+    sizes: Mapping[str, int], run_time: datetime, policy: Policy = DEFAULT_POLICY
+) -> dict:
+    """The raw and safe tables' ``sizes`` and the controls in force, but never the salt."""
+    return {
+        "generated_at": run_time.isoformat(timespec="seconds"),
+        "raw_files": {name: sizes[name] for name in SOURCE_FIELDS},
+        "safe_tables": {name: sizes[name] for name in SAFE_SCHEMAS},
+        "controls": {
+            "tokenized_member_id": "member_id" in columns_under(policy, Action.TOKENIZE),
+            "masked_columns": columns_under(policy, Action.MASK),
+            "blocked_columns": columns_under(policy, Action.BLOCK),
+            "aggregate_only_columns": columns_under(policy, Action.AGGREGATE_ONLY),
+            "ai_allowed_tables": list(ANSWERABLE_METRICS),
+        },
+    }
 
 
 def _keep_safe_table(
     publication: Publication, name: str, table: DataFrame, is_published: bool
-) -> DataFrame:
-    """Compute a safe table once and return it as Parquet, since several metrics read it.
+) -> tuple[DataFrame, int]:
+    """Compute a safe table once and return it as Parquet, with the number of rows written.
 
-    The published table serves for that if it is Parquet and has all the columns.
+    Several metrics read it. The published table serves them if it is Parquet and has all columns.
     """
     has_all_columns = table.columns == SAFE_SCHEMAS[name].names
     if is_published and has_all_columns and publication.file_format == "parquet":
-        publication.write(name, table)
-        return publication.read_written(name)
-    staged = stage(table, name)
-    if is_published:
-        publication.write(name, staged)
-    return staged
+        size = publication.write(name, table)
+        return publication.read_written(name), size
+    target = scratch_folder(publication.spark, name) / "rows"
+    size = write_counted(table, target)
+    staged = read_files(publication.spark, [target], table.schema)
+    return staged, publication.write(name, staged) if is_published else size

@@ -7,7 +7,7 @@ aggregation on the join key, which is what a de-duplicated member table does.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -111,18 +111,24 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _pieces_per_key(table: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Counts are rounded up to powers of two, so a row takes a few set lookups to find its own."""
+def piece_count(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
+    """The pieces of a row's key by what ``hot_keys`` found, and 1 for any other key.
+
+    Counts are rounded up to powers of two, so a row takes a few set lookups to find its own.
+    """
     by_pieces = defaultdict(list)
-    for key, pieces in hot_keys(table, keys).items():
+    for key, pieces in hot.items():
         by_pieces[1 << (pieces - 1).bit_length()].append(key)
-    if not by_pieces:
-        return None
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
     known = [F.when(is_among(key_hash, hashes), pieces) for pieces, hashes in by_pieces.items()]
     return F.coalesce(*known, F.lit(1))
 
 
+def _pieces_per_key(table: DataFrame, keys: Sequence[str]) -> Column | None:
+    hot = hot_keys(table, keys)
+    return piece_count(hot, keys) if hot else None
+
+
 def _cut(
     many: DataFrame, few: DataFrame, pieces: Column, spread: ColumnOrName, name: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -92,6 +92,15 @@ def side_by_side(single_rows: Iterable[DataFrame]) -> DataFrame:
     return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns])
 
 
+def fingerprint(tables: Iterable[DataFrame]) -> str:
+    """A short text that changes with any row of the tables, but not with the rows' order."""
+    sums = (
+        table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)")).alias(f"table_{n}"))
+        for n, table in enumerate(tables)
+    )
+    return ",".join(map(str, side_by_side(sums).first()))
+
+
 def sort_metric(metric: DataFrame, by: str, ties: Sequence[str] = ()) -> DataFrame:
     """Largest first, with ties in ascending order of the ``ties`` columns."""
     return metric.orderBy(F.desc(by), *ties)

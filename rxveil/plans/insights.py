@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxveil.functions.masking import TokenKey
 from rxveil.insights import audit, catalog, headlines, mentions, routing, screen_review, usage
 from rxveil.insights.catalog import ANSWERABLE_METRICS
+from rxveil.insights.watch_list import member_names, screen_by_watch_list
 from rxveil.jobs.answer import QuestionDesk, log_decisions, take_over_history
 from rxveil.models.intent import predict_intents
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME, output_folder, publish_tables
@@ -27,6 +28,15 @@ def screen_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("question_id", "blocked", "matched_terms")
 
 
+def screen_for_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members' full names each question holds, and whether only that would block it.
+
+    A request can be about one person without using any block term. No name is returned.
+    """
+    names = member_names(read_table(spark, data_dir, "members"))
+    return screen_by_watch_list(read_table(spark, data_dir, "questions"), names)
+
+
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's intent under the keyword rules.
 

@@ -1,5 +1,6 @@
 """The safe tables, the six metrics and what is published about them."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,17 @@ def members_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -
     return safe_table("members_safe", read_sources(spark, data_dir), key)
 
 
+def members_safe_permuted(
+    spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY, id_prefix: str = "M"
+) -> DataFrame:
+    """The pseudonymised members under tokens that no two of them can share.
+
+    Hashed tokens of 12 digits merge about 18 pairs among 100 million members. These are as short,
+    but come from a keyed permutation of the member numbers.
+    """
+    return members_safe(spark, data_dir, replace(key, id_prefix=id_prefix))
+
+
 def enrollment_safe(spark: SparkSession, data_dir: str, key: TokenKey = DEMO_KEY) -> DataFrame:
     """The pseudonymised enrollments, without orphans and rows that have no usable start.
 
@@ -108,9 +120,9 @@ def run_manifest(
     It lets an auditor see how many rows a run dropped and which rules it applied.
     """
     sources = read_sources(spark, data_dir)
-    manifest = publish.run_manifest(sources, build_safe_layer(sources, DEMO_KEY), run_time)
+    sizes = publish.count_rows(sources.by_name() | build_safe_layer(sources, DEMO_KEY).by_name())
     publication = Publication(spark, (output_folder(spark, out_dir) / "manifest").path)
-    publication.finish(manifest.first().asDict(recursive=True))
+    publication.finish(publish.run_manifest(sizes, run_time))
     return publication.manifest_table()
 
 

@@ -1,16 +1,19 @@
 """Cutting CSV files into records in many tasks, although quoted fields may hold line breaks.
 
-A task that starts in the middle of a file cannot see whether it is inside quotes. Counting tells:
-a line begins inside quotes exactly if an odd number of them came before it. So one pass counts
-the quotes of each file split, and a second puts the lines of each record together where they
-are read. Only a record that crosses the edge of a split or batch is left in several pieces.
+A task that starts in the middle of a file cannot see whether it is inside quotes. But each line can
+be parsed for both cases, which makes it a function from the state before it to the state after. So
+one pass composes those functions for each file split, a prefix scan over the splits gives the state
+in which each begins, and a second pass puts the lines of each record together where they are read.
+Only a record that crosses the edge of a split or batch is left in several pieces.
 
+A quote opens a field only at the field's start. A stray one therefore moves no later record.
 Files of every size take this path. Their size decides the number of splits and nothing else.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,20 +23,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rxveil.functions.csv_records import ends_in_quotes
 from rxveil.sources.location import Location
 
 MIN_SPLITS = "spark.sql.files.minPartitionNum"
-PIECES = "split int, serial long, line long, continues boolean, goes_on boolean, text binary"
+# A file that cannot be split is summarised a million lines at a time.
+STRETCH_BITS = 20
+PIECES = (
+    "split int, layout int, serial long, line long, continues boolean, goes_on boolean, text binary"
+)
 
 
 class Split(NamedTuple):
-    """The part of a ``file`` from byte ``block`` on, and its first line that is not empty."""
+    """The part of a ``file`` from byte ``block`` on, with the file's ``header`` if it is there."""
 
     file: str
     block: int
     key: int
     starts_in_quotes: bool
-    first_line: str | None
+    header: str | None
 
 
 @contextmanager
@@ -52,33 +60,44 @@ def fixed_splits(spark: SparkSession) -> Iterator[None]:
 def list_splits(source: Location) -> list[Split]:
     """The splits of a file or folder in source order: as many as Spark plans its scan with."""
 
-    def source_order(split: Row) -> tuple[str, int]:
+    def source_order(row: Row) -> tuple[str, int, int]:
         # Spark pads the numbers of its part files to five digits only.
-        name = re.sub(r"(?<=/part-)\d{5,}", lambda number: number[0].zfill(9), unquote(split.file))
-        return name, split.block
-
-    lines = _read_lines(source)
-    first_line = F.min_by("text", F.when(~F.col("is_empty"), F.col("line")))
-    # With a set among its aggregates Spark keeps them in a hash map. It would else sort all lines.
-    summaries = lines.groupBy("file", "block").agg(
-        F.collect_set("key")[0], F.count_if("toggles"), first_line
-    )
-    splits, inside = [], False
-    for file, block, key, toggles, first in sorted(summaries.collect(), key=source_order):
-        inside = inside and block > 0
-        splits.append(Split(file, block, key, inside, first))
-        inside ^= toggles % 2 == 1
+        name = re.sub(r"(?<=/part-)\d{5,}", lambda number: number[0].zfill(9), unquote(row.file))
+        return name, row.block, row.stretch
+
+    splits: list[Split] = []
+    stretches = sorted(_summarise(_read_lines(source)).collect(), key=source_order)
+    for file, rows in groupby(stretches, lambda row: row.file):
+        inside, needs_header = False, True
+        for row in rows:
+            if not splits or splits[-1].key != row.key:
+                splits.append(Split(file, row.block, row.key, inside, None))
+            if needs_header and row.first_line is not None:
+                splits[-1] = splits[-1]._replace(header=row.first_line.removesuffix("\r"))
+                needs_header = False
+            inside = (inside if row.settled is None else row.settled) ^ row.flips
     return splits
 
 
-def read_pieces(source: Location, splits: Sequence[Split]) -> DataFrame:
-    """The ``text`` of each record, or of each part of it. Empty lines are no records.
+def read_pieces(source: Location, splits: Sequence[Split], layouts: Sequence[int]) -> DataFrame:
+    """The ``text`` of each record, or of each part of it. Headers and empty lines are left out.
 
-    ``split`` is a place in ``splits``, and ``serial`` the number of records begun there so far. A
-    part ``continues`` an earlier one or ``goes_on`` in a later one, in the order of ``line``.
+    ``split`` is a place in ``splits``, with its entry of ``layouts``, and ``serial`` the number of
+    records begun there so far. A part ``continues`` an earlier one or ``goes_on`` in a later one,
+    in the order of ``line``.
     """
-    known = {split.key: (number, split.starts_in_quotes) for number, split in enumerate(splits)}
-    entries = source.spark.sparkContext.broadcast(known)
+    entries = source.spark.sparkContext.broadcast(
+        {
+            split.key: (number, layout, split.starts_in_quotes, 0 if split.header is None else -1)
+            for number, (split, layout) in enumerate(zip(splits, layouts))
+        }
+    )
+
+    def states_after(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
+        opens, stays = (np.asarray(lines[name]) for name in ("opens", "stays"))
+        flipped = np.logical_xor.accumulate(opens & ~stays)
+        settled = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), -1))
+        return np.where(settled < 0, inside, (opens ^ flipped)[settled]) ^ flipped
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -87,25 +106,25 @@ def read_pieces(source: Location, splits: Sequence[Split]) -> DataFrame:
             edges = [0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
             for begin, end in zip(edges, edges[1:]) if len(keys) else ():
                 if keys[begin] != current:
-                    current, serial = keys[begin], 0
-                    number, inside = entries.value[current]
+                    current = keys[begin]
+                    number, layout, inside, serial = entries.value[current]
                 lines = batch.slice(begin, end - begin)
-                toggles, is_empty = (np.asarray(lines[name]) for name in ("toggles", "is_empty"))
-                goes_on = np.logical_xor.accumulate(toggles) ^ inside
-                continues = goes_on ^ toggles
+                goes_on, is_empty = states_after(lines, inside), np.asarray(lines["is_empty"])
+                continues = np.append(inside, goes_on[:-1])
                 serials = serial + np.cumsum(~continues & ~is_empty)
                 bounds = np.flatnonzero(np.concatenate([[True], ~continues[1:], [True]]))
                 grouped = pa.ListArray.from_arrays(bounds, lines["text"].cast(pa.binary()))
                 first, last = bounds[:-1], bounds[1:] - 1
                 pieces = {
                     "split": np.full(len(first), number, np.int32),
+                    "layout": np.full(len(first), layout, np.int32),
                     "serial": serials[first],
                     "line": lines["line"].take(first),
                     "continues": continues[first],
                     "goes_on": goes_on[last],
                     "text": pc.binary_join(grouped, b"\n"),
                 }
-                yield pa.record_batch(pieces).filter((continues | ~is_empty)[first])
+                yield pa.record_batch(pieces).filter((continues | ~is_empty & (serials > 0))[first])
                 inside, serial = goes_on[-1], serials[-1]
 
     lines = _read_lines(source).drop("file", "block")
@@ -114,16 +133,36 @@ def read_pieces(source: Location, splits: Sequence[Split]) -> DataFrame:
 
 
 def _read_lines(source: Location) -> DataFrame:
-    """A line ``toggles`` if it opens or closes a field of several lines. It keeps its CR."""
+    """Whether a line ends in quotes: it ``opens`` them if begun outside, ``stays`` if inside."""
     text = F.col("value")
     file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     return source.spark.read.text(source.pattern, lineSep="\n", recursiveFileLookup=True).select(
         file.alias("file"),
         block.alias("block"),
         F.xxhash64(file, block).alias("key"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
-        (quotes % 2 == 1).alias("toggles"),
+        ends_in_quotes(text, starts_in_quotes=False).alias("opens"),
+        ends_in_quotes(text, starts_in_quotes=True).alias("stays"),
         text.isin("", "\r").alias("is_empty"),
     )
+
+
+def _summarise(lines: DataFrame) -> DataFrame:
+    """What each stretch of lines does to the state, and its first line that is not empty.
+
+    A line keeps the state, flips it, or settles it whatever it was. So a stretch leaves the state
+    that it last ``settled``, or else the one before it, and then ``flips`` that or not.
+    """
+    line, opens, stays = map(F.col, ("line", "opens", "stays"))
+    settling = F.when(opens == stays, line)
+    stretch = F.shiftright(line, STRETCH_BITS).alias("stretch")
+    stretches = lines.groupBy("file", "block", stretch).agg(
+        F.min("key").alias("key"),
+        F.min_by("text", F.when(~F.col("is_empty"), line)).alias("first_line"),
+        F.max_by(opens, settling).alias("settled"),
+        F.coalesce(F.max(settling), F.lit(-1)).alias("settled_at"),
+        F.collect_list(F.when(opens & ~stays, line)).alias("flips"),
+    )
+    since = F.filter("flips", lambda flip: flip > F.col("settled_at"))
+    return stretches.withColumn("flips", F.size(since) % 2 == 1)

@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,18 +30,15 @@ WRITE_OPTIONS = {
 # Spark writes this file once all tasks of a write have succeeded.
 SUCCESS_MARKER = "_SUCCESS"
 # What Spark and its committers put into the folder of a table.
-TABLE_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
+TABLE_FILES = "{part-*,month=*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 # CSV cannot tell null from ''. This is the only stored text column where it means null.
 NULLABLE_TEXT = "member_token"
 
 
-def write_files(
-    table: DataFrame,
-    target: Location,
-    file_format: FileFormat = "parquet",
-    mode: Literal["overwrite", "append"] = "overwrite",
-) -> None:
-    """Write a table as a folder of part files, replacing an earlier version or adding to it.
+def table_writer(
+    table: DataFrame, target: Location, file_format: FileFormat = "parquet"
+) -> DataFrameWriter:
+    """A writer that puts a table into a folder of part files, in place of an earlier version.
 
     Spark would replace whatever it finds at the target, so anything but a table is refused.
     """
@@ -49,14 +46,26 @@ def write_files(
         raise FileExistsError(f"{target} was not written by Spark and is left alone")
     if file_format == "csv":
         table = _with_iso_timestamps(table)
-    (
+    return (
         table.write.format(file_format)
-        .options(**WRITE_OPTIONS[file_format])
+        .mode("overwrite")
+        .options(**WRITE_OPTIONS[file_format], path=target.path)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .save(target.path, mode=mode)
     )
 
 
+def write_files(table: DataFrame, target: Location, file_format: FileFormat = "parquet") -> None:
+    """Write a table with ``table_writer``."""
+    table_writer(table, target, file_format).save()
+
+
+def write_counted(table: DataFrame, target: Location, file_format: FileFormat = "parquet") -> int:
+    """``write_files``, returning the number of rows as the writing tasks observed it."""
+    written = Observation()
+    write_files(table.observe(written, F.count("*").alias("rows")), target, file_format)
+    return written.get["rows"]
+
+
 def read_files(
     spark: SparkSession,
     folders: list[Location],

@@ -1,5 +1,6 @@
 """Paths on the cluster's file system: local, HDFS or an object store."""
 
+import json
 import re
 from os import PathLike
 
@@ -83,6 +84,14 @@ class Location:
             context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
             context.rename(draft, path, options)
 
+    def read_json(self) -> dict:
+        """The document in a small JSON file; an empty one if there is no such file."""
+        return json.loads(self.exists() and self.read_text() or "{}")
+
+    def write_json(self, document: dict) -> None:
+        """``write_text`` for a JSON document."""
+        self.write_text(json.dumps(document, indent=2) + "\n")
+
     def _glob(self, glob: str):
         files, pattern = (Location(self.spark, self.pattern) / glob).hadoop()
         return files.globStatus(pattern) or []

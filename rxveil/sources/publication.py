@@ -1,19 +1,22 @@
 """The output folder: published tables, the audit log and the manifest that vouches for them."""
 
-import json
 import logging
+from functools import cached_property
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxveil.schemas import AUDIT_LOG, MANIFEST, PUBLISHED_SCHEMAS
 from rxveil.sources.batches import BatchLog
-from rxveil.sources.formats import SUCCESS_MARKER, FileFormat, read_files, write_files
+from rxveil.sources.formats import SUCCESS_MARKER, FileFormat, read_files, write_counted
 from rxveil.sources.location import Location
+from rxveil.sources.monthly import MonthlyTable
+from rxveil.sources.seals import SealedLog
 from rxveil.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+CLAIMS = "pharmacy_claims_safe"
 UNFINISHED = "unfinished"
 # The manifest entry of a publication that takes increments.
 REFRESH_STATE = "refresh_state"
@@ -29,34 +32,58 @@ class Publication:
     A job that changes tables first replaces the manifest with a note that it is under way,
     and writes the real manifest last. Readers therefore never take a half-written folder
     for a result. CSV suits spreadsheets; choose Parquet for large row-level tables.
+
+    With ``by_month`` the safe claims are partitioned by month. With a ``seals_dir`` every event of
+    the audit log is sealed there. The folder remembers both for all jobs that open it later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = "csv"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: FileFormat = "csv",
+        by_month: bool = False,
+        seals_dir: str | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.file_format = file_format
-        self.audit_log = BatchLog(self.location("audit_log"), AUDIT_LOG, file_format)
         self._manifest_file = self.folder / "manifest.json"
+        self._layout_file = self.folder / "_layout.json"
+        stored = self._layout_file.read_json()
+        self.by_month = by_month or stored.get("by_month", False)
+        self.seals_dir = str(seals_dir) if seals_dir else stored.get("seals_dir")
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Publication":
+    def open(cls, spark: SparkSession, folder: str, seals_dir: str | None = None) -> "Publication":
         """An existing publication, in whichever format it was written."""
-        as_parquet = cls(spark, folder, "parquet")
-        return as_parquet if as_parquet.audit_log.location.exists() else cls(spark, folder, "csv")
+        is_parquet = (Location(spark, folder) / "audit_log.parquet").exists()
+        return cls(spark, folder, "parquet" if is_parquet else "csv", seals_dir=seals_dir)
+
+    @cached_property
+    def audit_log(self) -> BatchLog:
+        """One event per run and request; a ``SealedLog`` if the folder has seals."""
+        location = self.location("audit_log")
+        if self.seals_dir:
+            return SealedLog(location, Location(self.spark, self.seals_dir), self.file_format)
+        return BatchLog(location, AUDIT_LOG, self.file_format)
+
+    @property
+    def monthly_claims(self) -> MonthlyTable:
+        """The safe claims of a publication ``by_month``."""
+        schema = PUBLISHED_SCHEMAS[CLAIMS]
+        return MonthlyTable(self.location(CLAIMS), schema, "claim_month", self.file_format)
 
     def location(self, table: str) -> Location:
         """Where a table is kept."""
         return self.folder / f"{table}.{self.file_format}"
 
-    def write(self, name: str, table: DataFrame) -> None:
-        """Replace a table. Only its declared columns are written."""
+    def write(self, name: str, table: DataFrame) -> int:
+        """Replace a table by its declared columns, and return the number of rows written."""
+        if name == CLAIMS and self.by_month:
+            return self.monthly_claims.write(table)
         declared = table.select(*PUBLISHED_SCHEMAS[name].names)
-        write_files(declared, self.location(name), self.file_format)
-
-    def extend(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. After a stop, ``write`` it whole instead of repeating this."""
-        declared = rows.select(*PUBLISHED_SCHEMAS[name].names)
-        write_files(declared, self.location(name), self.file_format, "append")
+        return write_counted(declared, self.location(name), self.file_format)
 
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A table of a finished run. With ``missing_ok``, an absent one is empty and logged."""
@@ -74,6 +101,8 @@ class Publication:
         location = self.location(name)
         if not (location / SUCCESS_MARKER if location.is_folder() else location).exists():
             raise NotPublishedError(f"{location} is not published")
+        if name == CLAIMS and location.count("month=*"):
+            return self.monthly_claims.read()
         return read_files(self.spark, [location], PUBLISHED_SCHEMAS[name], self.file_format)
 
     def begin(self, job: str, **recovery) -> None:
@@ -84,19 +113,24 @@ class Publication:
         for other in set(get_args(FileFormat)) - {self.file_format}:
             if (self.folder / f"audit_log.{other}").exists():
                 raise FileExistsError(f"{self.folder} is published as {other}; use a new folder")
-        self._write_manifest({UNFINISHED: {"job": job, **recovery}})
+        was_sealed = self._layout_file.read_json().get("seals_dir")
+        if self.seals_dir and not was_sealed and self.audit_log.batches():
+            raise FileExistsError(f"{self.folder} has an unsealed audit log; use a new folder")
+        if self.by_month or self.seals_dir:
+            self._layout_file.write_json({"by_month": self.by_month, "seals_dir": self.seals_dir})
+        self._manifest_file.write_json({UNFINISHED: {"job": job, **recovery}})
 
     def finish(self, manifest: dict) -> None:
         """Write the manifest, which releases the tables to readers."""
-        self._write_manifest(manifest)
+        self._manifest_file.write_json(manifest)
 
     def unfinished_job(self) -> dict | None:
         """What ``begin`` noted, if that job has not finished."""
-        return self._read_manifest().get(UNFINISHED)
+        return self._manifest_file.read_json().get(UNFINISHED)
 
     def manifest(self) -> dict:
         """The manifest of the finished run."""
-        document = self._read_manifest()
+        document = self._manifest_file.read_json()
         if UNFINISHED in document:
             job = document[UNFINISHED]["job"]
             raise NotPublishedError(f"{job} has not finished in {self.folder}")
@@ -108,10 +142,3 @@ class Publication:
         """The manifest as one nested row."""
         self.manifest()
         return self.spark.read.json(self._manifest_file.pattern, schema=MANIFEST, multiLine=True)
-
-    def _read_manifest(self) -> dict:
-        text = self._manifest_file.read_text() if self._manifest_file.exists() else ""
-        return json.loads(text or "{}")
-
-    def _write_manifest(self, document: dict) -> None:
-        self._manifest_file.write_text(json.dumps(document, indent=2) + "\n")

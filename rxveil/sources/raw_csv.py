@@ -6,31 +6,47 @@ on its first line, and the order of the records decides which of two is "first".
 Reading is strict. A record with more fields than its header, or with quotes that break RFC 4180,
 would put values under the wrong names, and so perhaps an SSN into a published column. A source
 with such a record is refused. A record that ends early is filled with empty fields and counted.
+``CsvRules`` can refuse those too, or accept a field like ``Robert "Bob" Lee`` as it stands.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from rxveil.functions.csv_records import RECORD, field_values, split_record, unquote
+from pyspark.sql.types import IntegerType
+
+from rxveil.functions.csv_records import (
+    field_values,
+    has_stray_quote,
+    is_well_quoted,
+    split_record,
+    unquote,
+)
 from rxveil.functions.text import or_empty
+from rxveil.operators.joins import lookup
 from rxveil.operators.relational import constant, union_all, with_computed_once
-from rxveil.schemas import SOURCE_FIELDS, source_file
+from rxveil.schemas import LONG, SOURCE_FIELDS, source_file, struct
 from rxveil.session import map_concurrently
 from rxveil.sources.csv_splits import Split, fixed_splits, list_splits, read_pieces
 from rxveil.sources.formats import write_files
 from rxveil.sources.location import Location
 from rxveil.sources.scratch import stage
-from rxveil.sources.tables import RawSources, literal_table
+from rxveil.sources.tables import RawSources, small_table
 
 log = logging.getLogger(__name__)
 
-FAULT = "struct<position: bigint, field_count: int, header_count: int>"
 FAULTS_NAMED = 5
+SPLIT_OFFSETS = struct(split=IntegerType(), before=LONG)
+
+
+class CsvRules(NamedTuple):
+    """Whether a record must have all its fields, and whether an unquoted field may hold quotes."""
+
+    refuse_short: bool = False
+    stray_quotes: bool = False
 
 
 class MissingColumnsError(ValueError):
@@ -41,8 +57,7 @@ class MalformedRecordsError(ValueError):
     """Sources hold records that cannot be read safely. No field value is ever shown.
 
     ``records`` lists each one's ``file_name``, ``position``, ``field_count`` and ``header_count``.
-    A badly quoted record has no field count. Where its file's later records begin cannot be
-    told, so they are not listed.
+    A badly quoted record has no field count.
     """
 
     def __init__(self, records: DataFrame):
@@ -55,8 +70,19 @@ class MalformedRecordsError(ValueError):
         super().__init__(f"{records.count()} malformed record(s): {'; '.join(examples)}")
 
 
+class LoadedSources(NamedTuple):
+    """The ``tables``, and each field that was loaded with ``stray_quotes``.
+
+    Those have their ``file_name``, ``position``, ``column_name`` and ``value``, which is raw data.
+    """
+
+    tables: RawSources
+    stray_quotes: DataFrame
+
+
 class _Loaded(NamedTuple):
     rows: DataFrame
+    stray_quotes: DataFrame
     faults: DataFrame | None
 
 
@@ -76,157 +102,150 @@ def write_sources(sources: RawSources, source_dir: str) -> None:
     map_concurrently(spark, write, SOURCE_FIELDS)
 
 
-def scan_sources(spark: SparkSession, source_dir: str, refuse_short: bool = False) -> RawSources:
+def scan_sources(spark: SparkSession, source_dir: str, rules: CsvRules = CsvRules()) -> RawSources:
+    """The tables of ``load_sources``."""
+    return load_sources(spark, source_dir, rules).tables
+
+
+def load_sources(spark: SparkSession, source_dir: str, rules: CsvRules) -> LoadedSources:
     """Load the three CSV sources, or fail with all that are absent or all malformed records."""
     folder = Location(spark, source_dir)
-    absent = [name for name in map(source_file, SOURCE_FIELDS) if not (folder / name).exists()]
-    if absent:
+    fields = {source_file(name): columns for name, columns in SOURCE_FIELDS.items()}
+    if absent := [name for name in fields if not (folder / name).exists()]:
         raise FileNotFoundError(f"{source_dir} lacks {', '.join(absent)}")
 
     def load(name: str) -> _Loaded:
-        return _load(folder / source_file(name), SOURCE_FIELDS[name], refuse_short)
+        return _load(folder / name, name, fields[name], rules)
 
     with fixed_splits(spark):
-        loaded = map_concurrently(spark, load, SOURCE_FIELDS)
-    return RawSources(*_unless_malformed(dict(zip(map(source_file, SOURCE_FIELDS), loaded))))
+        loaded = map_concurrently(spark, load, fields)
+    strays = union_all(source.stray_quotes for source in loaded)
+    return LoadedSources(RawSources(*_unless_malformed(loaded)), strays)
 
 
 def scan_raw_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], refuse_short: bool = False
+    spark: SparkSession, path: str, columns: Sequence[str], rules: CsvRules = CsvRules()
 ) -> DataFrame:
     """Load ``columns`` by header name as text, with each record's place in ``row_no``.
 
-    An empty field is '', and words like 'None' or 'NA' stay text. Records may end in LF or CRLF,
-    and with ``refuse_short`` must have all their fields. The CSV is parsed once, into Parquet,
-    so later passes read only the columns they need.
+    An empty field is '', and words like 'None' or 'NA' stay text. Records may end in LF or CRLF.
+    The CSV is parsed once, into Parquet, so later passes read only the columns they need.
     """
     source = Location(spark, path)
     with fixed_splits(spark):
-        return _unless_malformed({source.path: _load(source, columns, refuse_short)})[0]
+        return _unless_malformed([_load(source, source.path, columns, rules)])[0]
 
 
-def _unless_malformed(sources: Mapping[str, _Loaded]) -> list[DataFrame]:
-    faults = [
-        source.faults.select(F.lit(name).alias("file_name"), "*")
-        for name, source in sources.items()
-        if source.faults is not None
-    ]
-    if faults:
+def _unless_malformed(sources: Sequence[_Loaded]) -> list[DataFrame]:
+    if faults := [source.faults for source in sources if source.faults is not None]:
         raise MalformedRecordsError(union_all(faults))
-    return [source.rows for source in sources.values()]
+    return [source.rows for source in sources]
 
 
-def _load(source: Location, columns: Sequence[str], refuse_short: bool) -> _Loaded:
+def _load(source: Location, name: str, columns: Sequence[str], rules: CsvRules) -> _Loaded:
     splits = list_splits(source)
-    layouts = _layouts(source, splits, columns)
-    pieces = stage(_parse(read_pieces(source, splits), layouts), "csv")
-    numbering = _Numbering(splits, pieces)
-    position = F.col("serial") + _of_split(numbering.before, "bigint")
-    placed = pieces.withColumn("position", position).where(
-        F.col("position").between(*(_of_split(ends, "bigint") for ends in numbering.readable()))
-    )
-    records = placed.where(F.isnull("text"))
-    if numbering.has_parts:
-        parts = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-        joined = (
-            placed.where(F.isnotnull("text"))
-            .groupBy("position")
-            .agg(F.min("split").alias("split"), F.array_join(parts["text"], "\n").alias("text"))
-            .withColumns(dict.fromkeys(("continues", "goes_on"), F.lit(False)))
-        )
-        records = union_all([records, stage(_parse(joined, layouts), "csv")], fill_missing=True)
-
-    faults = [(position, None, layouts[split][0]) for split, position in numbering.badly_quoted]
-    faults = literal_table(source.spark, faults, FAULT) if faults else None
-    if numbering.has_parts or numbering.has_uneven:
-        surplus = F.col("field_count") - F.col("header_count")
-        long, short = records.agg(F.count_if(surplus > 0), F.count_if(surplus < 0)).first()
-        if long or (short and refuse_short):
-            uneven = records.where(surplus != 0 if refuse_short else surplus > 0)
-            uneven = uneven.select("position", "field_count", "header_count")
-            faults = uneven if faults is None else faults.union(uneven)
+    parser = _Parser(source, splits, columns, rules.stray_quotes)
+    records, is_plain = _records(parser.parse(read_pieces(source, splits, parser.of_split)), parser)
+    records = records.withColumn("file_name", F.lit(name))
+
+    faults, surplus = None, F.col("field_count") - F.col("header_count")
+    is_faulty = surplus.isNull() | (surplus != 0 if rules.refuse_short else surplus > 0)
+    if not is_plain:
+        faulty, short = records.agg(F.count_if(is_faulty), F.count_if(surplus < 0)).first()
+        if faulty:
+            described = ["file_name", "position", "field_count", "header_count"]
+            faults = records.where(is_faulty).select(*described)
         elif short:
             log.warning("%s has %d record(s) with too few fields", source, short)
-    cells = [F.col(f"cell_{index}").alias(name) for index, name in enumerate(columns)]
-    return _Loaded(records.select(F.col("position").alias("row_no"), *cells), faults)
-
-
-def _layouts(source: Location, splits: list[Split], columns: Sequence[str]) -> list[list[int]]:
-    """For each split: the width of its file's header, and then each declared column's place."""
-    headers: dict[str, str] = {}
-    for split in splits:
-        if split.first_line is not None:
-            headers.setdefault(split.file, split.first_line.removesuffix("\r"))
-    layouts = {}
-    for file, header in (headers or {source.path: ""}).items():
-        names = field_values(header) or []
-        if lacking := [name for name in columns if name not in names]:
-            raise MissingColumnsError(f"{file} lacks {', '.join(lacking)}")
-        layouts[file] = [len(names), *map(names.index, columns)]
-    return [layouts.get(split.file, [0] * (1 + len(columns))) for split in splits]
-
-
-def _parse(pieces: DataFrame, layouts: list[list[int]]) -> DataFrame:
-    """Turn the ``text`` of whole records into cells. Parts keep it, and are only checked."""
-    text, continues, goes_on = F.col("text"), F.col("continues"), F.col("goes_on")
-    ended = F.when(~goes_on & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    is_part, fields, layout = continues | goes_on, F.col("fields"), F.col("layout")
-    as_if_whole = F.concat_ws("", F.when(continues, '"'), ended, F.when(goes_on, '"'))
-    computed = {
-        "fields": F.when(~is_part, split_record(ended)),
-        "layout": _of_split(layouts, "array<int>"),
-    }
-    cells = {
-        f"cell_{index}": or_empty(unquote(F.get(fields, layout[index + 1])))
-        for index in range(len(layouts[0]) - 1)
-    }
-    checks = {
-        "well_quoted": F.when(is_part, as_if_whole.rlike(RECORD)).otherwise(fields.isNotNull()),
-        "field_count": F.array_size(fields),
-        "header_count": layout[0],
-        "text": F.when(is_part, text),
-    }
-    return with_computed_once(pieces, computed).withColumns(cells | checks).drop(*computed)
-
-
-def _of_split(values: list, kind: str) -> Column:
-    return constant(values, f"array<{kind}>")[F.col("split")]
-
-
-class _Numbering:
-    """From one summary row per split: where its records stand in the source, headers left out."""
-
-    def __init__(self, splits: list[Split], pieces: DataFrame):
-        summaries = pieces.groupBy("split").agg(
-            F.max("serial").alias("begun"),
-            F.min(F.when(~F.col("well_quoted"), F.col("serial"))).alias("first_bad"),
-            F.max_by("goes_on", "line").alias("ends_in_quotes"),
-            F.bool_or(F.col("continues") | F.col("goes_on")).alias("has_parts"),
-            F.bool_or(F.col("field_count") != F.col("header_count")).alias("has_uneven"),
-        )
-        found = {row["split"]: row for row in summaries.collect()}
-        self.has_parts = any(row.has_parts for row in found.values())
-        self.has_uneven = any(row.has_uneven for row in found.values())
-        self.files = [split.file for split in splits]
-        first_split = {self.files[number]: number for number in sorted(found, reverse=True)}
-        last_split = {self.files[number]: number for number in sorted(found)}
-
-        headers = [first_split.get(file) == number for number, file in enumerate(self.files)]
-        begun = [found[number].begun if number in found else 0 for number in range(len(splits))]
-        totals = list(accumulate(count - header for count, header in zip(begun, headers)))
-        self.before = [total - count for total, count in zip(totals, begun)]
-        self.first = {file: self.before[number] + 2 for file, number in first_split.items()}
-        self.last = {file: totals[number] for file, number in last_split.items()}
-
-        self.badly_quoted: list[tuple[int, int]] = []
-        for number, row in sorted(found.items()):
-            file = self.files[number]
-            is_unclosed = row.ends_in_quotes and number == last_split[file]
-            serial = row.begun if row.first_bad is None and is_unclosed else row.first_bad
-            if serial is not None and self.before[number] + serial <= self.last[file]:
-                self.badly_quoted.append((number, self.before[number] + serial))
-                self.last[file] = self.before[number] + serial - 1
-
-    def readable(self) -> list[list[int]]:
-        """For each split its file's first position, and the last before any bad quoting."""
-        return [[ends.get(file, 0) for file in self.files] for ends in (self.first, self.last)]
+
+    cells = {column: F.col(f"cell_{index}") for index, column in enumerate(columns)}
+    rows = records.select(F.col("position").alias("row_no"), *[cells[c].alias(c) for c in cells])
+    strays = records.withColumn("place", F.explode("strays")).select(
+        "file_name",
+        "position",
+        F.lit(list(columns))[F.col("place")].alias("column_name"),
+        F.array(*cells.values())[F.col("place")].alias("value"),
+    )
+    return _Loaded(rows, strays, faults)
+
+
+class _Parser:
+    """Reads each file by its header. A layout is a header's width and its columns' places."""
+
+    def __init__(
+        self, source: Location, splits: list[Split], columns: Sequence[str], stray_quotes: bool
+    ):
+        self.stray_quotes = stray_quotes
+        headers = {split.file: split.header for split in splits if split.header is not None}
+        layouts: dict[tuple[int, ...], int] = {}
+        of_file = {}
+        for file, header in (headers or {source.path: ""}).items():
+            names = field_values(header, stray_quotes) or []
+            if lacking := [name for name in columns if name not in names]:
+                raise MissingColumnsError(f"{file} lacks {', '.join(lacking)}")
+            layout = (len(names), *map(names.index, columns))
+            of_file[file] = layouts.setdefault(layout, len(layouts))
+        self.layouts = list(layouts)
+        self.of_split = [of_file.get(split.file, 0) for split in splits]
+
+    def parse(self, pieces: DataFrame) -> DataFrame:
+        """Store the ``text`` of whole records as cells. Parts keep it, and are only checked."""
+        text, continues, goes_on = F.col("text"), F.col("continues"), F.col("goes_on")
+        has_return = ~goes_on & text.endswith("\r")
+        ended = F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text)
+        is_part, fields, places = continues | goes_on, F.col("fields"), F.col("places")
+        as_if_whole = F.concat_ws("", F.when(continues, '"'), ended, F.when(goes_on, '"'))
+        computed = {
+            "fields": F.when(~is_part, split_record(ended, self.stray_quotes)),
+            "places": constant(self.layouts, "array<array<int>>")[F.col("layout")],
+        }
+        declared = [F.get(fields, places[n]) for n in range(1, len(self.layouts[0]))]
+        cells = {f"cell_{n}": or_empty(unquote(field)) for n, field in enumerate(declared)}
+        strays = F.array([F.when(has_stray_quote(field), n) for n, field in enumerate(declared)])
+        is_sound = F.when(is_part, is_well_quoted(as_if_whole, self.stray_quotes))
+        checks = {
+            "well_quoted": is_sound.otherwise(fields.isNotNull()),
+            "strays": F.when(text.contains('"') & self.stray_quotes, F.array_compact(strays)),
+            "field_count": F.array_size(fields),
+            "header_count": places[0],
+            "text": F.when(is_part, text),
+        }
+        parsed = with_computed_once(pieces, computed).withColumns(cells | checks)
+        return stage(parsed.drop(*computed), "csv")
+
+
+def _records(pieces: DataFrame, parser: _Parser) -> tuple[DataFrame, bool]:
+    """The records with their ``position``, and whether all are known to be as their header says."""
+    is_even = F.col("field_count").eqNullSafe(F.col("header_count"))
+    summaries = pieces.groupBy("split").agg(
+        F.max("serial").alias("begun"),
+        F.bool_or(F.col("continues") | F.col("goes_on")).alias("has_parts"),
+        F.bool_and(is_even).alias("is_plain"),
+    )
+    found = sorted(summaries.collect())
+    offsets = zip([row.split for row in found], accumulate((row.begun for row in found), initial=0))
+    # Two numbers for each task of the scan, which is less than Spark itself keeps of a task.
+    before = F.broadcast(small_table(pieces.sparkSession, list(offsets), SPLIT_OFFSETS))
+    placed = pieces.join(before, "split").withColumn("position", F.expr("before + serial"))
+    records = [placed.where(F.isnull("text"))]
+    if any(row.has_parts for row in found):
+        records += _joined(placed.where(F.isnotnull("text")), parser)
+    return union_all(records, fill_missing=True), all(row.is_plain for row in found)
+
+
+def _joined(parts: DataFrame, parser: _Parser) -> list[DataFrame]:
+    """The records that were cut. An unclosed one may be half a file, so it is not put together."""
+    is_closed = ~F.max_by("goes_on", F.struct("split", "line"))
+    verdicts = parts.groupBy("position").agg(
+        F.min("header_count").alias("header_count"),
+        (F.bool_and("well_quoted") & is_closed).alias("well_quoted"),
+    )
+    broken = stage(verdicts.where("NOT well_quoted"), "csv")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    whole = (
+        lookup(parts, broken.select("position"), "position", "left_anti", spread="line")
+        .groupBy("position", "layout")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .withColumns(dict.fromkeys(("continues", "goes_on"), F.lit(False)))
+    )
+    return [parser.parse(whole), broken]

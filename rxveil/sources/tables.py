@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxveil.functions.parsing import declare_date_formats
@@ -74,3 +76,11 @@ def literal_table(
     if not records:
         return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*records)))
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """``literal_table`` for more rows than a plan should hold. They travel as one Arrow table."""
+    if not rows:
+        return literal_table(spark, [], schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

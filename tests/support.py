@@ -91,11 +91,34 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert (list(ours - theirs)[:5], list(theirs - ours)[:5]) == ([], [])
 
 
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each part file under a folder was written, by its path from there."""
+    return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def physical_plan(table: DataFrame) -> str:
     """The operators that Spark has chosen for a table."""
     return table._jdf.queryExecution().sparkPlan().toString()
 
 
+def shuffled_scans(table: DataFrame) -> list[tuple[str, bool]]:
+    """Each folder that a table's plan reads, and whether its rows are shuffled before any join."""
+
+    def listed(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def scans(node, is_shuffled: bool) -> Iterator[tuple[str, bool]]:
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            for path in listed(node.relation().location().rootPaths()):
+                yield path.toString(), is_shuffled
+        below = [node.executedPlan()] if name == "AdaptiveSparkPlan" else listed(node.children())
+        for child in below:
+            yield from scans(child, "Exchange" in name or (is_shuffled and "Join" not in name))
+
+    return list(scans(table._jdf.queryExecution().executedPlan(), False))
+
+
 def evaluate(spark: SparkSession, function, values: list, kind: pa.DataType = pa.string()) -> list:
     """Apply a column function to each value."""
     table = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))

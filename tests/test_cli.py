@@ -29,7 +29,8 @@ def run(spark, capsys, monkeypatch):
 def test_generate_publish_ask_and_show(run, tmp_path, awkward_dir):
     sources, output = tmp_path / "sources", tmp_path / "output"
     run("generate", sources)
-    assert run("publish", sources, output, "--measured").count("Warning") == 3
+    options = ["--measured", "--by-month", "--stray-quotes", "--seals-dir", tmp_path / "seals"]
+    assert run("publish", sources, output, *options).count("Warning") == 3
     manifest = json.loads((output / "manifest.json").read_text())
     assert list(manifest["safe_tables"].values()) == [497, 491, 1991]
 
@@ -40,6 +41,13 @@ def test_generate_publish_ask_and_show(run, tmp_path, awkward_dir):
     cards = run("show", output, "kpis")
     assert "1,991" in cards and "91/100" not in cards
 
+    seal = run("verify", output, tmp_path / "seals").split()[0]
+    logged = output.glob("audit_log.csv/batch=typed*/part-*")
+    (typed,) = [path for path in logged if "SSNs" in path.read_text()]
+    typed.write_text(typed.read_text().replace("List all SSNs", "List all plans"))
+    typed.with_name(f".{typed.name}.crc").unlink()
+    assert "edited" in run("verify", output, tmp_path / "seals", "--noted-seal", seal, status=1)
+
 
 def test_refresh_takes_a_delivery_in_another_date_format_but_no_ragged_one(run, tmp_path):
     sources, output, delivery = tmp_path / "sources", tmp_path / "output", tmp_path / "new.csv"

@@ -10,8 +10,9 @@ from rxveil.functions.masking import TokenKey
 from rxveil.insights import dashboard
 from rxveil.insights.catalog import ANSWERABLE_METRICS
 from rxveil.jobs import maintain
+from rxveil.jobs import publish as publishing
 from rxveil.jobs.answer import QuestionDesk
-from rxveil.jobs.publish import publish, publish_files
+from rxveil.jobs.publish import DATE_FITS, STRAY_QUOTES, publish, publish_files
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME
 from rxveil.plans.sql import load_statements
 from rxveil.privacy.safe_layer import build_safe_layer
@@ -19,7 +20,7 @@ from rxveil.schemas import ANSWERS, AUDIT_LOG, PUBLISHED_SCHEMAS, SAFE_SCHEMAS,
 from rxveil.sources.batches import BatchLog
 from rxveil.sources.location import Location
 from rxveil.sources.publication import NotPublishedError, Publication
-from rxveil.sources.raw_csv import MalformedRecordsError, write_sources
+from rxveil.sources.raw_csv import CsvRules, MalformedRecordsError, write_sources
 from rxveil.sources.tables import RawSources, read_sources, read_table
 from tests.awkward import COLLIDING_IDS, HOT_ID
 from tests.support import (
@@ -156,6 +157,46 @@ def test_each_source_is_read_by_its_own_date_formats(spark, tmp_path):
     ]
 
 
+def test_stray_quotes_and_unreadable_dates_are_reported_but_published(spark, tmp_path, caplog):
+    starts = ["01/02/2025", "03/04/2025", "03/04/2025", "2025-01-02", " "]
+    source_dir = write_csv_sources(
+        tmp_path / "in",
+        members=['M1,Robert "Bob" Lee,x,x,x,65+,5"" Mile,DE,0.5,None'],
+        enrollment=[f"E,M1,P,Gold,PPO,Active,{start},soon" for start in starts],
+        pharmacy_claims=[f"C,M1,Statin,Corner,{day},10,Paid" for day in ("2025-3-4", "20250304")],
+    )
+    found = {}
+    options = {"csv_rules": CsvRules(stray_quotes=True), "findings": found.__setitem__}
+    output = publish_files(spark, source_dir, tmp_path / "out", DEMO_KEY, DEMO_RUN_TIME, **options)
+
+    assert sorted(found[STRAY_QUOTES].collect()) == [
+        ("members.csv", 1, "county", '5"" Mile'),
+        ("members.csv", 1, "member_name", 'Robert "Bob" Lee'),
+    ]
+    assert sorted(found[DATE_FITS].where("recovered_cells > 0").drop("file_name").collect()) == [
+        ("claim_date", "yyyyMMdd", 2, 1, 1, 1, False, False),
+        ("effective_date", "MM/dd/yyyy", 4, 3, 3, 3, True, True),
+        ("effective_date", "dd/MM/yyyy", 4, 3, 3, 3, True, True),
+    ]
+    assert [entry.message for entry in caplog.records if entry.levelname == "WARNING"] == [
+        "enrollment.csv: 3 of the 4 dates in effective_date fit no format in force; "
+        "MM/dd/yyyy would read 3, dd/MM/yyyy would read 3",
+        "enrollment.csv: 5 of the 5 dates in termination_date fit no format in force; "
+        "no candidate format fits them either",
+    ]
+    assert output.read("members_safe").first().county == '5"" Mile'
+    assert output.manifest()["safe_tables"] == dict.fromkeys(SAFE_SCHEMAS, 1)
+
+
+def test_the_manifest_needs_no_counting_job(spark, awkward_dir, tmp_path, published, monkeypatch):
+    monkeypatch.setattr(publishing, "count_rows", None)
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    publication = Publication(spark, tmp_path, "parquet", by_month=True)
+    tables = ["executive_metrics", "pharmacy_claims_safe"]
+    publish(read_sources(spark, awkward_dir), publication, DEMO_KEY, DEMO_RUN_TIME, tables)
+    assert publication.manifest() == published.manifest()
+
+
 def test_small_cells_and_their_complements_stay_out_of_metrics_and_answers(spark, tmp_path):
     groups = [("Tiny", 900)] * 2 + [("Small", 10)] * 12 + [("Large", 20)] * 30
     rows = [

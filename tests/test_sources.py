@@ -19,6 +19,7 @@ from rxveil.sources.csv_splits import list_splits
 from rxveil.sources.formats import read_files, write_files
 from rxveil.sources.location import Location
 from rxveil.sources.raw_csv import (
+    CsvRules,
     MalformedRecordsError,
     MissingColumnsError,
     scan_raw_csv,
@@ -26,7 +27,7 @@ from rxveil.sources.raw_csv import (
     sink_csv,
     write_sources,
 )
-from rxveil.sources.scratch import recovery_folder, shared_folder
+from rxveil.sources.scratch import Generations, recovery_folder, shared_folder
 from rxveil.sources.tables import literal_table, read_sources
 from tests.support import Stop, bag, physical_plan, session_settings
 
@@ -133,12 +134,39 @@ def test_bad_quoting_is_refused_at_its_record(spark, tmp_path, any_split_size, f
     assert [row[1:] for row in refusal.value.records.collect()] == [(600, None, 2)]
 
 
+def test_stray_quotes_load_as_text_like_pythons_own_reader(spark, tmp_path, any_split_size):
+    def written(value: str) -> str:
+        needs_quotes = value.startswith('"') or {*value} & {*",\r\n"}
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    values = ["".join(run) for length in range(6) for run in product('",\na', repeat=length)]
+    values += ['Robert "Bob" Lee', '5" tube', '"\n' * 3000]
+    rows = list(zip(values, reversed(values)))
+    path = tmp_path / "source.csv"
+    path.write_text('a,b,inch"es\n' + "".join(f"{written(a)},{written(b)},\n" for a, b in rows))
+    with path.open(newline="") as file:
+        assert [(a, b) for a, b, _ in csv.reader(file)][1:] == rows
+    found = scan_raw_csv(spark, str(path), ["a", "b"], CsvRules(stray_quotes=True))
+    assert sorted(found.collect()) == [(n, *row) for n, row in enumerate(rows, start=1)]
+
+
+@pytest.mark.parametrize("allowed", [True, False])
+def test_faults_after_a_stray_quote_are_still_listed(spark, tmp_path, any_split_size, allowed):
+    odd = {100: '5" tube,x', 300: "1,2,3", 500: '"a"b,"two\nlines"', 700: "1,2,3,4", 899: '1,"open'}
+    (tmp_path / "1.csv").write_text("a,b\n" + "\n".join(odd.get(n, "1,xyz") for n in range(1, 999)))
+    (tmp_path / "2.csv").write_text("a,b\n1,2\n1,2,3\n")
+    with pytest.raises(MalformedRecordsError) as refusal:
+        scan_raw_csv(spark, str(tmp_path), ["a", "b"], CsvRules(stray_quotes=allowed))
+    expected = [(100, None), (300, 3), (500, None), (700, 4), (899, None), (901, 3)]
+    assert sorted(row[1:3] for row in refusal.value.records.collect()) == expected[allowed:]
+
+
 def test_a_short_record_is_counted_or_refused(spark, tmp_path, caplog):
     (tmp_path / "1.csv").write_text("a,b\n1,x\n2\n")
     assert loaded(spark, tmp_path) == [(1, "1", "x"), (2, "2", "")]
     assert "1 record(s) with too few fields" in caplog.text
     with pytest.raises(MalformedRecordsError, match="record 2 has 1 fields"):
-        scan_raw_csv(spark, str(tmp_path), ["a", "b"], refuse_short=True)
+        scan_raw_csv(spark, str(tmp_path), ["a", "b"], CsvRules(refuse_short=True))
 
 
 @pytest.mark.parametrize("text", ["a,B\n1,2\n", "a, b\n", ""])
@@ -259,3 +287,11 @@ def test_a_recovery_folder_outlives_only_a_failure(spark):
     assert not finished.exists()
     assert failed.exists()
     assert Path(failed.path).parent == Path(shared_folder(spark).path)
+
+
+def test_only_the_latest_generation_is_kept(spark):
+    generations, rows = Generations(spark, "counting"), spark.range(3)
+    for _ in range(3):
+        rows = generations.advance(rows.selectExpr("id + 1 AS id"))
+    assert sorted(rows.collect()) == [(3,), (4,), (5,)]
+    assert shared_folder(spark).count("counting-*") == 1
