@@ -6,15 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once per row.
-
-    Spark evaluates whatever stands inside a lambda again for every element. Splitting a text
-    there would take time in the square of its length.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def count_where(values: Column, condition: Callable[[Column], Column]) -> Column:
     """The number of an array's elements that meet the condition."""
     return F.size(F.filter(values, condition))

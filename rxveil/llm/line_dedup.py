@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from rxveil.llm.corpus import SPACES, document_texts
-from rxveil.llm.expressions import let
 from rxveil.operators.joins import lookup
 from rxveil.operators.relational import with_computed_once
 from rxveil.sources.batches import BatchLog

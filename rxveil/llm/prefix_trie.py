@@ -1,7 +1,7 @@
 """The prefix trie of a table of conversations, built by peeling turns off their ends.
 
-A node is a distinct sequence of first turns. Peeling starts at the greatest depth. At each depth the
-conversations that end there are merged with the nodes that survive from below; then every node
+A node is a distinct sequence of first turns. Peeling starts at the greatest depth. At each depth
+the conversations that end there are merged with the nodes that survive from below; then every node
 loses its last turn, and those that have become equal are regrouped into their parent. So a node is
 discovered at the very moment when the figures of its subtree are complete.
 
@@ -180,8 +180,8 @@ def _segments(steps: DataFrame, band_turns: int) -> DataFrame:
     hashed = segments.select("conv_id", "band", *_hashes())
     along = Window.partitionBy("conv_id").orderBy("band")
     above = [F.bit_xor(name).over(along).bitwiseXOR(F.col(name)) for name in hashed.columns[2:]]
-    is_last = F.isnull(F.lead("band").over(along))
-    placed = hashed.select("conv_id", "band", F.array(above).alias("above"), is_last.alias("is_last"))
+    is_last = F.isnull(F.lead("band").over(along)).alias("is_last")
+    placed = hashed.select("conv_id", "band", F.array(above).alias("above"), is_last)
     return segments.join(placed, ["conv_id", "band"])
 
 

@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxveil.functions.binding import let
 from rxveil.functions.text import ColumnOrName, labels_where, or_empty
 from rxveil.llm.corpus import SPACES, WORD, identified, words
-from rxveil.llm.expressions import count_where, let
+from rxveil.llm.expressions import count_where
 
 SYMBOL = "[#*$%&|<>]"
 BULLET = r"^\s*+[-*•‣◦]\s"

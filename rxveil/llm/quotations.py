@@ -9,9 +9,10 @@ That tells what each message replies to, and the tree of replies gives the order
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxveil.functions.binding import let
 from rxveil.functions.text import normalize_wording, or_empty
 from rxveil.llm.corpus import SPACES
-from rxveil.llm.expressions import count_where, let
+from rxveil.llm.expressions import count_where
 from rxveil.llm.reply_trees import depth_first_order
 from rxveil.operators.joins import lookup
 from rxveil.operators.ordering import number_rows

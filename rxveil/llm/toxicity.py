@@ -169,7 +169,7 @@ def forms_of(word: str) -> Iterator[str]:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Per row: ``doc_id``, the ``score`` of its whole text from 0 to 1, and the matched ``clauses``.
+    """Per row: ``doc_id``, its whole text's ``score`` from 0 to 1, and the matched ``clauses``.
 
     A clause has its ``start`` from 0 and ``length`` in code points, a ``pattern`` such as
     'insult+targeted+negated', and its own ``score``. The default model knows only the declared

@@ -18,7 +18,16 @@ from rxveil.llm.clause_grammar import (
 from rxveil.llm.queries import toxicity_scores
 from rxveil.llm.toxicity import ClauseMatcher, ToxicityModel, score_toxicity
 from rxveil.llm.toxicity_fit import fit_toxicity
-from tests.llm.corpora import ODD_TEXTS, as_rows, by_id, cluttered, edited, prose, sample_rows, table
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_rows,
+    by_id,
+    cluttered,
+    edited,
+    prose,
+    sample_rows,
+    table,
+)
 from tests.support import physical_plan, records, sample_data
 
 GRAMMAR = compile_grammar()
