@@ -21,10 +21,7 @@ SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 CLEANED_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(SPAN), "kept": pa.binary()}
 )
-GROUP_SCHEMA = pa.schema(
-    {"passage": pa.binary()}
-    | dict.fromkeys(("occurrences", "first_doc_id", "doc_id", "start"), pa.int64())
-)
+START_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64()})
 
 
 class _Block:
@@ -127,20 +124,13 @@ class RepeatSearch:
             cleaned.append((doc_id, end - begin, spans, block.data[begin:end][~gone].tobytes()))
         return pa.Table.from_batches([as_batch(cleaned, CLEANED_SCHEMA)])
 
-    def list_occurrences(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """Step 5, reporting each occurrence."""
-        block, batches = _Block(rows, self.anchoring), []
-        for starts, groups in self._occurrences(block, parcels):
-            text, ends = block.document_at(starts), starts + groups["length"]
-            columns = [
-                [block.data[start:end].tobytes() for start, end in zip(starts, ends)],
-                np.array(groups["count"]),
-                np.array(groups["first_id"]),
-                block.ids[text],
-                starts - block.bounds[text],
-            ]
-            batches.append(pa.record_batch(columns, schema=GROUP_SCHEMA))
-        return pa.Table.from_batches(batches, GROUP_SCHEMA)
+    def list_starts(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Step 5, reporting each place where an occurrence of some group begins."""
+        block = _Block(rows, self.anchoring)
+        found = [np.unique(starts) for starts, _ in self._occurrences(block, parcels)]
+        starts = np.unique(np.concatenate([NO_ADDRESSES, *found]))
+        text = block.document_at(starts)
+        return pa.table([block.ids[text], starts - block.bounds[text]], schema=START_SCHEMA)
 
     @property
     def _fragment_type(self) -> np.dtype:

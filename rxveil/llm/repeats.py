@@ -13,20 +13,24 @@ into buckets by their anchor (see ``anchors``), so that all which share a long p
 Hashes only route; repeats are found by comparing bytes. A passage in a third of all documents
 reaches its bucket once per block, and the windows around so frequent an anchor are routed one by
 one. Blocks and buckets grow with the square root of the corpus: 2 MB at first, 160 MB at 100 TB.
+
+A group in a bucket ends with its fragments, which is all that removal needs to be exact. For
+listing repeats, ``maximal_repeats`` extends the groups over the whole texts.
 """
 
 import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rxveil.llm.anchors import Anchoring
 from rxveil.llm.corpus import document_texts
+from rxveil.llm.maximal_repeats import MaximalRepeats, maximal_repeats
 from rxveil.llm.parcels import PARCEL_SCHEMA
-from rxveil.llm.repeat_steps import CLEANED_SCHEMA, GROUP_SCHEMA, RepeatSearch
+from rxveil.llm.repeat_steps import CLEANED_SCHEMA, START_SCHEMA, RepeatSearch
 from rxveil.operators.joins import lookup
 from rxveil.session import shuffle_partitions
 from rxveil.sources.scratch import stage
@@ -61,49 +65,45 @@ def remove_repeats(
     return _run(search, marked, search.cut, CLEANED_SCHEMA)
 
 
-def repeat_groups(
+def find_repeats(
     docs: DataFrame, min_bytes: int = 50, block_bytes: int | None = None
-) -> DataFrame:
-    """Every occurrence of every maximal repeat of at least ``min_bytes``.
+) -> MaximalRepeats:
+    """Every maximal repeat of at least ``min_bytes``, as an interval of a sparse suffix array.
 
-    A row has the ``passage``, its number of ``occurrences``, its ``first_doc_id``, and this
-    occurrence's ``doc_id`` and byte ``start``. Repeats are maximal within their fragments, which
-    keeps the result linear in the corpus; a longer one comes as a chain of overlapping groups,
-    which ``repeated_passages`` joins. Odd input is treated as in ``remove_repeats``.
+    A repeat is maximal if its occurrences neither all have the same byte before them nor all the
+    same byte after. The ends of a text differ from everything. Repeats may be of any length, nest,
+    overlap and lie in one document. Odd input is treated as in ``remove_repeats``.
     """
-    texts = document_texts(docs)
+    texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
     search = _plan_search(texts.select(_size()), min_bytes, block_bytes)
-    return _run(search, texts, search.list_occurrences, GROUP_SCHEMA)
+    starts = stage(_run(search, texts, search.list_starts, START_SCHEMA), "starts")
+    return maximal_repeats(texts, starts, min_bytes)
 
 
-def repeated_passages(groups: DataFrame) -> DataFrame:
-    """Join the overlapping ``repeat_groups`` that have the same occurrences into whole passages.
+def repeat_groups(
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int | None = None
+) -> DataFrame:
+    """``find_repeats`` spelt out, with one row for every occurrence of every repeat.
 
-    Per occurrence: ``doc_id`` and ``start``, the passage's ``length`` and ``occurrences``, and
-    the ``first_doc_id`` and ``first_start`` of its earliest one. A stretch inside a passage that
-    also occurs elsewhere is a passage of its own, and can part the one around it in two.
+    A row has the ``passage``, its ``length`` and number of ``occurrences``, the ``first_doc_id``
+    and ``first_start`` of the earliest, and this occurrence's ``doc_id`` and byte ``start``.
     """
-    place = F.struct("doc_id", "start")
-    pieces = groups.withColumns({"length": F.length("passage"), "passage": F.sha2("passage", 256)})
-    pieces = stage(pieces, "repeat-groups")
-
-    def with_group_value(rows: DataFrame, value: Column) -> DataFrame:
-        return lookup(rows, rows.groupBy("passage").agg(value), "passage", spread=place)
-
-    pieces = with_group_value(pieces, F.min(place)["start"].alias("first_start"))
-    pieces = pieces.withColumn("shift", F.col("start") - F.col("first_start"))
-    pieces = with_group_value(pieces, F.bit_xor(F.xxhash64("doc_id", "shift")).alias("company"))
-    chain = ["doc_id", "shift", "company", "occurrences", "first_doc_id"]
-    along = Window.partitionBy(*chain).orderBy("start", "length")
-    end = F.col("start") + F.col("length")
-    is_apart = F.col("start") > F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("is_apart", is_apart)
-        .withColumn("stretch", F.count_if("is_apart").over(along))
-        .groupBy(*chain, "stretch")
-        .agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length"))
-        .withColumn("first_start", F.col("start") - F.col("shift"))
-        .select("doc_id", "start", "length", "occurrences", "first_doc_id", "first_start")
+    repeats, group = find_repeats(docs, min_bytes, block_bytes), ["first_rank", "length"]
+    occurrences, place = stage(repeats.occurrences(), "occurrences"), F.struct("doc_id", "start")
+    described = (
+        occurrences.groupBy(*group)
+        .agg(F.count("*").alias("occurrences"), F.min(place).alias("first"))
+        .join(repeats.suffixes.selectExpr("rank AS first_rank", "suffix"), "first_rank")
+        .withColumn("passage", F.substring("suffix", F.lit(1), F.col("length")))
+    )
+    return lookup(occurrences, described.drop("suffix"), group, spread=place).select(
+        "passage",
+        "length",
+        "occurrences",
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        "doc_id",
+        "start",
     )
 
 

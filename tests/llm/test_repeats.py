@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rxveil.llm import maximal_repeats
 from rxveil.llm.anchors import SLAB, Anchoring
 from rxveil.llm.queries import repeated_bytes
-from rxveil.llm.repeats import remove_repeats, repeat_groups, repeated_passages
+from rxveil.llm.repeats import remove_repeats, repeat_groups
 from rxveil.llm.suffix_array import DIVERSE, enhanced_suffix_array, maximal_intervals
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -79,29 +80,47 @@ def test_matches_neither_cross_documents_nor_count_within_one(spark):
     assert [row["removed"] for row in records(result)] == [[], [], []]
 
 
-def test_a_group_lists_all_occurrences_of_its_passage(spark):
-    texts = [text for text in tangled_texts(3) if text and len(text) < 700]
+def groups_by_brute_force(texts: list[bytes], length: int) -> dict[bytes, list[tuple[int, int]]]:
+    groups = {}
+    places = [(doc_id, start) for doc_id, text in enumerate(texts) for start in range(len(text))]
+    while places:
+        starts_of = defaultdict(list)
+        for doc_id, start in places:
+            if start + length <= len(texts[doc_id]):
+                starts_of[texts[doc_id][start : start + length]].append((doc_id, start))
+        for passage, own in starts_of.items():
+            before = {texts[doc_id][start - 1 : start] or doc_id for doc_id, start in own}
+            after = {texts[doc_id][start + length :][:1] or doc_id for doc_id, start in own}
+            if len(before) > 1 and len(after) > 1:
+                groups[passage] = own
+        places = [place for own in starts_of.values() if len(own) > 1 for place in own]
+        length += 1
+    return groups
+
+
+def test_the_groups_are_exactly_the_maximal_repeats_with_all_occurrences(spark, monkeypatch):
+    monkeypatch.setattr(maximal_repeats, "CHUNK_RANKS", 23)
+    texts = [text for text in tangled_texts(3) if len(text or "") < 700]
+    texts += texts[40:43]
     groups = defaultdict(list)
-    for row in records(repeat_groups(table(spark, as_rows(texts)), 20, 8000)):
-        key = row["passage"], row["occurrences"], row["first_doc_id"]
-        groups[key].append((row["doc_id"], row["start"]))
-    starts_of = defaultdict(list)
-    encoded = [text.encode() for text in texts]
-    for doc_id, text in enumerate(encoded):
-        for start in range(len(text) - 19):
-            starts_of[text[start : start + 20]].append((doc_id, start))
-    assert len(groups) > 100
-    for (passage, count, first_doc_id), places in groups.items():
-        expected = [(d, s) for d, s in starts_of[passage[:20]] if encoded[d].startswith(passage, s)]
-        assert (sorted(places), count, first_doc_id) == (expected, len(expected), expected[0][0])
-
-
-def test_groups_join_into_maximal_passages(spark):
-    passage = prose(random.Random(4), 150)
-    texts = [f"{'<[{'[n] * (n + 1)}{passage}{'>]}'[n]}" for n in range(3)]
-    passages = repeated_passages(repeat_groups(table(spark, as_rows(texts))))
-    shared = {"length": len(passage), "occurrences": 3, "first_doc_id": 0, "first_start": 1}
-    assert by_id(passages) == {n: {"start": n + 1, **shared} for n in range(3)}
+    for row in records(repeat_groups(cluttered(spark, as_rows(texts), repeat=2), 20, 8000)):
+        passage, length, count, *first, doc_id, start = row.values()
+        groups[passage, length, count, tuple(first)].append((doc_id, start))
+    expected = groups_by_brute_force([(text or "").encode() for text in texts], 20)
+    assert len(expected) > 500 and max(map(len, expected)) > 300
+    assert {key: sorted(places) for key, places in groups.items()} == {
+        (passage, len(passage), len(own), own[0]): own for passage, own in expected.items()
+    }
+
+
+def test_a_long_passage_and_a_part_of_it_are_two_groups(spark):
+    passage = prose(random.Random(4), 400)[:1000]
+    texts = [f"<{passage}>", f"[[{passage}]", f"((({passage[400:600]})"]
+    found = repeat_groups(table(spark, as_rows(texts))).select("length", "doc_id", "start")
+    assert sorted(found.collect()) == [
+        *[(200, 0, 401), (200, 1, 402), (200, 2, 3)],
+        *[(1000, 0, 1), (1000, 1, 2)],
+    ]
 
 
 @settings(max_examples=200, deadline=None, database=None)
