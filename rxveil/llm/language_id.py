@@ -5,13 +5,12 @@ is compressed with every dictionary, and the one that makes it smallest names it
 digits and punctuation are removed on both sides, or a match of mere layout would decide.
 
 A match costs about three bytes, so finding a syllable or a short word saves nothing, and a text of
-a few words would tie. For short texts each byte is therefore written as two, on both sides.
+a few words would tie. Each byte is therefore written as two, on both sides. All texts are
+compressed with the same settings, whatever their length.
 """
 
-import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -22,15 +21,26 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rxveil.functions.text import or_empty
 from rxveil.llm.arrow_rows import as_batch, in_small_lots
 from rxveil.llm.corpus import identified
-from rxveil.operators.relational import constant
+from rxveil.operators.joins import lookup
+from rxveil.sources.scratch import stage
 
 UNDETERMINED = "und"
-PASSAGE_CHARS = 200
-MIN_CUT_BYTES = 16 << 10
 # A long text would mostly be compressed against itself, so each part of it is taken alone.
 PART_BYTES = 2048
+# A match must span four letters; shorter ones are found in any language.
+COMPRESSION = {
+    "strategy": zstandard.STRATEGY_DFAST,
+    "min_match": 7,
+    "search_log": 1,
+    "window_log": 24,
+    "hash_log": 18,
+    "chain_log": 18,
+    "write_content_size": False,
+}
 # The second byte differs from the first, or entropy coding would undo much of the widening.
 SECOND_BYTES = bytes((byte + 85) % 256 for byte in range(256))
+# What ``LETTERS_ONLY`` leaves of a lower-cased text.
+PLAIN_WORD = r"[a-z\x{80}-\x{10FFFF}]++"
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 VERDICT_SCHEMA = pa.schema(
     [
@@ -42,62 +52,33 @@ VERDICT_SCHEMA = pa.schema(
 )
 
 
-class Search(NamedTuple):
-    """How texts of ``below_bytes`` are compressed. The less evidence, the harder the search."""
-
-    below_bytes: float
-    level: int
-    is_widened: bool
-
-    def spell(self, text: bytes) -> bytes:
-        """A text or a dictionary in the form that is compressed."""
-        if not self.is_widened:
-            return text
-        widened = bytearray(2 * len(text))
-        widened[::2], widened[1::2] = text, text.translate(SECOND_BYTES)
-        return bytes(widened)
-
-
-SEARCHES = (Search(128, 19, True), Search(1024, 9, True), Search(math.inf, 5, False))
-
-
-def fit_dictionaries(
-    labelled: DataFrame, passages: int = 1000, max_languages: int = 500
-) -> dict[str, bytes]:
+def fit_dictionaries(labelled: DataFrame, texts_per_language: int = 64) -> dict[str, bytes]:
     """A dictionary for each non-null ``lang``, the language with most distinct texts first.
 
-    Each text with a letter offers one passage, and a language takes at most ``passages`` distinct
-    ones, chosen by hash. That bounds the sample, and copies cannot crowd it. More labels than
-    ``max_languages`` are refused, as every one costs a compression of the whole corpus.
+    It holds every word of at most ``texts_per_language`` whole texts. They are chosen by hash among
+    the distinct ones that have a letter, so copies cannot crowd the sample. There may be any number
+    of languages, though each costs one compression of the corpus. No labels give no dictionary.
     """
-    starts = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text"), starts).cast("int") + 1
     offered = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"), F.substring("text", start, PASSAGE_CHARS).alias("passage")
+        F.col("lang").cast("string"), F.xxhash64("text").alias("lot"), "text"
+    )
+    lots = stage(offered.drop("text").distinct(), "lots")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    drawn = stage(lots.withColumn("n", place).where(F.col("n") <= texts_per_language), "drawn")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(PLAIN_WORD), 0))
+    counts = (
+        lookup(offered, drawn, ["lang", "lot"], "left_semi", spread=F.spark_partition_id())
+        .distinct()
+        .select("lang", F.explode(words).alias("word"))
+        .groupBy("lang", F.col("word").cast("binary").alias("word"))
+        .count()
     )
-    sizes = offered.groupBy("lang").agg(F.approx_count_distinct("passage").alias("distinct"))
-    on_offer = dict(sizes.orderBy(F.desc("distinct"), "lang").head(max_languages + 1))
-    languages = list(on_offer)
-    if len(languages) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
-
-    # Only passages whose lot is low enough to have a chance are shuffled by language.
-    lot = F.shiftrightunsigned(F.xxhash64("passage"), 11) / 2**53
-    chances = {language: (2 * passages + 50) / count for language, count in on_offer.items()}
-    likely = offered.where(lot < constant(chances, "map<string, double>")[F.col("lang")]).distinct()
-    by_lot = Window.partitionBy("lang").orderBy(lot, "passage")
-    chosen = likely.withColumn("place", F.row_number().over(by_lot))
-    samples: dict[str, Counter] = {language: Counter() for language in languages}
-    for row in chosen.where(F.col("place") <= passages).collect():
-        samples[row.lang].update(_plain_words(row.passage))
     # The commonest words go last, where a match is cheapest to encode.
-    contents = [
-        b" ".join(sorted(sample, key=lambda word: (sample[word], word))) + b" "
-        for sample in samples.values()
-    ]
-    # Matches cost more in a longer dictionary, so the longest is cut to the size of the next.
-    size = max([MIN_CUT_BYTES, *sorted(map(len, contents))[:-1]])
-    return {language: content[-size:] for language, content in zip(languages, contents)}
+    contents = defaultdict(bytearray)
+    for language, word, _ in sorted(counts.collect(), key=lambda row: row[::-1]):
+        contents[language] += word + b" "
+    languages = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    return {language: bytes(contents[language]) for language, _ in languages}
 
 
 def identify_languages(
@@ -110,7 +91,8 @@ def identify_languages(
     ``lang`` is 'und'. A tie goes to the earlier dictionary, with margin 0.
 
     Both names are 'und' for a null text, one without a letter, or if there is no dictionary. Rows
-    without an id are left out, repeated rows are each judged, and other columns are ignored.
+    without an id are left out, repeated rows are each judged, other columns are ignored, and an
+    empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
@@ -131,30 +113,29 @@ def identify_languages(
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self.languages = list(dictionaries)
-        self.compressors = {
-            search: [_compressor(content, search) for content in dictionaries.values()]
-            for search in SEARCHES
-        }
+        self.compressors = list(map(_compressor, dictionaries.values()))
 
     def guess(self, encoded: bytes) -> tuple[str, float]:
         """The best language and its margin."""
         original = encoded.decode(errors="replace")
         if not self.languages or not any(map(str.isalpha, original)):
             return UNDETERMINED, 0.0
-        plain = b" ".join([b"", *_plain_words(original), b""])
-        search = next(search for search in SEARCHES if len(plain) < search.below_bytes)
-        text, compressors = search.spell(plain), self.compressors[search]
+        words = original.lower().encode().translate(LETTERS_ONLY).split()
+        text = _widened(b" ".join([b"", *words, b""]))
         parts = [text[start : start + PART_BYTES] for start in range(0, len(text), PART_BYTES)]
-        sizes = [sum(map(len, map(compressor.compress, parts))) for compressor in compressors]
+        sizes = [sum(map(len, map(compressor.compress, parts))) for compressor in self.compressors]
         best, *others = sorted(sizes)
         return self.languages[sizes.index(best)], 1 - best / others[0] if others else 1.0
 
 
-def _plain_words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(LETTERS_ONLY).split()
+def _widened(text: bytes) -> bytes:
+    widened = bytearray(2 * len(text))
+    widened[::2], widened[1::2] = text, text.translate(SECOND_BYTES)
+    return bytes(widened)
 
 
-def _compressor(content: bytes, search: Search) -> zstandard.ZstdCompressor:
-    spelt = zstandard.ZstdCompressionDict(search.spell(content), zstandard.DICT_TYPE_RAWCONTENT)
-    spelt.precompute_compress(level=search.level)
-    return zstandard.ZstdCompressor(level=search.level, dict_data=spelt, write_content_size=False)
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    dictionary = zstandard.ZstdCompressionDict(_widened(content), zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)

@@ -1,11 +1,14 @@
 """Language identification, by held-out accuracy and on invented languages."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import pytest
+import zstandard
 
-from rxveil.llm.language_id import fit_dictionaries, identify_languages
+from rxveil.llm.language_id import COMPRESSION, fit_dictionaries, identify_languages
 from rxveil.llm.queries import predicted_languages
 from tests.llm.corpora import as_rows, by_id, cluttered, sample_rows, table
 from tests.support import records, sample_data
@@ -64,13 +67,52 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, labelled):
     ]
 
 
+def test_dictionaries_and_margins_equal_a_plain_version_at_every_length(spark):
+    rows = [row for row in sample_rows() if re.search("[a-z]", row["text"])]
+    words = {row["text"]: re.findall(r"[a-z\x80-\U0010ffff]+", row["text"].lower()) for row in rows}
+
+    def widened(text: str) -> bytes:
+        return bytes(half for byte in text.encode() for half in (byte, (byte + 85) % 256))
+
+    def content(language: str) -> str:
+        texts = {row["text"] for row in rows if row["lang"] == language}
+        counts = Counter(word for text in texts for word in set(words[text]))
+        return "".join(f"{word} " for _, word in sorted(zip(counts.values(), counts)))
+
+    def sizes(language: str) -> dict[str, int]:
+        settings = zstandard.ZstdCompressionParameters(**COMPRESSION)
+        raw = zstandard.ZstdCompressionDict(widened(content(language)))
+        raw.precompute_compress(compression_params=settings)
+        compress = zstandard.ZstdCompressor(compression_params=settings, dict_data=raw).compress
+        spelt = {text: widened(f" {' '.join(own)} ") for text, own in words.items()}
+        return {
+            text: sum(len(compress(own[at : at + 2048])) for at in range(0, len(own), 2048))
+            for text, own in spelt.items()
+        }
+
+    dictionaries = fit_dictionaries(table(spark, rows), texts_per_language=len(rows))
+    assert dictionaries == {language: content(language).encode() for language in dictionaries}
+    result = by_id(identify_languages(table(spark, rows), dictionaries))
+    by_language = {language: sizes(language) for language in dictionaries}
+    for row in rows:
+        own = {language: size[row["text"]] for language, size in by_language.items()}
+        best, second, *_ = sorted(own, key=own.get)
+        assert (best, 1 - own[best] / own[second]) == (*result[row["doc_id"]].values(),)[:2]
+
+
 def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(spark, labelled):
-    dictionaries = fit_dictionaries(table(spark, labelled), passages=10)
-    assert list(dictionaries) == ["la", "el"] and len(dictionaries["la"]) < 2100
-    crowded = cluttered(spark, labelled[::-1] + labelled[:50] * 3).repartition(5)
-    assert fit_dictionaries(crowded, passages=10) == dictionaries
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_dictionaries(crowded, max_languages=1)
+    dictionaries = fit_dictionaries(table(spark, labelled), texts_per_language=1)
+    assert list(dictionaries) == ["la", "el"]
+    assert {*dictionaries["la"].decode().split()} in [{*latin(n, 60).split()} for n in range(50)]
+    crowded = cluttered(spark, labelled[::-1] + labelled[50:90] * 3).repartition(5)
+    assert fit_dictionaries(crowded, texts_per_language=1) == dictionaries
+
+
+def test_501_languages_are_told_apart(spark):
+    texts = ("".join(random.Random(n).choices(LETTERS + " ", k=60)) for n in range(501))
+    rows = [row | {"lang": f"l{row['doc_id']}"} for row in as_rows(texts)]
+    result = by_id(identify_languages(table(spark, rows), fit_dictionaries(table(spark, rows))))
+    assert [result[row["doc_id"]]["lang"] for row in rows] == [row["lang"] for row in rows]
 
 
 def test_rare_labels_do_not_shrink_the_other_dictionaries(spark, labelled):
