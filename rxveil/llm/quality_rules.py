@@ -26,10 +26,13 @@ STOP_WORDS = """
     der die und in den von zu das sich mit auf des für im ist dem nicht ein eine als
     de la que el en y los se las del un por con no una para es su al lo como más
 """.split()
+# A letter that none of those four languages uses.
+FOREIGN_LETTER = r"[^\x00-\xFFŒœ\P{L}]"
 COUNTS = (
     "n_words",
     "word_chars",
     "n_symbols",
+    "n_foreign_letters",
     "n_stop_words",
     "n_repeat_words",
     "n_echo_words",
@@ -43,7 +46,8 @@ COUNTS = (
 class Rule(NamedTuple):
     """The range, ends included, in which ``count / per`` must lie; without ``per``, the count.
 
-    A ratio is judged only where ``per`` reaches ``evidence``, as a few words prove little.
+    A ratio is judged only where ``per`` reaches ``evidence``, as a few words prove little. A rule
+    that suits only some texts is judged only where its ``scope`` is not broken.
     """
 
     name: str
@@ -52,17 +56,20 @@ class Rule(NamedTuple):
     at_least: float | None = None
     at_most: float | None = None
     evidence: int = 1
+    scope: "Rule | None" = None
 
 
+# Other alphabets have other stop words, and some scripts put no spaces between words.
+LISTED_ALPHABET = Rule("listed_alphabet", "n_foreign_letters", "word_chars", at_most=0.02)
 BASE_RULES = (
     Rule("too_short", "n_words", at_least=10),
     Rule("repetitive", "n_repeat_words", "n_words", at_most=0.2),
 )
 RULES = (
     *BASE_RULES,
-    Rule("word_length", "word_chars", "n_words", at_least=3, at_most=10, evidence=25),
+    Rule("word_length", "word_chars", "n_words", 3, 10, evidence=25, scope=LISTED_ALPHABET),
     Rule("symbols", "n_symbols", "n_words", at_most=0.1),
-    Rule("stop_words", "n_stop_words", "n_words", at_least=0.02, evidence=50),
+    Rule("stop_words", "n_stop_words", "n_words", 0.02, evidence=50, scope=LISTED_ALPHABET),
     Rule("stuttering", "n_echo_words", "n_words", at_most=0.3, evidence=15),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", at_most=0.3, evidence=10),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9, evidence=5),
@@ -76,7 +83,8 @@ def assess_quality(
     """Per row: ``doc_id``, the ``COUNTS``, the names of the ``failed_rules``, and ``kept``.
 
     A null or empty text has zero of everything and is too short. No text is too long. Rows
-    without an id are left out, repeated rows are each assessed, and other columns are ignored.
+    without an id are left out, repeated rows are each assessed, other columns are ignored, and an
+    empty table gives an empty result.
     """
     verdict = compile_rules("text", rules, stop_words)
     # A generator keeps Catalyst from copying the whole expression into each use of a field.
@@ -92,9 +100,6 @@ def keep_good_documents(
 
 def compile_rules(text: ColumnOrName, rules: Sequence[Rule], stop_words: Iterable[str]) -> Column:
     """One struct of a text's ``COUNTS``, ``failed_rules`` and ``kept``."""
-    unknown = {name for rule in rules for name in (rule.count, rule.per)} - {*COUNTS, None}
-    if unknown:
-        raise ValueError(f"rules use unknown counts: {sorted(unknown)}")
 
     def judge(counts: Column) -> Column:
         failed = labels_where({rule.name: _is_broken(rule, counts) for rule in rules})
@@ -104,6 +109,8 @@ def compile_rules(text: ColumnOrName, rules: Sequence[Rule], stop_words: Iterabl
 
 
 def _is_broken(rule: Rule, counts: Column) -> Column:
+    if unknown := {rule.count, rule.per} - {*COUNTS, None}:
+        raise ValueError(f"rule {rule.name} uses unknown counts: {sorted(unknown)}")
     count, per = counts[rule.count], counts[rule.per] if rule.per else F.lit(1)
 
     def excess(threshold: float) -> Column:
@@ -113,7 +120,8 @@ def _is_broken(rule: Rule, counts: Column) -> Column:
 
     too_low = F.lit(False) if rule.at_least is None else excess(rule.at_least) < 0
     too_high = F.lit(False) if rule.at_most is None else excess(rule.at_most) > 0
-    return (per >= rule.evidence) & (too_low | too_high)
+    applies = F.lit(True) if rule.scope is None else ~_is_broken(rule.scope, counts)
+    return applies & (per >= rule.evidence) & (too_low | too_high)
 
 
 def _count_all(text: Column, stop_words: Iterable[str]) -> Column:
@@ -125,6 +133,7 @@ def _count_all(text: Column, stop_words: Iterable[str]) -> Column:
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "n_foreign_letters": F.regexp_count(text, F.lit(FOREIGN_LETTER)),
             "n_stop_words": count_where(tokens, lambda word: word.isin(spellings)),
             "n_repeat_words": _words_in_repeated_windows(tokens),
             "n_echo_words": _words_equal_to_the_next(tokens),

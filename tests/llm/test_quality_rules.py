@@ -22,6 +22,7 @@ def counts_by_brute_force(text: str) -> dict[str, int]:
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text),
+        "n_foreign_letters": sum(c.isalpha() and c > "ÿ" and c not in "Œœ" for c in text),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeated),
@@ -61,6 +62,17 @@ def test_each_rule_rejects_its_kind_of_text(spark):
     assert [doc_id for doc_id, row in result.items() if row["kept"]] == [0]
 
 
+def test_prose_in_other_alphabets_needs_none_of_the_listed_stop_words(spark):
+    draw = random.Random(3)
+    alphabets = {"абвгдежзик": 6, "łężacdeiknorstwyz": 6, "天地玄黄宇宙洪荒": 30, "çéœüxyz": 6}
+    texts = [
+        " ".join("".join(draw.choices(letters, k=length)) for _ in range(words))
+        for letters, length in alphabets.items()
+        for words in (50, 500)
+    ]
+    assert sorted(by_id(keep_good_documents(table(spark, as_rows(texts))))) == list(range(6))
+
+
 def test_a_ratio_on_the_threshold_passes_and_repeated_rows_stay(spark):
     rules = [Rule("symbols", "n_symbols", "n_words", at_most=0.29)]
     docs = cluttered(spark, as_rows(["# " * n + "a " * (100 - n) for n in (29, 30, 0)]), repeat=1)
