@@ -1,12 +1,13 @@
 """Turning threads in which replies quote earlier messages into clean conversations.
 
-A line's quote level is the number of '>' that lead it. Each line, and all lines of one level
-together, are a passage; so a quotation is recognised whether it was shortened or wrapped anew.
-Passages are normalised, hashed and joined to the first message of the conversation that wrote them.
-That tells what each message replies to, and the tree of replies gives the order.
+A line's quote level is the number of '>' that lead it, outside of code. Each sentence of a level is
+a passage, both within its line and across line ends; so a quotation is recognised whether it was
+shortened or wrapped anew. Passages are normalised, hashed and joined to the latest earlier message
+of the conversation that wrote them. That tells what each message replies to, and the tree of
+replies gives the order.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxveil.functions.binding import let
@@ -18,8 +19,15 @@ from rxveil.operators.joins import lookup
 from rxveil.operators.ordering import number_rows
 from rxveil.sources.scratch import stage
 
-QUOTE_MARKS = r"\A[> \t]*"
+# A fenced block of code counts as one line, up to its closing fence or the end of the text.
+FENCED = r" {0,3}(`{3,}+(?![^\n]*`)|~{3,}+).*?(?:\n {0,3}\2[`~]*+[ \t\r]*+(?=\n|\z)|\z)"
+LINE = rf"(?s)\n({FENCED}|[^\n]*+)"
+# Neither '>=' nor a line that is indented like code is a quotation.
+QUOTE_MARKS = r"\A {0,3}(?:>++(?!=)[ \t]*+)++"
+SENTENCE_END = r"(?<=[.!?…]) |(?<=[。！？])|\n"
 ATTRIBUTION = r"\b(wrote|writes|said):\s*\z"
+# Passages meet their quotations in stretches of this many messages, however long a conversation.
+STRETCH_MESSAGES = 4096
 # How ``render_conversations`` writes a role and its text.
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -34,7 +42,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     A message replies to the earlier one that it quotes at the shallowest level; of several, to
     that of which it quotes most, and then to the latest. One that quotes nothing known replies to
     the message before it, with a null level. Quoted lines go whether or not their source is
-    found, and so does a line like 'Ann wrote:' that introduces them.
+    found, and so does a line like 'Ann wrote:' that introduces them. Code always stays.
 
     A null text is empty, a null role stays null, and a null turn comes last. Equal turns are
     ordered by a digest. Repeated rows are one message, rows without a ``conv_id`` are left out,
@@ -101,7 +109,7 @@ def _lines(text: str) -> Column:
         return F.struct(line.alias("line"), level.alias("level"), body.alias("body"))
 
     return F.transform(
-        F.split(text, "\n"),
+        F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(LINE), 1),
         lambda line: let(F.regexp_extract(line, QUOTE_MARKS, 0), lambda marks: parse(line, marks)),
     )
 
@@ -114,13 +122,13 @@ def _passages(text: str) -> Column:
             hashed, length = F.xxhash64(passage).alias("hash"), F.length(passage).alias("length")
             return F.struct(level.alias("level"), hashed, length)
 
-        def with_whole(bodies: Column) -> Column:
-            passages = F.array_distinct(F.concat(bodies, F.array(F.array_join(bodies, " "))))
-            return F.transform(F.array_remove(passages, ""), describe)
+        def sentences(bodies: Column) -> Column:
+            ways = [F.split(F.array_join(bodies, gap), SENTENCE_END) for gap in ("\n", " ")]
+            return F.transform(F.array_remove(F.array_union(*ways), ""), describe)
 
-        here = F.filter(lines, lambda line: line["level"] == level)
-        bodies = F.transform(here, lambda line: normalize_wording(line["body"]))
-        return let(F.array_remove(bodies, ""), with_whole)
+        here = F.array_join(F.filter(lines, lambda line: line["level"] == level)["body"], "\n")
+        bodies = F.transform(F.split(here, "\n"), lambda body: normalize_wording(body))
+        return let(F.array_remove(bodies, ""), sentences)
 
     def of_all_levels(lines: Column) -> Column:
         levels = F.array_distinct(lines["level"])
@@ -152,22 +160,18 @@ def _without_quotes(text: str) -> Column:
 
 def _with_parents(numbered: DataFrame) -> DataFrame:
     """Add each message's ``parent`` and ``quote_level``, and its ``root`` and ``tree_size``."""
-    passages = numbered.select("conv_id", "node", F.inline("passages"))
-    key = ["conv_id", "hash"]
-    written = passages.where("level = 0").groupBy(*key).agg(F.min("node").alias("source"))
-    # Spark's size estimate ignores the rows that ``inline`` adds, so it must not broadcast them.
-    quoted = lookup(passages.where("level > 0").hint("merge"), written, key, spread="node")
+    trees = numbered.groupBy("conv_id").agg(
+        F.min("node").alias("root"), F.count("*").alias("tree_size")
+    )
+    trees = stage(trees, "trees")
     best = F.max(F.struct(-F.col("level"), "length", "source", "level"))
     links = (
-        quoted.where("source < node")
+        _quoted_sources(numbered, trees)
         .groupBy("node", "source", "level")
         .agg(F.sum("length").alias("length"))
         .groupBy("node")
         .agg(best["source"].alias("source"), best["level"].alias("quote_level"))
     )
-    trees = numbered.groupBy("conv_id").agg(
-        F.min("node").alias("root"), F.count("*").alias("tree_size")
-    )
     parent = F.when(F.col("node") > F.col("root"), F.coalesce("source", F.col("node") - 1))
     return (
         lookup(numbered.drop("passages"), trees, "conv_id", spread="node")
@@ -175,3 +179,32 @@ def _with_parents(numbered: DataFrame) -> DataFrame:
         .withColumn("parent", parent)
         .drop("source")
     )
+
+
+def _quoted_sources(numbered: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each quoted passage with the latest earlier message that wrote it as its ``source``."""
+    key, earlier = ["conv_id", "hash"], (Window.unboundedPreceding, -1)
+    writer = F.when(F.col("level") == 0, F.col("node"))
+
+    def passages(messages: DataFrame) -> DataFrame:
+        stretch = F.expr(f"node div {STRETCH_MESSAGES}").alias("stretch")
+        return messages.select("conv_id", "node", stretch, F.inline("passages"))
+
+    in_stretch = Window.partitionBy(*key, "stretch").orderBy("node").rangeBetween(*earlier)
+    quoted = passages(numbered).withColumn("source", F.max(writer).over(in_stretch))
+    # Only a conversation that is long, or lies on an edge, reaches into a second stretch.
+    spanning = trees.where(F.col("root") % STRETCH_MESSAGES + F.col("tree_size") > STRETCH_MESSAGES)
+    over_stretches = Window.partitionBy(*key).orderBy("stretch").rowsBetween(*earlier)
+    carried = (
+        passages(lookup(numbered, stage(spanning, "trees"), "conv_id", "left_semi", "node"))
+        .groupBy(*key, "stretch")
+        .agg(F.max(writer).alias("carried"))
+        .withColumn("carried", F.max("carried").over(over_stretches))
+        .where(F.isnotnull("carried"))
+    )
+    return (
+        quoted.where("level > 0")
+        .join(carried.hint("merge"), [*key, "stretch"], "left")
+        .withColumn("source", F.coalesce("source", "carried"))
+        .where(F.isnotnull("source"))
+    )

@@ -1,14 +1,15 @@
 """Quotation linking and reply order. All messages are made up for these tests."""
 
 import random
+import re
 import textwrap
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxveil.llm import reply_trees
+from rxveil.llm import quotations, reply_trees
 from rxveil.llm.queries import threaded_conversations
 from rxveil.llm.quotations import render_conversations, thread_messages
 from tests.llm.corpora import CLASHING_NAMES, prose, sample_rows
@@ -53,6 +54,63 @@ def test_a_hand_made_thread(spark):
     ]
 
 
+def test_code_stays_and_a_sentence_finds_its_latest_writer(spark):
+    code = "Try\n```python\n>>> 1 + 1\n~~~\n> 2\n```\n>= 5 only.\n>>= binds\n    >>> indented"
+    texts = [
+        "The room is booked. Shall we bring cake? Yes",
+        code,
+        "> Shall we bring cake?\nyes",
+        "Unrelated ```ticks```\n```inline``` too\n> nobody said this",
+        "> yes\n~~~\n> never closed",
+    ]
+    threaded = thread_messages(messages(spark, [(1, n, "", text) for n, text in enumerate(texts)]))
+    assert sorted(in_order(threaded, "turn", "reply_to", "text"))[1:] == [
+        (1, 0, code),
+        (2, 0, "yes"),
+        (3, 2, "Unrelated ```ticks```\n```inline``` too"),
+        (4, 2, "~~~\n> never closed"),
+    ]
+
+
+def linked_one_by_one(texts: list[str]) -> list[tuple[int | None, int | None]]:
+    writers, links = {}, []
+    for turn, text in enumerate(texts):
+        levels, is_code = defaultdict(list), False
+        for line in text.lower().split("\n"):
+            marks = "" if is_code else re.match(r"(> ?)*", line)[0]
+            levels[marks.count(">")].append(line.removeprefix(marks))
+            is_code ^= line == "```"
+        passages = {
+            level: {part for gap in "\n " for part in re.split(r"(?<=\.) |\n", gap.join(lines))}
+            for level, lines in levels.items()
+        }
+        quoted = Counter()
+        for level in passages.keys() - {0}:
+            for passage in passages[level] & writers.keys():
+                quoted[level, writers[passage]] += len(passage)
+        ranked = sorted((-level, length, source) for (level, source), length in quoted.items())
+        links.append((ranked[-1][2], -ranked[-1][0]) if ranked else (turn - 1, None))
+        writers |= dict.fromkeys(passages.get(0, ()), turn)
+    return [(None, None), *links[1:]]
+
+
+def test_links_equal_those_of_a_plain_linker_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "STRETCH_MESSAGES", 8)
+    draw, rows, expected = random.Random(2), [], []
+    sayings = [f"{'Very ' * (n % 5)}point {n}." for n in range(40)] + ["yes", "No"]
+
+    def line() -> str:
+        said = " ".join(draw.choices(sayings, k=draw.randint(1, 2)))
+        return draw.choice(["```", *(marks + said for marks in ["", "", "", "> ", ">", "> > "])])
+
+    for conv_id, size in enumerate([150, 3, 7, 7, 7]):
+        texts = ["\n".join(line() for _ in range(draw.randint(1, 5))) for _ in range(size)]
+        rows += [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
+        expected += [(conv_id, turn, *link) for turn, link in enumerate(linked_one_by_one(texts))]
+    threaded = thread_messages(messages(spark, rows))
+    assert sorted(in_order(threaded, "conv_id", "turn", "reply_to", "quote_level")) == expected
+
+
 @pytest.mark.parametrize("small_tree_nodes", [0, 120])
 def test_planted_reply_trees_come_back_exactly(spark, monkeypatch, small_tree_nodes):
     monkeypatch.setattr(reply_trees, "SMALL_TREE_NODES", small_tree_nodes)
