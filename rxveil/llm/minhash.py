@@ -33,6 +33,11 @@ class Resemblance:
         if min(self.shingle_words, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right on it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def shingles(self, words: list[bytes]) -> set[bytes]:
         """The distinct runs of ``shingle_words`` words. Fewer words are one shingle."""
         size = min(self.shingle_words, len(words))
@@ -40,8 +45,8 @@ class Resemblance:
 
     def is_reached(self, common: np.ndarray, united: np.ndarray) -> np.ndarray:
         """The exact test on the sizes of intersections and unions."""
-        threshold = Fraction(self.threshold).limit_denominator(10**6)
-        return common * threshold.denominator >= united * threshold.numerator
+        least, whole = self.exact_threshold.as_integer_ratio()
+        return common * whole >= united * least
 
 
 def lower_words(text: bytes) -> list[bytes]:

@@ -5,6 +5,9 @@ its smallest id, the hub, and are first compared with that one alone, which conn
 copies of any size in linear work. Only a neighbourhood that still spans several components is then
 searched in full, and there only between components. So no proposed link that matters is lost.
 
+A large one, such as the pages of one template make, is first regrouped by ``prefix_filter``. That
+is exact as well, and leaves nothing to compare among texts that share only their template.
+
 Comparisons run in tiles of a few hundred documents, each text being sent once per tile, and a tile
 reports only the links that join two components.
 """
@@ -12,7 +15,7 @@ reports only the links that join two components.
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, count, groupby, islice
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rxveil.functions.text import or_empty
-from rxveil.llm.arrow_rows import as_batch, in_small_lots
+from rxveil.llm.arrow_rows import as_batch, in_batches, in_small_lots
 from rxveil.llm.corpus import document_texts, drop_ids, identified, keep_ids, one_row_per_id
 from rxveil.llm.minhash import CirculantMinHash, Resemblance, lower_words
+from rxveil.llm.prefix_filter import by_rare_shingles
 from rxveil.operators.components import connected_components
 from rxveil.operators.joins import lookup
 from rxveil.session import shuffle_partitions
@@ -37,7 +41,8 @@ CHUNK_WEIGHT = 1 << 16
 # long as each of them takes in this share of the weight that was outside.
 CROWDED_CHUNKS = 16
 WORTHWHILE_SHARE = 0.1
-LINKS_PER_BATCH = 10_000
+# Up to this many chunks outside, searching a neighbourhood costs less than regrouping it.
+SEARCHED_CHUNKS = 2
 
 SKETCH_SCHEMA = pa.schema(
     {
@@ -138,11 +143,12 @@ def _link(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
         links = stage(_confirm(tiles, keep_ids(texts, among), resemblance), "links")
         return known if links.isEmpty() else connected_components(known.union(links))
 
-    crowd_before = float("inf")
+    members, crowd_before = members.withColumn("is_passive", F.lit(False)), float("inf")
     while not (unsettled := stage(_unsettled(members, components), "unsettled")).isEmpty():
         crowd = unsettled.where(F.col("is_outside") & (F.col("outer_chunks") > CROWDED_CHUNKS))
         crowd_now = crowd.agg(F.sum("weight")).first()[0] or 0
         if not 0 < crowd_now < (1 - WORTHWHILE_SHARE) * crowd_before:
+            unsettled = _regrouped(unsettled, components, texts, resemblance)
             return with_links(components, _grids(unsettled), unsettled)
         drawn = F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id")).alias("centre")
         centres = stage(crowd.groupBy("hub").agg(drawn).select("hub", "centre.*"), "centres")
@@ -154,27 +160,44 @@ def _link(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the neighbourhoods that span several components.
 
-    Each is told its ``component``, whether that ``is_outside`` the heaviest one there, and how
-    many ``outer_chunks`` and ``inner_chunks`` the two kinds of members fill.
+    The inner members need not be compared with each other: those of the heaviest ``component``, or
+    the passive ones if they weigh more. Each member is told whether it ``is_outside`` those, and
+    how many ``outer_chunks`` and ``inner_chunks`` the two kinds fill.
     """
     roots = components.withColumnRenamed("node", "doc_id")
     labelled = members.join(roots, "doc_id", "left").select(
-        "hub", "doc_id", "weight", F.coalesce("root", "doc_id").alias("component")
+        "hub", "doc_id", "weight", "is_passive", F.coalesce("root", "doc_id").alias("component")
     )
     heaviest = F.max(F.struct("weight", "component"))
+    inner = F.greatest(heaviest["weight"], F.sum("passive"))
+    passive = F.sum(F.when(F.col("is_passive"), F.col("weight"))).alias("passive")
     divided = (
         labelled.groupBy("hub", "component")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), passive)
         .groupBy("hub")
         .agg(
-            heaviest["component"].alias("heaviest"),
-            _chunks(F.sum("weight") - heaviest["weight"]).alias("outer_chunks"),
-            _chunks(heaviest["weight"]).alias("inner_chunks"),
+            F.when(heaviest["weight"] == inner, heaviest["component"]).alias("heaviest"),
+            _chunks(F.sum("weight") - inner).alias("outer_chunks"),
+            _chunks(inner).alias("inner_chunks"),
         )
         .where("outer_chunks > 0")
     )
     told = lookup(labelled, divided, "hub", spread="doc_id", sample_from=members)
-    return told.withColumn("is_outside", F.col("component") != F.col("heaviest")).drop("heaviest")
+    is_outside = F.coalesce(F.col("component") != F.col("heaviest"), ~F.col("is_passive"))
+    return told.withColumn("is_outside", is_outside).drop("heaviest")
+
+
+def _regrouped(
+    unsettled: DataFrame, components: DataFrame, texts: DataFrame, resemblance: Resemblance
+) -> DataFrame:
+    """The small neighbourhoods, and in place of the large ones those of their rare shingles."""
+    is_large = F.col("outer_chunks") > SEARCHED_CHUNKS
+    if unsettled.where(is_large).isEmpty():
+        return unsettled
+    members = by_rare_shingles(keep_ids(texts, unsettled.where(is_large)), resemblance)
+    members = stage(members.withColumn("weight", F.col("size") + DOCUMENT_WEIGHT), "regrouped")
+    remaining = unsettled.where(~is_large).unionByName(_unsettled(members, components))
+    return stage(remaining, "unsettled")
 
 
 def _stars(centres: DataFrame, members: DataFrame) -> DataFrame:
@@ -219,8 +242,7 @@ def _confirm(seats: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Da
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = groupby(chain.from_iterable(in_small_lots(batches)), key=itemgetter(0))
         links = (link for _, rows in tiles for link in _links_in_tile(list(rows), resemblance))
-        while lot := list(islice(links, LINKS_PER_BATCH)):
-            yield as_batch(lot, LINK_SCHEMA)
+        return in_batches(links, LINK_SCHEMA)
 
     seated = lookup(stage(seats, "seats"), texts, "doc_id", spread="tile")
     # A fixed number of partitions, or Spark would merge them: tiles are small but take long.

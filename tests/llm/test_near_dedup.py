@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ from xxhash import xxh3_64_intdigest
 from rxveil.llm import near_dedup
 from rxveil.llm.minhash import UNIVERSE, CirculantMinHash, Resemblance
 from rxveil.llm.near_dedup import drop_near_copies, find_near_copies
+from rxveil.llm.prefix_filter import by_rare_shingles
 from rxveil.llm.queries import near_copies
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -77,6 +79,34 @@ def test_no_link_is_lost_in_a_crowd_near_the_threshold(spark, monkeypatch):
     assert by_id(find_near_copies(table(spark, rows))) == expected
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CHUNK_WEIGHT", 3000)
+    seats, confirm = [], near_dedup._confirm
+    monkeypatch.setattr(
+        near_dedup, "_confirm", lambda *given: seats.append(given[0].count()) or confirm(*given)
+    )
+    draw = random.Random(3)
+    template = prose(draw, 150)
+    texts = [f"{template} {prose(draw, 50)}" for _ in range(900)]
+    rows = as_rows(texts + [edited(draw, text, 2) for text in texts[-20:]])
+    assert by_id(find_near_copies(table(spark, rows))) == components_by_brute_force(rows, 5)
+    assert seats[-1] < len(rows) and sum(seats) < 20 * len(rows)
+
+
+def test_every_similar_pair_shares_a_group_in_which_one_of_them_is_active(spark):
+    draw, words = random.Random(4), [f"w{number}" for number in range(16)]
+    sets = [set(draw.sample(words, draw.randint(1, 16))) for _ in range(400)]
+    texts = table(spark, as_rows(map(" ".join, sets))).selectExpr("doc_id", "binary(text) AS text")
+    groups, active = defaultdict(set), defaultdict(set)
+    for hub, doc_id, _, is_passive in by_rare_shingles(texts, Resemblance(1)).collect():
+        groups[doc_id].add(hub)
+        active[doc_id] |= set() if is_passive else {hub}
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(similar) > 1000
+    assert all(groups[a] & active[b] or groups[b] & active[a] for a, b in similar)
+
+
 def test_coordinates_are_circular_shifts_and_estimate_the_similarity():
     minhash = CirculantMinHash(Resemblance(bands=100, rows=10))
     left, right = ({str(n).encode() for n in range(start, start + 900)} for start in (0, 300))
