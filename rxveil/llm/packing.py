@@ -6,6 +6,7 @@ that hold the same lengths form a pattern with a count. Pieces then find their p
 """
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from rxveil.llm.arrow_rows import as_batch
 from rxveil.llm.corpus import named
 from rxveil.llm.tokens import ID_BYTES
-from rxveil.operators.ordering import number_rows
+from rxveil.operators.ordering import number_rows, with_running_total
 from rxveil.sources.scratch import stage
 
 
@@ -63,40 +64,50 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> Iterat
             left -= each * count
 
 
-def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
-    """Add a ``sequence_id`` from 0 and a gapless ``offset`` to each piece, replacing any it has.
+def pack_pieces(pieces: DataFrame, max_length: int, epochs_apart: int = 4) -> DataFrame:
+    """Add an ``epoch``, a ``sequence_id`` and a gapless ``offset``, replacing any a piece has.
 
     Pieces need ``doc_id``, ``start`` and ``length``, as ``cut_into_pieces`` gives them; other
-    columns are carried along. A length that is null or not within 1 to ``max_length`` is refused.
-    Pieces of equal length are ranked by a hash of their origin, and repeated rows each get their
-    own place. An empty table gives an empty result.
+    columns are carried along, and shuffled at most once. A length that is null or not within 1 to
+    ``max_length`` is refused. An empty table gives an empty result.
+
+    The copies of a piece are numbered from 0 as its ``epoch``. Each epoch is packed by itself, in a
+    cycle of ``epochs_apart``, so that many copies never share a sequence. Pieces of equal length
+    are ranked by a hash of their origin and epoch.
     """
-    origin = F.struct(F.xxhash64("doc_id", "start"), "doc_id", "start")
-    rest = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    stored = stage(pieces.select(*map(named, rest)), "pieces")
-    is_valid = F.col("length").between(1, max_length)
-    histogram = dict(stored.groupBy(F.when(is_valid, F.col("length"))).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces are not 1 to {max_length} ids long")
-
-    wrapped = stored.select("length", origin.alias("origin"), F.struct("*").alias("piece"))
-    ranked, total = number_rows(wrapped, [F.desc("length"), "origin"], "rank")
-    plan = list(shortest_pack_first(histogram, max_length))
+    added = ("epoch", "sequence_id", "offset")
+    piece = F.struct(*[named(name) for name in pieces.columns if name.lower() not in added])
+    wrapped = pieces.select(F.struct("doc_id", "start"), "length", piece)
+    wrapped = wrapped.toDF("source", "length", "piece")
+    stored = stage(wrapped.withColumn("piece_no", F.monotonically_increasing_id()), "pieces")
+    ones = stored.drop("piece").withColumn("one", F.lit(1))
+    epoch = F.col("running_total") - 1
+    origins = with_running_total(ones, ["source"], "piece_no", "one").select(
+        "piece_no",
+        "length",
+        (epoch % epochs_apart).alias("turn"),
+        F.struct(F.xxhash64("source", epoch), "source", epoch.alias("epoch")).alias("origin"),
+    )
+    origins = stage(origins, "origins")
+    plan = _plan(origins, max_length)
+    ranked, total = number_rows(origins, ["turn", F.desc("length"), "origin"], "rank")
     # Ranks meet their placement in as many stretches as there are placements, so a piece is
     # tried against two on average even if a third of all pieces have its length.
     stretch = total // max(len(plan), 1) + 1
     placements = F.broadcast(_placement_table(pieces.sparkSession, plan, stretch))
     nth, count = F.col("rank") - F.col("first_rank"), F.col("count")
-    return (
+    places = (
         ranked.withColumn("stretch", F.expr(f"rank div {stretch}"))
         .join(placements, ["length", "stretch"])
         .where(nth.between(0, F.col("each") * count - 1))
         .select(
-            "piece.*",
+            "piece_no",
+            "origin.epoch",
             (F.col("first_sequence") + nth % count).alias("sequence_id"),
             (F.col("used") + F.call_function("div", nth, count) * F.col("length")).alias("offset"),
         )
     )
+    return stored.join(stage(places, "places"), "piece_no").select("piece.*", *added)
 
 
 def assemble_sequences(packed: DataFrame, max_length: int, pad_id: int = 0) -> DataFrame:
@@ -119,6 +130,22 @@ def assemble_sequences(packed: DataFrame, max_length: int, pad_id: int = 0) -> D
     )
 
 
+def _plan(pieces: DataFrame, max_length: int) -> list[Placement]:
+    """The placements for each ``turn`` of epochs, with sequence ids that run on through all."""
+    length = F.when(F.col("length").between(1, max_length), F.col("length"))
+    histograms: dict[int, dict[int, int]] = defaultdict(dict)
+    for turn, valid_length, count in pieces.groupBy("turn", length).count().collect():
+        if valid_length is None:
+            raise ValueError(f"some pieces are not 1 to {max_length} ids long")
+        histograms[turn][valid_length] = count
+    plan: list[Placement] = []
+    for _, histogram in sorted(histograms.items()):
+        opened = max((placed.first_sequence + placed.count for placed in plan), default=0)
+        for placed in shortest_pack_first(histogram, max_length):
+            plan.append(placed._replace(first_sequence=opened + placed.first_sequence))
+    return plan
+
+
 def _placement_table(spark: SparkSession, plan: list[Placement], stretch: int) -> DataFrame:
     """Each placement with its first piece's rank, once per stretch of ranks that it reaches into.
 

@@ -86,16 +86,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_documents(read_corpus(spark, data_dir))
+    return pack_pieces(_pieces(read_corpus(spark, data_dir)).drop("ids"), SEQUENCE_LENGTH)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packed_pieces`` for any documents. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return pack_pieces(pieces, SEQUENCE_LENGTH)
+    """``packed_pieces`` for any documents, with the ``ids`` that ``assemble_sequences`` needs."""
+    return pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,5 +178,13 @@ def describe_trie(trie: Trie) -> DataFrame:
     return with_ending_digests(trie).withColumnRenamed("saved_bytes", "saved_tokens")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD

@@ -94,7 +94,8 @@ def cut_into_pieces(
 
     A document is its text's ids followed by ``end_id``, so a null or empty text has that one id.
     It is cut after every ``max_length`` ids. Rows without an id are left out, repeated rows are
-    each cut, and other columns are ignored. The tokenizer's file is read only on this machine.
+    each cut, other columns are ignored, and an empty table gives no pieces. The tokenizer's file
+    is read only on this machine.
     """
     if max_length < 1:
         raise ValueError("a piece must hold at least one id")

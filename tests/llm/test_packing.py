@@ -94,6 +94,16 @@ def test_pieces_of_one_length_fill_their_sequences_and_keep_other_columns(spark)
     ]
 
 
+def test_copies_are_numbered_and_never_share_a_sequence(spark):
+    pieces = spark.range(1800).selectExpr("id % 600 doc_id", "0L start", "5 + id % 600 AS length")
+    packed = records(pack_pieces(pieces, 2048))
+    assert Counter(row["epoch"] for row in packed) == dict.fromkeys(range(3), 600)
+    assert len({(row["sequence_id"], row["doc_id"]) for row in packed}) == len(packed)
+    sequences = {row["sequence_id"] for row in packed}
+    assert sequences == set(range(len(sequences)))
+    assert sum(row["length"] for row in packed) > 0.98 * 2048 * len(sequences)
+
+
 @pytest.mark.parametrize("length", ["17", "0", "NULL"])
 def test_an_impossible_length_is_refused(spark, length):
     pieces = spark.sql(f"SELECT 1L AS doc_id, 0L AS start, CAST({length} AS long) AS length")

@@ -1,14 +1,19 @@
 """The five stages together, on a corpus with planted cases."""
 
+import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from struct import unpack
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from rxveil.llm.packing import assemble_sequences
+from rxveil.llm.queries import TOKENIZER_FILE
 from rxveil.sources.scratch import stage
-from tests.llm.corpora import ODD_TEXTS, SCHEMA, as_rows, cluttered, edited, prose
+from tests.llm.corpora import ODD_TEXTS, SCHEMA, as_rows, cluttered, edited, prose, sample_rows
 from tests.support import records
 
 
@@ -32,6 +37,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert counts["packing"] == counts["mixing"]
 
 
+def test_sample_data_and_a_very_long_text_end_as_sequences_of_their_tokens(spark, tmp_path):
+    long = {"doc_id": -1, "text": prose(random.Random(2), 100_000), "source": "A book"}
+    rows = [*sample_rows(), long]
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assembled = records(assemble_sequences(pieces, 2048))
+    sequences = {row["sequence_id"]: unpack("<2048I", row["ids"]) for row in assembled}
+
+    copies = defaultdict(list)
+    for piece in sorted(records(pieces), key=lambda piece: piece["start"]):
+        ids = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        copies[piece["doc_id"], piece["epoch"]] += ids
+    assert len(copies[-1, 0]) > 100_000
+    assert {0, 1} <= {epoch for _, epoch in copies} <= {0, 1, 2}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    texts = {row["doc_id"]: row["text"] for row in rows}
+    for (doc_id, _), ids in copies.items():
+        assert ids == [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([], SCHEMA), tmp_path / "documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
