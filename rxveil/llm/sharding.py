@@ -39,7 +39,8 @@ def assign_shards(
 
     A null value falls into the lowest cell. Rows of one cell are ordered by id, and a crowded
     cell is simply continued in the next shard. Rows without an id are left out, repeated rows
-    each get a slot, other columns are ignored, and with few rows some shards stay empty.
+    each get a slot, other columns are ignored, and with few rows some shards stay empty. Texts may
+    have any length, and an empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -1,10 +1,12 @@
 """Targets, epochs and the weighted sample of a mix."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rxveil.llm.mixing import mix_sources, plan_mix
 from rxveil.sources.scratch import stage
@@ -61,6 +63,26 @@ def test_odd_rows_come_near_their_targets_in_any_partitioning(spark):
         assert max(copies) - min(copies) <= 1
 
 
+def test_the_plan_equals_a_sequential_sampler(spark):
+    draw = random.Random(3)
+    rows = as_rows(prose(draw, draw.randint(1, 90)) for _ in range(400))
+    plan = by_id(plan_mix(table(spark, rows), (5, 2, 1), F.col("n_chars"), seed=9))
+
+    def key(row: dict) -> float:
+        # Spark's xxhash64 starts from 42, and seeds each column's hash with that of the one before.
+        seeded = xxh64_intdigest((9).to_bytes(4, "little"), 42)
+        bits = xxh64_intdigest(row["doc_id"].to_bytes(8, "little"), seeded) >> 12
+        return -math.log((bits + 0.5) / 2**52) / row["n_chars"]
+
+    for source, target in targets(plan).items():
+        own = sorted((row for row in rows if row["source"] == source), key=key)
+        sizes = [len(row["text"].split()) for row in own]
+        epochs, budget = divmod(target, sum(sizes))
+        for row, size in zip(own, sizes):
+            assert plan[row["doc_id"]]["copies"] == epochs + (size / 2 < budget)
+            budget -= size
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     quality = F.get(F.array(F.lit(1.0), F.lit(4.0), F.lit(None)), (F.col("doc_id") % 3).cast("int"))
     docs = table(spark, from_sources({"web": 30_000}, words=1))

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 
 import pytest
@@ -36,6 +37,40 @@ def test_the_curve_visits_every_cell_once_in_single_steps(spark, dimensions, bit
         assert sum(abs(a - b) for a, b in zip(here, there)) == 1
 
 
+def test_shards_equal_a_sort_along_the_recursively_drawn_curve(spark):
+    path = [(0, 0)]
+    for side in (1, 2, 4):
+        path = [
+            *[(y, x) for x, y in path],
+            *[(x, y + side) for x, y in path],
+            *[(x + side, y + side) for x, y in path],
+            *[(2 * side - 1 - y, side - 1 - x) for x, y in path],
+        ]
+    draw = random.Random(2)
+    rows = as_rows(draw.choice([None, "x" * int(draw.expovariate(0.02))]) for _ in range(300))
+
+    def cell(row: dict, name: str) -> int:
+        values = sorted(other[name] for other in rows if other[name] is not None)
+        cuts = [values[-(-len(values) * eighth // 8) - 1] for eighth in range(1, 8)]
+        return 0 if row[name] is None else bisect_left(cuts, row[name])
+
+    indexes = [path.index((cell(row, "source"), cell(row, "n_chars"))) for row in rows]
+    expected = [[] for _ in range(7)]
+    for place, entry in enumerate(sorted(zip(indexes, range(300)))):
+        expected[place * 7 // 300].append(entry)
+    result = records(assign_shards(table(spark, rows), ["source", "n_chars"], 7, bits=3))
+    found = [[(row["curve_index"], row["doc_id"]) for row in shard] for shard in shards_of(result)]
+    assert found == expected
+
+
+def test_odd_rows_are_each_written_once_with_their_columns(spark, tmp_path):
+    rows, path = as_rows([*ODD_TEXTS, "x" * 500_000]), str(tmp_path / "shards")
+    ranges = records(write_shards(cluttered(spark, rows, repeat=3), ["lang", "a.b"], 3, path))
+    assert sum(row["documents"] for row in ranges) == len(rows)
+    written = by_id(spark.read.parquet(path).select("doc_id", "text", "size"))
+    assert written == {row["doc_id"]: {"text": row["text"], "size": "clash"} for row in rows}
+
+
 def test_counts_are_even_despite_nulls_ties_and_repeated_rows(spark):
     rows = as_rows([*ODD_TEXTS, "x" * 500_000, *["the same"] * 90])
     result = records(assign_shards(cluttered(spark, rows, repeat=4), DIMENSIONS, 7, bits=3))
