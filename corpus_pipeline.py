@@ -2,8 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
 is written to the shared folder and read again, so a lost executor costs part of one stage at most.
-All stages but the last return the columns of the documents. Nulls, repeated rows and empty tables
-are treated as the docstring of each stage's operator says.
+All stages but the last return the columns of the documents, whatever those are named. The last
+returns pieces with their token ids, from which ``assemble_sequences`` builds the training rows.
+
+Every stage reads whole texts of any length, leaves out rows without an id, and turns an empty table
+into an empty one. Nulls, ties and repeated rows are treated as each stage says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,43 @@ from rxveil.sources.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, as null and empty texts do, or have no id."""
+    """Drop the documents that fail a quality rule, as null and empty texts do, or have no id.
+
+    No text is too long. Repeated rows are each judged, and other columns pass through untouched.
+    """
     return keep_good_documents(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of repeated rows, and of texts that are equal but for white space, keep the smallest id."""
+    """Of repeated rows, and of texts that are equal but for white space, keep the smallest id.
+
+    Null equals empty, texts of any length are compared whole, and other columns pass through.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the smallest id. Texts without words all stay."""
+    """Of each group of near copies, keep the smallest id. Texts without words all stay.
+
+    Texts of any length count whole, repeated rows are one, and other columns pass through.
+    """
     return drop_near_copies(docs, Resemblance(shingle_words=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to three times, so that the sources, null too, get their weights."""
+    """Take each document zero to three times, so that the sources, null too, get their weights.
+
+    A text of any length is taken whole or not at all, and one without words never. Repeated rows
+    are one document, and other columns pass through.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences; a document taken twice is packed twice."""
+    """Place the pieces of every row in sequences; a document taken twice is packed twice.
+
+    A long text is cut into pieces, a null one has only its end id, and other columns are ignored.
+    """
     return pack_documents(docs)
 
 
