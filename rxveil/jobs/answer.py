@@ -88,7 +88,7 @@ def take_over_history(history: DataFrame, publication: Publication) -> None:
     log, events = publication.audit_log, history_events(history)
     taken = [batch for batch in log.batches() if batch.startswith("history")]
     if taken:
-        events = events.exceptAll(log.read(taken))
+        events = events.exceptAll(log.read(taken).select(*AUDIT_LOG.names))
     if not taken or not events.isEmpty():
         log.append(f"history-{len(taken) + 1:09d}", events)
 
