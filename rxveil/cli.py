@@ -15,6 +15,7 @@ from rxveil.functions.masking import TokenKey
 from rxveil.functions.parsing import declare_date_formats
 from rxveil.insights import dashboard
 from rxveil.insights.answers import DEFAULT_ROLE
+from rxveil.insights.watch_list import member_names
 from rxveil.jobs import maintain
 from rxveil.jobs.answer import QuestionDesk, answer_and_audit
 from rxveil.jobs.ingest import generate_source_files
@@ -114,7 +115,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 def answer(spark: SparkSession, args: Arguments) -> None:
     """Answer and audit the waiting questions of a Parquet table."""
     questions = read_parquet(spark, args.questions, "questions")
-    answers = answer_and_audit(questions, args.output_dir)
+    answers = answer_and_audit(questions, args.output_dir, _watch_list(spark, args))
     _show(answers.groupBy("intent").count().orderBy("intent"), args)
 
 
@@ -122,7 +123,8 @@ def ask(spark: SparkSession, args: Arguments) -> None:
     """Answer and audit questions typed on the command line."""
     rows = [(None, args.run_time.isoformat(), None, args.role, text) for text in args.question]
     questions = literal_table(spark, rows, INPUT_SCHEMAS["questions"])
-    desk = QuestionDesk(Publication.open(spark, args.output_dir))
+    publication = Publication.open(spark, args.output_dir)
+    desk = QuestionDesk(publication, watch_list=_watch_list(spark, args))
     answers = desk.answer_batch(f"typed-{uuid.uuid4().hex}", questions)
     answers.drop("question_id").show(len(rows), truncate=False, vertical=True)
 
@@ -269,8 +271,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seals-dir", help="seal the audit log, and keep the seals here")
     options.add_argument("--claims", help="a CSV delivery of further claims")
     options.add_argument("--changes", help="a Parquet feed of member changes")
-    command(answer, "output_dir", "questions")
+    watching = {"help": "also refuse questions that name someone in this Parquet member table"}
+    command(answer, "output_dir", "questions").add_argument("--watch-members", **watching)
     options = command(ask, "output_dir")
+    options.add_argument("--watch-members", **watching)
     options.add_argument("question", nargs="+")
     options.add_argument("--role", default=DEFAULT_ROLE)
     options = command(show, "output_dir")
@@ -314,6 +318,10 @@ def _sources(spark: SparkSession, source_dir: str, args: Arguments) -> RawSource
     return scan_sources(spark, source_dir, _csv_rules(args)).with_date_formats(_date_formats(args))
 
 
+def _watch_list(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return args.watch_members and member_names(read_parquet(spark, args.watch_members, "members"))
+
+
 def _csv_rules(args: Arguments) -> CsvRules:
     return CsvRules(args.refuse_short, args.stray_quotes)
 

@@ -1,4 +1,4 @@
-"""Deciding on and answering a table of questions. The questions are never shuffled."""
+"""Deciding on and answering a table of questions. Only a watch list ever shuffles them."""
 
 from collections.abc import Callable, Mapping
 
@@ -9,6 +9,7 @@ from rxveil.functions.text import or_empty
 from rxveil.insights.catalog import CATALOG, SafeQuery
 from rxveil.insights.headlines import metric_headlines
 from rxveil.insights.routing import BLOCKED, route_questions
+from rxveil.insights.watch_list import block_listed
 from rxveil.schemas import ANSWERS
 
 # The fixed wording of decisions, which readers of the audit log filter on.
@@ -28,18 +29,22 @@ REFUSAL = (
 AGGREGATE_NOTE = "This answer draws on published aggregates only."
 
 
-def decide(questions: DataFrame) -> DataFrame:
+def decide(questions: DataFrame, watch_list: DataFrame | None = None) -> DataFrame:
     """Everything about an answer but its text, for which no metric is needed.
 
-    The asker's role is recorded, but has no bearing on the decision.
+    The asker's role is recorded, but has no bearing on the decision. A question that holds a
+    ``term`` of the ``watch_list`` is blocked like one with a block term.
     """
+    routed = route_questions(questions)
+    if watch_list is not None:
+        routed = block_listed(routed, watch_list)
     allowed = F.col("intent") != BLOCKED
 
     def from_catalog(describe: Callable[[SafeQuery], str], if_blocked: str) -> Column:
         known = [F.when(F.col("intent") == name, describe(q)) for name, q in CATALOG.items()]
         return F.coalesce(*known, F.lit(if_blocked))
 
-    return route_questions(questions).select(
+    return routed.select(
         "question_id",
         F.col("asked_at").alias("timestamp"),
         F.coalesce(F.nullif("user_role", F.lit("")), F.lit(DEFAULT_ROLE)).alias("user_role"),
@@ -60,8 +65,10 @@ def answer_texts(metrics: Mapping[str, DataFrame]) -> dict[str, str]:
     return {intent: f"{headline} {AGGREGATE_NOTE}" for intent, headline in headlines}
 
 
-def answer_questions(questions: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+def answer_questions(
+    questions: DataFrame, texts: Mapping[str, str], watch_list: DataFrame | None = None
+) -> DataFrame:
     """One answer per question: its intent's entry in ``answer_texts``, or a refusal."""
     known = [F.when(F.col("intent") == intent, text) for intent, text in texts.items()]
     answer = F.coalesce(*known, F.lit(REFUSAL))
-    return decide(questions).withColumn("answer", answer).select(*ANSWERS.names)
+    return decide(questions, watch_list).withColumn("answer", answer).select(*ANSWERS.names)

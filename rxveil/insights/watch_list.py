@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rxveil.functions.amounts import or_zero
 from rxveil.functions.text import normalize_wording
-from rxveil.insights.routing import screen_questions
+from rxveil.insights.routing import BLOCKED, screen_questions
+from rxveil.operators.joins import lookup
 from rxveil.operators.substrings import find_terms
 from rxveil.sources.scratch import stage
 
@@ -26,7 +27,7 @@ def screen_by_watch_list(questions: DataFrame, terms: DataFrame) -> DataFrame:
     worded = screen_questions(questions).withColumn("text", normalize_wording("question"))
     texts = stage(worded.selectExpr("question_id AS text_id", "text", "blocked"), "questions")
     matches = (
-        find_terms(texts, terms.select(normalize_wording("term").alias("term")))
+        find_terms(texts, _normalised(terms))
         .groupBy("text_id")
         .agg(F.count_distinct("term").alias("term_count"), F.min("start").alias("start"))
     )
@@ -37,3 +38,20 @@ def screen_by_watch_list(questions: DataFrame, terms: DataFrame) -> DataFrame:
         (F.length(before) + 1).alias("first_position"),
         (F.isnotnull("start") & ~F.col("blocked")).alias("newly_blocked"),
     )
+
+
+def block_listed(routed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Set the ``intent`` of each routed question that holds a term to blocked.
+
+    Each distinct wording is searched once, however often it was asked.
+    """
+    wording = normalize_wording("question")
+    keyed = routed.withColumn("text_id", F.unhex(F.sha2(wording, 224)))
+    texts = stage(keyed.select("text_id", wording.alias("text")).distinct(), "wordings")
+    found = find_terms(texts, _normalised(terms)).select("text_id", F.lit(BLOCKED).alias("verdict"))
+    judged = lookup(keyed, stage(found.distinct(), "listed"), "text_id", "left", "question_id")
+    return judged.withColumn("intent", F.coalesce("verdict", "intent")).select(*routed.columns)
+
+
+def _normalised(terms: DataFrame) -> DataFrame:
+    return terms.select(normalize_wording("term").alias("term"))

@@ -21,6 +21,8 @@ class QuestionDesk:
 
     Answers are stored first and their events are derived from what was stored, under the
     same batch name. A stop between the two is therefore repaired by the next call.
+
+    Questions that hold a ``term`` of the ``watch_list``, such as a member's name, are refused too.
     """
 
     def __init__(
@@ -28,8 +30,10 @@ class QuestionDesk:
         publication: Publication,
         answers: BatchLog | None = None,
         audit_log: BatchLog | None = None,
+        watch_list: DataFrame | None = None,
     ):
         self.publication = publication
+        self.watch_list = watch_list
         self.answers = answers or BatchLog(publication.folder / "answers.parquet", ANSWERS)
         self.audit_log = audit_log or publication.audit_log
         self._texts: dict[str, str] = {}
@@ -50,7 +54,8 @@ class QuestionDesk:
     def answer_batch(self, batch: str, questions: DataFrame) -> DataFrame:
         """Answer and audit a named batch once, however often this is called."""
         if batch not in self.answers:
-            self.answers.append(batch, answer_questions(questions, self._current_texts()))
+            answers = answer_questions(questions, self._current_texts(), self.watch_list)
+            self.answers.append(batch, answers)
         self._audit(batch)
         return self.answers.read([batch])
 
@@ -93,10 +98,12 @@ def take_over_history(history: DataFrame, publication: Publication) -> None:
         log.append(f"history-{len(taken) + 1:09d}", events)
 
 
-def answer_and_audit(questions: DataFrame, output_dir: str) -> DataFrame:
+def answer_and_audit(
+    questions: DataFrame, output_dir: str, watch_list: DataFrame | None = None
+) -> DataFrame:
     """Answer and audit the waiting questions from a published folder, and return those answers."""
     publication = Publication.open(questions.sparkSession, output_dir)
-    return QuestionDesk(publication).answer_waiting(questions)
+    return QuestionDesk(publication, watch_list=watch_list).answer_waiting(questions)
 
 
 def publish_and_answer(

@@ -36,6 +36,8 @@ def test_generate_publish_ask_and_show(run, tmp_path, awkward_dir):
 
     answers = run("ask", output, "Which plan has the highest PBM spend?", "List all SSNs")
     assert "No plan spends more" in answers and "refused" in answers
+    watching = ["--watch-members", f"{awkward_dir}/members.parquet"]
+    assert "refused" in run("ask", output, "What did Ann Lee spend?", *watching)
     assert "List all SSNs" in run("show", output, "audit")
     assert "blocked" in run("answer", output, f"{awkward_dir}/questions.parquet")
     cards = run("show", output, "kpis")

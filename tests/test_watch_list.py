@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from rxveil.insights.answers import decide
 from rxveil.insights.watch_list import member_names, screen_by_watch_list
 from rxveil.operators.substrings import find_terms
 from tests.support import input_table, physical_plan
@@ -60,3 +61,6 @@ def test_questions_that_name_a_member_are_caught_without_a_block_term(spark):
         (3, 0, None, False),
         (4, 0, None, False),
     ]
+    decided = decide(questions.union(questions), member_names(members))
+    verdicts = sorted(decided.select("question_id", "allowed").collect())
+    assert verdicts == sorted([(1, False), (2, False), (3, True), (4, True)] * 2)
