@@ -101,8 +101,8 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
         sources = _sources(spark, args.start_from, args)
         publication = Publication(spark, args.output_dir, args.format, seals_dir=args.seals_dir)
         RefreshablePublication.start(sources, publication, key, args.run_time)
-    elif not args.claims and not args.changes:
-        raise UsageError("refresh needs --start-from, --claims or --changes")
+    elif not (args.claims or args.changes or args.compact):
+        raise UsageError("refresh needs --start-from, --claims, --changes or --compact")
     if args.claims or args.changes:
         delivery = args.claims and scan_raw_csv(spark, args.claims, CLAIM_FIELDS, _csv_rules(args))
         if args.claims and (formats := _date_formats(args).get("pharmacy_claims")):
@@ -110,6 +110,9 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
         changes = read_parquet(spark, args.changes, "member_changes") if args.changes else None
         name = f"{args.run_time:%Y%m%dT%H%M%S}"
         refresh_publication(spark, args.output_dir, key, name, args.run_time, delivery, changes)
+    if args.compact:
+        publication = Publication.open(spark, args.output_dir)
+        RefreshablePublication.open(publication, key).seen_claims.compact()
 
 
 def answer(spark: SparkSession, args: Arguments) -> None:
@@ -271,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seals-dir", help="seal the audit log, and keep the seals here")
     options.add_argument("--claims", help="a CSV delivery of further claims")
     options.add_argument("--changes", help="a Parquet feed of member changes")
+    options.add_argument("--compact", action="store_true", help="merge the deliveries' filters")
     watching = {"help": "also refuse questions that name someone in this Parquet member table"}
     command(answer, "output_dir", "questions").add_argument("--watch-members", **watching)
     options = command(ask, "output_dir")

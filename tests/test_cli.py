@@ -56,7 +56,7 @@ def test_refresh_takes_a_delivery_in_another_date_format_but_no_ragged_one(run,
     run("generate", sources)
     delivery.write_text(f"{','.join(CLAIM_FIELDS)}\nC1,M00001,Statin,Corner,01/02/2031,5,Paid\n")
     options = ["--claims", delivery, "--date-format", "pharmacy_claims=MM/dd/yyyy"]
-    run("refresh", output, "--start-from", sources, *options)
+    run("refresh", output, "--start-from", sources, "--compact", *options)
     assert "2031-01" in run("show", output, "charts")
 
     delivery.write_text(delivery.read_text().replace("Corner", "Corner, Inc."))
