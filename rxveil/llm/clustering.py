@@ -6,7 +6,8 @@ row is corrected by just those of their components that changed, and these grow
 settle. Integers make that exact, so no error builds up and no result depends on the partitioning.
 
 The clusters' sums are likewise corrected by the vectors that changed cluster. No vector is ever
-shuffled. Each round's matrix is written to the shared folder and replaces the one before it.
+shuffled. Each round's matrix is written to the shared folder and replaces the one before it. Its
+rows are packed into bytes, which Spark passes on without looking at each number.
 """
 
 from collections.abc import Iterator
@@ -18,21 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rxveil.llm.arrow_rows import as_batch
 from rxveil.sources.scratch import Generations
 
 LONG_LIMIT = 2**63
 EXACT_SUM = "decimal(38, 0)"
-INTEGERS = pa.list_(pa.int64())
 MATRIX_SCHEMA = pa.schema(
     {
         "vec_id": pa.int64(),
-        "vector": INTEGERS,
-        "dots": INTEGERS,
+        "vector": pa.binary(),
+        "dots": pa.binary(),
         "cluster": pa.int32(),
         "previous": pa.int32(),
         "distance": pa.int64(),
     }
 )
+TRANSFER_SCHEMA = pa.schema({"cluster": pa.int32(), "totals": pa.list_(pa.int64())})
 UNASSIGNED = -1
 
 
@@ -74,21 +76,20 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, seed: int =
     generations = Generations(vectors.sparkSession, "distances")
     matrix = generations.advance(vectors.select("vec_id", "vector"))
     centroids = _initial_centroids(matrix, clusters, seed)
-    _require_exact_range(matrix)
+    kind = _narrowest_exact_type(matrix)
     # The matrix starts out right for centroids at the origin.
-    known = np.zeros_like(centroids)
-    dots = F.array_repeat(F.lit(0).cast("long"), len(centroids))
-    matrix = matrix.withColumns({"dots": dots, "cluster": F.lit(UNASSIGNED)})
+    known, dots = np.zeros_like(centroids), np.zeros(len(centroids), np.int64).tobytes()
+    matrix = matrix.withColumns({"dots": F.lit(dots), "cluster": F.lit(UNASSIGNED)})
 
-    sums, sizes, changed = known.astype(object), np.zeros(len(centroids), object), []
+    # A cluster's totals are its size, and then the sum of each component.
+    totals, changed = np.zeros((len(known), 1 + known.shape[1]), object), []
+    sizes, sums = totals[:, :1], totals[:, 1:]
     while True:
         changed.append(int(np.count_nonzero(centroids - known)))
-        matrix, known = generations.advance(_reassign(matrix, known, centroids)), centroids
-        for cluster, component, total, size in _transfers(matrix).collect():
-            sums[cluster, component] += int(total)
-            sizes[cluster] += size if component == 0 else 0
-        means = sums // np.maximum(sizes, 1)[:, None]
-        centroids = np.where(sizes[:, None] > 0, means, known).astype(np.int64)
+        matrix, known = generations.advance(_reassign(matrix, kind, known, centroids)), centroids
+        for cluster, place, total in _transfers(matrix, kind).collect():
+            totals[cluster, place] += int(total)
+        centroids = np.where(sizes > 0, sums // np.maximum(sizes, 1), known).astype(np.int64)
         if len(changed) > rounds or np.array_equal(centroids, known):
             break
 
@@ -97,7 +98,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, seed: int =
     return Clustering(
         matrix.select("vec_id", "cluster", "distance"),
         known.tolist(),
-        sizes.tolist(),
+        sizes.ravel().tolist(),
         [int(inertias.get(cluster, 0)) for cluster in range(len(known))],
         changed,
     )
@@ -109,15 +110,18 @@ def _initial_centroids(vectors: DataFrame, clusters: int, seed: int) -> np.ndarr
     return np.array(drawn, np.int64) if drawn else np.zeros((0, 0), np.int64)
 
 
-def _require_exact_range(vectors: DataFrame) -> None:
-    """No distance or dot product exceeds the squared diagonal of a box around them and 0."""
+def _narrowest_exact_type(vectors: DataFrame) -> np.dtype:
+    """No distance or dot product exceeds the squared diagonal of a box around the vectors and 0."""
     components = vectors.select(F.posexplode("vector").alias("component", "value"))
     box = components.groupBy("component").agg(F.min("value"), F.max("value")).collect()
     if sum((max(high, 0) - min(low, 0)) ** 2 for _, low, high in box) >= LONG_LIMIT:
         raise ValueError("squared distances would not fit 64 bits; quantise with a smaller scale")
+    return np.min_scalar_type(min((min(low, ~high) for _, low, high in box), default=-1))
 
 
-def _reassign(matrix: DataFrame, known: np.ndarray, centroids: np.ndarray) -> DataFrame:
+def _reassign(
+    matrix: DataFrame, kind: np.dtype, known: np.ndarray, centroids: np.ndarray
+) -> DataFrame:
     """Bring dot products with the ``known`` centroids up to date, and find the nearest anew."""
     changes = [
         (cluster, np.flatnonzero(change), change[change != 0])
@@ -128,14 +132,14 @@ def _reassign(matrix: DataFrame, known: np.ndarray, centroids: np.ndarray) -> Da
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            vectors, dots = _as_matrix(batch["vector"]), _as_matrix(batch["dots"]).copy()
+            vectors, dots = _unpacked(batch["vector"], kind), _unpacked(batch["dots"], np.int64)
             for cluster, components, steps in changes:
                 dots[:, cluster] += vectors[:, components] @ steps
             distances = np.einsum("ij,ij->i", vectors, vectors)[:, None] - 2 * dots + norms
             columns = {
                 "vec_id": batch["vec_id"],
-                "vector": batch["vector"],
-                "dots": pa.FixedSizeListArray.from_arrays(dots.ravel(), len(norms)),
+                "vector": _packed(vectors.astype(kind)),
+                "dots": _packed(dots),
                 "cluster": distances.argmin(axis=1),
                 "previous": batch["cluster"],
                 "distance": distances.min(axis=1),
@@ -146,18 +150,37 @@ def _reassign(matrix: DataFrame, known: np.ndarray, centroids: np.ndarray) -> Da
     return needed.mapInArrow(update, from_arrow_schema(MATRIX_SCHEMA))
 
 
-def _as_matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _transfers(matrix: DataFrame, kind: np.dtype) -> DataFrame:
+    """Each place of each cluster's totals over the vectors that came, less those that went."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            counted = np.insert(_unpacked(batch["vector"], kind), 0, 1, axis=1)
+            came, went = batch["cluster"].to_numpy(), batch["previous"].to_numpy()
+            totals = [
+                (cluster, counted[came == cluster].sum(0) - counted[went == cluster].sum(0))
+                for cluster in np.union1d(came, went[went != UNASSIGNED])
+            ]
+            yield as_batch(totals, TRANSFER_SCHEMA)
 
-def _transfers(matrix: DataFrame) -> DataFrame:
-    """Per cluster and component: the sum and number of the vectors that came, less those gone."""
-    sides = F.create_map("cluster", F.lit(1), "previous", F.lit(-1))
     return (
         matrix.where("cluster != previous")
-        .select("vector", F.explode(sides).alias("cluster", "sign"))
-        .where(F.col("cluster") != UNASSIGNED)
-        .select("cluster", "sign", F.posexplode("vector").alias("component", "value"))
-        .groupBy("cluster", "component")
-        .agg(F.sum((F.col("sign") * F.col("value")).cast(EXACT_SUM)), F.sum("sign"))
+        .select("vector", "cluster", "previous")
+        .mapInArrow(add_up, from_arrow_schema(TRANSFER_SCHEMA))
+        .select("cluster", F.posexplode("totals").alias("place", "total"))
+        .groupBy("cluster", "place")
+        .agg(F.sum(F.col("total").cast(EXACT_SUM)))
     )
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
+
+
+def _unpacked(rows: pa.Array, kind: np.dtype) -> np.ndarray:
+    """A matrix of 64-bit integers from packed rows, or from the lists that vectors arrive as."""
+    if pa.types.is_list(rows.type):
+        values = rows.flatten().to_numpy()
+    else:
+        values = np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), kind)
+    return values.reshape(len(rows), -1).astype(np.int64)
