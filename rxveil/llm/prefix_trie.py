@@ -29,6 +29,7 @@ from rxveil.llm.arrow_rows import in_batches, in_small_lots
 from rxveil.operators.joins import lookup
 from rxveil.operators.ordering import number_rows
 from rxveil.operators.relational import union_all
+from rxveil.session import shuffle_partitions
 from rxveil.sources.scratch import stage
 
 DIGEST_BYTES, SIZE_BYTES = 16, 4
@@ -36,6 +37,8 @@ STEP_BYTES = DIGEST_BYTES + SIZE_BYTES
 # A row holds at most this many turns. A longer conversation goes on in a further band of depths.
 BAND_TURNS = 4096
 SUBTREE_NODES = 100_000
+# A subtree is also split if it has this many times a partition's share of the paths, and this many.
+HOT_SHARES, HOT_PATHS = 4, 64
 ID_RUN_BITS = 12
 
 # ``n_leaves`` and ``saved_bytes`` cover only a node's descendants until the node is complete.
@@ -227,10 +230,14 @@ class _Peeling:
         merged = stage(_regroup(entrants), "entrants")
         subtree = [F.col("above"), F.substring("path", 1, (kept + 1) * STEP_BYTES)]
         sizes = merged.groupBy(F.xxhash64(*subtree)).agg(
-            F.sum(_turns() - kept).alias("nodes"), F.max(_turns()).alias("turns")
+            F.sum(_turns() - kept).alias("nodes"),
+            F.max(_turns()).alias("turns"),
+            F.count("*").alias("paths"),
         )
-        largest, longest = sizes.agg(F.max("nodes"), F.max("turns")).first()
-        if (largest or 0) > max(self.subtree_nodes, 1):
+        extremes = sizes.agg(*map(F.max, sizes.columns[1:]), F.sum("paths")).fillna(0)
+        nodes, longest, paths, all_paths = extremes.first()
+        fair_share = all_paths / shuffle_partitions(merged.sparkSession)
+        if nodes > max(self.subtree_nodes, 1) or paths > max(HOT_SHARES * fair_share, HOT_PATHS):
             # Shared beginnings are mostly short, so the cut is first tried near the top.
             cut = min(2 * kept + 1, (kept + longest) // 2)
             deeper = self.descend(merged.where(_turns() > cut), cut)
