@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType
 
 from rxveil.functions.csv_records import (
     field_values,
@@ -39,7 +39,7 @@ from rxveil.sources.tables import RawSources, small_table
 log = logging.getLogger(__name__)
 
 FAULTS_NAMED = 5
-SPLIT_OFFSETS = struct(split=IntegerType(), before=LONG)
+SPLIT_OFFSETS = struct(before=ArrayType(LONG))
 
 
 class CsvRules(NamedTuple):
@@ -222,11 +222,13 @@ def _records(pieces: DataFrame, parser: _Parser) -> tuple[DataFrame, bool]:
         F.bool_or(F.col("continues") | F.col("goes_on")).alias("has_parts"),
         F.bool_and(is_even).alias("is_plain"),
     )
-    found = sorted(summaries.collect())
-    offsets = zip([row.split for row in found], accumulate((row.begun for row in found), initial=0))
-    # Two numbers for each task of the scan, which is less than Spark itself keeps of a task.
-    before = F.broadcast(small_table(pieces.sparkSession, list(offsets), SPLIT_OFFSETS))
-    placed = pieces.join(before, "split").withColumn("position", F.expr("before + serial"))
+    found = summaries.collect()
+    begun = {row.split: row.begun for row in found}
+    before = list(accumulate((begun.get(n, 0) for n in range(len(parser.of_split))), initial=0))
+    # As a subquery, this number per split stays out of the plan, and unlike a join it neither
+    # spoils Spark's size estimate nor costs anything where no position is asked for.
+    offsets = small_table(pieces.sparkSession, [[before]], SPLIT_OFFSETS).scalar()
+    placed = pieces.withColumn("position", offsets[F.col("split")] + F.col("serial"))
     records = [placed.where(F.isnull("text"))]
     if any(row.has_parts for row in found):
         records += _joined(placed.where(F.isnotnull("text")), parser)
