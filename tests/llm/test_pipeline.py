@@ -39,7 +39,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_sample_data_and_a_very_long_text_end_as_sequences_of_their_tokens(spark, tmp_path):
     long = {"doc_id": -1, "text": prose(random.Random(2), 100_000), "source": "A book"}
-    rows = [*sample_rows(), long]
+    # These three sources weigh 5, 2 and 1, so the book fits its target and the small one repeats.
+    rows = [row | {"source": "web" if row["doc_id"] % 20 else "wiki"} for row in sample_rows()]
+    rows.append(long)
     pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assembled = records(assemble_sequences(pieces, 2048))
@@ -50,7 +52,7 @@ def test_sample_data_and_a_very_long_text_end_as_sequences_of_their_tokens(spark
         ids = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
         copies[piece["doc_id"], piece["epoch"]] += ids
     assert len(copies[-1, 0]) > 100_000
-    assert {0, 1} <= {epoch for _, epoch in copies} <= {0, 1, 2}
+    assert {epoch for _, epoch in copies} == {0, 1, 2}
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     texts = {row["doc_id"]: row["text"] for row in rows}
     for (doc_id, _), ids in copies.items():
