@@ -44,6 +44,7 @@ def test_generate_publish_ask_and_show(run, tmp_path, awkward_dir):
     assert "1,991" in cards and "91/100" not in cards
 
     seal = run("verify", output, tmp_path / "seals").split()[0]
+    # A forgery made up for the test, which also gets past the file system's own checksum.
     logged = output.glob("audit_log.csv/batch=typed*/part-*")
     (typed,) = [path for path in logged if "SSNs" in path.read_text()]
     typed.write_text(typed.read_text().replace("List all SSNs", "List all plans"))
