@@ -35,9 +35,14 @@ def without_deleted(members: DataFrame, changes: DataFrame) -> DataFrame:
     return lookup(members, ids_last_changed_by(changes, DELETE), "member_id", "left_anti")
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each member's latest change, in whatever order and however often they arrived."""
+    return dedup_keep_last(usable_changes(changes), ["member_id"], ["changed_at", "change_id"])
+
+
 def with_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
     """The member records once each member's latest change has replaced or removed all of theirs."""
-    latest = dedup_keep_last(usable_changes(changes), ["member_id"], ["changed_at", "change_id"])
+    latest = latest_changes(changes)
     unchanged = lookup(members, latest.select("member_id"), "member_id", "left_anti")
     upserts = latest.where(F.col("change_type") == UPSERT).withColumn("row_no", F.col("change_id"))
     return union_all(rows.select(*members.columns) for rows in (unchanged, upserts))

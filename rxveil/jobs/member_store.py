@@ -6,6 +6,8 @@ many, and its member and plan rows are repeated in each. Joins between the table
 shuffle at any size, and still no task gets a hot member whole.
 
 A new delivery of claims is shuffled once, which serves both to find its members and to store it.
+A store that holds back the rows of unknown ids takes a second such pass for those. Member changes
+and erasures are applied by ``store_changes``.
 """
 
 from functools import partial
@@ -30,12 +32,14 @@ from rxveil.privacy.safe_layer import (
 )
 from rxveil.schemas import LONG, PLAN, SAFE_SCHEMAS, TEXT, extended, struct, typed
 from rxveil.session import run_concurrently, shuffle_partitions
+from rxveil.sources.batches import BatchLog
 from rxveil.sources.bucketed import BucketedLog
 from rxveil.sources.location import Location
 from rxveil.sources.tables import RawSources
 
 SLOT = "slot"
 FIRST_LOAD = "start"
+LAYOUT_FILE = "layout.json"
 # ``owner`` is the whole salted digest of a member's id, which tells ids with one token apart.
 SCHEMAS = {
     "members": extended(SAFE_SCHEMAS["members_safe"], owner=BinaryType()),
@@ -43,52 +47,89 @@ SCHEMAS = {
     "first_plans": struct(**typed(TEXT, *PLAN)),
     "claims": SAFE_SCHEMAS["pharmacy_claims_safe"],
 }
+FACTS = ("enrollment", "claims")
 
 
 class MemberStore:
     """The bucketed tables in a folder that ``build`` has filled. Reading them needs no key."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        root = Location(spark, folder)
-        self.layout = (root / "layout.json").read_json()
+        self.root = root = Location(spark, folder)
+        self.layout = (root / LAYOUT_FILE).read_json()
         if not self.layout:
             raise FileNotFoundError(f"{folder} holds no member store")
         self.members, self.enrollment, self.first_plans, self.claims = (
             BucketedLog(root / name, extended(schema, slot=TEXT), SLOT, self.layout["buckets"])
             for name, schema in SCHEMAS.items()
         )
+        self.facts = dict(zip(FACTS, (self.enrollment, self.claims)))
+        self.waiting = {
+            name: BatchLog(root / f"waiting_{name}", extended(SCHEMAS[name], owner=BinaryType()))
+            for name in FACTS
+        }
 
     @classmethod
-    def build(cls, sources: RawSources, folder: str, key: TokenKey) -> "MemberStore":
+    def build(
+        cls, sources: RawSources, folder: str, key: TokenKey, hold_unknown: bool = False
+    ) -> "MemberStore":
         """Pseudonymise the sources into a new folder, or complete a build that was stopped.
 
-        There are as many buckets as the session has shuffle partitions.
+        There are as many buckets as the session has shuffle partitions. With ``hold_unknown``, rows
+        whose id is no member's are not dropped but wait, pseudonymised, for that member to arrive.
         """
         spark = sources.members.sparkSession
-        layout = Location(spark, folder) / "layout.json"
+        layout = Location(spark, folder) / LAYOUT_FILE
         if not layout.exists():
             ids = union_all(table.select("member_id") for table in sources[1:])
-            hot = sorted(hot_keys(keyed(with_token(ids, key)), [MEMBER_KEY]).items())
-            buckets = shuffle_partitions(spark)
-            layout.write_json({"buckets": buckets, "key_check": key.check(SLOT), "hot_keys": hot})
+            settings = {
+                "buckets": shuffle_partitions(spark),
+                "key_check": key.check(SLOT),
+                "hot_keys": hot_members(with_token(ids, key)),
+                "hold_unknown": hold_unknown,
+            }
+            layout.write_json(settings)
         store = cls(spark, folder)
-        members = store._identified(with_safe_attributes(first_records(sources.members)), key)
-        store.members.append(FIRST_LOAD, store._in_all_slots(members))
+        members = store.identified(with_safe_attributes(first_records(sources.members)), key)
+        store.members.append(FIRST_LOAD, store.in_all_slots(members))
 
         def add_enrollment() -> None:
-            dated = store._of_known_members(dated_enrollment(sources.enrollment), key)
-            store.enrollment.append(FIRST_LOAD, dated)
-            plans = first_plans(store.enrollment.read())
-            store.first_plans.append(FIRST_LOAD, store._in_all_slots(plans))
+            dated = store.identified(dated_enrollment(sources.enrollment), key)
+            store.admit("enrollment", FIRST_LOAD, dated)
+            store.derive_first_plans()
 
         add_claims = partial(store.add_claims, FIRST_LOAD, sources.pharmacy_claims, key)
         run_concurrently(spark, add_claims, add_enrollment)
         return store
 
+    def is_complete(self) -> bool:
+        """Whether the job that fills this folder has run to its end."""
+        return FIRST_LOAD in self.first_plans and FIRST_LOAD in self.claims
+
+    def deliveries(self) -> list[str]:
+        """The names of the batches of claims that this store, or one before it, has taken."""
+        return sorted({*self.layout.get("deliveries", ()), *self.claims.batches()})
+
     def add_claims(self, batch: str, claims: DataFrame, key: TokenKey) -> None:
         """Add the valid claims of a named raw delivery, once. The members are read in place."""
-        valid = self._of_known_members(priced_claims(claims), key)
-        self.claims.append(batch, as_safe_claims(valid, keep=(SLOT,)))
+        valid = self.identified(priced_claims(claims), key)
+        if batch not in self.layout.get("deliveries", ()):
+            self.admit("claims", batch, as_safe_claims(valid, keep=("owner", "row_no")))
+
+    def admit(self, table: str, batch: str, rows: DataFrame) -> None:
+        """Store those safe enrollments or claims whose ``owner`` is a member; others may wait."""
+        placed = self.members.aligned(self.in_one_slot(rows))
+        known = self.members.read().selectExpr(f"{SLOT} AS known_slot", "owner AS known")
+        # As an equality, the owner would become a second join key, which no bucket is cut by.
+        is_owner = F.col("owner").between(F.col("known"), F.col("known"))
+        matches = (F.col(SLOT) == F.col("known_slot")) & is_owner
+        # The table's own batch comes last, since it is the record that the rows were taken.
+        if self.layout.get("hold_unknown"):
+            self.waiting[table].append(batch, placed.join(known, matches, "left_anti"))
+        self.facts[table].append(batch, placed.join(known, matches, "left_semi"))
+
+    def derive_first_plans(self) -> None:
+        """Store each member's first plan, once all enrollments are in."""
+        self.first_plans.append(FIRST_LOAD, self.in_all_slots(first_plans(self.enrollment.read())))
 
     def with_first_plan(self, rows: DataFrame) -> DataFrame:
         """Add to stored claims or enrollments the plan of their member's first enrollment."""
@@ -101,31 +142,35 @@ class MemberStore:
     def rows_of(self, table: BucketedLog, token: str) -> DataFrame:
         """One member's claims or enrollments, read from only the buckets that can hold them."""
         member = table.location.spark.range(1).select(F.lit(token).alias(MEMBER_KEY))
-        slots = [row[SLOT] for row in self._in_all_slots(member).collect()]
+        slots = [row[SLOT] for row in self.in_all_slots(member).collect()]
         return table.read().where(F.col(SLOT).isin(slots)).drop(SLOT)
 
-    def _identified(self, rows: DataFrame, key: TokenKey) -> DataFrame:
+    def identified(self, rows: DataFrame, key: TokenKey) -> DataFrame:
+        """Add to raw rows their token and ``owner``, if the key is this store's."""
         if self.layout["key_check"] != key.check(SLOT):
             raise ValueError("the member store was built under another token key")
         owner = F.unhex(salted_digest("member_id", key))
         return keyed(with_token(rows, key)).withColumn("owner", owner)
 
-    def _of_known_members(self, rows: DataFrame, key: TokenKey) -> DataFrame:
-        piece = F.pmod(F.hash(*rows.columns), self._pieces())
-        placed = self.members.aligned(self._identified(rows, key).withColumn(SLOT, _slot(piece)))
-        known = self.members.read().selectExpr(f"{SLOT} AS known_slot", "owner AS known")
-        # As an equality, the owner would become a second join key, which no bucket is cut by.
-        is_owner = F.col("owner").between(F.col("known"), F.col("known"))
-        return placed.join(known, (F.col(SLOT) == F.col("known_slot")) & is_owner, "left_semi")
+    def in_one_slot(self, rows: DataFrame) -> DataFrame:
+        """Give each safe row one of its member's slots, by a hash of all its values."""
+        return keyed(rows).withColumn(SLOT, _slot(F.pmod(F.hash(*rows.columns), self.pieces())))
 
-    def _in_all_slots(self, rows: DataFrame) -> DataFrame:
-        pieces = F.sequence(F.lit(0), self._pieces() - 1)
+    def in_all_slots(self, rows: DataFrame) -> DataFrame:
+        """Repeat each keyed row for every slot of its member."""
+        pieces = F.sequence(F.lit(0), self.pieces() - 1)
         return rows.withColumn(SLOT, F.explode(F.transform(pieces, _slot)))
 
-    def _pieces(self) -> Column:
+    def pieces(self) -> Column:
+        """How many slots the member of a keyed row has."""
         return piece_count(dict(self.layout["hot_keys"]), [MEMBER_KEY])
 
 
+def hot_members(rows: DataFrame) -> list[tuple[int, int]]:
+    """What ``hot_keys`` finds among the tokens of safe rows, as a store's layout keeps it."""
+    return sorted(hot_keys(keyed(rows), [MEMBER_KEY]).items())
+
+
 def plan_age_profile(store: MemberStore) -> DataFrame:
     """Per plan and age band: the claims and their spend, and the enrollments by risk."""
     group = [*PLAN, "age_group"]
