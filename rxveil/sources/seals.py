@@ -89,6 +89,10 @@ class SealedLog(BatchLog):
         """The seal for an auditor to note."""
         return max(self.chain(), default=BEFORE_THE_FIRST)
 
+    def digests_of(self, chain: list[Seal]) -> DataFrame:
+        """The stored digests that the chain vouches for, without those of stopped attempts."""
+        return self.digests.read(sorted({link.seal for link in chain} & {*self.digests.batches()}))
+
     def verify(self, noted_seal: str | None = None) -> DataFrame:
         """The ``event_no`` and ``finding`` of every change; no row if nothing was touched.
 
@@ -97,8 +101,7 @@ class SealedLog(BatchLog):
         gives 'chain_replaced'.
         """
         chain = self.chain()
-        seals = {link.seal for link in chain}
-        digests = self.digests.read(sorted(seals.intersection(self.digests.batches())))
+        seals, digests = {link.seal for link in chain}, self.digests_of(chain)
         faults = _faults_of_store(chain, digests)
         if noted_seal and noted_seal not in seals:
             faults.append((None, "chain_replaced"))
@@ -128,20 +131,23 @@ def event_digest() -> Column:
     return F.sha2(F.concat(*[F.sha2(or_empty(field.cast("string")), 256) for field in fields]), 256)
 
 
-def merkle_roots(digests: DataFrame) -> DataFrame:
-    """Per ``first_event_no``: the ``last_event_no`` of that batch and its root as ``digest``."""
+def level_above(level: Column) -> Column:
+    """The parents of an array of digests in a Merkle tree."""
 
-    def pair_up(level: Column, _: Column) -> Column:
-        def parent(at: Column) -> Column:
-            return F.coalesce(F.sha2(F.concat(level[at], F.get(level, at + 1)), 256), level[at])
+    def parent(at: Column) -> Column:
+        return F.coalesce(F.sha2(F.concat(level[at], F.get(level, at + 1)), 256), level[at])
 
-        return F.transform(F.sequence(F.lit(0), F.size(level) - 1, F.lit(2)), parent)
+    return F.transform(F.sequence(F.lit(0), F.size(level) - 1, F.lit(2)), parent)
 
+
+def merkle_roots(digests: DataFrame) -> DataFrame:
+    """Per ``first_event_no``: the ``last_event_no`` of that batch and its root as ``digest``."""
     place = F.col("event_no") - F.col("first_event_no")
     nodes = digests.withColumns({"place": place, "last_event_no": F.col("event_no")})
     height = (nodes.agg(F.max("place")).first()[0] or 1).bit_length()
     leaves = F.sort_array(F.collect_list(F.struct("place", "digest")))["digest"]
-    root = F.aggregate(F.array_repeat(F.lit(0), LEVELS_PER_PASS), leaves, pair_up)[0]
+    each_level = F.array_repeat(F.lit(0), LEVELS_PER_PASS)
+    root = F.aggregate(each_level, leaves, lambda level, _: level_above(level))[0]
     for _ in range(0, height, LEVELS_PER_PASS):
         subtree = F.shiftright("place", LEVELS_PER_PASS).alias("place")
         nodes = nodes.groupBy("first_event_no", subtree).agg(
