@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxveil.functions.masking import TokenKey
+from rxveil.functions.months import month_bucket
 from rxveil.insights import audit, catalog, headlines, mentions, routing, screen_review, usage
 from rxveil.insights.catalog import ANSWERABLE_METRICS
 from rxveil.insights.watch_list import member_names, screen_by_watch_list
@@ -13,8 +14,10 @@ from rxveil.models.intent import predict_intents
 from rxveil.plans.defaults import DEMO_KEY, DEMO_RUN_TIME, output_folder, publish_tables
 from rxveil.privacy.safe_layer import SafeLayer, build_safe_layer
 from rxveil.session import map_concurrently, run_concurrently
+from rxveil.sources.proofs import check_proofs, with_proofs
 from rxveil.sources.publication import Publication
-from rxveil.sources.scratch import stage
+from rxveil.sources.scratch import scratch_folder, stage
+from rxveil.sources.seals import SealedLog
 from rxveil.sources.tables import read_sources, read_table
 
 
@@ -106,6 +109,19 @@ def audit_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publication.audit_log.read()
 
 
+def blocked_request_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal the audit history by month, and extract every blocked request with a proof of it.
+
+    Someone who holds only the seals can then check each of these events, and sees no other.
+    """
+    folder = scratch_folder(spark, "audit")
+    log = SealedLog(folder / "log", folder / "seals")
+    events = audit.history_events(read_table(spark, data_dir, "audit_history"))
+    log.append("history", events, period=month_bucket("timestamp"))
+    extract = with_proofs(log.read().where("allowed_or_blocked = 'Blocked'"), log)
+    return check_proofs(extract, log.seals.read())
+
+
 def audit_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit history, newest first, with a position to page by.
 
