@@ -5,9 +5,10 @@ Beside each vector lies its row of the matrix: its dot product with every centro
 row is corrected by just those of their components that changed, and these grow few as the clusters
 settle. Integers make that exact, so no error builds up and no result depends on the partitioning.
 
-The clusters' sums are likewise corrected by the vectors that changed cluster. No vector is ever
-shuffled. Each round's matrix is written to the shared folder and replaces the one before it. Its
-rows are packed into bytes, which Spark passes on without looking at each number.
+The clusters' sums are likewise corrected by the vectors that changed cluster. Those corrections are
+stored with the matrix, so a round reads each vector once, and a repeated task counts nothing twice.
+No vector is ever shuffled. Each round's matrix is written to the shared folder and replaces the one
+before it. Its rows are packed into bytes, which Spark passes on without looking at each number.
 """
 
 from collections.abc import Iterator
@@ -15,26 +16,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rxveil.llm.arrow_rows import as_batch
 from rxveil.sources.scratch import Generations
 
 LONG_LIMIT = 2**63
 EXACT_SUM = "decimal(38, 0)"
+TRANSFERS = pa.list_(pa.struct({"cluster": pa.int32(), "totals": pa.list_(pa.int64())}))
 MATRIX_SCHEMA = pa.schema(
     {
         "vec_id": pa.int64(),
         "vector": pa.binary(),
         "dots": pa.binary(),
         "cluster": pa.int32(),
-        "previous": pa.int32(),
         "distance": pa.int64(),
+        "transfers": TRANSFERS,
     }
 )
-TRANSFER_SCHEMA = pa.schema({"cluster": pa.int32(), "totals": pa.list_(pa.int64())})
 UNASSIGNED = -1
 
 
@@ -74,9 +74,12 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, seed: int =
     not fit 64 bits are refused.
     """
     generations = Generations(vectors.sparkSession, "distances")
-    matrix = generations.advance(vectors.select("vec_id", "vector"))
+    extremes = Observation()
+    low = F.min(F.array_min("vector")).alias("low")
+    high = F.max(F.array_max("vector")).alias("high")
+    matrix = generations.advance(vectors.select("vec_id", "vector").observe(extremes, low, high))
     centroids = _initial_centroids(matrix, clusters, seed)
-    kind = _narrowest_exact_type(matrix)
+    kind = _narrowest_exact_type(matrix, extremes.get["low"] or 0, extremes.get["high"] or 0)
     # The matrix starts out right for centroids at the origin.
     known, dots = np.zeros_like(centroids), np.zeros(len(centroids), np.int64).tobytes()
     matrix = matrix.withColumns({"dots": F.lit(dots), "cluster": F.lit(UNASSIGNED)})
@@ -87,7 +90,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, seed: int =
     while True:
         changed.append(int(np.count_nonzero(centroids - known)))
         matrix, known = generations.advance(_reassign(matrix, kind, known, centroids)), centroids
-        for cluster, place, total in _transfers(matrix, kind).collect():
+        for cluster, place, total in _summed_transfers(matrix).collect():
             totals[cluster, place] += int(total)
         centroids = np.where(sizes > 0, sums // np.maximum(sizes, 1), known).astype(np.int64)
         if len(changed) > rounds or np.array_equal(centroids, known):
@@ -110,13 +113,19 @@ def _initial_centroids(vectors: DataFrame, clusters: int, seed: int) -> np.ndarr
     return np.array(drawn, np.int64) if drawn else np.zeros((0, 0), np.int64)
 
 
-def _narrowest_exact_type(vectors: DataFrame) -> np.dtype:
-    """No distance or dot product exceeds the squared diagonal of a box around the vectors and 0."""
-    components = vectors.select(F.posexplode("vector").alias("component", "value"))
-    box = components.groupBy("component").agg(F.min("value"), F.max("value")).collect()
-    if sum((max(high, 0) - min(low, 0)) ** 2 for _, low, high in box) >= LONG_LIMIT:
-        raise ValueError("squared distances would not fit 64 bits; quantise with a smaller scale")
-    return np.min_scalar_type(min((min(low, ~high) for _, low, high in box), default=-1))
+def _narrowest_exact_type(vectors: DataFrame, low: int, high: int) -> np.dtype:
+    """The integer type for components from ``low`` to ``high``, if their distances fit 64 bits.
+
+    No distance or dot product exceeds the squared diagonal of a box around the vectors and 0. For
+    components of two bytes that fits at any length of an array, so the box need not be measured.
+    """
+    kind = np.min_scalar_type(min(low, ~high))
+    if kind.itemsize > 2:
+        components = vectors.select(F.posexplode("vector").alias("component", "value"))
+        box = components.groupBy("component").agg(F.min("value"), F.max("value")).collect()
+        if sum((max(most, 0) - min(least, 0)) ** 2 for _, least, most in box) >= LONG_LIMIT:
+            raise ValueError("squared distances would not fit 64 bits; use a smaller scale")
+    return kind
 
 
 def _reassign(
@@ -136,13 +145,14 @@ def _reassign(
             for cluster, components, steps in changes:
                 dots[:, cluster] += vectors[:, components] @ steps
             distances = np.einsum("ij,ij->i", vectors, vectors)[:, None] - 2 * dots + norms
+            nearest = distances.argmin(axis=1)
             columns = {
                 "vec_id": batch["vec_id"],
                 "vector": _packed(vectors.astype(kind)),
                 "dots": _packed(dots),
-                "cluster": distances.argmin(axis=1),
-                "previous": batch["cluster"],
+                "cluster": nearest,
                 "distance": distances.min(axis=1),
+                "transfers": _transfers(vectors, batch["cluster"].to_numpy(), nearest),
             }
             yield pa.record_batch(columns).cast(MATRIX_SCHEMA)
 
@@ -150,23 +160,21 @@ def _reassign(
     return needed.mapInArrow(update, from_arrow_schema(MATRIX_SCHEMA))
 
 
-def _transfers(matrix: DataFrame, kind: np.dtype) -> DataFrame:
-    """Each place of each cluster's totals over the vectors that came, less those that went."""
+def _transfers(vectors: np.ndarray, before: np.ndarray, after: np.ndarray) -> pa.Array:
+    """In a batch's first row: its clusters' totals of the vectors that came, less those gone."""
+    moved = before != after
+    counted, went, came = np.insert(vectors[moved], 0, 1, axis=1), before[moved], after[moved]
+    totals = [
+        (cluster, counted[came == cluster].sum(0) - counted[went == cluster].sum(0))
+        for cluster in np.union1d(came, went[went != UNASSIGNED])
+    ]
+    return pa.concat_arrays([pa.array([totals], TRANSFERS), pa.nulls(len(moved) - 1, TRANSFERS)])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            counted = np.insert(_unpacked(batch["vector"], kind), 0, 1, axis=1)
-            came, went = batch["cluster"].to_numpy(), batch["previous"].to_numpy()
-            totals = [
-                (cluster, counted[came == cluster].sum(0) - counted[went == cluster].sum(0))
-                for cluster in np.union1d(came, went[went != UNASSIGNED])
-            ]
-            yield as_batch(totals, TRANSFER_SCHEMA)
 
+def _summed_transfers(matrix: DataFrame) -> DataFrame:
+    """The change in each place of each cluster's totals, read from that one sparse column."""
     return (
-        matrix.where("cluster != previous")
-        .select("vector", "cluster", "previous")
-        .mapInArrow(add_up, from_arrow_schema(TRANSFER_SCHEMA))
+        matrix.select(F.inline("transfers"))
         .select("cluster", F.posexplode("totals").alias("place", "total"))
         .groupBy("cluster", "place")
         .agg(F.sum(F.col("total").cast(EXACT_SUM)))

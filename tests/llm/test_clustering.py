@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from rxveil.llm.clustering import cluster_vectors, quantise
 from rxveil.llm.queries import embedding_clusters
 from rxveil.sources.scratch import shared_folder
-from tests.support import records
+from tests.support import records, session_settings
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 
 def embeddings(spark, rows):
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
-    clashing = dict.fromkeys(("vector", "dots", "cluster", "previous", "distance"), F.lit("clash"))
+    clashing = dict.fromkeys(("vector", "dots", "cluster", "transfers", "distance"), F.lit("clash"))
     return spark.createDataFrame(table).repartition(3, "vec_id").withColumns(clashing)
 
 
@@ -64,6 +64,15 @@ def test_unsettled_clusters_equal_lloyds(spark, rounds):
     assert len(found.changed_components) == rounds + 1
 
 
+@pytest.mark.parametrize("low, high", [(-128, 127), (-129, 128), (-32768, 32767), (0, 32768)])
+def test_components_at_the_edges_of_a_packed_type_in_batches_of_two(spark, low, high):
+    draw = random.Random(2)
+    values = [low, low + 1, 0, high // 2, high]
+    rows = [(n, [value / 1024, draw.choice(values) / 1024]) for n, value in enumerate(values * 5)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_equals_lloyd(spark, rows, 3, 1)
+
+
 def test_settling_clusters_correct_ever_fewer_components_and_keep_one_matrix(spark):
     before = shared_folder(spark).count("distances-*")
     changed = assert_equals_lloyd(spark, blobs(150), 5, rounds=40).changed_components
