@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 WORD, INSULT, HARM, INTENT = "word", "insult", "harm", "intent"
 TARGET, NEGATOR, REPORTER, SPEAKER = "target", "negator", "reporter", "speaker"
+# A word like 'only', which undoes a negator right before it.
+LIMITER = "limiter"
 # What the first two transducers write in place of a word that insults or threatens.
 ATTACK = "attack"
 NEGATION_SCOPE = 5
@@ -28,7 +30,8 @@ class Boundary(NamedTuple):
 
 
 PAUSE, STOP, QUOTE = Boundary("pause"), Boundary("stop"), Boundary("quote")
-ALPHABET = (WORD, INSULT, HARM, INTENT, TARGET, NEGATOR, REPORTER, SPEAKER, PAUSE, STOP, QUOTE)
+WORD_CLASSES = (WORD, INSULT, HARM, INTENT, TARGET, NEGATOR, LIMITER, REPORTER, SPEAKER)
+ALPHABET = (*WORD_CLASSES, PAUSE, STOP, QUOTE)
 
 Symbol = str | Boundary
 
@@ -126,13 +129,19 @@ def _target(weights: Weights, has_target: bool, symbol: Symbol) -> Arc:
 
 
 def _negation(weights: Weights, state: tuple[int, bool], symbol: Symbol) -> Arc:
-    """A clause is negated if each of its attacks comes soon after a negator or a negated attack."""
+    """A clause is negated if each of its attacks comes soon after a negator or a negated attack.
+
+    A negator does not reach past 'I' or 'we', as in 'if you do not pay I will', and 'not only'
+    denies nothing.
+    """
     scope, is_affirmed = state
     if isinstance(symbol, Boundary):
         is_negated = symbol.findings and not is_affirmed
         return _close((0, False), symbol, "negated" if is_negated else None, weights)
     if symbol == NEGATOR or (symbol == ATTACK and scope):
         return Arc((NEGATION_SCOPE, is_affirmed), symbol)
+    if symbol == SPEAKER or (symbol == LIMITER and scope == NEGATION_SCOPE):
+        return Arc((0, is_affirmed), symbol)
     return Arc((max(scope - 1, 0), is_affirmed or symbol == ATTACK), symbol)
 
 

@@ -55,6 +55,12 @@ DECLARED_WORDS = {
         pas jamais
         nunca
     """,
+    grammar.LIMITER: """
+        only just merely
+        nur bloß
+        seulement
+        solo sólo solamente
+    """,
     grammar.REPORTER: """
         said says called calls wrote told claimed shouted yelled
         sagte nannte schrieb
@@ -125,6 +131,7 @@ class ClauseMatcher:
     def __init__(self, model: ToxicityModel):
         self.lexicon = model.lexicon
         self.arcs = grammar.compile_grammar(model.finding_weights)
+        self.marks = [form for form, entry in self.lexicon.items() if entry.symbol == grammar.QUOTE]
         self.attacks = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for form, entry in self.lexicon.items():
             if entry.symbol in ATTACKING:
@@ -144,11 +151,25 @@ class ClauseMatcher:
         found = self.attacks.iter(folded) if self.attacks else ()
         return any(not folded[end - length].isalpha() for end, length in found)
 
-    def _in_line(self, line: str, offset: int) -> Iterator[Clause]:
-        state, weight, entries, start, end = 0, 1.0, [], None, 0
+    def _symbols(self, line: str) -> Iterator[tuple[re.Match, str | None, grammar.Symbol]]:
+        """Each token with its entry and class.
+
+        A quotation mark opens nothing if it ends a word or number, or if no later one closes it.
+        """
+        last_mark, in_quotes = max(map(line.rfind, self.marks), default=-1), False
         for token in TOKEN.finditer(f"{line}."):
             form = next(filter(self.lexicon.__contains__, forms_of(token[0].casefold())), None)
-            symbol = self.lexicon[form].symbol if form else grammar.WORD
+            symbol, at = self.lexicon[form].symbol if form else grammar.WORD, token.start()
+            if symbol == grammar.QUOTE:
+                if in_quotes or (at < last_mark and not line[at - 1 : at].isalnum()):
+                    in_quotes = not in_quotes
+                else:
+                    symbol = grammar.PAUSE
+            yield token, form, symbol
+
+    def _in_line(self, line: str, offset: int) -> Iterator[Clause]:
+        state, weight, entries, start, end = 0, 1.0, [], None, 0
+        for token, form, symbol in self._symbols(line):
             state, output, factor = self.arcs[state][symbol]
             weight *= factor
             if isinstance(output, grammar.Boundary):

@@ -47,6 +47,9 @@ PATTERNS = {
     "I'll kill you": ["threat+targeted"],
     "Kill yourself": ["threat+targeted"],
     "I will never hurt you": ["threat+targeted+negated"],
+    "If you don't pay I will kill you": ["threat+targeted"],
+    "You are not only stupid": ["insult+targeted"],
+    "I would not call you just stupid": ["insult+targeted+negated"],
     "We will kill the process": ["threat+aimless"],
     "Bob wrote: I will stab you": ["threat+targeted+reported"],
     "I will punch you stupid": ["insult+threat+targeted"],
@@ -90,6 +93,21 @@ def test_patterns(text):
     assert ["+".join(clause.findings) for clause in MATCHER.clauses(text)] == PATTERNS[text]
 
 
+@pytest.mark.parametrize(
+    "text, is_reported",
+    [
+        ('It is 6" long. You idiot', False),
+        ('It is 6" long, you idiot, and 4" wide', False),
+        ('"Never closed. You idiot', False),
+        ('"Closed." Then "open. You idiot', False),
+        ('A 6" sign. "You idiot"', True),
+        ("Un panneau. « Tu es un crétin »", True),
+    ],
+)
+def test_a_stray_quotation_mark_excuses_nothing(text, is_reported):
+    assert ["reported" in clause.findings for clause in MATCHER.clauses(text)] == [is_reported]
+
+
 def test_skipping_lines_without_an_attacking_word_loses_no_match(monkeypatch):
     draw = random.Random(1)
     parts = [*PATTERNS, "\n", "\n", '"', "İß_", "7", "'", " ", "é"]
