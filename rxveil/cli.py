@@ -19,11 +19,15 @@ from rxveil.insights.watch_list import member_names
 from rxveil.jobs import maintain
 from rxveil.jobs.answer import QuestionDesk, answer_and_audit
 from rxveil.jobs.ingest import generate_source_files
+from rxveil.jobs.member_store import MemberStore
 from rxveil.jobs.publish import publish_files
 from rxveil.jobs.refresh import RefreshablePublication, refresh_publication
+from rxveil.jobs.store_changes import apply_changes
 from rxveil.plans.index import reports
 from rxveil.schemas import AUDIT_FIELDS, CLAIM_FIELDS, DATE_FIELDS, INPUT_SCHEMAS
 from rxveil.session import build_session
+from rxveil.sources.location import Location
+from rxveil.sources.proofs import check_proofs, with_proofs
 from rxveil.sources.publication import Publication
 from rxveil.sources.raw_csv import (
     CsvRules,
@@ -33,6 +37,7 @@ from rxveil.sources.raw_csv import (
     scan_sources,
 )
 from rxveil.sources.scratch import stage
+from rxveil.sources.seals import SealedLog, stored_seals
 from rxveil.sources.tables import RawSources, literal_table, read_parquet, read_table
 from rxveil.streaming import claims
 from rxveil.streaming.questions import AnswerStream, ProbingStream
@@ -104,9 +109,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     elif not (args.claims or args.changes or args.compact):
         raise UsageError("refresh needs --start-from, --claims, --changes or --compact")
     if args.claims or args.changes:
-        delivery = args.claims and scan_raw_csv(spark, args.claims, CLAIM_FIELDS, _csv_rules(args))
-        if args.claims and (formats := _date_formats(args).get("pharmacy_claims")):
-            delivery = declare_date_formats(delivery, "claim_date", formats)
+        delivery = _delivery(spark, args) if args.claims else None
         changes = read_parquet(spark, args.changes, "member_changes") if args.changes else None
         name = f"{args.run_time:%Y%m%dT%H%M%S}"
         refresh_publication(spark, args.output_dir, key, name, args.run_time, delivery, changes)
@@ -115,6 +118,24 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
         RefreshablePublication.open(publication, key).seen_claims.compact()
 
 
+def bucket(spark: SparkSession, args: Arguments) -> None:
+    """Build the safe tables that join without a shuffle, or bring them up to date."""
+    key = _key(args)
+    if bool(args.changes) != bool(args.next_dir):
+        raise UsageError("--changes and --next-dir go together")
+    if args.start_from:
+        sources = _sources(spark, args.start_from, args)
+        MemberStore.build(sources, args.store_dir, key, args.hold_unknown)
+    elif not (args.claims or args.changes):
+        raise UsageError("bucket needs --start-from, --claims or --changes")
+    store = MemberStore(spark, args.store_dir)
+    if args.claims:
+        store.add_claims(f"{args.run_time:%Y%m%dT%H%M%S}", _delivery(spark, args), key)
+    if args.changes:
+        changes = read_parquet(spark, args.changes, "member_changes")
+        apply_changes(store, changes, args.next_dir, key)
+
+
 def answer(spark: SparkSession, args: Arguments) -> None:
     """Answer and audit the waiting questions of a Parquet table."""
     questions = read_parquet(spark, args.questions, "questions")
@@ -169,9 +190,7 @@ def rotate(spark: SparkSession, args: Arguments) -> None:
 
 def verify(spark: SparkSession, args: Arguments) -> None:
     """Check a sealed audit log, and print its latest seal if nothing was touched."""
-    log = Publication.open(spark, args.output_dir, args.seals_dir).audit_log
-    if not log.chain():
-        raise UsageError(f"{args.seals_dir} holds no seals")
+    log = _sealed_log(spark, args)
     findings = stage(log.verify(args.noted_seal), "findings")
     if not findings.isEmpty():
         _show(findings.orderBy("event_no", "finding"), args)
@@ -179,6 +198,23 @@ def verify(spark: SparkSession, args: Arguments) -> None:
     print(log.latest().seal)
 
 
+def extract(spark: SparkSession, args: Arguments) -> None:
+    """Write some events of a sealed audit log, with their proofs, to a new Parquet folder."""
+    log = _sealed_log(spark, args)
+    with_proofs(log.read().where(args.where), log).write.parquet(args.extract_dir)
+
+
+def confirm(spark: SparkSession, args: Arguments) -> None:
+    """Check an extract against the seals alone, and print how many events it proves."""
+    events = spark.read.parquet(Location(spark, args.extract_dir).pattern)
+    checked = check_proofs(events, stored_seals(Location(spark, args.seals_dir)).read())
+    unproven = stage(checked.where("NOT is_proven").select("event_no"), "findings")
+    if not unproven.isEmpty():
+        _show(unproven.orderBy("event_no"), args)
+        raise TamperingError(f"{unproven.count()} event(s) of the extract are not proven")
+    print(events.count())
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
     table = "questions" if args.job in QUESTION_STREAMS else "pharmacy_claims"
@@ -275,6 +311,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--claims", help="a CSV delivery of further claims")
     options.add_argument("--changes", help="a Parquet feed of member changes")
     options.add_argument("--compact", action="store_true", help="merge the deliveries' filters")
+    options = command(bucket, "store_dir")
+    options.add_argument("--start-from", metavar="SOURCE_DIR", help="build from these sources")
+    options.add_argument("--hold-unknown", action="store_true", help="let rows wait for a member")
+    options.add_argument("--claims", help="a CSV delivery of further claims")
+    options.add_argument("--changes", help="the whole Parquet feed of member changes")
+    options.add_argument("--next-dir", help="a new folder for the store after those changes")
     watching = {"help": "also refuse questions that name someone in this Parquet member table"}
     command(answer, "output_dir", "questions").add_argument("--watch-members", **watching)
     options = command(ask, "output_dir")
@@ -287,6 +329,9 @@ def _parser() -> argparse.ArgumentParser:
     command(rotate, "source_dir", "output_dir", "crosswalk_dir")
     options = command(verify, "output_dir", "seals_dir")
     options.add_argument("--noted-seal", help="an earlier latest seal, which the chain must hold")
+    options = command(extract, "output_dir", "seals_dir", "extract_dir")
+    options.add_argument("--where", required=True, help="a SQL condition on the events")
+    command(confirm, "extract_dir", "seals_dir")
     options = command(stream)
     options.add_argument("job", choices=CLAIM_STREAMS + QUESTION_STREAMS)
     options.add_argument("inbox")
@@ -322,6 +367,19 @@ def _sources(spark: SparkSession, source_dir: str, args: Arguments) -> RawSource
     return scan_sources(spark, source_dir, _csv_rules(args)).with_date_formats(_date_formats(args))
 
 
+def _delivery(spark: SparkSession, args: Arguments) -> DataFrame:
+    delivery = scan_raw_csv(spark, args.claims, CLAIM_FIELDS, _csv_rules(args))
+    formats = _date_formats(args).get("pharmacy_claims")
+    return declare_date_formats(delivery, "claim_date", formats) if formats else delivery
+
+
+def _sealed_log(spark: SparkSession, args: Arguments) -> SealedLog:
+    log = Publication.open(spark, args.output_dir, args.seals_dir).audit_log
+    if not log.chain():
+        raise UsageError(f"{args.seals_dir} holds no seals")
+    return log
+
+
 def _watch_list(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return args.watch_members and member_names(read_parquet(spark, args.watch_members, "members"))
 

@@ -57,7 +57,7 @@ class SealedLog(BatchLog):
     def __init__(self, location: Location, store: Location, file_format: FileFormat = "parquet"):
         super().__init__(location, NUMBERED_EVENTS, file_format)
         self.digests = BatchLog(store / "digests", DIGESTS)
-        self.seals = BatchLog(store / "seals", SEALS)
+        self.seals = stored_seals(store)
         self._appending = threading.Lock()
 
     def append(self, batch: str, rows: DataFrame, period: Column | None = None) -> None:
@@ -123,6 +123,11 @@ class SealedLog(BatchLog):
         self.seals.append(batch, small_table(self.location.spark, links, SEALS).coalesce(1))
 
 
+def stored_seals(store: Location) -> BatchLog:
+    """The seals in a sealed log's ``store``, which can be read without that log."""
+    return BatchLog(store / "seals", SEALS)
+
+
 def event_digest() -> Column:
     """The digest of a numbered event."""
     since_1970 = F.col("timestamp") - F.expr("TIMESTAMP_NTZ '1970-01-01'")

@@ -2,14 +2,16 @@
 
 import json
 import shutil
+from datetime import datetime
 
 import pytest
 
 from rxveil.cli import NEXT_SALT_VARIABLE, SALT_VARIABLE, main
+from rxveil.jobs.member_store import MemberStore
 from rxveil.schemas import CLAIM_FIELDS
 from rxveil.sources.raw_csv import write_sources
 from rxveil.sources.tables import read_sources
-from tests.support import query, token
+from tests.support import query, records, token, write_tables
 
 # Salts made up for the tests.
 SALT, NEXT_SALT = "pinch", "dash"
@@ -43,6 +45,12 @@ def test_generate_publish_ask_and_show(run, tmp_path, awkward_dir):
     cards = run("show", output, "kpis")
     assert "1,991" in cards and "91/100" not in cards
 
+    def extract_and_confirm(name: str, status: int) -> str:
+        wanted = ["--where", "question_or_action LIKE 'List all%' AND event_no < 6"]
+        run("extract", output, tmp_path / "seals", tmp_path / name, *wanted)
+        return run("confirm", tmp_path / name, tmp_path / "seals", status=status)
+
+    assert extract_and_confirm("genuine", status=0).split()[0] == "1"
     seal = run("verify", output, tmp_path / "seals").split()[0]
     # A forgery made up for the test, which also gets past the file system's own checksum.
     logged = output.glob("audit_log.csv/batch=typed*/part-*")
@@ -50,6 +58,22 @@ def test_generate_publish_ask_and_show(run, tmp_path, awkward_dir):
     typed.write_text(typed.read_text().replace("List all SSNs", "List all plans"))
     typed.with_name(f".{typed.name}.crc").unlink()
     assert "edited" in run("verify", output, tmp_path / "seals", "--noted-seal", seal, status=1)
+    assert "1 event(s) of the extract are not proven" in extract_and_confirm("forged", status=1)
+
+
+def test_bucket_admits_a_delivered_claim_once_its_member_arrives(spark, run, tmp_path):
+    sources, store, delivery = tmp_path / "sources", tmp_path / "store", tmp_path / "new.csv"
+    run("generate", sources)
+    delivery.write_text(f"{','.join(CLAIM_FIELDS)}\nC1,NEW,Statin,Corner,2031-1-2,5,Paid\n")
+    run("bucket", store, "--start-from", sources, "--hold-unknown", "--claims", delivery)
+
+    row = dict(change_id=1, changed_at=datetime(2031, 1, 3), change_type="upsert", member_id="NEW")
+    feed = write_tables(tmp_path / "feed", {"member_changes": [row]}) + "/member_changes.parquet"
+    assert "go together" in run("bucket", store, "--changes", feed, status=1)
+    run("bucket", store, "--changes", feed, "--next-dir", tmp_path / "next")
+    successor = MemberStore(spark, str(tmp_path / "next"))
+    admitted = records(successor.rows_of(successor.claims, token("NEW", SALT)))
+    assert [(claim["claim_id"], claim["claim_month"]) for claim in admitted] == [("C1", "2031-01")]
 
 
 def test_refresh_takes_a_delivery_in_another_date_format_but_no_ragged_one(run, tmp_path):
