@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,8 @@ CLUSTER_LIKE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
     "spark.sql.session.timeZone": "Europe/Berlin",
 }
+# The random bytes in the claims of ``bulky_sources``, which no compression makes fewer.
+BULK = 2_000_000
 
 
 class Stop(Exception):
@@ -119,6 +123,38 @@ def shuffled_scans(table: DataFrame) -> list[tuple[str, bool]]:
     return list(scans(table._jdf.queryExecution().executedPlan(), False))
 
 
+def bulky_sources(folder: Path) -> str:
+    """Made-up sources whose claim ids are random filler, so that shuffling them whole shows.
+
+    Of the 1,010 claims, the last 10 are resent, and 10 others belong to no member.
+    """
+    draw, members = random.Random(1), [{"member_id": f"M{n}"} for n in range(99)]
+    usable = {"claim_date": "2025-1-1", "paid_amount": "1"}
+    claims = [
+        {"claim_id": draw.randbytes(BULK // 1000).hex(), "member_id": f"M{n % 100}", **usable}
+        for n in range(1000)
+    ]
+    tables = {"members": members, "pharmacy_claims": claims + claims[:10]}
+    arrivals = [{"row_no": n, "received_at": datetime(2025, 1 + n // 100, 1)} for n in range(1010)]
+    return write_tables(folder, {n: [*map(dict.__or__, t, arrivals)] for n, t in tables.items()})
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def sizes() -> Counter:
+        found = Counter()
+        for path in (p for d in folders for p in Path(d.getPath()).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return (sizes() - before).total()
+
+
 def evaluate(spark: SparkSession, function, values: list, kind: pa.DataType = pa.string()) -> list:
     """Apply a column function to each value."""
     table = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))
