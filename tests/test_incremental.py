@@ -1,5 +1,6 @@
 """Tables that are kept up to date: replays, restarts and the order of batches change nothing."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,19 @@ from rxveil.plans.sql import load_statements
 from rxveil.privacy.safe_layer import id_map, member_ids
 from rxveil.sources.batches import BatchLog, UpsertTable
 from rxveil.sources.tables import read_table
-from tests.support import Stop, assert_same_table, bag, fail_once, query, run_sql
+from tests.support import (
+    BULK,
+    CLUSTER_LIKE,
+    Stop,
+    assert_same_table,
+    bag,
+    bulky_sources,
+    fail_once,
+    query,
+    run_sql,
+    session_settings,
+    shuffled_bytes,
+)
 
 
 @pytest.fixture
@@ -134,3 +147,14 @@ def test_a_delivery_that_is_loaded_again_adds_nothing(
     outcomes = expected("ingest_claim_files").select(["line_id", "outcome"])
     assert bag(loaded.union(held.select("line_id", "outcome"))) == bag(outcomes)
     assert held.select(*lines.columns).exceptAll(lines).isEmpty()
+
+
+def test_a_load_shuffles_only_the_rows_that_may_be_rejected_or_held(spark, store, tmp_path):
+    data_dir = bulky_sources(tmp_path / "data")
+    claims = read_table(spark, data_dir, "pharmacy_claims")
+    known = member_ids(read_table(spark, data_dir, "members"))
+    with session_settings(spark, CLUSTER_LIKE):
+        for part in ("row_no < 510", "row_no >= 500"):
+            load = partial(store.load_new, claims.where(part), known)
+            assert shuffled_bytes(spark, load) < BULK / 4
+    assert (store.safe.read().count(), store.quarantine.read().count()) == (1000, 10)
