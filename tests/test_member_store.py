@@ -1,5 +1,7 @@
 """The bucketed safe tables, against the joins as SQL states them."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,11 +13,14 @@ from rxveil.plans.sql import load_statements
 from rxveil.sources.tables import read_sources
 from tests.awkward import HOT_ID, PLAIN_IDS
 from tests.support import (
+    BULK,
     assert_same_table,
+    bulky_sources,
     input_table,
     physical_plan,
     query,
     run_sql,
+    shuffled_bytes,
     shuffled_scans,
     token,
 )
@@ -74,3 +79,12 @@ def test_a_delivery_meets_the_members_in_place_and_only_under_their_key(spark, s
     assert store.claims.read(["stranger"]).isEmpty()
     with pytest.raises(ValueError, match="another token key"):
         store.add_claims("wrong-key", delivery, TokenKey("typo"))
+
+
+def test_holding_back_unknown_ids_takes_no_second_shuffle(spark, cluster_like, tmp_path):
+    sources, folder = read_sources(spark, bulky_sources(tmp_path / "data")), str(tmp_path / "store")
+    build = partial(MemberStore.build, sources, folder, DEMO_KEY, hold_unknown=True)
+    # As hex digits, one copy of the filler takes twice its bulk.
+    assert shuffled_bytes(spark, build) < 3 * BULK
+    built = MemberStore(spark, folder)
+    assert (built.claims.read().count(), built.waiting["claims"].read().count()) == (1000, 10)
